@@ -80,8 +80,8 @@ def bounds(xs: str, ys: str, margin: float = 0.0) -> Column:
     return _box(f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})", margin)
 
 
-def point_box(x: str, y: str, margin: float = 0.0) -> Column:
-    return _box(x, y, x, y, margin)
+def point_box(x: str, y: str) -> Column:
+    return _box(x, y, x, y, 0.0)
 
 
 def extent(box: str = "box") -> Column:

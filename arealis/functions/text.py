@@ -1,19 +1,19 @@
-"""Cleaning of labels, cells and numbers that arrive as text."""
+"""Cleaning of labels, cells and numbers that arrive as text. Columns are passed by name."""
 
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DECIMAL = r"\A *([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?) *\z"
+_DECIMAL = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _CSV_FIELD = r'((?:[^,"]++|"[^"]*+")*+),'
 
 # Applied in this order, once accented letters have been replaced.
 _LABEL_REWRITES = (
-    (r"[\p{M}'\"]", ""),
+    ("[\\p{M}'\"]", ""),
     ("%", "_percent_"),
     ("#", "_number_"),
     ("([a-z])([A-Z])", "$1_$2"),
@@ -30,48 +30,63 @@ _UNACCENTED = {
 }
 
 
-def clean_cell(text: Column | str) -> Column:
+def literal(value: str | int) -> str:
+    """A text or a whole number as it is written in SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else f"{value}L"
+
+
+def is_one_of(column: str, values: Iterable[str | int]) -> str:
+    """A SQL condition, which is false if there are no values."""
+    listed = ", ".join(map(literal, values))
+    return f"{column} in ({listed})" if listed else "false"
+
+
+def clean_cell(text: str) -> Column:
     """Trims spaces; an empty cell or ``NA`` is null."""
-    trimmed = F.trim(text)
-    return F.when(~trimmed.isin("", "NA"), trimmed)
+    return F.expr(f"if(trim({text}) in ('', 'NA'), null, trim({text}))")
 
 
-def parse_number(text: Column | str) -> Column:
+def parse_number(text: str) -> Column:
     """A finite decimal number with optional sign, exponent and surrounding spaces, else null. ``-0`` is 0.
 
     A plain cast would also accept ``1f``, ``NaN`` and ``Infinity``.
     """
-    number = F.regexp_extract(text, _DECIMAL, 1).try_cast("double")
-    # Adding zero times itself turns -0 into 0, and an overflow to infinity into NaN.
-    return F.nanvl(number + F.abs(number) * 0.0, F.lit(None).cast("double"))
+    return F.expr(_number(text))
 
 
 def parse_count(text: str) -> Column:
     """A census count: a lone ``-`` is 0 and commas separate thousands."""
-    return F.when(F.col(text) == "-", 0.0).otherwise(parse_number(F.replace(text, F.lit(","))))
+    digits = f"replace({text}, ',')"
+    return F.expr(f"if({text} = '-', 0D, {_number(digits)})")
+
+
+def _number(text: str) -> str:
+    is_finite = f"abs(try_cast({text} as double)) < double('infinity')"
+    return f"if({text} rlike {literal(_DECIMAL)} and {is_finite}, try_cast({text} as double) + 0D, null)"
 
 
-def clean_label(label: Column | str) -> Column:
+def clean_label(label: str) -> Column:
     """A label as an ASCII snake-case name: ``% Males`` is ``percent_males`` and ``16 to 24`` is ``x16_to_24``."""
-    name = F.translate(label, "".join(_UNACCENTED), "".join(_UNACCENTED.values()))
+    name = f"translate({label}, '{''.join(_UNACCENTED)}', '{''.join(_UNACCENTED.values())}')"
     for pattern, replacement in _LABEL_REWRITES:
-        name = F.regexp_replace(name, pattern, replacement)
-    return F.lower(name)
+        name = f"regexp_replace({name}, {literal(pattern)}, {literal(replacement)})"
+    return F.expr(f"lower({name})")
 
 
 def suffix_repeats(name: str, within: Sequence[str], order: str) -> Column:
     """Appends ``_2``, ``_3`` and so on to the later occurrences of a name in a header or dictionary."""
-    occurrence = F.row_number().over(Window.partitionBy(*within, name).orderBy(order))
-    return F.concat(name, F.when(occurrence > 1, F.concat(F.lit("_"), occurrence)).otherwise(""))
+    occurrence = f"row_number() over (partition by {', '.join([*within, name])} order by {order})"
+    return F.expr(f"if({occurrence} = 1, {name}, concat({name}, '_', string({occurrence})))")
 
 
-def csv_fields(record: Column | str) -> Column:
+def csv_fields(record: str) -> Column:
     """Splits one CSV record, of any width, into its fields with their quotes still on."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD))
+    quote_aware = f"regexp_extract_all({record} || ',', {literal(_CSV_FIELD)})"
+    return F.expr(f"""if(contains({record}, '"'), {quote_aware}, split({record}, ','))""")
 
 
-def unquote(field: Column | str) -> Column:
+def unquote(field: str) -> Column:
     """The text of a CSV field, trimmed of spaces."""
-    field = F.trim(field)
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), F.trim(inner)).otherwise(field)
+    text = f"trim({field})"
+    inner = f"""replace(substring({text}, 2, length({text}) - 2), '""', '"')"""
+    return F.expr(f"""if(startswith({text}, '"'), trim({inner}), {text})""")

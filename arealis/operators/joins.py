@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An equi-join in which null matches null. The keys appear once, from the left side."""
+    """An equi-join in which null matches null. The keys appear once, from the left side.
+
+    Its shuffles are never shared with an aggregate on the same keys, which leaves adaptive execution free to split a
+    hot key. A plain join of rows with their own group totals does share them, and is never split.
+    """
     renamed = {key: f"right_{key}" for key in keys}
     condition = F.expr(" and ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())

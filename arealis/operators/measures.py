@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arealis.functions.aggregates import strict_sum
+from arealis.functions.text import literal
+from arealis.runtime import materialise_counting, once
 
 
 @dataclass(frozen=True)
@@ -23,13 +25,22 @@ class Measures:
     names: tuple[str, ...]
 
     @classmethod
-    def from_cells(cls, cells: DataFrame, keys: Sequence[str], names: Mapping[int, str]) -> Measures:
-        """Gathers ``(keys, slot, value)``, at most one per key and slot. ``names`` names every slot that occurs."""
-        slots = sorted(names)
-        listed = f"cast(array({', '.join(map(str, slots))}) as array<bigint>)"
-        absent = f"transform(array_except({listed}, cells.slot), s -> named_struct('slot', s, 'value', double(null)))"
-        gathered = cells.groupBy(*keys).agg(F.expr("collect_list(struct(bigint(slot) as slot, value)) as cells"))
-        rows = gathered.select(*keys, F.expr(f"sort_array(cells || {absent}).value").alias("values"))
+    def from_cells(cls, cells: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Measures:
+        """Gathers ``(keys, slot, value)`` that has exactly one row for each key and position in ``names``."""
+        values = F.expr("sort_array(collect_list(struct(slot, value))).value as `values`")
+        return cls(cells.groupBy(*keys).agg(values), tuple(names))
+
+    @classmethod
+    def store_cells(cls, cells: DataFrame, keys: Sequence[str], names: Mapping[int, str]) -> Measures:
+        """Gathers and stores ``(keys, slot, value)`` with gaps. The variables are the named slots that occur."""
+        seen = Observation()
+        gathered = cells.observe(seen, F.collect_set("slot").alias("slots")).groupBy(*keys)
+        gathered = gathered.agg(F.expr("collect_list(if(slot is null, null, struct(slot, value))) as cells"))
+        stored, n_rows = materialise_counting(gathered)
+        slots = sorted(seen.get["slots"]) if n_rows else []
+        listed = f"cast(array({', '.join(map(literal, slots))}) as array<bigint>)"
+        gaps = f"transform(array_except({listed}, cells.slot), s -> named_struct('slot', s, 'value', double(null)))"
+        rows = stored.select(*keys, once(F.expr(f"sort_array(cells || {gaps}).value")).alias("values"))
         return cls(rows, tuple(names[slot] for slot in slots))
 
     @classmethod
@@ -72,8 +83,7 @@ class Measures:
         return self.rows.select(*self.keys, F.posexplode("values").alias("slot", "value"))
 
     def name_of(self, slot: str) -> Column:
-        quoted = ", ".join("'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" for name in self.names)
-        return F.expr(f"get(cast(array({quoted}) as array<string>), {slot})").alias("name")
+        return F.expr(f"get(cast(array({', '.join(map(literal, self.names))}) as array<string>), {slot}) as name")
 
     def _element(self, name: str) -> str:
         return f"`values`[{self.names.index(name)}]" if name in self.names else "double(null)"
@@ -97,7 +107,7 @@ def apportion(measures: Measures, weights: DataFrame, zone: Sequence[str], weigh
 
 def apportion_measures(measures: Measures, weights: DataFrame, zone: Sequence[str], weight: str | None) -> Measures:
     """:func:`apportion`, with each zone's variables gathered into one row again."""
-    return Measures.from_cells(apportion(measures, weights, zone, weight), zone, dict(enumerate(measures.names)))
+    return Measures.from_cells(apportion(measures, weights, zone, weight), zone, measures.names)
 
 
 def _array(elements: Sequence[str]) -> Column:

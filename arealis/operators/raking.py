@@ -1,31 +1,47 @@
-"""Iterative proportional fitting of a table with any number of rows and a few columns."""
+"""The limit of iterative proportional fitting, for a table with any number of rows and a few columns."""
 
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.operators.measures import Measures
 from arealis.operators.vectors import double_array
 from arealis.runtime import materialise
 
-MAX_ITERATIONS = 10_000
-TOLERANCE = 1e-11
+MAX_PASSES = 1_000
+TOLERANCE = 1e-12
 
 
 def rake(start: Measures, row_total: str, column_totals: np.ndarray) -> Measures:
     """Scales positive values by one factor per row and one per column until both sets of totals are met.
 
-    A row's factor follows from the column factors and the row itself. So only the column factors are carried from
-    step to step, and a step is one scan that shuffles a few partial sums.
+    A row's factor follows from the column factors and the row itself, so only the column factors are sought, and a
+    pass is one scan that shuffles a few partial sums. Newton steps on their logarithms reach the limit in a handful of
+    passes, where plain alternate scaling can take thousands.
     """
-    rows, factors = materialise(start.rows), np.ones(len(column_totals))
-    for _ in range(MAX_ITERATIONS):
-        scaled = rows.withColumn("values", F.expr(f"zip_with(`values`, {double_array(factors)}, (v, f) -> v * f)"))
-        scaled = scaled.withColumn("factor", F.expr(f"{row_total} / aggregate(`values`, 0D, (sum, v) -> sum + v)"))
-        fitted = Measures(scaled.selectExpr(*start.keys, "transform(`values`, v -> v * factor) as `values`"), start.names)
-        sums = np.array([total for _, total in sorted(fitted.cells().groupBy("slot").sum("value").collect())])
-        if np.allclose(sums, column_totals, rtol=TOLERANCE, atol=0):
-            return fitted
-        factors = factors * column_totals / sums
-    raise ArithmeticError(f"the totals are not met after {MAX_ITERATIONS} steps")
+    rows, logs, width = materialise(start.rows), np.zeros(len(column_totals)), len(column_totals)
+    for _ in range(MAX_PASSES):
+        fitted = _scale(rows, row_total, np.exp(logs))
+        products = F.expr(f"flatten(transform(`values`, a -> transform(`values`, b -> a * b / {row_total})))")
+        sums = sorted(fitted.select(F.posexplode(products)).groupBy("pos").sum("col").collect())
+        shared = np.reshape([total for _, total in sums], (width, width))
+        reached = shared.sum(axis=1)
+        if np.allclose(reached, column_totals, rtol=TOLERANCE, atol=0):
+            return Measures(fitted, start.names)
+        # Scaling all factors alike changes nothing, so that of the largest column is held still.
+        free = np.arange(width) != column_totals.argmax()
+        step = np.linalg.solve((np.diag(reached) - shared)[free][:, free], (column_totals - reached)[free])
+        length = np.ptp([0, *step])
+        logs[free] += step * np.log1p(length) / length  # this damping guarantees progress (Sun and Tran-Dinh 2019)
+    raise ArithmeticError(f"the totals are not met after {MAX_PASSES} passes")
+
+
+def _scale(rows: DataFrame, row_total: str, column_factors: np.ndarray) -> DataFrame:
+    return (
+        rows.withColumn("values", F.expr(f"zip_with(`values`, {double_array(column_factors)}, (v, f) -> v * f)"))
+        .withColumn("row_factor", F.expr(f"{row_total} / aggregate(`values`, 0D, (sum, v) -> sum + v)"))
+        .withColumn("values", F.expr("transform(`values`, v -> v * row_factor)"))
+        .drop("row_factor")
+    )

@@ -18,9 +18,9 @@ _SIGNATURE = [f"signature_{word}" for word in range(16)]
 
 
 def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> DataFrame:
-    """Pairs ``key < other`` with ``n_shared`` and ``jaccard``, from rows that each put a non-null item in a set."""
+    """Pairs ``key < other`` with ``n_shared`` and ``jaccard``, from distinct rows of a set's key and an item."""
     spark = members.sparkSession
-    members = materialise(members.select(F.col(key).alias("key"), F.col(item).alias("item")).distinct())
+    members = materialise(members.select(F.col(key).alias("key"), F.col(item).alias("item")))
     ranks = number_rows(members.groupBy("item").count(), ["count", "item"], "rank")
     members = members.join(ranks, "item").select("key", "rank")
     sets, members = concurrently(

@@ -11,6 +11,7 @@ only the populous ones are shuffled; there, adaptive execution splits any cell t
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 from itertools import accumulate
@@ -18,7 +19,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealis.functions.geometry import Box, extent
+from arealis.functions.geometry import Box, extent, point_box
 from arealis.runtime import materialise_measuring
 
 # A row counts as 2 and each of its edges as 1, which is about 56 bytes.
@@ -26,11 +27,14 @@ MAX_BROADCAST_LOAD = 500_000
 ROW_LOAD = 2
 
 _LEVEL = "int(ceil(log(4, greatest(1.5D * (box.x1 - box.x0), 1.5D * (box.y1 - box.y0), 1e-9D))))"
-_CELL = ["cell_level", "cell_x", "cell_y"]
-_PAIR_BELONGS_TO_CELL = """
-    box.x0 <= other_box.x1 and other_box.x0 <= box.x1 and box.y0 <= other_box.y1 and other_box.y0 <= box.y1
-    and floor(greatest(box.x0, other_box.x0) / cell_size) = cell_x
-    and floor(greatest(box.y0, other_box.y0) / cell_size) = cell_y
+_OWN_CELL = ((0, 0),)
+_FOUR_CELLS = ((0, 0), (0, 1), (1, 0), (1, 1))
+
+# A cell is the first that both boxes touch when, along each axis, at least one of them starts in it.
+_MEET_IN_CELL = """
+    cell_level = other_level and cell_x = other_x and cell_y = other_y
+    and step_x * other_step_x + step_y * other_step_y = 0
+    and box.x0 <= other_box.x1 and other_box.x0 <= box.x1 and box.y0 <= other_box.y1 and other_box.y0 <= box.y1
 """
 
 
@@ -70,34 +74,42 @@ def index_boxes(rows: DataFrame) -> BoxIndex:
 
 
 def probe(points: DataFrame, index: BoxIndex) -> DataFrame:
-    """Pairs rows whose ``box`` is a single point with the indexed rows around it.
+    """Pairs each ``point`` with the indexed rows whose box is around it.
 
     Indexed ``edges`` come back as ``other_edges``. No other column name may occur on both sides.
     """
-    return _visit(points, index, "true")
+    return _visit(points.withColumn("box", point_box("point.x", "point.y")), index, _OWN_CELL, "true")
 
 
 def box_join(left: BoxIndex, right: BoxIndex) -> DataFrame:
     """Every pair whose boxes meet, once. Their ``edges`` come back as ``edges`` and ``other_edges``, in any order."""
-    return _visit(left.rows, right, "level <= cell_level").unionByName(_visit(right.rows, left, "level < cell_level"))
+    smaller_left = _visit(left.rows, right, _FOUR_CELLS, "level <= cell_level")
+    return smaller_left.unionByName(_visit(right.rows, left, _FOUR_CELLS, "level < cell_level"))
 
 
-def _visit(visitors: DataFrame, index: BoxIndex, visits_level: str) -> DataFrame:
-    def join(levels: tuple[int, ...], strategy: str) -> DataFrame:
-        listed = ", ".join(map(str, levels))
-        hosts = _in_cells(index.rows.where(f"level in ({listed})").withColumnRenamed("level", "cell_level"))
-        hosts = hosts.drop("cell_size").withColumnsRenamed({"box": "other_box", "edges": "other_edges"})
-        guests = _in_cells(visitors.selectExpr("*", f"explode(array({listed})) as cell_level").where(visits_level))
-        return guests.join(hosts.hint(strategy), _CELL).where(_PAIR_BELONGS_TO_CELL)
+def _visit(visitors: DataFrame, index: BoxIndex, steps: Sequence[tuple[int, int]], visits_level: str) -> DataFrame:
+    has_edges = "edges" in index.rows.columns
+    columns = [name for name in visitors.columns if name not in ("box", "level")] + index.attributes
+
+    def join(levels: Sequence[int], strategy: str) -> DataFrame:
+        hosts = _in_cells(index.rows, ["level"], _FOUR_CELLS, f"level in ({', '.join(map(str, levels))})").selectExpr(
+            *index.attributes,
+            *(f"{name} as other_{name}" for name in ["box", "step_x", "step_y"] + ["edges"] * has_edges),
+            *(f"cell_{name} as other_{name}" for name in ("level", "x", "y")),
+        )
+        pairs = _in_cells(visitors, levels, steps, visits_level).join(hosts.hint(strategy), F.expr(_MEET_IN_CELL))
+        return pairs.selectExpr(columns + ["other_edges"] * has_edges)
 
     ways = ((index.broadcast_levels, "broadcast"), (index.shuffled_levels, "merge"))
-    pairs = reduce(DataFrame.unionByName, [join(levels, strategy) for levels, strategy in ways if levels])
-    return pairs.drop(*_CELL, "cell_size", "level", "box", "other_box")
+    return reduce(DataFrame.union, [join(levels, strategy) for levels, strategy in ways if levels])
 
 
-def _in_cells(rows: DataFrame) -> DataFrame:
+def _in_cells(rows: DataFrame, levels: Sequence[int | str], steps: Sequence[tuple[int, int]], where: str) -> DataFrame:
+    """Repeats rows for the cells that their box touches, as steps from the cell of its lower-left corner."""
+    cells = ", ".join(f"struct({level}, pow(4, {level}), {x}, {y})" for level in levels for x, y in steps)
+    x, y = "floor(box.x0 / cell_size) + step_x", "floor(box.y0 / cell_size) + step_y"
     return (
-        rows.selectExpr("*", "pow(4, cell_level) as cell_size")
-        .selectExpr("*", "explode(sequence(floor(box.x0 / cell_size), floor(box.x1 / cell_size))) as cell_x")
-        .selectExpr("*", "explode(sequence(floor(box.y0 / cell_size), floor(box.y1 / cell_size))) as cell_y")
+        rows.selectExpr("*", f"inline(array({cells})) as (cell_level, cell_size, step_x, step_y)")
+        .where(f"{where} and {x} <= box.x1 / cell_size and {y} <= box.y1 / cell_size")
+        .selectExpr("*", f"{x} as cell_x", f"{y} as cell_y")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import border_width, shared_srid, srid_of
-from arealis.functions.geometry import INSIDE, point_box, position
+from arealis.functions.geometry import INSIDE, position
 from arealis.operators.joins import join_null_safe
 from arealis.operators.spatial.box_join import BoxIndex, probe
 
@@ -18,7 +18,7 @@ def join_within(points: DataFrame, shapes: BoxIndex, how: str = "left") -> DataF
     unmatched rows, and reads ``points`` twice to do so; an ``inner`` join drops them.
     """
     srid = shared_srid(srid_of(points, "point"), srid_of(shapes.rows, "edges"))
-    candidates = probe(points.withColumn("box", point_box("point.x", "point.y")), shapes)
+    candidates = probe(points, shapes)
     # The piece that holds a point may not be the one with the border that it lies on, so all pieces have a say.
     matches = (
         candidates.groupBy(*points.columns, *shapes.attributes)

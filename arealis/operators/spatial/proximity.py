@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import DEGREES, border_width, shared_srid, srid_of
-from arealis.functions.geometry import bounds, point_box
+from arealis.functions.geometry import bounds
 from arealis.operators.spatial.box_join import index_boxes, probe
 from arealis.operators.spatial.layers import StoredPoints
 from arealis.operators.spatial.voronoi import voronoi_cells
@@ -27,10 +27,10 @@ def join_nearest(points: StoredPoints, sites: StoredPoints) -> DataFrame:
     if not sites.count:
         return points.rows.unionByName(sites.rows, allowMissingColumns=True)
     cells = voronoi_cells(sites, points.extent and points.extent.widened(1000 * margin)).select(
-        *attributes, F.col("point").alias("site"), bounds("geom[0][0].x", "geom[0][0].y", margin).alias("box")
+        *attributes, F.col("point").alias("site_point"), bounds("geom[0][0].x", "geom[0][0].y", margin).alias("box")
     )
-    candidates = probe(points.rows.withColumn("box", point_box("point.x", "point.y")), index_boxes(cells))
-    squared_distance = F.expr("(point.x - site.x) * (point.x - site.x) + (point.y - site.y) * (point.y - site.y)")
+    candidates = probe(points.rows, index_boxes(cells))
+    squared_distance = F.expr("pow(point.x - site_point.x, 2) + pow(point.y - site_point.y, 2)")
     nearest = candidates.groupBy(*points.rows.columns).agg(F.min(F.struct(squared_distance, *attributes)).alias("best"))
     return nearest.select(*points.rows.columns, *(f"best.{name}" for name in attributes))
 

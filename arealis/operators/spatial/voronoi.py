@@ -26,21 +26,20 @@ from arealis.kernels.arrays import nest, read_points, run_starts, runs, unnest,
 from arealis.kernels.cells import Corners, clip, narrow
 from arealis.operators.spatial.box_join import BoxIndex, box_join, index_boxes
 from arealis.operators.spatial.layers import StoredPoints, swap_column
-from arealis.operators.spatial.overlay import intersect
 from arealis.operators.spatial.pieces import index_fragments
 from arealis.runtime import materialise, materialise_measuring
 
 MAX_BLOCK_SITES = 40_000
 MIN_BLOCK_SITES = 5_000
+MIN_TASK_CELLS = 2_000
 
 _CURVE_STEPS = (1 << 31) - 1
 
 
-def cells_on_ground(sites: StoredPoints, ground: BoxIndex) -> DataFrame:
-    """Fragments of the ground, each with the attributes of its feature and of the site that it is nearest to."""
-    frame = ground.extent and ground.extent.widened(ground.extent.longer_side / 100)
-    cells = voronoi_cells(sites, frame)
-    return intersect(index_fragments(swap_column(cells, "geom", tagged(ring_edges(), "edges", sites.srid))), ground)
+def index_cells(sites: StoredPoints, covering: Box | None) -> BoxIndex:
+    """The sites' cells, as far out as they need to go to cover a box, ready for overlays."""
+    cells = voronoi_cells(sites, covering and covering.widened(covering.longer_side / 100))
+    return index_fragments(swap_column(cells, "geom", tagged(ring_edges(), "edges", sites.srid)))
 
 
 def voronoi_cells(sites: StoredPoints, frame: Box | None) -> DataFrame:
@@ -71,7 +70,9 @@ def voronoi_cells(sites: StoredPoints, frame: Box | None) -> DataFrame:
         pending, count = narrowed.where("not final").select(*columns, "z"), measured["n_open"]
         n_blocks = math.ceil(count / MAX_BLOCK_SITES)
     else:
-        finished.append(_narrow_in_blocks(pending.coalesce(1), slack).repartition(cores))
+        # At most one block is left. Its cells are dealt out again for whatever is done with them next.
+        last, tasks = _narrow_in_blocks(pending.coalesce(1), slack), min(count // MIN_TASK_CELLS, cores)
+        finished.append(last.repartition(tasks) if tasks > 1 else last)
 
     cells = reduce(DataFrame.unionByName, [part.select(*columns) for part in finished])
     return cells.select(*rows.columns, tagged(F.expr("array(array(corners || array(corners[0])))"), "geom", sites.srid))

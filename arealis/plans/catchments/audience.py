@@ -11,7 +11,6 @@ from arealis.operators.vectors import fit_ridge
 from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.census.facts import residents_of
 from arealis.plans.traffic.locations import with_location_ids
-from arealis.plans.traffic.reports import PLACE, total_sessions
 from arealis.runtime import materialise
 
 # The census variable that matches each age bracket of the traffic exports.
@@ -57,12 +56,12 @@ def audience_profile(facts: Measures, crosswalk: DataFrame, locations: DataFrame
     return profile.select("view_id", rates.name_of("slot"), "sessions", "rate")
 
 
-def age_index(facts: Measures, crosswalk: DataFrame, locations: DataFrame, sessions: DataFrame) -> DataFrame:
+def age_index(facts: Measures, crosswalk: DataFrame, locations: DataFrame, by_bracket: DataFrame) -> DataFrame:
     """Each age bracket's share of a location's sessions against its share of the catchment's adults."""
     adults = _catchment_measures(facts.select(list(BRACKET_VARIABLES.values())), crosswalk)
     with_total = adults.rows.withColumn("adults", F.expr("aggregate(`values`, 0D, (total, n) -> total + n)"))
     census = Measures(with_total, tuple(BRACKET_VARIABLES)).long().withColumnRenamed("name", "age_bracket")
-    traffic = with_location_ids(total_sessions(sessions, *PLACE, "age_bracket"), locations)
+    traffic = with_location_ids(by_bracket, locations)
     brackets = census.join(traffic, ["location_id", "age_bracket"], "left").fillna({"sessions": 0})
     shares = brackets.select(
         "location_id",

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from arealis.operators.spatial.box_join import BoxIndex
 from arealis.operators.spatial.containment import join_within
 from arealis.operators.spatial.layers import StoredPoints, to_degrees
-from arealis.operators.spatial.overlay import weld
+from arealis.operators.spatial.overlay import intersect, weld
 from arealis.operators.spatial.pieces import index_ground
-from arealis.operators.spatial.voronoi import cells_on_ground
+from arealis.operators.spatial.voronoi import index_cells
 from arealis.plans.traffic.locations import location_points, locations_from, sites_of
 from arealis.runtime import concurrently, spread
 from arealis.sources.tables import Tables
@@ -19,29 +19,29 @@ from arealis.sources.tables import Tables
 PIECE = ("site_id", "feature_id")
 
 
+def index_land(tables: Tables) -> BoxIndex:
+    return index_ground(to_degrees(spread(tables["coastline"])))
+
+
 @dataclass(frozen=True)
 class Catchments:
-    """Locations that share a point form one *site*. A *piece* is the part of one land feature nearest to a site."""
+    """Locations that share a point form one *site*. A *piece* is the part of one land feature in a site's cell."""
 
     locations: DataFrame
     sites: StoredPoints
     land: BoxIndex
+    cells: BoxIndex
 
     @classmethod
-    def draw(cls, tables: Tables, locations: DataFrame | None = None) -> Catchments:
+    def draw(cls, tables: Tables, locations: DataFrame | None = None, land: BoxIndex | None = None) -> Catchments:
         """Around the given locations, or else around those of the default views."""
 
         def find_sites() -> tuple[DataFrame, StoredPoints]:
             found = locations_from(tables) if locations is None else locations
             return found, StoredPoints(sites_of(found).select("site_id", "point"))
 
-        (found, sites), land = concurrently(
-            tables.spark, find_sites, lambda: index_ground(to_degrees(spread(tables["coastline"])))
-        )
-        return cls(found, sites, land)
-
-    def fragments(self) -> DataFrame:
-        return cells_on_ground(self.sites, self.land).drop("point")
+        (found, sites), ground = concurrently(tables.spark, find_sites, lambda: land or index_land(tables))
+        return cls(found, sites, ground, index_cells(sites, ground.extent).select("site_id"))
 
     def labels(self) -> DataFrame:
         """The locations of each piece that holds its own site. Land across water from its site belongs to no one."""
@@ -53,7 +53,7 @@ class Catchments:
 
     def layer(self) -> DataFrame:
         """One row per piece and location that labels it; an unlabelled piece has one row with nulls."""
-        pieces = weld(self.fragments(), *PIECE).join(self.labels(), list(PIECE), "left")
+        pieces = weld(intersect(self.cells, self.land), *PIECE).join(self.labels(), list(PIECE), "left")
         return pieces.select(*PIECE, "location_id", "city", "area_m2", "geom")
 
     def _with_locations(self, sites: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_from, passes_validation, residents_of
 from arealis.plans.postcodes.positions import nearest_locations_from
 from arealis.plans.traffic.jobs import traffic_report
-from arealis.plans.traffic.locations import default_view_sessions, location_points, locations_from, sites_of
+from arealis.plans.traffic.locations import default_view_totals, location_points, locations_from, sites_of
 from arealis.runtime import concurrently, materialise, spread
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
@@ -65,13 +66,15 @@ def catchment_facts_2021(spark: SparkSession, input_dir: str, output_dir: str |
 def catchment_residents_all_land(spark: SparkSession, input_dir: str) -> DataFrame:
     """Catchment residents when islands and coasts belong to their nearest location even across water."""
     tables = Tables(spark, input_dir)
-    facts, links = concurrently(spark, lambda: facts_from(tables), lambda: weights.all_land_weights(tables))
-    return apportion(facts.select([RESIDENTS]), links, CATCHMENT, "area_pct").selectExpr(*CATCHMENT, "value as residents")
+    facts, links = concurrently(
+        spark, lambda: facts_from(tables, variables=[RESIDENTS]), lambda: weights.all_land_weights(tables)
+    )
+    return apportion(facts, links, CATCHMENT, "area_pct").selectExpr(*CATCHMENT, "value as residents")
 
 
 def apportionment_balance(spark: SparkSession, input_dir: str) -> DataFrame:
     """Per country, how many residents reach a catchment, and how many areas drop out wholly or in part."""
-    facts, crosswalk, _ = _facts_crosswalk_locations(Tables(spark, input_dir))
+    facts, crosswalk, _ = _facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS], every_area=False)
     return population.balance(facts, crosswalk)
 
 
@@ -97,8 +100,12 @@ def grid_population(spark: SparkSession, input_dir: str, *, width: int = 1000) -
     """Residents per grid square, each small area's being spread evenly over its shape."""
     tables = Tables(spark, input_dir)
     areas = spread(small_areas(tables["area_boundaries"]))
-    facts, links = concurrently(spark, lambda: facts_from(tables), lambda: weights.square_weights(areas, width))
-    inhabited = Measures(facts.rows.where(facts.value(RESIDENTS) > 0), facts.names).select([RESIDENTS])
+    facts, links = concurrently(
+        spark,
+        lambda: facts_from(tables, variables=[RESIDENTS], every_area=False),
+        lambda: weights.square_weights(areas, width),
+    )
+    inhabited = Measures(facts.rows.where(facts.value(RESIDENTS) > 0), facts.names)
     squares = apportion(inhabited, links, ["easting", "northing"], "area_pct")
     return squares.selectExpr("easting", "northing", "value as residents")
 
@@ -114,7 +121,7 @@ def residents_within_radius(spark: SparkSession, input_dir: str, *, metres: floa
     tables = Tables(spark, input_dir)
     facts, centres, locations = concurrently(
         spark,
-        lambda: facts_from(tables),
+        lambda: facts_from(tables, variables=[RESIDENTS]),
         lambda: materialise(centroids(to_degrees(spread(small_areas(tables["area_boundaries"]).drop("geo_name"))))),
         lambda: location_points(locations_from(tables)),
     )
@@ -123,12 +130,13 @@ def residents_within_radius(spark: SparkSession, input_dir: str, *, metres: floa
 
 def catchment_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sessions per thousand residents of each catchment."""
-    return audience.penetration(*_facts_crosswalk_locations(Tables(spark, input_dir)))
+    return audience.penetration(*_facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS]))
 
 
 def traffic_by_area(spark: SparkSession, input_dir: str) -> DataFrame:
     """Sessions moved from catchments back onto small areas, in proportion to their residents."""
-    return audience.sessions_by_area(*_facts_crosswalk_locations(Tables(spark, input_dir)))
+    tables = Tables(spark, input_dir)
+    return audience.sessions_by_area(*_facts_crosswalk_locations(tables, [RESIDENTS], every_area=False))
 
 
 def view_audience_profile(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -140,20 +148,28 @@ def view_audience_profile(spark: SparkSession, input_dir: str) -> DataFrame:
 def location_age_index(spark: SparkSession, input_dir: str) -> DataFrame:
     """The age mix of each location's visitors against that of its adult residents; 100 is parity."""
     tables = Tables(spark, input_dir)
-    return audience.age_index(*_facts_crosswalk_locations(tables), default_view_sessions(tables))
+    inputs = _facts_crosswalk_locations(tables, list(audience.BRACKET_VARIABLES.values()))
+    return audience.age_index(*inputs, default_view_totals(tables, "age_bracket"))
 
 
 def traffic_demand_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """The traffic that each catchment's population should bring. Logs and saves the error on held-out locations."""
-    predictions = audience.predict_demand(*_facts_crosswalk_locations(Tables(spark, input_dir)))
+    inputs = _facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS, *audience.DEMAND_VARIABLES])
+    predictions = audience.predict_demand(*inputs)
     error = DatasetStore(spark, output_dir).save("traffic_demand_error", audience.held_out_error(predictions)).first()
     logger.info("root mean squared error on %d held-out locations: %s", error.n_held_out, error.rmse)
     return predictions
 
 
-def _facts_crosswalk_locations(tables: Tables) -> tuple[Measures, DataFrame, DataFrame]:
-    facts, walk = concurrently(tables.spark, lambda: facts_from(tables), lambda: weights.crosswalk_from(tables))
-    return facts, *walk
+def _facts_crosswalk_locations(
+    tables: Tables, variables: Sequence[str] | None = None, every_area: bool = True
+) -> tuple[Measures, DataFrame, DataFrame]:
+    facts, (crosswalk, locations) = concurrently(
+        tables.spark,
+        lambda: facts_from(tables, variables=variables, every_area=every_area),
+        lambda: weights.crosswalk_from(tables),
+    )
+    return facts, crosswalk, locations
 
 
 def _estimate_and_save(tables: Tables, store: DatasetStore, edition: Edition, dataset: str) -> DataFrame:
@@ -165,5 +181,5 @@ def _estimate_and_save(tables: Tables, store: DatasetStore, edition: Edition, da
     estimates = apportion(facts, crosswalk, CATCHMENT, "area_pct")
     if not valid:
         return estimates.select(*CATCHMENT, "name", "value", "n_missing")
-    saved = store.save(dataset, Measures.from_cells(estimates, CATCHMENT, dict(enumerate(facts.names))).wide())
+    saved = store.save(dataset, Measures.from_cells(estimates, CATCHMENT, facts.names).wide())
     return Measures.from_wide(saved, CATCHMENT).long().selectExpr("*", "0L as n_missing")

@@ -11,7 +11,7 @@ from arealis.operators.spatial.layers import to_degrees
 from arealis.operators.spatial.overlay import intersect, intersect_squares, total_areas
 from arealis.operators.spatial.pieces import cut_into_pieces, index_fragments, index_ground
 from arealis.plans.boundaries.layers import british_land, outside_northern_ireland, small_areas
-from arealis.plans.catchments.drawing import PIECE, Catchments
+from arealis.plans.catchments.drawing import PIECE, Catchments, index_land
 from arealis.plans.postcodes.shapes import sector_cells
 from arealis.runtime import concurrently, materialise, spread
 from arealis.sources.tables import Tables
@@ -20,54 +20,45 @@ from arealis.sources.tables import Tables
 def area_weights(areas: BoxIndex, zones: BoxIndex, labels: DataFrame) -> DataFrame:
     """``area_pct``: each overlap of an area with a labelled zone, as a fraction of all the area's overlaps.
 
-    ``labels`` joins to the zones by the columns they share. A zone with several labels counts once for each, so they
-    split its weight evenly. A zone without one counts towards the total and is dropped afterwards.
+    ``labels`` joins to the overlaps by the columns they share. An overlap with several labels counts once for each,
+    so they split its weight evenly. One without a label counts towards the total and is dropped afterwards.
     """
     overlaps = total_areas(intersect(areas, zones), *areas.attributes, *zones.attributes)
-    keys = [name for name in zones.attributes if name in labels.columns]
-    overlaps = materialise(overlaps.join(labels.withColumn("labelled", F.lit(True)), keys, "left"))
-    weights = with_share(overlaps, "area_m2", ["geo_id"], "area_pct").where("labelled")
-    return weights.drop(*zones.attributes, "area_m2", "labelled")
+    keys = [name for name in overlaps.columns if name in labels.columns]
+    overlaps = materialise(overlaps.join(labels.withColumn("labelled", F.lit(True)), keys, "left").drop(*keys))
+    return with_share(overlaps, "area_m2", ["geo_id"], "area_pct").where("labelled").drop("area_m2", "labelled")
 
 
 def crosswalk_from(tables: Tables) -> tuple[DataFrame, DataFrame]:
     """Each British small area's weights in the traffic catchments, and the locations that those are drawn around."""
-
-    def draw() -> tuple[Catchments, BoxIndex]:
-        catchments = Catchments.draw(tables)
-        return catchments, index_fragments(catchments.fragments())
-
-    areas, (catchments, zones) = concurrently(tables.spark, lambda: _british_areas(tables), draw)
-    return area_weights(areas, zones, catchments.labels()), catchments.locations
+    on_land, catchments = _clip_and_draw(tables, outside_northern_ireland(small_areas(tables["area_boundaries"])))
+    return area_weights(on_land, catchments.cells, catchments.labels()), catchments.locations
 
 
 def crosswalk_to_layer(tables: Tables, catchments: DataFrame) -> DataFrame:
     """The same weights from a saved catchment layer."""
+    areas = outside_northern_ireland(small_areas(tables["area_boundaries"]))
     pieces = catchments.where("location_id is null or location_id = site_id").select(*PIECE, "geom")
-    areas, zones = concurrently(tables.spark, lambda: _british_areas(tables), lambda: index_ground(spread(pieces)))
-    return area_weights(areas, zones, catchments.select(*PIECE, "location_id", "city").dropna(subset="location_id"))
+    indexes = concurrently(tables.spark, lambda: _index_in_degrees(areas), lambda: _index_in_degrees(pieces))
+    return area_weights(*indexes, catchments.select(*PIECE, "location_id", "city").dropna(subset="location_id"))
 
 
 def all_land_weights(tables: Tables) -> DataFrame:
     """Weights in catchments that also own the land across water from their site."""
-
-    def draw() -> tuple[BoxIndex, DataFrame]:
-        catchments = Catchments.draw(tables)
-        return index_fragments(catchments.fragments().drop("feature_id")), catchments.labels_for_all_land()
-
-    areas, zones = concurrently(tables.spark, lambda: _all_areas(tables), draw)
-    return area_weights(areas, *zones)
+    on_land, catchments = _clip_and_draw(tables, small_areas(tables["area_boundaries"]).drop("geo_name"))
+    return area_weights(on_land.select("geo_id"), catchments.cells, catchments.labels_for_all_land())
 
 
 def sector_weights(tables: Tables) -> DataFrame:
     """Weights in the postcode sectors."""
 
     def draw() -> tuple[BoxIndex, DataFrame]:
-        fragments, sectors = sector_cells(tables["postcode_points"], spread(british_land(tables["country_shapes"])))
-        return index_fragments(fragments), sectors
+        cells, land, sectors = sector_cells(tables["postcode_points"], spread(british_land(tables["country_shapes"])))
+        return index_fragments(intersect(cells, land)), sectors
 
-    areas, zones = concurrently(tables.spark, lambda: _all_areas(tables), draw)
-    return area_weights(areas, *zones)
+    areas = small_areas(tables["area_boundaries"]).drop("geo_name")
+    ground, (zones, labels) = concurrently(tables.spark, lambda: _index_in_degrees(areas), draw)
+    return area_weights(ground, zones, labels)
 
 
 def square_weights(areas: DataFrame, width: int) -> DataFrame:
@@ -85,9 +76,16 @@ def postcode_weights(nearest: DataFrame, directory: DataFrame) -> DataFrame:
     return with_share(materialise(counts), "count", ["geo_id"], "postcode_pct").drop("count")
 
 
-def _british_areas(tables: Tables) -> BoxIndex:
-    return index_ground(to_degrees(spread(outside_northern_ireland(small_areas(tables["area_boundaries"])))))
+def _clip_and_draw(tables: Tables, areas: DataFrame) -> tuple[BoxIndex, Catchments]:
+    """Clips the areas to the land while the cells are being drawn. That gives the same overlaps as clipping cells."""
+    land = index_land(tables)
+    on_land, catchments = concurrently(
+        tables.spark,
+        lambda: index_fragments(intersect(_index_in_degrees(areas), land)),
+        lambda: Catchments.draw(tables, land=land),
+    )
+    return on_land, catchments
 
 
-def _all_areas(tables: Tables) -> BoxIndex:
-    return index_ground(to_degrees(spread(small_areas(tables["area_boundaries"]).drop("geo_name"))))
+def _index_in_degrees(layer: DataFrame) -> BoxIndex:
+    return index_ground(to_degrees(spread(layer)))

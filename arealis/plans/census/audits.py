@@ -22,7 +22,7 @@ def unmatched_labels(delivery: Delivery, entries: DataFrame) -> DataFrame:
     """Per wanted file, the measures that no variable claims and the variables that the file lacks."""
     wanted = catalogue(delivery.files, entries).where("wanted")
     expected = wanted.join(expected_labels(included_variables(entries)), ["source", "table_code"])
-    found = measure_columns(wanted.select(delivery.files.columns)).drop("source", "table_code")
+    found = measure_columns(wanted.select(delivery.files.columns)).drop("table_code")
     labels = found.join(expected.select("file_id", "clean_label", "entry_id"), ["file_id", "clean_label"], "full")
     labels = materialise(labels.where("position is null or entry_id is null").drop("entry_id"))
 

@@ -10,15 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealis.functions.text import clean_cell, csv_fields, parse_count, unquote
-from arealis.runtime import collect_bounded, spread
+from arealis.functions.text import clean_cell, csv_fields, is_one_of, parse_count, unquote
+from arealis.runtime import collect_bounded, once, spread
 
 MAX_COLUMNS = 500_000
 
+_PER_FILE = ["source", "area_position"]
+
 
 @dataclass(frozen=True)
 class ColumnMap:
-    """The columns to read: ``file_id``, ``area_position``, ``position`` and whatever their cells should carry.
+    """The columns to read: ``file_id``, ``source``, ``area_position``, ``position`` and whatever cells should carry.
 
     It grows with the number of files and variables, not of lines. Its size is checked and it is broadcast, so lines
     are never shuffled by file.
@@ -30,28 +32,29 @@ class ColumnMap:
     def of(cls, columns: DataFrame) -> ColumnMap:
         return cls(collect_bounded(columns, MAX_COLUMNS, "census columns"))
 
-    def from_sources(self, sources: Collection[str]) -> ColumnMap:
-        return ColumnMap(self.columns.filter(pc.is_in(self.columns["source"], pa.array(sources, pa.string()))))
+    def only(self, attribute: str, values: Collection[str]) -> ColumnMap:
+        return ColumnMap(self.columns.filter(pc.is_in(self.columns[attribute], pa.array(values, pa.string()))))
 
     def split(self, lines: DataFrame) -> DataFrame:
-        """Replaces each non-empty ``csv_line`` of a mapped file by its ``fields`` and its ``geo_id``."""
-        files = self.columns.group_by(["file_id", "area_position"]).aggregate([])
-        lines = spread(lines.where(F.col("file_id").isin(files["file_id"].to_pylist())).where("csv_line != ''"))
-        # Through a generator, so that filters on the area code do not split the line again.
-        split = lines.withColumn("fields", F.explode(F.array(csv_fields("csv_line")))).drop("csv_line")
+        """Replaces each non-empty ``csv_line`` of a mapped file by its ``source``, ``fields`` and ``geo_id``."""
+        files = self.columns.group_by(["file_id", *_PER_FILE]).aggregate([])
+        lines = spread(lines.where(f"csv_line != '' and {is_one_of('file_id', files['file_id'].to_pylist())}"))
+        split = lines.withColumn("fields", once(csv_fields("csv_line"))).drop("csv_line")
         split = split.join(F.broadcast(lines.sparkSession.createDataFrame(files)), "file_id")
         return _with_field(split, "area_position", "geo_id")
 
-    def cells(self, split_lines: DataFrame) -> DataFrame:
-        """Replaces ``fields`` by one row per mapped column, with its ``raw_text`` and numeric ``value``."""
-        columns = split_lines.sparkSession.createDataFrame(self.columns.drop_columns("area_position"))
-        cells = _with_field(split_lines.join(F.broadcast(columns), "file_id"), "position", "raw_text")
-        return cells.withColumn("value", parse_count("raw_text")).drop("fields")
+    def cells(self, split_lines: DataFrame, how: str = "inner") -> DataFrame:
+        """One row per line and mapped column, with its ``raw_text`` and numeric ``value``.
+
+        With ``how="left"``, a line of a file without mapped columns keeps one row of nulls.
+        """
+        columns = split_lines.sparkSession.createDataFrame(self.columns.drop_columns(_PER_FILE))
+        cells = _with_field(split_lines.join(F.broadcast(columns), "file_id", how), "position", "raw_text")
+        return cells.withColumn("value", parse_count("raw_text"))
 
     def read(self, lines: DataFrame) -> DataFrame:
         return self.cells(self.split(lines))
 
 
 def _with_field(rows: DataFrame, position: str, name: str) -> DataFrame:
-    unquoted = rows.withColumn(name, unquote(F.expr(f"get(fields, {position} - 1)")))
-    return unquoted.withColumn(name, clean_cell(name)).drop(position)
+    return rows.withColumn(name, unquote(f"get(fields, {position} - 1)")).withColumn(name, clean_cell(name))

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.aggregates import strict_sum
+from arealis.functions.text import is_one_of
 from arealis.operators.measures import Measures
 from arealis.plans.census.cells import ColumnMap
 from arealis.plans.census.dictionary import RESIDENTS, included_variables
 from arealis.plans.census.layouts import variable_columns
 from arealis.plans.postcodes.directory import clean_directory, parent_links
-from arealis.runtime import materialise_measuring
 from arealis.sources.census_delivery import Delivery
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
@@ -39,32 +40,54 @@ CENSUS_2011 = Edition(2011, by_small_area=("ew2011",), by_output_area=("scotland
 CENSUS_2021 = Edition(2021, by_small_area=(), by_output_area=("ew2021", "scotland"))
 
 
-def build_facts(delivery: Delivery, entries: DataFrame, hierarchy: DataFrame, edition: Edition) -> Measures:
-    """One row per small area (``geo_id``) with every included variable that the edition's files hold.
+def build_facts(
+    delivery: Delivery,
+    entries: DataFrame,
+    hierarchy: DataFrame,
+    edition: Edition,
+    variables: Sequence[str] | None = None,
+    every_area: bool = True,
+) -> Measures:
+    """One stored row per small area (``geo_id``) with every included variable that the edition's files hold.
 
     Output areas are summed into each small area that ``hierarchy`` lists them under. A value is null if it is
     missing, if any of its terms is unreadable, or if it was delivered more than once for the small area itself.
+
+    Naming ``variables`` saves parsing the other cells. Their files are still scanned for the areas in them, unless
+    the caller has no need of ``every_area``.
     """
     columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
-    names = dict(zip(columns.columns["slot"].to_pylist(), columns.columns["name"].to_pylist()))
+    columns = columns.only("source", edition.by_small_area + edition.by_output_area)
+    parsed = columns if variables is None else columns.only("name", variables)
+    names = dict(zip(parsed.columns["slot"].to_pylist(), parsed.columns["name"].to_pylist()))
 
     # Lines meet their parents before they are split into cells, which keeps that shuffle small.
-    parents = parent_links(hierarchy, "oa11cd", "lsoa11cd").toDF("child", "geo_id")
-    parts = columns.from_sources(edition.by_output_area).split(delivery.lines).withColumnRenamed("geo_id", "child")
-    lines = parts.join(parents, "child").selectExpr("file_id", "geo_id", "fields", "0 as whole")
-    if edition.by_small_area:
-        wholes = columns.from_sources(edition.by_small_area).split(delivery.lines).where("geo_id is not null")
-        lines = lines.unionByName(wholes.selectExpr("file_id", "geo_id", "fields", "1 as whole"))
-
-    delivered_once = F.expr("sum(whole) = 0 or count(*) = 1")
-    sums = columns.cells(lines).groupBy("geo_id", "slot").agg(F.when(delivered_once, strict_sum("value")).alias("value"))
-    sums, measured = materialise_measuring(sums, slots=F.collect_set("slot"))
-    return Measures.from_cells(sums, ["geo_id"], {slot: names[slot] for slot in measured["slots"]})
-
-
-def facts_from(tables: Tables, edition: Edition = CENSUS_2011, delivery: Delivery | None = None) -> Measures:
-    hierarchy = clean_directory(tables["postcode_directory"])
-    return build_facts(delivery or Delivery.from_tables(tables), tables["variable_names"], hierarchy, edition)
+    is_whole = is_one_of("source", edition.by_small_area)
+    lines = (
+        (columns if every_area else parsed)
+        .split(delivery.lines)
+        .where("geo_id is not null")
+        .join(parent_links(hierarchy, "oa11cd", "lsoa11cd"), F.expr(f"geo_id = oa11cd and not {is_whole}"), "left")
+        .where(f"{is_whole} or lsoa11cd is not null")
+        .selectExpr("file_id", "fields", "coalesce(lsoa11cd, geo_id) as geo_id", f"{is_whole} as whole")
+    )
+    value = F.when(F.expr("count(*) = 1 or not any(whole)"), strict_sum("value"))
+    sums = parsed.cells(lines, "left").groupBy("geo_id", "slot").agg(value.alias("value"))
+    facts = Measures.store_cells(sums, ["geo_id"], names)
+    return facts if variables is None else facts.select(variables)
+
+
+def facts_from(
+    tables: Tables,
+    edition: Edition = CENSUS_2011,
+    *,
+    delivery: Delivery | None = None,
+    variables: Sequence[str] | None = None,
+    every_area: bool = True,
+) -> Measures:
+    hierarchy = clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
+    delivery = delivery or Delivery.from_tables(tables)
+    return build_facts(delivery, tables["variable_names"], hierarchy, edition, variables, every_area)
 
 
 def residents_of(facts: Measures) -> DataFrame:

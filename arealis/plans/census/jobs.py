@@ -8,7 +8,7 @@ from arealis.operators.measures import Measures
 from arealis.plans.boundaries.layers import prepare_layer, small_areas
 from arealis.plans.census import audits, layouts, summaries
 from arealis.plans.census.cells import ColumnMap
-from arealis.plans.census.dictionary import included_variables, with_ordinals
+from arealis.plans.census.dictionary import RESIDENTS, included_variables, with_ordinals
 from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_from, missing_values, save_if_valid
 from arealis.plans.postcodes.directory import clean_directory
 from arealis.runtime import concurrently
@@ -67,6 +67,11 @@ def census_facts_2021(
     return _build_from_files(Tables(spark, input_dir), DatasetStore(spark, output_dir), CENSUS_2021, delivery_dir)
 
 
+def census_wide_table(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The 2011 facts as analysts use them: one row per small area and one column per variable, in dictionary order."""
+    return facts_from(Tables(spark, input_dir)).wide()
+
+
 def census_missing_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """The variables whose missing values stop either census from being saved."""
     earlier, later = (
@@ -89,7 +94,8 @@ def dictionary_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def age_rate_table(spark: SparkSession, input_dir: str) -> DataFrame:
     """The 2021 age bands of each small area as fractions of its residents."""
-    return summaries.age_rates(facts_from(Tables(spark, input_dir), CENSUS_2021))
+    facts = facts_from(Tables(spark, input_dir), CENSUS_2021, variables=[RESIDENTS, *summaries.AGE_BANDS])
+    return facts.per(RESIDENTS).wide().withColumnRenamed("denominator", "residents")
 
 
 def census_hierarchy_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,7 +121,8 @@ def choropleth_classes(
     hierarchy, boundaries = clean_directory(tables["postcode_directory"]), tables["area_boundaries"]
     if district is not None:
         hierarchy = hierarchy.join(hierarchy.where(hierarchy.ladnm == district).select("ladcd"), "ladcd", "left_semi")
-    classes = summaries.district_quartiles(facts_from(tables), hierarchy, small_areas(boundaries).drop("geom"), variable)
+    facts = facts_from(tables, variables=[RESIDENTS, variable], every_area=False)
+    classes = summaries.district_quartiles(facts, hierarchy, small_areas(boundaries).drop("geom"), variable)
     classes = classes.select("ladcd", "geo_id", "geo_name", "rate", "quartile")
     if district is None:
         return classes
@@ -125,7 +132,7 @@ def choropleth_classes(
 
 def _build_from_files(tables: Tables, store: DatasetStore, edition: Edition, folder: str | None) -> DataFrame:
     delivery = Delivery.from_folder(tables.spark, folder or Delivery.from_tables(tables).lay_out())
-    facts = facts_from(tables, edition, delivery)
+    facts = facts_from(tables, edition, delivery=delivery)
     save_if_valid(store, facts, edition)
     return facts.long()
 

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.codes import table_code
-from arealis.functions.text import clean_label, csv_fields, suffix_repeats, unquote
+from arealis.functions.text import clean_label, csv_fields, is_one_of, literal, suffix_repeats, unquote
 
 
 @dataclass(frozen=True)
@@ -33,10 +33,8 @@ LAYOUTS = (
 
 def classify_files(files: DataFrame) -> DataFrame:
     """Adds each file's ``source`` and ``table_code``; either is null if its path does not give one."""
-    source = F.coalesce(
-        *(F.when(F.col("file_path").rlike(rf"\A{layout.path_pattern}\z"), layout.source) for layout in LAYOUTS)
-    )
-    return files.withColumns({"source": source, "table_code": table_code("file_path")})
+    cases = [f"when file_path rlike {literal(f'^{layout.path_pattern}$')} then '{layout.source}'" for layout in LAYOUTS]
+    return files.withColumns({"source": F.expr(f"case {' '.join(cases)} end"), "table_code": table_code("file_path")})
 
 
 def catalogue(files: DataFrame, entries: DataFrame) -> DataFrame:
@@ -58,14 +56,12 @@ def header_labels(files: DataFrame) -> DataFrame:
 def measure_columns(files: DataFrame) -> DataFrame:
     """One row per measure of every file with a known layout, with the ``area_position`` of that file's area code."""
     known = classify_files(files).where("source is not null").coalesce(1)  # one row per file
-    label = F.col("clean_label")
-    holds_area = _by_layout(lambda layout: label == layout.area_label if layout.area_label else F.col("position") == 1)
-    ignored = _by_layout(lambda layout: label.isin(*layout.ignored_labels))
-    area_position = F.min(F.when(holds_area, F.col("position"))).over(Window.partitionBy("file_id"))
+    holds_area = _by_layout(lambda it: f"clean_label = {literal(it.area_label)}" if it.area_label else "position = 1")
+    ignored = _by_layout(lambda it: is_one_of("clean_label", it.ignored_labels))
     return (
         header_labels(known)
-        .withColumn("area_position", area_position)
-        .where(~holds_area & ~ignored)
+        .selectExpr("*", f"min(if({holds_area}, position, null)) over (partition by file_id) as area_position")
+        .where(f"not {holds_area} and not {ignored}")
         .select("file_id", "area_position", "position", "source", "table_code", "clean_label")
     )
 
@@ -84,5 +80,6 @@ def variable_columns(files: DataFrame, variables: DataFrame) -> DataFrame:
     return matched.selectExpr("file_id", "area_position", "position", "source", "entry_id as slot", "name")
 
 
-def _by_layout(rule: Callable[[Layout], Column]) -> Column:
-    return F.coalesce(*(F.when(F.col("source") == layout.source, rule(layout)) for layout in LAYOUTS))
+def _by_layout(condition: Callable[[Layout], str]) -> str:
+    cases = [f"when {literal(layout.source)} then {condition(layout)}" for layout in LAYOUTS]
+    return f"case source {' '.join(cases)} end"

@@ -22,11 +22,6 @@ AGE_BANDS = (
 )
 
 
-def age_rates(facts: Measures) -> DataFrame:
-    """Each area's ``residents`` and the fraction of them in each age band."""
-    return facts.select([RESIDENTS, *AGE_BANDS]).per(RESIDENTS).wide().withColumnRenamed("denominator", "residents")
-
-
 def roll_up(facts: Measures, hierarchy: DataFrame) -> DataFrame:
     """Sums small areas to middle areas, districts and countries. One missing value makes its sums null."""
     links = facts.rows.select("geo_id", country("geo_id").alias("parent_id"), F.lit("country").alias("level"))

@@ -75,9 +75,10 @@ def nearest_locations_from(tables: Tables) -> DataFrame:
 
 def audit_geocoding(directory: DataFrame, placed: DataFrame) -> DataFrame:
     """Counts live postcodes per district by whether a position of theirs lies in the small area listed for them."""
-    matches = live_postcodes(directory).join(placed.withColumnRenamed("postcode", "pcd7"), "pcd7", "left")
+    found = placed.selectExpr("postcode as pcd7", "geo_id", "true as has_point").distinct()
+    matches = live_postcodes(directory).join(found, "pcd7", "left")
     status = F.expr("""
-        case when count(easting) = 0 then 'no_point'
+        case when count(has_point) = 0 then 'no_point'
              when count_if(geo_id = lsoa11cd) > 0 then 'agrees'
              when count(geo_id) > 0 then 'elsewhere'
              else 'outside' end as status

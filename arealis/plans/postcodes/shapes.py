@@ -7,42 +7,45 @@ from pyspark.sql import functions as F
 
 from arealis.functions import geometry
 from arealis.functions.crs import DEGREES
+from arealis.operators.spatial.box_join import BoxIndex
 from arealis.operators.spatial.dissolve import dissolve, dissolve_in_tiles
 from arealis.operators.spatial.layers import StoredPoints, points_layer
-from arealis.operators.spatial.overlay import weld
+from arealis.operators.spatial.overlay import intersect, weld
 from arealis.operators.spatial.pieces import index_ground
-from arealis.operators.spatial.voronoi import cells_on_ground
+from arealis.operators.spatial.voronoi import index_cells
 from arealis.plans.postcodes.directory import best_fit_districts
 from arealis.plans.postcodes.positions import located, on_grid, sector_centres
 from arealis.runtime import concurrently, materialise
 
 
-def sector_cells(points: DataFrame, land: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Fragments of the land nearest to each distinct sector centre, by ``point``, and the sectors at each ``point``.
+def sector_cells(points: DataFrame, land: DataFrame) -> tuple[BoxIndex, BoxIndex, DataFrame]:
+    """The cell around each distinct sector centre (``point``), the merged land, and the sectors at each centre."""
 
-    Cells are labelled before they are clipped, so a sector whose centre is at sea keeps its land.
-    """
-    sectors, ground = concurrently(
-        points.sparkSession,
-        lambda: materialise(points_layer(sector_centres(points), "longitude", "latitude", DEGREES)),
-        lambda: index_ground(dissolve_in_tiles(land)),
-    )
-    return cells_on_ground(StoredPoints(sectors.select("point").distinct()), ground), sectors.select("post_sector", "point")
+    def find_centres() -> tuple[DataFrame, StoredPoints]:
+        centres = points_layer(sector_centres(points), "longitude", "latitude", DEGREES)
+        centres = materialise(centres.select("post_sector", "point"))
+        return centres, StoredPoints(centres.select("point").distinct())
+
+    (sectors, sites), ground = concurrently(land.sparkSession, find_centres, lambda: _merged_ground(land))
+    return index_cells(sites, ground.extent), ground, sectors
 
 
 def sector_shapes(points: DataFrame, land: DataFrame) -> DataFrame:
-    """``post_sector``, ``geom`` and ``area_m2``. Sectors that share a centre each get the whole cell."""
-    fragments, sectors = sector_cells(points, land)
-    return sectors.join(weld(fragments, "point"), "point").drop("point")
+    """``post_sector``, ``geom`` and ``area_m2``. Sectors that share a centre each get the whole cell.
+
+    Cells are labelled before they are clipped, so a sector whose centre is at sea keeps its land.
+    """
+    cells, ground, sectors = sector_cells(points, land)
+    return sectors.join(weld(intersect(cells, ground), "point"), "point").drop("point")
 
 
 def unit_shapes(points: DataFrame, land: DataFrame) -> DataFrame:
     """Each distinct position with its ``n_postcodes`` and the land nearest to it, which may be none."""
     positions = located(points).groupBy("easting", "northing").agg(F.count_distinct("postcode").alias("n_postcodes"))
     sites, ground = concurrently(
-        points.sparkSession, lambda: StoredPoints(on_grid(positions)), lambda: index_ground(dissolve_in_tiles(land))
+        points.sparkSession, lambda: StoredPoints(on_grid(positions)), lambda: _merged_ground(land)
     )
-    shapes = weld(cells_on_ground(sites, ground), "easting", "northing")
+    shapes = weld(intersect(index_cells(sites, ground.extent), ground), "easting", "northing")
     return sites.rows.drop("point").join(shapes, ["easting", "northing"], "left").fillna({"area_m2": 0.0})
 
 
@@ -53,3 +56,7 @@ def district_shapes(directory: DataFrame, areas: DataFrame) -> DataFrame:
     shapes = shapes.withColumn("perimeter_m", geometry.length()).drop("edges")
     districts = members.groupBy("post_district").agg(F.count("*").alias("n_areas"))
     return districts.join(shapes, "post_district", "left").fillna({"area_m2": 0.0, "perimeter_m": 0.0})
+
+
+def _merged_ground(land: DataFrame) -> BoxIndex:
+    return index_ground(dissolve_in_tiles(land))

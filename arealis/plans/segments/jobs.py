@@ -54,6 +54,18 @@ def area_segmentation(
     return DatasetStore(spark, output_dir).save(dataset, segments)
 
 
+def area_segmentation_2021(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Twelve segments fitted afresh on the 2021 facts, and saved under their own name."""
+    facts = facts_from(Tables(spark, input_dir), CENSUS_2021).wide()
+    return area_segmentation(spark, input_dir, output_dir, facts=facts, dataset="area_segmentation_2021")
+
+
+def segment_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The areas and residents of each segment, and its share of all residents, to spot segments too small to use."""
+    _, clustered = model.fit_segments(facts_from(Tables(spark, input_dir)))
+    return profiles.size_segments(clustered)
+
+
 def segment_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each segment's size and average rates, from which it can be named."""
     fitted, clustered = model.fit_segments(facts_from(Tables(spark, input_dir)))
@@ -129,4 +141,5 @@ def census_components(spark: SparkSession, input_dir: str, *, n_components: int
 def contiguous_zones(spark: SparkSession, input_dir: str) -> DataFrame:
     """Bordering small areas joined into zones that are older, or younger, than the nation as a whole."""
     tables = Tables(spark, input_dir)
-    return zones.age_zones(facts_from(tables), neighbours(spread(small_areas(tables["area_boundaries"]))))
+    facts = facts_from(tables, variables=zones.VARIABLES, every_area=False)
+    return zones.age_zones(facts, neighbours(spread(small_areas(tables["area_boundaries"]))))

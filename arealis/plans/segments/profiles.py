@@ -9,6 +9,11 @@ from arealis.plans.segments.features import Scaling, by_variable
 from arealis.runtime import materialise
 
 
+def size_segments(clustered: DataFrame) -> DataFrame:
+    sizes = clustered.groupBy("cluster").agg(F.count("*").alias("n_areas"), F.sum("residents").alias("residents"))
+    return sizes.withColumn("share", F.col("residents") / clustered.agg(F.sum("residents")).scalar())
+
+
 def describe_segments(clustered: DataFrame, scaling: Scaling) -> DataFrame:
     return (
         by_variable(clustered, scaling)

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.operators.components import connected_components
+from arealis.operators.joins import join_null_safe
 from arealis.operators.measures import Measures
 from arealis.plans.census.dictionary import RESIDENTS
 from arealis.runtime import materialise_measuring
 
-OLDER_RESIDENTS = "age_65_plus"
+VARIABLES = (RESIDENTS, "age_65_plus")
 
 
 def age_zones(facts: Measures, neighbours: DataFrame) -> DataFrame:
@@ -18,7 +19,7 @@ def age_zones(facts: Measures, neighbours: DataFrame) -> DataFrame:
 
     A zone is named after its lowest area code.
     """
-    areas = facts.select([RESIDENTS, OLDER_RESIDENTS]).complete().wide().toDF("geo_id", "residents", "n_older")
+    areas = facts.select(VARIABLES).complete().wide().toDF("geo_id", "residents", "n_older")
     areas, measured = materialise_measuring(areas.where("residents > 0"), rate=F.expr("sum(n_older) / sum(residents)"))
     areas = areas.withColumn("older", F.expr("n_older / residents") >= F.lit(measured["rate"]).cast("double"))
 
@@ -30,4 +31,5 @@ def age_zones(facts: Measures, neighbours: DataFrame) -> DataFrame:
     zones = members.groupBy("component").agg(
         F.min("geo_id").alias("zone_id"), F.count("*").alias("n_areas"), F.sum("residents").alias("zone_residents")
     )
-    return members.join(zones, "component").select("geo_id", "older", "zone_id", "n_areas", "zone_residents")
+    zoned = join_null_safe(members, zones, ["component"])
+    return zoned.select("geo_id", "older", "zone_id", "n_areas", "zone_residents")

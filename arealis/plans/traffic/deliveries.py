@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arealis.functions.dates import month_start, quarter_start, utc_date
 from arealis.operators.joins import join_null_safe
 from arealis.plans.traffic.locations import number_places
-from arealis.plans.traffic.reports import PLACE, located_places
+from arealis.plans.traffic.reports import PLACE
 from arealis.runtime import scratch_path
 from arealis.sources.files import FileSystem
 from arealis.sources.store import DatasetStore
@@ -22,15 +22,16 @@ LOCATION_LIST = "location_list"
 _TOTAL_KEYS = ("view_id", "month_start", "country", "city")
 
 
-def quarterly_deliveries(sessions: DataFrame, summarise: Callable[..., DataFrame]) -> Iterator[tuple[date, DataFrame]]:
-    """Splits history by the UTC quarter in which it was exported, and yields each quarter's summary in time order.
+def with_quarter(sessions: DataFrame) -> DataFrame:
+    """Adds the first day of the UTC ``quarter`` in which a row was exported, which names its delivery."""
+    return sessions.withColumn("quarter", quarter_start(utc_date("exported_at")))
 
-    ``summarise(rows, *extra_keys)`` is applied to all quarters in one pass.
-    """
-    spark, folder = sessions.sparkSession, scratch_path(sessions.sparkSession, "deliveries")
-    summaries = summarise(sessions.withColumn("quarter", quarter_start(utc_date("exported_at"))), "quarter")
-    summaries.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(folder)
-    schema = summaries.drop("quarter").schema
+
+def by_quarter(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
+    """Splits rows by ``quarter`` in one pass, and yields the deliveries in time order."""
+    spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "deliveries")
+    rows.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(folder)
+    schema = rows.drop("quarter").schema
     for entry in FileSystem(spark, folder).names(folder):
         if entry.startswith("quarter="):
             yield date.fromisoformat(entry.partition("=")[2]), spark.read.schema(schema).parquet(f"{folder}/{entry}")
@@ -57,13 +58,8 @@ def merge_totals(store: DatasetStore, delivery: str, totals: DataFrame) -> None:
         store.merge(MONTHLY_TOTALS, totals, _add_totals, period=F.col("month_start"), notes=notes)
 
 
-def seen_places(sessions: DataFrame, *extra_keys: str) -> DataFrame:
-    """The distinct located places of one delivery."""
-    return located_places(sessions.select(*extra_keys, *PLACE).distinct())
-
-
 def merge_locations(store: DatasetStore, delivered: date, places: DataFrame) -> None:
-    """Appends the places that are not listed yet under the next ids. Listed places keep theirs."""
+    """Appends a delivery's distinct places that are not listed yet under the next ids. Listed places keep theirs."""
     last_id = store.notes(LOCATION_LIST).get("last_id", 0)
     if last_id:
         places = join_null_safe(places, store.load(LOCATION_LIST), PLACE, "left_anti")

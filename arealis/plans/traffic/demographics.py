@@ -12,7 +12,7 @@ from arealis.plans.traffic.reports import in_named_city, total_sessions
 from arealis.runtime import collect_bounded, materialise
 
 CITIES_PER_VIEW = 10
-MAX_GROUPS = 10_000
+MAX_GROUPS = 1_000
 
 
 def by_age_and_gender(sessions: DataFrame, *keys: str) -> DataFrame:

@@ -30,7 +30,8 @@ def traffic_report(
 ) -> DataFrame:
     """Each listed view's sessions by the given dimensions, for a date range and an equality filter."""
     tables = Tables(spark, input_dir)
-    return reports.report(select_sessions(tables["web_sessions"], start, end, where), tables["web_views"], dimensions)
+    sessions = select_sessions(tables["web_sessions"], start, end, where)
+    return reports.report(sessions, tables["web_views"], ["view_id", *dimensions])
 
 
 def view_report_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -39,6 +40,14 @@ def view_report_snapshot(spark: SparkSession, input_dir: str, output_dir: str |
     return DatasetStore(spark, output_dir).save("view_report_snapshot", nested)
 
 
+def snapshot_report_rows(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The saved snapshot as flat rows with each view's account and website. It is taken first if there is none."""
+    store = DatasetStore(spark, output_dir)
+    if not store.exists("view_report_snapshot"):
+        view_report_snapshot(spark, input_dir, store.root)
+    return reports.unnested_reports(store.load("view_report_snapshot"))
+
+
 def view_location_shares(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each view's places ranked by sessions, with their shares of its traffic."""
     ranked = reports.ranked_places(traffic_report(spark, input_dir))
@@ -84,8 +93,9 @@ def traffic_locations(
     """Numbers and saves the distinct located cities in the traffic of the named views, or of all listed views."""
     tables = Tables(spark, input_dir)
     sessions = select_sessions(tables["web_sessions"], start, end, {"country": country})
-    found = locations.find_locations(locations.sessions_of_views_named(sessions, tables["web_views"], view_name))
-    return DatasetStore(spark, output_dir).save("traffic_locations", found.select("location_id", *PLACE))
+    places = reports.report(sessions, locations.views_named(tables["web_views"], view_name), PLACE).drop("sessions")
+    found = locations.find_locations(places).select("location_id", *PLACE)
+    return DatasetStore(spark, output_dir).save("traffic_locations", found)
 
 
 def locations_in_areas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -140,7 +150,8 @@ def demographic_raking(spark: SparkSession, input_dir: str) -> DataFrame:
 def overlapping_views(spark: SparkSession, input_dir: str, *, min_jaccard: float = 0.5) -> DataFrame:
     """All pairs of views that reach largely the same cities: peers to compare, or copies that would count twice."""
     tables = Tables(spark, input_dir)
-    reached = reports.of_views(reports.in_named_city(select_sessions(tables["web_sessions"])), tables["web_views"])
+    sessions = reports.in_named_city(select_sessions(tables["web_sessions"]))
+    reached = reports.report(sessions, tables["web_views"], ["view_id", "city"])
     return similar_sets(reached, "view_id", "city", min_jaccard).withColumnRenamed("other", "other_view_id")
 
 
@@ -158,16 +169,19 @@ def approx_busy_cities(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def traffic_totals_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merges all exports, quarter by quarter, into stored monthly totals. Quarters merged before are skipped."""
-    sessions, store = Tables(spark, input_dir)["web_sessions"], DatasetStore(spark, output_dir)
-    for quarter, totals in deliveries.quarterly_deliveries(sessions, deliveries.monthly_totals):
-        deliveries.merge_totals(store, quarter.isoformat(), totals)
-    return store.load_alongside(deliveries.MONTHLY_TOTALS, deliveries.monthly_totals(sessions))
+    store = DatasetStore(spark, output_dir)
+    totals = deliveries.monthly_totals(deliveries.with_quarter(Tables(spark, input_dir)["web_sessions"]), "quarter")
+    for quarter, delivered in deliveries.by_quarter(totals):
+        deliveries.merge_totals(store, quarter.isoformat(), delivered)
+    return store.load_alongside(deliveries.MONTHLY_TOTALS, totals.drop("quarter"))
 
 
 def location_ids_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Adds each quarter's new locations to the stored list, without renumbering those that are already in use."""
-    sessions, store = locations.default_view_sessions(Tables(spark, input_dir)), DatasetStore(spark, output_dir)
-    for quarter, places in deliveries.quarterly_deliveries(sessions, deliveries.seen_places):
-        deliveries.merge_locations(store, quarter, places)
-    columns = sessions.selectExpr("bigint(null) as location_id", *PLACE, "date(null) as added_in")
+    tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
+    sessions = deliveries.with_quarter(select_sessions(tables["web_sessions"]))
+    places = reports.report(sessions, locations.views_named(tables["web_views"]), ["quarter", *PLACE]).drop("sessions")
+    for quarter, delivered in deliveries.by_quarter(reports.located_places(places)):
+        deliveries.merge_locations(store, quarter, delivered)
+    columns = places.selectExpr("bigint(null) as location_id", *PLACE, "quarter as added_in")
     return store.load_alongside(deliveries.LOCATION_LIST, columns)

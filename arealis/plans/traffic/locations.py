@@ -21,27 +21,28 @@ DEFAULT_VIEW_NAME = "All Web Site Data"
 _AS_TEXT = {"latitude": "latitude_text", "longitude": "longitude_text"}
 
 
-def default_view_sessions(tables: Tables) -> DataFrame:
-    """The rows that locations are drawn from, unless a caller chooses others."""
-    return sessions_of_views_named(reports.select_sessions(tables["web_sessions"]), tables["web_views"])
+def views_named(views: DataFrame, name: str | None = DEFAULT_VIEW_NAME) -> DataFrame:
+    return views if name is None else views.where(F.col("view_name") == name)
 
 
-def sessions_of_views_named(sessions: DataFrame, views: DataFrame, name: str | None = DEFAULT_VIEW_NAME) -> DataFrame:
-    return reports.of_views(sessions, views if name is None else views.where(F.col("view_name") == name))
+def default_view_totals(tables: Tables, *extra_keys: str) -> DataFrame:
+    """Sessions per place in the traffic that locations are drawn from, unless a caller chooses other traffic."""
+    sessions = reports.select_sessions(tables["web_sessions"])
+    return reports.report(sessions, views_named(tables["web_views"]), [*PLACE, *extra_keys])
 
 
 def number_places(places: DataFrame) -> DataFrame:
     return number_rows(places, [F.asc_nulls_last(name) for name in PLACE], "location_id")
 
 
-def find_locations(sessions: DataFrame) -> DataFrame:
-    """One numbered row per located place, with its ``sessions`` and its coordinates as numbers and as text."""
-    numbered = number_places(reports.located_places(reports.total_sessions(sessions, *PLACE)))
-    return reports.with_numeric_coordinates(numbered.withColumns({text: F.col(name) for name, text in _AS_TEXT.items()}))
+def find_locations(places: DataFrame) -> DataFrame:
+    """Numbers the located ones of distinct places, and gives their coordinates both as numbers and as text."""
+    return _with_both_forms(number_places(reports.located_places(places)))
 
 
 def locations_from(tables: Tables) -> DataFrame:
-    return find_locations(default_view_sessions(tables))
+    """The locations of the default views, with their ``sessions``."""
+    return find_locations(default_view_totals(tables))
 
 
 def location_points(locations: DataFrame) -> DataFrame:
@@ -75,8 +76,11 @@ def place_in_zones(sessions: DataFrame, zones: BoxIndex) -> DataFrame:
     Only the distinct coordinate texts are parsed and tested, and the small result is joined back.
     """
     spellings = reports.located_places(sessions.select(*_AS_TEXT).distinct())
-    spellings = spellings.withColumns({text: F.col(name) for name, text in _AS_TEXT.items()})
-    points = points_layer(reports.with_numeric_coordinates(spellings), "longitude", "latitude", DEGREES)
+    points = points_layer(_with_both_forms(spellings), "longitude", "latitude", DEGREES)
     placed = join_within(points, zones, "inner")
     placed = placed.select(*(F.col(text).alias(name) for name, text in _AS_TEXT.items()), *zones.attributes)
     return sessions.join(materialise(placed), list(_AS_TEXT), "left")
+
+
+def _with_both_forms(places: DataFrame) -> DataFrame:
+    return reports.with_numeric_coordinates(places.withColumns({text: F.col(name) for name, text in _AS_TEXT.items()}))

@@ -13,15 +13,18 @@ from arealis.functions.geometry import is_located
 from arealis.functions.text import parse_number
 from arealis.operators.joins import first_per_group, with_share
 from arealis.operators.ranking import number_rows
+from arealis.runtime import once, scan_bytes
 
 START, END = "2021-01-01", "2022-12-31"
 COUNTRY = "United Kingdom"
 IN_COUNTRY = MappingProxyType({"country": COUNTRY})
 UNKNOWN_CITY = "(not set)"
 MIN_PANEL_ROWS = 800
+MAX_BROADCAST_VIEW_BYTES = 8 << 20
 
 # A place is these three texts exactly as exported.
 PLACE = ("city", "latitude", "longitude")
+_COORDINATES = PLACE[1:]
 
 
 def select_sessions(
@@ -51,22 +54,29 @@ def total_sessions(sessions: DataFrame, *keys: str) -> DataFrame:
     return sessions.groupBy(*keys).agg(F.sum("sessions").alias("sessions"))
 
 
-def of_views(rows: DataFrame, views: DataFrame) -> DataFrame:
-    return rows.join(views.select("view_id"), "view_id", "left_semi")
+def report(sessions: DataFrame, views: DataFrame, keys: Sequence[str] = ("view_id", *PLACE)) -> DataFrame:
+    """The sessions of the given views, totalled by the keys.
 
-
-def report(sessions: DataFrame, views: DataFrame, dimensions: Sequence[str] = PLACE) -> DataFrame:
-    """The sessions of each listed view, totalled by the dimensions."""
-    return of_views(total_sessions(sessions, "view_id", *dimensions), views)
+    A short list of views is broadcast to the scan. A long one is joined only after the rows have been totalled per
+    view, so that the raw rows of a busy view are never shuffled.
+    """
+    views = views.select("view_id")
+    if scan_bytes(views) <= MAX_BROADCAST_VIEW_BYTES:
+        return total_sessions(sessions.join(F.broadcast(views), "view_id", "left_semi"), *keys)
+    per_view = total_sessions(sessions, *dict.fromkeys(["view_id", *keys])).join(views, "view_id", "left_semi")
+    return per_view.select(*keys, "sessions") if "view_id" in keys else total_sessions(per_view, *keys)
 
 
 def with_numeric_coordinates(places: DataFrame) -> DataFrame:
-    return places.withColumns({name: parse_number(name) for name in ("latitude", "longitude")})
+    numbers = once(F.struct(*(parse_number(name).alias(name) for name in _COORDINATES)))
+    parsed = places.withColumn("numbers", numbers)
+    return parsed.selectExpr([f"numbers.{name}" if name in _COORDINATES else name for name in places.columns])
 
 
 def located_places(places: DataFrame) -> DataFrame:
     """Rows whose coordinate texts hold at least one number other than zero."""
-    return places.where(is_located(parse_number("longitude"), parse_number("latitude")))
+    located = once(is_located(*map(parse_number, _COORDINATES)))
+    return places.withColumn("located", located).where("located").drop("located")
 
 
 def nested_reports(report_rows: DataFrame, views: DataFrame) -> DataFrame:
@@ -78,6 +88,11 @@ def nested_reports(report_rows: DataFrame, views: DataFrame) -> DataFrame:
     )
 
 
+def unnested_reports(nested: DataFrame) -> DataFrame:
+    """The reverse of :func:`nested_reports`. A view with an empty report keeps one row, with null ``sessions``."""
+    return nested.select("account_id", "account_name", "website_url", "view_id", F.inline_outer("report"))
+
+
 def ranked_places(report_rows: DataFrame) -> DataFrame:
     """Adds each place's ``position`` in its view, busiest first, and its ``share`` of the view's sessions."""
     order = [F.desc("sessions"), *map(F.asc_nulls_last, PLACE)]

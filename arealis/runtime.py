@@ -13,10 +13,12 @@ import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arealis.sources.files import FileSystem
 
-SMALL_SCAN_BYTES_PER_CORE = 16 << 20
+MIN_TASK_BYTES = 128 << 10
+SPLIT_BYTES = 16 << 20
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
@@ -75,11 +77,28 @@ def collect_bounded(rows: DataFrame, limit: int, what: str) -> pa.Table:
     return table
 
 
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    return spark.createDataFrame([], schema).limit(0)
+
+
+def once(value: Column) -> Column:
+    """A costly expression that is evaluated where it stands, once per row.
+
+    Otherwise the optimiser copies it into every filter on its result, and moves those below aggregates.
+    """
+    return F.explode(F.array(value))
+
+
+def scan_bytes(scan: DataFrame) -> int:
+    """The size of the files behind a scan, scaled to the columns that it reads."""
+    return int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Deals a small scan out to all cores ahead of heavy work per row. A large scan has enough splits already."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    size = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return scan.repartition(cores) if size < cores * SMALL_SCAN_BYTES_PER_CORE else scan
+    """Deals a scan out to idle cores ahead of heavy work per row, unless it is tiny or has enough splits already."""
+    cores, size = scan.sparkSession.sparkContext.defaultParallelism, scan_bytes(scan)
+    tasks = min(cores, size // MIN_TASK_BYTES)
+    return scan.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES else scan
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

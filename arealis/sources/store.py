@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arealis.runtime import collect_bounded, scratch_path
+from arealis.runtime import collect_bounded, no_rows, scratch_path
 from arealis.sources.csv import write_csv
 from arealis.sources.files import FileSystem
 
@@ -104,7 +104,7 @@ class DatasetStore:
         if period is None:
             rows.write.parquet(path)
             return {"": [folder]}
-        rows.withColumn(_PERIOD, period).hint("rebalance", _PERIOD).write.partitionBy(_PERIOD).parquet(path)
+        rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
         written = [entry for entry in self._files.names(path) if entry.startswith(_PERIOD)]
         return {entry.partition("=")[2]: [f"{folder}/{entry}"] for entry in written}
 
@@ -112,7 +112,8 @@ class DatasetStore:
         folders = version["folders"]
         chosen = folders if periods is None else periods
         paths = [f"{self.root}/{name}/{folder}" for key in chosen for folder in folders.get(key, [])]
-        return self.spark.read.schema(StructType.fromJson(version["schema"])).parquet(*paths)
+        schema = StructType.fromJson(version["schema"])
+        return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _commit(self, name: str, rows: DataFrame, folders: dict[str, list[str]], notes: dict | None) -> dict:
         version = {"schema": rows.schema.jsonValue(), "folders": folders, "notes": notes or {}}

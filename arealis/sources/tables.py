@@ -48,6 +48,3 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
-
-    def empty(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet()

@@ -9,12 +9,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 
+from arealis.runtime import no_rows
 from arealis.sources.files import FileSystem
 from arealis.sources.store import DatasetStore
-from arealis.sources.tables import Tables
+from arealis.sources.tables import SCHEMAS, Tables
 
 REPLAY_BATCHES = 3
 MAX_FILES_PER_BATCH = 10_000
+MIN_FILE_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -31,11 +33,12 @@ class ExportStream:
     ) -> ExportStream:
         """Streams the Parquet files that arrive in ``exports_dir``, or else replays the ``web_sessions`` table."""
         spark = tables.spark
-        declared = tables.empty("web_sessions").select(*columns).schema
+        declared = no_rows(spark, SCHEMAS["web_sessions"]).select(*columns).schema
         folder = exports_dir or _replay_folder(tables, f"{store.root}/streams/{name}/replay", columns)
         n_files = len(spark.read.schema(declared).parquet(folder).inputFiles())
         files_per_batch = min(max(math.ceil(n_files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
-        return cls(store, name, spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+        reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
+        return cls(store, name, reader.parquet(folder))
 
     def run(self, apply: Callable[[Batch], None]) -> None:
         """Applies every export that has not been applied yet, in several batches, and returns."""
@@ -50,7 +53,7 @@ class ExportStream:
         finally:
             query.stop()
         if not self.store.exists(self.name):  # nothing has arrived yet: start with empty tables
-            apply(Batch(self.store, self.store.spark.createDataFrame([], self.rows.schema), -1))
+            apply(Batch(self.store, no_rows(self.store.spark, self.rows.schema), -1))
 
 
 @dataclass(frozen=True)
@@ -81,7 +84,8 @@ def _replay_folder(tables: Tables, folder: str, columns: Sequence[str]) -> str:
     if FileSystem(tables.spark, tables.folder).is_folder(tables.path("web_sessions")):
         return tables.path("web_sessions")
     if not file_system.exists(folder):
-        draft = f"{folder}-{uuid.uuid4().hex}"
-        sessions.write.option("maxRecordsPerFile", math.ceil(sessions.count() / (8 * REPLAY_BATCHES))).parquet(draft)
+        draft, batch_rows = f"{folder}-{uuid.uuid4().hex}", sessions.count() / REPLAY_BATCHES
+        batch_files = min(batch_rows // MIN_FILE_ROWS + 1, tables.spark.sparkContext.defaultParallelism)
+        sessions.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(draft)
         file_system.rename(draft, folder)
     return folder

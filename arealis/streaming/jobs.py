@@ -94,6 +94,7 @@ def stream_distinct_sessions(
             export_month = month_start(utc_date("exported_at"))
             stored = store.load_alongside(name, batch.rows, export_month)
             unseen = join_null_safe(batch.rows.distinct(), stored, batch.rows.columns, "left_anti")
+            unseen = unseen.withColumn("month", export_month).hint("rebalance", "month").drop("month")
             store.append(name, unseen, period=export_month, notes=batch.notes)
 
     ExportStream.open(Tables(spark, input_dir), store, name, ["*"], exports_dir).run(apply)
