@@ -21,7 +21,7 @@ GEOM = f"array<array<array<{POINT}>>>"
 EDGES = "array<struct<x0:double,y0:double,x1:double,y1:double,seam:boolean>>"
 BOX = "struct<x0:double,y0:double,x1:double,y1:double>"
 
-OUTSIDE, INSIDE, ON_BORDER = 0, 1, 2
+_EDGE_LENGTH = "sqrt(pow(e.x1 - e.x0, 2) + pow(e.y1 - e.y0, 2))"
 
 # Three-point Gauss-Legendre quadrature on [0, 1]: position and weight.
 _QUADRATURE = ((0.5 - math.sqrt(0.15), 5 / 18), (0.5, 8 / 18), (0.5 + math.sqrt(0.15), 5 / 18))
@@ -109,26 +109,12 @@ def box_outline(box: str) -> Column:
 
 
 def length(edges: str = "edges") -> Column:
-    return F.expr(_sum(edges, "sqrt((e.x1 - e.x0) * (e.x1 - e.x0) + (e.y1 - e.y0) * (e.y1 - e.y0))"))
-
-
-def planar_area(outline: str = "edges") -> Column:
-    """The area in the square of the coordinates' own unit."""
-    return F.expr(_planar_area(outline))
+    return F.expr(_sum(edges, _EDGE_LENGTH))
 
 
 def ground_area(outline: str, srid: int) -> Column:
     """Square metres: planar on the grid, and on the WGS84 ellipsoid for edges that are straight in degrees."""
-    if srid != DEGREES:
-        return planar_area(outline)
-    a, b = WGS84
-    samples = []
-    for position, weight in _QUADRATURE:
-        width = f"(e.x0 - {outline}[0].x0 + {position!r}D * (e.x1 - e.x0))"
-        latitude = f"radians(e.y0 + {position!r}D * (e.y1 - e.y0))"
-        density = f"cos({latitude}) / pow(1 - {1 - (b / a) ** 2!r}D * pow(sin({latitude}), 2), 2)"
-        samples.append(f"{weight * math.radians(b) ** 2!r}D * {width} * {density}")
-    return F.expr(_sum(outline, f"(e.y1 - e.y0) * ({' + '.join(samples)})"))
+    return F.expr(_sum(outline, _ground_strip(f"{outline}[0].x0", srid)))
 
 
 def centroid(outline: str = "edges") -> Column:
@@ -136,29 +122,57 @@ def centroid(outline: str = "edges") -> Column:
     x, y = f"{outline}[0].x0", f"{outline}[0].y0"
     moment_x = _sum(outline, f"(e.y1 - e.y0) * (3 * (e.x0 - {x}) * (e.x1 - {x}) + pow(e.x1 - e.x0, 2))")
     moment_y = _sum(outline, f"(e.x0 - e.x1) * (3 * (e.y0 - {y}) * (e.y1 - {y}) + pow(e.y1 - e.y0, 2))")
-    area = _planar_area(outline)
+    area = _sum(outline, _planar_strip(x))
     centre = f"named_struct('x', {x} + {moment_x} / 6 / {area}, 'y', {y} + {moment_y} / 6 / {area})"
     return F.expr(f"if({area} > 0, {centre}, null)")
 
 
-def position(x: str, y: str, edges: str, border_width: float) -> Column:
-    """``ON_BORDER`` near an edge that is no seam, else ``INSIDE`` or ``OUTSIDE`` by the even-odd rule."""
-    width = f"{border_width!r}D"
+# The functions below are for rows that each hold one edge, in a column ``e``. Unlike the loops over arrays above, they
+# compile into the surrounding stage, which is why the joins use them.
+
+
+def edge_ground_area(origin_x: str, srid: int) -> Column:
+    """Summed over an outline, with one origin for all its edges, this is :func:`ground_area`."""
+    return F.expr(_ground_strip(origin_x, srid))
+
+
+def edge_surplus_area(origin_x: str, width: float) -> Column:
+    """Summed over an outline, this is its planar area less a strip of the given width along its edges."""
+    return F.expr(f"{_planar_strip(origin_x)} - {width!r}D * {_EDGE_LENGTH}")
+
+
+def edge_spans(x: str, margin: float) -> Column:
+    return F.expr(f"least(e.x0, e.x1) <= {x} + {margin!r}D and greatest(e.x0, e.x1) >= {x} - {margin!r}D")
+
+
+def edge_passes_below(x: str, y: str) -> Column:
+    """True for an odd number of a shape's edges just when the shape covers the point."""
+    side = f"({y} - e.y0) * (e.x1 - e.x0) - ({x} - e.x0) * (e.y1 - e.y0)"
+    return F.expr(f"(e.x0 > {x}) != (e.x1 > {x}) and ({side}) * (e.x1 - e.x0) > 0")
+
+
+def edge_distance(x: str, y: str) -> Column:
     dx, dy, px, py = "(e.x1 - e.x0)", "(e.y1 - e.y0)", f"({x} - e.x0)", f"({y} - e.y0)"
     along = f"least(1D, greatest(0D, try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})))"
-    return F.expr(f"""
-        aggregate({edges}, {OUTSIDE}, (state, e) -> case
-            when least(e.x0, e.x1) > {x} + {width} or greatest(e.x0, e.x1) < {x} - {width} then state
-            when state = {ON_BORDER} then state
-            when not e.seam and hypot({px} - {along} * {dx}, {py} - {along} * {dy}) <= {width} then {ON_BORDER}
-            when (e.x0 > {x}) != (e.x1 > {x}) and ({py} * {dx} - {px} * {dy}) * {dx} > 0 then {INSIDE} - state
-            else state end)
-    """)
-
-
-def _planar_area(outline: str) -> str:
-    """Green's theorem, measured from the first vertex so that large coordinates cost no precision."""
-    return _sum(outline, f"((e.x0 - {outline}[0].x0) + (e.x1 - e.x0) / 2) * (e.y1 - e.y0)")
+    return F.expr(f"sqrt(pow({px} - {along} * {dx}, 2) + pow({py} - {along} * {dy}, 2))")
+
+
+def _planar_strip(origin_x: str) -> str:
+    """The signed area between an edge and a meridian. A near one keeps large coordinates from costing precision."""
+    return f"((e.x0 - {origin_x}) + (e.x1 - e.x0) / 2) * (e.y1 - e.y0)"
+
+
+def _ground_strip(origin_x: str, srid: int) -> str:
+    if srid != DEGREES:
+        return _planar_strip(origin_x)
+    a, b = WGS84
+    samples = []
+    for position, weight in _QUADRATURE:
+        width = f"(e.x0 - {origin_x} + {position!r}D * (e.x1 - e.x0))"
+        latitude = f"radians(e.y0 + {position!r}D * (e.y1 - e.y0))"
+        density = f"cos({latitude}) / pow(1 - {1 - (b / a) ** 2!r}D * pow(sin({latitude}), 2), 2)"
+        samples.append(f"{weight * math.radians(b) ** 2!r}D * {width} * {density}")
+    return f"(e.y1 - e.y0) * ({' + '.join(samples)})"
 
 
 def _sum(edges: str, term: str) -> str:

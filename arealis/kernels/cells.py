@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from arealis.kernels.arrays import next_in_run, run_starts, runs
+from arealis.kernels.arrays import next_in_run, runs
 
 
 class Corners(NamedTuple):

@@ -7,14 +7,15 @@ import numpy as np
 from arealis.kernels.arrays import Edges, run_starts, runs
 
 
-def subdivide(edges: Edges, max_edges: int) -> tuple[Edges, np.ndarray]:
-    """Halves shapes until each piece has few edges. Returns the pieces and the shape that each came from."""
+def subdivide(edges: Edges, max_whole: int, max_piece: int) -> tuple[Edges, np.ndarray]:
+    """Halves shapes of over ``max_whole`` edges into pieces of ``max_piece``. Also returns each piece's shape."""
     edges, source = _renumber(edges)
     # Edges that coincide or share a vertex can never be parted, so the depth is limited by the size of the shape.
-    cuts_left = 2 * np.ceil(np.log2(np.bincount(edges.shape) / max_edges)) + 6
+    sizes = np.bincount(edges.shape)
+    cuts_left = np.where(sizes > max_whole, 2 * np.ceil(np.log2(sizes / max_piece)) + 4, 0)
     pieces, sources, n_pieces = [edges.take(slice(0))], [source[:0]], 0
     while len(source):
-        small = (np.bincount(edges.shape) <= max_edges) | (cuts_left <= 0)
+        small = (np.bincount(edges.shape) <= max_piece) | (cuts_left <= 0)
         finished, _ = _renumber(edges.take(small[edges.shape]))
         pieces.append(finished._replace(shape=finished.shape + n_pieces))
         sources.append(source[small])

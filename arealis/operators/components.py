@@ -62,4 +62,5 @@ def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root[root] != root).any():
             root = root[root]
     node = np.unique(node)
-    yield pa.record_batch({"node": ends.dictionary.take(by_lot[node]), "other": ends.dictionary.take(by_lot[root[node]])})
+    names = ends.dictionary.take(by_lot)
+    yield pa.record_batch({"node": names.take(node), "other": names.take(root[node])})

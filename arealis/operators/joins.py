@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arealis.runtime import materialise_counting
+
+MAX_BLOCK_ROWS = 4_000
+
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An equi-join in which null matches null. The keys appear once, from the left side.
@@ -19,6 +23,35 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Prepares a many-to-many match, whose cost grows with the product of a key's row counts. Both are read twice.
+
+    Adaptive execution sees only bytes, so it would neither split such a key nor leave small partitions unmerged. Here
+    both sides of a hot key are dealt into blocks, and each row is repeated for every block of the other side. Returns
+    the sides, partitioned alike, and the keys to match them on, under which every pair meets exactly once.
+    """
+    spark, keys = left.sparkSession, list(keys)
+    sides = left.selectExpr(*keys, "true as is_left").union(right.selectExpr(*keys, "false"))
+    blocks = sides.groupBy(*keys).agg(
+        F.expr(f"ceil(count_if(is_left) / {MAX_BLOCK_ROWS}) as left_blocks"),
+        F.expr(f"ceil(count_if(not is_left) / {MAX_BLOCK_ROWS}) as right_blocks"),
+    )
+    hot, n_hot = materialise_counting(blocks.where("left_blocks * right_blocks > 1"))
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return rows.join(hot, keys, "left").selectExpr(
+            *rows.columns,
+            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_blocks, 1)) as {own}_block",
+            f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) as {other}_block",
+        )
+
+    if n_hot:
+        left, right = deal(left, "left", "right"), deal(right, "right", "left")
+        keys += ["left_block", "right_block"]
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
+
+
 def with_share(rows: DataFrame, value: str, within: Sequence[str], name: str) -> DataFrame:
     """Adds each value's fraction of its group's total, null if that is 0. ``rows`` is read twice.
 

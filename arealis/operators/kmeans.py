@@ -43,7 +43,8 @@ def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start:
         first = [row.vector for row in vectors.rows.orderBy(vectors.key).take(1)]
         return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))
     features = vectors.in_fixed_order().select(array_to_vector("vector").alias("features"))
-    return np.array(KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start).fit(features).clusterCenters())
+    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start).fit(features)
+    return np.array(model.clusterCenters())
 
 
 def refine_centres(vectors: Vectors, start: np.ndarray) -> np.ndarray:

@@ -35,12 +35,14 @@ class Measures:
         """Gathers and stores ``(keys, slot, value)`` with gaps. The variables are the named slots that occur."""
         seen = Observation()
         gathered = cells.observe(seen, F.collect_set("slot").alias("slots")).groupBy(*keys)
-        gathered = gathered.agg(F.expr("collect_list(if(slot is null, null, struct(slot, value))) as cells"))
+        cell = "if(slot is null, null, struct(slot, value))"
+        gathered = gathered.agg(F.expr(f"sort_array(collect_list({cell})) as cells"))
         stored, n_rows = materialise_counting(gathered)
         slots = sorted(seen.get["slots"]) if n_rows else []
         listed = f"cast(array({', '.join(map(literal, slots))}) as array<bigint>)"
         gaps = f"transform(array_except({listed}, cells.slot), s -> named_struct('slot', s, 'value', double(null)))"
-        rows = stored.select(*keys, once(F.expr(f"sort_array(cells || {gaps}).value")).alias("values"))
+        values = F.expr(f"if(size(cells) = {len(slots)}, cells, sort_array(cells || {gaps})).value")
+        rows = stored.select(*keys, once(values).alias("values"))
         return cls(rows, tuple(names[slot] for slot in slots))
 
     @classmethod

@@ -12,18 +12,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealis.kernels.arrays import nest
+from arealis.operators.joins import split_hot_keys
 from arealis.operators.kmeans import seeded_centres
 from arealis.operators.vectors import Vectors, as_matrix
 from arealis.runtime import materialise
 
 LIST_SIZE = 256
 MAX_LISTS = 20_000
-MAX_BLOCK_VECTORS = 4_000
 TRIAL_VECTORS = 400
 
 _SEED = 42
@@ -46,33 +45,19 @@ def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97) -> DataFr
     depth = min(max(_search_depth(members, centres, k, recall), enough_members), len(centres))
 
     queries = materialise(rows.withColumn("lists", _nearest_lists(centres, depth)))
-    queries = queries.select("key", "vector", F.explode("lists").alias("list"))
+    queries = queries.selectExpr("key", "vector", "explode(lists) as list")
+    queries, members, block = split_hot_keys(queries, members, ["list"])
 
-    def search_block(block: pa.Table) -> pa.Table:
-        asking, filed = block.filter(block["asks"]), block.filter(pc.invert(block["asks"]))
-        query, member, distance = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k + 1)
-        return pa.table({"key": asking["key"].take(query), "neighbour": filed["key"].take(member), "distance": distance})
+    def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
+        query, member, gap = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k + 1)
+        return pa.table({"key": asking["key"].take(query), "neighbour": filed["key"].take(member), "distance": gap})
 
     schema = rows.selectExpr("key", "key as neighbour", "double(null) as distance").schema
-    found = _in_blocks(queries, members).groupBy("list", "query_block", "member_block").applyInArrow(search_block, schema)
+    found = queries.groupBy(*block).cogroup(members.groupBy(*block)).applyInArrow(search, schema)
     ranked = _top(found.where("key != neighbour"), "key", ["distance", "neighbour"], k)
     return ranked.withColumnRenamed("key", vectors.key)
 
 
-def _in_blocks(queries: DataFrame, members: DataFrame) -> DataFrame:
-    """Deals both sides of each list into blocks, and repeats each row once for every block of the other side."""
-    rows = queries.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
-    blocks = rows.groupBy("list").agg(
-        F.expr(f"1 + count_if(asks) div {MAX_BLOCK_VECTORS} as query_blocks"),
-        F.expr(f"1 + count_if(not asks) div {MAX_BLOCK_VECTORS} as member_blocks"),
-    )
-    rows = rows.join(F.broadcast(blocks), "list")  # at most MAX_LISTS rows
-    for side, own in (("query", "asks"), ("member", "not asks")):
-        choices = f"if({own}, array(pmod(xxhash64(key), {side}_blocks)), sequence(0, {side}_blocks - 1))"
-        rows = rows.selectExpr(f"* except ({side}_blocks)", f"explode({choices}) as {side}_block")
-    return rows
-
-
 def _search_depth(members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
     """How many lists the trial vectors must search to find the wanted share of their true neighbours."""
     if len(centres) == 1:

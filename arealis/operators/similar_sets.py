@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealis.operators.joins import join_null_safe, split_hot_keys
 from arealis.operators.ranking import number_rows
 from arealis.runtime import concurrently, materialise
 
@@ -28,7 +29,7 @@ def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> D
     )
 
     copies = sets.select("key", "fingerprint")
-    copies = copies.join(copies.groupBy("fingerprint").agg(F.min("key").alias("original")), "fingerprint")
+    copies = join_null_safe(copies, copies.groupBy("fingerprint").agg(F.min("key").alias("original")), ["fingerprint"])
     copies = copies.select("original", F.col("key").alias("copy"))
     originals = sets.join(copies.where("copy = original").select(F.col("copy").alias("key")), "key", "left_semi")
 
@@ -56,16 +57,17 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     """Pairs that pass every necessary test, the smaller set being ``other``."""
     loose = threshold * (1 - 1e-12)
     needed = f"{loose / (1 + loose)!r}D"  # the least overlap, as a share of the two sizes added
-    members = members.withColumn("remaining", F.expr("size - position + 1"))
-    larger = members.where(f"remaining >= {loose!r}D * size").alias("a")
-    smaller = members.where(f"remaining >= 2 * {needed} * size").alias("b")
+    members = members.selectExpr("* except (position)", "size - position + 1 as remaining")
+    prefixes = materialise(members.where(f"remaining >= {loose!r}D * size"))
+    larger, smaller, keys = split_hot_keys(prefixes, prefixes.where(f"remaining >= 2 * {needed} * size"), ["rank"])
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
-    may_match = F.expr(f"""
-        a.rank = b.rank and (b.size < a.size or (b.size = a.size and b.key < a.key))
+    may_match = f"""
+        (b.size < a.size or (b.size = a.size and b.key < a.key))
         and least(a.remaining, b.remaining) >= {needed} * (a.size + b.size)
         and {differing} <= (1 - 2 * {needed}) * (a.size + b.size)
-    """)
-    return larger.join(smaller, may_match).selectExpr("a.key", "b.key as other", "a.size + b.size as sizes").distinct()
+    """
+    matches = larger.alias("a").join(smaller.alias("b"), keys).where(may_match)
+    return matches.selectExpr("a.key", "b.key as other", "a.size + b.size as sizes").distinct()
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:

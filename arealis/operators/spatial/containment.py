@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import border_width, shared_srid, srid_of
-from arealis.functions.geometry import INSIDE, position
+from arealis.functions.geometry import edge_distance, edge_passes_below, edge_spans
 from arealis.operators.joins import join_null_safe
 from arealis.operators.spatial.box_join import BoxIndex, probe
 
@@ -17,13 +17,16 @@ def join_within(points: DataFrame, shapes: BoxIndex, how: str = "left") -> DataF
     The attributes must identify the shape. A point in a hole or on a border is not contained. A ``left`` join keeps
     unmatched rows, and reads ``points`` twice to do so; an ``inner`` join drops them.
     """
-    srid = shared_srid(srid_of(points, "point"), srid_of(shapes.rows, "edges"))
-    candidates = probe(points, shapes)
-    # The piece that holds a point may not be the one with the border that it lies on, so all pieces have a say.
+    width = border_width(shared_srid(srid_of(points, "point"), srid_of(shapes.rows, "edges")))
+    edges = probe(points, shapes).selectExpr("*", "explode(other_edges) as e").where(edge_spans("point.x", width))
+    on_border = ~F.col("e.seam") & (edge_distance("point.x", "point.y") <= width)
     matches = (
-        candidates.groupBy(*points.columns, *shapes.attributes)
-        .agg(F.max(position("point.x", "point.y", "other_edges", border_width(srid))).alias("position"))
-        .where(F.col("position") == INSIDE)
-        .drop("position")
+        edges.groupBy(*points.columns, *shapes.attributes)
+        .agg(
+            F.count_if(edge_passes_below("point.x", "point.y")).alias("n_below"),
+            F.bool_or(on_border).alias("touches"),
+        )
+        .where("n_below % 2 = 1 and not touches")
+        .drop("n_below", "touches")
     )
     return matches if how == "inner" else join_null_safe(points, matches, points.columns, how)

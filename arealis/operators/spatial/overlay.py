@@ -35,13 +35,15 @@ def intersect_squares(fragments: DataFrame, width: int) -> DataFrame:
 def total_areas(fragments: DataFrame, *keys: str) -> DataFrame:
     """``area_m2`` per key. Ground too narrow for the lattice to resolve is mere touching, and gives no row."""
     srid = srid_of(fragments, "edges")
-    measured = fragments.select(
-        *keys,
-        geometry.ground_area("edges", srid).alias("area_m2"),
-        (geometry.planar_area() - geometry.length() / lattice(srid)).alias("solid"),
+    totals = (
+        fragments.selectExpr(*keys, "edges[0].x0 as origin_x", "explode(edges) as e")
+        .groupBy(*keys)
+        .agg(
+            F.sum(geometry.edge_ground_area("origin_x", srid)).alias("area_m2"),
+            F.sum(geometry.edge_surplus_area("origin_x", 1 / lattice(srid))).alias("surplus"),
+        )
     )
-    totals = measured.groupBy(*keys).agg(F.sum("area_m2").alias("area_m2"), F.sum("solid").alias("solid"))
-    return totals.where("solid > 0").drop("solid")
+    return totals.where("surplus > 0").drop("surplus")
 
 
 def weld(fragments: DataFrame, *keys: str) -> DataFrame:

@@ -15,13 +15,15 @@ from arealis.operators.spatial import udfs
 from arealis.operators.spatial.box_join import BoxIndex, index_boxes
 from arealis.operators.spatial.layers import swap_column
 
-MAX_PIECE_EDGES = 48
+# A shape with few edges stays whole. A larger one is cut finely, since its pieces are likely to meet many small shapes.
+MAX_WHOLE_EDGES = 64
+MAX_PIECE_EDGES = 20
 
 
 def cut_into_pieces(layer: DataFrame, *, as_stored: bool = False) -> DataFrame:
     """Replaces ``geom`` by one row per fragment of the ground that it covers, or of its rings ``as_stored``."""
     srid = srid_of(layer)
-    pieces = udfs.subdivided("geom", MAX_PIECE_EDGES, srid, as_stored=as_stored)
+    pieces = udfs.subdivided("geom", MAX_WHOLE_EDGES, MAX_PIECE_EDGES, srid, as_stored=as_stored)
     listed = swap_column(layer, "geom", pieces.alias("pieces"))
     return with_srid(swap_column(listed, "pieces", F.explode("pieces").alias("edges")), srid, "edges")
 

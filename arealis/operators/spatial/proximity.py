@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import DEGREES, border_width, shared_srid, srid_of
 from arealis.functions.geometry import bounds
+from arealis.operators.joins import split_hot_keys
 from arealis.operators.spatial.box_join import index_boxes, probe
 from arealis.operators.spatial.layers import StoredPoints
 from arealis.operators.spatial.voronoi import voronoi_cells
@@ -38,24 +40,28 @@ def join_nearest(points: StoredPoints, sites: StoredPoints) -> DataFrame:
 def join_within_radius(points: DataFrame, centres: DataFrame, metres: float) -> DataFrame:
     """Pairs the attributes of each point with those of every centre within a great-circle distance.
 
-    Positions become unit vectors, which meet in cubes as wide as the radius: no pole or date line is special.
+    Positions become unit vectors, which meet in cubes as wide as the radius: no pole or date line is special. Both
+    layers are read twice.
     """
     shared_srid(shared_srid(srid_of(points, "point"), srid_of(centres, "point")), DEGREES)
-    chord = f"{2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)!r}D"
-    points, centres = _as_vectors(points, "p"), _as_vectors(centres, "c")
-    points = points.selectExpr("*", *(f"floor(p_{axis} / {chord}) as cube_{axis}" for axis in "xyz"))
-    for axis in "xyz":
-        own = f"floor(c_{axis} / {chord})"
-        centres = centres.selectExpr("*", f"explode(sequence({own} - 1, {own} + 1)) as cube_{axis}")
-    near = " + ".join(f"(p_{axis} - c_{axis}) * (p_{axis} - c_{axis})" for axis in "xyz") + f" <= {chord} * {chord}"
-    pairs = points.join(centres, [f"cube_{axis}" for axis in "xyz"]).where(near)
-    return pairs.drop(*(f"{prefix}_{axis}" for prefix in ("cube", "p", "c") for axis in "xyz"))
-
-
-def _as_vectors(layer: DataFrame, prefix: str) -> DataFrame:
-    return layer.selectExpr(
+    attributes = [name for name in points.columns + centres.columns if name != "point"]
+    chord = 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
+    points, centres, keys = split_hot_keys(
+        _in_cubes(points, "p", chord, [0]), _in_cubes(centres, "c", chord, [-1, 0, 1]), ["cube_x", "cube_y", "cube_z"]
+    )
+    near = f"pow(p_x - c_x, 2) + pow(p_y - c_y, 2) + pow(p_z - c_z, 2) <= {chord**2!r}D"
+    return points.join(centres, keys).where(near).select(*attributes)
+
+
+def _in_cubes(layer: DataFrame, prefix: str, width: float, steps: list[int]) -> DataFrame:
+    """Replaces ``point`` by its unit vector, and repeats it for the cubes that lie the given steps from its own."""
+    around = ", ".join(f"struct{offset}" for offset in product(steps, repeat=3))
+    vectors = layer.where("point is not null").selectExpr(
         "* except (point)",
         f"cos(radians(point.y)) * cos(radians(point.x)) as {prefix}_x",
         f"cos(radians(point.y)) * sin(radians(point.x)) as {prefix}_y",
         f"sin(radians(point.y)) as {prefix}_z",
+        f"inline(array({around})) as (step_x, step_y, step_z)",
     )
+    cubes = [f"floor({prefix}_{axis} / {width!r}D) + step_{axis} as cube_{axis}" for axis in "xyz"]
+    return vectors.selectExpr("* except (step_x, step_y, step_z)", *cubes)

@@ -72,13 +72,13 @@ def thinned(geom: Column | str, tile: Column | str, tolerance: float, srid: int)
     return _udf_run_once(simplify, GEOM)(geom, tile)
 
 
-def subdivided(geom: str, max_edges: int, srid: int, *, as_stored: bool) -> Column:
+def subdivided(geom: str, max_whole: int, max_piece: int, srid: int, *, as_stored: bool) -> Column:
     """A shape's outline, or its rings as stored, cut into a list of small closed pieces."""
     scale = lattice(srid)
 
     def cut(column: pa.Array) -> pa.Array:
         edges = Shapes.read(column).edges(scale)
-        pieces, source = subdivide(edges if as_stored else outline(edges, even_odd), max_edges)
+        pieces, source = subdivide(edges if as_stored else outline(edges, even_odd), max_whole, max_piece)
         return nest(pieces.write(len(source), scale), np.bincount(source, minlength=len(column)))
 
     return _udf_run_once(cut, f"array<{EDGES}>")(geom)

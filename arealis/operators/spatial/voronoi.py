@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealis.functions.crs import lattice, srid_of, tagged
+from arealis.functions.crs import lattice, tagged
 from arealis.functions.geometry import BOX, POINT, Box, extent, point_extent, ring_edges
 from arealis.kernels.arrays import nest, read_points, run_starts, runs, unnest, write_points
 from arealis.kernels.cells import Corners, clip, narrow

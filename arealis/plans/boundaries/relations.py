@@ -21,13 +21,12 @@ MIN_OVERLAP_M2 = 1.0
 def neighbours(areas: DataFrame) -> DataFrame:
     """Pairs ``geo_id < neighbour_id`` that have segments with the same two ends, and their length as ``border_m``."""
     edges = areas.select("geo_id", F.inline(ring_edges())).where("x0 != x1 or y0 != y1")
-    ends = (("ax", "x0", "x1"), ("ay", "y0", "y1"), ("bx", "x1", "x0"), ("by", "y1", "y0"))
-    key = [name for name, _, _ in ends]
-    segments = edges.selectExpr(
-        "geo_id", *(f"if(x0 < x1 or (x0 = x1 and y0 < y1), {same}, {swapped}) as `{name}`" for name, same, swapped in ends)
-    ).distinct()
-    shared = segments.join(segments.withColumnRenamed("geo_id", "neighbour_id"), key).where("geo_id < neighbour_id")
-    return shared.groupBy("geo_id", "neighbour_id").agg(F.expr("sum(hypot(bx - ax, `by` - ay)) as border_m"))
+    forward = "x0 < x1 or (x0 = x1 and y0 < y1)"
+    ends = f"inline(array(if({forward}, struct(x0, y0, x1, y1), struct(x1 as x0, y1 as y0, x0 as x1, y0 as y1))))"
+    segments = edges.selectExpr("geo_id", ends).distinct()
+    shared = segments.join(segments.withColumnRenamed("geo_id", "neighbour_id"), ["x0", "y0", "x1", "y1"])
+    pairs = shared.where("geo_id < neighbour_id").groupBy("geo_id", "neighbour_id")
+    return pairs.agg(F.expr("sum(hypot(x1 - x0, y1 - y0)) as border_m"))
 
 
 def overlaps(boundaries: DataFrame) -> DataFrame:
@@ -42,7 +41,9 @@ def overlaps(boundaries: DataFrame) -> DataFrame:
 def assign_regions(areas: DataFrame, regions: DataFrame) -> DataFrame:
     """Gives each area the attributes of every region that holds its centroid, or nulls if none does."""
     shared_srid(srid_of(areas), srid_of(regions))
-    centres, rings = concurrently(areas.sparkSession, lambda: materialise(centroids(areas)), lambda: index_rings(regions))
+    centres, rings = concurrently(
+        areas.sparkSession, lambda: materialise(centroids(areas)), lambda: index_rings(regions)
+    )
     return join_within(centres, rings).drop("point")
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -33,14 +34,16 @@ class Catchments:
     cells: BoxIndex
 
     @classmethod
-    def draw(cls, tables: Tables, locations: DataFrame | None = None, land: BoxIndex | None = None) -> Catchments:
+    def draw(
+        cls, tables: Tables, locations: DataFrame | None = None, land: Callable[[], BoxIndex] | None = None
+    ) -> Catchments:
         """Around the given locations, or else around those of the default views."""
 
         def find_sites() -> tuple[DataFrame, StoredPoints]:
             found = locations_from(tables) if locations is None else locations
             return found, StoredPoints(sites_of(found).select("site_id", "point"))
 
-        (found, sites), ground = concurrently(tables.spark, find_sites, lambda: land or index_land(tables))
+        (found, sites), ground = concurrently(tables.spark, find_sites, land or (lambda: index_land(tables)))
         return cls(found, sites, ground, index_cells(sites, ground.extent).select("site_id"))
 
     def labels(self) -> DataFrame:

@@ -41,7 +41,8 @@ def location_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def traffic_catchments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Draws and saves the Voronoi cells of the traffic locations, clipped to the coastline and then labelled."""
-    saved = DatasetStore(spark, output_dir).save("traffic_catchments", Catchments.draw(Tables(spark, input_dir)).layer())
+    layer = Catchments.draw(Tables(spark, input_dir)).layer()
+    saved = DatasetStore(spark, output_dir).save("traffic_catchments", layer)
     return saved.withColumn("wkt", geometry.wkt()).drop("geom")
 
 

@@ -13,7 +13,7 @@ from arealis.operators.spatial.pieces import cut_into_pieces, index_fragments, i
 from arealis.plans.boundaries.layers import british_land, outside_northern_ireland, small_areas
 from arealis.plans.catchments.drawing import PIECE, Catchments, index_land
 from arealis.plans.postcodes.shapes import sector_cells
-from arealis.runtime import concurrently, materialise, spread
+from arealis.runtime import concurrently, materialise, shared, spread
 from arealis.sources.tables import Tables
 
 
@@ -78,10 +78,10 @@ def postcode_weights(nearest: DataFrame, directory: DataFrame) -> DataFrame:
 
 def _clip_and_draw(tables: Tables, areas: DataFrame) -> tuple[BoxIndex, Catchments]:
     """Clips the areas to the land while the cells are being drawn. That gives the same overlaps as clipping cells."""
-    land = index_land(tables)
+    land = shared(lambda: index_land(tables))
     on_land, catchments = concurrently(
         tables.spark,
-        lambda: index_fragments(intersect(_index_in_degrees(areas), land)),
+        lambda: index_fragments(intersect(_index_in_degrees(areas), land())),
         lambda: Catchments.draw(tables, land=land),
     )
     return on_land, catchments

@@ -13,14 +13,13 @@ from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_
 from arealis.plans.postcodes.directory import clean_directory
 from arealis.runtime import concurrently
 from arealis.sources.census_delivery import Delivery, count_data_lines
-from arealis.sources.csv import through_csv
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
 
-def variable_dictionary(spark: SparkSession, input_dir: str) -> DataFrame:
+def variable_dictionary(spark: SparkSession, input_dir: str, *, dictionary_csv: str | None = None) -> DataFrame:
     """The included census variables, read from CSV, with their labels and common names cleaned."""
-    return with_ordinals(included_variables(through_csv(Tables(spark, input_dir)["variable_names"])))
+    return with_ordinals(included_variables(Tables(spark, input_dir).from_csv("variable_names", dictionary_csv)))
 
 
 def census_file_catalog(spark: SparkSession, input_dir: str, *, delivery_dir: str | None = None) -> DataFrame:

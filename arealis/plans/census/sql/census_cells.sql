@@ -5,7 +5,8 @@ WITH split AS (
     WHERE csv_line <> ''
 ), unquoted AS (
     SELECT line_id, file_id,
-           [nullif(nullif(trim(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ' '), ''), 'NA') FOR f IN fields] AS texts
+           [nullif(nullif(trim(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ' '), ''), 'NA')
+            FOR f IN fields] AS texts
     FROM split
 ), cells AS (
     SELECT line_id, m.clean_label, m.source, m.table_code, texts[a.position] AS geo_id, texts[m.position] AS raw_text,
@@ -15,5 +16,6 @@ WITH split AS (
     LEFT JOIN column_roles a ON a.file_id = l.file_id AND a.role = 'area'
 )
 SELECT * EXCLUDE (digits),
-       if(regexp_full_match(digits, '[0-9eE.+-]+') AND isfinite(try_cast(digits AS DOUBLE)), digits::DOUBLE, NULL) AS value
+       CASE WHEN regexp_full_match(digits, '[0-9eE.+-]+') AND isfinite(try_cast(digits AS DOUBLE))
+            THEN digits::DOUBLE END AS value
 FROM cells

@@ -12,14 +12,15 @@ from arealis.plans.boundaries.relations import regions_from
 from arealis.plans.census.facts import facts_from, residents_of
 from arealis.plans.postcodes import directory, positions, shapes
 from arealis.runtime import concurrently, spread
-from arealis.sources.csv import through_csv
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
 
-def area_lookup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def area_lookup(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, directory_csv: str | None = None
+) -> DataFrame:
     """Reads the postcode directory from CSV, reduces it to the distinct hierarchy of areas, and saves that."""
-    hierarchy = directory.area_hierarchy(through_csv(spread(Tables(spark, input_dir)["postcode_directory"])))
+    hierarchy = directory.area_hierarchy(Tables(spark, input_dir).from_csv("postcode_directory", directory_csv))
     return DatasetStore(spark, output_dir).save("area_lookup", hierarchy)
 
 
@@ -78,7 +79,8 @@ def postcode_sector_shapes(
     """Draws postcode sectors as Voronoi cells clipped to Great Britain. Saves them, unless that was done before."""
     tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
     store.require_absent("postcode_sector_shapes")
-    sectors = shapes.sector_shapes(_read_point_files(tables, points_dir), spread(british_land(tables["country_shapes"])))
+    land = spread(british_land(tables["country_shapes"]))
+    sectors = shapes.sector_shapes(_read_point_files(tables, points_dir), land)
     saved = store.save("postcode_sector_shapes", sectors, replace=False)
     return saved.select("post_sector", "area_m2", wkt().alias("wkt"))
 

@@ -129,7 +129,8 @@ def view_segment_mix(spark: SparkSession, input_dir: str) -> DataFrame:
 def similar_areas(spark: SparkSession, input_dir: str, *, n_similar: int = 10) -> DataFrame:
     """Each area's closest demographic look-alikes, wherever they lie. The search is approximate."""
     _, vectors = features.standardise(facts_from(Tables(spark, input_dir)))
-    return nearest_neighbours(vectors, n_similar).selectExpr("geo_id", "position", "neighbour as similar_id", "distance")
+    found = nearest_neighbours(vectors, n_similar)
+    return found.selectExpr("geo_id", "position", "neighbour as similar_id", "distance")
 
 
 def census_components(spark: SparkSession, input_dir: str, *, n_components: int = 5) -> DataFrame:

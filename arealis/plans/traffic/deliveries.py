@@ -30,7 +30,7 @@ def with_quarter(sessions: DataFrame) -> DataFrame:
 def by_quarter(rows: DataFrame) -> Iterator[tuple[date, DataFrame]]:
     """Splits rows by ``quarter`` in one pass, and yields the deliveries in time order."""
     spark, folder = rows.sparkSession, scratch_path(rows.sparkSession, "deliveries")
-    rows.hint("rebalance", "quarter").write.partitionBy("quarter").parquet(folder)
+    rows.write.partitionBy("quarter").parquet(folder)
     schema = rows.drop("quarter").schema
     for entry in FileSystem(spark, folder).names(folder):
         if entry.startswith("quarter="):

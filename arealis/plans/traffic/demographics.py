@@ -59,12 +59,15 @@ def complete_breakdown(sessions: DataFrame) -> DataFrame:
 
     cities = cells.groupBy("city").agg(
         F.sum("sessions").alias("total"),
-        F.expr("map_from_entries(collect_list(struct(age_gender, sessions)) filter (where age_gender is not null)) as seen"),
+        F.expr("map_from_entries(collect_list(if(age_gender is null, null, struct(age_gender, sessions)))) as seen"),
     )
     counts = F.transform(F.lit(groups).cast("array<string>"), lambda group: F.coalesce(F.col("seen")[group], F.lit(0)))
     start = cities.select("city", "total", counts.alias("counts"))
     start = Measures(start.withColumn("values", F.expr("transform(counts, n -> n + 1D)")), tuple(groups))
     fitted = rake(start, "total", observed * sum(totals.values()) / max(observed.sum(), 1))
     return fitted.cells().select(
-        "city", fitted.name_of("slot").alias("age_gender"), F.expr("counts[slot] as observed"), F.expr("value as estimated")
+        "city",
+        fitted.name_of("slot").alias("age_gender"),
+        F.expr("counts[slot] as observed"),
+        F.expr("value as estimated"),
     )

@@ -81,7 +81,8 @@ def located_places(places: DataFrame) -> DataFrame:
 
 def nested_reports(report_rows: DataFrame, views: DataFrame) -> DataFrame:
     """One row per view with its ``report`` as a sorted list, and that list's ``n_rows`` and ``sessions``."""
-    nested = report_rows.groupBy("view_id").agg(F.sort_array(F.collect_list(F.struct(*PLACE, "sessions"))).alias("report"))
+    places = F.sort_array(F.collect_list(F.struct(*PLACE, "sessions")))
+    nested = report_rows.groupBy("view_id").agg(places.alias("report"))
     listed = views.select("view_id", "account_id", "account_name", "website_url").join(nested, "view_id", "left")
     return listed.withColumn("report", F.coalesce("report", F.array())).selectExpr(
         "*", "bigint(size(report)) as n_rows", "aggregate(report.sessions, 0L, (total, n) -> total + n) as sessions"
@@ -115,8 +116,8 @@ def benchmark(report_rows: DataFrame, views: DataFrame, min_rows: int = MIN_PANE
     """
     panel = choose_panel(report_rows, views, min_rows).selectExpr("view_id", "sessions as view_sessions")
     shares = report_rows.join(panel, "view_id").withColumn("share", F.try_divide("sessions", "view_sessions"))
-    shares = with_numeric_coordinates(located_places(shares))
-    return shares.groupBy("latitude", "longitude").agg(F.avg("share").alias("sessions_pct"))
+    means = with_numeric_coordinates(shares).groupBy(*_COORDINATES).agg(F.avg("share").alias("sessions_pct"))
+    return means.where(is_located(*map(F.col, _COORDINATES)))
 
 
 def index_against_benchmark(report_rows: DataFrame, typical: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import threading
 import uuid
@@ -106,3 +107,14 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [future.result() for future in futures]
+
+
+def shared[T](step: Callable[[], T]) -> Callable[[], T]:
+    """A step that concurrent steps can all ask for. The first to ask runs it, and the others wait for its result."""
+    lock, remembered = threading.Lock(), functools.cache(step)
+
+    def result() -> T:
+        with lock:
+            return remembered()
+
+    return result

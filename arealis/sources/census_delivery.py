@@ -70,7 +70,8 @@ class Delivery:
         files = F.broadcast(spark.createDataFrame(listed))
 
         headers = files.selectExpr("file_id", "csv_header as csv_line", "explode(sequence(0, n_parts - 1)) as part")
-        lines = self.lines.join(files, "file_id").selectExpr(*self.lines.columns, "pmod(hash(line_id), n_parts) as part")
+        lines = self.lines.join(files, "file_id")
+        lines = lines.selectExpr(*self.lines.columns, "pmod(hash(line_id), n_parts) as part")
         (
             lines.unionByName(headers, allowMissingColumns=True)
             .repartition("file_id", "part")

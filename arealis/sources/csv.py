@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from arealis.runtime import scratch_path
 
@@ -22,20 +23,17 @@ def read_csv(
 ) -> DataFrame:
     """Reads a file, or all ``*.csv`` files under a folder.
 
-    A header must agree with the schema; without one, fields are taken by position and surplus ones are ignored.
+    With a header, the declared columns are found by name; without one, by position. Other fields are ignored.
     ``multi_line`` allows line breaks inside cells, at the price of one task per file.
     """
-    return spark.read.csv(
-        path,
-        schema=schema,
-        header=header,
-        enforceSchema=not header,
-        nullValue=missing,
-        escape='"',
-        multiLine=multi_line,
-        recursiveFileLookup=True,
-        pathGlobFilter="*.csv",
-    )
+    options = dict(header=header, escape='"', multiLine=multi_line, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    declared = in_file = StructType.fromDDL(schema)
+    if header:
+        labels = spark.read.csv(path, **options).columns
+        if absent := [name for name in declared.names if name not in labels]:
+            raise ValueError(f"{path} has no columns named {absent}")
+        in_file = StructType([declared[n] if n in declared.names else StructField(n, StringType()) for n in labels])
+    return spark.read.csv(path, in_file, enforceSchema=not header, nullValue=missing, **options).select(declared.names)
 
 
 def write_csv(

@@ -18,8 +18,8 @@ _NULL_SHAPE, _POLYGON = 0, 5
 _POLYGON_KINDS = (5, 15, 25)  # plain, with heights, with measures
 _POLYGON_HEAD = "<i4d2i"
 _TABLE_HEAD = "<4BI2H20x"
-_FIELD_HEAD = "<11sc4xB15x"
-_MAX_NAME_BYTES, _MAX_TEXT_BYTES = 10, 254
+_FIELD_HEAD = "<11sc4xH14x"
+_MAX_NAME_BYTES = 10
 
 
 def encode_shapes(column: pa.Array) -> tuple[bytes, bytes]:
@@ -72,8 +72,8 @@ def encode_attributes(table: pa.Table) -> bytes:
     for name, column in zip(table.column_names, table.columns):
         cells = [(text or "").strip(" ").encode() for text in column.to_pylist()]
         width = max([1, *map(len, cells)])
-        if len(name.encode()) > _MAX_NAME_BYTES or width > _MAX_TEXT_BYTES:
-            raise ValueError(f"{name}: shapefiles hold names of {_MAX_NAME_BYTES} and texts of {_MAX_TEXT_BYTES} bytes")
+        if len(name.encode()) > _MAX_NAME_BYTES:
+            raise ValueError(f"attribute name {name} is longer than {_MAX_NAME_BYTES} bytes")
         fields += pack(_FIELD_HEAD, name.encode(), b"C", width)
         padded.append([cell.ljust(width) for cell in cells])
     rows = [b" " + b"".join(cells) for cells in zip(*padded)]
@@ -88,7 +88,9 @@ def decode_attributes(
     *_, head_bytes, row_bytes = unpack(_TABLE_HEAD, table.read_at(calcsize(_TABLE_HEAD), 0))
     head, spans, start = table.read_at(head_bytes, 0), {}, 1
     for offset in range(calcsize(_TABLE_HEAD), head_bytes - calcsize(_FIELD_HEAD), calcsize(_FIELD_HEAD)):
-        name, _, width = unpack_from(_FIELD_HEAD, head, offset)
+        name, kind, width = unpack_from(_FIELD_HEAD, head, offset)
+        if kind != b"C":
+            width %= 256  # the second byte extends the width of a text, but counts the decimals of a number
         spans[name.partition(b"\0")[0].decode("latin-1").lower()] = slice(start, start + width)
         start += width
     if missing := [name for name in names if name.lower() not in spans]:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arealis.functions.crs import DEGREES, GRID, with_srid
 from arealis.functions.geometry import GEOM
+from arealis.sources.csv import read_csv, through_csv
 
 SCHEMAS = {
     "variable_names": (
@@ -46,5 +47,9 @@ class Tables:
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return with_srid(table, SRIDS[name]) if name in SRIDS else table
 
+    def from_csv(self, name: str, path: str | None = None) -> DataFrame:
+        """A table read from CSV with a header: from ``path``, or else from a CSV copy of the stored table."""
+        return read_csv(self.spark, path, SCHEMAS[name]) if path else through_csv(self[name])
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"

@@ -35,7 +35,8 @@ def stream_weekly_city_sessions(
     def apply(batch: Batch) -> None:
         is_late = F.datediff(utc_date("exported_at"), "session_date") > 1
         late_sessions = F.when(is_late, F.col("sessions")).otherwise(0).alias("late_sessions")
-        rows = in_country(batch.rows).select(week_start("session_date").alias("week_start"), "city", "sessions", late_sessions)
+        week = week_start("session_date").alias("week_start")
+        rows = in_country(batch.rows).select(week, "city", "sessions", late_sessions)
         batch.merge(name, rows, add_up, period=quarter_start("week_start"))
 
     columns = ["session_date", "country", "city", "sessions", "exported_at"]

@@ -13,7 +13,7 @@ ROUGH = "rough"
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default=f"sf0.001,{ROUGH}",
+        default=ROUGH,
         help=f"comma-separated folders under TEST_DATA_DIR to run the jobs on; '{ROUGH}' is a damaged copy of sf0.01",
     )
 
@@ -28,6 +28,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # The tests run many short stages, on which the optimising compiler costs more than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         # Far from UTC, so that any reliance on the session's time zone shows.

@@ -5,6 +5,10 @@ from arealis.plans.statements import statement_names
 from tests.support.datasets import assert_same_rows
 
 
+def test_all_jobs_can_share_one_session_at_once(data):
+    assert all(result.num_columns for result in data.results(JOBS).values())
+
+
 @pytest.mark.parametrize("job", [name for name in statement_names() if name in JOBS])
 def test_job_returns_what_its_statement_does(data, job):
     assert_same_rows(data.result(job), data.expected(job))

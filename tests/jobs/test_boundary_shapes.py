@@ -62,7 +62,8 @@ def test_prepared_layers_are_valid_and_close_to_their_source(data, jts, layer, t
     if layer == "coastline":
         ground = {str(key): shape for key, shape in data.coast.items()}
     else:
-        ground = {code: shape for code, shape in data.boundaries.items() if data.layer_of[code] == layer and code[0] != "N"}
+        codes = [code for code in data.boundaries if data.layer_of[code] == layer and not code.startswith("N")]
+        ground = {code: data.boundaries[code] for code in codes}
     texts = {row["geo_id"]: row["wkt"] for row in data.rows("boundary_layers") if row["layer"] == layer}
     assert {code: text is None for code, text in texts.items()} == {code: ground[code].isEmpty() for code in ground}
 

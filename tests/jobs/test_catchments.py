@@ -10,10 +10,13 @@ from pytest import approx
 from arealis.plans.statements import statement
 from tests.support.brute_force import great_circle_metres
 from tests.support.datasets import assert_same_rows
+from tests.support.shapes import box
 
 RESIDENTS = "(SELECT geo_id, value AS residents FROM census_facts_2011 WHERE name = 'variable_all_usual_residents')"
 SAME_PLACE = "(a.city, a.latitude, a.longitude) IS NOT DISTINCT FROM (b.city, b.latitude, b.longitude)"
-PLACES = f"(SELECT *, row_number() OVER (ORDER BY city, latitude, longitude) AS location_id FROM ({statement('located_places')}))"
+PLACES = f"""(
+    SELECT *, row_number() OVER (ORDER BY city, latitude, longitude) AS location_id FROM ({statement("located_places")})
+)"""
 VISITS = f"(SELECT view_id, location_id, sessions FROM traffic_report a JOIN {PLACES} b ON {SAME_PLACE})"
 LOCATION_SESSIONS = f"""(
     SELECT location_id, age_bracket, sessions
@@ -103,7 +106,9 @@ def test_residents_of_all_land_are_conserved(data, sites, overlap_areas):
     assert_same_rows(data.result("catchment_residents_all_land"), expected, rtol=1e-7, atol=1e-6)
 
 
-@pytest.mark.parametrize("job, facts", [("catchment_facts", "census_facts_2011"), ("catchment_facts_2021", "census_facts_2021")])
+@pytest.mark.parametrize(
+    "job, facts", [("catchment_facts", "census_facts_2011"), ("catchment_facts_2021", "census_facts_2021")]
+)
 def test_facts_follow_the_crosswalk(data, job, facts):
     query = f"""
         SELECT location_id, city, name, if(count(value) = count(*), sum(value * area_pct), NULL) AS value,
@@ -130,7 +135,7 @@ def test_penetration_relates_sessions_to_residents(data):
     query = f"""
         SELECT location_id, l.city, sessions, value AS residents, 1000 * sessions / nullif(value, 0) AS per_thousand
         FROM traffic_locations l
-        JOIN (SELECT location_id, sum(sessions)::BIGINT AS sessions FROM {LOCATION_SESSIONS} GROUP BY ALL) USING (location_id)
+        NATURAL JOIN (SELECT location_id, sum(sessions)::BIGINT AS sessions FROM {LOCATION_SESSIONS} GROUP BY ALL)
         LEFT JOIN (FROM catchment_facts WHERE name = 'variable_all_usual_residents') USING (location_id)
     """
     assert_same_rows(data.result("catchment_penetration"), data.sql(query, "traffic_locations", "catchment_facts"))
@@ -140,7 +145,8 @@ def test_sessions_return_to_areas_by_residents(data):
     query = f"""
         SELECT geo_id, sum(part) AS sessions, sum(part) / residents AS per_resident
         FROM (SELECT geo_id, r.residents,
-                     sessions * r.residents * area_pct / sum(r.residents * area_pct) OVER (PARTITION BY location_id) AS part
+                     sessions * r.residents * area_pct
+                         / sum(r.residents * area_pct) OVER (PARTITION BY location_id) AS part
               FROM area_crosswalk JOIN {RESIDENTS} r USING (geo_id) JOIN catchment_penetration USING (location_id)
               WHERE r.residents > 0)
         GROUP BY geo_id, residents
@@ -151,7 +157,8 @@ def test_sessions_return_to_areas_by_residents(data):
 
 def test_audience_rates_are_weighted_by_sessions(data):
     query = f"""
-        SELECT view_id, f.name, sum(sessions)::BIGINT AS sessions, sum(sessions * f.value / r.value) / sum(sessions) AS rate
+        SELECT view_id, f.name, sum(sessions)::BIGINT AS sessions,
+               sum(sessions * f.value / r.value) / sum(sessions) AS rate
         FROM {VISITS} JOIN catchment_facts f USING (location_id) JOIN catchment_facts r USING (location_id)
         WHERE r.name = 'variable_all_usual_residents' AND f.name <> r.name AND r.value > 0 AND f.value IS NOT NULL
         GROUP BY view_id, f.name HAVING sum(sessions) > 0
@@ -180,7 +187,8 @@ def test_segment_mix_divides_sessions_by_people(data):
     query = f"""
         WITH mix AS (
             SELECT location_id, cluster,
-                   sum(residents * area_pct) / sum(sum(residents * area_pct)) OVER (PARTITION BY location_id) AS fraction
+                   sum(residents * area_pct)
+                       / sum(sum(residents * area_pct)) OVER (PARTITION BY location_id) AS fraction
             FROM area_crosswalk JOIN area_segmentation USING (geo_id) JOIN {RESIDENTS} USING (geo_id)
             WHERE cluster IS NOT NULL GROUP BY location_id, cluster
         )
@@ -202,7 +210,9 @@ def test_demand_model_is_the_ridge_fit_on_the_training_locations(data):
     held_out = wide.index % 5 == 0
     penalty_rows = np.sqrt(0.01) * np.eye(7)[1:]
     slopes = np.linalg.lstsq(np.vstack([design[~held_out], penalty_rows]), np.append(actual[~held_out], np.zeros(6)))[0]
-    expected = pa.table({"location_id": wide.index, "held_out": held_out, "actual": actual, "predicted": design @ slopes})
+    expected = pa.table(
+        {"location_id": wide.index, "held_out": held_out, "actual": actual, "predicted": design @ slopes}
+    )
     assert_same_rows(data.result("traffic_demand_model"), expected)
 
 
@@ -211,7 +221,7 @@ def test_grid_squares_receive_residents_by_area(data, jts):
     areas = {code: data.boundaries_on_grid[code] for code in residents if data.layer_of.get(code) == "lsoa"}
     corners = np.vstack([ring for rings in data.rings("area_boundaries").values() for ring in rings]) // 1000 * 1000
     xs, ys = (range(int(axis.min()), int(axis.max()) + 1, 1000) for axis in corners.T)
-    squares = {(x, y): jts.polygon([(x, y), (x + 1000, y), (x + 1000, y + 1000), (x, y + 1000)]) for x in xs for y in ys}
+    squares = {(x, y): jts.polygon(box(x, y, x + 1000, y + 1000)) for x in xs for y in ys}
     expected = Counter()
     for (code, square), common in jts.overlaps(areas, squares).items():
         expected[square] += residents[code] * common.getArea() / areas[code].getArea()
@@ -221,8 +231,10 @@ def test_grid_squares_receive_residents_by_area(data, jts):
 
 def test_regions_sum_their_areas(data):
     query = """
-        SELECT *, value / nullif(max(value) FILTER (name = 'variable_all_usual_residents') OVER (PARTITION BY region_id), 0) AS rate
-        FROM (SELECT region_id, region_name, name, count(*) AS n_areas, if(count(value) = count(*), sum(value), NULL) AS value
+        SELECT *, value / nullif(max(value) FILTER (name = 'variable_all_usual_residents')
+                                 OVER (PARTITION BY region_id), 0) AS rate
+        FROM (SELECT region_id, region_name, name, count(*) AS n_areas,
+                     if(count(value) = count(*), sum(value), NULL) AS value
               FROM census_facts_2011 LEFT JOIN region_lookup USING (geo_id) GROUP BY region_id, region_name, name)
     """
     assert_same_rows(data.result("region_facts"), data.sql(query, "census_facts_2011", "region_lookup"))

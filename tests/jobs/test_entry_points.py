@@ -33,13 +33,15 @@ def test_enrichment_has_one_row_per_live_postcode_and_is_exported(data, tmp_path
     query = """
         SELECT DISTINCT pcd7, lsoa11cd, ladcd, region_id, region_name, value AS area_residents
         FROM directory
-        LEFT JOIN (FROM region_lookup QUALIFY region_id = min(region_id) OVER (PARTITION BY geo_id)) r ON r.geo_id = lsoa11cd
+        LEFT JOIN (FROM region_lookup QUALIFY region_id = min(region_id) OVER (PARTITION BY geo_id)) r
+            ON r.geo_id = lsoa11cd
         LEFT JOIN census_facts_2011 f ON f.geo_id = lsoa11cd AND name = 'variable_all_usual_residents'
         WHERE doterm IS NULL
     """
     expected = data.sql(query, "region_lookup", "census_facts_2011", directory=data.expected("clean_directory"))
     assert_same_rows(data.run("postcode_enrichment", tmp_path).toArrow(), expected)
-    exported = [row for part in tmp_path.glob("exports/*/*/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    parts = [part.read_text().splitlines() for part in tmp_path.glob("exports/*/*/*.csv")]
+    exported = [row for lines in parts for row in csv.DictReader(lines)]
     assert len(exported) == expected.num_rows
     assert sum(row["region_id"] == "NA" for row in exported) == expected["region_id"].null_count
 

@@ -31,14 +31,13 @@ def run_until_stopped(monkeypatch, run, stops, *, after_commit):
 
 
 def expected_summary(data):
-    def distinct(job, column):
-        return pc.count_distinct(data.result(job)[column]).as_py()
-
-    by_rows = ("area_lookup", "boundary_layers", "traffic_locations", "area_segmentation", "region_lookup")
-    sizes = {job: data.result(job).num_rows for job in by_rows}
-    sizes |= {job: distinct(job, "geo_id") for job in ("census_facts_2011", "area_crosswalk")}
-    sizes |= {job: distinct(job, "location_id") for job in ("traffic_catchments", "catchment_facts")}
-    return {job: ("saved", n) for job, n in sizes.items()}
+    by_rows = ["area_lookup", "boundary_layers", "traffic_locations", "area_segmentation", "region_lookup"]
+    columns = dict.fromkeys(by_rows) | dict.fromkeys(["census_facts_2011", "area_crosswalk"], "geo_id")
+    columns |= dict.fromkeys(["traffic_catchments", "catchment_facts"], "location_id")
+    return {
+        job: ("saved", pc.count_distinct(rows[columns[job]]).as_py() if columns[job] else rows.num_rows)
+        for job, rows in data.results(columns).items()
+    }
 
 
 def summary(rows):
@@ -88,7 +87,8 @@ def test_location_ids_continue_from_the_saved_list(small, tmp_path, monkeypatch)
         return small.run("location_ids_merge", tmp_path)
 
     expected = small.expected("location_ids_merge")
-    run_until_stopped(monkeypatch, merge, lambda _, notes: notes["last_id"] > expected.num_rows * 0.7, after_commit=True)
+    most = expected.num_rows * 0.7
+    run_until_stopped(monkeypatch, merge, lambda _, notes: notes["last_id"] > most, after_commit=True)
     assert_same_rows(merge().toArrow(), expected)
 
 

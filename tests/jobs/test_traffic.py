@@ -29,7 +29,10 @@ def test_raking_is_the_limit_of_proportional_fitting(data):
 
 
 def test_reach_is_estimated_closely(data):
-    query = "SELECT a.*, s.sessions AS exact_sessions, n_rows FROM approx_view_reach a FULL JOIN view_report_snapshot s USING (view_id)"
+    query = """
+        SELECT a.*, s.sessions AS exact_sessions, n_rows
+        FROM approx_view_reach a FULL JOIN view_report_snapshot s USING (view_id)
+    """
     views = data.sql(query, "approx_view_reach", "view_report_snapshot").to_pandas()
     error = np.abs(views.approx_rows - views.n_rows)
     assert views.sessions.equals(views.exact_sessions)
@@ -38,7 +41,8 @@ def test_reach_is_estimated_closely(data):
 
 
 def test_benchmark_takes_shares_before_dropping_unlocated_rows_and_never_promotes(spark):
-    views = spark.createDataFrame([(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)], "view_id long, website_url string")
+    sites = [(1, "a"), (2, "a"), (3, "b"), (4, None), (5, None)]
+    views = spark.createDataFrame(sites, "view_id long, website_url string")
     sessions = {1: {"1": 60, "2": 20, "0": 20}, 2: {"1": 10, "2": 10, "3": 10}, 3: {"1": 10, "3": 40}, 4: {"1": 500}}
     sessions |= {5: {"1": 5, "2": 5}, 6: {"1": 900, "2": 900}}
     rows = [(view, "Town", latitude, "-0.0", n) for view in sessions for latitude, n in sessions[view].items()]
@@ -50,13 +54,15 @@ def test_benchmark_takes_shares_before_dropping_unlocated_rows_and_never_promote
 
 def test_benchmark_saves_a_snapshot_and_refuses_to_be_replaced(small, tmp_path):
     small.run("traffic_benchmark", tmp_path, min_rows=10)
-    assert_same_rows(DatasetStore(small.spark, tmp_path).load("view_reports").toArrow(), small.expected("traffic_report"))
+    snapshot = DatasetStore(small.spark, tmp_path).load("view_reports")
+    assert_same_rows(snapshot.toArrow(), small.expected("traffic_report"))
     with pytest.raises(FileExistsError):
         small.run("traffic_benchmark", tmp_path)
 
 
 def test_report_takes_dates_dimensions_and_a_filter(small):
-    found = small.run("traffic_report", start="2021-03-01", end="2021-03-31", dimensions=["country"], where={"gender": "male"})
+    march = {"start": "2021-03-01", "end": "2021-03-31"}
+    found = small.run("traffic_report", **march, dimensions=["country"], where={"gender": "male"})
     query = """
         SELECT view_id, country, sum(sessions)::BIGINT AS sessions FROM web_sessions JOIN web_views USING (view_id)
         WHERE gender = 'male' AND date_trunc('month', session_date) = '2021-03-01' GROUP BY ALL

@@ -18,7 +18,8 @@ from tests.support.shapes import ARROW_GEOM, blob, box, closed, geom, text_of
 SCALE = 1e7
 
 # On so small a grid, shared vertices, collinear overlaps and several edges through one point are the rule.
-tangles = st.lists(st.lists(st.tuples(st.integers(0, 6), st.integers(0, 6)), min_size=3, max_size=9), min_size=1, max_size=3)
+vertices = st.tuples(st.integers(0, 6), st.integers(0, 6))
+tangles = st.lists(st.lists(vertices, min_size=3, max_size=9), min_size=1, max_size=3)
 examples = settings(max_examples=100, deadline=None, derandomize=True, database=None)
 
 
@@ -51,7 +52,7 @@ def assert_covers(jts, edges, expected):
         ([[(0, 0), (0, 0), (5, 5)]], 0, []),
         (None, 0, []),
     ],
-    ids=["bow tie", "hole", "island in lake", "spike", "self touch", "hole splits", "neighbours", "twice", "collapsed", "null"],
+    ids=["bow tie", "hole", "nested", "spike", "self touch", "hole splits", "neighbours", "twice", "collapsed", "null"],
 )
 def test_repair_of_known_faults(jts, rings, area, holes_per_polygon):
     shape = valid_shape(jts, polygons(traced(rings), 1, SCALE))
@@ -69,7 +70,8 @@ def test_repair_keeps_the_even_odd_ground_and_is_idempotent(jts, rings):
 @examples
 @given(tangles, tangles)
 def test_union_and_intersection(jts, first, second):
-    both, shapes = Edges.merge(traced(first), traced(second)), [jts.even_odd(closed(rings)) for rings in (first, second)]
+    both = Edges.merge(traced(first), traced(second))
+    shapes = [jts.even_odd(closed(rings)) for rings in (first, second)]
     assert_covers(jts, outline(both, covered_once), jts.union(shapes))
     assert_covers(jts, outline(both, covered_twice), jts.intersection(*shapes))
 
@@ -77,7 +79,7 @@ def test_union_and_intersection(jts, first, second):
 @examples
 @given(tangles)
 def test_pieces_weld_back_into_the_shape(jts, rings):
-    pieces, source = subdivide(traced(rings), 6)
+    pieces, source = subdivide(traced(rings), 0, 6)
     assert_covers(jts, outline(pieces._replace(shape=source[pieces.shape]), covered_once), jts.even_odd(closed(rings)))
 
 
@@ -86,7 +88,7 @@ def test_pieces_of_a_large_shape_are_small_and_keep_its_area():
         return (np.conj(edges.start) * edges.end).imag.sum() / 2
 
     whole = traced([blob(np.random.default_rng(1), 0, 0, 1e4, 500)])
-    pieces, _ = subdivide(whole, 48)
+    pieces, _ = subdivide(whole, 48, 48)
     assert np.bincount(pieces.shape).max() <= 48
     assert area(pieces) == approx(area(whole), rel=1e-9)
 

@@ -10,7 +10,8 @@ from tests.support.shapes import blob, box, closed, layer, text_of
 
 RANDOM = np.random.default_rng(9)
 # Squares have their borders on the lines that tiles are cut along; blobs cross them anywhere.
-SQUARES = [[box(x, y, x + 100, y + 100)] for x in range(0, 1600, 100) for y in range(0, 1600, 100) if RANDOM.random() < 0.6]
+STEPS = range(0, 1600, 100)
+SQUARES = [[box(x, y, x + 100, y + 100)] for x in STEPS for y in STEPS if RANDOM.random() < 0.6]
 BLOBS = [[blob(RANDOM, *RANDOM.uniform(0, 1500, 2), RANDOM.uniform(20, 250), 30)] for _ in range(40)]
 COPIES = [[box(0, 0, 10, 10)]] * 300 + [None, []]
 

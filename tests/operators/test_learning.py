@@ -5,7 +5,7 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from arealis.operators import kmeans, neighbours
+from arealis.operators import joins, kmeans, neighbours
 from arealis.operators.vectors import Vectors, fit_ridge, principal_components
 from tests.support.brute_force import distances
 
@@ -33,7 +33,9 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert clusters(vectors(spark, matrix, 1), 6) == clusters(vectors(spark, matrix, 7), 6)
 
 
-@pytest.mark.parametrize("values, expected", [([0.1, 0.7, 0.1, 0.3, 0.7, 0.1], [1, 2, 1, 3, 2, 1]), ([5], [1]), ([], [])])
+@pytest.mark.parametrize(
+    "values, expected", [([0.1, 0.7, 0.1, 0.3, 0.7, 0.1], [1, 2, 1, 3, 2, 1]), ([5], [1]), ([], [])]
+)
 def test_fewer_distinct_vectors_give_fewer_clusters(spark, values, expected):
     assert clusters(vectors(spark, np.reshape(values, (-1, 1))), 12) == expected
 
@@ -45,7 +47,7 @@ def test_a_cluster_that_ends_up_empty_is_refilled(spark, monkeypatch):
 
 def test_neighbours_of_unclustered_vectors_with_a_third_of_them_equal(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_SIZE", 60)
-    monkeypatch.setattr(neighbours, "MAX_BLOCK_VECTORS", 50)
+    monkeypatch.setattr(joins, "MAX_BLOCK_ROWS", 50)
     matrix = np.random.default_rng(14).normal(size=(900, 8))
     matrix[::3] = matrix[0]
     found = neighbours.nearest_neighbours(vectors(spark, matrix), 10).toPandas()

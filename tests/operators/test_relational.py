@@ -39,8 +39,9 @@ def test_numbering_runs_through_partitions_and_splits_a_hot_group(cluster):
 
 
 def test_quantile_classes_are_closed_below_and_keep_ties_together(cluster):
-    groups = {"spread": [1, 2, 4, 10], "tied": [0, 5, 5, 5, 5, 9], "lone": [7, None], None: [1, 2, 3, 4, 5], "void": [None]}
-    expected = {"spread": [1, 2, 3, 4], "tied": [1, 4, 4, 4, 4, 4], "lone": [4, None], None: [1, 2, 3, 4, 4], "void": [None]}
+    groups = {"spread": [1, 2, 4, 10], "tied": [0, 5, 5, 5, 5, 9], "lone": [7, None], None: [1, 2, 3, 4, 5]}
+    expected = {"spread": [1, 2, 3, 4], "tied": [1, 4, 4, 4, 4, 4], "lone": [4, None], None: [1, 2, 3, 4, 4]}
+    groups["void"] = expected["void"] = [None]
     rows = cluster.createDataFrame([(key, value) for key in groups for value in groups[key]], "key string, value int")
     found = defaultdict(list)
     for row in quantile_classes(rows, "value", ["key"], "quartile").orderBy(F.asc_nulls_last("value")).collect():
@@ -63,7 +64,8 @@ def test_first_row_of_each_group(spark):
 def test_apportioning_loses_unlinked_sources_and_keeps_nulls(spark):
     wide = spark.createDataFrame([("A", 100, 1), ("B", 50, None), ("C", 30, 3)], "id string, people int, weight int")
     links = [("A", 1, 0.25), ("A", 2, 0.75), ("B", 2, 1.0), ("D", 3, 1.0)]
-    totals = apportion(Measures.from_wide(wide, ["id"]), spark.createDataFrame(links, "id string, zone int, w double"), ["zone"], "w")
+    links = spark.createDataFrame(links, "id string, zone int, w double")
+    totals = apportion(Measures.from_wide(wide, ["id"]), links, ["zone"], "w")
     found = {(row.zone, row.name): (row.value, row.n_sources, row.n_missing) for row in totals.collect()}
     assert found == {
         (1, "people"): (25, 1, 0),
@@ -77,14 +79,15 @@ def test_components_of_a_long_chain_a_hub_and_a_loop(spark, monkeypatch):
     monkeypatch.setattr(components, "MAX_BLOCK_LINKS", 250)
     names = np.random.default_rng(10).permutation(700).astype(str)
     chain, star, pair, loop = np.split(names, [500, 697, 699])
-    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), tuple(pair), tuple(pair), (loop[0], loop[0])]
+    links = [*zip(chain, chain[1:]), *((leaf, star[0]) for leaf in star[1:]), pair, pair, (loop[0], loop[0])]
     labels = components.connected_components(spark.createDataFrame(np.array(links).tolist(), ["node", "other"]))
     found = labels.toPandas().groupby("component").node.apply(sorted)
     assert sorted(found) == sorted(sorted(group) for group in (chain, star, pair, loop))
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8])
-def test_similar_sets_misses_no_pair(spark, threshold):
+@pytest.mark.parametrize("threshold, block", [(0.5, 8), (0.8, 4000)])
+def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, block):
+    monkeypatch.setattr("arealis.operators.joins.MAX_BLOCK_ROWS", block)
     random = np.random.default_rng(11)
     sets = [set(random.choice(12, random.integers(1, 9)).tolist()) for _ in range(80)]
     sets += [{0}] * 30 + [{0, *random.choice(2500, 3000).tolist()} for _ in range(6)]
@@ -99,5 +102,6 @@ def test_raking_converges_on_a_nearly_separate_table(spark):
     start = Measures(spark.createDataFrame(rows, "id string, total double, values array<double>"), ("x", "y", "z"))
     wanted = np.array([1010.0, 2995.0, 5995.0])
     fitted = np.array([row["values"] for row in rake(start, "total", wanted).rows.orderBy("id").collect()])
-    assert fitted.sum(axis=1) == approx([1000, 3000, 6000], rel=1e-10) and fitted.sum(axis=0) == approx(wanted, rel=1e-10)
+    assert fitted.sum(axis=1) == approx([1000, 3000, 6000], rel=1e-10)
+    assert fitted.sum(axis=0) == approx(wanted, rel=1e-10)
     assert np.linalg.matrix_rank(fitted / [row[2] for row in rows]) == 1

@@ -24,7 +24,8 @@ def boxes(spark, key, corners):
 
 
 @pytest.mark.parametrize(
-    "load, joins", [(500_000, {"BroadcastHashJoin"}), (200, {"BroadcastHashJoin", "SortMergeJoin"}), (0, {"SortMergeJoin"})]
+    "load, joins",
+    [(500_000, {"BroadcastHashJoin"}), (200, {"BroadcastHashJoin", "SortMergeJoin"}), (0, {"SortMergeJoin"})],
 )
 def test_box_join_finds_each_pair_once_whatever_may_be_broadcast(spark, monkeypatch, load, joins):
     monkeypatch.setattr(box_joins, "MAX_BROADCAST_LOAD", load)
@@ -40,6 +41,7 @@ def test_box_join_finds_each_pair_once_whatever_may_be_broadcast(spark, monkeypa
 
 
 def test_points_on_seams_are_inside_and_points_on_any_ring_are_not(spark, jts, monkeypatch):
+    monkeypatch.setattr(pieces, "MAX_WHOLE_EDGES", 0)
     monkeypatch.setattr(pieces, "MAX_PIECE_EDGES", 6)
     shapes = {
         "holed": [box(0, 0, 16, 16), box(4, 4, 8, 8), [(8, 12), (12, 10), (12, 14)]],
@@ -103,7 +105,8 @@ def test_nearest_site_has_no_distance_limit_and_ties_go_to_the_lowest(spark):
     assert [row.site for row in found.orderBy("id").collect()] == distances(positions, sites).argmin(axis=1).tolist()
 
 
-def test_radius_join_crosses_the_date_line_and_the_pole(spark):
+def test_radius_join_crosses_the_date_line_and_the_pole(spark, monkeypatch):
+    monkeypatch.setattr("arealis.operators.joins.MAX_BLOCK_ROWS", 16)
     random = np.random.default_rng(6)
     around = np.repeat([(180, 0), (-180, 0), (0, 89.9), (180, 89.9), (-3, 54)], 40, axis=0)
     first, second = around + random.uniform(-0.1, 0.1, (2, *around.shape))

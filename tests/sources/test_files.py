@@ -12,27 +12,30 @@ from arealis.plans.postcodes.positions import read_point_files
 from arealis.sources import census_delivery, shapefile
 from arealis.sources.census_delivery import Delivery, count_data_lines
 from arealis.sources.csv import read_csv, through_csv
+from arealis.sources.tables import SCHEMAS
 from tests.support.shapes import box, geom, layer
 
 
 def test_a_table_survives_csv_exactly(spark):
     texts = [None, "", " ", "NA", " padded ", 'a "b", c', "two\nlines", "back\\slash", "#1", "Môr"]
-    rows = spark.createDataFrame([(i, text, None if i % 2 else True) for i, text in enumerate(texts)], "id long, text string, flag boolean")
+    rows = [(i, text, None if i % 2 else True) for i, text in enumerate(texts)]
+    rows = spark.createDataFrame(rows, "id long, text string, flag boolean")
     assert sorted(through_csv(rows).collect()) == rows.collect()
 
 
-def test_a_header_that_disagrees_with_the_schema_is_refused(spark, tmp_path):
-    (tmp_path / "areas.csv").write_text("code,n\nE01,NA\n")
-    assert read_csv(spark, str(tmp_path), "code string, n int").collect() == [("E01", None)]
-    with pytest.raises(Exception, match="header does not conform"):
-        read_csv(spark, str(tmp_path), "n int, code string").collect()
+def test_declared_columns_are_found_by_name(spark, tmp_path):
+    (tmp_path / "areas.csv").write_text("code,remark,n\nE01,x,NA\nE02,y,7\n")
+    assert read_csv(spark, str(tmp_path / "areas.csv"), "n int, code string").collect() == [(None, "E01"), (7, "E02")]
+    with pytest.raises(ValueError, match="no columns named"):
+        read_csv(spark, str(tmp_path), "n int, name string")
 
 
 def test_point_files_are_read_by_position(spark, tmp_path):
     (tmp_path / "q.csv").write_text('"Q1  7FA",10,310051,447993,"E92000001","","E19000001"\n')
     (tmp_path / "qz.csv").write_text("QZ200BG,90,,0\n")
     (tmp_path / "readme.txt").write_text("not positions\n")
-    assert sorted(read_point_files(spark, str(tmp_path)).collect()) == [("Q1  7FA", 310051, 447993), ("QZ200BG", None, 0)]
+    found = read_point_files(spark, str(tmp_path)).collect()
+    assert sorted(found) == [("Q1  7FA", 310051, 447993), ("QZ200BG", None, 0)]
 
 
 def test_a_delivery_survives_being_laid_out_with_a_large_file_in_parts(spark, monkeypatch):
@@ -42,9 +45,9 @@ def test_a_delivery_survives_being_laid_out_with_a_large_file_in_parts(spark, mo
         ("a b/deep/er/large.csv", "code,n"): [f"E{number},{number}" for number in range(35)],
         ("no_lines.csv", "code"): [],
     }
-    files = spark.createDataFrame([(i, *file) for i, file in enumerate(contents)], "file_id long, file_path string, csv_header string")
+    files = spark.createDataFrame([(i, *file) for i, file in enumerate(contents)], SCHEMAS["census_files"])
     lines = [(i, line) for i, file in enumerate(contents) for line in contents[file]]
-    lines = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], "line_id long, file_id long, csv_line string")
+    lines = spark.createDataFrame([(n, *line) for n, line in enumerate(lines)], SCHEMAS["census_lines"])
     folder = Delivery(files, lines).lay_out()
     assert len(list(Path(folder, "a b/deep/er/large.csv").glob("part-*"))) == 4
     assert Path(folder, "no_lines.csv").read_text() == "code\n"
@@ -53,13 +56,14 @@ def test_a_delivery_survives_being_laid_out_with_a_large_file_in_parts(spark, mo
     assert sorted(found.files.select("file_path", "csv_header").collect()) == sorted(contents)
     expected = Counter((path, line) for (path, _), texts in contents.items() for line in texts if line.strip())
     assert Counter(found.files.join(found.lines, "file_id").select("file_path", "csv_line").collect()) == expected
-    assert sorted(row.n_lines for row in count_data_lines(spark, folder).join(found.files, "file_id").collect()) == [0, 5, 35]
+    counted = count_data_lines(spark, folder).join(found.files, "file_id")
+    assert sorted(row.n_lines for row in counted.collect()) == [0, 5, 35]
 
 
 @pytest.fixture(scope="module")
 def shapes():
     clockwise = {f"Môr {number}": [box(number, 0, number + 1, 1)[::-1]] for number in range(20)}
-    return clockwise | {"holed": [box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)], "null": None}
+    return clockwise | {"holed": [box(0, 0, 9, 9)[::-1], box(1, 1, 2, 2)], "long label " * 30 + "without a shape": None}
 
 
 def test_shapefiles_are_written_in_shards_and_read_in_ranges(spark, tmp_path, monkeypatch, shapes):

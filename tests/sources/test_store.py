@@ -41,9 +41,11 @@ def test_the_coordinate_system_is_saved(spark, store):
 
 
 def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, store):
+    total = F.sum("n").alias("n")
+
     def merge(*changes):
         rows = spark.createDataFrame(changes, "month date, n long")
-        store.merge("totals", rows, lambda both: both.groupBy("month").agg(F.sum("n").alias("n")), period=F.col("month"))
+        store.merge("totals", rows, lambda both: both.groupBy("month").agg(total), period=F.col("month"))
         return store.load("totals", [str(JANUARY)]).inputFiles()
 
     assert merge((JANUARY, 1), (FEBRUARY, 2)) == merge((FEBRUARY, 5)) == merge()
@@ -54,7 +56,8 @@ def test_exports_have_a_header_and_write_null_as_na(spark, store):
     rows = spark.createDataFrame([("E01", 'Isles, "West"', None)], "id string, name string, macro string").coalesce(1)
     folders = [store.export_csv("lookup", rows) for _ in range(2)]
     assert folders[0] != folders[1]
-    assert [part.read_text() for part in Path(folders[1]).glob("*.csv")] == ['id,name,macro\nE01,"Isles, ""West""",NA\n']
+    [part] = Path(folders[1]).glob("*.csv")
+    assert part.read_text() == 'id,name,macro\nE01,"Isles, ""West""",NA\n'
 
 
 def test_intermediate_tables_go_to_the_checkpoint_folder(spark):

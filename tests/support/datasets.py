@@ -1,5 +1,6 @@
 """Folders of input tables, the jobs' results on them, and comparison of results."""
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 import duckdb
@@ -88,6 +89,11 @@ class Dataset:
             self._results[job] = self.run(job).toArrow()
         return self._results[job]
 
+    def results(self, jobs):
+        """Several results, from jobs that run side by side."""
+        with ThreadPoolExecutor(4) as pool:
+            return dict(zip(jobs, pool.map(self.result, jobs)))
+
     def rows(self, job):
         return self.result(job).to_pylist()
 
@@ -119,7 +125,8 @@ class Dataset:
     def cells(self, sites, frame):
         """The Voronoi cell of each of a dictionary of distinct points."""
         points = np.array(list(sites.values()))
-        return {key: self.jts.polygon(voronoi_cell(site, points, frame)).convexHull() for key, site in zip(sites, points)}
+        corners = [voronoi_cell(site, points, frame) for site in points]
+        return {key: self.jts.polygon(cell).convexHull() for key, cell in zip(sites, corners)}
 
     @cached_property
     def boundaries_on_grid(self):

@@ -9,7 +9,8 @@ WGS84_A, WGS84_E2 = 6378137.0, 0.0066943799901413165
 
 def rings_of(text):
     """The rings of a well-known text, as arrays of (x, y)."""
-    return [np.array(ring.replace(",", " ").split(), float).reshape(-1, 2) for ring in re.findall(r"\(([^()]+)\)", text)]
+    rings = re.findall(r"\(([^()]+)\)", text)
+    return [np.array(ring.replace(",", " ").split(), float).reshape(-1, 2) for ring in rings]
 
 
 def stored_rings(geom):

@@ -16,7 +16,8 @@ def box(x0, y0, x1, y1):
 
 def blob(random, x, y, radius, n_vertices):
     """A jagged ring around a point."""
-    ring = x + 1j * y + radius * random.uniform(0.6, 1, n_vertices) * np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+    directions = np.exp(2j * np.pi * np.arange(n_vertices) / n_vertices)
+    ring = x + 1j * y + radius * random.uniform(0.6, 1, n_vertices) * directions
     return [(round(z.real, 1), round(z.imag, 1)) for z in ring]
 
 
