@@ -1,7 +1,8 @@
 """The boundary of the ground that a set of edges covers under a fill rule.
 
-Edges are snap-rounded until stable (Halperin and Packer 2002). No vertex then lies within ``SNAP`` lattice steps of
-an edge that it does not end, so side tests in floating point cannot go wrong.
+Edges are snap-rounded until stable (Halperin and Packer 2002): every vertex and crossing owns the lattice pixel around
+it, and an edge that passes through that pixel is bent through its centre. No vertex then lies within half a step of an
+edge that it does not end, so side tests in floating point cannot go wrong.
 """
 
 from __future__ import annotations
@@ -10,9 +11,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 
-from arealis.kernels.arrays import Edges, along_one_axis, index_ranges, points_in_spans
+from arealis.kernels.arrays import Edges, along_one_axis, index_ranges, points_in_spans, run_starts
 
-SNAP = 0.75
+# Pixels lie slightly off centre, so that no edge between lattice points runs exactly through a corner.
+_PIXEL_SHIFT = 0.0010 + 0.0017j
+# Rounding error, in lattice steps, in the distance of a point from the longest possible edge.
+_NOISE = 0.1
 _MAX_PASSES = 200
 
 FillRule = Callable[[np.ndarray], np.ndarray]
@@ -34,7 +38,7 @@ def covered_twice(winding: np.ndarray) -> np.ndarray:
 
 def outline(edges: Edges, filled: FillRule) -> Edges:
     """The edges that part filled from empty ground. They meet only at their ends and have the filled side left."""
-    edges = _split_at_contacts(edges.take(edges.start != edges.end))
+    edges = _snap_round(edges.take(edges.start != edges.end))
     tail, head = number_vertices(edges)
 
     # Coincident edges become one, weighted by how many more run with it than against it.
@@ -85,55 +89,70 @@ def ray_crossing(start: np.ndarray, end: np.ndarray, point: np.ndarray) -> np.nd
     return direction * (direction * ((point - start) * np.conj(end - start)).imag > 0)
 
 
-def split_edges(edges: Edges, edge: np.ndarray, point: np.ndarray) -> tuple[Edges, np.ndarray]:
-    """Routes each listed edge through its points. Also says which of the resulting edges are new."""
-    along = ((point - edges.start[edge]) * np.conj(edges.end[edge] - edges.start[edge])).real
-    order = np.lexsort((along, edge))
-    parts = np.bincount(edge, minlength=len(edges.shape)) + 1
-    result = edges.take(np.repeat(np.arange(len(parts)), parts))
-    position = edge[order] + np.arange(len(edge))
-    result.end[position] = result.start[position + 1] = point[order]
-    real = result.start != result.end
-    return result.take(real), np.repeat(parts > 1, parts)[real]
-
-
-def _split_at_contacts(edges: Edges) -> Edges:
+def _snap_round(edges: Edges) -> Edges:
+    """Bends and splits edges until they meet only at their ends. Later passes look only at what has changed."""
     settled, fresh = [], np.ones(len(edges.shape), bool)
     for _ in range(_MAX_PASSES):
-        edge, point = map(np.concatenate, zip(*_contacts(edges, fresh)))
+        edge, point = map(np.concatenate, zip(*_pixels_passed(edges, fresh)))
         if not len(edge):
             return Edges.merge(edges, *settled) if settled else edges
-        edges, fresh = split_edges(edges, edge, point)
+        edges, fresh = _route_through(edges, edge, point)
         changed = np.isin(edges.shape, edges.shape[fresh])
         settled.append(edges.take(~changed))
         edges, fresh = edges.take(changed), fresh[changed]
     raise ArithmeticError("edges still cross after repeated snapping")
 
 
-def _contacts(edges: Edges, fresh: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Edges with the points where another edge of their shape crosses them or ends on them."""
+def _pixels_passed(edges: Edges, fresh: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Edges with the vertices and crossings of their shape whose pixel they pass through."""
     shape, start, end, _ = edges
-    length = np.abs(end - start)
-    to_axis = np.conj(end - start) / length
-    bottom, top = np.minimum(start.imag, end.imag), np.maximum(start.imag, end.imag)
-    west, east = along_one_axis((shape, np.minimum(start.real, end.real)), (shape, np.maximum(start.real, end.real)))
-    order = np.argsort(west)
-    for i, j in index_ranges(np.arange(1, len(order) + 1), np.searchsorted(west[order], east[order], "right")):
+    west, east = np.minimum(start.real, end.real), np.maximum(start.real, end.real)
+    south, north = np.minimum(start.imag, end.imag), np.maximum(start.imag, end.imag)
+    turn = np.conj(end - start) / np.abs(end - start)
+
+    def offset(edge: np.ndarray, point: np.ndarray) -> np.ndarray:
+        return ((point - start[edge]) * turn[edge]).imag
+
+    def passing(edge: np.ndarray, point: np.ndarray, distance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        close = np.flatnonzero((np.abs(distance) < 1) & (point != start[edge]) & (point != end[edge]))
+        edge, point, way = edge[close], point[close], turn[edge[close]]
+        hit = np.abs(distance[close] + (_PIXEL_SHIFT * way).imag) <= (np.abs(way.real) + np.abs(way.imag)) / 2
+        hit &= (west[edge] <= point.real) & (point.real <= east[edge])
+        hit &= (south[edge] <= point.imag) & (point.imag <= north[edge])
+        return edge[hit], point[hit]
+
+    low, high = along_one_axis((shape, west), (shape, east))
+    order, crossings = np.argsort(low), []
+    for i, j in index_ranges(np.arange(1, len(order) + 1), np.searchsorted(low[order], high[order], "right")):
         i, j = order[i], order[j]
-        close = np.flatnonzero((bottom[i] <= top[j]) & (bottom[j] <= top[i]) & (fresh[i] | fresh[j]))
-        i, j = i[close], j[close]
-        crossing = np.ones(len(i), bool)
+        close = np.flatnonzero((south[i] <= north[j]) & (south[j] <= north[i]) & (fresh[i] | fresh[j]))
+        i, j, cross = i[close], j[close], np.ones(len(close), bool)
         for edge, other in ((i, j), (j, i)):
-            origin, turn, reach, offsets = start[edge], to_axis[edge], length[edge], []
-            for point in (start[other], end[other]):
-                seen = (point - origin) * turn
-                near = (np.abs(seen.imag) < SNAP) & (seen.real > -0.5) & (seen.real < reach + 0.5)
-                inner = near & (seen.real > 0.5) & (seen.real < reach - 0.5)
-                yield edge[inner], point[inner]
-                crossing &= ~near
-                offsets.append(seen.imag)
-            crossing &= offsets[0] * offsets[1] < 0
-        i, j, before, after = i[crossing], j[crossing], offsets[0][crossing], offsets[1][crossing]
-        point = start[i] + np.rint((end[i] - start[i]) * (before / (before - after)))
-        yield i, point
-        yield j, point
+            before, after = offset(edge, start[other]), offset(edge, end[other])
+            cross &= (np.minimum(before, after) < -_NOISE) & (np.maximum(before, after) > _NOISE)
+            yield passing(edge, start[other], before)
+        i, j, along = i[cross], j[cross], before[cross] / (before[cross] - after[cross])
+        crossing = start[i] + np.rint((end[i] - start[i]) * along - _PIXEL_SHIFT)
+        crossings.append((shape[i], crossing))
+        for edge in (i, j):  # without a test, which rounding could fail on the very rim of the pixel
+            inner = (crossing != start[edge]) & (crossing != end[edge])
+            yield edge[inner], crossing[inner]
+
+    owner, crossing = map(np.concatenate, zip(*crossings))
+    order = np.lexsort((crossing, owner))
+    distinct = order[run_starts(owner[order], crossing[order])]
+    owner, crossing = owner[distinct], crossing[distinct]
+    for edge, index in points_in_spans(shape, west, east, owner, crossing.real):
+        yield passing(edge, crossing[index], offset(edge, crossing[index]))
+
+
+def _route_through(edges: Edges, edge: np.ndarray, point: np.ndarray) -> tuple[Edges, np.ndarray]:
+    """Splits each listed edge at its points. Also says which of the resulting edges are new."""
+    way = point - edges.start[edge]
+    order = np.lexsort((np.abs(way.real) + np.abs(way.imag), edge))
+    parts = np.bincount(edge, minlength=len(edges.shape)) + 1
+    result = edges.take(np.repeat(np.arange(len(parts)), parts))
+    position = edge[order] + np.arange(len(edge))
+    result.end[position] = result.start[position + 1] = point[order]
+    real = result.start != result.end
+    return result.take(real), np.repeat(parts > 1, parts)[real]

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.geometry import Box, extent, point_box
-from arealis.runtime import materialise_measuring
+from arealis.runtime import materialise_measuring, once
 
 # A row counts as 2 and each of its edges as 1, which is about 56 bytes.
 MAX_BROADCAST_LOAD = 500_000
@@ -78,7 +78,7 @@ def probe(points: DataFrame, index: BoxIndex) -> DataFrame:
 
     Indexed ``edges`` come back as ``other_edges``. No other column name may occur on both sides.
     """
-    return _visit(points.withColumn("box", point_box("point.x", "point.y")), index, _OWN_CELL, "true")
+    return _visit(points.withColumn("box", once(point_box("point.x", "point.y"))), index, _OWN_CELL, "true")
 
 
 def box_join(left: BoxIndex, right: BoxIndex) -> DataFrame:

@@ -17,7 +17,7 @@ from arealis.operators.spatial.layers import swap_column
 
 # A shape with few edges stays whole. A larger one is cut finely, since its pieces are likely to meet many small shapes.
 MAX_WHOLE_EDGES = 64
-MAX_PIECE_EDGES = 20
+MAX_PIECE_EDGES = 28
 
 
 def cut_into_pieces(layer: DataFrame, *, as_stored: bool = False) -> DataFrame:

@@ -71,7 +71,7 @@ def voronoi_cells(sites: StoredPoints, frame: Box | None) -> DataFrame:
         n_blocks = math.ceil(count / MAX_BLOCK_SITES)
     else:
         # At most one block is left. Its cells are dealt out again for whatever is done with them next.
-        last, tasks = _narrow_in_blocks(pending.coalesce(1), slack), min(count // MIN_TASK_CELLS, cores)
+        last, tasks = _narrow_in_blocks(pending.repartition(1), slack), min(count // MIN_TASK_CELLS, cores)
         finished.append(last.repartition(tasks) if tasks > 1 else last)
 
     cells = reduce(DataFrame.unionByName, [part.select(*columns) for part in finished])

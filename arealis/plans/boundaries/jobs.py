@@ -37,7 +37,8 @@ def boundary_layers(
     """
     tables = Tables(spark, input_dir)
     if boundary_shapefiles:
-        boundaries = read_shapefiles(spark, boundary_shapefiles, _BOUNDARY_ATTRIBUTES, split_by="layer")
+        folders = {name: f"{boundary_shapefiles}/{name}" for name in layers.AREA_LAYERS}
+        boundaries = _stack({name: read_shapefiles(spark, folders[name], _BOUNDARY_ATTRIBUTES) for name in folders})
     else:
         boundaries = tables["area_boundaries"]
     if coastline_shapefiles:
@@ -45,8 +46,7 @@ def boundary_layers(
     else:
         coastline = tables["coastline"]
     saved = layers.save_layers(DatasetStore(spark, output_dir), layers.map_layers(boundaries, coastline))
-    stacked = reduce(DataFrame.unionByName, [rows.withColumn("layer", F.lit(name)) for name, rows in saved.items()])
-    return stacked.select("layer", "geo_id", "geo_name", wkt().alias("wkt"))
+    return _stack(saved).select("layer", "geo_id", "geo_name", wkt().alias("wkt"))
 
 
 def boundary_shapefile_load(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -131,3 +131,7 @@ def regions_on_land(spark: SparkSession, input_dir: str) -> DataFrame:
     tables = Tables(spark, input_dir)
     common = relations.overlay(spatial.to_degrees(spread(tables["coastline"])), tables["tv_regions"].drop("macro_name"))
     return common.select("region_id", "feature_id", "region_name", "area_m2", wkt().alias("wkt"))
+
+
+def _stack(named_layers: dict[str, DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, [rows.withColumn("layer", F.lit(name)) for name, rows in named_layers.items()])

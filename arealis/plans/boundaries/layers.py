@@ -10,7 +10,8 @@ from arealis.operators.spatial.layers import repair, simplify, to_degrees
 from arealis.runtime import concurrently, spread
 from arealis.sources.store import DatasetStore
 
-LAYERS = ("lsoa", "msoa", "lad", "coastline")
+AREA_LAYERS = ("lsoa", "msoa", "lad")
+LAYERS = (*AREA_LAYERS, "coastline")
 
 # Simplification tolerances in degrees. Layers without one keep every vertex.
 TOLERANCES = {"lsoa": 0.0005, "msoa": 0.0005}

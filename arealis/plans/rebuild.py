@@ -38,11 +38,19 @@ COUNTED = {
 }
 
 
-def full_rebuild(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def full_rebuild(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_dir: str | None = None,
+    directory_csv: str | None = None,
+) -> DataFrame:
     """Builds the nine core datasets that ``output_dir`` lacks, and lists each with its status and size.
 
     Jobs hand their results on through the saved datasets, and independent chains run side by side. If the census
-    fails validation, it and the two jobs that need it are ``blocked`` while the rest are still ``saved``.
+    fails validation, it and the two jobs that need it are ``blocked`` while the rest are still ``saved``. The census
+    and the postcode directory are read from their published files if those are given, and else from their tables.
     """
     tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
 
@@ -51,10 +59,14 @@ def full_rebuild(spark: SparkSession, input_dir: str, output_dir: str | None = N
             store.save(name, build())
         return store.load(name)
 
+    def read_directory() -> DataFrame:
+        return tables.from_csv("postcode_directory", directory_csv) if directory_csv else tables["postcode_directory"]
+
     def census_chain() -> Measures | None:
-        hierarchy = ensure("area_lookup", lambda: area_hierarchy(tables["postcode_directory"]))
+        hierarchy = ensure("area_lookup", lambda: area_hierarchy(read_directory()))
         if not store.exists(CENSUS_2011.dataset):
-            built = build_facts(Delivery.from_tables(tables), tables["variable_names"], hierarchy, CENSUS_2011)
+            delivery = Delivery.from_folder(spark, delivery_dir) if delivery_dir else Delivery.from_tables(tables)
+            built = build_facts(delivery, tables["variable_names"], hierarchy, CENSUS_2011)
             if not save_if_valid(store, built, CENSUS_2011):
                 return None
         facts = Measures.from_wide(store.load(CENSUS_2011.dataset), ["geo_id"])

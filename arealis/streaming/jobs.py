@@ -86,17 +86,20 @@ def stream_distinct_sessions(
 ) -> DataFrame:
     """Lands the exports in a table without repeated deliveries, and summarises that table by view and month.
 
-    Copies share their export time, so a batch is compared only with the stored rows of its own export months.
+    Copies share their export time, so a batch is compared only with the stored rows from its own span of time.
     """
     name, store = "clean_sessions", DatasetStore(spark, output_dir)
 
     def apply(batch: Batch) -> None:
-        if batch.is_new_to(name):
-            export_month = month_start(utc_date("exported_at"))
-            stored = store.load_alongside(name, batch.rows, export_month)
-            unseen = join_null_safe(batch.rows.distinct(), stored, batch.rows.columns, "left_anti")
-            unseen = unseen.withColumn("month", export_month).hint("rebalance", "month").drop("month")
-            store.append(name, unseen, period=export_month, notes=batch.notes)
+        if not batch.is_new_to(name):
+            return
+        export_month = month_start(utc_date("exported_at"))
+        span = batch.rows.selectExpr("unix_micros(min(exported_at))", "unix_micros(max(exported_at))").first()
+        in_span = F.col("exported_at").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
+        stored = store.load_alongside(name, batch.rows, export_month).where(in_span)
+        unseen = join_null_safe(batch.rows.distinct(), stored, batch.rows.columns, "left_anti")
+        in_few_files = unseen.withColumn("month", export_month).hint("rebalance", "month").drop("month")
+        store.append(name, in_few_files, period=export_month, notes=batch.notes)
 
     ExportStream.open(Tables(spark, input_dir), store, name, ["*"], exports_dir).run(apply)
     months = store.load(name).groupBy("view_id", month_start("session_date").alias("month_start"))

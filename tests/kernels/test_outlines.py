@@ -67,6 +67,14 @@ def test_repair_keeps_the_even_odd_ground_and_is_idempotent(jts, rings):
     assert polygons(outline(once.edges(SCALE), even_odd), 1, SCALE).write().equals(once.write())
 
 
+@pytest.mark.parametrize("spacing, jitter", [(0, 30), (10**10, 4), (4 * 10**13, 3)])
+def test_edges_within_a_few_lattice_steps_of_each_other_settle(jts, spacing, jitter):
+    random = np.random.default_rng(0)
+    rings = (random.integers(0, 5, (150, 3, 8, 2)) * spacing + random.integers(0, jitter, (150, 3, 8, 2))).tolist()
+    edges = outline(Shapes.read(pa.array(map(geom, rings), ARROW_GEOM)).edges(1.0), even_odd)
+    assert all(jts.read(text_of(shape)).isValid() for shape in polygons(edges, len(rings), 1.0).write().to_pylist())
+
+
 @examples
 @given(tangles, tangles)
 def test_union_and_intersection(jts, first, second):
