@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from arealis.kernels.arrays import next_in_run, runs
+from arealis.kernels.arrays import next_in_run, run_starts, runs
 
 
 class Corners(NamedTuple):
@@ -26,7 +26,7 @@ def narrow(corners: Corners, own: np.ndarray, rivals: np.ndarray, slack: float)
     Also returns the ``(cell, rival)`` pairs that were cut along, sorted by cell.
     """
     tree = _Tree(rivals)
-    finished, cuts = [corners.take(slice(0))], [np.empty(0, np.int64)]
+    finished, cuts = [corners.take(slice(0))], np.empty(0, np.int64)
     # Looking close to the site first finds its true neighbours before sites that only matter to a far corner.
     reach = tree.nearest(own, own, np.full(len(own), np.inf))[1]
     while len(corners.cell):
@@ -36,17 +36,21 @@ def narrow(corners: Corners, own: np.ndarray, rivals: np.ndarray, slack: float)
         far = np.abs(corner - site) > 2 * reach[cell]
         corner[far] = site[far] + np.exp(1j * np.angle((corner - site)[far])) * 2 * reach[cell[far]]
         rival = tree.nearest(corner, site, np.abs(corner - site))[0]
-        cut_off = rival >= 0
+        pair = cell * len(rivals) + rival
+        # No cell is cut along one bisector twice, so that rounding cannot keep the loop going.
+        cut_off = (rival >= 0) & (np.searchsorted(cuts, pair) == np.searchsorted(cuts, pair, "right"))
         cut_off[cut_off] = _beyond(corners.point[asked[cut_off]], site[cut_off], rivals[rival[cut_off]]) > slack
         corners.settled[asked] = ~cut_off & ~far
 
-        cuts.append(np.unique(cell[cut_off] * len(rivals) + rival[cut_off]))
-        cell, rival = np.divmod(cuts[-1], len(rivals))
+        new_cuts = np.sort(pair[cut_off])
+        new_cuts = new_cuts[run_starts(new_cuts)]
+        cuts = np.sort(np.concatenate([cuts, new_cuts]))
+        cell, rival = np.divmod(new_cuts, len(rivals))
         corners = clip(corners, own, cell, rivals[rival], slack)
         busy = np.isin(corners.cell, corners.cell[~corners.settled])
         finished.append(corners.take(~busy))
         corners, reach = corners.take(busy), 3 * reach
-    return _in_cell_order(finished), np.stack(np.divmod(np.unique(np.concatenate(cuts)), len(rivals)))
+    return _in_cell_order(finished), np.stack(np.divmod(cuts, len(rivals)))
 
 
 def clip(corners: Corners, own: np.ndarray, cell: np.ndarray, rival: np.ndarray, slack: float) -> Corners:

@@ -61,6 +61,6 @@ def _label_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         np.minimum.at(root, np.maximum(root[node], root[other]), np.minimum(root[node], root[other]))
         while (root[root] != root).any():
             root = root[root]
-    node = np.unique(node)
+    node = np.flatnonzero(np.bincount(node))
     names = ends.dictionary.take(by_lot)
     yield pa.record_batch({"node": names.take(node), "other": names.take(root[node])})

@@ -23,6 +23,12 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """The distinct rows that are not among the known ones. ``subtract`` does the same in two shuffles; this is one."""
+    both = rows.selectExpr("*", "false as known").unionByName(known.selectExpr(*rows.columns, "true as known"))
+    return both.groupBy(*rows.columns).agg(F.bool_or("known").alias("known")).where("not known").drop("known")
+
+
 def split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepares a many-to-many match, whose cost grows with the product of a key's row counts. Both are read twice.
 

@@ -21,20 +21,12 @@ _STILL = 1e-12
 def fit_centres(vectors: Vectors, k: int, seed: int) -> np.ndarray:
     """Exactly ``k`` centres, fewer only with fewer distinct vectors, in the order of their lowest member's key."""
     centres = seeded_centres(vectors, k, seed, MAX_ITERATIONS, "k-means||")
-    while True:
-        clusters = (
-            assign_clusters(vectors.rows, centres)
-            .groupBy("cluster")
-            .agg(F.min(vectors.key).alias("lowest"), F.max(F.struct("squared_distance", "vector")).alias("farthest"))
-            .orderBy("lowest")
-            .take(k)
-        )
-        centres = centres[[cluster.cluster - 1 for cluster in clusters]]
-        outliers = sorted((cluster.farthest for cluster in clusters), reverse=True)
-        spares = [outlier.vector for outlier in outliers if outlier.squared_distance > _STILL**2][: k - len(centres)]
-        if not spares:
-            return centres
-        centres = refine_centres(vectors, np.vstack([centres, spares]))
+    centres, spares = _review(vectors, centres)
+    for _ in range(k):
+        if len(centres) == k or not spares:
+            break
+        centres, spares = _review(vectors, refine_centres(vectors, np.vstack([centres, spares])[:k]))
+    return centres
 
 
 def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start: str) -> np.ndarray:
@@ -68,6 +60,20 @@ def assign_clusters(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.withColumn("nearest", _nearest_centre(centres)).select(*rows.columns, "nearest.*")
 
 
+def _review(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, list[list[float]]]:
+    """The centres that have members, by their lowest key; and as spare centres, their worst-served members."""
+    clusters = (
+        assign_clusters(vectors.rows, centres)
+        .groupBy("cluster")
+        .agg(F.min(vectors.key).alias("lowest"), F.max(F.struct("squared_distance", "vector")).alias("farthest"))
+        .orderBy("lowest")
+        .take(len(centres))
+    )
+    outliers = sorted((cluster.farthest for cluster in clusters), reverse=True)
+    spares = [outlier.vector for outlier in outliers if outlier.squared_distance > _STILL**2]
+    return centres[[cluster.cluster - 1 for cluster in clusters]], spares
+
+
 def _nearest_centre(centres: np.ndarray) -> Column:
     result_type = "struct<cluster:int,squared_distance:double>"
     if not len(centres):

@@ -11,7 +11,8 @@ from arealis.operators.vectors import double_array
 from arealis.runtime import materialise
 
 MAX_PASSES = 1_000
-TOLERANCE = 1e-12
+# The error after a Newton step is about the square of that step.
+LAST_STEP = 1e-6
 
 
 def rake(start: Measures, row_total: str, column_totals: np.ndarray) -> Measures:
@@ -22,19 +23,20 @@ def rake(start: Measures, row_total: str, column_totals: np.ndarray) -> Measures
     passes, where plain alternate scaling can take thousands.
     """
     rows, logs, width = materialise(start.rows), np.zeros(len(column_totals)), len(column_totals)
+    if not width:
+        return start
+    products = F.expr(f"flatten(transform(`values`, a -> transform(`values`, b -> a * b / {row_total})))")
+    # Scaling all factors alike changes nothing, so that of the largest column is held still.
+    free = np.arange(width) != column_totals.argmax()
     for _ in range(MAX_PASSES):
-        fitted = _scale(rows, row_total, np.exp(logs))
-        products = F.expr(f"flatten(transform(`values`, a -> transform(`values`, b -> a * b / {row_total})))")
-        sums = sorted(fitted.select(F.posexplode(products)).groupBy("pos").sum("col").collect())
-        shared = np.reshape([total for _, total in sums], (width, width))
+        sums = _scale(rows, row_total, np.exp(logs)).select(F.posexplode(products)).groupBy("pos").sum("col")
+        shared = np.reshape([total for _, total in sorted(sums.collect())], (width, width))
         reached = shared.sum(axis=1)
-        if np.allclose(reached, column_totals, rtol=TOLERANCE, atol=0):
-            return Measures(fitted, start.names)
-        # Scaling all factors alike changes nothing, so that of the largest column is held still.
-        free = np.arange(width) != column_totals.argmax()
         step = np.linalg.solve((np.diag(reached) - shared)[free][:, free], (column_totals - reached)[free])
-        length = np.ptp([0, *step])
+        length = max(np.ptp([0, *step]), LAST_STEP / 2)
         logs[free] += step * np.log1p(length) / length  # this damping guarantees progress (Sun and Tran-Dinh 2019)
+        if length < LAST_STEP:
+            return Measures(_scale(rows, row_total, np.exp(logs)), start.names)
     raise ArithmeticError(f"the totals are not met after {MAX_PASSES} passes")
 
 

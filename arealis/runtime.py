@@ -28,10 +28,10 @@ _scratch_lock = threading.Lock()
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new path in a folder of this application's own under ``spark.checkpoint.dir``, removed when it exits."""
     with _scratch_lock:
-        shared = _shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
+        root = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, root)
         if key not in _scratch_folders:
-            folder = f"{shared.rstrip('/')}/arealis-{uuid.uuid4().hex}"
+            folder = f"{root.rstrip('/')}/arealis-{uuid.uuid4().hex}"
             FileSystem(spark, folder).make_temporary_folder(folder)
             _scratch_folders[key] = folder
     return f"{_scratch_folders[key]}/{label}-{uuid.uuid4().hex}"

@@ -18,9 +18,6 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
-    def is_folder(self, path: str) -> bool:
-        return self._fs.getFileStatus(self._path(path)).isDirectory()
-
     def absolute(self, path: str) -> str:
         """The path with its scheme and authority, as Spark reports the files that it lists."""
         return self._fs.makeQualified(self._path(path)).toString()

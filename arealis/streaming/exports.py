@@ -81,7 +81,7 @@ class Batch:
 def _replay_folder(tables: Tables, folder: str, columns: Sequence[str]) -> str:
     """A folder of several files with the table's rows: the table itself if it is one, or else a copy made once."""
     sessions, file_system = tables["web_sessions"].select(*columns), FileSystem(tables.spark, folder)
-    if FileSystem(tables.spark, tables.folder).is_folder(tables.path("web_sessions")):
+    if len(sessions.inputFiles()) >= REPLAY_BATCHES:
         return tables.path("web_sessions")
     if not file_system.exists(folder):
         draft, batch_rows = f"{folder}-{uuid.uuid4().hex}", sessions.count() / REPLAY_BATCHES

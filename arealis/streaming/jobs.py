@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealis.functions.dates import month_start, quarter_start, utc_date, week_start
-from arealis.operators.joins import join_null_safe
+from arealis.operators.joins import new_rows
 from arealis.operators.spatial.layers import to_degrees
 from arealis.operators.spatial.pieces import index_rings
 from arealis.plans.boundaries.layers import layer_named
@@ -97,7 +97,7 @@ def stream_distinct_sessions(
         span = batch.rows.selectExpr("unix_micros(min(exported_at))", "unix_micros(max(exported_at))").first()
         in_span = F.col("exported_at").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
         stored = store.load_alongside(name, batch.rows, export_month).where(in_span)
-        unseen = join_null_safe(batch.rows.distinct(), stored, batch.rows.columns, "left_anti")
+        unseen = new_rows(batch.rows, stored)
         in_few_files = unseen.withColumn("month", export_month).hint("rebalance", "month").drop("month")
         store.append(name, in_few_files, period=export_month, notes=batch.notes)
 

@@ -46,17 +46,11 @@ def test_enrichment_has_one_row_per_live_postcode_and_is_exported(data, tmp_path
     assert sum(row["region_id"] == "NA" for row in exported) == expected["region_id"].null_count
 
 
-@pytest.fixture(scope="module")
-def nothing(small, tmp_path_factory):
-    emptied = dict.fromkeys(SCHEMAS, lambda table: table.slice(0, 0))
-    return Dataset(small.spark, small.jts, copy_tables(small.folder, tmp_path_factory.mktemp("empty"), **emptied))
-
-
-@pytest.mark.parametrize(
-    "job", ["catchment_facts", "national_outline", "segment_scoring_2021", "demographic_raking", "location_ids_merge"]
-)
-def test_empty_tables_give_no_rows_and_the_usual_columns(small, nothing, job):
-    assert_same_rows(nothing.result(job), small.result(job).slice(0, 0))
+def test_empty_tables_give_no_rows_and_the_usual_columns(data, tmp_path):
+    jobs = ["catchment_facts", "national_outline", "segment_scoring_2021", "demographic_raking", "location_ids_merge"]
+    emptied = copy_tables(data.folder, tmp_path, **dict.fromkeys(SCHEMAS, lambda table: table.slice(0, 0)))
+    for job, result in Dataset(data.spark, data.jts, emptied).results(jobs).items():
+        assert_same_rows(result, data.result(job).slice(0, 0))
 
 
 def test_command_line_runs_a_job_with_options(small, tmp_path):

@@ -7,9 +7,9 @@ import pyarrow as pa
 import pytest
 from pytest import approx
 
-from tests.support.brute_force import distances, shoelace, voronoi_cell
+from tests.support.brute_force import distance_to_segments, distances, shoelace, voronoi_cell
 from tests.support.datasets import assert_same_rows
-from tests.support.jts import rings_of
+from tests.support.jts import encloses, rings_of
 
 
 @pytest.fixture(scope="session")
@@ -52,14 +52,16 @@ def test_unit_shapes_are_the_land_nearest_to_each_position(data, jts):
     land = jts.union(data.ground("coastline").values())
     assert sum(row["area_m2"] for row in rows.values()) == approx(land.getArea(), rel=1e-9)
     assert jts.read(f"GEOMETRYCOLLECTION ({', '.join(row['wkt'] for row in rows.values() if row['wkt'])})").isValid()
-    is_inland, positions = jts.prepare(land).contains, np.array(list(rows))
+    coast, positions = rings_of(land.toText()), np.array(list(rows))
+    starts, ends = np.vstack([ring[:-1] for ring in coast]), np.vstack([ring[1:] for ring in coast])
     for position, row in zip(positions, rows.values()):
         corners = voronoi_cell(position, positions, (0, 0, 1e6, 1e6))
-        if is_inland(cell := jts.polygon(corners)):
+        reach = distances(np.array(corners), [position]).max()
+        if distance_to_segments(position, starts, ends) > reach and encloses(coast, *position):
             [ring] = rings_of(row["wkt"])
             assert (row["area_m2"], shoelace(ring)) == approx((shoelace(corners),) * 2, rel=1e-7, abs=1e-5)
             assert distances(ring, corners).min(axis=0).max() < 1e-5
-        elif (expected := jts.intersection(cell.convexHull(), land)).isEmpty():
+        elif (expected := jts.intersection(jts.polygon(corners).convexHull(), land)).isEmpty():
             assert (row["area_m2"], row["wkt"]) == (0, None)
         else:
             assert row["area_m2"] == approx(expected.getArea(), rel=1e-7, abs=1e-5)
@@ -78,7 +80,7 @@ def test_districts_are_unions_of_whole_areas(data, jts):
     rows = data.rows("postcode_district_shapes")
     assert {row["post_district"]: row["n_areas"] for row in rows} == {key: len(areas) for key, areas in members.items()}
     for row in rows:
-        expected = jts.union(members[row["post_district"]])
+        expected = jts.union_on_grid(members[row["post_district"]])
         assert (row["area_m2"], row["perimeter_m"]) == approx((expected.getArea(), expected.getLength()), rel=1e-8)
         if expected.isEmpty():
             assert row["wkt"] is None

@@ -38,6 +38,13 @@ def test_cells_match_brute_force(spark, monkeypatch, sites, block):
     assert areas.sum() == approx(1e6)
 
 
+def test_a_frame_too_large_for_the_lattice_is_still_tiled(spark):
+    sites = np.vstack([np.random.default_rng(15).uniform(0, 1000, (200, 2)), [(3e11, 7e11), (-9e11, 1e11)]])
+    cells = voronoi.voronoi_cells(StoredPoints(points(spark, "id", sites)), Box(-2e12, -2e12, 2e12, 2e12)).collect()
+    assert len(cells) == len(sites)
+    assert sum(shoelace(np.array(row.geom[0][0])) for row in cells) == approx(16e24)
+
+
 def test_no_sites_or_no_frame_give_no_cells(spark):
     assert voronoi.voronoi_cells(StoredPoints(points(spark, "id", [])), FRAME).isEmpty()
     assert voronoi.voronoi_cells(StoredPoints(points(spark, "id", [(1, 1)])), None).isEmpty()

@@ -33,6 +33,12 @@ def distances(points, centres):
     return np.stack([np.linalg.norm(points - centre, axis=1) for centre in centres], axis=1)
 
 
+def distance_to_segments(point, starts, ends):
+    ways = ends - starts
+    along = np.clip(((point - starts) * ways).sum(axis=1) / (ways**2).sum(axis=1), 0, 1)
+    return np.linalg.norm(starts + along[:, None] * ways - point, axis=1).min()
+
+
 def lloyd(points, centres):
     """Each point's final cluster, from 0, and its distance to that centre."""
     centres, previous = np.array(centres), None

@@ -55,7 +55,8 @@ class Jts:
         self._polygons = load("geom.util.PolygonExtracter").getPolygons
         self._overlay = load("operation.overlayng.OverlayNGRobust").overlay
         self._union = load("operation.overlayng.OverlayNGRobust").union
-        self.prepare = load("geom.prep.PreparedGeometryFactory").prepare
+        self._fixed_union = load("operation.overlayng.UnaryUnionNG").union
+        self._precision = load("geom.PrecisionModel")
         self._simplify = load("simplify.DouglasPeuckerSimplifier").simplify
 
     def lines(self, rings):
@@ -79,6 +80,10 @@ class Jts:
     def union(self, shapes):
         return self._union(list(shapes)) or self.read("POLYGON EMPTY")
 
+    def union_on_grid(self, shapes):
+        """To ten nanometres. In floating point, a crossing that two shapes share can leave a hairline hole."""
+        return self._fixed_union(list(shapes), self._factory, self._precision(1e8))
+
     def intersection(self, a, b):
         """Without the lines and points where the two only touch."""
         return self._factory.buildGeometry(self._polygons(self._overlay(a, b, 1)))
