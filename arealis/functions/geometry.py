@@ -37,6 +37,10 @@ class Box(NamedTuple):
     def longer_side(self) -> float:
         return max(self.x1 - self.x0, self.y1 - self.y0)
 
+    @property
+    def corners(self) -> list[tuple[float, float]]:
+        return [(self.x0, self.y0), (self.x1, self.y0), (self.x1, self.y1), (self.x0, self.y1)]
+
     def widened(self, margin: float) -> Box:
         return Box(self.x0 - margin, self.y0 - margin, self.x1 + margin, self.y1 + margin)
 

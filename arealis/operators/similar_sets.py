@@ -28,18 +28,22 @@ def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> D
         spark, lambda: materialise(_describe(members)), lambda: number_rows(members, ["rank"], "position", ["key"])
     )
 
-    copies = sets.select("key", "fingerprint")
-    copies = join_null_safe(copies, copies.groupBy("fingerprint").agg(F.min("key").alias("original")), ["fingerprint"])
-    copies = copies.select("original", F.col("key").alias("copy"))
-    originals = sets.join(copies.where("copy = original").select(F.col("copy").alias("key")), "key", "left_semi")
-
-    pairs = _count_shared(_candidates(members.join(originals.drop("fingerprint"), "key"), threshold), members)
-    pairs = pairs.where(F.col("jaccard") >= threshold)
-    pairs = pairs.unionByName(originals.selectExpr("key", "key as other", "size as n_shared", "1D as jaccard"))
+    firsts = sets.groupBy("fingerprint").agg(F.min("key").alias("original"))
+    sets = join_null_safe(sets, firsts, ["fingerprint"]).drop("fingerprint")
+    originals = sets.where("key = original").drop("original")
+
+    candidates = _candidates(join_null_safe(members, originals, ["key"]), threshold)
+    similar = _count_shared(candidates, members).where(F.col("jaccard") >= threshold)
+    equal = originals.selectExpr("key", "key as other", "size as n_shared", "1D as jaccard")
+    return _for_all_copies(similar.unionByName(equal), sets).withColumnRenamed("key", key)
+
+
+def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Turns each pair of originals into the pairs of the sets that are equal to them."""
     for side in ("key", "other"):
-        pairs = pairs.join(copies.selectExpr(f"original as {side}", f"copy as {side}_copy"), side)
+        pairs = pairs.join(sets.selectExpr(f"original as {side}", f"key as {side}_copy"), side)
     return pairs.where("key != other or key_copy < other_copy").selectExpr(
-        f"least(key_copy, other_copy) as {key}", "greatest(key_copy, other_copy) as other", "n_shared", "jaccard"
+        "least(key_copy, other_copy) as key", "greatest(key_copy, other_copy) as other", "n_shared", "jaccard"
     )
 
 

@@ -17,11 +17,11 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import lattice, tagged
-from arealis.functions.geometry import BOX, POINT, Box, extent, point_extent, ring_edges
+from arealis.functions.geometry import BOX, GEOM, POINT, Box, extent, point_extent, ring_edges
 from arealis.kernels.arrays import nest, read_points, run_starts, runs, unnest, write_points
 from arealis.kernels.cells import Corners, clip, narrow
 from arealis.operators.spatial.box_join import BoxIndex, box_join, index_boxes
@@ -44,38 +44,44 @@ def index_cells(sites: StoredPoints, covering: Box | None) -> BoxIndex:
 
 def voronoi_cells(sites: StoredPoints, frame: Box | None) -> DataFrame:
     """Adds ``geom``, the part of the frame nearest to each of the distinct sites. A site without one gives no row."""
-    rows, count = (sites.rows, sites.count) if frame else (sites.rows.limit(0), 0)
-    frame = frame or Box(0.0, 0.0, 1.0, 1.0)
-    slack, cores = 1 / lattice(sites.srid), rows.sparkSession.sparkContext.defaultParallelism
-    columns = [*rows.columns, "corners"]
-    corners = ((frame.x0, frame.y0), (frame.x1, frame.y0), (frame.x1, frame.y1), (frame.x0, frame.y1))
-    whole_frame = ", ".join(f"named_struct('x', {x!r}D, 'y', {y!r}D)" for x, y in corners)
-    pending = rows.selectExpr("*", f"array({whole_frame}) as corners", f"{_curve('point.x', 'point.y', frame)} as z")
-    is_final = f"""
-        reach.x0 > {frame.x0!r}D and reach.y0 > {frame.y0!r}D and reach.x1 < {frame.x1!r}D and reach.y1 < {frame.y1!r}D
-        and {_curve("reach.x0", "reach.y0", frame)} > first_z and {_curve("reach.x1", "reach.y1", frame)} < last_z
-    """
-
-    finished, n_blocks = [], max(math.ceil(count / MAX_BLOCK_SITES), min(count // MIN_BLOCK_SITES, cores))
+    columns, as_shape = sites.rows.columns, F.expr("array(array(corners || array(corners[0])))")
+    if frame is None:
+        return sites.rows.limit(0).select(*columns, tagged(F.lit(None).cast(GEOM), "geom", sites.srid))
+    parts = [part.select(*columns, "corners") for part in _finish_in_passes(sites, frame)]
+    return reduce(DataFrame.unionByName, parts).select(*columns, tagged(as_shape, "geom", sites.srid))
+
+
+def _finish_in_passes(sites: StoredPoints, frame: Box) -> Iterator[DataFrame]:
+    """Yields the cells that become final in each pass. Every cell starts as the whole frame."""
+    slack, cores = 1 / lattice(sites.srid), sites.rows.sparkSession.sparkContext.defaultParallelism
+    corners = ", ".join(f"named_struct('x', {x!r}D, 'y', {y!r}D)" for x, y in frame.corners)
+    pending = sites.rows.selectExpr("*", f"array({corners}) as corners", f"{_curve('point.x', 'point.y', frame)} as z")
+    n_pending = sites.count
+    n_blocks = max(math.ceil(n_pending / MAX_BLOCK_SITES), min(n_pending // MIN_BLOCK_SITES, cores))
     while n_blocks > 1:
         narrowed = _narrow_in_blocks(pending.repartitionByRange(n_blocks, "z", "point"), slack)
         narrowed, measured = materialise_measuring(
-            narrowed.selectExpr("*", f"{is_final} as final", "spark_partition_id() as block"),
+            narrowed.withColumns({"final": _is_final(frame), "block": F.spark_partition_id()}),
             n_open=F.count_if(~F.col("final")),
         )
-        finished.append(narrowed.where("final"))
-        if measured["n_open"] > max(count // 2, MAX_BLOCK_SITES):
-            finished.append(_visit_other_blocks(narrowed.where("not final"), slack))
-            break
-        pending, count = narrowed.where("not final").select(*columns, "z"), measured["n_open"]
-        n_blocks = math.ceil(count / MAX_BLOCK_SITES)
-    else:
-        # At most one block is left. Its cells are dealt out again for whatever is done with them next.
-        last, tasks = _narrow_in_blocks(pending.repartition(1), slack), min(count // MIN_TASK_CELLS, cores)
-        finished.append(last.repartition(tasks) if tasks > 1 else last)
-
-    cells = reduce(DataFrame.unionByName, [part.select(*columns) for part in finished])
-    return cells.select(*rows.columns, tagged(F.expr("array(array(corners || array(corners[0])))"), "geom", sites.srid))
+        yield narrowed.where("final")
+        if measured["n_open"] > max(n_pending // 2, MAX_BLOCK_SITES):
+            yield _visit_other_blocks(narrowed.where("not final"), slack)
+            return
+        pending, n_pending = narrowed.where("not final").select(pending.columns), measured["n_open"]
+        n_blocks = math.ceil(n_pending / MAX_BLOCK_SITES)
+
+    # At most one block is left. Its cells are dealt out again for whatever is done with them next.
+    last, tasks = _narrow_in_blocks(pending.repartition(1), slack), min(n_pending // MIN_TASK_CELLS, cores)
+    yield last.repartition(tasks) if tasks > 1 else last
+
+
+def _is_final(frame: Box) -> Column:
+    """Cells at the edge of the frame stay open: their sites are needed to take the cells of sites outside it away."""
+    return F.expr(f"""
+        reach.x0 > {frame.x0!r}D and reach.y0 > {frame.y0!r}D and reach.x1 < {frame.x1!r}D and reach.y1 < {frame.y1!r}D
+        and {_curve("reach.x0", "reach.y0", frame)} > first_z and {_curve("reach.x1", "reach.y1", frame)} < last_z
+    """)
 
 
 def _curve(x: str, y: str, frame: Box) -> str:

@@ -122,14 +122,14 @@ def area_region_overlay(spark: SparkSession, input_dir: str) -> DataFrame:
     """How each small area divides between the television regions."""
     tables = Tables(spark, input_dir)
     areas = layers.outside_northern_ireland(layers.small_areas(tables["area_boundaries"])).drop("geo_name")
-    common = relations.overlay(spatial.to_degrees(spread(areas)), tables["tv_regions"].drop("macro_name"))
+    common = relations.divide_between(spatial.to_degrees(spread(areas)), tables["tv_regions"].drop("macro_name"))
     return common.select("geo_id", "region_id", "region_name", "area_m2", "share", wkt().alias("wkt"))
 
 
 def regions_on_land(spark: SparkSession, input_dir: str) -> DataFrame:
     """The television regions clipped to each coastline feature."""
     tables = Tables(spark, input_dir)
-    common = relations.overlay(spatial.to_degrees(spread(tables["coastline"])), tables["tv_regions"].drop("macro_name"))
+    common = relations.clip(tables["tv_regions"].drop("macro_name"), spatial.to_degrees(spread(tables["coastline"])))
     return common.select("region_id", "feature_id", "region_name", "area_m2", wkt().alias("wkt"))
 
 

@@ -53,13 +53,15 @@ def regions_from(tables: Tables) -> DataFrame:
     return assign_regions(to_degrees(spread(areas)), tables["tv_regions"])
 
 
-def overlay(layer: DataFrame, other: DataFrame) -> DataFrame:
-    """One row per pair of features with common ground: their attributes, its ``geom`` and its ``area_m2``.
-
-    ``share`` is the fraction of the feature from ``layer`` that this makes up; its first column must identify it.
-    """
-    ground, other_ground = concurrently(layer.sparkSession, lambda: index_ground(layer), lambda: index_ground(other))
-    common = weld(intersect(ground, other_ground), *ground.attributes, *other_ground.attributes)
-    key = ground.attributes[0]
-    sizes = total_areas(ground.rows, key).withColumnRenamed("area_m2", "own_m2")
-    return common.join(sizes, key, "left").withColumn("share", F.try_divide("area_m2", "own_m2")).drop("own_m2")
+def clip(layer: DataFrame, mask: DataFrame) -> DataFrame:
+    """One row per pair of features with common ground: the attributes of both, its ``geom`` and its ``area_m2``."""
+    ground, other = concurrently(layer.sparkSession, lambda: index_ground(layer), lambda: index_ground(mask))
+    return weld(intersect(ground, other), *ground.attributes, *other.attributes)
+
+
+def divide_between(areas: DataFrame, regions: DataFrame) -> DataFrame:
+    """Clips areas to regions, and adds the ``share`` of its area that each overlap makes up."""
+    ground, other = concurrently(areas.sparkSession, lambda: index_ground(areas), lambda: index_ground(regions))
+    common = weld(intersect(ground, other), *ground.attributes, *other.attributes)
+    sizes = total_areas(ground.rows, "geo_id").withColumnRenamed("area_m2", "own_m2")
+    return common.join(sizes, "geo_id").withColumn("share", F.col("area_m2") / F.col("own_m2")).drop("own_m2")

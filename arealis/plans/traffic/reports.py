@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from arealis.functions.geometry import is_located
 from arealis.functions.text import parse_number
-from arealis.operators.joins import first_per_group, with_share
+from arealis.operators.joins import first_per_group, join_null_safe, with_share
 from arealis.operators.ranking import number_rows
 from arealis.runtime import once, scan_bytes
 
@@ -63,7 +63,8 @@ def report(sessions: DataFrame, views: DataFrame, keys: Sequence[str] = ("view_i
     views = views.select("view_id")
     if scan_bytes(views) <= MAX_BROADCAST_VIEW_BYTES:
         return total_sessions(sessions.join(F.broadcast(views), "view_id", "left_semi"), *keys)
-    per_view = total_sessions(sessions, *dict.fromkeys(["view_id", *keys])).join(views, "view_id", "left_semi")
+    per_view = total_sessions(sessions, *dict.fromkeys(["view_id", *keys]))
+    per_view = join_null_safe(per_view, views, ["view_id"], "left_semi")
     return per_view.select(*keys, "sessions") if "view_id" in keys else total_sessions(per_view, *keys)
 
 

@@ -9,6 +9,19 @@ from tests.support.jts import Jts
 
 ROUGH = "rough"
 
+TINY_BOUNDS = {
+    "arealis.operators.components.MAX_BLOCK_LINKS": 400,
+    "arealis.operators.joins.MAX_BLOCK_ROWS": 60,
+    "arealis.operators.neighbours.LIST_SIZE": 40,
+    "arealis.operators.spatial.box_join.MAX_BROADCAST_LOAD": 500,
+    "arealis.operators.spatial.dissolve.MAX_TILE_EDGES": 500,
+    "arealis.operators.spatial.voronoi.MAX_BLOCK_SITES": 400,
+    "arealis.plans.traffic.reports.MAX_BROADCAST_VIEW_BYTES": 0,
+    "arealis.sources.census_delivery.MAX_LINES_PER_PART": 600,
+    "arealis.sources.shapefile.BYTES_PER_RANGE": 50_000,
+    "arealis.sources.shapefile.BYTES_PER_SHARD": 100_000,
+}
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -16,6 +29,7 @@ def pytest_addoption(parser):
         default=ROUGH,
         help=f"comma-separated folders under TEST_DATA_DIR to run the jobs on; '{ROUGH}' is a damaged copy of sf0.01",
     )
+    parser.addoption("--as-if-large", action="store_true", help="make the jobs take the paths meant for large tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -24,7 +38,21 @@ def pytest_generate_tests(metafunc):
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def scale_settings(request):
+    with pytest.MonkeyPatch.context() as patch:
+        if request.config.getoption("as_if_large"):
+            for name, bound in TINY_BOUNDS.items():
+                patch.setattr(name, bound)
+            yield {
+                "spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+            }
+        else:
+            yield {}
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory, scale_settings):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
@@ -35,7 +63,7 @@ def spark(tmp_path_factory):
         # Far from UTC, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*]", settings | scale_settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -70,6 +70,20 @@ def test_report_takes_dates_dimensions_and_a_filter(small):
     assert_same_rows(found.toArrow(), small.sql(query))
 
 
+def test_a_list_of_views_too_long_to_broadcast_changes_nothing(small, monkeypatch):
+    monkeypatch.setattr(reports, "MAX_BROADCAST_VIEW_BYTES", 0)
+    for job in ("traffic_report", "traffic_locations"):
+        assert_same_rows(small.run(job).toArrow(), small.expected(job))
+
+
+def test_a_report_for_few_views_pushes_its_filters_down_and_shuffles_once(small, monkeypatch, capsys):
+    monkeypatch.setattr(reports, "MAX_BROADCAST_VIEW_BYTES", 1 << 20)
+    small.run("traffic_report").explain("formatted")
+    plan = capsys.readouterr().out
+    assert "EqualTo(country,United Kingdom)" in plan and "GreaterThanOrEqual(session_date,2021-01-01)" in plan
+    assert "age_bracket" not in plan and plan.count("hashpartitioning") == 1
+
+
 def test_locations_can_come_from_all_views(small):
     query = f"""
         SELECT DISTINCT city, latitude, longitude FROM web_sessions JOIN web_views USING (view_id)
