@@ -29,12 +29,17 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
     return both.groupBy(*rows.columns).agg(F.bool_or("known").alias("known")).where("not known").drop("known")
 
 
-def split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame, list[str]]:
+def split_hot_keys(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], dealt_by: str
+) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepares a many-to-many match, whose cost grows with the product of a key's row counts. Both are read twice.
 
     Adaptive execution sees only bytes, so it would neither split such a key nor leave small partitions unmerged. Here
     both sides of a hot key are dealt into blocks, and each row is repeated for every block of the other side. Returns
     the sides, partitioned alike, and the keys to match them on, under which every pair meets exactly once.
+
+    ``dealt_by`` is a column of both sides that tells a key's rows apart. It must come out the same when a task is run
+    again, which a sum of doubles may not.
     """
     spark, keys = left.sparkSession, list(keys)
     sides = left.selectExpr(*keys, "true as is_left").union(right.selectExpr(*keys, "false"))
@@ -47,7 +52,7 @@ def split_hot_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tu
     def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(hot, keys, "left").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64({', '.join(rows.columns)}), coalesce({own}_blocks, 1)) as {own}_block",
+            f"pmod(xxhash64({dealt_by}), coalesce({own}_blocks, 1)) as {own}_block",
             f"explode(sequence(0, coalesce({other}_blocks, 1) - 1)) as {other}_block",
         )
 

@@ -46,7 +46,7 @@ def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97) -> DataFr
 
     queries = materialise(rows.withColumn("lists", _nearest_lists(centres, depth)))
     queries = queries.selectExpr("key", "vector", "explode(lists) as list")
-    queries, members, block = split_hot_keys(queries, members, ["list"])
+    queries, members, block = split_hot_keys(queries, members, ["list"], "key")
 
     def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
         query, member, gap = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k + 1)

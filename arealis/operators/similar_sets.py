@@ -63,7 +63,8 @@ def _candidates(members: DataFrame, threshold: float) -> DataFrame:
     needed = f"{loose / (1 + loose)!r}D"  # the least overlap, as a share of the two sizes added
     members = members.selectExpr("* except (position)", "size - position + 1 as remaining")
     prefixes = materialise(members.where(f"remaining >= {loose!r}D * size"))
-    larger, smaller, keys = split_hot_keys(prefixes, prefixes.where(f"remaining >= 2 * {needed} * size"), ["rank"])
+    short_prefixes = prefixes.where(f"remaining >= 2 * {needed} * size")
+    larger, smaller, keys = split_hot_keys(prefixes, short_prefixes, ["rank"], "key")
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
     may_match = f"""
         (b.size < a.size or (b.size = a.size and b.key < a.key))

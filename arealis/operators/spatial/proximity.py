@@ -46,18 +46,17 @@ def join_within_radius(points: DataFrame, centres: DataFrame, metres: float) ->
     shared_srid(shared_srid(srid_of(points, "point"), srid_of(centres, "point")), DEGREES)
     attributes = [name for name in points.columns + centres.columns if name != "point"]
     chord = 2 * math.sin(min(metres / EARTH_RADIUS_M, math.pi) / 2)
-    points, centres, keys = split_hot_keys(
-        _in_cubes(points, "p", chord, [0]), _in_cubes(centres, "c", chord, [-1, 0, 1]), ["cube_x", "cube_y", "cube_z"]
-    )
+    points, centres = _in_cubes(points, "p", chord, [0]), _in_cubes(centres, "c", chord, [-1, 0, 1])
+    points, centres, keys = split_hot_keys(points, centres, ["cube_x", "cube_y", "cube_z"], "point")
     near = f"pow(p_x - c_x, 2) + pow(p_y - c_y, 2) + pow(p_z - c_z, 2) <= {chord**2!r}D"
     return points.join(centres, keys).where(near).select(*attributes)
 
 
 def _in_cubes(layer: DataFrame, prefix: str, width: float, steps: list[int]) -> DataFrame:
-    """Replaces ``point`` by its unit vector, and repeats it for the cubes that lie the given steps from its own."""
+    """Adds each point's unit vector, and repeats it for the cubes that lie the given steps from its own."""
     around = ", ".join(f"struct{offset}" for offset in product(steps, repeat=3))
     vectors = layer.where("point is not null").selectExpr(
-        "* except (point)",
+        "*",
         f"cos(radians(point.y)) * cos(radians(point.x)) as {prefix}_x",
         f"cos(radians(point.y)) * sin(radians(point.x)) as {prefix}_y",
         f"sin(radians(point.y)) as {prefix}_z",

@@ -71,9 +71,9 @@ def _finish_in_passes(sites: StoredPoints, frame: Box) -> Iterator[DataFrame]:
         pending, n_pending = narrowed.where("not final").select(pending.columns), measured["n_open"]
         n_blocks = math.ceil(n_pending / MAX_BLOCK_SITES)
 
-    # At most one block is left. Its cells are dealt out again for whatever is done with them next.
+    # At most one block is left. Its cells are dealt out again, by site so that a task run twice deals them alike.
     last, tasks = _narrow_in_blocks(pending.repartition(1), slack), min(n_pending // MIN_TASK_CELLS, cores)
-    yield last.repartition(tasks) if tasks > 1 else last
+    yield last.repartition(tasks, "point") if tasks > 1 else last
 
 
 def _is_final(frame: Box) -> Column:

@@ -5,16 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealis.operators.joins import join_null_safe
 from arealis.plans.census.cells import ColumnMap
 from arealis.plans.census.dictionary import included_variables
-from arealis.plans.census.layouts import catalogue, expected_labels, measure_columns
+from arealis.plans.census.layouts import catalogue, expected_labels, measure_columns, variable_columns
 from arealis.runtime import materialise
 from arealis.sources.census_delivery import Delivery
 
 
-def repeated_cells(cells: DataFrame) -> DataFrame:
-    """Values that one source delivers more than once for an area: ``n`` times, with ``n_values`` different numbers."""
-    groups = cells.groupBy("source", "geo_id", "name")
+def repeated_cells(delivery: Delivery, entries: DataFrame) -> DataFrame:
+    """Values that one source delivers more than once for an area: ``n`` times, with ``n_values`` different numbers.
+
+    Lines are counted first, and only the few that share their area and table with another are split into cells.
+    """
+    columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
+    lines = columns.split(delivery.lines).where("geo_id is not null")
+    if len(set(columns.names.values())) == len(columns.names):  # otherwise one name can repeat across tables
+        keys = ["source", "table_code", "geo_id"]
+        lines = join_null_safe(lines, materialise(lines.groupBy(*keys).count().where("count > 1")), keys, "left_semi")
+    groups = columns.cells(lines).groupBy("source", "geo_id", "name")
     return groups.agg(F.count("*").alias("n"), F.count_distinct("value").alias("n_values")).where("n > 1")
 
 
@@ -22,7 +31,7 @@ def unmatched_labels(delivery: Delivery, entries: DataFrame) -> DataFrame:
     """Per wanted file, the measures that no variable claims and the variables that the file lacks."""
     wanted = catalogue(delivery.files, entries).where("wanted")
     expected = wanted.join(expected_labels(included_variables(entries)), ["source", "table_code"])
-    found = measure_columns(wanted.select(delivery.files.columns)).drop("table_code")
+    found = measure_columns(wanted.select(delivery.files.columns))
     labels = found.join(expected.select("file_id", "clean_label", "entry_id"), ["file_id", "clean_label"], "full")
     labels = materialise(labels.where("position is null or entry_id is null").drop("entry_id"))
 

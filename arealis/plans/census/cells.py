@@ -15,12 +15,12 @@ from arealis.runtime import collect_bounded, once, spread
 
 MAX_COLUMNS = 500_000
 
-_PER_FILE = ["source", "area_position"]
+_PER_FILE = ["source", "table_code", "area_position"]
 
 
 @dataclass(frozen=True)
 class ColumnMap:
-    """The columns to read: ``file_id``, ``source``, ``area_position``, ``position`` and whatever cells should carry.
+    """The columns to read, as ``measure_columns`` lists them, with whatever else their cells should carry.
 
     It grows with the number of files and variables, not of lines. Its size is checked and it is broadcast, so lines
     are never shuffled by file.
@@ -32,11 +32,16 @@ class ColumnMap:
     def of(cls, columns: DataFrame) -> ColumnMap:
         return cls(collect_bounded(columns, MAX_COLUMNS, "census columns"))
 
+    @property
+    def names(self) -> dict[int, str]:
+        """Each variable's name by its slot, if the columns have been matched to variables."""
+        return dict(zip(self.columns["slot"].to_pylist(), self.columns["name"].to_pylist()))
+
     def only(self, attribute: str, values: Collection[str]) -> ColumnMap:
         return ColumnMap(self.columns.filter(pc.is_in(self.columns[attribute], pa.array(values, pa.string()))))
 
     def split(self, lines: DataFrame) -> DataFrame:
-        """Replaces each non-empty ``csv_line`` of a mapped file by its ``source``, ``fields`` and ``geo_id``."""
+        """Replaces each non-empty ``csv_line`` of a mapped file by its ``fields``, ``geo_id`` and file attributes."""
         files = self.columns.group_by(["file_id", *_PER_FILE]).aggregate([])
         lines = spread(lines.where(f"csv_line != '' and {is_one_of('file_id', files['file_id'].to_pylist())}"))
         split = lines.withColumn("fields", once(csv_fields("csv_line"))).drop("csv_line")

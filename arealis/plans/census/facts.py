@@ -59,7 +59,6 @@ def build_facts(
     columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
     columns = columns.only("source", edition.by_small_area + edition.by_output_area)
     parsed = columns if variables is None else columns.only("name", variables)
-    names = dict(zip(parsed.columns["slot"].to_pylist(), parsed.columns["name"].to_pylist()))
 
     # Lines meet their parents before they are split into cells, which keeps that shuffle small.
     is_whole = is_one_of("source", edition.by_small_area)
@@ -73,7 +72,7 @@ def build_facts(
     )
     value = F.when(F.expr("count(*) = 1 or not any(whole)"), strict_sum("value"))
     sums = parsed.cells(lines, "left").groupBy("geo_id", "slot").agg(value.alias("value"))
-    facts = Measures.store_cells(sums, ["geo_id"], names)
+    facts = Measures.store_cells(sums, ["geo_id"], parsed.names)
     return facts if variables is None else facts.select(variables)
 
 

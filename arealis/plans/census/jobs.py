@@ -82,7 +82,8 @@ def census_missing_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def census_duplicate_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Census values that were delivered more than once for an area, and whether the copies disagree."""
-    return audits.repeated_cells(harmonised_cells(spark, input_dir))
+    tables = Tables(spark, input_dir)
+    return audits.repeated_cells(Delivery.from_tables(tables), tables["variable_names"])
 
 
 def dictionary_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:

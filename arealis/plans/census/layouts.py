@@ -77,7 +77,7 @@ def variable_columns(files: DataFrame, variables: DataFrame) -> DataFrame:
     """The measure columns that a named variable claims, with its ``name`` and, as ``slot``, its place in the list."""
     claims = expected_labels(variables).where("name is not null")
     matched = measure_columns(files).join(claims, ["source", "table_code", "clean_label"])
-    return matched.selectExpr("file_id", "area_position", "position", "source", "entry_id as slot", "name")
+    return matched.drop("clean_label").withColumnRenamed("entry_id", "slot")
 
 
 def _by_layout(condition: Callable[[Layout], str]) -> str:

@@ -43,14 +43,16 @@ def area_segmentation(
     *,
     facts: DataFrame | None = None,
     dataset: str = "area_segmentation",
+    n_segments: int = model.N_SEGMENTS,
+    seed: int = model.SEED,
 ) -> DataFrame:
-    """Clusters small areas into twelve segments and saves the assignments.
+    """Clusters small areas into segments, twelve by default, and saves the assignments.
 
     ``facts`` may be any wide fact table, with ``geo_id`` and one column per variable, such as the saved one of 2021.
     """
     tables = Tables(spark, input_dir)
     measures = facts_from(tables) if facts is None else Measures.from_wide(facts, ["geo_id"])
-    segments = model.segment_areas(measures, tables["segment_styles"]).drop("colour")
+    segments = model.segment_areas(measures, tables["segment_styles"], n_segments, seed).drop("colour")
     return DatasetStore(spark, output_dir).save(dataset, segments)
 
 

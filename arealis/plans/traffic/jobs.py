@@ -135,11 +135,17 @@ def city_demographics(
 
 
 def city_demographic_shares(
-    spark: SparkSession, input_dir: str, *, view_id: int | None = None, start: str = START, end: str = END
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    view_id: int | None = None,
+    start: str = START,
+    end: str = END,
+    n_cities: int = demographics.CITIES_PER_VIEW,
 ) -> DataFrame:
     """For the first ten cities of every view, or of one, each age and gender group's share of the city's sessions."""
     sessions = select_sessions(Tables(spark, input_dir)["web_sessions"], start, end, {**IN_COUNTRY, "view_id": view_id})
-    return demographics.city_shares(sessions)
+    return demographics.city_shares(sessions, n_cities)
 
 
 def demographic_raking(spark: SparkSession, input_dir: str) -> DataFrame:
