@@ -12,13 +12,14 @@ from arealis.operators.spatial.box_join import BoxIndex, probe
 
 
 def join_within(points: DataFrame, shapes: BoxIndex, how: str = "left") -> DataFrame:
-    """Gives each distinct row of ``points`` the attributes of every shape that strictly contains its ``point``.
+    """Gives each row of ``points`` the attributes of every shape that strictly contains its ``point``.
 
-    The attributes must identify the shape. A point in a hole or on a border is not contained. A ``left`` join keeps
-    unmatched rows, and reads ``points`` twice to do so; an ``inner`` join drops them.
+    The attributes must identify the shape. A point in a hole or on a border is not contained. An ``inner`` join returns
+    the distinct matches; a ``left`` join keeps every row, repeated and unmatched ones too.
     """
     width = border_width(shared_srid(srid_of(points, "point"), srid_of(shapes.rows, "edges")))
-    edges = probe(points, shapes).selectExpr("*", "explode(other_edges) as e").where(edge_spans("point.x", width))
+    candidates = probe(points.distinct(), shapes)  # a repeated row would count each crossing twice
+    edges = candidates.selectExpr("*", "explode(other_edges) as e").where(edge_spans("point.x", width))
     on_border = ~F.col("e.seam") & (edge_distance("point.x", "point.y") <= width)
     matches = (
         edges.groupBy(*points.columns, *shapes.attributes)

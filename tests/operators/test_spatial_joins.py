@@ -60,6 +60,12 @@ def test_points_on_seams_are_inside_and_points_on_any_ring_are_not(spark, jts, m
     assert Counter(found.select("id", "name").collect()) == Counter(expected)
 
 
+def test_repeated_points_all_match(spark):
+    point = points(spark, "id", [(1, 1)])
+    found = join_within(point.union(point), pieces.index_ground(layer(spark, "name", {"a": [box(0, 0, 2, 2)]})))
+    assert [row.name for row in found.collect()] == ["a", "a"]
+
+
 def test_layers_in_different_coordinate_systems_are_refused(spark):
     on_grid = pieces.index_ground(layer(spark, "name", {"a": [box(0, 0, 1, 1)]}))
     with pytest.raises(CoordinateSystemError):
