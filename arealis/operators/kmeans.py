@@ -35,7 +35,8 @@ def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start:
         first = [row.vector for row in vectors.rows.orderBy(vectors.key).take(1)]
         return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))
     features = vectors.in_fixed_order().select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start).fit(features)
+    # The block solver, which MLlib picks for wide vectors, fails if there are fewer than k distinct ones.
+    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start, solver="row").fit(features)
     return np.array(model.clusterCenters())
 
 

@@ -48,8 +48,9 @@ class Measures:
     @classmethod
     def from_wide(cls, table: DataFrame, keys: Sequence[str]) -> Measures:
         """Takes every column other than the keys as a variable."""
-        names = tuple(name for name in table.columns if name not in keys)
-        return cls(table.select(*keys, _array([f"`{name}`" for name in names]).alias("values")), names)
+        columns = [column for column in table.columns if column not in keys]
+        names = tuple({f"{key}_": key for key in keys}.get(column, column) for column in columns)
+        return cls(table.select(*keys, _array([f"`{column}`" for column in columns]).alias("values")), names)
 
     @property
     def keys(self) -> list[str]:
@@ -74,8 +75,10 @@ class Measures:
         return Measures(others.rows.withColumn("values", rates), others.names)
 
     def wide(self) -> DataFrame:
-        """One column per variable."""
-        return self.rows.selectExpr(*self.keys, *(f"{self._element(name)} as `{name}`" for name in self.names))
+        """One column per variable. One that is named like a key gets a trailing underscore."""
+        keys = self.keys
+        columns = [f"{self._element(name)} as `{name}{'_' if name in keys else ''}`" for name in self.names]
+        return self.rows.selectExpr(*keys, *columns)
 
     def long(self) -> DataFrame:
         """One row per key and variable, as ``name`` and ``value``."""

@@ -20,7 +20,7 @@ def repeated_cells(delivery: Delivery, entries: DataFrame) -> DataFrame:
     """
     columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
     lines = columns.split(delivery.lines).where("geo_id is not null")
-    if len(set(columns.names.values())) == len(columns.names):  # otherwise one name can repeat across tables
+    if len(columns.columns["entry_id"].unique()) == len(columns.names):  # else a name repeats without its line
         keys = ["source", "table_code", "geo_id"]
         lines = join_null_safe(lines, materialise(lines.groupBy(*keys).count().where("count > 1")), keys, "left_semi")
     groups = columns.cells(lines).groupBy("source", "geo_id", "name")

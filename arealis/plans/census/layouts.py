@@ -74,10 +74,10 @@ def expected_labels(variables: DataFrame) -> DataFrame:
 
 
 def variable_columns(files: DataFrame, variables: DataFrame) -> DataFrame:
-    """The measure columns that a named variable claims, with its ``name`` and, as ``slot``, its place in the list."""
+    """The measure columns that a named entry claims. The first ``entry_id`` with each ``name`` is its ``slot``."""
     claims = expected_labels(variables).where("name is not null")
-    matched = measure_columns(files).join(claims, ["source", "table_code", "clean_label"])
-    return matched.drop("clean_label").withColumnRenamed("entry_id", "slot")
+    claims = claims.selectExpr("*", "min(entry_id) over (partition by name) as slot")
+    return measure_columns(files).join(claims, ["source", "table_code", "clean_label"]).drop("clean_label")
 
 
 def _by_layout(condition: Callable[[Layout], str]) -> str:

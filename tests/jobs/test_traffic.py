@@ -20,7 +20,7 @@ def test_raking_is_the_limit_of_proportional_fitting(data):
     observed, city_totals = table.drop(columns="unknown"), table.sum(axis=1).to_numpy()
     group_totals = observed.sum().to_numpy() / observed.sum().sum() * city_totals.sum()
     fitted = observed.to_numpy() + 1
-    for _ in range(500):
+    for _ in range(3000):
         fitted *= (city_totals / fitted.sum(axis=1))[:, None]
         fitted *= group_totals / fitted.sum(axis=0)
     found = data.frame("demographic_raking").pivot(index="city", columns="age_gender")

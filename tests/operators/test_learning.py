@@ -40,6 +40,11 @@ def test_fewer_distinct_vectors_give_fewer_clusters(spark, values, expected):
     assert clusters(vectors(spark, np.reshape(values, (-1, 1))), 12) == expected
 
 
+def test_fewer_wide_vectors_than_clusters_each_get_their_own(spark):
+    matrix = np.random.default_rng(16).normal(size=(19, 42))
+    assert clusters(vectors(spark, matrix), 20) == list(range(1, 20))
+
+
 def test_a_cluster_that_ends_up_empty_is_refilled(spark, monkeypatch):
     monkeypatch.setattr(kmeans, "seeded_centres", lambda *_: np.array([[5.5], [100.0], [1000.0]]))
     assert clusters(vectors(spark, [[0], [1], [10], [11], [100]]), 3) == [1, 1, 2, 2, 3]
