@@ -28,7 +28,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     for salt in count():
         links, n_links = materialise_counting(links)
         n_blocks = max(math.ceil(n_links / MAX_BLOCK_LINKS), 1)
-        blocks = links.repartitionByRange(n_blocks, "node", "other")
+        blocks = links.repartitionByRange(n_blocks, "node", "other") if n_blocks > 1 else links.coalesce(1)
         blocks = blocks.selectExpr("*", f"xxhash64(node, {salt}) as node_lot", f"xxhash64(other, {salt}) as other_lot")
         labels = blocks.mapInArrow(_label_block, links.schema).groupBy("node").agg(F.min("other").alias("component"))
         merges.append(materialise(labels))

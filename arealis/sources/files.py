@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import closing
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -56,3 +58,10 @@ class FileSystem:
         self._fs.mkdirs(destination.getParent())
         if not self._fs.rename(self._path(source), destination):
             raise OSError(f"could not rename {source} to {target}")
+
+
+def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a path as Hadoop writes it."""
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -7,7 +7,6 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +14,7 @@ from arealis.functions.crs import DEGREES, GRID, CoordinateSystemError, srid_of,
 from arealis.functions.geometry import GEOM
 from arealis.runtime import collect_bounded
 from arealis.sources import shapefile_format as codec
-from arealis.sources.files import FileSystem
+from arealis.sources.files import FileSystem, arrow_location
 
 BYTES_PER_SHARD = 32 << 20
 BYTES_PER_RANGE = 8 << 20
@@ -51,7 +50,7 @@ def write_shapefiles(layer: DataFrame, folder: str, split_by: str) -> None:
     attributes = [name for name in layer.columns if name not in (split_by, "geom")]
 
     def write_shard(shard: pa.Table) -> pa.Table:
-        store, stem = _locate(f"{root}/{shard['subfolder'][0]}/part-{shard['shard'][0].as_py():05d}")
+        store, stem = arrow_location(f"{root}/{shard['subfolder'][0]}/part-{shard['shard'][0].as_py():05d}")
         store.create_dir(posixpath.dirname(stem))
         shapes, index = codec.encode_shapes(shard["geom"].combine_chunks())
         table = codec.encode_attributes(shard.select(attributes))
@@ -86,7 +85,7 @@ def read_shapefiles(spark: SparkSession, folder: str, schema: str, split_by: str
 
     def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (task for batch in batches for task in batch.to_pylist()):
-            store, stem = _locate(task["stem"])
+            store, stem = arrow_location(task["stem"])
             records = range(task["first"], min(task["first"] + task["step"], task["n_records"]))
             with (
                 store.open_input_file(f"{stem}.shp") as shapes,
@@ -143,10 +142,3 @@ def _common_srid(kinds: list[dict]) -> int:
     if len(srids) > 1:
         raise CoordinateSystemError(f"the shapefiles mix coordinate systems {sorted(srids)}")
     return srids.pop() if srids else GRID
-
-
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Hadoop writes it."""
-    if path.startswith("file:"):
-        return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
