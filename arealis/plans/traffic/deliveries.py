@@ -51,11 +51,33 @@ def monthly_totals(sessions: DataFrame, *extra_keys: str) -> DataFrame:
 
 
 def merge_totals(store: DatasetStore, delivery: str, totals: DataFrame) -> None:
-    """Adds a delivery to the stored totals, rewriting only the months it touches. A replay is skipped."""
-    applied = store.notes(MONTHLY_TOTALS).get("deliveries", [])
-    if delivery not in applied:
-        notes = {"deliveries": [*applied, delivery]}
-        store.merge(MONTHLY_TOTALS, totals, _add_totals, period=F.col("month_start"), notes=notes)
+    """Puts a delivery into the stored totals, rewriting only the months it touches.
+
+    A delivery is known by its name, its number of rows and a checksum. An equal replay is skipped. One that has
+    changed, as a quarter does while it is open, replaces what it contributed before, which each stored row keeps in
+    ``parts``.
+    """
+    applied = store.notes(MONTHLY_TOTALS).get("deliveries", {})
+    # A hash skips null arguments, so their positions are hashed too.
+    row_hash = F.xxhash64(*totals.columns, *map(F.isnull, totals.columns))
+    months = F.sort_array(F.collect_set(F.col("month_start").cast("string"))).alias("months")
+    record = totals.agg(F.count("*").alias("n_rows"), F.bit_xor(row_hash).alias("checksum"), months).first().asDict()
+    if applied.get(delivery) == record:
+        return
+
+    def replace_part(rows: DataFrame) -> DataFrame:
+        parts = rows.select(*_TOTAL_KEYS, F.isnull("n_deliveries").alias("is_new"), F.inline("parts"))
+        return _add_parts(parts.where(F.col("is_new") | (F.col("delivery") != delivery)))
+
+    part = F.struct(F.lit(delivery).alias("delivery"), "sessions", "last_exported_at")
+    store.merge(
+        MONTHLY_TOTALS,
+        totals.withColumns({"parts": F.array(part), "n_deliveries": F.lit(None).cast("int")}),
+        replace_part,
+        period=F.col("month_start"),
+        periods={*record["months"], *applied.get(delivery, record)["months"]},
+        notes={"deliveries": applied | {delivery: record}},
+    )
 
 
 def merge_locations(store: DatasetStore, delivered: date, places: DataFrame) -> None:
@@ -70,9 +92,10 @@ def merge_locations(store: DatasetStore, delivered: date, places: DataFrame) ->
         store.append(LOCATION_LIST, added, notes={"last_id": last_id + n_added})
 
 
-def _add_totals(totals: DataFrame) -> DataFrame:
-    return totals.groupBy(*_TOTAL_KEYS).agg(
+def _add_parts(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*_TOTAL_KEYS).agg(
         F.sum("sessions").alias("sessions"),
-        F.sum("n_deliveries").cast("int").alias("n_deliveries"),
+        F.count("*").cast("int").alias("n_deliveries"),
         F.max("last_exported_at").alias("last_exported_at"),
+        F.sort_array(F.collect_list(F.struct("delivery", "sessions", "last_exported_at"))).alias("parts"),
     )

@@ -26,14 +26,17 @@ def city_breakdown(sessions: DataFrame) -> DataFrame:
     return by_age_and_gender(known, "view_id", "city").withColumnRenamed("sessions", "sessions_demog")
 
 
-def city_shares(sessions: DataFrame, n_cities: int = CITIES_PER_VIEW) -> DataFrame:
-    """Each group's share of all the sessions of a city, for the first cities of each view in alphabetical order.
+def city_shares(sessions: DataFrame, n_cities: int = CITIES_PER_VIEW, by_sessions: bool = False) -> DataFrame:
+    """Each group's share of all the sessions of a city, for each view's first cities by name, or its busiest.
 
     The unknown city takes up one of the places before it is dropped. A city without demographics keeps one row.
     """
     # Spark cuts each task's rows to the first cities before the shuffle, so both windows see only small groups.
-    city_rank = F.dense_rank().over(Window.partitionBy("view_id").orderBy(F.asc_nulls_last("city")))
-    groups = by_age_and_gender(sessions, "view_id", "city").withColumn("city_rank", city_rank)
+    groups, order = by_age_and_gender(sessions, "view_id", "city"), [F.asc_nulls_last("city")]
+    if by_sessions:
+        groups = groups.selectExpr("*", "sum(sessions) over (partition by view_id, city) as city_sessions")
+        order.insert(0, F.desc("city_sessions"))
+    groups = groups.withColumn("city_rank", F.dense_rank().over(Window.partitionBy("view_id").orderBy(*order)))
     groups = in_named_city(groups.where(F.col("city_rank") <= n_cities)).selectExpr(
         "view_id",
         "city",

@@ -91,11 +91,8 @@ def traffic_locations(
     view_name: str | None = locations.DEFAULT_VIEW_NAME,
 ) -> DataFrame:
     """Numbers and saves the distinct located cities in the traffic of the named views, or of all listed views."""
-    tables = Tables(spark, input_dir)
-    sessions = select_sessions(tables["web_sessions"], start, end, {"country": country})
-    places = reports.report(sessions, locations.views_named(tables["web_views"], view_name), PLACE).drop("sessions")
-    found = locations.find_locations(places).select("location_id", *PLACE)
-    return DatasetStore(spark, output_dir).save("traffic_locations", found)
+    found = locations.locations_from(Tables(spark, input_dir), locations.Traffic(start, end, country, view_name))
+    return DatasetStore(spark, output_dir).save("traffic_locations", found.select("location_id", *PLACE))
 
 
 def locations_in_areas(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -115,9 +112,8 @@ def traffic_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each view's monthly sessions by television region, over all dates, for judging regional advertising."""
     tables = Tables(spark, input_dir)
     regions = index_rings(tables["tv_regions"].select("region_id", "geom"))
-    placed = locations.place_in_zones(reports.in_country(tables["web_sessions"]), regions)
-    monthly = placed.withColumn("month_start", month_start("session_date"))
-    return reports.total_sessions(monthly, "view_id", "month_start", "region_id")
+    monthly = reports.in_country(tables["web_sessions"]).withColumn("month_start", month_start("session_date"))
+    return locations.sessions_by_zone(monthly, regions, "view_id", "month_start")
 
 
 def city_demographics(
@@ -142,10 +138,14 @@ def city_demographic_shares(
     start: str = START,
     end: str = END,
     n_cities: int = demographics.CITIES_PER_VIEW,
+    by_sessions: bool = False,
 ) -> DataFrame:
-    """For the first ten cities of every view, or of one, each age and gender group's share of the city's sessions."""
+    """For the first ten cities of every view, or of one, each age and gender group's share of the city's sessions.
+
+    The cities are the first by name or, with ``by_sessions``, the busiest.
+    """
     sessions = select_sessions(Tables(spark, input_dir)["web_sessions"], start, end, {**IN_COUNTRY, "view_id": view_id})
-    return demographics.city_shares(sessions, n_cities)
+    return demographics.city_shares(sessions, n_cities, by_sessions)
 
 
 def demographic_raking(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -174,12 +174,13 @@ def approx_busy_cities(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def traffic_totals_upsert(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merges all exports, quarter by quarter, into stored monthly totals. Quarters merged before are skipped."""
+    """Merges all exports, quarter by quarter, into stored monthly totals. Unchanged quarters are skipped."""
     store = DatasetStore(spark, output_dir)
     totals = deliveries.monthly_totals(deliveries.with_quarter(Tables(spark, input_dir)["web_sessions"]), "quarter")
     for quarter, delivered in deliveries.by_quarter(totals):
         deliveries.merge_totals(store, quarter.isoformat(), delivered)
-    return store.load_alongside(deliveries.MONTHLY_TOTALS, totals.drop("quarter"))
+    columns = totals.drop("quarter")
+    return store.load_alongside(deliveries.MONTHLY_TOTALS, columns).select(columns.columns)
 
 
 def location_ids_merge(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

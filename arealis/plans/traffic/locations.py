@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,10 +27,19 @@ def views_named(views: DataFrame, name: str | None = DEFAULT_VIEW_NAME) -> DataF
     return views if name is None else views.where(F.col("view_name") == name)
 
 
-def default_view_totals(tables: Tables, *extra_keys: str) -> DataFrame:
-    """Sessions per place in the traffic that locations are drawn from, unless a caller chooses other traffic."""
-    sessions = reports.select_sessions(tables["web_sessions"])
-    return reports.report(sessions, views_named(tables["web_views"]), [*PLACE, *extra_keys])
+@dataclass(frozen=True)
+class Traffic:
+    """The traffic that locations are drawn from. Without a ``view_name``, it is that of all listed views."""
+
+    start: str = reports.START
+    end: str = reports.END
+    country: str = reports.COUNTRY
+    view_name: str | None = DEFAULT_VIEW_NAME
+
+    def totals(self, tables: Tables, *extra_keys: str) -> DataFrame:
+        """Its sessions per place."""
+        sessions = reports.select_sessions(tables["web_sessions"], self.start, self.end, {"country": self.country})
+        return reports.report(sessions, views_named(tables["web_views"], self.view_name), [*PLACE, *extra_keys])
 
 
 def number_places(places: DataFrame) -> DataFrame:
@@ -40,9 +51,9 @@ def find_locations(places: DataFrame) -> DataFrame:
     return _with_both_forms(number_places(reports.located_places(places)))
 
 
-def locations_from(tables: Tables) -> DataFrame:
-    """The locations of the default views, with their ``sessions``."""
-    return find_locations(default_view_totals(tables))
+def locations_from(tables: Tables, traffic: Traffic = Traffic()) -> DataFrame:
+    """The locations of the traffic, with their ``sessions``."""
+    return find_locations(traffic.totals(tables))
 
 
 def location_points(locations: DataFrame) -> DataFrame:
@@ -70,16 +81,18 @@ def with_location_ids(places: DataFrame, locations: DataFrame) -> DataFrame:
     return join_null_safe(places, ids, PLACE).drop(*PLACE)
 
 
-def place_in_zones(sessions: DataFrame, zones: BoxIndex) -> DataFrame:
-    """Repeats each row for every zone that contains its coordinates; it has null attributes if none does.
+def sessions_by_zone(sessions: DataFrame, zones: BoxIndex, *keys: str) -> DataFrame:
+    """Totals sessions by the keys and by each zone that contains their coordinates, or else under a null zone.
 
-    Only the distinct coordinate texts are parsed and tested, and the small result is joined back.
+    Only the distinct coordinate texts are parsed and tested. Rows are totalled before they meet the result, so that
+    the raw rows of a dominant coordinate are never shuffled.
     """
     spellings = reports.located_places(sessions.select(*_AS_TEXT).distinct())
     points = points_layer(_with_both_forms(spellings), "longitude", "latitude", DEGREES)
     placed = join_within(points, zones, "inner")
     placed = placed.select(*(F.col(text).alias(name) for name, text in _AS_TEXT.items()), *zones.attributes)
-    return sessions.join(materialise(placed), list(_AS_TEXT), "left")
+    totals = reports.total_sessions(sessions, *keys, *_AS_TEXT).join(materialise(placed), list(_AS_TEXT), "left")
+    return reports.total_sessions(totals, *keys, *zones.attributes)
 
 
 def _with_both_forms(places: DataFrame) -> DataFrame:

@@ -104,6 +104,11 @@ def ranked_places(report_rows: DataFrame) -> DataFrame:
 def choose_panel(report_rows: DataFrame, views: DataFrame, min_rows: int = MIN_PANEL_ROWS) -> DataFrame:
     """Each website's busiest view, if that view reports enough places. A runner-up is never promoted."""
     sizes = report_rows.groupBy("view_id").agg(F.sum("sessions").alias("sessions"), F.count("*").alias("n_rows"))
+    return busiest_views(sizes, views, min_rows)
+
+
+def busiest_views(sizes: DataFrame, views: DataFrame, min_rows: int) -> DataFrame:
+    """The same choice from each view's total ``sessions`` and ``n_rows``."""
     candidates = views.select("view_id", "website_url").join(sizes, "view_id", "left").fillna(0, ["sessions", "n_rows"])
     busiest = first_per_group(candidates, ["website_url"], [-F.col("sessions"), "view_id"])
     return busiest.where(F.col("n_rows") >= min_rows)

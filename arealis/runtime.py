@@ -44,8 +44,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="arealis-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -102,6 +101,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(tasks) if tasks > 1 and size < cores * SPLIT_BYTES else scan
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy for its bytes, which adaptive execution would merge into too few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Runs independent steps at the same time, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -3,12 +3,23 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from contextlib import closing
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
+class Summary(NamedTuple):
+    """Of a file, or of a folder with all that is in it."""
+
+    n_files: int
+    n_bytes: int
+    modified: int
+
+
 class FileSystem:
     """The file system that holds ``location``."""
 
@@ -30,6 +41,23 @@ class FileSystem:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
+    def walk(self, folder: str) -> Iterator[str]:
+        """The URI of every file under a folder, as Spark reports it. Unlike Spark's own listing, this hides no name."""
+        pending = [self._path(folder)]
+        while pending:
+            for status in self._fs.listStatus(pending.pop()):
+                if status.isDirectory():
+                    pending.append(status.getPath())
+                else:
+                    yield self._path(status.getPath().toString()).toUri().toString()
+
+    def is_folder(self, path: str) -> bool:
+        return self._fs.getFileStatus(self._path(path)).isDirectory()
+
+    def summary(self, path: str) -> Summary:
+        content, status = self._fs.getContentSummary(self._path(path)), self._fs.getFileStatus(self._path(path))
+        return Summary(content.getFileCount(), content.getLength(), status.getModificationTime())
+
     def first_line(self, path: str) -> str:
         io = self._jvm.java.io
         with closing(io.BufferedReader(io.InputStreamReader(self._fs.open(self._path(path)), "UTF-8"))) as reader:
@@ -50,6 +78,9 @@ class FileSystem:
         self.make_folder(folder)
         self._fs.deleteOnExit(self._path(folder))
 
+    def remove(self, path: str) -> None:
+        self._fs.delete(self._path(path), True)
+
     def rename(self, source: str, target: str) -> None:
         """Moves a file or folder to a path that does not exist yet."""
         if self.exists(target):
@@ -64,4 +95,4 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a path as Hadoop writes it."""
     if path.startswith("file:"):
         return fs.LocalFileSystem(), path.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe=":/@"))

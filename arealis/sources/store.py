@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Iterable
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,9 +24,9 @@ class DatasetStore:
     """A folder of named Parquet datasets.
 
     Every write goes to a new subfolder and takes effect when a small version file that lists it appears. A write
-    that stops half way is therefore never seen, and readers of the previous version are never disturbed. Nothing is
-    ever deleted. A version file also holds *notes*, such as the deliveries applied so far, which so change together
-    with the data.
+    that stops half way is therefore never seen, and readers of the previous version are never disturbed. No write
+    deletes anything. A version file also holds *notes*, such as the deliveries applied so far, which so change
+    together with the data.
 
     A growing dataset can be split by *period*, a non-null date, so that an update rewrites only the periods it
     touches. There must be one writer per dataset at a time.
@@ -37,6 +38,8 @@ class DatasetStore:
         self.spark = spark
         self.root = str(root).rstrip("/") if root else scratch_path(spark, "datasets")
         self._files = FileSystem(spark, self.root)
+        self._numbers: dict[str, int] = {}
+        self._written: dict[str, set[str]] = defaultdict(set)
 
     def exists(self, name: str) -> bool:
         return self._latest_number(name) > 0
@@ -69,22 +72,53 @@ class DatasetStore:
         combine: Callable[[DataFrame], DataFrame],
         *,
         period: Column | None = None,
+        periods: Collection[str] | None = None,
         notes: dict | None = None,
     ) -> None:
-        """Replaces the periods that the changes touch by ``combine`` of their stored rows and the changes."""
-        merged = combine(changes.unionByName(self.load_alongside(name, changes, period)))
-        folders = self._version(name).get("folders", {}) | self._write(name, merged, period)
-        self._commit(name, merged, folders, notes)
+        """Replaces ``periods``, by default those changed, by ``combine`` of their stored rows and the changes."""
+        version, kept = self._version(name), {}
+        if version:
+            periods = _periods_of(changes, period) if periods is None else periods
+            changes = changes.unionByName(self._read(name, version, periods))
+            kept = {key: folders for key, folders in version["folders"].items() if key not in periods}
+        merged = combine(changes)
+        self._commit(name, merged, kept | self._write(name, merged, period), notes)
+
+    def accumulate(
+        self, name: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], *, notes: dict | None = None
+    ) -> None:
+        """Adds partial totals, which readers ``combine``, to a dataset that is too large to rewrite for each change.
+
+        A folder is compacted with all later ones once they outweigh it. The number of folders, and the number of times
+        that a row is rewritten, so grow only with the logarithm of the dataset's size.
+        """
+        version = self._version(name)
+        folders = version.get("folders", {}).get("", [])
+        sizes = [self._files.summary(f"{self.root}/{name}/{folder}").n_bytes for folder in folders]
+        n_kept = next((i for i, size in enumerate(sizes) if size < sum(sizes[i + 1 :])), len(sizes))
+        if compacted := folders[n_kept:]:
+            changes = changes.unionByName(self._read(name, version | {"folders": {"": compacted}}, None))
+        merged = combine(changes)
+        self._commit(name, merged, {"": folders[:n_kept] + self._write(name, merged, None)[""]}, notes)
 
     def load_alongside(self, name: str, rows: DataFrame, period: Column | None = None) -> DataFrame:
         """The stored rows in the periods that ``rows`` fall in; none if the dataset does not exist yet."""
-        version = self._version(name)
-        if not version:
+        if not (version := self._version(name)):
             return rows.limit(0)
-        if period is None:
-            return self._read(name, version, None)
-        touched = collect_bounded(rows.select(period).distinct(), MAX_PERIODS_PER_WRITE, "periods in one update")
-        return self._read(name, version, map(str, touched.column(0).to_pylist()))
+        return self._read(name, version, None if period is None else _periods_of(rows, period))
+
+    def expire(self, name: str, keep: int = 2) -> list[str]:
+        """Removes the folders that this store object wrote and that none of the newest ``keep`` versions uses.
+
+        Unused folders of earlier runs are left alone. Their paths are returned, for whoever manages the storage.
+        """
+        latest, parent = self._latest_number(name), f"{self.root}/{name}"
+        versions = [self._version(name, number) for number in range(latest, max(latest - max(keep, 1), 0), -1)]
+        used = {path.partition("/")[0] for version in versions for own in version["folders"].values() for path in own}
+        for folder in self._written[name] - used:
+            self._files.remove(f"{parent}/{folder}")
+        self._written[name] &= used
+        return [f"{parent}/{own}" for own in self._files.names(parent) if own.startswith("data-") and own not in used]
 
     def export_csv(self, name: str, rows: DataFrame) -> str:
         """Exports rows with a header, writing null as NA, to the next numbered folder under ``exports/name``."""
@@ -101,6 +135,7 @@ class DatasetStore:
     def _write(self, name: str, rows: DataFrame, period: Column | None) -> dict[str, list[str]]:
         folder = f"data-{uuid.uuid4().hex}"
         path = f"{self.root}/{name}/{folder}"
+        self._written[name].add(folder)
         if period is None:
             rows.write.parquet(path)
             return {"": [folder]}
@@ -122,13 +157,26 @@ class DatasetStore:
         self._files.rename(draft, self._version_path(name, self._latest_number(name) + 1))
         return version
 
-    def _version(self, name: str) -> dict:
-        number = self._latest_number(name)
+    def _version(self, name: str, number: int | None = None) -> dict:
+        number = number or self._latest_number(name)
         return json.loads(self._files.first_line(self._version_path(name, number))) if number else {}
 
     def _latest_number(self, name: str) -> int:
-        entries = self._files.names(f"{self.root}/{name}/versions")
-        return max((int(entry.removesuffix(".json")) for entry in entries if entry.endswith(".json")), default=0)
+        """The versions are listed once. After that it is enough to look for the next number."""
+        if (number := self._numbers.get(name)) is None:
+            entries = self._files.names(f"{self.root}/{name}/versions")
+            number = max((int(entry.removesuffix(".json")) for entry in entries if entry.endswith(".json")), default=0)
+        while self._files.exists(self._version_path(name, number + 1)):
+            number += 1
+        self._numbers[name] = number
+        return number
 
     def _version_path(self, name: str, number: int) -> str:
         return f"{self.root}/{name}/versions/{number:06d}.json"
+
+
+def _periods_of(rows: DataFrame, period: Column | None) -> list[str]:
+    if period is None:
+        return [""]
+    touched = collect_bounded(rows.select(period).distinct(), MAX_PERIODS_PER_WRITE, "periods in one update")
+    return [str(day) for day in touched.column(0).to_pylist()]

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from arealis.runtime import no_rows
 from arealis.sources.files import FileSystem
@@ -31,12 +32,21 @@ class ExportStream:
     def open(
         cls, tables: Tables, store: DatasetStore, name: str, columns: Sequence[str], exports_dir: str | None = None
     ) -> ExportStream:
-        """Streams the Parquet files that arrive in ``exports_dir``, or else replays the ``web_sessions`` table."""
-        spark = tables.spark
+        """Streams the Parquet files that arrive in ``exports_dir``, or else those of the ``web_sessions`` table.
+
+        A folder is read in place, however many files it holds. A single file cannot be followed, so its rows are
+        replayed from copies. Saved progress belongs to one source, and is refused for any other.
+        """
+        spark, home = tables.spark, f"{store.root}/streams/{name}"
         declared = no_rows(spark, SCHEMAS["web_sessions"]).select(*columns).schema
-        folder = exports_dir or _replay_folder(tables, f"{store.root}/streams/{name}/replay", columns)
-        n_files = len(spark.read.schema(declared).parquet(folder).inputFiles())
-        files_per_batch = min(max(math.ceil(n_files / REPLAY_BATCHES), 1), MAX_FILES_PER_BATCH)
+        folder = source = exports_dir or tables.path("web_sessions")
+        _claim_source(spark, home, source)
+        if FileSystem(spark, home).exists(f"{home}/replay") or not FileSystem(spark, source).is_folder(source):
+            folder = f"{home}/replay"
+            _copy_new_rows(spark, source, folder, declared)
+            folder += "/*"
+        n_files = FileSystem(spark, folder).summary(folder.removesuffix("/*")).n_files
+        files_per_batch = min(max(n_files // REPLAY_BATCHES, 1), MAX_FILES_PER_BATCH)
         reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
         return cls(store, name, reader.parquet(folder))
 
@@ -58,7 +68,7 @@ class ExportStream:
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch. Each write does nothing if its dataset has seen the batch already."""
+    """One micro-batch. A write does nothing if its dataset has seen the batch, and expires what the run superseded."""
 
     store: DatasetStore
     rows: DataFrame
@@ -76,16 +86,35 @@ class Batch:
     ) -> None:
         if self.is_new_to(dataset):
             self.store.merge(dataset, changes, combine, period=period, notes=self.notes)
+            self.store.expire(dataset)
 
-
-def _replay_folder(tables: Tables, folder: str, columns: Sequence[str]) -> str:
-    """A folder of several files with the table's rows: the table itself if it is one, or else a copy made once."""
-    sessions, file_system = tables["web_sessions"].select(*columns), FileSystem(tables.spark, folder)
-    if len(sessions.inputFiles()) >= REPLAY_BATCHES:
-        return tables.path("web_sessions")
-    if not file_system.exists(folder):
-        draft, batch_rows = f"{folder}-{uuid.uuid4().hex}", sessions.count() / REPLAY_BATCHES
-        batch_files = min(batch_rows // MIN_FILE_ROWS + 1, tables.spark.sparkContext.defaultParallelism)
-        sessions.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(draft)
-        file_system.rename(draft, folder)
-    return folder
+    def accumulate(self, dataset: str, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        if self.is_new_to(dataset):
+            self.store.accumulate(dataset, changes, combine, notes=self.notes)
+            self.store.expire(dataset)
+
+
+def _claim_source(spark: SparkSession, home: str, source: str) -> None:
+    files, source = FileSystem(spark, home), FileSystem(spark, source).absolute(source)
+    if not files.exists(f"{home}/source"):
+        files.create(draft := f"{home}/source-{uuid.uuid4().hex}", source)
+        files.rename(draft, f"{home}/source")
+    if (claimed := files.first_line(f"{home}/source")) != source:
+        raise ValueError(f"the progress in {home} is that of {claimed}, not of {source}")
+
+
+def _copy_new_rows(spark: SparkSession, source: str, folder: str, schema: StructType) -> None:
+    """Adds the rows that the copies lack as a subfolder of several files, named for the state of the source."""
+    files, state = FileSystem(spark, folder), "-".join(map(str, FileSystem(spark, source).summary(source)))
+    if files.exists(target := f"{folder}/{state}"):
+        return
+    rows = spark.read.schema(schema).parquet(source)
+    if files.names(folder):
+        copied = spark.read.schema(schema).parquet(f"{folder}/*")
+        if not copied.exceptAll(rows).isEmpty():
+            raise ValueError(f"{source} has lost rows that were streamed already; a stream's source may only grow")
+        rows = rows.exceptAll(copied)
+    draft, batch_rows = f"{folder}-{uuid.uuid4().hex}", rows.count() / REPLAY_BATCHES
+    batch_files = min(batch_rows // MIN_FILE_ROWS + 1, spark.sparkContext.defaultParallelism)
+    rows.write.option("maxRecordsPerFile", math.ceil(batch_rows / batch_files)).parquet(draft)
+    files.rename(draft, target)

@@ -1,7 +1,7 @@
 """Entry points for the streams.
 
 Each applies the exports that have arrived since it last ran with the same ``output_dir``, and returns its saved table.
-Exports are the Parquet files in ``exports_dir``; without one, the ``web_sessions`` table is replayed.
+Exports are the Parquet files in ``exports_dir``; without one, those of the ``web_sessions`` table.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from arealis.operators.spatial.layers import to_degrees
 from arealis.operators.spatial.pieces import index_rings
 from arealis.plans.boundaries.layers import layer_named
 from arealis.plans.traffic import reports
-from arealis.plans.traffic.locations import place_in_zones
+from arealis.plans.traffic.locations import sessions_by_zone
 from arealis.plans.traffic.reports import MIN_PANEL_ROWS, PLACE, in_country, total_sessions
-from arealis.runtime import spread
+from arealis.runtime import materialise, spread
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 from arealis.streaming.exports import Batch, ExportStream
@@ -53,8 +53,8 @@ def stream_district_sessions(
     districts = index_rings(to_degrees(spread(districts)))
 
     def apply(batch: Batch) -> None:
-        placed = place_in_zones(in_country(batch.rows), districts)
-        rows = placed.select("ladcd", month_start("session_date").alias("month_start"), "sessions")
+        monthly = in_country(batch.rows).withColumn("month_start", month_start("session_date"))
+        rows = sessions_by_zone(monthly, districts, "month_start")
         batch.merge(name, rows, lambda merged: total_sessions(merged, "ladcd", "month_start"))
 
     columns = ["session_date", "country", "latitude", "longitude", "sessions"]
@@ -116,15 +116,28 @@ def stream_traffic_benchmark(
 ) -> DataFrame:
     """The traffic benchmark, refreshed after each batch from the saved totals of all views.
 
-    The panel is chosen anew each time, so a view joins it with all its past traffic and leaves it without a trace.
+    The panel is chosen anew each time, so a view joins it with all its past traffic and leaves it without a trace. A
+    batch writes only its own totals. Those per view are kept apart from those per place, and settle which few views
+    can be in the panel; only their places are added up.
     """
     name, tables, store = "current_traffic_benchmark", Tables(spark, input_dir), DatasetStore(spark, output_dir)
-    totals = "current_view_reports"
+
+    def add_sizes(sizes: DataFrame) -> DataFrame:
+        return sizes.groupBy("view_id").agg(*(F.sum(n).alias(n) for n in ("sessions", "n_rows")))
+
+    def add_places(rows: DataFrame) -> DataFrame:
+        return total_sessions(rows, "view_id", *PLACE)
 
     def apply(batch: Batch) -> None:
         rows = reports.select_sessions(batch.rows).select("view_id", *PLACE, "sessions")
-        batch.merge(totals, rows, lambda merged: total_sessions(merged, "view_id", *PLACE))
-        store.save(name, reports.benchmark(store.load(totals), tables["web_views"], min_rows))
+        batch.accumulate("view_place_totals", rows, add_places)
+        batch.accumulate("view_totals", rows.selectExpr("view_id", "sessions", "1L as n_rows"), add_sizes)
+        # A view has no more places than exported rows, so this leaves out no member of the panel.
+        leaders = reports.busiest_views(add_sizes(store.load("view_totals")), tables["web_views"], min_rows)
+        leaders = materialise(leaders.select("view_id", "website_url"))
+        report = reports.report(store.load("view_place_totals"), leaders)
+        store.save(name, reports.benchmark(report, leaders, min_rows))
+        store.expire(name)
 
     columns = ["view_id", "session_date", "country", *PLACE, "sessions"]
     ExportStream.open(tables, store, name, columns, exports_dir).run(apply)

@@ -1,11 +1,16 @@
 """Jobs that keep state are stopped at awkward moments and started again."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from arealis.catalog import JOBS
+from arealis.plans.statements import statement
 from arealis.sources.store import DatasetStore
 from tests.support.datasets import Dataset, assert_same_rows, copy_tables
 
@@ -40,6 +45,12 @@ def expected_summary(data):
     }
 
 
+def expected_from(sessions, job):
+    database = duckdb.connect()
+    database.register("web_sessions", sessions)
+    return database.sql(statement(job)).to_arrow_table()
+
+
 def summary(rows):
     return {row.dataset: (row.status, row.n) for row in rows.collect()}
 
@@ -82,6 +93,19 @@ def test_totals_resume_after_a_stop_and_skip_replays(small, tmp_path, monkeypatc
         assert_same_rows(upsert().toArrow(), small.expected("traffic_totals_upsert"))
 
 
+def test_totals_take_in_the_rest_of_an_open_quarter(small, tmp_path):
+    def upsert(sessions):
+        pq.write_table(sessions, tmp_path / "web_sessions.parquet")
+        totals = JOBS["traffic_totals_upsert"](small.spark, str(tmp_path), str(tmp_path / "output"))
+        assert_same_rows(totals.toArrow(), expected_from(sessions, "traffic_totals_upsert"))
+        return set(totals.inputFiles())
+
+    sessions = pq.read_table(small.folder / "web_sessions.parquet").sort_by("exported_at").slice(0, 1200)
+    upsert(sessions.slice(0, 700))
+    assert upsert(sessions) == upsert(sessions)
+    upsert(sessions.slice(0, 500))
+
+
 def test_location_ids_continue_from_the_saved_list(small, tmp_path, monkeypatch):
     def merge():
         return small.run("location_ids_merge", tmp_path)
@@ -130,3 +154,41 @@ def test_exports_that_arrive_again_later_are_landed_once(small, tmp_path):
     assert land().num_rows > 0
     pq.write_table(sessions, exports / "everything.parquet")
     assert_same_rows(land(), small.expected("stream_distinct_sessions"))
+
+
+def test_streams_follow_a_table_that_grows_from_one_file_to_four(small, tmp_path):
+    sessions, growing = pq.read_table(small.folder / "web_sessions.parquet"), tmp_path / "growing"
+    (growing / "web_sessions.parquet").mkdir(parents=True)
+    for name in ("web_views.parquet", "area_boundaries.parquet"):
+        (growing / name).symlink_to(small.folder / name)
+
+    def stream(job):
+        options = {"min_rows": 50} if job == "stream_traffic_benchmark" else {}
+        return JOBS[job](small.spark, str(growing), str(tmp_path / "output"), **options).toArrow()
+
+    jobs = [job for job in JOBS if job.startswith("stream_")]
+    for number in range(4):
+        pq.write_table(sessions.slice(2000 * number, 2000), growing / "web_sessions.parquet" / f"{number}.parquet")
+        so_far = copy_tables(small.folder, tmp_path, web_sessions=lambda table: table.slice(0, 2000 * (number + 1)))
+        batch = Dataset(small.spark, small.jts, so_far)
+        with ThreadPoolExecutor() as pool:
+            streamed = dict(zip(jobs, pool.map(stream, jobs)))
+        typical = batch.run("traffic_benchmark", min_rows=50).toArrow()
+        assert typical.num_rows
+        for job, rows in streamed.items():
+            assert_same_rows(rows, typical if job == "stream_traffic_benchmark" else batch.expected(job))
+
+
+def test_a_stream_of_one_file_takes_in_its_new_rows_and_refuses_other_changes(small, tmp_path):
+    def stream(sessions, **options):
+        pq.write_table(sessions, tmp_path / "web_sessions.parquet")
+        totals = JOBS["stream_weekly_city_sessions"](small.spark, str(tmp_path), str(tmp_path / "output"), **options)
+        assert_same_rows(totals.toArrow(), expected_from(sessions, "stream_weekly_city_sessions"))
+
+    sessions = pq.read_table(small.folder / "web_sessions.parquet")
+    stream(sessions.slice(0, 3000))
+    stream(pa.concat_tables([sessions, sessions.slice(0, 10)]))
+    with pytest.raises(ValueError, match="may only grow"):
+        stream(sessions)
+    with pytest.raises(ValueError, match="progress"):
+        stream(sessions, exports_dir=str(small.folder))

@@ -52,6 +52,22 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, store):
     assert dict(store.load("totals").collect()) == {JANUARY: 1, FEBRUARY: 7}
 
 
+def test_small_changes_to_a_large_total_rewrite_little_and_expire(spark, store, tmp_path):
+    def add(writer, n_keys):
+        rows = spark.range(0, n_keys, 1, 1).selectExpr("id", "1L as n")
+        writer.accumulate("totals", rows, lambda both: both.groupBy("id").agg(F.sum("n").alias("n")))
+        return set(writer.load("totals").inputFiles())
+
+    large = add(store, 50_000)
+    add(store, 1)
+    later_run = DatasetStore(spark, tmp_path)
+    assert all(large < add(later_run, 1) for _ in range(8))
+    assert later_run.load("totals").count() <= 50_000 + 5
+    [left_alone] = later_run.expire("totals", keep=1)
+    assert Path(left_alone).exists() and len(list(tmp_path.glob("totals/data-*"))) <= 7
+    assert store.load("totals").selectExpr("sum(n)").first()[0] == 50_000 + 9
+
+
 def test_exports_have_a_header_and_write_null_as_na(spark, store):
     rows = spark.createDataFrame([("E01", 'Isles, "West"', None)], "id string, name string, macro string").coalesce(1)
     folders = [store.export_csv("lookup", rows) for _ in range(2)]
