@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from arealis.functions.aggregates import strict_sum
-from arealis.functions.text import literal
-from arealis.runtime import materialise_counting, once
+from arealis.functions.text import is_one_of, literal
+from arealis.runtime import materialise_measuring, once
 
 
 @dataclass(frozen=True)
@@ -18,11 +18,12 @@ class Measures:
     """Key columns plus ``values``, an array that holds the variables in the order of ``names``.
 
     In this form a row crosses a join once rather than once per variable, and the plan stays the same size however
-    many variables there are.
+    many variables there are. ``known_complete`` says that no value was seen to be null when the rows were stored.
     """
 
     rows: DataFrame
     names: tuple[str, ...]
+    known_complete: bool = False
 
     @classmethod
     def from_cells(cls, cells: DataFrame, keys: Sequence[str], names: Sequence[str]) -> Measures:
@@ -37,13 +38,13 @@ class Measures:
         gathered = cells.observe(seen, F.collect_set("slot").alias("slots")).groupBy(*keys)
         cell = "if(slot is null, null, struct(slot, value))"
         gathered = gathered.agg(F.expr(f"sort_array(collect_list({cell})) as cells"))
-        stored, n_rows = materialise_counting(gathered)
-        slots = sorted(seen.get["slots"]) if n_rows else []
+        stored, measured = materialise_measuring(gathered, fewest=F.min(F.size(F.array_compact("cells.value"))))
+        slots = [] if measured["fewest"] is None else sorted(seen.get["slots"])
         listed = f"cast(array({', '.join(map(literal, slots))}) as array<bigint>)"
         gaps = f"transform(array_except({listed}, cells.slot), s -> named_struct('slot', s, 'value', double(null)))"
         values = F.expr(f"if(size(cells) = {len(slots)}, cells, sort_array(cells || {gaps})).value")
         rows = stored.select(*keys, once(values).alias("values"))
-        return cls(rows, tuple(names[slot] for slot in slots))
+        return cls(rows, tuple(names[slot] for slot in slots), measured["fewest"] in (None, len(slots)))
 
     @classmethod
     def from_wide(cls, table: DataFrame, keys: Sequence[str]) -> Measures:
@@ -67,11 +68,15 @@ class Measures:
         """The rows in which no variable is null."""
         return Measures(self.rows.where("forall(`values`, v -> v is not null)"), self.names)
 
-    def per(self, denominator: str) -> Measures:
-        """The other variables divided by one of them, null where it is 0. It becomes the key ``denominator``."""
+    def per(self, denominator: str, exempt: Collection[str] = ()) -> Measures:
+        """The other variables divided by one of them, null where it is 0. It becomes the key ``denominator``.
+
+        The ``exempt`` variables, such as densities, are rates already and stay as they are.
+        """
         rows = self.rows.withColumn("denominator", self.value(denominator))
         others = Measures(rows, self.names).select([name for name in self.names if name != denominator])
-        rates = F.expr("transform(`values`, v -> try_divide(v, denominator))")
+        is_exempt = is_one_of("i", [slot for slot, name in enumerate(others.names) if name in exempt])
+        rates = F.expr(f"transform(`values`, (v, i) -> if({is_exempt}, v, try_divide(v, denominator)))")
         return Measures(others.rows.withColumn("values", rates), others.names)
 
     def wide(self) -> DataFrame:

@@ -15,7 +15,7 @@ from arealis.runtime import collect_bounded, once, spread
 
 MAX_COLUMNS = 500_000
 
-_PER_FILE = ["source", "table_code", "area_position"]
+_PER_FILE = ["source", "table_code", "area_position", "breakdown_position"]
 
 
 @dataclass(frozen=True)
@@ -61,5 +61,11 @@ class ColumnMap:
         return self.cells(self.split(lines))
 
 
+def in_breakdown(split_lines: DataFrame, wanted: str) -> DataFrame:
+    """The lines whose rural or urban field has the wanted text, and all lines of files without that field."""
+    lines = _with_field(split_lines, "breakdown_position", "breakdown")
+    return lines.where(F.isnull("breakdown_position") | (F.col("breakdown") == wanted)).drop("breakdown")
+
+
 def _with_field(rows: DataFrame, position: str, name: str) -> DataFrame:
     return rows.withColumn(name, unquote(f"get(fields, {position} - 1)")).withColumn(name, clean_cell(name))

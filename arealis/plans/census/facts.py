@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from arealis.functions.aggregates import strict_sum
 from arealis.functions.text import is_one_of
 from arealis.operators.measures import Measures
-from arealis.plans.census.cells import ColumnMap
+from arealis.plans.census.cells import ColumnMap, in_breakdown
 from arealis.plans.census.dictionary import RESIDENTS, included_variables
-from arealis.plans.census.layouts import variable_columns
+from arealis.plans.census.layouts import catalogue, variable_columns
 from arealis.plans.postcodes.directory import clean_directory, parent_links
 from arealis.sources.census_delivery import Delivery
 from arealis.sources.store import DatasetStore
@@ -31,6 +31,10 @@ class Edition:
     by_small_area: tuple[str, ...]
     by_output_area: tuple[str, ...]
 
+    @property
+    def sources(self) -> tuple[str, ...]:
+        return self.by_small_area + self.by_output_area
+
     @property
     def dataset(self) -> str:
         return f"census_facts_{self.year}"
@@ -47,6 +51,7 @@ def build_facts(
     edition: Edition,
     variables: Sequence[str] | None = None,
     every_area: bool = True,
+    rural_urban: str | None = None,
 ) -> Measures:
     """One stored row per small area (``geo_id``) with every included variable that the edition's files hold.
 
@@ -54,18 +59,17 @@ def build_facts(
     missing, if any of its terms is unreadable, or if it was delivered more than once for the small area itself.
 
     Naming ``variables`` saves parsing the other cells. Their files are still scanned for the areas in them, unless
-    the caller has no need of ``every_area``.
+    the caller has no need of ``every_area``. With ``rural_urban``, such as ``Total``, the other breakdowns are skipped.
     """
     columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
-    columns = columns.only("source", edition.by_small_area + edition.by_output_area)
+    columns = columns.only("source", edition.sources)
     parsed = columns if variables is None else columns.only("name", variables)
 
     # Lines meet their parents before they are split into cells, which keeps that shuffle small.
     is_whole = is_one_of("source", edition.by_small_area)
+    lines = (columns if every_area else parsed).split(delivery.lines).where("geo_id is not null")
     lines = (
-        (columns if every_area else parsed)
-        .split(delivery.lines)
-        .where("geo_id is not null")
+        (lines if rural_urban is None else in_breakdown(lines, rural_urban))
         .join(parent_links(hierarchy, "oa11cd", "lsoa11cd"), F.expr(f"geo_id = oa11cd and not {is_whole}"), "left")
         .where(f"{is_whole} or lsoa11cd is not null")
         .selectExpr("file_id", "fields", "coalesce(lsoa11cd, geo_id) as geo_id", f"{is_whole} as whole")
@@ -83,10 +87,27 @@ def facts_from(
     delivery: Delivery | None = None,
     variables: Sequence[str] | None = None,
     every_area: bool = True,
+    rural_urban: str | None = None,
 ) -> Measures:
-    hierarchy = clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
+    """The edition's saved facts, if there are any and no ``delivery`` is given; else see :func:`build_facts`."""
+    if delivery is None and (saved := tables.saved(edition.dataset)) is not None:
+        facts = Measures.from_wide(saved, ["geo_id"])
+        return facts if variables is None else facts.select(variables)
+    if (hierarchy := tables.saved("area_lookup")) is None:
+        hierarchy = clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
     delivery = delivery or Delivery.from_tables(tables)
-    return build_facts(delivery, tables["variable_names"], hierarchy, edition, variables, every_area)
+    return build_facts(delivery, tables["variable_names"], hierarchy, edition, variables, every_area, rural_urban)
+
+
+def read_delivery(tables: Tables, edition: Edition, folder: str | None = None) -> Delivery:
+    """The edition's wanted CSV files in ``folder``. Without one, just those are first restored from the tables."""
+
+    def wanted(files: DataFrame) -> DataFrame:
+        chosen = catalogue(files, tables["variable_names"]).where(f"wanted and {is_one_of('source', edition.sources)}")
+        return chosen.select(files.columns)
+
+    folder = folder or Delivery(wanted(tables["census_files"]), tables["census_lines"]).lay_out()
+    return Delivery.from_folder(tables.spark, folder, wanted)
 
 
 def residents_of(facts: Measures) -> DataFrame:
@@ -105,6 +126,8 @@ def missing_values(facts: Measures) -> DataFrame:
 
 def passes_validation(facts: Measures, dataset: str) -> bool:
     """Whether no value is null. If one is, logs the variables at fault as the reason for not saving ``dataset``."""
+    if facts.known_complete:
+        return True
     at_fault = sorted(name for (name,) in facts.long().where("value is null").select("name").distinct().collect())
     if at_fault:
         logger.warning("%s is not saved, because census values are missing for: %s", dataset, ", ".join(at_fault))

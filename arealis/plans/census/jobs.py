@@ -9,7 +9,15 @@ from arealis.plans.boundaries.layers import prepare_layer, small_areas
 from arealis.plans.census import audits, layouts, summaries
 from arealis.plans.census.cells import ColumnMap
 from arealis.plans.census.dictionary import RESIDENTS, included_variables, with_ordinals
-from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_from, missing_values, save_if_valid
+from arealis.plans.census.facts import (
+    CENSUS_2011,
+    CENSUS_2021,
+    Edition,
+    facts_from,
+    missing_values,
+    read_delivery,
+    save_if_valid,
+)
 from arealis.plans.postcodes.directory import clean_directory
 from arealis.runtime import concurrently
 from arealis.sources.census_delivery import Delivery, count_data_lines
@@ -26,9 +34,8 @@ def census_file_catalog(spark: SparkSession, input_dir: str, *, delivery_dir: st
     """Each file found in a delivery: its layout, its table, whether the dictionary wants it, and its line count."""
     tables = Tables(spark, input_dir)
     folder = delivery_dir or Delivery.from_tables(tables).lay_out()
-    files = layouts.catalogue(Delivery.from_folder(spark, folder).files, tables["variable_names"])
-    counted = files.join(count_data_lines(spark, folder), "file_id", "left").fillna({"n_lines": 0})
-    return counted.select("file_path", "source", "table_code", "wanted", "n_lines")
+    files = layouts.catalogue(count_data_lines(spark, folder), tables["variable_names"])
+    return files.select("file_path", "source", "table_code", "wanted", "n_lines")
 
 
 def census_header_labels(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -53,22 +60,41 @@ def harmonised_cells(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def census_facts_2011(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, delivery_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_dir: str | None = None,
+    dictionary_csv: str | None = None,
+    rural_urban: str | None = None,
+    saved_dir: str | None = None,
 ) -> DataFrame:
-    """The 2011 facts per small area, built from CSV files. The wide table is saved only if no value is missing."""
-    return _build_from_files(Tables(spark, input_dir), DatasetStore(spark, output_dir), CENSUS_2011, delivery_dir)
+    """The 2011 facts per small area, built from CSV files. The wide table is saved only if no value is missing.
+
+    Where files break an area down into rural and urban lines, ``rural_urban`` names the line to read, such as Total.
+    """
+    tables = Tables(spark, input_dir, saved_dir, dictionary_csv)
+    return _build_from_files(tables, DatasetStore(spark, output_dir), CENSUS_2011, delivery_dir, rural_urban)
 
 
 def census_facts_2021(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, delivery_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    delivery_dir: str | None = None,
+    dictionary_csv: str | None = None,
+    rural_urban: str | None = None,
+    saved_dir: str | None = None,
 ) -> DataFrame:
     """The 2021 facts per small area, with Scotland carried over from 2011. Saved only if no value is missing."""
-    return _build_from_files(Tables(spark, input_dir), DatasetStore(spark, output_dir), CENSUS_2021, delivery_dir)
+    tables = Tables(spark, input_dir, saved_dir, dictionary_csv)
+    return _build_from_files(tables, DatasetStore(spark, output_dir), CENSUS_2021, delivery_dir, rural_urban)
 
 
-def census_wide_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def census_wide_table(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The 2011 facts as analysts use them: one row per small area and one column per variable, in dictionary order."""
-    return facts_from(Tables(spark, input_dir)).wide()
+    return facts_from(Tables(spark, input_dir, saved_dir)).wide()
 
 
 def census_missing_audit(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -92,32 +118,37 @@ def dictionary_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.unmatched_labels(Delivery.from_tables(tables), tables["variable_names"])
 
 
-def age_rate_table(spark: SparkSession, input_dir: str) -> DataFrame:
+def age_rate_table(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The 2021 age bands of each small area as fractions of its residents."""
-    facts = facts_from(Tables(spark, input_dir), CENSUS_2021, variables=[RESIDENTS, *summaries.AGE_BANDS])
+    facts = facts_from(Tables(spark, input_dir, saved_dir), CENSUS_2021, variables=[RESIDENTS, *summaries.AGE_BANDS])
     return facts.per(RESIDENTS).wide().withColumnRenamed("denominator", "residents")
 
 
-def census_hierarchy_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
+def census_hierarchy_rollup(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The 2021 facts summed to middle areas, districts and countries, without hiding missing values."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     return summaries.roll_up(facts_from(tables, CENSUS_2021), clean_directory(tables["postcode_directory"]))
 
 
-def census_change(spark: SparkSession, input_dir: str) -> DataFrame:
+def census_change(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Every variable of every English and Welsh small area in 2011 and in 2021, and its growth."""
-    change = summaries.change_between(*_both_editions(Tables(spark, input_dir)), countries=("E", "W"))
+    change = summaries.change_between(*_both_editions(Tables(spark, input_dir, saved_dir)), countries=("E", "W"))
     return change.withColumnsRenamed({"earlier": "value_2011", "later": "value_2021"})
 
 
 def choropleth_classes(
-    spark: SparkSession, input_dir: str, *, district: str | None = None, variable: str = "age_18_to_19"
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    district: str | None = None,
+    variable: str = "age_18_to_19",
+    saved_dir: str | None = None,
 ) -> DataFrame:
     """Small areas classed by quartile of a 2011 rate within their district.
 
     Given a district's name, returns that district alone, with the shapes to draw.
     """
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     hierarchy, boundaries = clean_directory(tables["postcode_directory"]), tables["area_boundaries"]
     if district is not None:
         hierarchy = hierarchy.join(hierarchy.where(hierarchy.ladnm == district).select("ladcd"), "ladcd", "left_semi")
@@ -130,9 +161,10 @@ def choropleth_classes(
     return prepare_layer(with_shapes.select(*classes.columns, "geom"), "lsoa")
 
 
-def _build_from_files(tables: Tables, store: DatasetStore, edition: Edition, folder: str | None) -> DataFrame:
-    delivery = Delivery.from_folder(tables.spark, folder or Delivery.from_tables(tables).lay_out())
-    facts = facts_from(tables, edition, delivery=delivery)
+def _build_from_files(
+    tables: Tables, store: DatasetStore, edition: Edition, folder: str | None, rural_urban: str | None
+) -> DataFrame:
+    facts = facts_from(tables, edition, delivery=read_delivery(tables, edition, folder), rural_urban=rural_urban)
     save_if_valid(store, facts, edition)
     return facts.long()
 

@@ -23,7 +23,8 @@ class Layout:
     ignored_labels: tuple[str, ...] = ()
 
 
-_DESCRIPTIVE = ("date", "geography", "rural_urban")
+_BREAKDOWN = "rural_urban"
+_DESCRIPTIVE = ("date", "geography", _BREAKDOWN)
 LAYOUTS = (
     Layout("ew2011", r"2011/england_wales/[^/]*\.csv", "eng_wa_name", "geography_code", _DESCRIPTIVE),
     Layout("scotland", r"2011/scotland/KS/[^/]*\.csv", "scot_name"),
@@ -54,15 +55,22 @@ def header_labels(files: DataFrame) -> DataFrame:
 
 
 def measure_columns(files: DataFrame) -> DataFrame:
-    """One row per measure of every file with a known layout, with the ``area_position`` of that file's area code."""
+    """One row per measure of every file with a known layout, with the ``area_position`` of that file's area code.
+
+    ``breakdown_position`` is that of the field which says whether a line is a total, rural or urban, if there is one.
+    """
     known = classify_files(files).where("source is not null").coalesce(1)  # one row per file
     holds_area = _by_layout(lambda it: f"clean_label = {literal(it.area_label)}" if it.area_label else "position = 1")
     ignored = _by_layout(lambda it: is_one_of("clean_label", it.ignored_labels))
     return (
         header_labels(known)
-        .selectExpr("*", f"min(if({holds_area}, position, null)) over (partition by file_id) as area_position")
+        .selectExpr(
+            "*",
+            f"min(if({holds_area}, position, null)) over (partition by file_id) as area_position",
+            f"min(if(clean_label = '{_BREAKDOWN}', position, null)) over (partition by file_id) as breakdown_position",
+        )
         .where(f"not {holds_area} and not {ignored}")
-        .select("file_id", "area_position", "position", "source", "table_code", "clean_label")
+        .select("file_id", "area_position", "breakdown_position", "position", "source", "table_code", "clean_label")
     )
 
 

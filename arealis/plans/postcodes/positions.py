@@ -16,17 +16,17 @@ from arealis.operators.spatial.proximity import join_nearest
 from arealis.plans.postcodes.directory import live_postcodes
 from arealis.plans.traffic.locations import locations_from, sites_of
 from arealis.runtime import concurrently, scratch_path
-from arealis.sources.csv import EXACT_MISSING, read_csv, write_csv
+from arealis.sources.csv import EXACT_MISSING, escape_texts, read_csv, unescape_texts, write_csv
 from arealis.sources.tables import Tables
 
 FILE_SCHEMA = "postcode string, quality int, easting double, northing double"
 
 
-def lay_out_point_files(points: DataFrame) -> str:
-    """Writes the positions as they are published, as headerless CSV by ``source_file``, to a new scratch folder."""
+def through_point_files(points: DataFrame) -> DataFrame:
+    """Restores the positions to their published form, headerless CSV by ``source_file``, and reads that."""
     folder = scratch_path(points.sparkSession, "postcode-points")
-    write_csv(points, folder, header=False, missing=EXACT_MISSING, split_by="source_file")
-    return folder
+    write_csv(escape_texts(points), folder, header=False, missing=EXACT_MISSING, split_by="source_file")
+    return unescape_texts(read_point_files(points.sparkSession, folder))
 
 
 def read_point_files(spark: SparkSession, folder: str) -> DataFrame:

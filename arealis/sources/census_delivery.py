@@ -6,23 +6,33 @@ later by the header of its file.
 
 from __future__ import annotations
 
+import posixpath
+import re
+import uuid
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from urllib.parse import unquote, urlsplit
+from io import TextIOWrapper
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealis.runtime import collect_bounded, scratch_path
-from arealis.sources.files import FileSystem
+from arealis.runtime import no_rows, scratch_path
+from arealis.sources.files import FileSystem, arrow_location
 from arealis.sources.tables import Tables
 
-MAX_FILES = 100_000
-MAX_LINES_PER_PART = 2_000_000
+MAX_LINES_PER_PART = 500_000
 
 _PART_SUFFIX = "/part-[0-9]+$"
 _NO_SEPARATOR = "\x1f\x1e\x1d"
 
+# File names that Spark hides, cannot open, or takes for compressed.
+_UNREADABLE = re.compile(r"^[_.]|:|\.(_COPYING_|gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$")
+# A folder with this file in it has its paths percent-encoded, so that none is such a name.
+_ENCODED_MARK = "_ENCODED_PATHS"
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -36,70 +46,104 @@ class Delivery:
         return cls(tables["census_files"], tables["census_lines"])
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str) -> Delivery:
-        """All files under a folder, at any depth. A large file may be a folder of ``part-N`` files, each with a header.
+    def from_folder(
+        cls, spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame] = lambda files: files
+    ) -> Delivery:
+        """The files under a folder, at any depth. A large file may be a folder of ``part-N`` files, each with a header.
 
-        A filter on ``file_id`` prunes the scan to those files.
+        ``choose`` filters rows by their ``file_path``; the other files are never opened. A chosen file with a name that
+        Spark cannot read as text is an error. A later filter on ``file_id`` prunes the scan too.
         """
-        file_system = FileSystem(spark, folder)
-        listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-        listing = listing.groupBy(_file_id()).agg(F.min("path").alias("first_part"))
-        listing = collect_bounded(listing, MAX_FILES, "census files").to_pydict()
-        root = len(urlsplit(file_system.absolute(folder), allow_fragments=False).path) + 1
-        files = {
-            "file_id": listing["file_id"],
-            "file_path": [unquote(urlsplit(uri).path)[root:] for uri in listing["file_id"]],
-            "csv_header": [file_system.first_line(path) for path in listing["first_part"]],
-        }
-        lines = spark.read.csv(
-            folder, "csv_line string", sep=_NO_SEPARATOR, quote="", header=True, recursiveFileLookup=True
-        )
-        files = pa.table(files, pa.schema([(name, pa.string()) for name in files]))
-        return cls(spark.createDataFrame(files), lines.select(_file_id(), "csv_line"))
+        parts = choose(spark.createDataFrame(_list_parts(spark, folder))).toArrow()
+        if unreadable := parts.filter(~pc.field("readable"))["file_path"].to_pylist():
+            raise ValueError(f"these census files cannot be read under their names: {', '.join(sorted(unreadable))}")
+        files = spark.createDataFrame(parts.group_by(["file_id", "file_path"]).aggregate([("path", "min")]))
+        files = files.mapInArrow(_with_headers, "file_id string, file_path string, csv_header string")
+        if not parts.num_rows:
+            return cls(files, no_rows(spark, "file_id string, csv_line string"))
+        lines = spark.read.csv(_as_patterns(parts), "csv_line string", sep=_NO_SEPARATOR, quote="", header=True)
+        return cls(files, lines.select(_file_id(), "csv_line"))
 
     def lay_out(self) -> str:
-        """Writes the files under their paths in a new scratch folder, which it returns.
+        """Writes the files under their paths in a new scratch folder, which it returns. Other lines are left out.
 
         A file with very many lines becomes a folder of parts, so that no task has to write all of it.
         """
         spark = self.files.sparkSession
-        folder, parts_folder = scratch_path(spark, "delivery"), scratch_path(spark, "delivery-parts")
+        file_system = FileSystem(spark, folder := scratch_path(spark, "delivery"))
+        file_system.create(f"{folder}/{_ENCODED_MARK}", "")
+        file_system.make_folder(f"{folder}-drafts")
+        location = file_system.absolute(folder)
+
+        def write_part(parts: pa.Table, lines: pa.Table) -> pa.Table:
+            [part], (store, root) = parts.to_pylist(), arrow_location(location)
+            path = f"{root}/{_encode(part['file_path'])}" + f"/part-{part['part']:05d}" * (part["n_parts"] > 1)
+            texts = lines.sort_by("line_id")["csv_line"].fill_null("").to_numpy()
+            with store.open_output_stream(draft := f"{root}-drafts/{uuid.uuid4().hex}") as stream:
+                stream.write("\n".join([part["csv_header"], *texts, ""]).encode())
+            store.create_dir(posixpath.dirname(path))
+            store.move(draft, path)
+            return pa.table({"n_lines": [len(texts)]})
+
         sizes = self.lines.groupBy("file_id").agg(F.ceil(F.count("*") / MAX_LINES_PER_PART).alias("n_parts"))
         files = self.files.join(sizes, "file_id", "left").fillna({"n_parts": 1})
-        listed = collect_bounded(files, MAX_FILES, "census files")
-        files = F.broadcast(spark.createDataFrame(listed))
-
-        headers = files.selectExpr("file_id", "csv_header as csv_line", "explode(sequence(0, n_parts - 1)) as part")
+        parts = files.selectExpr("*", "explode(sequence(0, n_parts - 1)) as part")
         lines = self.lines.join(files, "file_id")
         lines = lines.selectExpr(*self.lines.columns, "pmod(hash(line_id), n_parts) as part")
-        (
-            lines.unionByName(headers, allowMissingColumns=True)
-            .repartition("file_id", "part")
-            .sortWithinPartitions("file_id", "part", F.asc_nulls_first("line_id"))
-            .drop("line_id")
-            .write.partitionBy("file_id", "part")
-            .option("maxRecordsPerFile", 0)
-            .text(parts_folder)
-        )
-
-        file_system = FileSystem(spark, folder)
-        file_system.make_folder(folder)
-        for file in listed.to_pylist():
-            if ".." in file["file_path"].split("/"):
-                raise ValueError(f"census file path leaves the delivery: {file['file_path']}")
-            for part in range(file["n_parts"]):
-                written = f"{parts_folder}/file_id={file['file_id']}/part={part}"
-                suffix = f"/part-{part:05d}" if file["n_parts"] > 1 else ""
-                [name] = file_system.names(written)
-                file_system.rename(f"{written}/{name}", f"{folder}/{file['file_path']}{suffix}")
+        both = parts.groupBy("file_id", "part").cogroup(lines.groupBy("file_id", "part"))
+        both.applyInArrow(write_part, "n_lines bigint").write.save(format="noop", mode="append")
         return folder
 
 
 def count_data_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """``n_lines`` per ``file_id`` of a folder: its non-empty lines other than headers."""
-    lines = spark.read.text(folder, recursiveFileLookup=True).where("value != ''")
-    parts = lines.groupBy(F.col("_metadata.file_path").alias("path")).agg((F.count("*") - 1).alias("n_lines"))
-    return parts.groupBy(_file_id("path")).agg(F.sum("n_lines").alias("n_lines"))
+    """Every file under a folder: ``file_id``, ``file_path`` and ``n_lines``, its non-empty lines other than headers.
+
+    The count is null for a file with a name that Spark cannot read as text.
+    """
+    parts = _list_parts(spark, folder)
+    counts = no_rows(spark, "file_id string, n_lines bigint")
+    if patterns := _as_patterns(parts.filter(pc.field("readable"))):
+        lines = spark.read.text(patterns).where("value != ''").groupBy(F.col("_metadata.file_path").alias("path"))
+        counts = lines.count().groupBy(_file_id("path")).agg(F.sum(F.col("count") - 1).alias("n_lines"))
+    files = spark.createDataFrame(parts.group_by(["file_id", "file_path", "readable"]).aggregate([]))
+    counted = files.join(counts, "file_id", "left")
+    return counted.selectExpr("file_id", "file_path", "if(readable, coalesce(n_lines, 0), null) as n_lines")
+
+
+def _list_parts(spark: SparkSession, folder: str) -> pa.Table:
+    """Each stored file's ``path``, whether it is ``readable``, and the ``file_id`` and ``file_path`` it is part of."""
+    file_system, parts = FileSystem(spark, folder), []
+    root, encoded = file_system.absolute(folder), file_system.exists(f"{folder}/{_ENCODED_MARK}")
+    for uri in file_system.walk(folder):
+        path, file_id = unquote(uri), re.sub(_PART_SUFFIX, "", uri)
+        name, readable = unquote(file_id)[len(root) + 1 :], not _UNREADABLE.search(posixpath.basename(path))
+        if name != _ENCODED_MARK:
+            parts.append((file_id, unquote(name).replace("\0", "") if encoded else name, path, readable))
+    schema = pa.schema({"file_id": pa.string(), "file_path": pa.string(), "path": pa.string(), "readable": pa.bool_()})
+    return pa.Table.from_pylist([dict(zip(schema.names, part)) for part in parts], schema)
+
+
+def _encode(file_path: str) -> str:
+    """Percent-encodes what would hide a file, mislead Spark's reader, or lead out of the folder."""
+    names = [quote(name or "\0", safe=" ") for name in file_path.split("/")]
+    for index, name in enumerate(names):
+        if _UNREADABLE.search(name) or re.search(_PART_SUFFIX, f"/{name}"):
+            names[index] = re.sub("[_.-]", lambda match: f"%{ord(match[0]):X}", name)
+    return "/".join(names)
+
+
+def _with_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        headers = []
+        for store, path in map(arrow_location, batch["path_min"].to_pylist()):
+            with TextIOWrapper(store.open_input_file(path), "utf-8-sig", errors="replace") as text:
+                headers.append(text.readline().removesuffix("\n"))
+        yield batch.drop_columns("path_min").append_column("csv_header", pa.array(headers, pa.string()))
+
+
+def _as_patterns(parts: pa.Table) -> list[str]:
+    """Spark takes paths as glob patterns. Naming each file also reaches those in folders that its listing hides."""
+    return [re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path) for path in parts["path"].to_pylist()]
 
 
 def _file_id(path: str = "_metadata.file_path") -> Column:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from arealis.runtime import scratch_path
@@ -11,6 +12,8 @@ MISSING = "NA"
 # For files that must give back exactly what was written, including the texts "" and "NA".
 EXACT_MISSING = "\\N"
 
+_ESCAPES = {"\\": r"\s", "\n": r"\n", "\r": r"\r", "\0": r"\0", "\N{BYTE ORDER MARK}": r"\m"}
+
 
 def read_csv(
     spark: SparkSession,
@@ -55,5 +58,21 @@ def through_csv(rows: DataFrame) -> DataFrame:
     """Restores a table to the CSV form in which it is published, and reads that with the table's schema."""
     spark = rows.sparkSession
     folder = scratch_path(spark, "csv")
-    write_csv(rows, folder, missing=EXACT_MISSING)
-    return read_csv(spark, folder, rows.schema.toDDL(), missing=EXACT_MISSING, multi_line=True)
+    write_csv(escape_texts(rows), folder, missing=EXACT_MISSING)
+    return unescape_texts(read_csv(spark, folder, rows.schema.toDDL(), missing=EXACT_MISSING))
+
+
+def escape_texts(rows: DataFrame) -> DataFrame:
+    """Rewrites texts so that none looks missing or breaks a line, which also keeps their files splittable."""
+    return _replace_in_texts(rows, list(_ESCAPES.items()))
+
+
+def unescape_texts(rows: DataFrame) -> DataFrame:
+    return _replace_in_texts(rows, [(escape, text) for text, escape in reversed(_ESCAPES.items())])
+
+
+def _replace_in_texts(rows: DataFrame, replacements: list[tuple[str, str]]) -> DataFrame:
+    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
+    for old, new in replacements:
+        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
+    return rows.withColumns(texts)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import DEGREES, CoordinateSystemError, srid_of
-from arealis.plans.postcodes.positions import read_point_files
+from arealis.plans.postcodes.positions import read_point_files, through_point_files
 from arealis.sources import census_delivery, shapefile
 from arealis.sources.census_delivery import Delivery, count_data_lines
 from arealis.sources.csv import read_csv, through_csv
@@ -18,6 +18,7 @@ from tests.support.shapes import box, geom, layer
 
 def test_a_table_survives_csv_exactly(spark):
     texts = [None, "", " ", "NA", " padded ", 'a "b", c', "two\nlines", "back\\slash", "#1", "Môr"]
+    texts += ["\\N", "\\n", "\\s\\", "cr\r\n", "\0", "\N{BYTE ORDER MARK}"]
     rows = [(i, text, None if i % 2 else True) for i, text in enumerate(texts)]
     rows = spark.createDataFrame(rows, "id long, text string, flag boolean")
     assert sorted(through_csv(rows).collect()) == rows.collect()
@@ -38,12 +39,32 @@ def test_point_files_are_read_by_position(spark, tmp_path):
     assert sorted(found) == [("Q1  7FA", 310051, 447993), ("QZ200BG", None, 0)]
 
 
+def test_postcodes_survive_their_files_exactly(spark):
+    rows = [(text, 10, 1.0, None, "a.csv") for text in ("\N{BYTE ORDER MARK}", "\\N", "Q1\n7FA", "", ' "')]
+    found = through_point_files(spark.createDataFrame(rows, SCHEMAS["postcode_points"])).collect()
+    assert sorted(found) == sorted((row[0], 1.0, None) for row in rows)
+
+
+def test_a_published_folder_hides_no_file(spark, tmp_path):
+    # The last file is made up to look compressed.
+    for path in ("_late/.kept/a [1]*.csv", "_hidden.csv", "12:30.txt", "old.csv.gz"):
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_text("code\nE1\n")
+    counted = dict(count_data_lines(spark, str(tmp_path)).drop("file_id").collect())
+    assert counted == {"_late/.kept/a [1]*.csv": 1, "_hidden.csv": None, "12:30.txt": None, "old.csv.gz": None}
+    late = Delivery.from_folder(spark, str(tmp_path), lambda files: files.where("file_path like '%/%'"))
+    assert late.files.join(late.lines, "file_id").select("csv_header", "csv_line").collect() == [("code", "E1")]
+    with pytest.raises(ValueError, match="12:30.txt, _hidden.csv, old.csv.gz"):
+        Delivery.from_folder(spark, str(tmp_path))
+
+
 def test_a_delivery_survives_being_laid_out_with_a_large_file_in_parts(spark, monkeypatch):
     monkeypatch.setattr(census_delivery, "MAX_LINES_PER_PART", 10)
     contents = {
         ("a b/50%+[x]#é.csv", '"","Ìre, 1"'): ['S1,"1,234"', "", '"","Ìre, 1"', "#note", "  ", "S1, 2 "],
         ("a b/deep/er/large.csv", "code,n"): [f"E{number},{number}" for number in range(35)],
         ("no_lines.csv", "code"): [],
+        ("../_a//.b/c:d.gz/part-1", "code"): ["E1"],
     }
     files = spark.createDataFrame([(i, *file) for i, file in enumerate(contents)], SCHEMAS["census_files"])
     lines = [(i, line) for i, file in enumerate(contents) for line in contents[file]]
@@ -57,7 +78,7 @@ def test_a_delivery_survives_being_laid_out_with_a_large_file_in_parts(spark, mo
     expected = Counter((path, line) for (path, _), texts in contents.items() for line in texts if line.strip())
     assert Counter(found.files.join(found.lines, "file_id").select("file_path", "csv_line").collect()) == expected
     counted = count_data_lines(spark, folder).join(found.files, "file_id")
-    assert sorted(row.n_lines for row in counted.collect()) == [0, 5, 35]
+    assert sorted(row.n_lines for row in counted.collect()) == [0, 1, 5, 35]
 
 
 @pytest.fixture(scope="module")
