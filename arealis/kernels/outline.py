@@ -65,6 +65,25 @@ def outline(edges: Edges, filled: FillRule) -> Edges:
     return turned.take(filled(right + weight) != flip)
 
 
+def link(fragments: Edges) -> Edges:
+    """The outline of fragments that are outlines themselves and meet only along horizontal and vertical cuts.
+
+    Nothing needs crossing: on each such line, the edges that run in opposite directions cancel.
+    """
+    for turn in (1, -1j):
+        start, end = fragments.start * turn, fragments.end * turn
+        along = start.real == end.real
+        shape, point = np.concatenate([fragments.shape, fragments.shape[along]]), np.concatenate([start, end[along]])
+        order = np.lexsort((point.imag, point.real, shape))
+        shape, point = shape[order], point[order] * np.conj(turn) + 0
+        flow = np.cumsum(np.concatenate([along, np.full(along.sum(), -1)])[order])[:-1]
+        gap = np.flatnonzero(flow * (point[:-1] != point[1:]))
+        down = flow[gap] < 0
+        left = Edges(shape[gap], point[gap + down], point[gap + ~down], np.zeros(len(gap), bool))
+        fragments = Edges.merge(fragments.take(~along), left)
+    return fragments
+
+
 def number_vertices(edges: Edges) -> tuple[np.ndarray, np.ndarray]:
     """Numbers the two ends of each edge, rising with shape, x and y."""
     points = np.concatenate([edges.start, edges.end])

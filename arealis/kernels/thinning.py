@@ -7,18 +7,25 @@ import numpy as np
 from arealis.kernels.arrays import Shapes, index_ranges, points_in_spans, run_starts, runs
 from arealis.kernels.outline import ray_crossing
 
+_STRIP_VERTICES = 1024
 
-def thin(shapes: Shapes, tolerance: float, clearance: float, pinned: np.ndarray) -> Shapes:
-    """Drops vertices that are within ``tolerance`` of a shortcut, except the ``pinned`` ones.
+
+def thin(
+    shapes: Shapes, tolerance: float, clearance: float, obstacles: tuple[np.ndarray, np.ndarray] | None = None
+) -> Shapes:
+    """Drops vertices that are within ``tolerance`` of a shortcut.
 
     A shortcut is refused if it would collapse its ring, pass a kept vertex of the same shape on the other side than
-    before, or come within ``clearance`` of one.
+    before, or come within ``clearance`` of one. ``obstacles`` are shapes and the points that count as kept for them.
     """
     points, shape, ring = shapes.points, shapes.owners(), runs(shapes.ring_sizes)[0]
     opens = run_starts(ring)
     closes = np.roll(opens, -1)
-    touches = _touch_points(shape, points, closes)
-    keep = pinned | opens | closes | touches | np.roll(touches, 1) | np.roll(touches, -1)
+    if obstacles:
+        shape, points = np.concatenate([shape, obstacles[0]]), np.concatenate([points, obstacles[1]])
+    foreign = np.arange(len(ring), len(points))
+    touches = _touch_points(shape, points, np.pad(closes, (0, len(foreign))))[: len(ring)]
+    keep = opens | closes | touches | np.roll(touches, 1) | np.roll(touches, -1)
 
     while True:
         first, last = _shortcuts(keep)
@@ -35,9 +42,10 @@ def thin(shapes: Shapes, tolerance: float, clearance: float, pinned: np.ndarray)
         deepest = by_depth[run_starts(ring[first][by_depth])]
         refused = deepest[np.bincount(ring[keep])[ring[first[deepest]]] < 4]
         if not len(refused):
-            refused = _obstructed(points, shape, np.flatnonzero(keep), first, last, distance + clearance, clearance)
+            kept = np.concatenate([np.flatnonzero(keep), foreign])
+            refused = _obstructed(points, shape, kept, first, last, distance + clearance, clearance)
         if not len(refused):
-            return shapes._replace(points=points[keep], ring_sizes=np.bincount(ring[keep]))
+            return shapes._replace(points=shapes.points[keep], ring_sizes=np.bincount(ring[keep]))
         keep[farthest[refused]] = True
 
 
@@ -82,8 +90,14 @@ def _obstructed(
     """The shortcuts that have a kept vertex on them, or between them and the chain that they replace."""
     start, end, found = points[first], points[last], []
     low, high = np.minimum(start.real, end.real) - reach, np.maximum(start.real, end.real) + reach
-    for cut, vertex in points_in_spans(shape[first], low, high, shape[kept], points[kept].real):
-        point = points[kept[vertex]]
+    # The search runs along x within strips of y, so that it stays short on a coast that runs north and south.
+    strips = np.sort(points[kept].imag)[_STRIP_VERTICES::_STRIP_VERTICES]
+    south = np.searchsorted(strips, np.minimum(start.imag, end.imag) - reach)
+    copy, step = runs(np.searchsorted(strips, np.maximum(start.imag, end.imag) + reach) - south + 1)
+    span_strip = shape[first[copy]] * (len(strips) + 1) + south[copy] + step
+    kept_strip = shape[kept] * (len(strips) + 1) + np.searchsorted(strips, points[kept].imag)
+    for span, vertex in points_in_spans(span_strip, low[copy], high[copy], kept_strip, points[kept].real):
+        cut, point = copy[span], points[kept[vertex]]
         distance = _distance(start[cut], end[cut], point)
         close = (distance <= reach[cut]) & (point != start[cut]) & (point != end[cut])
         cut, point, distance = cut[close], point[close], distance[close]

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealis.runtime import materialise_counting
+from arealis.runtime import materialise_counting, task_count
 
 MAX_BLOCK_ROWS = 4_000
 
@@ -30,7 +31,7 @@ def new_rows(rows: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def split_hot_keys(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], dealt_by: str
+    left: DataFrame, right: DataFrame, keys: Sequence[str], dealt_by: str, pair_cost: float = 1
 ) -> tuple[DataFrame, DataFrame, list[str]]:
     """Prepares a many-to-many match, whose cost grows with the product of a key's row counts. Both are read twice.
 
@@ -39,13 +40,13 @@ def split_hot_keys(
     the sides, partitioned alike, and the keys to match them on, under which every pair meets exactly once.
 
     ``dealt_by`` is a column of both sides that tells a key's rows apart. It must come out the same when a task is run
-    again, which a sum of doubles may not.
+    again, which a sum of doubles may not. Blocks are smaller where a pair costs more than a simple comparison.
     """
-    spark, keys = left.sparkSession, list(keys)
+    keys, block_rows = list(keys), math.ceil(MAX_BLOCK_ROWS / math.sqrt(pair_cost))
     sides = left.selectExpr(*keys, "true as is_left").union(right.selectExpr(*keys, "false"))
     blocks = sides.groupBy(*keys).agg(
-        F.expr(f"ceil(count_if(is_left) / {MAX_BLOCK_ROWS}) as left_blocks"),
-        F.expr(f"ceil(count_if(not is_left) / {MAX_BLOCK_ROWS}) as right_blocks"),
+        F.expr(f"ceil(count_if(is_left) / {block_rows}) as left_blocks"),
+        F.expr(f"ceil(count_if(not is_left) / {block_rows}) as right_blocks"),
     )
     hot, n_hot = materialise_counting(blocks.where("left_blocks * right_blocks > 1"))
 
@@ -59,7 +60,7 @@ def split_hot_keys(
     if n_hot:
         left, right = deal(left, "left", "right"), deal(right, "right", "left")
         keys += ["left_block", "right_block"]
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    tasks = task_count(left.sparkSession)
     return left.repartition(tasks, *keys), right.repartition(tasks, *keys), keys
 
 

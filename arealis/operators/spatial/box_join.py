@@ -6,7 +6,8 @@ of boxes in a cell does not grow with density, and there is no cell size to tune
 that holds the lower-left corner of its overlap (Dittrich and Seeger 2000), so no duplicates need removing.
 
 A level with few, large boxes would be a handful of hot keys. Such levels are broadcast, up to a measured size, and
-only the populous ones are shuffled; there, adaptive execution splits any cell that many probes hit.
+only the populous ones are shuffled. There, a cell that many stacked or long, thin boxes share is dealt into blocks, and
+adaptive execution splits any cell that many points probe.
 """
 
 from __future__ import annotations
@@ -20,20 +21,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.geometry import Box, extent, point_box
+from arealis.operators.joins import split_hot_keys
 from arealis.runtime import materialise_measuring, once
 
-# A row counts as 2 and each of its edges as 1, which is about 56 bytes.
-MAX_BROADCAST_LOAD = 500_000
+# Load is counted in edges, of about 56 bytes each, and once for every cell that a row is copied to.
+MAX_BROADCAST_LOAD = 800_000
+EDGE_BYTES = 56
 ROW_LOAD = 2
+# Overlaying two pieces takes about as long as this many simple comparisons.
+PAIR_COST = 250
 
 _LEVEL = "int(ceil(log(4, greatest(1.5D * (box.x1 - box.x0), 1.5D * (box.y1 - box.y0), 1e-9D))))"
+_CELL = ["cell_level", "cell_x", "cell_y"]
 _OWN_CELL = ((0, 0),)
 _FOUR_CELLS = ((0, 0), (0, 1), (1, 0), (1, 1))
 
 # A cell is the first that both boxes touch when, along each axis, at least one of them starts in it.
 _MEET_IN_CELL = """
-    cell_level = other_level and cell_x = other_x and cell_y = other_y
-    and step_x * other_step_x + step_y * other_step_y = 0
+    step_x * other_step_x + step_y * other_step_y = 0
     and box.x0 <= other_box.x1 and other_box.x0 <= box.x1 and box.y0 <= other_box.y1 and other_box.y0 <= box.y1
 """
 
@@ -58,7 +63,10 @@ class BoxIndex:
 
 
 def index_boxes(rows: DataFrame) -> BoxIndex:
-    load = F.sum(F.size("edges") + ROW_LOAD if "edges" in rows.columns else F.lit(ROW_LOAD))
+    texts = [f"coalesce(octet_length(`{name}`), 0) / {EDGE_BYTES}" for name, kind in rows.dtypes if kind == "string"]
+    copies = [f"(floor(box.{axis}1 / pow(4, level)) - floor(box.{axis}0 / pow(4, level)) + 1)" for axis in "xy"]
+    row_load = " + ".join([str(ROW_LOAD), *texts] + ["size(edges)"] * ("edges" in rows.columns))
+    load = F.expr(f"sum(({row_load}) * {' * '.join(copies)})")
     stored, measured = materialise_measuring(
         rows.withColumn("level", F.expr(_LEVEL)), levels=F.collect_set("level"), load=load, extent=extent()
     )
@@ -95,9 +103,13 @@ def _visit(visitors: DataFrame, index: BoxIndex, steps: Sequence[tuple[int, int]
         hosts = _in_cells(index.rows, ["level"], _FOUR_CELLS, f"level in ({', '.join(map(str, levels))})").selectExpr(
             *index.attributes,
             *(f"{name} as other_{name}" for name in ["box", "step_x", "step_y"] + ["edges"] * has_edges),
-            *(f"cell_{name} as other_{name}" for name in ("level", "x", "y")),
+            *_CELL,
         )
-        pairs = _in_cells(visitors, levels, steps, visits_level).join(hosts.hint(strategy), F.expr(_MEET_IN_CELL))
+        guests, keys = _in_cells(visitors, levels, steps, visits_level), _CELL
+        if strategy == "merge" and steps == _FOUR_CELLS:
+            sides = (side.withColumn("lot", F.xxhash64("*")) for side in (guests, hosts))
+            guests, hosts, keys = split_hot_keys(*sides, _CELL, "lot", PAIR_COST)
+        pairs = guests.join(hosts.hint(strategy), keys).where(_MEET_IN_CELL)
         return pairs.selectExpr(columns + ["other_edges"] * has_edges)
 
     ways = ((index.broadcast_levels, "broadcast"), (index.shuffled_levels, "merge"))

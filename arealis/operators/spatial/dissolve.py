@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealis.functions import geometry
-from arealis.functions.crs import lattice, srid_of, tagged, with_srid
+from arealis.functions.crs import border_width, lattice, srid_of, tagged, with_srid
 from arealis.kernels.outline import covered_once
 from arealis.operators.components import connected_components
 from arealis.operators.joins import join_null_safe
 from arealis.operators.spatial import udfs
-from arealis.operators.spatial.layers import outlines, swap_column
+from arealis.operators.spatial.box_join import BoxIndex, probe
+from arealis.operators.spatial.layers import large_outlines, small_outlines, swap_column
 from arealis.operators.spatial.overlay import weld
-from arealis.runtime import materialise_measuring
+from arealis.operators.spatial.pieces import cut_tiles, index_fragments, index_rings
+from arealis.runtime import materialise, materialise_counting, materialise_measuring
 
 MAX_TILE_EDGES = 50_000
 
@@ -26,65 +28,89 @@ _NARROWEST_TILE_STEPS = 1 << 12
 def dissolve(layer: DataFrame, *keys: str) -> DataFrame:
     """The union of each key's shapes as one valid ``geom``, with its ``area_m2``. Keys without ground give no row."""
     srid = srid_of(layer)
-    tiles = _gather_in_tiles(layer, keys)
+    tiles, _ = _gather_in_tiles(layer, keys)
     merged = swap_column(tiles, "edges", tagged(udfs.combined("edges", covered_once, srid), "edges", srid))
     return weld(merged, *keys)
 
 
-def dissolve_in_tiles(layer: DataFrame) -> DataFrame:
-    """The union of a whole layer as shapes of bounded size that do not overlap, for use as a mask."""
-    srid = srid_of(layer)
-    return _gather_in_tiles(layer, ()).select(tagged(udfs.welded("edges", srid), "geom", srid))
+def index_union(layer: DataFrame) -> BoxIndex:
+    """The ground that a whole layer covers, without overlaps, for use as a mask."""
+    tiles, _ = _gather_in_tiles(layer, ())
+    fragments = cut_tiles(with_srid(tiles.select("edges"), srid_of(layer), "edges"), covered_once)
+    return index_fragments(fragments, border_width(srid_of(layer)))
 
 
 def dissolve_to_polygons(layer: DataFrame, tolerance: float) -> DataFrame:
     """The union of a whole layer, simplified, as one row per polygon in ``geom``.
 
-    Each tile is merged and thinned on its own with the vertices on its border held fast, which keeps all polygons
-    clear of each other. Only parts that continue into each other are then brought together.
+    Each tile is merged on its own, and only parts that continue into each other are brought together. Polygons are
+    thinned after that, so the tiles leave no trace in them.
     """
     srid = srid_of(layer)
-    tiles = _gather_in_tiles(layer, ())
-    tiles = tiles.select("tile", udfs.thinned(udfs.welded("edges", srid), "tile", tolerance, srid).alias("geom"))
-    parts, measured = materialise_measuring(
-        _one_polygon_per_row(tiles, srid).withColumn("node", F.monotonically_increasing_id()), n_cut=F.count("tile")
-    )
-    if not measured["n_cut"]:
-        return parts.select("geom")
+    tiles, was_cut = _gather_in_tiles(layer, ())
+    merged = udfs.merged("edges", srid)
+    if not was_cut:
+        return _one_polygon_per_row(tiles.select(udfs.thinned(merged, tolerance, srid).alias("geom")), srid)
+    parts = _store_numbered(_one_polygon_per_row(tiles.select("tile", merged.alias("geom")), srid))
     parts = parts.select("node", "tile", tagged(geometry.ring_edges(), "edges", srid))
     labelled = parts.join(connected_components(_continuations(parts)), "node", "left")
     whole = weld(labelled.withColumn("component", F.coalesce("component", "node")), "component")
-    return _one_polygon_per_row(whole.select("geom"), srid)
+    return _thin_apart(_store_numbered(_one_polygon_per_row(whole.select("geom"), srid)), tolerance)
+
 
+def _thin_apart(polygons: DataFrame, tolerance: float) -> DataFrame:
+    """Thins each polygon in a task of its own, and yet keeps all of them clear of each other.
 
-def _gather_in_tiles(layer: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """One row per key and ``tile`` with the outlines in it concatenated. A key that needs no cutting has no tile.
+    A polygon is thinned again whenever its neighbours have kept further vertices near it, until none has.
+    """
+    srid = srid_of(polygons)
+    thinned = alone = materialise(polygons.select("node", tagged(udfs.thinned("geom", tolerance, srid), "geom", srid)))
+    # However a polygon is thinned, its border moves only within this distance of the first attempt.
+    surroundings, nearby, n_nearby = index_rings(alone, 3 * tolerance), None, 0
+    while True:
+        kept = thinned.selectExpr("node as other", "explode(flatten(flatten(geom))) as point")
+        found = probe(kept, surroundings).where("node != other").select("node", "point")
+        nearby, n_found = materialise_counting((found.union(nearby) if n_nearby else found).distinct())
+        if n_found == n_nearby:
+            return thinned.select("geom")
+        crowded = polygons.join(nearby.groupBy("node").agg(F.collect_list("point").alias("obstacles")), "node")
+        again = crowded.select("node", udfs.thinned("geom", tolerance, srid, "obstacles").alias("geom"))
+        thinned, n_nearby = materialise(alone.join(nearby, "node", "left_anti").union(again)), n_found
+
+
+def _gather_in_tiles(layer: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, bool]:
+    """One row per key and ``tile`` with the outlines in it concatenated, and whether any key had to be cut into tiles.
 
     An overfull tile is dealt into shards. Each shard is merged, which removes copies and inner borders, and is cut
     along smaller tiles. That repeats until no tile is overfull.
     """
     srid, group = srid_of(layer), [*keys, "tile"]
     gathered = F.flatten(F.collect_set("edges")).alias("edges")
-    pending = outlines(layer.select(*keys, F.lit(None).cast(geometry.BOX).alias("tile"), "geom"))
+    layer = layer.select(*keys, F.lit(None).cast(geometry.BOX).alias("tile"), "geom")
+    pending, was_cut = small_outlines(layer), False
     settled = pending.limit(0)
     while True:
         pending, measured = materialise_measuring(
-            pending.where("size(edges) > 0").withColumns(
+            pending.where("edges is null or size(edges) > 0").withColumns(
                 {"n_edges": F.size("edges"), "box": geometry.bounds("edges.x0", "edges.y0")}
             ),
             load=F.sum("n_edges"),
+            n_large=F.count_if(F.isnull("edges")),
         )
+        if measured["n_large"]:
+            pending = pending.dropna(subset="edges").select(*group, "edges").unionByName(large_outlines(layer))
+            continue
         if (measured["load"] or 0) > MAX_TILE_EDGES:
             overfull, measured = materialise_measuring(_overfull(pending, group, srid), load=F.max("load"))
         if (measured["load"] or 0) <= MAX_TILE_EDGES:
-            return settled.unionByName(pending.select(*group, "edges")).groupBy(*group).agg(gathered)
+            return settled.unionByName(pending.select(*group, "edges")).groupBy(*group).agg(gathered), was_cut
 
         settled = settled.unionByName(join_null_safe(pending, overfull, group, "left_anti").select(*group, "edges"))
         shard = F.pmod(F.xxhash64("edges"), F.ceil(F.col("load") / MAX_TILE_EDGES))
         shards = join_null_safe(pending, overfull, group).groupBy(*keys, "extent", shard).agg(gathered)
         halvings = min(math.ceil(math.log2(measured["load"] / MAX_TILE_EDGES)) + 2, _MAX_HALVINGS_PER_PASS)
         cut = shards.select(*keys, udfs.tiled("edges", "extent", halvings, srid).alias("parts"))
-        pending = cut.select(*keys, F.inline("parts"))
+        pending, was_cut = cut.select(*keys, F.inline("parts")), True
 
 
 def _overfull(fragments: DataFrame, group: list[str], srid: int) -> DataFrame:
@@ -112,3 +138,7 @@ def _continuations(parts: DataFrame) -> DataFrame:
 def _one_polygon_per_row(shapes: DataFrame, srid: int) -> DataFrame:
     polygons = swap_column(shapes, "geom", F.explode("geom").alias("geom"))
     return with_srid(polygons.withColumn("geom", F.array("geom")), srid)
+
+
+def _store_numbered(rows: DataFrame) -> DataFrame:
+    return materialise(rows.withColumn("node", F.monotonically_increasing_id()))

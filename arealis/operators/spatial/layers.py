@@ -1,14 +1,23 @@
-"""Operators that treat each feature of a layer on its own. None of them shuffles."""
+"""Operators that treat each feature of a layer on its own.
+
+Only a feature of over ``MAX_TASK_VERTICES`` is shuffled: it is cut into tiles, whose edges many tasks cross at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions import geometry
-from arealis.functions.crs import DEGREES, srid_of, tagged
+from arealis.functions.crs import DEGREES, srid_of, tagged, with_srid
+from arealis.kernels.outline import even_odd
 from arealis.operators.spatial import udfs
-from arealis.runtime import materialise_measuring
+from arealis.runtime import materialise, materialise_measuring, task_count
+
+MAX_TASK_VERTICES = 50_000
+TILE_EDGES = 6_000
 
 
 class StoredPoints:
@@ -37,31 +46,46 @@ def to_degrees(layer: DataFrame) -> DataFrame:
 
 def repair(layer: DataFrame) -> DataFrame:
     """Makes each shape a valid multipolygon that covers the same ground; empty if it covers none."""
-    srid = srid_of(layer)
-    return swap_column(layer, "geom", tagged(udfs.repaired("geom", srid), "geom", srid))
+    return _with_valid_shapes(layer, lambda valid: valid)
 
 
 def simplify(layer: DataFrame, tolerance: float) -> DataFrame:
     """Repairs and thins each shape. It stays valid and keeps every polygon and hole, but not its shared borders."""
-    srid = srid_of(layer)
-    thinned = udfs.thinned(udfs.repaired("geom", srid), F.lit(None).cast(geometry.BOX), tolerance, srid)
-    return swap_column(layer, "geom", tagged(thinned, "geom", srid))
-
-
-def outlines(layer: DataFrame) -> DataFrame:
-    """Replaces ``geom`` by ``edges``, the outline of what it covers, which the measures in ``geometry`` take."""
-    srid = srid_of(layer)
-    return swap_column(layer, "geom", tagged(udfs.outlined("geom", srid), "edges", srid))
+    return _with_valid_shapes(layer, lambda valid: udfs.thinned(valid, tolerance, srid_of(layer)))
 
 
 def areas(layer: DataFrame) -> DataFrame:
     """Replaces ``geom`` by ``area_m2``."""
-    return swap_column(outlines(layer), "edges", geometry.ground_area("edges", srid_of(layer)).alias("area_m2"))
+    return _with_measure(layer, geometry.ground_area("edges", srid_of(layer)).alias("area_m2"))
 
 
 def centroids(layer: DataFrame) -> DataFrame:
     """Replaces ``geom`` by ``point``, its area-weighted centre, which may lie outside it."""
-    return swap_column(outlines(layer), "edges", tagged(geometry.centroid(), "point", srid_of(layer)))
+    return _with_measure(layer, tagged(geometry.centroid(), "point", srid_of(layer)))
+
+
+def small_outlines(layer: DataFrame) -> DataFrame:
+    """Replaces ``geom`` by ``edges``, the outline of what it covers; null for a large feature."""
+    srid = srid_of(layer)
+    return swap_column(layer, "geom", tagged(udfs.outlined("geom", srid, MAX_TASK_VERTICES), "edges", srid))
+
+
+def large_outlines(layer: DataFrame) -> DataFrame:
+    """The outlines that :func:`small_outlines` leaves out, as one row of ``edges`` per tile."""
+    srid = srid_of(layer)
+    return swap_column(large_tiles(layer), "edges", tagged(udfs.combined("edges", even_odd, srid), "edges", srid))
+
+
+def large_tiles(layer: DataFrame) -> DataFrame:
+    """The rings of the large features, cut into tiles of ``edges`` that are still to be crossed, and dealt out."""
+    tiles = udfs.ring_pieces("geom", TILE_EDGES, TILE_EDGES, srid_of(layer)).alias("pieces")
+    tiles = one_piece_per_row(swap_column(_only_large(layer), "geom", tiles), srid_of(layer))
+    return tiles.repartition(task_count(layer.sparkSession), F.xxhash64("edges"))
+
+
+def one_piece_per_row(listed: DataFrame, srid: int) -> DataFrame:
+    """Replaces a list of ``pieces`` by rows of ``edges``."""
+    return with_srid(swap_column(listed, "pieces", F.explode("pieces").alias("edges")), srid, "edges")
 
 
 def split_polygons(layer: DataFrame) -> DataFrame:
@@ -72,3 +96,32 @@ def split_polygons(layer: DataFrame) -> DataFrame:
 
 def swap_column(rows: DataFrame, old: str, new: Column) -> DataFrame:
     return rows.select(*(new if name == old else name for name in rows.columns))
+
+
+def _only_large(layer: DataFrame) -> DataFrame:
+    return layer.where(F.size(F.flatten(F.flatten("geom"))) > MAX_TASK_VERTICES)
+
+
+def _with_valid_shapes(layer: DataFrame, finish: Callable[[Column], Column]) -> DataFrame:
+    srid = srid_of(layer)
+    small = swap_column(layer, "geom", tagged(finish(udfs.repaired("geom", srid, MAX_TASK_VERTICES)), "geom", srid))
+    welded = tagged(finish(udfs.welded("edges", srid)), "geom", srid)
+    return _complete(layer, small.withColumn("is_large", F.isnull("geom")), welded)
+
+
+def _with_measure(layer: DataFrame, measure: Column) -> DataFrame:
+    small = swap_column(small_outlines(layer).withColumn("is_large", F.isnull("edges")), "edges", measure)
+    return _complete(layer, small, measure)
+
+
+def _complete(layer: DataFrame, small: DataFrame, of_edges: Column) -> DataFrame:
+    """Stores the results, and computes those of any large features from the outlines of their tiles."""
+    small, measured = materialise_measuring(small, n_large=F.count_if("is_large"))
+    small = small.where("not is_large").drop("is_large")
+    if not measured["n_large"]:
+        return small
+    large = materialise(_only_large(layer).withColumn("feature_no", F.monotonically_increasing_id()))
+    outlines = large_outlines(large.select("feature_no", "geom")).groupBy("feature_no")
+    gathered = large.drop("geom").join(outlines.agg(F.collect_list("edges").alias("edges")), "feature_no", "left")
+    gathered = gathered.withColumn("edges", F.coalesce(F.flatten("edges"), F.array())).drop("feature_no")
+    return small.unionByName(materialise(swap_column(gathered, "edges", of_edges)))

@@ -47,7 +47,10 @@ def total_areas(fragments: DataFrame, *keys: str) -> DataFrame:
 
 
 def weld(fragments: DataFrame, *keys: str) -> DataFrame:
-    """One valid shape per key, with its ``area_m2``. A group holds only the fragments of its own output row."""
+    """One valid shape per key, with its ``area_m2``. A group holds only the fragments of its own output row.
+
+    A key's fragments must all be cut from one shape, or from the overlap of two; ``dissolve`` merges any others.
+    """
     srid = srid_of(fragments, "edges")
     grouped = fragments.groupBy(*keys).agg(F.flatten(F.collect_list("edges")).alias("edges"))
     shapes = swap_column(grouped, "edges", tagged(udfs.welded("edges", srid), "geom", srid)).where("size(geom) > 0")

@@ -6,26 +6,31 @@ over the cluster.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from arealis.functions.crs import border_width, srid_of, with_srid
+from arealis.functions.crs import border_width, srid_of
 from arealis.functions.geometry import bounds
-from arealis.operators.spatial import udfs
+from arealis.kernels.outline import FillRule, even_odd
+from arealis.operators.spatial import layers, udfs
 from arealis.operators.spatial.box_join import BoxIndex, index_boxes
-from arealis.operators.spatial.layers import swap_column
+from arealis.operators.spatial.layers import large_tiles, one_piece_per_row, swap_column
 
 # A shape with few edges stays whole. A larger one is cut finely, since its pieces are likely to meet many small shapes.
 MAX_WHOLE_EDGES = 64
 MAX_PIECE_EDGES = 28
 
 
-def cut_into_pieces(layer: DataFrame, *, as_stored: bool = False) -> DataFrame:
-    """Replaces ``geom`` by one row per fragment of the ground that it covers, or of its rings ``as_stored``."""
-    srid = srid_of(layer)
-    pieces = udfs.subdivided("geom", MAX_WHOLE_EDGES, MAX_PIECE_EDGES, srid, as_stored=as_stored)
-    listed = swap_column(layer, "geom", pieces.alias("pieces"))
-    return with_srid(swap_column(listed, "pieces", F.explode("pieces").alias("edges")), srid, "edges")
+def cut_into_pieces(layer: DataFrame) -> DataFrame:
+    """Replaces ``geom`` by one row per fragment of the ground that it covers."""
+    return index_ground(layer).rows.drop("box", "level")
+
+
+def cut_tiles(tiles: DataFrame, rule: FillRule) -> DataFrame:
+    """Replaces each tile's ``edges`` by one row per fragment of the ground that they cover under a fill rule."""
+    srid = srid_of(tiles, "edges")
+    pieces = udfs.combined_pieces("edges", rule, MAX_WHOLE_EDGES, MAX_PIECE_EDGES, srid)
+    return one_piece_per_row(swap_column(tiles, "edges", pieces.alias("pieces")), srid)
 
 
 def index_fragments(fragments: DataFrame, margin: float = 0.0) -> BoxIndex:
@@ -34,9 +39,20 @@ def index_fragments(fragments: DataFrame, margin: float = 0.0) -> BoxIndex:
 
 def index_ground(layer: DataFrame) -> BoxIndex:
     """The ground that a layer covers, for overlays. For containment, its border is that of the repaired shapes."""
-    return index_fragments(cut_into_pieces(layer), border_width(srid_of(layer)))
+    srid, seen = srid_of(layer), Observation()
+    pieces = udfs.outline_pieces("geom", MAX_WHOLE_EDGES, MAX_PIECE_EDGES, srid, layers.MAX_TASK_VERTICES)
+    listed = swap_column(layer, "geom", pieces.alias("pieces"))
+    listed = listed.observe(seen, F.expr("count_if(pieces is null) as large"))
+    small = index_fragments(one_piece_per_row(listed, srid), border_width(srid))
+    if not seen.get["large"]:
+        return small
+    both = small.rows.drop("box", "level").unionByName(cut_tiles(large_tiles(layer), even_odd))
+    return index_fragments(both, border_width(srid))
 
 
-def index_rings(layer: DataFrame) -> BoxIndex:
+def index_rings(layer: DataFrame, margin: float = 0.0) -> BoxIndex:
     """A layer's rings as stored, for containment only. Spikes and collapsed rings count as border too."""
-    return index_fragments(cut_into_pieces(layer, as_stored=True), border_width(srid_of(layer)))
+    srid = srid_of(layer)
+    pieces = udfs.ring_pieces("geom", MAX_WHOLE_EDGES, MAX_PIECE_EDGES, srid)
+    listed = swap_column(layer, "geom", pieces.alias("pieces"))
+    return index_fragments(one_piece_per_row(listed, srid), margin + border_width(srid))

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from arealis.functions.crs import border_width, lattice
 from arealis.functions.geometry import BOX, EDGES, GEOM, POINT
-from arealis.kernels.arrays import Edges, Shapes, nest, read_points, write_points
+from arealis.kernels.arrays import Edges, Shapes, nest, read_points, runs, unnest, write_points
 from arealis.kernels.cutting import halve, subdivide
-from arealis.kernels.outline import FillRule, covered_once, even_odd, outline
+from arealis.kernels.outline import FillRule, covered_once, even_odd, link, outline
 from arealis.kernels.projection import grid_to_degrees
 from arealis.kernels.rings import polygons
 from arealis.kernels.thinning import thin
@@ -38,52 +38,67 @@ def shape_in_degrees(geom: str) -> Column:
     return _udf(convert, GEOM)(geom)
 
 
-def outlined(geom: str, srid: int) -> Column:
-    """The outline of what a shape covers."""
+def outlined(geom: str, srid: int, max_vertices: int) -> Column:
+    """The outline of what a shape covers. Null stands for a shape of over ``max_vertices``, here and below."""
     scale = lattice(srid)
 
     def trace(column: pa.Array) -> pa.Array:
         return outline(Shapes.read(column).edges(scale), even_odd).write(len(column), scale)
 
-    return _udf_run_once(trace, EDGES)(geom)
+    return _udf_run_once(_unless_large(trace, max_vertices), EDGES)(geom)
 
 
-def repaired(geom: str, srid: int) -> Column:
+def repaired(geom: str, srid: int, max_vertices: int) -> Column:
     scale = lattice(srid)
 
     def repair(column: pa.Array) -> pa.Array:
         return polygons(outline(Shapes.read(column).edges(scale), even_odd), len(column), scale).write()
 
-    return _udf(repair, GEOM)(geom)
+    return _udf_run_once(_unless_large(repair, max_vertices), GEOM)(geom)
 
 
-def thinned(geom: Column | str, tile: Column | str, tolerance: float, srid: int) -> Column:
-    """A valid shape with fewer vertices. Those on the border of its tile, if it has one, stay."""
-    scale, clearance = lattice(srid), border_width(srid)
+def outline_pieces(geom: str, max_whole: int, max_piece: int, srid: int, max_vertices: int) -> Column:
+    """A shape's outline, cut into a list of small closed pieces."""
+    scale = lattice(srid)
 
-    def simplify(column: pa.Array, tiles: pa.Array) -> pa.Array:
-        shapes = Shapes.read(column)
-        points, owner = np.rint(shapes.points * scale), shapes.owners()
-        low, high = (corner[owner] for corner in _corners(tiles, scale))
-        pinned = ((points - low).real * (points - low).imag * (high - points).real * (high - points).imag) == 0
-        pinned &= tiles.is_valid().to_numpy(zero_copy_only=False)[owner]
-        return thin(shapes, tolerance - clearance, clearance, pinned).write()
+    def cut(column: pa.Array) -> pa.Array:
+        return _pieces(outline(Shapes.read(column).edges(scale), even_odd), len(column), max_whole, max_piece, scale)
 
-    return _udf_run_once(simplify, GEOM)(geom, tile)
+    return _udf_run_once(_unless_large(cut, max_vertices), f"array<{EDGES}>")(geom)
 
 
-def subdivided(geom: str, max_whole: int, max_piece: int, srid: int, *, as_stored: bool) -> Column:
-    """A shape's outline, or its rings as stored, cut into a list of small closed pieces."""
+def ring_pieces(geom: str, max_whole: int, max_piece: int, srid: int) -> Column:
+    """A shape's rings as stored, cut into a list of closed pieces. No edges are crossed."""
     scale = lattice(srid)
 
     def cut(column: pa.Array) -> pa.Array:
-        edges = Shapes.read(column).edges(scale)
-        pieces, source = subdivide(edges if as_stored else outline(edges, even_odd), max_whole, max_piece)
-        return nest(pieces.write(len(source), scale), np.bincount(source, minlength=len(column)))
+        return _pieces(Shapes.read(column).edges(scale), len(column), max_whole, max_piece, scale)
 
     return _udf_run_once(cut, f"array<{EDGES}>")(geom)
 
 
+def combined_pieces(edges: str, rule: FillRule, max_whole: int, max_piece: int, srid: int) -> Column:
+    """What some edges cover under a fill rule, cut into a list of small closed pieces."""
+    scale = lattice(srid)
+
+    def cut(column: pa.Array) -> pa.Array:
+        return _pieces(outline(Edges.read(column, scale), rule), len(column), max_whole, max_piece, scale)
+
+    return _udf_run_once(cut, f"array<{EDGES}>")(edges)
+
+
+def thinned(geom: Column | str, tolerance: float, srid: int, obstacles: str | None = None) -> Column:
+    """A valid shape with fewer vertices, which keeps a list of ``obstacles`` on the side that they were."""
+    clearance = border_width(srid)
+
+    def simplify(column: pa.Array, nearby: pa.Array | None = None) -> pa.Array:
+        foreign = None if nearby is None else (runs(unnest(nearby)[1])[0], read_points(nearby.flatten()))
+        simple = thin(Shapes.read(column), tolerance - clearance, clearance, foreign).write()
+        return _blank(simple, column.is_null().to_numpy(zero_copy_only=False))
+
+    return _udf_run_once(simplify, GEOM)(geom, *filter(None, [obstacles]))
+
+
 def combined(outlines: Column | str, rule: FillRule, srid: int) -> Column:
     """The outline of what several concatenated outlines cover under a fill rule."""
     scale = lattice(srid)
@@ -94,14 +109,24 @@ def combined(outlines: Column | str, rule: FillRule, srid: int) -> Column:
     return _udf_run_once(combine, EDGES)(outlines)
 
 
-def welded(outlines: Column | str, srid: int) -> Column:
+def merged(outlines: Column | str, srid: int) -> Column:
     """The union of concatenated outlines, as a valid shape."""
     scale = lattice(srid)
 
-    def weld(column: pa.Array) -> pa.Array:
+    def merge(column: pa.Array) -> pa.Array:
         return polygons(outline(Edges.read(column, scale), covered_once), len(column), scale).write()
 
-    return _udf_run_once(weld, GEOM)(outlines)
+    return _udf_run_once(merge, GEOM)(outlines)
+
+
+def welded(fragments: Column | str, srid: int) -> Column:
+    """The valid shape that concatenated fragments were cut from. They are linked, not crossed again."""
+    scale = lattice(srid)
+
+    def weld(column: pa.Array) -> pa.Array:
+        return polygons(link(Edges.read(column, scale)), len(column), scale).write()
+
+    return _udf_run_once(weld, GEOM)(fragments)
 
 
 def tiled(outlines: str, box: str, halvings: int, srid: int) -> Column:
@@ -122,6 +147,24 @@ def tiled(outlines: str, box: str, halvings: int, srid: int) -> Column:
     return _udf_run_once(cut, f"array<struct<tile:{BOX},edges:{EDGES}>>")(outlines, box)
 
 
+def _pieces(edges: Edges, n_shapes: int, max_whole: int, max_piece: int, scale: float) -> pa.Array:
+    pieces, source = subdivide(edges, max_whole, max_piece)
+    return nest(pieces.write(len(source), scale), np.bincount(source, minlength=n_shapes))
+
+
+def _unless_large(step: Callable[[pa.Array], pa.Array], max_vertices: int) -> Callable[[pa.Array], pa.Array]:
+    def guarded(column: pa.Array) -> pa.Array:
+        large = np.bincount(Shapes.read(column).owners(), minlength=len(column)) > max_vertices
+        return _blank(step(_blank(column, large)), large)
+
+    guarded.__name__ = step.__name__
+    return guarded
+
+
+def _blank(column: pa.Array, mask: np.ndarray) -> pa.Array:
+    return column.take(pa.array(np.arange(len(column)), mask=mask)) if mask.any() else column
+
+
 def _corners(boxes: pa.StructArray, scale: float) -> tuple[np.ndarray, np.ndarray]:
     return np.rint(read_points(boxes, "x0", "y0") * scale), np.rint(read_points(boxes, "x1", "y1") * scale)
 

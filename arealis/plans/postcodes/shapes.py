@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from arealis.functions import geometry
 from arealis.functions.crs import DEGREES
 from arealis.operators.spatial.box_join import BoxIndex
-from arealis.operators.spatial.dissolve import dissolve, dissolve_in_tiles
+from arealis.operators.spatial.dissolve import dissolve, index_union
 from arealis.operators.spatial.layers import StoredPoints, points_layer
 from arealis.operators.spatial.overlay import intersect, weld
-from arealis.operators.spatial.pieces import index_ground
 from arealis.operators.spatial.voronoi import index_cells
 from arealis.plans.postcodes.directory import best_fit_districts
 from arealis.plans.postcodes.positions import located, on_grid, sector_centres
@@ -26,7 +25,7 @@ def sector_cells(points: DataFrame, land: DataFrame) -> tuple[BoxIndex, BoxIndex
         centres = materialise(centres.select("post_sector", "point"))
         return centres, StoredPoints(centres.select("point").distinct())
 
-    (sectors, sites), ground = concurrently(land.sparkSession, find_centres, lambda: _merged_ground(land))
+    (sectors, sites), ground = concurrently(land.sparkSession, find_centres, lambda: index_union(land))
     return index_cells(sites, ground.extent), ground, sectors
 
 
@@ -43,7 +42,7 @@ def unit_shapes(points: DataFrame, land: DataFrame) -> DataFrame:
     """Each distinct position with its ``n_postcodes`` and the land nearest to it, which may be none."""
     positions = located(points).groupBy("easting", "northing").agg(F.count_distinct("postcode").alias("n_postcodes"))
     sites, ground = concurrently(
-        points.sparkSession, lambda: StoredPoints(on_grid(positions)), lambda: _merged_ground(land)
+        points.sparkSession, lambda: StoredPoints(on_grid(positions)), lambda: index_union(land)
     )
     shapes = weld(intersect(index_cells(sites, ground.extent), ground), "easting", "northing")
     return sites.rows.drop("point").join(shapes, ["easting", "northing"], "left").fillna({"area_m2": 0.0})
@@ -56,7 +55,3 @@ def district_shapes(directory: DataFrame, areas: DataFrame) -> DataFrame:
     shapes = shapes.withColumn("perimeter_m", geometry.length()).drop("edges")
     districts = members.groupBy("post_district").agg(F.count("*").alias("n_areas"))
     return districts.join(shapes, "post_district", "left").fillna({"area_m2": 0.0, "perimeter_m": 0.0})
-
-
-def _merged_ground(land: DataFrame) -> BoxIndex:
-    return index_ground(dissolve_in_tiles(land))

@@ -106,7 +106,7 @@ def test_pieces_of_a_large_shape_are_small_and_keep_its_area():
 def test_thinning_keeps_every_polygon_and_hole(jts, rings, tolerance):
     shapes = polygons(traced(rings), 1, SCALE)
     before = valid_shape(jts, shapes)
-    after = valid_shape(jts, thin(shapes, tolerance, 1e-6, np.zeros(len(shapes.points), bool)))
+    after = valid_shape(jts, thin(shapes, tolerance, 1e-6))
     assert ring_counts(after) == ring_counts(before)
     jts.assert_differs_only_near(after, before, stored_rings(shapes.write()[0].as_py()), 1.02 * tolerance)
 
@@ -114,7 +114,7 @@ def test_thinning_keeps_every_polygon_and_hole(jts, rings, tolerance):
 def test_thinning_does_not_cut_off_a_bay_that_holds_a_hole():
     def n_shell_vertices(rings):
         shapes = polygons(traced(rings), 1, SCALE)
-        return thin(shapes, 5, 1e-6, np.zeros(len(shapes.points), bool)).ring_sizes[0]
+        return thin(shapes, 5, 1e-6).ring_sizes[0]
 
     bulging = [(0, 0), (50, -4), (100, 0), (100, 100), (0, 100)]
     assert (n_shell_vertices([bulging]), n_shell_vertices([bulging, box(49, -2, 51, -1)])) == (5, 6)

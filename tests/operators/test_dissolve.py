@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from arealis.functions.crs import DEGREES
 from arealis.operators.spatial import dissolve
 from tests.support.jts import ring_counts, rings_of
 from tests.support.shapes import blob, box, closed, layer, text_of
@@ -44,3 +45,21 @@ def test_simplified_polygons_are_stitched_across_tiles(spark, jts, shapes):
     assert found.isValid() and ring_counts(found) == ring_counts(expected)
     assert found.getNumPoints() < expected.getNumPoints()
     jts.assert_differs_only_near(found, expected, rings_of(expected.toText()), 40.5)
+
+
+@pytest.mark.parametrize("n_edges", [48_000, 52_000, 200_000])
+def test_a_finely_drawn_island_keeps_only_its_corners_at_any_size(spark, monkeypatch, n_edges):
+    monkeypatch.undo()
+    corners = np.array([(0, 50), (3, 50.5), (2.5, 54), (0.2, 53)])
+    sides = [np.linspace(a, b, n_edges // 4, endpoint=False) for a, b in zip(corners, np.roll(corners, -1, axis=0))]
+    island = layer(spark, "id", {"island": [np.vstack(sides).tolist()]}, DEGREES)
+    [[[[ring]]]] = dissolve.dissolve_to_polygons(island, 0.001).collect()
+    assert np.array(ring) == pytest.approx(np.vstack([corners, corners[:1]]))
+
+
+def test_an_islet_in_a_shallow_bay_is_not_swallowed(spark, jts):
+    shore = [(x, 1000 - 30 * np.sin(np.pi * x / 1000)) for x in range(1000, -1, -2)]
+    land = layer(spark, "id", {"mainland": [[(0, 0), (1000, 0), *shore]], "islet": [box(490, 980, 510, 990)]})
+    rows = dissolve.dissolve_to_polygons(land, 40).collect()
+    found = jts.read(text_of([row.geom[0] for row in rows]))
+    assert found.isValid() and found.getNumGeometries() == 2 and found.getNumPoints() <= 11

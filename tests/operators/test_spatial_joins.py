@@ -40,6 +40,14 @@ def test_box_join_finds_each_pair_once_whatever_may_be_broadcast(spark, monkeypa
     assert {kind for kind in ("BroadcastHashJoin", "SortMergeJoin", "NestedLoop", "Cartesian") if kind in plan} == joins
 
 
+def test_the_pairs_of_stacked_boxes_are_made_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(box_joins, "MAX_BROADCAST_LOAD", 0)
+    stacked = np.tile([1.0, 1.0, 2.0, 2.0], (1500, 1))
+    pairs = box_joins.box_join(boxes(spark, "a", stacked), boxes(spark, "b", stacked))
+    per_task = [n for _, n in pairs.selectExpr("spark_partition_id() as task").groupBy("task").count().collect()]
+    assert sum(per_task) == 1500**2 and max(per_task) < sum(per_task) / 3
+
+
 def test_points_on_seams_are_inside_and_points_on_any_ring_are_not(spark, jts, monkeypatch):
     monkeypatch.setattr(pieces, "MAX_WHOLE_EDGES", 0)
     monkeypatch.setattr(pieces, "MAX_PIECE_EDGES", 6)
