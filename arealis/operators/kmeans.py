@@ -2,55 +2,106 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.mllib import clustering as rdd_clustering
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arealis.operators.ranking import number_rows
 from arealis.operators.vectors import Vectors, as_matrix
+from arealis.runtime import concurrently, materialise
 
 MAX_ITERATIONS = 1000
+MAX_COST_RATIO = 1.5
+MAX_BLOCK_VECTORS = 50_000
 
 # Centres that move less than this have the same members as before; the rest is rounding.
 _STILL = 1e-12
 
 
 def fit_centres(vectors: Vectors, k: int, seed: int) -> np.ndarray:
-    """Exactly ``k`` centres, fewer only with fewer distinct vectors, in the order of their lowest member's key."""
-    centres = seeded_centres(vectors, k, seed, MAX_ITERATIONS, "k-means||")
-    centres, spares = _review(vectors, centres)
-    for _ in range(k):
-        if len(centres) == k or not spares:
-            break
-        centres, spares = _review(vectors, refine_centres(vectors, np.vstack([centres, spares])[:k]))
-    return centres
+    """Exactly ``k`` centres, fewer only with fewer distinct vectors, in the order of their lowest member's key.
+
+    They come from a seeded start, unless that was so unlucky as to cost ``MAX_COST_RATIO`` times the fixed start's.
+    """
+    seeded, (fixed, fixed_cost) = concurrently(
+        vectors.rows.sparkSession,
+        lambda: _fill(vectors, seeded_centres(vectors, k, seed, MAX_ITERATIONS, "k-means||"), k),
+        lambda: refine_centres(vectors, fixed_start(vectors, k)),
+    )
+    return seeded[0] if seeded[1] <= MAX_COST_RATIO * fixed_cost else _fill(vectors, fixed, k)[0]
+
+
+def fixed_start(vectors: Vectors, k: int) -> np.ndarray:
+    """A start without chance: vectors spaced evenly through the order of their keys."""
+    ranks = [-(-number * vectors.count // k) for number in range(1, k + 1) if vectors.count]
+    ranked = number_rows(vectors.rows.select(vectors.key, "vector"), [vectors.key], "rank")
+    starts = dict(ranked.where(F.col("rank").isin(ranks)).select("rank", "vector").collect())
+    return np.array([starts[rank] for rank in ranks]).reshape(len(ranks), vectors.width)
 
 
 def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start: str) -> np.ndarray:
     """At most ``k`` centres from a random start."""
     if min(k, vectors.count) < 2 or not vectors.width:
         first = [row.vector for row in vectors.rows.orderBy(vectors.key).take(1)]
-        return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))
+        return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))[0]
     features = vectors.in_fixed_order().select(array_to_vector("vector").alias("features"))
     # The block solver, which MLlib picks for wide vectors, fails if there are fewer than k distinct ones.
     model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start, solver="row").fit(features)
     return np.array(model.clusterCenters())
 
 
-def refine_centres(vectors: Vectors, start: np.ndarray) -> np.ndarray:
-    """Lloyd's steps from given centres until nothing changes. A centre without members stays where it is.
+def refine_centres(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, float]:
+    """Lloyd's steps from given centres until nothing changes, and the summed squared distance at the end.
 
-    Only MLlib's RDD interface takes starting centres. It converts the vectors once and then iterates in the JVM.
+    A centre without members stays where it is. Each task sums its own vectors by cluster. The sums are added as
+    decimals, so that the order in which tasks finish does not show. A task that holds all vectors takes all the steps.
     """
-    if not start.size:
-        return start
-    points = vectors.in_fixed_order().rdd.map(lambda row: row.vector)
-    initial = rdd_clustering.KMeansModel(list(start))
-    model = rdd_clustering.KMeans.train(points, len(start), MAX_ITERATIONS, epsilon=_STILL, initialModel=initial)
-    return np.array(model.clusterCenters)
+    rows, width, alone = vectors.in_fixed_order().select("vector"), vectors.width, vectors.count <= MAX_BLOCK_VECTORS
+    rows, cost = rows.coalesce(1) if alone else materialise(rows), 0.0
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in [pa.concat_batches(list(batches))] if alone else batches:
+            matrix = as_matrix(batch["vector"], width)
+            totals = cluster_totals(matrix, lloyd(matrix, centres, MAX_ITERATIONS - 1) if alone else centres)
+            yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
+
+    for _ in range(MAX_ITERATIONS if centres.size else 0):
+        sums = rows.mapInArrow(add_up, "entry bigint, total double").groupBy("entry")
+        sums = sums.agg(F.expr("double(sum(cast(total as decimal(38, 18)))) as total")).toArrow().sort_by("entry")
+        totals, before = sums["total"].to_numpy().reshape(len(centres), -1), centres
+        centres, cost = _means(totals, before), totals[:, -1].sum()
+        if alone or np.abs(centres - before).max() <= _STILL:
+            break
+    return centres, cost
+
+
+def lloyd(matrix: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's steps on one block of vectors."""
+    for _ in range(iterations):
+        centres, before = _means(cluster_totals(matrix, centres), centres), centres
+        if np.array_equal(centres, before):
+            break
+    return centres
+
+
+def cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """For each centre: the sum of the vectors nearest to it, their number, and their summed squared distance."""
+    nearest, distances = nearest_centres(matrix, centres)
+    return np.column_stack([np.bincount(nearest, terms, len(centres)) for terms in (*matrix.T, None, distances)])
+
+
+def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's nearest centre, the first of equally near ones, and the squared distance to it."""
+    nearest, least = np.zeros(len(matrix), np.int32), np.full(len(matrix), np.inf)
+    for index, centre in enumerate(centres):
+        distances = np.square(matrix - centre).sum(axis=1)
+        nearest[distances < least], least = index, np.minimum(distances, least)
+    return nearest, least
 
 
 def assign_clusters(rows: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -61,18 +112,34 @@ def assign_clusters(rows: DataFrame, centres: np.ndarray) -> DataFrame:
     return rows.withColumn("nearest", _nearest_centre(centres)).select(*rows.columns, "nearest.*")
 
 
-def _review(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, list[list[float]]]:
-    """The centres that have members, by their lowest key; and as spare centres, their worst-served members."""
+def _means(totals: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    counts = totals[:, -2:-1]
+    return np.where(counts > 0, totals[:, :-2] / np.maximum(counts, 1), centres)
+
+
+def _fill(vectors: Vectors, centres: np.ndarray, k: int) -> tuple[np.ndarray, float]:
+    """Orders the centres and replaces those without members. Also gives the summed squared distance."""
+    centres, spares, cost = _review(vectors, centres)
+    for _ in range(k):
+        if len(centres) == k or not spares:
+            break
+        centres, spares, cost = _review(vectors, refine_centres(vectors, np.vstack([centres, spares])[:k])[0])
+    return centres, cost
+
+
+def _review(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, list[list[float]], float]:
+    """The centres that have members, by their lowest key; as spares, their worst-served members; and the cost."""
+    farthest = F.max(F.struct("squared_distance", "vector")).alias("farthest")
     clusters = (
         assign_clusters(vectors.rows, centres)
         .groupBy("cluster")
-        .agg(F.min(vectors.key).alias("lowest"), F.max(F.struct("squared_distance", "vector")).alias("farthest"))
+        .agg(F.min(vectors.key).alias("lowest"), farthest, F.sum("squared_distance").alias("cost"))
         .orderBy("lowest")
         .take(len(centres))
     )
     outliers = sorted((cluster.farthest for cluster in clusters), reverse=True)
     spares = [outlier.vector for outlier in outliers if outlier.squared_distance > _STILL**2]
-    return centres[[cluster.cluster - 1 for cluster in clusters]], spares
+    return centres[[cluster.cluster - 1 for cluster in clusters]], spares, sum(cluster.cost for cluster in clusters)
 
 
 def _nearest_centre(centres: np.ndarray) -> Column:
@@ -83,9 +150,9 @@ def _nearest_centre(centres: np.ndarray) -> Column:
     @F.arrow_udf(result_type)
     def nearest_centre(column: pa.Array) -> pa.Array:
         present = column.is_valid().to_numpy(zero_copy_only=False)
-        matrix, distances = as_matrix(column.drop_null(), centres.shape[1]), np.zeros((len(centres), len(column)))
-        distances[:, present] = [np.square(matrix - centre).sum(axis=1) for centre in centres]
-        fields = [distances.argmin(axis=0).astype(np.int32) + 1, distances.min(axis=0)]
+        nearest, distances = np.zeros(len(column), np.int32), np.zeros(len(column))
+        nearest[present], distances[present] = nearest_centres(as_matrix(column.drop_null(), centres.shape[1]), centres)
+        fields = [nearest + 1, distances]
         return pa.StructArray.from_arrays(fields, ["cluster", "squared_distance"], mask=column.is_null())
 
     return nearest_centre.asNondeterministic()("vector")

@@ -1,8 +1,10 @@
-"""Approximate nearest neighbours of every vector, by an inverted file that tunes itself.
+"""Approximate nearest neighbours of every vector, by an inverted file of two levels that tunes itself.
 
-Vectors are filed under their nearest coarse centre, and each searches the lists of the few centres nearest to it.
-How many is measured rather than guessed: one pass finds the true neighbours of a fixed number of trial vectors, and
-the search goes as deep as it must to find nearly all of those.
+Vectors are filed under their nearest coarse centre, and each such *cell* is clustered into short *lists*. A vector
+compares itself with the coarse centres, with the lists' centres in its nearest cells, and with the members of its
+nearest lists. How many cells and lists is measured rather than guessed: one pass finds the true neighbours of some
+trial vectors, and the search goes as deep as it must to find the wanted share of those. Only the coarse centres, whose
+number grows with the square root of the table's size, are held in one place.
 """
 
 from __future__ import annotations
@@ -17,73 +19,120 @@ from pyspark.sql import functions as F
 
 from arealis.kernels.arrays import nest
 from arealis.operators.joins import split_hot_keys
-from arealis.operators.kmeans import seeded_centres
+from arealis.operators.kmeans import lloyd, nearest_centres, seeded_centres
 from arealis.operators.vectors import Vectors, as_matrix
 from arealis.runtime import materialise
 
-LIST_SIZE = 256
-MAX_LISTS = 20_000
-TRIAL_VECTORS = 400
+LIST_SIZE = 32
+MAX_SHARD_VECTORS = 100_000
 
 _SEED = 42
+_ITERATIONS = 5
 _ROWS_AT_ONCE = 256
 
 
-def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97) -> DataFrame:
-    """For each key, ``k`` other keys as ``neighbour``, with the true ``distance`` and a ``position`` from 1."""
+def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97, n_trials: int = 1_000) -> DataFrame:
+    """For each key, ``k`` other keys as ``neighbour``, with the true ``distance`` and a ``position`` from 1.
+
+    The search finds the share ``recall`` of the true neighbours of ``n_trials`` vectors drawn by hash. Whatever the
+    size of the table, the standard error of that share is below ``sqrt(recall * (1 - recall) / n_trials)``.
+    """
     rows, width = vectors.rows.selectExpr(f"{vectors.key} as key", "vector"), vectors.width
-    n_lists = min(vectors.count // LIST_SIZE, math.isqrt(16 * vectors.count), MAX_LISTS)
-    centres = seeded_centres(vectors, n_lists, _SEED, 5, "random") if n_lists > 1 else np.zeros((1, width))
+    centres = seeded_centres(vectors, math.isqrt(vectors.count // LIST_SIZE) + 1, _SEED, _ITERATIONS, "random")
+    centres = centres if vectors.count else np.zeros((1, width))
 
     # Of many equal vectors, only those with the lowest keys can ever be chosen.
     members = _top(rows, "vector", ["key"], k + 1).drop("position")
-    members = materialise(members.withColumn("list", _nearest_lists(centres, 1)[0]))
-    sizes = np.zeros(len(centres), np.int64)
-    for number, size in members.groupBy("list").count().collect():
-        sizes[number] = size
-    enough_members = int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
-    depth = min(max(_search_depth(members, centres, k, recall), enough_members), len(centres))
-
-    queries = materialise(rows.withColumn("lists", _nearest_lists(centres, depth)))
-    queries = queries.selectExpr("key", "vector", "explode(lists) as list")
-    queries, members, block = split_hot_keys(queries, members, ["list"], "key")
+    members = materialise(members.withColumn("cell", _nearest_cells(centres, 1)[0]))
+    cell_sizes = np.zeros(len(centres), np.int64)
+    for number, size in members.groupBy("cell").count().collect():
+        cell_sizes[number] = size
+    members, lists = _file_in_lists(members, cell_sizes, width)
+
+    def rank_lists(queries: DataFrame, n_cells: int, n_lists: int) -> DataFrame:
+        in_cells = queries.select("key", "vector", F.explode(_nearest_cells(centres, n_cells)).alias("cell"))
+        found = _search(materialise(in_cells), lists.withColumnRenamed("list", "key"), "cell", n_lists, width)
+        return _top(found, "key", ["distance", "neighbour"], n_lists).selectExpr("key", "neighbour as list", "position")
+
+    trials = materialise(members.orderBy(F.xxhash64("key")).limit(n_trials).select("key", "vector"))
+    truth = materialise(_true_neighbours(trials.toArrow(), members, centres, k))
+    n_cells = max(_depth(truth, "cell_rank", (1 + recall) / 2), _enough(cell_sizes, k))
+    # A neighbour in a cell that is not searched stays unfound, so the lists must make up for it.
+    reached = truth.join(rank_lists(trials, n_cells, vectors.count), ["key", "list"])
+    shortest = [size for (size,) in lists.select("size").orderBy("size").take(k + 1)]
+    n_lists = max(_depth(reached, "position", 2 * recall / (1 + recall)), _enough(shortest, k))
+
+    queries = materialise(rank_lists(rows, n_cells, n_lists).drop("position").join(rows, "key"))
+    found = _search(queries, members, "list", k + 1, width).where("key != neighbour")
+    return _top(found, "key", ["distance", "neighbour"], k).withColumnRenamed("key", vectors.key)
+
+
+def _file_in_lists(members: DataFrame, cell_sizes: np.ndarray, width: int) -> tuple[DataFrame, DataFrame]:
+    """Gives each member a ``list``. Also returns each list's ``cell``, ``size`` and centre ``vector``."""
+    n_shards = F.lit(np.ceil(cell_sizes / MAX_SHARD_VECTORS).astype(int).tolist())[F.col("cell")]
+    shard = F.pmod(F.xxhash64("key"), n_shards) * len(cell_sizes) + F.col("cell")
+
+    def cluster(filed: pa.Table) -> pa.Table:
+        filed = filed.sort_by("key")
+        matrix = as_matrix(filed["vector"], width)
+        start = np.random.default_rng(_SEED).permutation(matrix)[: max(len(matrix) // LIST_SIZE, 1)]
+        nearest, _ = nearest_centres(matrix, centres := lloyd(matrix, start, _ITERATIONS))
+        filed = filed.append_column("list", pa.array(filed["shard"].to_numpy() << 24 | nearest))
+        return filed.append_column("centre", nest(pa.array(centres[nearest].ravel()), np.full(len(matrix), width)))
+
+    sharded = members.withColumn("shard", shard)
+    schema = sharded.selectExpr("*", "bigint(null) as list", "cast(null as array<double>) as centre").schema
+    filed = materialise(sharded.groupBy("shard").applyInArrow(cluster, schema))
+    lists = filed.groupBy("cell", "list").agg(F.count("*").alias("size"), F.first("centre").alias("vector"))
+    return filed.select("key", "vector", "cell", "list"), materialise(lists)
+
+
+def _search(queries: DataFrame, targets: DataFrame, group: str, k: int, width: int) -> DataFrame:
+    """Each query's ``k`` nearest targets in every block of its ``group``: ``key``, ``neighbour`` and ``distance``."""
 
     def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        query, member, gap = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k + 1)
-        return pa.table({"key": asking["key"].take(query), "neighbour": filed["key"].take(member), "distance": gap})
+        query, target, gap = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k)
+        return pa.table({"key": asking["key"].take(query), "neighbour": filed["key"].take(target), "distance": gap})
 
-    schema = rows.selectExpr("key", "key as neighbour", "double(null) as distance").schema
-    found = queries.groupBy(*block).cogroup(members.groupBy(*block)).applyInArrow(search, schema)
-    ranked = _top(found.where("key != neighbour"), "key", ["distance", "neighbour"], k)
-    return ranked.withColumnRenamed("key", vectors.key)
+    schema = f"key {dict(queries.dtypes)['key']}, neighbour {dict(targets.dtypes)['key']}, distance double"
+    queries, targets, block = split_hot_keys(queries, targets, [group], "key")
+    return queries.groupBy(*block).cogroup(targets.groupBy(*block)).applyInArrow(search, schema)
 
 
-def _search_depth(members: DataFrame, centres: np.ndarray, k: int, recall: float) -> int:
-    """How many lists the trial vectors must search to find the wanted share of their true neighbours."""
-    if len(centres) == 1:
-        return 1
-    width = centres.shape[1]
-    trials = as_matrix(members.orderBy(F.xxhash64("key")).limit(TRIAL_VECTORS).toArrow()["vector"], width)
+def _true_neighbours(trials: pa.Table, members: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
+    """For each true neighbour of a trial ``key``: its ``list``, and the ``cell_rank`` of its cell from the trial."""
+    matrix = as_matrix(trials["vector"], centres.shape[1])
+    cell_ranks = _squared_distances(matrix, centres).argsort(axis=1).argsort(axis=1) + 1
 
     def search_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trial, member, distance = _closest(trials, as_matrix(batch["vector"], width), k + 1)
-            yield pa.record_batch({"trial": trial, "list": batch["list"].take(member), "distance": distance})
+            trial, member, distance = _closest(matrix, as_matrix(batch["vector"], centres.shape[1]), k + 1)
+            found = {"key": trials["key"].combine_chunks().take(trial), "list": batch["list"].take(member)}
+            ranks = cell_ranks[trial, batch["cell"].to_numpy()[member]]
+            yield pa.record_batch(found | {"cell_rank": ranks, "distance": distance})
+
+    schema = f"key {dict(members.dtypes)['key']}, list bigint, cell_rank bigint, distance double"
+    nearest = _top(members.mapInArrow(search_batches, schema), "key", ["distance", "list"], k + 1)
+    return nearest.where("position > 1").drop("position")
+
+
+def _depth(rows: DataFrame, rank: str, share: float) -> int:
+    """The rank that the given share of the trial rows does not exceed."""
+    return int(rows.selectExpr(f"percentile_disc({share!r}D) within group (order by {rank})").first()[0] or 1)
+
 
-    found = members.mapInArrow(search_batches, "trial bigint, list int, distance double")
-    truth = _top(found, "trial", ["distance"], k + 1).where("position > 1").toArrow()
-    list_ranks = _squared_distances(trials, centres).argsort(axis=1).argsort(axis=1)
-    needed = list_ranks[truth["trial"].to_numpy(), truth["list"].to_numpy()]
-    return int(np.quantile(needed, recall, method="higher")) + 1
+def _enough(sizes: np.ndarray | list[int], k: int) -> int:
+    """How many cells or lists are sure to hold a vector and ``k`` others."""
+    return int(np.searchsorted(np.cumsum(np.sort(sizes)), k + 1)) + 1
 
 
-def _nearest_lists(centres: np.ndarray, depth: int) -> Column:
+def _nearest_cells(centres: np.ndarray, depth: int) -> Column:
     @F.arrow_udf("array<int>")
-    def nearest_lists(column: pa.Array) -> pa.Array:
-        _, lists, _ = _closest(as_matrix(column, centres.shape[1]), centres, depth)
-        return nest(pa.array(lists, pa.int32()), np.full(len(column), depth))
+    def nearest_cells(column: pa.Array) -> pa.Array:
+        _, cells, _ = _closest(as_matrix(column, centres.shape[1]), centres, depth)
+        return nest(pa.array(cells, pa.int32()), np.full(len(column), min(depth, len(centres))))
 
-    return nearest_lists("vector")
+    return nearest_cells("vector")
 
 
 def _closest(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

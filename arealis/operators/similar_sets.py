@@ -1,9 +1,10 @@
 """All pairs of sets whose Jaccard similarity reaches a threshold, exactly and without comparing all pairs.
 
-With items ordered from rare to common, two similar sets must share an item among the first few of each (Xiao et al.
-2008). Candidates therefore come from a join on those items only, which leaves out the items that everyone has. Within
-the join, a fixed-width signature bounds the overlap (Sandes et al. 2020), so that few candidates are ever shuffled.
-Equal sets are searched as one. No set is ever gathered into a single row.
+With items ordered from rare to common, two similar sets must share items among the first few of each (Xiao et al.
+2008), and the fewer the more their sizes differ. Items are dealt into groups, so few that two of the shared ones must
+fall in the same group (Wang et al. 2016). Candidates therefore come from a join on the two sets' size bands and a pair
+of rare items. A fixed-width signature then bounds the overlap (Sandes et al. 2020), so that few candidates are counted
+in full. Equal sets are searched as one. No set is ever gathered into a single row.
 """
 
 from __future__ import annotations
@@ -15,11 +16,16 @@ from arealis.operators.joins import join_null_safe, split_hot_keys
 from arealis.operators.ranking import number_rows
 from arealis.runtime import concurrently, materialise
 
+BANDS_PER_DOUBLING = 4
+
+_BANDS = ["low_band", "high_band"]
 _SIGNATURE = [f"signature_{word}" for word in range(16)]
 
 
 def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> DataFrame:
     """Pairs ``key < other`` with ``n_shared`` and ``jaccard``, from distinct rows of a set's key and an item."""
+    if not 0 < threshold <= 1:
+        raise ValueError("the threshold must be above 0 and at most 1")
     spark = members.sparkSession
     members = materialise(members.select(F.col(key).alias("key"), F.col(item).alias("item")))
     ranks = number_rows(members.groupBy("item").count(), ["count", "item"], "rank")
@@ -30,9 +36,11 @@ def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> D
 
     firsts = sets.groupBy("fingerprint").agg(F.min("key").alias("original"))
     sets = join_null_safe(sets, firsts, ["fingerprint"]).drop("fingerprint")
-    originals = sets.where("key = original").drop("original")
+    originals = materialise(sets.where("key = original").drop("original"))
 
-    candidates = _candidates(join_null_safe(members, originals, ["key"]), threshold)
+    loose = threshold * (1 - 1e-9)
+    met = _meetings(join_null_safe(members, originals.select("key", "size"), ["key"]), loose).distinct()
+    candidates = _within_signature_bound(met, originals, loose)
     similar = _count_shared(candidates, members).where(F.col("jaccard") >= threshold)
     equal = originals.selectExpr("key", "key as other", "size as n_shared", "1D as jaccard")
     return _for_all_copies(similar.unionByName(equal), sets).withColumnRenamed("key", key)
@@ -57,22 +65,56 @@ def _describe(members: DataFrame) -> DataFrame:
     return members.groupBy("key").agg(F.count("*").alias("size"), fingerprint, *flips)
 
 
-def _candidates(members: DataFrame, threshold: float) -> DataFrame:
-    """Pairs that pass every necessary test, the smaller set being ``other``."""
-    loose = threshold * (1 - 1e-12)
-    needed = f"{loose / (1 + loose)!r}D"  # the least overlap, as a share of the two sizes added
-    members = members.selectExpr("* except (position)", "size - position + 1 as remaining")
-    prefixes = materialise(members.where(f"remaining >= {loose!r}D * size"))
-    short_prefixes = prefixes.where(f"remaining >= 2 * {needed} * size")
-    larger, smaller, keys = split_hot_keys(prefixes, short_prefixes, ["rank"], "key")
-    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
-    may_match = f"""
-        (b.size < a.size or (b.size = a.size and b.key < a.key))
-        and least(a.remaining, b.remaining) >= {needed} * (a.size + b.size)
-        and {differing} <= (1 - 2 * {needed}) * (a.size + b.size)
+def _meetings(members: DataFrame, threshold: float) -> DataFrame:
+    """A row for each token that two sets share, the smaller set being ``other``.
+
+    Sets that hold much of all there is share many tokens. Where two bands have fewer pairs of sets than matches of
+    tokens, all their sets get one and the same token, so that the join is never more work than comparing them.
     """
-    matches = larger.alias("a").join(smaller.alias("b"), keys).where(may_match)
-    return matches.selectExpr("a.key", "b.key as other", "a.size + b.size as sizes").distinct()
+    tokens = materialise(_tokens(members, threshold))
+    counts = "count_if(is_larger) * count_if(not is_larger)"
+    matches = tokens.groupBy(*_BANDS, "token").agg(F.expr(f"{counts} as n")).groupBy(*_BANDS).agg(F.sum("n").alias("n"))
+    pairs = tokens.select(*_BANDS, "is_larger", "key").distinct().groupBy(*_BANDS).agg(F.expr(f"{counts} as n_pairs"))
+    tokens = tokens.join(materialise(matches.join(pairs, _BANDS).where("n > 0")), _BANDS)
+    tokens = tokens.selectExpr("key", "size", "is_larger", *_BANDS, "if(n > n_pairs, 0, token) as token")
+    tokens = materialise(tokens.distinct())
+    larger, smaller = (tokens.where(side) for side in ("is_larger", "not is_larger"))
+    larger, smaller, keys = split_hot_keys(larger, smaller, [*_BANDS, "token"], "key")
+    met = larger.alias("a").join(smaller.alias("b"), keys)
+    return met.selectExpr("a.key", "b.key as other", "(b.size, b.key) < (a.size, a.key) as in_order")
+
+
+def _tokens(members: DataFrame, threshold: float) -> DataFrame:
+    """A set's pairs of rare items, for each band that a similar set's size may be in. A tiny set's are single items."""
+
+    def band(size: str) -> str:
+        return f"floor({BANDS_PER_DOUBLING} * log2({size}))"
+
+    def least_size(name: str) -> str:
+        return f"pow(2, {name} / {BANDS_PER_DOUBLING})"
+
+    own, needed = band("size"), threshold / (1 + threshold)
+    lower, higher = band(f"ceil(size * {threshold!r}D)"), band(f"floor(size / {threshold!r}D)")
+    partner = f"if(is_larger, {least_size('low_band')}, greatest(size, {least_size('high_band')}))"
+    prefixes = (
+        members.selectExpr("*", "explode(array(true, false)) as is_larger")
+        .selectExpr("*", f"explode(sequence({own}, if(is_larger, {lower}, {higher}))) as band")
+        .selectExpr("*", f"least(band, {own}) as low_band", f"greatest(band, {own}) as high_band")
+        .selectExpr("*", f"floor({least_size('low_band')} * {threshold / 2!r}D) as n_groups")
+        .where(f"size - position + 1 + n_groups >= greatest({threshold!r}D * size, {needed!r}D * (size + {partner}))")
+    )
+    groups = prefixes.groupBy("key", "size", "is_larger", *_BANDS, "n_groups", F.expr("try_mod(rank, n_groups)"))
+    pairs = "flatten(transform(ranks, (a, i) -> transform(slice(ranks, i + 2, size(ranks)), b -> xxhash64(a, b))))"
+    listed = groups.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
+    return listed.selectExpr("key", "size", "is_larger", *_BANDS, f"explode(if(n_groups = 0, ranks, {pairs})) as token")
+
+
+def _within_signature_bound(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    both = pairs.where("in_order").join(sets.alias("a"), "key")
+    both = both.join(sets.withColumnRenamed("key", "other").alias("b"), "other")
+    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
+    close = both.where(f"{differing} <= {(1 - threshold) / (1 + threshold)!r}D * (a.size + b.size)")
+    return close.selectExpr("key", "other", "a.size + b.size as sizes")
 
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:

@@ -50,6 +50,26 @@ def test_a_cluster_that_ends_up_empty_is_refilled(spark, monkeypatch):
     assert clusters(vectors(spark, [[0], [1], [10], [11], [100]]), 3) == [1, 1, 2, 2, 3]
 
 
+def test_an_unlucky_start_gives_way_to_the_fixed_one(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "seeded_centres", lambda *_: np.array([[0.0], [1.0], [150.5]]))
+    assert clusters(vectors(spark, [[0], [1], [100], [101], [200], [201]]), 3) == [1, 1, 2, 2, 3, 3]
+
+
+def test_neighbours_are_found_among_a_small_share_of_all_pairs(spark, monkeypatch):
+    compared, search = [], neighbours._search
+
+    def counting_search(queries, targets, group, *rest):
+        compared.append(queries.select(group).join(targets.select(group), group).count())
+        return search(queries, targets, group, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", counting_search)
+    matrix = np.random.default_rng(18).normal(size=(5000, 3))
+    found = neighbours.nearest_neighbours(vectors(spark, matrix), 10, recall=0.95).toPandas()
+    tenth = np.partition(distances(matrix, matrix), 10, axis=1)[:, 10]
+    assert len(found) == 50_000 and (found.distance <= tenth[found.id] * (1 + 1e-9)).mean() >= 0.93
+    assert sum(compared) < 0.07 * 5000**2
+
+
 def test_neighbours_of_unclustered_vectors_with_a_third_of_them_equal(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "LIST_SIZE", 60)
     monkeypatch.setattr(joins, "MAX_BLOCK_ROWS", 50)

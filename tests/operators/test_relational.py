@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from arealis.operators import components
+from arealis.operators import similar_sets as set_search
 from arealis.operators.joins import first_per_group, with_share
 from arealis.operators.measures import Measures, apportion
 from arealis.operators.raking import rake
@@ -97,6 +98,20 @@ def test_similar_sets_misses_no_pair(spark, monkeypatch, threshold, block):
     assert sorted(found) == [pair for pair in pairs if pair[3] >= threshold]
 
 
+def test_similar_sets_lets_few_pairs_meet(spark, monkeypatch):
+    meetings, meet = [], set_search._meetings
+    monkeypatch.setattr(set_search, "_meetings", lambda *given: meetings.append(meet(*given)) or meetings[0])
+    random, popularity = np.random.default_rng(17), 1 / np.arange(5, 1505)
+    sizes = 20 + random.lognormal(4, 1, 500).astype(int)
+    sets = [set(random.choice(1500, size, p=popularity / popularity.sum()).tolist()) for size in sizes]
+    sets += [{item for item in items if random.random() < 0.55} for items in sets[:60]]
+    members = pd.DataFrame([(key, item) for key, items in enumerate(sets) for item in items], columns=["id", "item"])
+    found = similar_sets(spark.createDataFrame(members), "id", "item", 0.5).select("id", "other").collect()
+    pairs = {(i, j): 2 * len(a & b) >= len(a | b) for (i, a), (j, b) in combinations(enumerate(sets), 2)}
+    assert sorted(found) == [pair for pair, similar in pairs.items() if similar]
+    assert meetings[0].count() < len(pairs) / 5
+
+
 def test_raking_converges_on_a_nearly_separate_table(spark):
     rows = [("a", 1000.0, [1e4, 1.0, 1.0]), ("b", 3000.0, [1.0, 1e4, 1.0]), ("c", 6000.0, [1.0, 1.0, 1e4])]
     start = Measures(spark.createDataFrame(rows, "id string, total double, values array<double>"), ("x", "y", "z"))
