@@ -13,7 +13,7 @@ from arealis.operators.joins import with_share
 from arealis.operators.spatial import layers as spatial
 from arealis.operators.spatial.dissolve import dissolve_to_polygons
 from arealis.plans.boundaries import layers, relations
-from arealis.runtime import materialise, scratch_path, spread
+from arealis.runtime import scratch_path, spread
 from arealis.sources.shapefile import read_shapefiles, write_shapefiles
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
@@ -42,7 +42,7 @@ def boundary_layers(
     else:
         boundaries = tables["area_boundaries"]
     if coastline_shapefiles:
-        coastline = read_shapefiles(spark, coastline_shapefiles, "feature_id bigint")
+        coastline = read_shapefiles(spark, coastline_shapefiles, "feature_id bigint", id_attribute="feature_id")
     else:
         coastline = tables["coastline"]
     saved = layers.save_layers(DatasetStore(spark, output_dir), layers.map_layers(boundaries, coastline))
@@ -90,13 +90,13 @@ def area_centroids(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def country_land_areas(spark: SparkSession, input_dir: str) -> DataFrame:
     """The true ground area of every country feature, and its share of its country."""
-    areas = materialise(spatial.areas(spread(Tables(spark, input_dir)["country_shapes"])))
+    areas = spatial.areas(spread(Tables(spark, input_dir)["country_shapes"]))
     return with_share(areas, "area_m2", ["name_1"], "share")
 
 
-def national_outline(spark: SparkSession, input_dir: str) -> DataFrame:
+def national_outline(spark: SparkSession, input_dir: str, *, country_shapefiles: str | None = None) -> DataFrame:
     """Great Britain without its inner borders, simplified, as one row per polygon."""
-    land = spread(layers.british_land(Tables(spark, input_dir)["country_shapes"]))
+    land = layers.british_land(Tables(spark, input_dir, country_shapefiles=country_shapefiles)["country_shapes"])
     return dissolve_to_polygons(land, layers.OUTLINE_TOLERANCE).select(geometry.polygon_wkt("geom[0]").alias("wkt"))
 
 
@@ -110,10 +110,12 @@ def boundary_overlap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return relations.overlaps(spread(Tables(spark, input_dir)["area_boundaries"]))
 
 
-def region_lookup(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def region_lookup(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, region_shapefiles: str | None = None
+) -> DataFrame:
     """Assigns each small area to the television regions that hold its centroid; saves the lookup and exports it."""
-    store = DatasetStore(spark, output_dir)
-    lookup = store.save("region_lookup", relations.regions_from(Tables(spark, input_dir)))
+    tables, store = Tables(spark, input_dir, region_shapefiles=region_shapefiles), DatasetStore(spark, output_dir)
+    lookup = store.save("region_lookup", relations.regions_from(tables))
     store.export_csv("region_lookup", lookup)
     return lookup
 

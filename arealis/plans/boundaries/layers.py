@@ -31,8 +31,8 @@ def outside_northern_ireland(areas: DataFrame) -> DataFrame:
 
 
 def british_land(country_shapes: DataFrame) -> DataFrame:
-    """The features of every named country but Northern Ireland."""
-    return country_shapes.where(F.col("name_1") != "Northern Ireland").select("geom")
+    """The features of every named country but Northern Ireland, in degrees."""
+    return to_degrees(spread(country_shapes.where(F.col("name_1") != "Northern Ireland").select("geom")))
 
 
 def prepare_layer(features: DataFrame, name: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arealis.functions.crs import shared_srid, srid_of
 from arealis.functions.geometry import ring_edges
+from arealis.operators.joins import split_hot_keys
 from arealis.operators.spatial.containment import join_within
 from arealis.operators.spatial.layers import centroids, to_degrees
 from arealis.operators.spatial.overlay import intersect, total_areas, weld
@@ -23,8 +24,9 @@ def neighbours(areas: DataFrame) -> DataFrame:
     edges = areas.select("geo_id", F.inline(ring_edges())).where("x0 != x1 or y0 != y1")
     forward = "x0 < x1 or (x0 = x1 and y0 < y1)"
     ends = f"inline(array(if({forward}, struct(x0, y0, x1, y1), struct(x1 as x0, y1 as y0, x0 as x1, y0 as y1))))"
-    segments = edges.selectExpr("geo_id", ends).distinct()
-    shared = segments.join(segments.withColumnRenamed("geo_id", "neighbour_id"), ["x0", "y0", "x1", "y1"])
+    segments = materialise(edges.selectExpr("geo_id", ends).distinct())
+    own, others, keys = split_hot_keys(segments, segments, ["x0", "y0", "x1", "y1"], "geo_id")
+    shared = own.join(others.withColumnRenamed("geo_id", "neighbour_id"), keys)
     pairs = shared.where("geo_id < neighbour_id").groupBy("geo_id", "neighbour_id")
     return pairs.agg(F.expr("sum(hypot(x1 - x0, y1 - y0)) as border_m"))
 
@@ -41,16 +43,16 @@ def overlaps(boundaries: DataFrame) -> DataFrame:
 def assign_regions(areas: DataFrame, regions: DataFrame) -> DataFrame:
     """Gives each area the attributes of every region that holds its centroid, or nulls if none does."""
     shared_srid(srid_of(areas), srid_of(regions))
-    centres, rings = concurrently(
-        areas.sparkSession, lambda: materialise(centroids(areas)), lambda: index_rings(regions)
-    )
+    centres, rings = concurrently(areas.sparkSession, lambda: centroids(areas), lambda: index_rings(regions))
     return join_within(centres, rings).drop("point")
 
 
 def regions_from(tables: Tables) -> DataFrame:
     """The television regions of the British small areas."""
+    if (saved := tables.saved("region_lookup")) is not None:
+        return saved
     areas = outside_northern_ireland(small_areas(tables["area_boundaries"])).drop("geo_name")
-    return assign_regions(to_degrees(spread(areas)), tables["tv_regions"])
+    return assign_regions(to_degrees(spread(areas)), to_degrees(tables["tv_regions"]))
 
 
 def clip(layer: DataFrame, mask: DataFrame) -> DataFrame:

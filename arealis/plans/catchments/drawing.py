@@ -13,7 +13,7 @@ from arealis.operators.spatial.layers import StoredPoints, to_degrees
 from arealis.operators.spatial.overlay import intersect, weld
 from arealis.operators.spatial.pieces import index_ground
 from arealis.operators.spatial.voronoi import index_cells
-from arealis.plans.traffic.locations import location_points, locations_from, sites_of
+from arealis.plans.traffic.locations import Traffic, location_points, locations_from, sites_of
 from arealis.runtime import concurrently, spread
 from arealis.sources.tables import Tables
 
@@ -35,12 +35,12 @@ class Catchments:
 
     @classmethod
     def draw(
-        cls, tables: Tables, locations: DataFrame | None = None, land: Callable[[], BoxIndex] | None = None
+        cls, tables: Tables, around: DataFrame | Traffic = Traffic(), land: Callable[[], BoxIndex] | None = None
     ) -> Catchments:
-        """Around the given locations, or else around those of the default views."""
+        """Around the given locations, or around those of the given traffic."""
 
         def find_sites() -> tuple[DataFrame, StoredPoints]:
-            found = locations_from(tables) if locations is None else locations
+            found = locations_from(tables, around) if isinstance(around, Traffic) else around
             return found, StoredPoints(sites_of(found).select("site_id", "point"))
 
         (found, sites), ground = concurrently(tables.spark, find_sites, land or (lambda: index_land(tables)))

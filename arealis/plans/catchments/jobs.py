@@ -19,8 +19,9 @@ from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_from, passes_validation, residents_of
 from arealis.plans.postcodes.positions import nearest_locations_from
 from arealis.plans.traffic.jobs import traffic_report
-from arealis.plans.traffic.locations import default_view_totals, location_points, locations_from, sites_of
-from arealis.runtime import concurrently, materialise, spread
+from arealis.plans.traffic.locations import DEFAULT_VIEW_NAME, Traffic, location_points, locations_from, sites_of
+from arealis.plans.traffic.reports import COUNTRY, END, START
+from arealis.runtime import concurrently, spread
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
@@ -39,56 +40,101 @@ def location_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
-def traffic_catchments(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def traffic_catchments(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = START,
+    end: str = END,
+    country: str = COUNTRY,
+    view_name: str | None = DEFAULT_VIEW_NAME,
+) -> DataFrame:
     """Draws and saves the Voronoi cells of the traffic locations, clipped to the coastline and then labelled."""
-    layer = Catchments.draw(Tables(spark, input_dir)).layer()
+    layer = Catchments.draw(Tables(spark, input_dir), Traffic(start, end, country, view_name)).layer()
     saved = DatasetStore(spark, output_dir).save("traffic_catchments", layer)
     return saved.withColumn("wkt", geometry.wkt()).drop("geom")
 
 
-def area_crosswalk(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Saves each small area's share in each catchment: the weights that move census counts onto catchments."""
-    crosswalk, _ = weights.crosswalk_from(Tables(spark, input_dir))
-    return DatasetStore(spark, output_dir).save("area_crosswalk", crosswalk)
-
-
-def catchment_facts(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every 2011 census variable for every catchment, by area weighting. Saved if the census is complete."""
+def area_crosswalk(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = START,
+    end: str = END,
+    country: str = COUNTRY,
+    view_name: str | None = DEFAULT_VIEW_NAME,
+) -> DataFrame:
+    """Saves each small area's share in each catchment: the weights that move census counts onto catchments.
+
+    The locations that its ids stand for are saved beside it.
+    """
     store = DatasetStore(spark, output_dir)
-    return _estimate_and_save(Tables(spark, input_dir), store, CENSUS_2011, "catchment_facts").drop("n_missing")
-
-
-def catchment_facts_2021(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    crosswalk, locations = weights.crosswalk_from(Tables(spark, input_dir), Traffic(start, end, country, view_name))
+    crosswalk = store.save("area_crosswalk", crosswalk)
+    store.save(weights.CROSSWALK_LOCATIONS, locations)
+    return crosswalk
+
+
+def catchment_facts(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = START,
+    end: str = END,
+    country: str = COUNTRY,
+    view_name: str | None = DEFAULT_VIEW_NAME,
+    saved_dir: str | None = None,
+) -> DataFrame:
+    """Every 2011 census variable for every catchment, by area weighting. Saved if the census is complete."""
+    tables, traffic = Tables(spark, input_dir, saved_dir), Traffic(start, end, country, view_name)
+    estimates = _estimate_and_save(tables, traffic, CENSUS_2011, DatasetStore(spark, output_dir), "catchment_facts")
+    return estimates.drop("n_missing")
+
+
+def catchment_facts_2021(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    start: str = START,
+    end: str = END,
+    country: str = COUNTRY,
+    view_name: str | None = DEFAULT_VIEW_NAME,
+    saved_dir: str | None = None,
+) -> DataFrame:
     """The same for 2021, with the number of areas whose missing count leaves an estimate empty."""
-    store = DatasetStore(spark, output_dir)
-    return _estimate_and_save(Tables(spark, input_dir), store, CENSUS_2021, "catchment_facts_2021")
+    tables, traffic = Tables(spark, input_dir, saved_dir), Traffic(start, end, country, view_name)
+    return _estimate_and_save(tables, traffic, CENSUS_2021, DatasetStore(spark, output_dir), "catchment_facts_2021")
 
 
-def catchment_residents_all_land(spark: SparkSession, input_dir: str) -> DataFrame:
+def catchment_residents_all_land(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Catchment residents when islands and coasts belong to their nearest location even across water."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     facts, links = concurrently(
         spark, lambda: facts_from(tables, variables=[RESIDENTS]), lambda: weights.all_land_weights(tables)
     )
     return apportion(facts, links, CATCHMENT, "area_pct").selectExpr(*CATCHMENT, "value as residents")
 
 
-def apportionment_balance(spark: SparkSession, input_dir: str) -> DataFrame:
+def apportionment_balance(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Per country, how many residents reach a catchment, and how many areas drop out wholly or in part."""
-    facts, crosswalk, _ = _facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS], every_area=False)
+    facts, crosswalk, _ = _facts_crosswalk_locations(Tables(spark, input_dir, saved_dir), [RESIDENTS], every_area=False)
     return population.balance(facts, crosswalk)
 
 
-def sector_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+def sector_facts(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Every 2011 census variable for every postcode sector, by area weighting."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     facts, links = concurrently(spark, lambda: facts_from(tables), lambda: weights.sector_weights(tables))
     return apportion(facts, links, ["post_sector"], "area_pct").select("post_sector", "name", "value")
 
 
-def postcode_weighted_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+def postcode_weighted_facts(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Every 2011 census variable per traffic location, weighted by postcodes so that empty land carries no people."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     facts, links = concurrently(
         spark,
         lambda: facts_from(tables),
@@ -97,9 +143,11 @@ def postcode_weighted_facts(spark: SparkSession, input_dir: str) -> DataFrame:
     return apportion(facts, links, ["location_id"], "postcode_pct").select("location_id", "name", "value")
 
 
-def grid_population(spark: SparkSession, input_dir: str, *, width: int = 1000) -> DataFrame:
+def grid_population(
+    spark: SparkSession, input_dir: str, *, width: int = 1000, saved_dir: str | None = None
+) -> DataFrame:
     """Residents per grid square, each small area's being spread evenly over its shape."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     areas = spread(small_areas(tables["area_boundaries"]))
     facts, links = concurrently(
         spark,
@@ -111,51 +159,55 @@ def grid_population(spark: SparkSession, input_dir: str, *, width: int = 1000) -
     return squares.selectExpr("easting", "northing", "value as residents")
 
 
-def region_facts(spark: SparkSession, input_dir: str) -> DataFrame:
+def region_facts(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Each television region's 2011 census totals and rates per resident."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     return population.region_totals(*concurrently(spark, lambda: facts_from(tables), lambda: regions_from(tables)))
 
 
-def residents_within_radius(spark: SparkSession, input_dir: str, *, metres: float = 5000.0) -> DataFrame:
+def residents_within_radius(
+    spark: SparkSession, input_dir: str, *, metres: float = 5000.0, saved_dir: str | None = None
+) -> DataFrame:
     """The residents of the small areas centred near each traffic location. Unlike catchments, the circles overlap."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     facts, centres, locations = concurrently(
         spark,
         lambda: facts_from(tables, variables=[RESIDENTS]),
-        lambda: materialise(centroids(to_degrees(spread(small_areas(tables["area_boundaries"]).drop("geo_name"))))),
+        lambda: centroids(to_degrees(spread(small_areas(tables["area_boundaries"]).drop("geo_name")))),
         lambda: location_points(locations_from(tables)),
     )
     return population.residents_near(locations, centres.join(residents_of(facts), "geo_id"), metres)
 
 
-def catchment_penetration(spark: SparkSession, input_dir: str) -> DataFrame:
+def catchment_penetration(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Sessions per thousand residents of each catchment."""
-    return audience.penetration(*_facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS]))
+    return audience.penetration(*_facts_crosswalk_locations(Tables(spark, input_dir, saved_dir), [RESIDENTS]))
 
 
-def traffic_by_area(spark: SparkSession, input_dir: str) -> DataFrame:
+def traffic_by_area(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Sessions moved from catchments back onto small areas, in proportion to their residents."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     return audience.sessions_by_area(*_facts_crosswalk_locations(tables, [RESIDENTS], every_area=False))
 
 
-def view_audience_profile(spark: SparkSession, input_dir: str) -> DataFrame:
+def view_audience_profile(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Each view's audience, described by the census rates of the catchments that its sessions come from."""
     report = traffic_report(spark, input_dir)
-    return audience.audience_profile(*_facts_crosswalk_locations(Tables(spark, input_dir)), report)
+    return audience.audience_profile(*_facts_crosswalk_locations(Tables(spark, input_dir, saved_dir)), report)
 
 
-def location_age_index(spark: SparkSession, input_dir: str) -> DataFrame:
+def location_age_index(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The age mix of each location's visitors against that of its adult residents; 100 is parity."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     inputs = _facts_crosswalk_locations(tables, list(audience.BRACKET_VARIABLES.values()))
-    return audience.age_index(*inputs, default_view_totals(tables, "age_bracket"))
+    return audience.age_index(*inputs, Traffic().totals(tables, "age_bracket"))
 
 
-def traffic_demand_model(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def traffic_demand_model(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, saved_dir: str | None = None
+) -> DataFrame:
     """The traffic that each catchment's population should bring. Logs and saves the error on held-out locations."""
-    inputs = _facts_crosswalk_locations(Tables(spark, input_dir), [RESIDENTS, *audience.DEMAND_VARIABLES])
+    inputs = _facts_crosswalk_locations(Tables(spark, input_dir, saved_dir), [RESIDENTS, *audience.DEMAND_VARIABLES])
     predictions = audience.predict_demand(*inputs)
     error = DatasetStore(spark, output_dir).save("traffic_demand_error", audience.held_out_error(predictions)).first()
     logger.info("root mean squared error on %d held-out locations: %s", error.n_held_out, error.rmse)
@@ -173,12 +225,16 @@ def _facts_crosswalk_locations(
     return facts, crosswalk, locations
 
 
-def _estimate_and_save(tables: Tables, store: DatasetStore, edition: Edition, dataset: str) -> DataFrame:
+def _estimate_and_save(
+    tables: Tables, traffic: Traffic, edition: Edition, store: DatasetStore, dataset: str
+) -> DataFrame:
     def validated_facts() -> tuple[Measures, bool]:
         facts = facts_from(tables, edition)
         return facts, passes_validation(facts, dataset)
 
-    (facts, valid), (crosswalk, _) = concurrently(tables.spark, validated_facts, lambda: weights.crosswalk_from(tables))
+    (facts, valid), (crosswalk, _) = concurrently(
+        tables.spark, validated_facts, lambda: weights.crosswalk_from(tables, traffic)
+    )
     estimates = apportion(facts, crosswalk, CATCHMENT, "area_pct")
     if not valid:
         return estimates.select(*CATCHMENT, "name", "value", "n_missing")

@@ -13,9 +13,12 @@ from arealis.operators.spatial.pieces import cut_into_pieces, index_fragments, i
 from arealis.plans.boundaries.layers import british_land, outside_northern_ireland, small_areas
 from arealis.plans.catchments.drawing import PIECE, Catchments, index_land
 from arealis.plans.postcodes.shapes import sector_cells
+from arealis.plans.traffic.locations import Traffic
 from arealis.runtime import concurrently, materialise, shared, spread
 from arealis.sources.tables import Tables
 
+CROSSWALK_LOCATIONS = "area_crosswalk_locations"
+
 
 def area_weights(areas: BoxIndex, zones: BoxIndex, labels: DataFrame) -> DataFrame:
     """``area_pct``: each overlap of an area with a labelled zone, as a fraction of all the area's overlaps.
@@ -29,9 +32,18 @@ def area_weights(areas: BoxIndex, zones: BoxIndex, labels: DataFrame) -> DataFra
     return with_share(overlaps, "area_m2", ["geo_id"], "area_pct").where("labelled").drop("area_m2", "labelled")
 
 
-def crosswalk_from(tables: Tables) -> tuple[DataFrame, DataFrame]:
-    """Each British small area's weights in the traffic catchments, and the locations that those are drawn around."""
-    on_land, catchments = _clip_and_draw(tables, outside_northern_ireland(small_areas(tables["area_boundaries"])))
+def crosswalk_from(tables: Tables, traffic: Traffic = Traffic()) -> tuple[DataFrame, DataFrame]:
+    """Each British small area's weights in the traffic catchments, and the locations that those are drawn around.
+
+    A saved crosswalk is used as it is, whatever traffic it was drawn from, so none may be chosen along with it.
+    """
+    saved = tables.saved("area_crosswalk"), tables.saved(CROSSWALK_LOCATIONS)
+    if None not in saved:
+        if traffic != Traffic():
+            raise ValueError(f"{tables.saved_dir} holds a crosswalk, so the traffic to draw one from cannot be chosen")
+        return saved
+    areas = outside_northern_ireland(small_areas(tables["area_boundaries"]))
+    on_land, catchments = _clip_and_draw(tables, areas, traffic)
     return area_weights(on_land, catchments.cells, catchments.labels()), catchments.locations
 
 
@@ -53,7 +65,7 @@ def sector_weights(tables: Tables) -> DataFrame:
     """Weights in the postcode sectors."""
 
     def draw() -> tuple[BoxIndex, DataFrame]:
-        cells, land, sectors = sector_cells(tables["postcode_points"], spread(british_land(tables["country_shapes"])))
+        cells, land, sectors = sector_cells(tables["postcode_points"], british_land(tables["country_shapes"]))
         return index_fragments(intersect(cells, land)), sectors
 
     areas = small_areas(tables["area_boundaries"]).drop("geo_name")
@@ -76,13 +88,13 @@ def postcode_weights(nearest: DataFrame, directory: DataFrame) -> DataFrame:
     return with_share(materialise(counts), "count", ["geo_id"], "postcode_pct").drop("count")
 
 
-def _clip_and_draw(tables: Tables, areas: DataFrame) -> tuple[BoxIndex, Catchments]:
+def _clip_and_draw(tables: Tables, areas: DataFrame, traffic: Traffic = Traffic()) -> tuple[BoxIndex, Catchments]:
     """Clips the areas to the land while the cells are being drawn. That gives the same overlaps as clipping cells."""
     land = shared(lambda: index_land(tables))
     on_land, catchments = concurrently(
         tables.spark,
         lambda: index_fragments(intersect(_index_in_degrees(areas), land())),
-        lambda: Catchments.draw(tables, land=land),
+        lambda: Catchments.draw(tables, traffic, land),
     )
     return on_land, catchments
 

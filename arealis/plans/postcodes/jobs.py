@@ -9,6 +9,7 @@ from arealis.functions.geometry import wkt
 from arealis.operators.spatial.layers import to_degrees
 from arealis.plans.boundaries.layers import british_land, small_areas
 from arealis.plans.boundaries.relations import regions_from
+from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.census.facts import facts_from, residents_of
 from arealis.plans.postcodes import directory, positions, shapes
 from arealis.runtime import concurrently, spread
@@ -34,10 +35,14 @@ def hierarchy_conflicts(spark: SparkSession, input_dir: str) -> DataFrame:
     return directory.conflicting_parents(Tables(spark, input_dir)["postcode_directory"])
 
 
-def postcode_enrichment(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def postcode_enrichment(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, saved_dir: str | None = None
+) -> DataFrame:
     """Saves and exports each live postcode's small area, district, region and residents, for tagging addresses."""
-    tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
-    regions, facts = concurrently(spark, lambda: regions_from(tables), lambda: facts_from(tables))
+    tables, store = Tables(spark, input_dir, saved_dir), DatasetStore(spark, output_dir)
+    regions, facts = concurrently(
+        spark, lambda: regions_from(tables), lambda: facts_from(tables, variables=[RESIDENTS], every_area=False)
+    )
     lookup = directory.enrich(tables["postcode_directory"], regions, residents_of(facts))
     lookup = store.save("postcode_enrichment", lookup)
     store.export_csv("postcode_enrichment", lookup)
@@ -74,13 +79,17 @@ def postcode_nearest_location(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def postcode_sector_shapes(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, points_dir: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    points_dir: str | None = None,
+    country_shapefiles: str | None = None,
 ) -> DataFrame:
     """Draws postcode sectors as Voronoi cells clipped to Great Britain. Saves them, unless that was done before."""
-    tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
+    tables, store = Tables(spark, input_dir, country_shapefiles=country_shapefiles), DatasetStore(spark, output_dir)
     store.require_absent("postcode_sector_shapes")
-    land = spread(british_land(tables["country_shapes"]))
-    sectors = shapes.sector_shapes(_read_point_files(tables, points_dir), land)
+    sectors = shapes.sector_shapes(_read_point_files(tables, points_dir), british_land(tables["country_shapes"]))
     saved = store.save("postcode_sector_shapes", sectors, replace=False)
     return saved.select("post_sector", "area_m2", wkt().alias("wkt"))
 
@@ -100,4 +109,6 @@ def postcode_district_shapes(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def _read_point_files(tables: Tables, folder: str | None) -> DataFrame:
-    return positions.read_point_files(tables.spark, folder or positions.lay_out_point_files(tables["postcode_points"]))
+    if folder:
+        return positions.read_point_files(tables.spark, folder)
+    return positions.through_point_files(tables["postcode_points"])

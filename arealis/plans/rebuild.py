@@ -13,14 +13,13 @@ from arealis.plans.boundaries.layers import LAYERS, layer_dataset, map_layers, s
 from arealis.plans.boundaries.relations import regions_from
 from arealis.plans.catchments.drawing import Catchments
 from arealis.plans.catchments.jobs import CATCHMENT
-from arealis.plans.catchments.weights import crosswalk_to_layer
-from arealis.plans.census.facts import CENSUS_2011, build_facts, save_if_valid
+from arealis.plans.catchments.weights import CROSSWALK_LOCATIONS, crosswalk_to_layer
+from arealis.plans.census.facts import CENSUS_2011, facts_from, read_delivery, save_if_valid
 from arealis.plans.postcodes.directory import area_hierarchy
-from arealis.plans.segments.model import segment_areas
+from arealis.plans.segments.model import SEGMENTATION, save_segmentation
 from arealis.plans.traffic.locations import locations_from
 from arealis.plans.traffic.reports import PLACE
 from arealis.runtime import concurrently, materialise
-from arealis.sources.census_delivery import Delivery
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
@@ -45,36 +44,37 @@ def full_rebuild(
     *,
     delivery_dir: str | None = None,
     directory_csv: str | None = None,
+    dictionary_csv: str | None = None,
+    region_shapefiles: str | None = None,
 ) -> DataFrame:
     """Builds the nine core datasets that ``output_dir`` lacks, and lists each with its status and size.
 
     Jobs hand their results on through the saved datasets, and independent chains run side by side. If the census
-    fails validation, it and the two jobs that need it are ``blocked`` while the rest are still ``saved``. The census
-    and the postcode directory are read from their published files if those are given, and else from their tables.
+    fails validation, it and the two jobs that need it are ``blocked`` while the rest are still ``saved``. Each job
+    takes the same steps, and the same published files, as when it runs alone.
     """
-    tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
+    store = DatasetStore(spark, output_dir)
+    tables = Tables(spark, input_dir, store.root, dictionary_csv, region_shapefiles=region_shapefiles)
 
     def ensure(name: str, build: Callable[[], DataFrame]) -> DataFrame:
         if not store.exists(name):
             store.save(name, build())
         return store.load(name)
 
-    def read_directory() -> DataFrame:
-        return tables.from_csv("postcode_directory", directory_csv) if directory_csv else tables["postcode_directory"]
-
     def census_chain() -> Measures | None:
-        hierarchy = ensure("area_lookup", lambda: area_hierarchy(read_directory()))
+        ensure("area_lookup", lambda: area_hierarchy(tables.from_csv("postcode_directory", directory_csv)))
         if not store.exists(CENSUS_2011.dataset):
-            delivery = Delivery.from_folder(spark, delivery_dir) if delivery_dir else Delivery.from_tables(tables)
-            built = build_facts(delivery, tables["variable_names"], hierarchy, CENSUS_2011)
+            built = facts_from(tables, delivery=read_delivery(tables, CENSUS_2011, delivery_dir))
             if not save_if_valid(store, built, CENSUS_2011):
                 return None
-        facts = Measures.from_wide(store.load(CENSUS_2011.dataset), ["geo_id"])
-        ensure("area_segmentation", lambda: segment_areas(facts, tables["segment_styles"]).drop("colour"))
+        facts = facts_from(tables)
+        if not store.exists(SEGMENTATION):
+            save_segmentation(store, SEGMENTATION, facts, tables["segment_styles"])
         return facts
 
     def catchment_chain() -> DataFrame:
-        locations = ensure("traffic_locations", lambda: locations_from(tables).select("location_id", *PLACE))
+        found = ensure(CROSSWALK_LOCATIONS, lambda: locations_from(tables))
+        locations = ensure("traffic_locations", lambda: found.select("location_id", *PLACE))
         catchments = ensure("traffic_catchments", lambda: Catchments.draw(tables, locations).layer())
         return ensure("area_crosswalk", lambda: crosswalk_to_layer(tables, catchments))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,9 +15,9 @@ from arealis.plans.census.dictionary import RESIDENTS
 QUARTILE_ACCURACY = 10_000
 
 
-def usable_rates(facts: Measures) -> Measures:
-    """Rates per resident of the areas that have residents and no missing value."""
-    rates = facts.complete().per(RESIDENTS)
+def usable_rates(facts: Measures, exempt: Sequence[str] = ()) -> Measures:
+    """Rates per resident of the areas that have residents and no missing value. ``exempt`` ones are not divided."""
+    rates = facts.complete().per(RESIDENTS, exempt)
     return Measures(rates.rows.where("denominator > 0").withColumnRenamed("denominator", "residents"), rates.names)
 
 
@@ -41,9 +42,9 @@ class Scaling:
         return rates.rows.withColumn("vector", F.expr(scaled))
 
 
-def standardise(facts: Measures) -> tuple[Scaling, Vectors]:
+def standardise(facts: Measures, exempt: Sequence[str] = ()) -> tuple[Scaling, Vectors]:
     """The scaling, and the usable areas with their ``residents``, rates (``values``) and z-scores (``vector``)."""
-    rates = usable_rates(facts)
+    rates = usable_rates(facts, exempt)
     scaling = Scaling.fit(rates)
     return scaling, Vectors(scaling.apply(rates), "geo_id", len(scaling.names))
 

@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealis.operators.kmeans import assign_clusters, fit_centres
+from arealis.operators.kmeans import assign_clusters, fit_centres, fixed_start, refine_centres
 from arealis.operators.measures import Measures
 from arealis.operators.neighbours import nearest_neighbours
 from arealis.operators.vectors import principal_components
@@ -24,16 +24,18 @@ from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
 
-def standardised_rates(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Every variable of every usable area as a rate per resident and as a z-score."""
-    rates = features.usable_rates(facts_from(Tables(spark, input_dir)))
+def standardised_rates(
+    spark: SparkSession, input_dir: str, *, exempt: Sequence[str] = (), saved_dir: str | None = None
+) -> DataFrame:
+    """Every variable of every usable area as a rate per resident and as a z-score; ``exempt`` ones undivided."""
+    rates = features.usable_rates(facts_from(Tables(spark, input_dir, saved_dir)), exempt)
     scaling = features.Scaling.fit(rates)
     return features.by_variable(scaling.apply(rates).drop("residents"), scaling)
 
 
-def approx_rate_quartiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def approx_rate_quartiles(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """National quartile breaks of every rate per resident, for map legends."""
-    return features.rate_quartiles(features.usable_rates(facts_from(Tables(spark, input_dir))))
+    return features.rate_quartiles(features.usable_rates(facts_from(Tables(spark, input_dir, saved_dir))))
 
 
 def area_segmentation(
@@ -42,69 +44,83 @@ def area_segmentation(
     output_dir: str | None = None,
     *,
     facts: DataFrame | None = None,
-    dataset: str = "area_segmentation",
+    dataset: str = model.SEGMENTATION,
     n_segments: int = model.N_SEGMENTS,
     seed: int = model.SEED,
+    exempt: Sequence[str] = (),
+    saved_dir: str | None = None,
 ) -> DataFrame:
     """Clusters small areas into segments, twelve by default, and saves the assignments.
 
     ``facts`` may be any wide fact table, with ``geo_id`` and one column per variable, such as the saved one of 2021.
+    ``exempt`` names variables that are not divided by residents, such as a density. The model is saved too.
     """
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     measures = facts_from(tables) if facts is None else Measures.from_wide(facts, ["geo_id"])
-    segments = model.segment_areas(measures, tables["segment_styles"], n_segments, seed).drop("colour")
-    return DatasetStore(spark, output_dir).save(dataset, segments)
+    store, styles = DatasetStore(spark, output_dir), tables["segment_styles"]
+    return model.save_segmentation(store, dataset, measures, styles, k=n_segments, seed=seed, exempt=exempt)
 
 
-def area_segmentation_2021(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def area_segmentation_2021(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, saved_dir: str | None = None
+) -> DataFrame:
     """Twelve segments fitted afresh on the 2021 facts, and saved under their own name."""
-    facts = facts_from(Tables(spark, input_dir), CENSUS_2021).wide()
+    facts = facts_from(Tables(spark, input_dir, saved_dir), CENSUS_2021).wide()
     return area_segmentation(spark, input_dir, output_dir, facts=facts, dataset="area_segmentation_2021")
 
 
-def segment_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_sizes(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The areas and residents of each segment, and its share of all residents, to spot segments too small to use."""
-    _, clustered = model.fit_segments(facts_from(Tables(spark, input_dir)))
+    tables = Tables(spark, input_dir, saved_dir)
+    _, clustered = model.segments_from(tables, facts_from(tables))
     return profiles.size_segments(clustered)
 
 
-def segment_profiles(spark: SparkSession, input_dir: str) -> DataFrame:
+def segment_profiles(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Each segment's size and average rates, from which it can be named."""
-    fitted, clustered = model.fit_segments(facts_from(Tables(spark, input_dir)))
+    tables = Tables(spark, input_dir, saved_dir)
+    fitted, clustered = model.segments_from(tables, facts_from(tables))
     return profiles.describe_segments(clustered, fitted.scaling)
 
 
-def segment_map_layer(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_map_layer(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, saved_dir: str | None = None
+) -> DataFrame:
     """Saves the prepared small-area shapes with their segment's number, name and colour; returns the attributes."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     shapes = prepare_layer(spread(outside_northern_ireland(small_areas(tables["area_boundaries"]))), "lsoa")
-    layer = shapes.join(model.segment_areas(facts_from(tables), tables["segment_styles"]), "geo_id", "left")
+    _, clustered = model.segments_from(tables, facts := facts_from(tables))
+    layer = shapes.join(model.style_areas(facts, clustered, tables["segment_styles"]), "geo_id", "left")
     return DatasetStore(spark, output_dir).save("segment_map_layer", layer).drop("geom")
 
 
-def segment_count_sweep(spark: SparkSession, input_dir: str, *, sizes: Sequence[int] = (4, 8, 12, 16, 20)) -> DataFrame:
+def segment_count_sweep(
+    spark: SparkSession, input_dir: str, *, sizes: Sequence[int] = (4, 8, 12, 16, 20), saved_dir: str | None = None
+) -> DataFrame:
     """Segmentations of several sizes with each area's squared distance to its centre, for choosing among them."""
-    _, vectors = features.standardise(facts_from(Tables(spark, input_dir)))
+    _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
     fits = concurrently(spark, *(partial(fit_centres, vectors, k, model.SEED) for k in sizes))
     sweeps = [assign_clusters(vectors.rows, centres).withColumn("k", F.lit(k)) for k, centres in zip(sizes, fits)]
     return reduce(DataFrame.unionByName, sweeps).select("k", "geo_id", "cluster", "squared_distance")
 
 
-def segments_from_fixed_start(spark: SparkSession, input_dir: str) -> DataFrame:
+def segments_from_fixed_start(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Twelve segments that anyone can reproduce exactly, because no step is random."""
-    _, vectors = features.standardise(facts_from(Tables(spark, input_dir)))
-    clustered = assign_clusters(vectors.rows, model.centres_from_fixed_start(vectors))
+    _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
+    centres, _ = refine_centres(vectors, fixed_start(vectors, model.N_SEGMENTS))
+    clustered = assign_clusters(vectors.rows, centres)
     return clustered.selectExpr("geo_id", "cluster", "sqrt(squared_distance) as distance")
 
 
-def segment_scoring_2021(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_scoring_2021(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, saved_dir: str | None = None
+) -> DataFrame:
     """Saves the model learned on 2011 and applies it to 2021 without refitting, to show which areas changed type."""
-    tables, store = Tables(spark, input_dir), DatasetStore(spark, output_dir)
+    tables, store = Tables(spark, input_dir, saved_dir), DatasetStore(spark, output_dir)
     (fitted, clustered), later = concurrently(
-        spark, lambda: model.fit_segments(facts_from(tables)), lambda: facts_from(tables, CENSUS_2021)
+        spark, lambda: model.segments_from(tables, facts_from(tables)), lambda: facts_from(tables, CENSUS_2021)
     )
-    fitted.save(store, "segment_model")
-    scores = model.SegmentModel.load(store, "segment_model").score(later)
+    scores = model.SegmentModel.read(fitted.save(store, "segment_model")).score(later)
     return (
         later.rows.select("geo_id")
         .join(clustered.selectExpr("geo_id", "cluster as cluster_2011"), "geo_id", "left")
@@ -119,30 +135,43 @@ def segment_scoring_2021(spark: SparkSession, input_dir: str, output_dir: str |
     )
 
 
-def view_segment_mix(spark: SparkSession, input_dir: str) -> DataFrame:
+def view_segment_mix(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Which segments each view's sessions are likely to come from."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     (_, clustered), (crosswalk, locations) = concurrently(
-        spark, lambda: model.fit_segments(facts_from(tables)), lambda: crosswalk_from(tables)
+        spark, lambda: model.segments_from(tables, facts_from(tables)), lambda: crosswalk_from(tables)
     )
     return profiles.segment_mix(clustered, crosswalk, with_location_ids(traffic_report(spark, input_dir), locations))
 
 
-def similar_areas(spark: SparkSession, input_dir: str, *, n_similar: int = 10) -> DataFrame:
-    """Each area's closest demographic look-alikes, wherever they lie. The search is approximate."""
-    _, vectors = features.standardise(facts_from(Tables(spark, input_dir)))
-    found = nearest_neighbours(vectors, n_similar)
+def similar_areas(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    n_similar: int = 10,
+    recall: float = 0.97,
+    n_trials: int = 1_000,
+    saved_dir: str | None = None,
+) -> DataFrame:
+    """Each area's closest demographic look-alikes, wherever they lie. The search is approximate.
+
+    It goes deep enough to find the share ``recall`` of the true look-alikes of ``n_trials`` areas.
+    """
+    _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
+    found = nearest_neighbours(vectors, n_similar, recall, n_trials)
     return found.selectExpr("geo_id", "position", "neighbour as similar_id", "distance")
 
 
-def census_components(spark: SparkSession, input_dir: str, *, n_components: int = 5) -> DataFrame:
+def census_components(
+    spark: SparkSession, input_dir: str, *, n_components: int = 5, saved_dir: str | None = None
+) -> DataFrame:
     """Each area's scores on the leading principal components of the standardised rates."""
-    _, vectors = features.standardise(facts_from(Tables(spark, input_dir)))
+    _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
     return principal_components(vectors, n_components)
 
 
-def contiguous_zones(spark: SparkSession, input_dir: str) -> DataFrame:
+def contiguous_zones(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Bordering small areas joined into zones that are older, or younger, than the nation as a whole."""
-    tables = Tables(spark, input_dir)
+    tables = Tables(spark, input_dir, saved_dir)
     facts = facts_from(tables, variables=zones.VARIABLES, every_area=False)
     return zones.age_zones(facts, neighbours(spread(small_areas(tables["area_boundaries"]))))

@@ -2,25 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealis.operators.kmeans import assign_clusters, fit_centres, refine_centres
+from arealis.operators.kmeans import assign_clusters, fit_centres
 from arealis.operators.measures import Measures
-from arealis.operators.ranking import number_rows
-from arealis.operators.vectors import Vectors
 from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.segments.features import Scaling, standardise, usable_rates
 from arealis.sources.store import DatasetStore
+from arealis.sources.tables import Tables
 
 N_SEGMENTS = 12
 SEED = 42
+SEGMENTATION = "area_segmentation"
 
-_MODEL_SCHEMA = "names array<string>, means array<double>, deviations array<double>, centres array<array<double>>"
+_MODEL_SCHEMA = (
+    "names array<string>, means array<double>, deviations array<double>, centres array<array<double>>, "
+    "exempt array<string>"
+)
 
 
 @dataclass(frozen=True)
@@ -29,40 +34,49 @@ class SegmentModel:
 
     scaling: Scaling
     centres: np.ndarray
+    exempt: Sequence[str] = ()
 
     def score(self, facts: Measures) -> DataFrame:
         """The nearest ``cluster`` and ``squared_distance`` of each area that has residents and all model variables."""
-        rates = usable_rates(facts.select([RESIDENTS, *self.scaling.names]))
+        rates = usable_rates(facts.select([RESIDENTS, *self.scaling.names]), self.exempt)
         return assign_clusters(self.scaling.apply(rates), self.centres)
 
-    def save(self, store: DatasetStore, name: str) -> None:
-        row = pa.Table.from_pylist([asdict(self.scaling) | {"centres": self.centres.tolist()}])
-        store.save(name, store.spark.createDataFrame(row, _MODEL_SCHEMA))
+    def save(self, store: DatasetStore, name: str) -> DataFrame:
+        row = asdict(self.scaling) | {"centres": self.centres.tolist(), "exempt": list(self.exempt)}
+        return store.save(name, store.spark.createDataFrame(pa.Table.from_pylist([row]), _MODEL_SCHEMA))
 
     @classmethod
-    def load(cls, store: DatasetStore, name: str) -> SegmentModel:
-        row = store.load(name).first()
-        return cls(Scaling(row.names, row.means, row.deviations), np.array(row.centres))
+    def read(cls, saved: DataFrame) -> SegmentModel:
+        row = saved.first()
+        return cls(Scaling(row.names, row.means, row.deviations), np.array(row.centres), row.exempt)
 
 
-def fit_segments(facts: Measures, k: int = N_SEGMENTS, seed: int = SEED) -> tuple[SegmentModel, DataFrame]:
+def fit_segments(
+    facts: Measures, k: int = N_SEGMENTS, seed: int = SEED, exempt: Sequence[str] = ()
+) -> tuple[SegmentModel, DataFrame]:
     """The model, and the standardised areas with their ``cluster``."""
-    scaling, vectors = standardise(facts)
+    scaling, vectors = standardise(facts, exempt)
     centres = fit_centres(vectors, k, seed)
-    return SegmentModel(scaling, centres), assign_clusters(vectors.rows, centres)
+    return SegmentModel(scaling, centres, exempt), assign_clusters(vectors.rows, centres)
 
 
-def segment_areas(facts: Measures, styles: DataFrame, k: int = N_SEGMENTS, seed: int = SEED) -> DataFrame:
+def segments_from(tables: Tables, facts: Measures) -> tuple[SegmentModel, DataFrame]:
+    """The same from the saved model, if there is one, and else from a new fit."""
+    if (saved := tables.saved(f"{SEGMENTATION}_model")) is None:
+        return fit_segments(facts)
+    fitted = SegmentModel.read(saved)
+    return fitted, fitted.score(facts)
+
+
+def style_areas(facts: Measures, clustered: DataFrame, styles: DataFrame) -> DataFrame:
     """Every area with its ``cluster``, ``cluster_name`` and ``colour``; all null if it cannot be clustered."""
-    _, clustered = fit_segments(facts, k, seed)
     styled = clustered.join(styles, F.expr("cluster = cluster_no"), "left").fillna({"cluster_name": ""})
     styled = styled.select("geo_id", "cluster", "cluster_name", "colour")
     return facts.rows.select("geo_id").join(styled, "geo_id", "left")
 
 
-def centres_from_fixed_start(vectors: Vectors, k: int = N_SEGMENTS) -> np.ndarray:
-    """K-means without chance: the centres start at areas spaced evenly through the order of their codes."""
-    ranks = [-(-number * vectors.count // k) for number in range(1, k + 1) if vectors.count]
-    ranked = number_rows(vectors.rows.select("geo_id", "vector"), ["geo_id"], "rank")
-    starts = dict(ranked.where(F.col("rank").isin(ranks)).select("rank", "vector").collect())
-    return refine_centres(vectors, np.array([starts[rank] for rank in ranks]))
+def save_segmentation(store: DatasetStore, name: str, facts: Measures, styles: DataFrame, **settings: Any) -> DataFrame:
+    """Fits segments with the settings of :func:`fit_segments`. Saves the model and then the assignments."""
+    fitted, clustered = fit_segments(facts, **settings)
+    fitted.save(store, f"{name}_model")
+    return store.save(name, style_areas(facts, clustered, styles).drop("colour"))

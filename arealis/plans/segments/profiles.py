@@ -11,7 +11,7 @@ from arealis.runtime import materialise
 
 def size_segments(clustered: DataFrame) -> DataFrame:
     sizes = clustered.groupBy("cluster").agg(F.count("*").alias("n_areas"), F.sum("residents").alias("residents"))
-    return sizes.withColumn("share", F.col("residents") / clustered.agg(F.sum("residents")).scalar())
+    return sizes.selectExpr("*", "residents / sum(residents) over () as share")  # one row per segment
 
 
 def describe_segments(clustered: DataFrame, scaling: Scaling) -> DataFrame:

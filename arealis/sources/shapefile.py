@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from arealis.functions.crs import DEGREES, GRID, CoordinateSystemError, srid_of, with_srid
 from arealis.functions.geometry import GEOM
+from arealis.operators.ranking import number_rows
 from arealis.runtime import collect_bounded
 from arealis.sources import shapefile_format as codec
 from arealis.sources.files import FileSystem, arrow_location
@@ -74,11 +75,14 @@ def write_shapefiles(layer: DataFrame, folder: str, split_by: str) -> None:
     written.write.save(format="noop", mode="append")
 
 
-def read_shapefiles(spark: SparkSession, folder: str, schema: str, split_by: str | None = None) -> DataFrame:
+def read_shapefiles(
+    spark: SparkSession, folder: str, schema: str, split_by: str | None = None, id_attribute: str | None = None
+) -> DataFrame:
     """Reads all shapefiles under a folder as one layer: the attributes that ``schema`` declares, and ``geom``.
 
-    Attribute names are matched without regard to case; texts are trimmed, and null when blank. ``split_by`` names a
-    column for each file's subfolder. Files with a missing, unknown or differing coordinate system are refused.
+    Attribute names are matched by their first ten characters, in any case; texts are trimmed, and null when blank.
+    ``split_by`` names a column for each file's subfolder. A file may lack the declared ``id_attribute``; its features
+    are then numbered by file and record. Files with a missing, unknown or differing coordinate system are refused.
     """
     declared = spark.createDataFrame([], schema).schema
     names = declared.fieldNames()
@@ -92,9 +96,11 @@ def read_shapefiles(spark: SparkSession, folder: str, schema: str, split_by: str
                 store.open_input_file(f"{stem}.shx") as index,
                 store.open_input_file(f"{stem}.dbf") as table,
             ):
-                columns, live = codec.decode_attributes(table, records, names, task["cpg"])
+                columns, live = codec.decode_attributes(table, records, names, task["cpg"], id_attribute)
+                if id_attribute and id_attribute not in columns:
+                    columns[id_attribute] = [str((task["file_no"] << 32) + record + 1) for record in records]
                 columns |= {"stem": [task["stem"]] * len(records), "geom": codec.decode_shapes(shapes, index, records)}
-            yield pa.record_batch(columns).filter(live)
+            yield pa.record_batch(columns).select([*names, "stem", "geom"]).filter(live)
 
     files = _file_sets(spark, folder)
     kinds = files.groupBy("prj", F.col("n_records").isNull().alias("unindexed")).agg(
@@ -102,6 +108,8 @@ def read_shapefiles(spark: SparkSession, folder: str, schema: str, split_by: str
     )
     kinds = collect_bounded(kinds, 1000, "different coordinate system files").to_pylist()
     srid = _common_srid(kinds)
+    if id_attribute:
+        files = number_rows(files, ["stem"], "file_no").withColumn("file_no", F.col("file_no") - 1)
     ranges = files.where("n_records > 0").selectExpr("*", "explode(sequence(0, n_records - 1, step)) as first")
     rows = ranges.repartition(max(sum(kind["n_ranges"] for kind in kinds), 1)).mapInArrow(
         read_ranges, ", ".join([*(f"`{name}` string" for name in names), "stem string", f"geom {GEOM}"])

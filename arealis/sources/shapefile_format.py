@@ -82,7 +82,7 @@ def encode_attributes(table: pa.Table) -> bytes:
 
 
 def decode_attributes(
-    table: pa.NativeFile, records: range, names: Sequence[str], code_page: str | None
+    table: pa.NativeFile, records: range, names: Sequence[str], code_page: str | None, optional: str | None = None
 ) -> tuple[dict[str, pa.Array], pa.Array]:
     """The named fields of a range of records as text, and which of the records are not marked as deleted."""
     *_, head_bytes, row_bytes = unpack(_TABLE_HEAD, table.read_at(calcsize(_TABLE_HEAD), 0))
@@ -93,15 +93,16 @@ def decode_attributes(
             width %= 256  # the second byte extends the width of a text, but counts the decimals of a number
         spans[name.partition(b"\0")[0].decode("latin-1").lower()] = slice(start, start + width)
         start += width
-    if missing := [name for name in names if name.lower() not in spans]:
+    spans = {name: spans[stored] for name in names if (stored := name.lower()[:_MAX_NAME_BYTES]) in spans}
+    if missing := [name for name in names if name not in spans and name != optional]:
         raise ValueError(f"the shapefile has no attributes named {missing}")
 
     data = table.read_at(row_bytes * len(records), head_bytes + row_bytes * records.start)
     rows = [data[offset : offset + row_bytes] for offset in range(0, len(data), row_bytes)]
     encoding = (code_page or "latin-1").strip()
     columns = {
-        name: pa.array([row[spans[name.lower()]].decode(encoding).strip(" \0") or None for row in rows], pa.string())
-        for name in names
+        name: pa.array([row[span].decode(encoding).strip(" \0") or None for row in rows], pa.string())
+        for name, span in spans.items()
     }
     return columns, pa.array([not row.startswith(b"*") for row in rows])
 

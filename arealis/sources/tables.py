@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from arealis.functions.crs import DEGREES, GRID, with_srid
 from arealis.functions.geometry import GEOM
 from arealis.sources.csv import read_csv, through_csv
+from arealis.sources.shapefile import read_shapefiles
+from arealis.sources.store import DatasetStore
 
 SCHEMAS = {
     "variable_names": (
@@ -38,15 +40,34 @@ SRIDS = {"area_boundaries": GRID, "coastline": GRID, "country_shapes": DEGREES,
 
 @dataclass(frozen=True)
 class Tables:
-    """The tables in one folder: ``Tables(spark, folder)["web_views"]``."""
+    """The tables in one folder: ``Tables(spark, folder)["web_views"]``.
+
+    The dictionary and two layers may come from their published files instead. ``saved_dir`` is the output folder of
+    earlier jobs, whose datasets are then used rather than built again. Nothing checks that they are still current.
+    """
 
     spark: SparkSession
     folder: str
+    saved_dir: str | None = None
+    dictionary_csv: str | None = None
+    country_shapefiles: str | None = None
+    region_shapefiles: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name == "variable_names" and self.dictionary_csv:
+            return self.from_csv(name, self.dictionary_csv)
+        if shapefiles := {"country_shapes": self.country_shapefiles, "tv_regions": self.region_shapefiles}.get(name):
+            attributes = SCHEMAS[name].removesuffix(f", geom {GEOM}")
+            return read_shapefiles(self.spark, shapefiles, attributes, id_attribute=attributes.split()[0])
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return with_srid(table, SRIDS[name]) if name in SRIDS else table
 
+    def saved(self, dataset: str) -> DataFrame | None:
+        """A dataset in ``saved_dir``, if there is one."""
+        if self.saved_dir and (store := DatasetStore(self.spark, self.saved_dir)).exists(dataset):
+            return store.load(dataset)
+        return None
+
     def from_csv(self, name: str, path: str | None = None) -> DataFrame:
         """A table read from CSV with a header: from ``path``, or else from a CSV copy of the stored table."""
         return read_csv(self.spark, path, SCHEMAS[name]) if path else through_csv(self[name])
