@@ -6,22 +6,10 @@ import pytest
 from arealis.session import get_session
 from tests.support.datasets import Dataset, roughen
 from tests.support.jts import Jts
+from tests.support.scale import as_if_large
 
 ROUGH = "rough"
 
-TINY_BOUNDS = {
-    "arealis.operators.components.MAX_BLOCK_LINKS": 400,
-    "arealis.operators.joins.MAX_BLOCK_ROWS": 60,
-    "arealis.operators.neighbours.LIST_SIZE": 40,
-    "arealis.operators.spatial.box_join.MAX_BROADCAST_LOAD": 500,
-    "arealis.operators.spatial.dissolve.MAX_TILE_EDGES": 500,
-    "arealis.operators.spatial.voronoi.MAX_BLOCK_SITES": 400,
-    "arealis.plans.traffic.reports.MAX_BROADCAST_VIEW_BYTES": 0,
-    "arealis.sources.census_delivery.MAX_LINES_PER_PART": 600,
-    "arealis.sources.shapefile.BYTES_PER_RANGE": 50_000,
-    "arealis.sources.shapefile.BYTES_PER_SHARD": 100_000,
-}
-
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -40,15 +28,7 @@ def pytest_generate_tests(metafunc):
 @pytest.fixture(scope="session")
 def scale_settings(request):
     with pytest.MonkeyPatch.context() as patch:
-        if request.config.getoption("as_if_large"):
-            for name, bound in TINY_BOUNDS.items():
-                patch.setattr(name, bound)
-            yield {
-                "spark.sql.autoBroadcastJoinThreshold": "-1",
-                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
-            }
-        else:
-            yield {}
+        yield as_if_large(patch) if request.config.getoption("as_if_large") else {}
 
 
 @pytest.fixture(scope="session")

@@ -1,12 +1,14 @@
 """Inputs and outputs of the entry points beyond the rows that they return."""
 
 import csv
+import logging
 
 import pytest
 from pyspark.sql import functions as F
 
 from arealis.__main__ import main
 from arealis.functions.crs import DEGREES, CoordinateSystemError, srid_of
+from arealis.functions.geometry import wkt
 from arealis.plans.boundaries.relations import assign_regions
 from arealis.sources.shapefile import write_shapefiles
 from arealis.sources.store import DatasetStore
@@ -46,6 +48,28 @@ def test_enrichment_has_one_row_per_live_postcode_and_is_exported(data, tmp_path
     assert sum(row["region_id"] == "NA" for row in exported) == expected["region_id"].null_count
 
 
+def test_the_region_lookup_is_exported_row_for_row(small, tmp_path):
+    lookup = small.run("region_lookup", tmp_path).toArrow().to_pylist()
+    parts = [part.read_text().splitlines() for part in tmp_path.glob("exports/region_lookup/*/*.csv")]
+    expected = [{name: "NA" if value is None else str(value) for name, value in row.items()} for row in lookup]
+    assert sorted((row for lines in parts for row in csv.DictReader(lines)), key=str) == sorted(expected, key=str) != []
+
+
+def test_the_demand_model_reports_its_held_out_error(small, tmp_path, caplog):
+    with caplog.at_level(logging.INFO, "arealis"):
+        held_out = small.run("traffic_demand_model", tmp_path).toPandas().query("held_out")
+    [error] = DatasetStore(small.spark, tmp_path).load("traffic_demand_error").collect()
+    assert error == (len(held_out), pytest.approx(((held_out.actual - held_out.predicted) ** 2).mean() ** 0.5))
+    assert f"{len(held_out)} held-out locations: {error.rmse}" in caplog.text
+
+
+def test_the_segment_map_is_saved_with_the_prepared_shapes(small, tmp_path):
+    small.run("segment_map_layer", tmp_path)
+    saved = DatasetStore(small.spark, tmp_path).load("segment_map_layer")
+    prepared = {row["geo_id"]: row["wkt"] for row in small.rows("boundary_layers") if row["layer"] == "lsoa"}
+    assert srid_of(saved) == DEGREES and dict(saved.select("geo_id", wkt()).collect()) == prepared
+
+
 def test_empty_tables_give_no_rows_and_the_usual_columns(data, tmp_path):
     jobs = ["catchment_facts", "national_outline", "segment_scoring_2021", "demographic_raking", "location_ids_merge"]
     emptied = copy_tables(data.folder, tmp_path, **dict.fromkeys(SCHEMAS, lambda table: table.slice(0, 0)))
