@@ -34,9 +34,13 @@ def text_bytes(docs: DataFrame) -> int:
 
 
 def join_by_key(docs: DataFrame, found: DataFrame, how: str, *conditions: Column) -> DataFrame:
-    """Joins the caller's rows, as ``docs``, with a table that has their key, as ``found``."""
+    """Joins the caller's rows, as ``docs``, with a table that has their key, as ``found``.
+
+    That table grows with the corpus and compresses far better than Spark's estimate allows for, so it is never
+    broadcast.
+    """
     same = [own == F.col(f"found.{name}") for own, name in zip(key_columns("docs."), KEY)]
-    return docs.alias("docs").join(found.alias("found"), [*same, *conditions], how)
+    return docs.alias("docs").join(found.hint("merge").alias("found"), [*same, *conditions], how)
 
 
 def other_columns(rows: DataFrame, names: Iterable[str], prefix: str = "") -> list[str]:
