@@ -26,7 +26,6 @@ def column(folder, table, name):
     ("job", "name"),
     [
         (jobs.host_quality_rules, "document_rule_measures"),
-        (jobs.url_verdicts, "url_rule_matches"),
         (jobs.trigram_scores, "unigram_scores"),
         (jobs.near_duplicate_components, "near_duplicate_components"),
         (jobs.benchmark_contamination, "benchmark_contamination"),

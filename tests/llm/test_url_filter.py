@@ -2,16 +2,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from arealis.llm.jobs import URL_RULES
-from arealis.llm.url_examples import starter_examples
 from arealis.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
-from tests.llm.corpus import documents, rows_of
+from tests.llm.corpus import Writer, documents, rows_of
 
 # The addresses in these tests are made up.
+TOPICS = {
+    True: "casino roulette poker jackpot viagra popunder keygen".split(),
+    False: "library docs manual science recipes news museum".split() + [""] * 7,
+}
+
+
+def labelled_urls(spark):
+    write, examples = Writer(16), []
+    for blocked, topic in [(blocked, topic) for blocked in TOPICS for topic in TOPICS[blocked]] * 40:
+        telling, plain = "-".join(write.sample([topic, *write.words(1)], 2)), write.words(1)[0]
+        host, path = (telling, plain) if write.random() < 0.7 else (plain, telling)
+        examples.append((f"https://{host}.{write.choice(['test', 'example.net'])}/{path}", blocked))
+    return spark.createDataFrame(examples, "url string, blocked boolean")
 
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return UrlModel.fit(starter_examples(spark))
+    return UrlModel.fit(labelled_urls(spark))
 
 
 def judge(spark, model, urls, rules=()):
@@ -49,7 +61,7 @@ def test_model_judges_addresses_that_it_has_not_seen(spark, model):
 
 
 def test_held_out_accuracy(spark):
-    examples, held_out = starter_examples(spark), F.crc32("url") % 4 == 0
+    examples, held_out = labelled_urls(spark), F.crc32("url") % 4 == 0
     rows = rows_of(judge_urls(examples.where(held_out), UrlModel.fit(examples.where(~held_out))))
     assert sum((row["verdict"] == BLOCK) == row["blocked"] for row in rows) > 0.95 * len(rows)
 
