@@ -45,17 +45,19 @@ def fixed_start(vectors: Vectors, k: int) -> np.ndarray:
 
 
 def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start: str) -> np.ndarray:
-    """At most ``k`` centres from a random start."""
+    """At most ``k`` centres from a random start. If the vectors fit one block, MLlib only draws that start."""
     if min(k, vectors.count) < 2 or not vectors.width:
         first = [row.vector for row in vectors.rows.orderBy(vectors.key).take(1)]
         return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))[0]
     features = vectors.in_fixed_order().select(array_to_vector("vector").alias("features"))
     # The block solver, which MLlib picks for wide vectors, fails if there are fewer than k distinct ones.
-    model = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start, solver="row").fit(features)
-    return np.array(model.clusterCenters())
+    solver = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start, solver="row")
+    if vectors.count > MAX_BLOCK_VECTORS:
+        return np.array(solver.fit(features).clusterCenters())
+    return refine_centres(vectors, np.array(solver.setMaxIter(0).fit(features).clusterCenters()), iterations)[0]
 
 
-def refine_centres(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, float]:
+def refine_centres(vectors: Vectors, centres: np.ndarray, iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, float]:
     """Lloyd's steps from given centres until nothing changes, and the summed squared distance at the end.
 
     A centre without members stays where it is. Each task sums its own vectors by cluster. The sums are added as
@@ -67,10 +69,10 @@ def refine_centres(vectors: Vectors, centres: np.ndarray) -> tuple[np.ndarray, f
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in [pa.concat_batches(list(batches))] if alone else batches:
             matrix = as_matrix(batch["vector"], width)
-            totals = cluster_totals(matrix, lloyd(matrix, centres, MAX_ITERATIONS - 1) if alone else centres)
+            totals = cluster_totals(matrix, lloyd(matrix, centres, iterations - 1) if alone else centres)
             yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
 
-    for _ in range(MAX_ITERATIONS if centres.size else 0):
+    for _ in range(iterations if centres.size else 0):
         sums = rows.mapInArrow(add_up, "entry bigint, total double").groupBy("entry")
         sums = sums.agg(F.expr("double(sum(cast(total as decimal(38, 18)))) as total")).toArrow().sort_by("entry")
         totals, before = sums["total"].to_numpy().reshape(len(centres), -1), centres

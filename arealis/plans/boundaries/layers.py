@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,14 +44,13 @@ def prepare_layer(features: DataFrame, name: str) -> DataFrame:
 
 
 def map_layers(boundaries: DataFrame, coastline: DataFrame) -> dict[str, DataFrame]:
-    """The four layers of Great Britain, each as ``geo_id``, ``geo_name`` and a prepared ``geom``."""
-    features = {
+    """The four layers of Great Britain, each as ``geo_id``, ``geo_name`` and ``geom`` as published."""
+    return {
         "lsoa": outside_northern_ireland(layer_named(boundaries, "lsoa")),
         "msoa": outside_northern_ireland(layer_named(boundaries, "msoa")),
         "lad": layer_named(boundaries, "lad").where(country("geo_id").isin("E", "W", "S")),
         "coastline": coastline.selectExpr("string(feature_id) as geo_id", "string(null) as geo_name", "geom"),
     }
-    return {name: prepare_layer(spread(features[name]), name) for name in LAYERS}
 
 
 def layer_dataset(name: str) -> str:
@@ -57,5 +58,9 @@ def layer_dataset(name: str) -> str:
 
 
 def save_layers(store: DatasetStore, layers: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    saves = [lambda name=name: store.save(layer_dataset(name), layers[name]) for name in layers]
-    return dict(zip(layers, concurrently(store.spark, *saves)))
+    """Prepares and saves the layers side by side."""
+
+    def save(name: str) -> DataFrame:
+        return store.save(layer_dataset(name), prepare_layer(spread(layers[name]), name))
+
+    return dict(zip(layers, concurrently(store.spark, *(partial(save, name) for name in layers))))

@@ -28,8 +28,9 @@ def area_weights(areas: BoxIndex, zones: BoxIndex, labels: DataFrame) -> DataFra
     """
     overlaps = total_areas(intersect(areas, zones), *areas.attributes, *zones.attributes)
     keys = [name for name in overlaps.columns if name in labels.columns]
-    overlaps = materialise(overlaps.join(labels.withColumn("labelled", F.lit(True)), keys, "left").drop(*keys))
-    return with_share(overlaps, "area_m2", ["geo_id"], "area_pct").where("labelled").drop("area_m2", "labelled")
+    overlaps = overlaps.join(labels.withColumn("labelled", F.lit(True)), keys, "left").drop(*keys)
+    share = F.expr("try_divide(area_m2, sum(area_m2) over (partition by geo_id))")  # one row per zone that it meets
+    return materialise(overlaps.withColumn("area_pct", share).where("labelled").drop("area_m2", "labelled"))
 
 
 def crosswalk_from(tables: Tables, traffic: Traffic = Traffic()) -> tuple[DataFrame, DataFrame]:

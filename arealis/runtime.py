@@ -12,7 +12,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,10 +53,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     The result is computed once, survives lost executors, has no lineage, and has a size that the optimiser knows.
     """
     path = scratch_path(rows.sparkSession, "table")
-    rows.write.parquet(path)
+    unmarked_writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def unmarked_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a folder that is only ever read once the write has returned, and so needs no success marker."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+
+
 def materialise_measuring(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialise`, and evaluates aggregates over the rows in the same pass."""
     observation = Observation()

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from arealis.functions.text import literal
 from arealis.runtime import scratch_path
 
 MISSING = "NA"
@@ -59,7 +59,7 @@ def through_csv(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = scratch_path(spark, "csv")
     write_csv(escape_texts(rows), folder, missing=EXACT_MISSING)
-    return unescape_texts(read_csv(spark, folder, rows.schema.toDDL(), missing=EXACT_MISSING))
+    return unescape_texts(spark.read.csv(folder, rows.schema, header=True, escape='"', nullValue=EXACT_MISSING))
 
 
 def escape_texts(rows: DataFrame) -> DataFrame:
@@ -72,7 +72,8 @@ def unescape_texts(rows: DataFrame) -> DataFrame:
 
 
 def _replace_in_texts(rows: DataFrame, replacements: list[tuple[str, str]]) -> DataFrame:
-    texts = {name: F.col(name) for name, kind in rows.dtypes if kind == "string"}
-    for old, new in replacements:
-        texts = {name: F.replace(text, F.lit(old), F.lit(new)) for name, text in texts.items()}
-    return rows.withColumns(texts)
+    columns = {name: f"`{name}`" for name in rows.columns}
+    for name in (name for name, kind in rows.dtypes if kind == "string"):
+        for old, new in replacements:
+            columns[name] = f"replace({columns[name]}, {literal(old)}, {literal(new)})"
+    return rows.selectExpr([f"{value} as `{name}`" for name, value in columns.items()])

@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from arealis.runtime import collect_bounded, no_rows, scratch_path
+from arealis.runtime import collect_bounded, no_rows, scratch_path, unmarked_writer
 from arealis.sources.csv import write_csv
 from arealis.sources.files import FileSystem
 
@@ -137,9 +137,9 @@ class DatasetStore:
         path = f"{self.root}/{name}/{folder}"
         self._written[name].add(folder)
         if period is None:
-            rows.write.parquet(path)
+            unmarked_writer(rows).parquet(path)
             return {"": [folder]}
-        rows.withColumn(_PERIOD, period).write.partitionBy(_PERIOD).parquet(path)
+        unmarked_writer(rows.withColumn(_PERIOD, period)).partitionBy(_PERIOD).parquet(path)
         written = [entry for entry in self._files.names(path) if entry.startswith(_PERIOD)]
         return {entry.partition("=")[2]: [f"{folder}/{entry}"] for entry in written}
 
