@@ -10,20 +10,25 @@ from __future__ import annotations
 
 import math
 import pickle
+import zlib
 from collections.abc import Callable, Iterable, Iterator
 from itertools import count, pairwise
+from operator import attrgetter
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from arealis.llm.documents import Columns, arrow_schema
 from arealis.llm.kernels.arrays import bounds_of, run_bounds
+from arealis.llm.kernels.text import Texts
 from arealis.llm.staging import shuffle_partitions
 
-BLOCK_RECORDS = 1_000_000
+BLOCK_BYTES = 12 << 20
+LUGGAGE_PACKET_BYTES = 256 << 10
 BUCKET_RECORDS = 1_000_000
 PACKET = "bucket int, origin long, payload binary"
 
@@ -36,13 +41,13 @@ def bucket_count(spark: SparkSession, n_records: float) -> int:
     return partitions * max(math.ceil(n_records / BUCKET_RECORDS / partitions), 1)
 
 
-def blocks(parts: Iterable[Any], size: Callable[[Any], int] = len) -> Iterator[list[Any]]:
-    """Groups consecutive parts into blocks of about ``BLOCK_RECORDS`` records."""
+def blocks(parts: Iterable[Any], size: Callable[[Any], int] = attrgetter("nbytes")) -> Iterator[list[Any]]:
+    """Groups consecutive parts into blocks of about ``BLOCK_BYTES``."""
     block, filled = [], 0
     for part in parts:
         block.append(part)
         filled += size(part)
-        if filled >= BLOCK_RECORDS:
+        if filled >= BLOCK_BYTES:
             yield block
             block, filled = [], 0
     if block:
@@ -89,7 +94,8 @@ def sift(
             return packets
         records, bounds = _records(packets, dtype)
         chosen = choose(records)
-        return packets.set_column(2, "payload", _payloads(records.take(chosen), np.searchsorted(chosen, bounds)))
+        bounds = np.searchsorted(chosen, bounds)
+        return packets.set_column(2, "payload", _payloads(records.take(chosen), bounds)).filter(np.diff(bounds) > 0)
 
     return _return(_by_bucket(_post(rows, send)).applyInArrow(answer, PACKET), dtype, finish, ddl)
 
@@ -132,12 +138,15 @@ def look_up(
 
 
 def _post(rows: DataFrame, send: Callable[[Batches], Iterator[tuple[np.ndarray, np.ndarray, Any]]]) -> DataFrame:
-    """Each block's packets, and its luggage in a negative bucket of its own."""
+    """Each block's packets, and its luggage in pieces that each have a negative bucket, so that they spread evenly."""
 
     def pack(batches: Batches) -> Batches:
         for origin, (buckets, records, luggage) in zip(count(TaskContext.get().partitionId() << 32), send(batches)):
             yield _scatter(buckets, records, origin)
-            yield _packets([-1 - origin % 1_000_000_007], origin, pa.array([pickle.dumps(luggage)], pa.binary()))
+            packed = np.frombuffer(pickle.dumps(luggage), np.uint8)
+            bounds = np.append(np.arange(0, len(packed), LUGGAGE_PACKET_BYTES), len(packed))
+            own_buckets = np.arange(1 - len(bounds), 0) - zlib.crc32(origin.to_bytes(8)) // 4
+            yield _packets(own_buckets, origin, _payloads(packed, bounds))
 
     return rows.mapInArrow(pack, PACKET)
 
@@ -151,8 +160,9 @@ def _return(packets: DataFrame, dtype: np.dtype, finish: Callable[[Any, np.ndarr
 
     def unpack(returned: pa.Table) -> pa.Table:
         returned = returned.sort_by("bucket")
-        luggage = pickle.loads(returned["payload"][0].as_buffer())
-        return pa.table(finish(luggage, _records(returned[1:], dtype)[0]), schema=schema)
+        n_pieces = np.searchsorted(returned["bucket"].to_numpy(), 0)
+        luggage = pickle.loads(_records(returned[:n_pieces], np.dtype(np.uint8))[0])
+        return pa.table(finish(luggage, _records(returned[n_pieces:], dtype)[0]), schema=schema)
 
     return packets.groupBy("origin").applyInArrow(unpack, ddl)
 
@@ -169,7 +179,7 @@ def _scatter(buckets: np.ndarray, records: np.ndarray, origin: int) -> pa.Record
     return _packets(buckets[order[bounds[:-1]]], origin, _payloads(records.take(order, axis=0), bounds))
 
 
-def _packets(buckets: np.ndarray | list[int], origin: int, payloads: pa.Array) -> pa.RecordBatch:
+def _packets(buckets: np.ndarray, origin: int, payloads: pa.Array) -> pa.RecordBatch:
     origins = np.full(len(payloads), origin, np.int64)
     return pa.record_batch({"bucket": pa.array(buckets, pa.int32()), "origin": origins, "payload": payloads})
 
@@ -182,6 +192,6 @@ def _payloads(records: np.ndarray, bounds: np.ndarray) -> pa.Array:
 
 def _records(packets: pa.Table | pa.RecordBatch, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of some packets, and the bounds of each packet among them."""
-    payloads = [payload.as_buffer() for payload in packets["payload"]]
-    sizes = np.array([payload.size for payload in payloads], np.int64) // dtype.itemsize
-    return np.frombuffer(bytearray().join(payloads), dtype), bounds_of(sizes)
+    payloads = pa.chunked_array(packets["payload"])
+    joined = bytearray().join(Texts.read(chunk).raw for chunk in payloads.chunks if len(chunk))
+    return np.frombuffer(joined, dtype), bounds_of(pc.binary_length(payloads).to_numpy() // dtype.itemsize)

@@ -175,7 +175,7 @@ def _score(encoded: DataFrame, model: TrigramModel, waves: int) -> DataFrame:
     first_back_off = -np.log10(1 + n_docs / model.pair_strength(n_docs, n_docs))
 
     def ask(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, Columns]]:
-        for block in blocks(_trigrams(batches, id_type), size=lambda part: len(part[1])):
+        for block in blocks(_trigrams(batches, id_type), size=lambda part: part[1].nbytes):
             paths = np.concatenate([paths for _, paths in block])
             rows = pa.concat_batches([rows.select(carried) for rows, _ in block])
             yield model.shards_of(paths), paths, rows.to_pydict()

@@ -138,7 +138,7 @@ def _word_blocks(batches: Batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.
             fingerprints, words = Texts.read(rows["text"]).word_fingerprints()
             yield fingerprints, np.diff(words.bounds), rows["doc_id"].to_pylist()
 
-    for block in blocks(read(), size=lambda part: len(part[0]) + len(part[1])):
+    for block in blocks(read(), size=lambda part: part[0].nbytes + part[1].nbytes):
         fingerprints, sizes, ids = zip(*block)
         coded = pa.array(np.concatenate(fingerprints)).dictionary_encode()
         yield coded.dictionary.to_numpy(), coded.indices.to_numpy(), np.concatenate(sizes), sum(ids, [])

@@ -5,5 +5,6 @@ import pytest
 def small_blocks(monkeypatch):
     """Takes even a tiny corpus through many slices, blocks and buckets."""
     monkeypatch.setattr("arealis.llm.kernels.text.SLICE_BYTES", 16_000)
-    monkeypatch.setattr("arealis.llm.exchange.BLOCK_RECORDS", 4_000)
+    monkeypatch.setattr("arealis.llm.exchange.BLOCK_BYTES", 60_000)
+    monkeypatch.setattr("arealis.llm.exchange.LUGGAGE_PACKET_BYTES", 20_000)
     monkeypatch.setattr("arealis.llm.exchange.BUCKET_RECORDS", 10_000)
