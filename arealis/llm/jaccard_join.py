@@ -183,7 +183,7 @@ def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text, and the text that each belongs to."""
     fingerprints, words = texts.word_fingerprints()
     windows = Spans.windows(words.bounds, width)
-    shingles, owner = window_fingerprints(fingerprints, windows), windows.owner
+    shingles, owner = window_fingerprints(fingerprints, windows.start, windows.end), windows.owner
     for first, end in pairwise(windows.bounds.tolist()):
         shingles[first:end].sort()
     distinct = run_bounds(shingles, owner)[:-1]

@@ -61,12 +61,12 @@ def group_fingerprints(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return group_sums(mix(items + (places(bounds).view(np.uint64) + 1) * GOLDEN), bounds)
 
 
-def window_fingerprints(fingerprints: np.ndarray, windows: Spans) -> np.ndarray:
+def window_fingerprints(fingerprints: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A fingerprint of each short window over fingerprints. Windows may overlap; each costs the same."""
     powers = np.cumprod(np.full(len(fingerprints), GOLDEN))
     sums = np.zeros(len(fingerprints) + 1, np.uint64)
     np.cumsum(fingerprints * powers, out=sums[1:])
-    shifted = (sums[windows.end] - sums[windows.start]) * powers[::-1][windows.start]
+    shifted = (sums[end] - sums[start]) * powers[::-1][start]
     return shifted * np.uint64(pow(int(GOLDEN), -len(fingerprints), 1 << 64))
 
 

@@ -73,8 +73,7 @@ def _span_entries(texts: Texts, span_sentences: int, min_words: int, long_words:
     both = np.sort(np.concatenate([forwards[ends <= bounds[owner + 1]], backwards[starts >= bounds[owner]]]))
     start, end = np.divmod(both[run_bounds(both)[:-1]], 1 << 32)
 
-    spans = Spans(start, end, np.searchsorted(start, bounds))
-    keys = window_fingerprints(group_fingerprints(fingerprints, first_words), spans)
+    keys = window_fingerprints(group_fingerprints(fingerprints, first_words), start, end)
     origin = bounds[owner[start]]
     return owner[start], {"key": keys, "start": start - origin, "end": end - origin}
 

@@ -20,7 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from arealis.llm.documents import KEY, Columns, annotate, keyed, text_bytes
-from arealis.llm.kernels.arrays import GOLDEN, SPANS, Spans, bounds_of, mix, owners, places, run_bounds
+from arealis.llm.kernels.arrays import (
+    GOLDEN,
+    SPANS,
+    Spans,
+    bounds_of,
+    mix,
+    owners,
+    places,
+    run_bounds,
+    window_fingerprints,
+)
 from arealis.llm.kernels.text import Texts
 from arealis.llm.repeats import Repeats, find_repeats
 from arealis.llm.staging import stage, stage_measuring
@@ -29,6 +39,7 @@ from arealis.operators.joins import join_null_safe
 MIN_THRESHOLD = 16
 
 _ANCHOR_FIELDS = ["number", "start", "first_window", "n_windows"]
+_BYTE_FINGERPRINTS = mix(np.arange(1, 257, dtype=np.uint64))
 
 
 def remove_repeated_bytes(docs: DataFrame, threshold: int = 200, waves: int = 2) -> DataFrame:
@@ -143,7 +154,7 @@ def _seed_bytes(threshold: int) -> int:
 
 def _anchors(texts: Texts, threshold: int) -> tuple[np.ndarray, Columns]:
     """A window's anchor is where, among its first positions, the next eight bytes hash lowest; on a tie, the first."""
-    width, octets = _anchor_range(threshold), np.ascontiguousarray(texts.octets())
+    width, octets = _anchor_range(threshold), texts.octets()
     lowest = (octets * GOLDEN) & np.uint64(0xFFFFFFFF00000000) | np.arange(len(octets), dtype=np.uint64)
     covered = 1
     while covered < width:
@@ -157,7 +168,7 @@ def _anchors(texts: Texts, threshold: int) -> tuple[np.ndarray, Columns]:
     first, start = bounds[:-1], (lowest[bounds[:-1]] & np.uint64(0xFFFFFFFF)).astype(np.int64)
     owner = np.searchsorted(texts.offsets, first, "right") - 1
     kept = np.flatnonzero(start + _seed_bytes(threshold) <= texts.offsets[owner + 1])
-    seeds = _fingerprints(octets, start[kept], _seed_bytes(threshold))
+    seeds = _fingerprints(texts, start[kept], _seed_bytes(threshold))
 
     # Text such as "ha ha ha" has an anchor in every period, all with one seed. The first takes over the windows of all
     # but the last, and the exact check decides them.
@@ -174,13 +185,9 @@ def _anchors(texts: Texts, threshold: int) -> tuple[np.ndarray, Columns]:
     }
 
 
-def _fingerprints(octets: np.ndarray, start: np.ndarray, length: int) -> np.ndarray:
+def _fingerprints(texts: Texts, start: np.ndarray, length: int) -> np.ndarray:
     """A fingerprint of the ``length`` bytes from each start."""
-    result = np.zeros(len(start), np.uint64)
-    for offset in (*range(0, length - 8, 8), length - 8):
-        result += octets[offset:].take(start)
-        result = mix(result)
-    return result
+    return window_fingerprints(_BYTE_FINGERPRINTS.take(texts.data), start, start + length)
 
 
 def _anchor_rows(repeats: Repeats) -> Columns:
@@ -192,7 +199,7 @@ def _window_entries(texts: Texts, windows: pa.Array, threshold: int) -> tuple[np
     ranges = Spans.read(windows)
     sizes = ranges.end - ranges.start
     owner, start = np.repeat(ranges.owner, sizes), np.repeat(ranges.start, sizes) + places(bounds_of(sizes))
-    keys = _fingerprints(np.ascontiguousarray(texts.octets()), texts.offsets[owner] + start, threshold)
+    keys = _fingerprints(texts, texts.offsets[owner] + start, threshold)
     return owner, {"key": keys, "start": start}
 
 

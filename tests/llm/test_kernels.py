@@ -6,7 +6,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from arealis.llm.kernels.arrays import Spans, window_fingerprints
+from arealis.llm.kernels.arrays import window_fingerprints
 from arealis.llm.kernels.elias_fano import EliasFano, Packed
 from arealis.llm.kernels.linear import SparseRows, fit_hinge, fit_logistic, log_softmax
 from arealis.llm.kernels.text import Texts
@@ -32,7 +32,7 @@ def test_words_have_equal_fingerprints_just_when_they_are_equal(column):
 
 def test_a_window_has_the_same_fingerprint_wherever_it_lies():
     items = np.random.default_rng(0).integers(1 << 63, size=50).view(np.uint64)
-    whole, tail = (window_fingerprints(own, Spans.windows(np.array([0, len(own)]), 5)) for own in (items, items[20:]))
+    whole, tail = (window_fingerprints(own, *np.add.outer([0, 5], range(len(own) - 4))) for own in (items, items[20:]))
     assert len(set(whole)) == 46 and whole[20:].tolist() == tail.tolist()
 
 
