@@ -2,14 +2,15 @@
 
 The order of all shingles, by fingerprint, is cut into fragments, and so each document's set into segments. The overlap
 of two sets is counted in each fragment separately and summed per pair. Only pairs that can still reach the threshold
-from a shared rare shingle on are counted (Xiao et al. 2008), which loses no link.
+are counted: from a shared rare shingle on (Xiao et al. 2008), and by a bitmap of each segment (Sandes et al. 2020).
+Neither test loses a link.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,7 @@ from arealis.operators.components import connected_components
 from arealis.operators.joins import join_null_safe, split_hot_keys
 
 _DIGEST = ["n_shingles", "digest", "check"]
+_BITMAP_WORDS = 2
 
 
 @dataclass(frozen=True)
@@ -40,12 +42,13 @@ class JaccardJoin:
     segments: DataFrame
     prefixes: DataFrame
     percent: int
+    n_fragments: int
 
     @classmethod
     def of(
         cls, docs: DataFrame, shingle_words: int = 5, percent: int = 75, n_fragments: int = 8, waves: int = 2
     ) -> JaccardJoin:
-        """Shingles all documents. The fragments are shuffled in ``waves``: more of them take less disk and more scans."""
+        """Shingles all documents. Fragments are shuffled in ``waves``: more take less disk but more scans."""
         if shingle_words < 1 or not 0 < percent <= 100 or n_fragments % waves:
             raise ValueError("shingles need a word, percent must be in (0, 100], and waves must divide n_fragments")
         texts = keyed(docs)
@@ -60,7 +63,7 @@ class JaccardJoin:
             partial(_shingle_entries, width=shingle_words),
             [],
             partial(_segments, n_fragments=n_fragments),
-            "fragment int, n_shared int, shingles array<long>, counts array<long>",
+            "fragment int, n_shared int, shingles array<long>, counts array<long>, bitmap array<long>",
             n_entries=measured["n_shingles"] or 0,
             waves=waves,
         )
@@ -68,8 +71,8 @@ class JaccardJoin:
         totals = shared.groupBy(*KEY).agg(F.sum("n_shared").alias("total"))
         hopeful = firsts.join(totals, KEY).where(f"100 * total >= {percent} * size")
         segments = shared.join(hopeful, KEY).dropDuplicates([*KEY, "fragment"])
-        segments = stage(segments.select("node", "size", "fragment", "shingles", "counts"))
-        return cls(members, classes, segments, stage(_prefixes(segments, percent)), percent)
+        segments = stage(segments.select("node", "size", "fragment", "n_shared", "shingles", "counts", "bitmap"))
+        return cls(members, classes, segments, stage(_prefixes(segments, percent)), percent, n_fragments)
 
     def components(self) -> DataFrame:
         """One row per input row: ``doc_id``, ``n_shingles``, ``class_id`` and ``component_id``.
@@ -85,7 +88,8 @@ class JaccardJoin:
 
         A group of near copies has as many links as pairs. :meth:`components` does not need them all.
         """
-        links = self._verify(self._pairs(self.prefixes, self.prefixes, F.col("a.node") < F.col("b.node")))
+        holders = self._with_bitmaps(self.prefixes)
+        links = self._verify(self._pairs(holders, holders, F.col("a.node") < F.col("b.node")))
         for end in ("node", "other"):
             links = links.join(self.classes.selectExpr(f"node as {end}", f"first as {end}_first"), end)
         return links.selectExpr(
@@ -120,21 +124,41 @@ class JaccardJoin:
         spokes = holders.alias("a").where((F.col("a.node") != F.col("b.node")) & self._within_reach())
         links = stage(self._verify(_distinct_pairs(spokes)).select("node", "other"))
         labels = connected_components(links)
+        bridges = self._bridges(holders.selectExpr("shingle", "node", "size", "rest", "b.node as hub"), labels)
+        bridges, measured = stage_measuring(bridges.select("node", "other"), n=F.count("*"))
+        return connected_components(links.union(bridges)) if measured["n"] else labels
 
-        holders = holders.selectExpr("shingle", "node", "size", "rest", "b.node as hub")
+    def _bridges(self, holders: DataFrame, labels: DataFrame) -> DataFrame:
+        """All links between different components."""
         for end in ("hub", "node"):
             holders = holders.join(labels.selectExpr(f"node as {end}", "component"), end, "left")
             holders = holders.withColumn(f"{end}_component", F.coalesce("component", end)).drop("component")
-        holders = stage(holders)
-        strays = holders.where("node_component != hub_component")
-        others = holders.join(strays.select("shingle").distinct(), "shingle", "left_semi")
-        apart = F.col("a.node_component") != F.col("b.node_component")
-        bridges, measured = stage_measuring(self._verify(self._pairs(strays, others, apart)), n=F.count("*"))
-        return connected_components(links.union(bridges.select("node", "other"))) if measured["n"] else labels
+        holders = holders.selectExpr("*", "node_component != hub_component as astray")
+        holders = stage(holders.drop("hub", "hub_component"))
+        unsettled = holders.where("astray").select("shingle").distinct()
+        holders = self._with_bitmaps(join_null_safe(holders, unsettled, ["shingle"]))
+        apart = F.expr("a.node_component != b.node_component and (a.node < b.node or not b.astray)")
+        return self._verify(self._pairs(holders.where("astray"), holders, apart))
+
+    def _with_bitmaps(self, holders: DataFrame) -> DataFrame:
+        """Adds each set's number of shared shingles, and a ``bitmap`` in which each of them has flipped one bit."""
+        words = product(range(self.n_fragments), range(_BITMAP_WORDS))
+        bitmap = F.array(*(F.expr(f"bit_xor(if(fragment = {number}, bitmap[{word}], 0))") for number, word in words))
+        sets = self.segments.groupBy("node").agg(F.sum("n_shared").alias("n_shared"), bitmap.alias("bitmap"))
+        return stage(holders.join(sets, "node"))
 
     def _pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
-        left, right, keys = split_hot_keys(left, right, ["shingle"], dealt_by="node")
-        return _distinct_pairs(left.alias("a").join(right.alias("b"), keys).where(wanted & self._within_reach()))
+        # The smaller set of a link holds the shingle early enough to link with a set of its own size. Pages that are
+        # mostly one template, but too different to link, hold it later, and so never meet.
+        early = self._similar(F.col("rest"), 2 * F.col("size"))
+        left = left.withColumn("right_is_early", F.explode(F.lit([True, False]))).where(F.col("right_is_early") | early)
+        right = right.withColumn("right_is_early", early)
+        left, right, keys = split_hot_keys(left, right, ["shingle", "right_is_early"], dealt_by="node")
+        n_words = self.n_fragments * _BITMAP_WORDS
+        differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(n_words))
+        close = self._similar(F.expr(f"(a.n_shared + b.n_shared - ({differing})) div 2"), F.expr("a.size + b.size"))
+        met = left.alias("a").join(right.alias("b"), keys)
+        return _distinct_pairs(met.where(wanted & self._within_reach() & close))
 
     def _within_reach(self) -> Column:
         """Whether ``a`` and ``b`` could link if this were the rarest shingle that they share."""
@@ -144,7 +168,11 @@ class JaccardJoin:
         return 100 * overlap >= self.percent * (sizes - overlap)
 
     def _verify(self, pairs: DataFrame) -> DataFrame:
-        """Counts each pair's overlap fragment by fragment, sums it, and keeps the pairs that link."""
+        """Counts each pair's overlap fragment by fragment, sums it, and keeps the pairs that link.
+
+        A hub is the ``other`` of its pairs. They meet it carrying their own segments, so that adaptive execution sees
+        their weight and splits them.
+        """
         own = self.segments.select("node", "fragment", "shingles")
         others = self.segments.selectExpr("node as other", "fragment", "shingles as other_shingles")
         in_fragments = pairs.join(own, "node").join(others, ["other", "fragment"])
@@ -175,8 +203,7 @@ def _prefixes(segments: DataFrame, percent: int) -> DataFrame:
 
 
 def _distinct_pairs(matches: DataFrame) -> DataFrame:
-    ends = "least(a.node, b.node) as node", "greatest(a.node, b.node) as other"
-    return matches.selectExpr(*ends, "a.size + b.size as sizes").distinct()
+    return matches.selectExpr("a.node", "b.node as other", "a.size + b.size as sizes").distinct()
 
 
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -208,11 +235,15 @@ def _segments(repeats: Repeats, n_fragments: int) -> Columns:
     owner, keys = owners(repeats.bounds), repeats.entries["key"]
     order = np.lexsort([keys, owner])
     order = order[run_bounds(keys[order], owner)[:-1]]
-    fragment = (keys[order] >> 48) * n_fragments >> 16
+    shingles = keys[order]
+    fragment = (shingles >> 48) * n_fragments >> 16
     bounds = run_bounds(owner[order], fragment)
+    flips = ((shingles >> 6) % _BITMAP_WORDS == np.arange(_BITMAP_WORDS)[:, None]).astype(np.uint64) << (shingles & 63)
+    bitmaps = np.bitwise_xor.reduceat(flips, bounds[:-1], axis=1).T.ravel().view(np.int64)
     return repeats.keys(order[bounds[:-1]]) | {
         "fragment": fragment[bounds[:-1]],
         "n_shared": np.diff(bounds),
-        "shingles": lists(keys[order].view(np.int64), bounds),
+        "shingles": lists(shingles.view(np.int64), bounds),
         "counts": lists(repeats.entries["count"][order], bounds),
+        "bitmap": lists(bitmaps, _BITMAP_WORDS * np.arange(len(bounds))),
     }

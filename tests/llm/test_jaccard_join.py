@@ -51,9 +51,25 @@ def test_agrees_with_brute_force(spark, monkeypatch, corpus, width, percent):
     assert sorted(tuple(row.values())[:3] for row in rows_of(join.links())) == links
 
 
-def test_a_group_of_near_copies_takes_one_comparison_per_member(spark, monkeypatch):
-    write, compared, verify = Writer(6), [], JaccardJoin._verify
-    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: compared.append(pairs.count()) or verify(join, pairs))
+@pytest.fixture
+def compared(monkeypatch):
+    """How many pairs have had their overlap counted, step by step."""
+    counts, verify = [], JaccardJoin._verify
+    monkeypatch.setattr(JaccardJoin, "_verify", lambda join, pairs: counts.append(pairs.count()) or verify(join, pairs))
+    return counts
+
+
+def test_a_family_that_just_misses_the_threshold_is_not_compared_pair_by_pair(spark, compared):
+    write = Writer(15)
+    base = " ".join(write.words(200))
+    rows = [(i, write.edited(base, 5)) for i in range(400)]
+    components = JaccardJoin.of(documents(spark, rows)).components()
+    assert sorted(tuple(row.values()) for row in rows_of(components)) == brute_force(rows, 5, 75)[0]
+    assert sum(compared) < 400 * 399 / 2 / 10
+
+
+def test_a_group_of_near_copies_takes_few_comparisons_per_member(spark, compared):
+    write = Writer(6)
     base = write.prose(30)
     rows = [(i, write.edited(base, 2)) for i in range(1, 600)] + [(None, base)]
     others = [(700, "same row"), (700, "same row"), (700, "other text"), (None, "no id"), (701, None), (702, None)]
