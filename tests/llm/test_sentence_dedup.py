@@ -33,7 +33,7 @@ def brute_force(rows):
 
 def test_agrees_with_brute_force(spark):
     write = Writer(1)
-    passages = [write.prose(n) for n in (1, 2, 3, 4, 6, 9, 12)] + [" ".join(write.words(55)) + "."]
+    passages = [write.prose(n) for n in (1, 2, 3, 4, 6, 9, 12)] + [" ".join(write.words(45)) + "."]
     rows = [(i, f"{write.prose(5)} {write.choice(passages)}\n{write.prose(i % 3)}") for i in range(150, 0, -1)]
     rows += [(200 + i, rows[0][1]) for i in range(60)] + [(300, write.edited(rows[1][1], 1)), (301, "No way. " * 50)]
     rows += [(302, f"{write.prose(3000)} {passages[5]}"), (None, passages[6]), (-5, passages[4]), *[rows[2]] * 2]
@@ -62,5 +62,15 @@ def test_a_cut_keeps_the_line_break_and_ignores_case_and_spacing(spark):
     ]
 
 
+def test_a_passage_without_punctuation_goes_but_for_its_edges(spark):
+    write = Writer(17)
+    passage = " ".join(f"w{number}" for number in range(60))
+    rows = [(i, " ".join([*write.words(30), passage, *write.words(30)])) for i in range(20)]
+    for row in rows_of(remove_repeated_sentences(documents(spark, rows))):
+        own, left = words(rows[row["doc_id"]][1]), words(row["text"])
+        assert left[:30] == own[:30] and left[-30:] == own[-30:]
+        assert left == own if row["doc_id"] == 0 else len(left) < 60 + 15
+
+
 def test_empty_table(spark):
     assert rows_of(remove_repeated_sentences(documents(spark, []))) == []
