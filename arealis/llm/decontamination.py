@@ -31,16 +31,16 @@ def find_benchmark_text(
     """Marks every word that lies in an occurrence of ``window_words`` consecutive words of a benchmark item.
 
     ``benchmark`` has an ``item_id`` and the ``text_columns``, such as a question and an answer. A shorter text is one
-    window. Words are runs of digits, letters and characters beyond ASCII; the case of A to Z and whatever stands between
-    words are ignored. Occurrences may overlap.
+    window. Words are runs of digits, letters and characters beyond ASCII; the case of A to Z and whatever stands
+    between words are ignored. Occurrences may overlap.
 
     The automaton is broadcast, and the corpus is scanned once without a shuffle. It takes up to 500 bytes of a worker's
     memory per byte of benchmark, so a benchmark above ``automaton_text_bytes`` is dealt into parts of about that size,
     with one scan for each and the same result.
 
-    Adds ``n_words``; ``n_hit``, the marked words; ``item_ids``, the sorted items that occur; and the maximal marked runs
-    as ``hit_words`` and as ``hit_spans``, character ranges of the original text. A null or wordless text, on either
-    side, matches nothing. An item without an id marks words but is not listed. Repeated items count once.
+    Adds ``n_words``; ``n_hit``, the marked words; ``item_ids``, the sorted items that occur; and the maximal marked
+    runs as ``hit_words`` and as ``hit_spans``, character ranges of the original text. A null or wordless text, on
+    either side, matches nothing. An item without an id marks words but is not listed. Repeated items count once.
     """
     texts = F.explode(F.array(*(F.col(f"`{name}`").cast("string") for name in text_columns)))
     items = benchmark.select("item_id", texts.alias("text")).where("text != ''").distinct()

@@ -11,6 +11,8 @@ import numpy as np
 
 from arealis.llm.kernels.arrays import group_sums, owners, run_bounds
 
+MAX_STEPS = 200
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has ``values`` at ``columns``, both between ``bounds[i]`` and ``bounds[i + 1]``."""
@@ -66,10 +68,10 @@ def fit_logistic(
     return weights, best[-1]
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int = 200) -> np.ndarray:
+def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking, for a strictly convex loss."""
     (value, gradient), history = loss(point), deque(maxlen=8)
-    for _ in range(steps):
+    for _ in range(MAX_STEPS):
         if np.abs(gradient).max() < 1e-2:
             break
         direction, factors = -gradient, []

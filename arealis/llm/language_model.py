@@ -115,8 +115,8 @@ class TrigramModel:
 def train(docs: DataFrame, folder: str | None = None, waves: int = 3) -> TrigramModel:
     """Learns every n-gram of every row, repeated or not. A model of no documents knows no token.
 
-    ``folder`` must be new; without it, the model lasts as long as the application. The steps that shuffle every token do
-    so in ``waves``; more of them take less disk and give the same scores.
+    ``folder`` must be new; without it, the model lasts as long as the application. The steps that shuffle every token
+    do so in ``waves``; more of them take less disk and give the same scores.
     """
     vocabulary = count_words(docs, _new_folder(docs, folder))
     return _build(vocabulary, encode(docs, vocabulary, waves), waves)

@@ -68,8 +68,8 @@ class LicenceModel:
         confirmed if the paragraph has at least ``min_similarity`` of the n-grams of one of that family's templates.
 
         Adds ``n_paragraphs``; ``findings``, with their character ranges; ``licenses``, the sorted confirmed families;
-        ``has_license``; and ``license``, the likeliest confirmed family (the earlier on a tie) or else "unknown". A null
-        or empty text has no paragraphs. Every row is scanned, repeated or not.
+        ``has_license``; and ``license``, the likeliest confirmed family (the earlier on a tie) or else "unknown". A
+        null or empty text has no paragraphs. Every row is scanned, repeated or not.
         """
         return annotate(docs, lambda texts: self._scan(texts, max_unknown, min_similarity), RESULT)
 

@@ -60,8 +60,8 @@ class UrlModel:
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``block_chance`` and ``verdict`` for each ``url``, without a shuffle.
 
-    The longest rule that fits decides, and of equally long ones a rule that blocks. Without one, a URL is blocked if the
-    model's chance is above ``threshold``. A null URL, or one without ``://``, has an empty host and path, which the
+    The longest rule that fits decides, and of equally long ones a rule that blocks. Without one, a URL is blocked if
+    the model's chance is above ``threshold``. A null URL, or one without ``://``, has an empty host and path, which the
     model judges like any other. Every row is judged, repeated or not.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):

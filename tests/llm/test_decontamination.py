@@ -26,7 +26,8 @@ def test_agrees_with_brute_force(spark, automaton_text_bytes):
     write = Writer(7)
     items = [(i, write.prose(3), " ".join(write.words(i))) for i in range(12)]
     items += [(20, items[0][1], None), (21, "?!", ""), (None, "nameless item", None), (22, "ha " * 12, None), items[3]]
-    rows = [(i, f"{write.prose(3)} {write.edited(write.choice(items[:12])[1], i % 3)} {write.prose(2)}") for i in range(60)]
+    leaks = [write.edited(write.choice(items[:12])[1], i % 3) for i in range(60)]
+    rows = [(i, f"{write.prose(3)} {leak} {write.prose(2)}") for i, leak in enumerate(leaks)]
     rows += [(70, items[4][1].upper().replace(" ", " -- ")), (71, "ha, " * 30), (72, "a nameless"), (73, "item")]
     rows += [(74, f"{write.prose(2000)} {items[5][2]}"), (None, "Nameless_item!"), rows[0], *ODD_ROWS]
     benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")

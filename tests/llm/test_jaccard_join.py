@@ -1,3 +1,4 @@
+from collections import Counter
 from itertools import combinations
 
 import pytest
@@ -15,8 +16,8 @@ def brute_force(rows, width, percent):
     """The rows of the components, and the links between classes."""
     sets = {doc_id: shingles(text, width) for doc_id, text in rows}
     first = {own: doc_id for doc_id, own in sorted(sets.items(), reverse=True) if own}
-    pairs = combinations(sorted(first.values()), 2)
-    links = [(a, b, n) for a, b in pairs if 100 * (n := len(sets[a] & sets[b])) >= percent * (len(sets[a]) + len(sets[b]) - n)]
+    pairs = [(a, b, len(sets[a] & sets[b])) for a, b in combinations(sorted(first.values()), 2)]
+    links = [(a, b, n) for a, b, n in pairs if 100 * n >= percent * (len(sets[a]) + len(sets[b]) - n)]
     label = {doc_id: doc_id for doc_id in sets}
     while apart := [(a, b) for a, b, _ in links if label[a] != label[b]]:
         for a, b in apart:
@@ -28,7 +29,8 @@ def brute_force(rows, width, percent):
 def prose_corpus():
     write = Writer(4)
     base, footer, long = write.prose(25), write.prose(4), write.prose(2500)
-    texts = [write.edited(base, write.randint(1, 9)) for _ in range(80)] + [footer] * 40 + [long, write.edited(long, 90)]
+    texts = [write.edited(base, write.randint(1, 9)) for _ in range(80)]
+    texts += [footer] * 40 + [long, write.edited(long, 90)]
     texts += [f"{write.prose(write.randint(0, 8))} {footer}" for _ in range(60)] + [write.prose(20)]
     for _ in range(25):
         texts.append(write.edited(texts[-1], 3))
@@ -76,7 +78,7 @@ def test_a_group_of_near_copies_takes_few_comparisons_per_member(spark, compared
     docs = documents(spark, rows + others, clashing=True)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns and sum(compared) < 5 * len(rows)
-    assert sorted(((row["doc_id"], row["text"]) for row in rows_of(kept)), key=str) == sorted([rows[0], *others[1:]], key=str)
+    assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == Counter([rows[0], *others[1:]])
 
 
 def test_empty_table(spark):

@@ -41,16 +41,17 @@ def test_job_returns_what_its_statement_does(spark, folder, job, name):
 
 def test_quality_scores_predict_held_out_labels(spark, folder):
     labels = column(folder, "labels", "quality")
-    rows = [row for row in rows_of(jobs.quality_scores(spark, str(folder))) if row["held_out"] and row["doc_id"] in labels]
+    rows = rows_of(jobs.quality_scores(spark, str(folder)).where("held_out"))
     for label in (0, 1):
-        predicted = [row["predicted"] for row in rows if labels[row["doc_id"]] == label]
+        predicted = [row["predicted"] for row in rows if labels.get(row["doc_id"]) == label]
         assert predicted.count(label) >= 0.9 * len(predicted) > 0
 
 
 def test_licences_are_found_in_just_the_documents_that_have_a_notice(spark, folder):
     texts = column(folder, "documents", "text")
     found = {row["doc_id"] for row in rows_of(jobs.document_licences(spark, str(folder))) if row["has_license"]}
-    assert found == {doc_id for doc_id, text in texts.items() if re.search("MIT License|Apache License|Public License|CC BY|All rights reserved", text)}
+    notice = re.compile("MIT License|Apache License|Public License|CC BY|All rights reserved")
+    assert found == {doc_id for doc_id, text in texts.items() if notice.search(text)}
 
 
 def test_byte_dedup_digests(spark, data_root):

@@ -42,7 +42,7 @@ def test_mixture_follows_the_weights_through_every_prefix(spark):
         taken[row["source"]] += 1
         assert all(abs(taken[source] - (slot + 1) * weight) < 1 for source, weight in weights.items())
     uses = {source: Counter(row["doc_id"] for row in drawn if row["source"] == source) for source in weights}
-    assert {source: set(counts.values()) for source, counts in uses.items()} == {"web": {1}, "books": {4, 5}, None: {11, 12}}
+    assert [set(counts.values()) for counts in uses.values()] == [{1}, {4, 5}, {11, 12}]
 
 
 def test_order_depends_on_the_seed_and_not_on_partitioning(spark, monkeypatch):

@@ -32,21 +32,23 @@ def test_held_out_accuracy_and_odd_rows(spark):
 
     result = rows_of(model.score(docs))
     scores = {row["doc_id"]: row["score"] for row in result}
-    assert len(result) == len(rows) and scores[5000] == scores[1] and scores[9001] == scores[9002] and scores[None] > 0.5
+    assert len(result) == len(rows) and scores[5000] == scores[1]
+    assert scores[9001] == scores[9002] and scores[None] > 0.5
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in result)
     assert sum((scores[i] >= 0.5) == (i % 4 > 0) for i in range(240, 400)) >= 0.97 * 160
 
 
 def test_the_sample_is_bounded(spark):
     docs, known = documents(spark, corpus()), labels(spark, [(i, int(i % 4 > 0)) for i in range(400)])
-    used = [np.count_nonzero(QualityModel.fit(docs, known, **bound).weights) for bound in ({"max_examples": 20}, {"max_text_bytes": 0})]
-    assert 0 < used[0] < 20 * 300 and used[1] == 0
+    assert 0 < np.count_nonzero(QualityModel.fit(docs, known, max_examples=20).weights) < 20 * 300
+    assert not QualityModel.fit(docs, known, max_text_bytes=0).weights.any()
 
 
 def test_one_class_no_labels_and_no_documents(spark):
     docs = documents(spark, corpus()[:3])
     for known, predicted in (([(0, 0)], 0), ([(0, 1)], 1)):
-        assert {row["predicted"] for row in rows_of(QualityModel.fit(docs, labels(spark, known)).score(docs))} == {predicted}
+        scored = QualityModel.fit(docs, labels(spark, known)).score(docs)
+        assert {row["predicted"] for row in rows_of(scored)} == {predicted}
     untrained = QualityModel.fit(documents(spark, []), labels(spark, []))
     assert {row["score"] for row in rows_of(untrained.score(docs))} == {0.5}
     assert rows_of(untrained.score(documents(spark, []))) == []

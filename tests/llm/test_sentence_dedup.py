@@ -44,7 +44,7 @@ def test_agrees_with_brute_force(spark):
     for row in result:
         text, left = originals[row["doc_id"]] or "", expected[row["doc_id"]]
         assert sentences(row["text"]) == left and row["doc"] == row["dotted.name"] == "extra"
-        assert (row["n_sentences"], row["n_removed_sentences"]) == (len(sentences(text)), len(sentences(text)) - len(left))
+        assert row["n_sentences"] == len(sentences(text)) == row["n_removed_sentences"] + len(left)
         assert row["removed"] or row["text"] == text
         for start, end in reversed(ranges(row["removed"])):
             text = text[:start] + text[end:]
