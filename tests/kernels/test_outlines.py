@@ -7,9 +7,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pytest import approx
 
-from arealis.kernels.arrays import Edges, Shapes
+from arealis.kernels.arrays import Edges, Shapes, runs
 from arealis.kernels.cutting import subdivide
-from arealis.kernels.outline import covered_once, covered_twice, even_odd, outline
+from arealis.kernels.outline import covered_once, covered_twice, even_odd, link, outline
 from arealis.kernels.rings import polygons
 from arealis.kernels.thinning import thin
 from tests.support.jts import ring_counts, stored_rings
@@ -91,6 +91,25 @@ def test_pieces_weld_back_into_the_shape(jts, rings):
     assert_covers(jts, outline(pieces._replace(shape=source[pieces.shape]), covered_once), jts.even_odd(closed(rings)))
 
 
+@pytest.mark.parametrize("spacing, jitter", [(10**7, 1), (0, 30), (10**10, 4), (4 * 10**13, 3)])
+def test_overlaps_of_pieces_link_into_the_valid_overlap_of_the_shapes(jts, spacing, jitter):
+    random, n_pairs = np.random.default_rng(3), 120
+    rings = random.integers(0, 6, (2, n_pairs, 2, 7, 2)) * spacing + random.integers(0, jitter, (2, n_pairs, 2, 7, 2))
+    sides = [outline(Shapes.read(pa.array(map(geom, own), ARROW_GEOM)).edges(1.0), even_odd) for own in rings.tolist()]
+    (left, left_source), (right, right_source) = (subdivide(side, 0, 12) for side in sides)
+    meetings = np.nonzero(left_source[:, None] == right_source)
+
+    def per_meeting(pieces, chosen):
+        meeting, rank = runs(np.bincount(pieces.shape)[chosen])
+        return pieces.take(np.searchsorted(pieces.shape, chosen)[meeting] + rank)._replace(shape=meeting)
+
+    fragments = outline(Edges.merge(*map(per_meeting, (left, right), meetings)), covered_twice)
+    linked = link(fragments._replace(shape=left_source[meetings[0]][fragments.shape]))
+    both = (polygons(edges, n_pairs, 1.0) for edges in (linked, outline(Edges.merge(*sides), covered_twice)))
+    for found, whole in zip(*(map(jts.read, map(text_of, shapes.write().to_pylist())) for shapes in both)):
+        assert found.isValid() and found.getArea() == approx(whole.getArea(), abs=4 * (6 * spacing + jitter))
+
+
 def test_pieces_of_a_large_shape_are_small_and_keep_its_area():
     def area(edges):
         return (np.conj(edges.start) * edges.end).imag.sum() / 2
