@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealis.llm.documents import KEY, join_by_key, key_columns
+from arealis.llm.documents import KEY, join_by_key, key_columns, other_columns
 from arealis.llm.staging import shuffle_partitions, stage, stage_measuring
 
 SPACE = r"\x20\x09-\x0D"
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 3
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 # How many documents' worth of evidence the prior may count for.
 MIN_PRIOR_STRENGTH, MAX_PRIOR_STRENGTH = 2.0, 1000.0
@@ -72,7 +73,8 @@ def measure(texts: DataFrame) -> DataFrame:
     ``n_dup_lines``, those equal to an earlier one; ``n_repeat_words``, the words in a three-word window that occurs
     more than once.
     """
-    text, others = F.coalesce("text", F.lit("")), [name for name in texts.columns if name != "text"]
+    text = F.coalesce("text", F.lit(""))
+    others = other_columns(texts, ["text", "words", "lines", "windows", *MEASURES])
     split = texts.select(
         *others,
         F.array_remove(F.split(text, f"[{SPACE}]+"), "").alias("words"),
@@ -88,7 +90,7 @@ def measure(texts: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
     windows = split.withColumn("windows", _sorted_windows(F.col("words")))
-    return windows.select(*others, *(count.cast("long").alias(name) for name, count in counts.items()))
+    return windows.select(*others, *(counts[name].cast("long").alias(name) for name in MEASURES))
 
 
 def fit_beta_prior(mean: float | None, variance: float | None, mean_inverse_size: float | None) -> tuple[float, float]:
