@@ -153,8 +153,8 @@ class JaccardJoin:
         early = self._similar(F.col("rest"), 2 * F.col("size"))
         left = left.withColumn("right_is_early", F.explode(F.lit([True, False]))).where(F.col("right_is_early") | early)
         right = right.withColumn("right_is_early", early)
-        left, right, keys = split_hot_keys(left, right, ["shingle", "right_is_early"], dealt_by="node")
         n_words = self.n_fragments * _BITMAP_WORDS
+        left, right, keys = split_hot_keys(left, right, ["shingle", "right_is_early"], "node", pair_cost=n_words)
         differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(n_words))
         close = self._similar(F.expr(f"(a.n_shared + b.n_shared - ({differing})) div 2"), F.expr("a.size + b.size"))
         met = left.alias("a").join(right.alias("b"), keys)
