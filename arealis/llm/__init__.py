@@ -7,4 +7,5 @@ They take a DataFrame with an integer ``doc_id`` and a ``text``, and share these
   an id are different documents. Wherever order matters, the lower id comes first and a null id last.
 - An empty table gives an empty result with the usual columns.
 - Other columns never disturb an operator. Where it adds its columns to the input's, they replace any of the same name.
+- The input may be read more than once, so it must give the same rows each time.
 """

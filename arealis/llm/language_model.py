@@ -181,7 +181,8 @@ def _score(encoded: DataFrame, model: TrigramModel, waves: int) -> DataFrame:
             yield model.shards_of(paths), paths, rows.to_pydict()
 
     def finish(rows: Columns, steps: np.ndarray) -> Columns:
-        return rows | {"score": group_sums(steps, bounds_of(rows["n_tokens"])) / STEPS_PER_DECADE + first_back_off}
+        scores = group_sums(steps, bounds_of(rows["n_tokens"])) / STEPS_PER_DECADE + first_back_off
+        return rows | {"score": np.minimum(scores, 0)}
 
     def run(wave: int) -> DataFrame:
         ddl = "doc_id long, n_tokens long, n_known long, base_score double, score double"
