@@ -72,9 +72,11 @@ def full_rebuild(
             save_segmentation(store, SEGMENTATION, facts, tables["segment_styles"])
         return facts
 
+    def find_locations() -> DataFrame:
+        return ensure(CROSSWALK_LOCATIONS, lambda: locations_from(tables)).select("location_id", *PLACE)
+
     def catchment_chain() -> DataFrame:
-        found = ensure(CROSSWALK_LOCATIONS, lambda: locations_from(tables))
-        locations = ensure("traffic_locations", lambda: found.select("location_id", *PLACE))
+        locations = ensure("traffic_locations", find_locations)
         catchments = ensure("traffic_catchments", lambda: Catchments.draw(tables, locations).layer())
         return ensure("area_crosswalk", lambda: crosswalk_to_layer(tables, catchments))
 

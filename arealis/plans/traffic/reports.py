@@ -20,7 +20,8 @@ COUNTRY = "United Kingdom"
 IN_COUNTRY = MappingProxyType({"country": COUNTRY})
 UNKNOWN_CITY = "(not set)"
 MIN_PANEL_ROWS = 800
-MAX_BROADCAST_VIEW_BYTES = 8 << 20
+# Compressed bytes of view ids. Even at one bit each, that is at most eight million of them.
+MAX_BROADCAST_VIEW_BYTES = 1 << 20
 
 # A place is these three texts exactly as exported.
 PLACE = ("city", "latitude", "longitude")
