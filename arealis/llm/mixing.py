@@ -2,35 +2,37 @@
 
 Block ``i`` of a source with weight ``w`` is released at slot ``floor(i / w)`` and due before ``ceil((i + 1) / w)``.
 Taking the released block with the earliest deadline meets every deadline, which keeps each source less than one block
-from its share of every prefix. The order repeats, so one cycle of it depends on the weights alone, and Spark places
-every block of the corpus by arithmetic on that cycle.
+from its share of every prefix. Tasks fill separate stretches of slots, and a join gives each block its documents.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
-from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from fractions import Fraction
+from itertools import batched
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from arealis.llm.documents import other_columns
+from arealis.llm.documents import arrow_schema, other_columns
 from arealis.llm.staging import shuffle_partitions
 from arealis.operators.joins import join_null_safe
 from arealis.runtime import collect_bounded
 
-MAX_SOURCES = 10_000
+SCHEDULE = "slot long, index long, block long, release long, deadline long"
+MAX_SOURCES = 100_000
 MAX_CELL_ROWS = 100_000
+STRETCH_SLOTS = 20_000
+
+_LAST_SLOT = 2**63 - 1
 
 
 def temperature_weights(docs: DataFrame, temperature: float = 2.0, source: str = "source") -> dict[str | None, float]:
     """Weights in proportion to ``documents ** (1 / temperature)``, which lifts small sources. Null is a source too."""
-    return {name: size ** (1 / temperature) for name, size in _sizes(docs, _name(source)).items()}
+    return {name: size ** (1 / temperature) for name, size in _sizes(docs.select(_name(source))).items()}
 
 
 def mix_sources(
@@ -40,98 +42,123 @@ def mix_sources(
     n_blocks: int | None = None,
     source: str = "source",
     seed: int = 0,
-    max_cycle: int = 20_000,
 ) -> DataFrame:
     """Lays out a mixture of ``n_blocks`` blocks, by default enough for as many documents as the weighted sources have.
 
     Each source is shuffled by ``seed`` and cut into blocks of ``block_docs`` documents. A source with too few
-    documents for its weight starts over, and one with too many is not used up. Weights need not sum to 1. They are
-    exact if they fit a cycle of ``max_cycle`` blocks, and are otherwise rounded to whole blocks of such a cycle.
+    documents for its weight starts over, and one with too many is not used up. Weights need not sum to 1, and are
+    never rounded. More than ``MAX_SOURCES`` of them are refused.
 
     Returns the input with one row per use of a document, and adds ``weight``, ``epoch``, ``block`` (within the source),
     the block's ``release``, ``deadline`` and ``slot``, and the document's ``position`` in the mixture, all from 0.
     A document that is not drawn has one row with a null position; so has one whose source has no weight. A weight
-    without documents is shared out among the others. ``None`` is the weight of a null source. Texts are not read, and
-    every row is a document of its own; rows that share an id are drawn one after another, in no stated order.
+    without documents is shared out among the others. ``None`` is the weight of a null source. Texts may be null or
+    absent, and every row is a document of its own; rows that share an id are drawn one after another.
     """
     if block_docs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("blocks must hold a document, and weights must be finite and not negative")
-    spark, name = docs.sparkSession, _name(source)
-    wanted = [key for key, weight in weights.items() if weight > 0]
-    sizes = _sizes(docs.where(name.isin(wanted) | (name.isNull() & F.lit(None in wanted))), name)
-    shares = whole_shares([weights[key] for key in sizes], max_cycle)
-    cycle = pfair_cycle(shares)
-    length = max(len(cycle), 1)
-    n_cycles, rest = divmod(math.ceil(sum(sizes.values()) / block_docs) if n_blocks is None else n_blocks, length)
-    extra = Counter(index for index, _ in cycle[:rest])
-
-    sources = {
-        "name": pa.array(sizes, pa.string()),
-        "index": np.arange(len(sizes)),
-        "size": np.array(list(sizes.values()), np.int64),
-        "share": np.array(shares, np.int64),
-        "drawn": np.array([(n_cycles * share + extra[i]) * block_docs for i, share in enumerate(shares)], np.int64),
-    }
-    turns = dict(zip(("index", "turn"), np.array(cycle, np.int64).reshape(-1, 2).T), at=np.arange(len(cycle)))
-    sources, turns = (F.broadcast(spark.createDataFrame(pa.table(table))) for table in (sources, turns))
+    if len(weights) > MAX_SOURCES:
+        raise ValueError(f"more than {MAX_SOURCES:,} sources")
+    spark = docs.sparkSession
+    wanted = _source_table(spark, "name string", [(name,) for name, weight in weights.items() if weight > 0])
+    sizes = _sizes(join_null_safe(docs.select(_name(source)), wanted, ["name"]))
+    shares = whole_shares([weights[name] for name in sizes])
+    total = sum(shares)
+    n_blocks = _divide_up(sum(sizes.values()), block_docs) if n_blocks is None else n_blocks
+    described = [
+        (name, index, size, share / total, _divide_up(n_blocks * share, total) * block_docs)
+        for index, ((name, size), share) in enumerate(zip(sizes.items(), shares))
+    ]
+    sources = _source_table(spark, "name string, index long, size long, weight double, released long", described)
 
     lot = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = docs.select(F.struct("*").alias("row"), name.alias("name"), lot.alias("lot"))
+    rows = docs.select(F.struct("*").alias("row"), _name(source), lot.alias("lot"))
     rows = join_null_safe(_rank_in_source(rows, max(sizes.values(), default=0)), sources, ["name"], "left")
-    epochs = "if(rank < drawn, sequence(0L, (drawn - 1 - rank) div size), null)"
-    uses = rows.selectExpr("*", f"explode_outer({epochs}) as epoch").selectExpr("*", "epoch * size + rank as draw")
-    uses = uses.selectExpr("*", f"draw div {block_docs} as block").selectExpr("*", "try_mod(block, share) as turn")
-    slot = f"block div share * {length} + at"
+    uses = rows.selectExpr("*", "explode(sequence(0L, greatest((released - 1 - rank) div size, 0))) as epoch")
+    uses = uses.selectExpr("*", "coalesce(epoch * size, 0) + rank as draw", f"draw div {block_docs} as block")
+    # The schedule grows with the corpus, so it is never broadcast. A source's last released block may have no slot.
+    placed = uses.join(pfair_schedule(spark, shares, n_blocks).hint("merge"), ["index", "block"], "left")
+    placed = placed.where("slot is not null or epoch = 0")
     added = {
-        "weight": f"coalesce(share, 0) / {length}",
-        "epoch": "epoch",
-        "block": "block",
-        "release": f"block * {length} div share",
-        "deadline": f"((block + 1) * {length} + share - 1) div share",
-        "slot": slot,
-        "position": f"({slot}) * {block_docs} + draw % {block_docs}",
+        "weight": "coalesce(weight, 0)",
+        "epoch": "nvl2(slot, epoch, null)",
+        "block": "nvl2(slot, block, null)",
+        "release": "release",
+        "deadline": "deadline",
+        "slot": "slot",
+        "position": f"slot * {block_docs} + draw % {block_docs}",
     }
-    placed = uses.join(turns, ["index", "turn"], "left")
     return placed.select(*other_columns(docs, added, "row."), *(F.expr(sql).alias(key) for key, sql in added.items()))
 
 
-def whole_shares(weights: Sequence[float], max_cycle: int) -> list[int]:
-    """Whole numbers in the ratio of the positive weights, or the closest to it that sum to ``max_cycle``."""
-    total = sum(map(Fraction, weights))
-    exact = [Fraction(weight) / total for weight in weights]
-    simple = [part.limit_denominator(max_cycle) for part in exact]
-    length = math.lcm(*(part.denominator for part in simple))
-    if length <= max_cycle and sum(simple) == 1:
-        return [int(part * length) for part in simple]
-    shares = [int(part * max_cycle) for part in exact]
-    for index in sorted(range(len(exact)), key=lambda i: -(exact[i] * max_cycle % 1))[: max_cycle - sum(shares)]:
-        shares[index] += 1
-    return shares
-
-
-def pfair_cycle(shares: Sequence[int]) -> list[tuple[int, int]]:
-    """For each slot of one cycle, the source and which of its turns this is. Equal deadlines go to the first source."""
-    length, cycle = sum(shares), []
-    waiting, released = [(0, index, 0) for index, share in enumerate(shares) if share], []
-    for slot in range(length):
+def whole_shares(weights: Sequence[float]) -> list[int]:
+    """Whole numbers in exactly the ratio of the weights, read as the decimals that they print as."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    scale = Fraction(math.lcm(*(part.denominator for part in exact)), math.gcd(*(p.numerator for p in exact)) or 1)
+    return [int(part * scale) for part in exact]
+
+
+def pfair_schedule(spark: SparkSession, shares: Sequence[int], n_slots: int) -> DataFrame:
+    """Each ``slot`` with the ``index`` of its source, that source's ``block``, and its ``release`` and ``deadline``.
+
+    Shares are positive. A stretch is at least as long as the rarest source's wait, which bounds its run-up.
+    """
+    schema, n_slots = arrow_schema(SCHEDULE), n_slots if shares else 0
+    stretch = min(max(STRETCH_SLOTS, sum(shares) // min(shares, default=1)), max(n_slots, 1))
+
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for first in (first for batch in batches for first in batch["id"].to_pylist()):
+            for slots in batched(earliest_deadline_first(shares, first, min(first + stretch, n_slots)), STRETCH_SLOTS):
+                yield pa.record_batch(list(zip(*slots)), schema)
+
+    n_tasks = max(min(_divide_up(n_slots, stretch), shuffle_partitions(spark)), 1)
+    return spark.range(0, n_slots, stretch, n_tasks).mapInArrow(fill, SCHEDULE)
+
+
+def earliest_deadline_first(shares: Sequence[int], first: int, end: int) -> Iterator[tuple[int, int, int, int, int]]:
+    """The schedule's rows from slot ``first`` up to ``end``. Equal deadlines go to the first source.
+
+    The result is that of a run from slot 0, but the run-up starts only with the earliest release of a block that is due
+    after ``first``. All blocks released before then are done by ``first`` and go ahead of those that are due later, so
+    it matters how many of them are still waiting, and not which.
+    """
+    total = sum(shares)
+    start = min(first * share // total * total // share for share in shares)
+    taken = [start * share // total for share in shares]
+    for index in [index for index, share in enumerate(shares) if start * share % total][: start - sum(taken)]:
+        taken[index] += 1
+
+    waiting, released = sorted((block * total // shares[index], index, block) for index, block in enumerate(taken)), []
+    for slot in range(start, end):
         while waiting and waiting[0][0] <= slot:
-            _, index, turn = heapq.heappop(waiting)
-            heapq.heappush(released, (math.ceil(Fraction((turn + 1) * length, shares[index])), index, turn))
-        _, index, turn = heapq.heappop(released)
-        cycle.append((index, turn))
-        heapq.heappush(waiting, ((turn + 1) * length // shares[index], index, turn + 1))
-    return cycle
+            release, index, block = heapq.heappop(waiting)
+            heapq.heappush(released, (_divide_up((block + 1) * total, shares[index]), index, block, release))
+        deadline, index, block, release = heapq.heappop(released)
+        heapq.heappush(waiting, ((block + 1) * total // shares[index], index, block + 1))
+        if slot >= first:
+            yield slot, index, block, release, min(deadline, _LAST_SLOT)
+
+
+def _divide_up(dividend: int, divisor: int) -> int:
+    return -(-dividend // divisor)
 
 
 def _name(source: str) -> Column:
-    return F.col(f"`{source}`").cast("string")
+    return F.col(f"`{source}`").cast("string").alias("name")
 
 
-def _sizes(docs: DataFrame, name: Column) -> dict[str | None, int]:
-    counts = collect_bounded(docs.groupBy(name.alias("name")).count(), MAX_SOURCES, "sources").sort_by("name")
+def _sizes(names: DataFrame) -> dict[str | None, int]:
+    counts = collect_bounded(names.groupBy("name").count(), MAX_SOURCES, "sources").sort_by("name")
     return dict(zip(counts["name"].to_pylist(), counts["count"].to_pylist()))
 
 
+def _source_table(spark: SparkSession, ddl: str, rows: Sequence[tuple]) -> DataFrame:
+    """At most ``MAX_SOURCES`` rows, to be broadcast."""
+    schema = arrow_schema(ddl)
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return F.broadcast(spark.createDataFrame(table))
+
+
 def _rank_in_source(rows: DataFrame, largest: int) -> DataFrame:
     """Numbers each source's rows from 0. A source is dealt into small cells, so that no task sorts the whole of it."""
     n_cells = max(4 * shuffle_partitions(rows.sparkSession), math.ceil(largest / MAX_CELL_ROWS))
@@ -140,7 +167,9 @@ def _rank_in_source(rows: DataFrame, largest: int) -> DataFrame:
     earlier = F.sum("count").over(Window.partitionBy("name").orderBy("cell")) - F.col("count")
     offsets = rows.groupBy("name", "cell").count().select("name", "cell", earlier.alias("earlier"))
     # Spark partitions a null-safe join by these expressions, so the rows are shuffled only once.
-    in_cell = Window.partitionBy(F.coalesce("name", F.lit("")), F.isnull("name"), "cell").orderBy("lot")
+    in_cell = Window.partitionBy(F.coalesce("name", F.lit("")), F.isnull("name"), "cell")
+    # Rows that share an id are ordered by their content, so that a task that is run again ranks them as before.
+    in_cell = in_cell.orderBy("lot", F.xxhash64(F.col("row").cast("string")))
     same_cell = F.col("rows.name").eqNullSafe(F.col("cells.name")) & (F.col("rows.cell") == F.col("cells.cell"))
     joined = rows.alias("rows").join(offsets.alias("cells"), same_cell).select("rows.*", "earlier")
     return joined.select("row", "name", (F.col("earlier") + F.row_number().over(in_cell) - 1).alias("rank"))

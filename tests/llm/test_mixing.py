@@ -1,27 +1,50 @@
+import math
 from collections import Counter
+from fractions import Fraction
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from arealis.llm.mixing import mix_sources, pfair_cycle, temperature_weights, whole_shares
+from arealis.llm.mixing import earliest_deadline_first, mix_sources, pfair_schedule, temperature_weights, whole_shares
 from tests.llm.corpus import documents, rows_of
 
 
+def brute_force(shares, n_slots):
+    """The schedule, by looking at every source's next block in every slot."""
+    weights, taken, rows = [Fraction(share, sum(shares)) for share in shares], Counter(), []
+    for slot in range(n_slots):
+        windows = [(math.ceil((taken[i] + 1) / w), i, math.floor(taken[i] / w)) for i, w in enumerate(weights)]
+        deadline, index, release = min(window for window in windows if window[2] <= slot)
+        rows.append((slot, index, taken[index], release, deadline))
+        taken[index] += 1
+        assert all(abs(taken[i] - (slot + 1) * weight) < 1 for i, weight in enumerate(weights))
+    return rows
+
+
 @settings(deadline=None)
-@given(st.lists(st.integers(0, 40), max_size=9))
-def test_every_prefix_is_less_than_one_block_from_its_share(shares):
-    taken = Counter()
-    for slot, (source, _) in enumerate(pfair_cycle(shares), 1):
-        taken[source] += 1
-        assert all(abs(taken[i] * sum(shares) - slot * share) < sum(shares) for i, share in enumerate(shares))
-    assert [taken[i] for i in range(len(shares))] == shares
+@given(st.lists(st.integers(1, 60), min_size=1, max_size=9))
+def test_a_run_from_any_slot_continues_the_run_from_the_start(shares):
+    expected = brute_force(shares, 200)
+    for first in range(190):
+        assert list(earliest_deadline_first(shares, first, first + 10)) == expected[first : first + 10]
+
+
+def test_shares_are_in_exactly_the_ratio_of_the_weights():
+    assert whole_shares([0.5, 0.35, 0.15]) == [10, 7, 3]
+    assert whole_shares([4, 4, 4]) == [1, 1, 1]
+    assert whole_shares([1, 1e-30]) == [10**30, 1]
 
 
-def test_simple_weights_are_exact_and_others_are_rounded():
-    assert whole_shares([0.5, 0.35, 0.15], 1000) == [10, 7, 3]
-    assert whole_shares([1, 1, 1], 1000) == [1, 1, 1]
-    assert whole_shares([2**0.5, 3**0.5, 1], 1000) == [341, 418, 241]
+def test_a_long_schedule_stays_within_one_block_of_weights_that_never_repeat(spark):
+    weights, n_slots = np.array([2**0.5, 3**0.5, 1, 1e-4]), 300_000
+    schedule = pfair_schedule(spark, whole_shares(weights), n_slots).withColumn("task", F.spark_partition_id())
+    table = schedule.toArrow().sort_by("slot")
+    assert table["slot"].to_pylist() == list(range(n_slots)) and len(table["task"].unique()) > 4
+    taken = np.cumsum(table["index"].to_numpy()[:, None] == np.arange(len(weights)), axis=0)
+    assert np.abs(taken - np.outer(np.arange(1, n_slots + 1), weights / weights.sum())).max() < 1
 
 
 def corpus(spark):
@@ -52,6 +75,7 @@ def test_order_depends_on_the_seed_and_not_on_partitioning(spark, monkeypatch):
 
     first = order(corpus(spark), 0)
     monkeypatch.setattr("arealis.llm.mixing.MAX_CELL_ROWS", 3)
+    monkeypatch.setattr("arealis.llm.mixing.STRETCH_SLOTS", 3)
     assert first == order(corpus(spark).repartition(5), 0) != order(corpus(spark), 1)
 
 
@@ -60,6 +84,23 @@ def test_null_and_repeated_ids_each_take_a_position(spark):
     assert sorted(row["position"] for row in rows_of(mix_sources(docs, {"s": 1}, block_docs=2))) == [0, 1, 2, 3]
 
 
+def test_rows_that_share_an_id_keep_their_places_in_any_input_order(spark):
+    def order(rows):
+        docs = documents(spark, rows, source=["s"] * len(rows)).withColumn("tags", F.expr("map('k', 1)"))
+        return {row["position"]: row["text"] for row in rows_of(mix_sources(docs, {"s": 1}, block_docs=2))}
+
+    rows = [(1, text) for text in "abcdef"]
+    assert order(rows) == order(rows[::-1])
+
+
+def test_thousands_of_sources_each_get_their_share(spark):
+    sources = [f"site{i}" for i in range(12_000)] + ["web"] * 6_000
+    docs = documents(spark, [(i, None) for i in range(len(sources))], source=sources)
+    uses = mix_sources(docs, temperature_weights(docs), block_docs=1).groupBy("source", "weight")
+    counts = rows_of(uses.agg(F.count("position").alias("n")))
+    assert len(counts) == 12_001 and all(abs(row["n"] - row["weight"] * len(sources)) < 1 for row in counts)
+
+
 def test_empty_table_no_weights_and_bad_weights(spark):
     assert rows_of(mix_sources(documents(spark, [], source=[]), {"web": 1})) == []
     assert {row["position"] for row in rows_of(mix_sources(corpus(spark), {}))} == {None}
