@@ -24,6 +24,9 @@ from arealis.llm.staging import stage, stage_measuring
 from arealis.operators.components import connected_components
 from arealis.operators.joins import join_null_safe, split_hot_keys
 
+# Up to this many holders of a rare shingle cost little even if they all meet.
+CROWD = 32
+
 _DIGEST = ["n_shingles", "digest", "check"]
 _BITMAP_WORDS = 2
 
@@ -114,30 +117,37 @@ class JaccardJoin:
     def _labels(self) -> DataFrame:
         """The component of each linked class, found without comparing the classes that are connected already.
 
-        First each class is compared with one hub per rare shingle, which connects a group of near copies in linear
-        time. A link that is still missing has an end outside its hub's component, so only those ends are compared
-        with the other holders of the shingle.
+        First each class is compared with a hub for each rare shingle, which connects a group of near copies in linear
+        time. The hub is the holder with most of its set still to come. That may be an outsider, such as a longer page
+        that quotes the copies, so a crowded shingle has a second hub, drawn by lot and so most likely one of the crowd.
         """
-        holder = F.struct((F.col("rest") / F.col("size")).alias("reach"), "node", "size", "rest")
-        hubs = self.prefixes.groupBy("shingle").agg(F.max(holder).alias("b"), F.count("*").alias("n_holders"))
-        holders = stage(join_null_safe(self.prefixes, hubs.where("n_holders > 1").drop("n_holders"), ["shingle"]))
-        spokes = holders.alias("a").where((F.col("a.node") != F.col("b.node")) & self._within_reach())
+        holder = F.struct("node", "size", "rest")
+        hubs = self.prefixes.groupBy("shingle").agg(
+            F.max_by(holder, F.struct(F.col("rest") / F.col("size"), "node")).alias("best"),
+            F.min_by(holder, F.xxhash64("node")).alias("drawn"),
+            F.count("*").alias("n_holders"),
+        )
+        holders = stage(join_null_safe(self.prefixes, hubs.where("n_holders > 1"), ["shingle"]))
+        hub = F.expr(f"explode(if(n_holders > {CROWD}, array(best, drawn), array(best)))")
+        spokes = holders.alias("a").withColumn("b", hub).where("a.node != b.node").where(self._within_reach())
         links = stage(self._verify(_distinct_pairs(spokes)).select("node", "other"))
         labels = connected_components(links)
-        bridges = self._bridges(holders.selectExpr("shingle", "node", "size", "rest", "b.node as hub"), labels)
+        bridges = self._bridges(holders.select(self.prefixes.columns), labels)
         bridges, measured = stage_measuring(bridges.select("node", "other"), n=F.count("*"))
         return connected_components(links.union(bridges)) if measured["n"] else labels
 
     def _bridges(self, holders: DataFrame, labels: DataFrame) -> DataFrame:
-        """All links between different components."""
-        for end in ("hub", "node"):
-            holders = holders.join(labels.selectExpr(f"node as {end}", "component"), end, "left")
-            holders = holders.withColumn(f"{end}_component", F.coalesce("component", end)).drop("component")
-        holders = holders.selectExpr("*", "node_component != hub_component as astray")
-        holders = stage(holders.drop("hub", "hub_component"))
-        unsettled = holders.where("astray").select("shingle").distinct()
-        holders = self._with_bitmaps(join_null_safe(holders, unsettled, ["shingle"]))
-        apart = F.expr("a.node_component != b.node_component and (a.node < b.node or not b.astray)")
+        """All links between different components.
+
+        Such a link has an end outside the component that holds its shingle most often, so only those ends are compared
+        with the shingle's other holders.
+        """
+        holders = stage(holders.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node")))
+        parts = holders.groupBy("shingle", "component").count().groupBy("shingle")
+        parts = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
+        unsettled = join_null_safe(holders, parts.where("n > 1"), ["shingle"])
+        holders = self._with_bitmaps(unsettled.selectExpr(*holders.columns, "component != main as astray"))
+        apart = F.expr("a.component != b.component and (a.node < b.node or not b.astray)")
         return self._verify(self._pairs(holders.where("astray"), holders, apart))
 
     def _with_bitmaps(self, holders: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from itertools import combinations
 import pytest
 
 from arealis.llm.jaccard_join import JaccardJoin, drop_near_duplicates
+from arealis.operators.joins import split_hot_keys
 from tests.llm.corpus import ODD_ROWS, Writer, documents, lower, rows_of, words
 
 
@@ -83,3 +84,21 @@ def test_a_group_of_near_copies_takes_few_comparisons_per_member(spark, compared
 
 def test_empty_table(spark):
     assert rows_of(JaccardJoin.of(documents(spark, [])).components()) == []
+
+
+def test_near_copies_do_not_meet_in_pairs_when_an_outsider_is_their_hub(spark, monkeypatch):
+    write, meetings = Writer(21), []
+
+    def counting(*arguments, **options):
+        left, right, keys = split_hot_keys(*arguments, **options)
+        meetings.append(left.join(right, keys).count())
+        return left, right, keys
+
+    monkeypatch.setattr("arealis.llm.jaccard_join.split_hot_keys", counting)
+    article, footer = (" ".join(write.words(200)) for _ in range(2))
+    # The last page links with no other, but holds each of the article's shingles earlier in its set than the copies do.
+    rows = [(i, write.edited(article, 1)) for i in range(300)] + [(1000 + i, footer) for i in range(400)]
+    rows += [(2000, f"{article} {footer}")]
+    found = rows_of(JaccardJoin.of(documents(spark, rows)).components())
+    assert {row["doc_id"]: row["component_id"] for row in found} == {i: i // 1000 * 1000 for i, _ in rows}
+    assert sum(meetings) < 100 * len(rows)
