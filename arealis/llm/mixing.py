@@ -71,8 +71,9 @@ def mix_sources(
     ]
     sources = _source_table(spark, "name string, index long, size long, weight double, released long", described)
 
-    lot = F.xxhash64(F.col("doc_id"), F.lit(seed))
-    rows = docs.select(F.struct("*").alias("row"), _name(source), lot.alias("lot"))
+    # Rows without an id draw their lots by content, or they would all be ranked in one task.
+    lot = F.xxhash64("row.doc_id", F.when(F.isnull("row.doc_id"), F.col("row").cast("string")), F.lit(seed))
+    rows = docs.select(F.struct("*").alias("row"), _name(source)).withColumn("lot", lot)
     rows = join_null_safe(_rank_in_source(rows, max(sizes.values(), default=0)), sources, ["name"], "left")
     uses = rows.selectExpr("*", "explode(sequence(0L, greatest((released - 1 - rank) div size, 0))) as epoch")
     uses = uses.selectExpr("*", "coalesce(epoch * size, 0) + rank as draw", f"draw div {block_docs} as block")

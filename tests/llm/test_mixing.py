@@ -93,6 +93,13 @@ def test_rows_that_share_an_id_keep_their_places_in_any_input_order(spark):
     assert order(rows) == order(rows[::-1])
 
 
+def test_rows_without_an_id_are_shuffled_by_the_seed(spark):
+    docs = documents(spark, [(None, f"text {i}") for i in range(40)], source=["s"] * 40)
+    mixtures = [rows_of(mix_sources(docs, {"s": 1}, seed=seed).orderBy("position")) for seed in (0, 1)]
+    first, second = ([row["text"] for row in mixture] for mixture in mixtures)
+    assert first != second and sorted(first) == sorted(second) == sorted(f"text {i}" for i in range(40))
+
+
 def test_thousands_of_sources_each_get_their_share(spark):
     sources = [f"site{i}" for i in range(12_000)] + ["web"] * 6_000
     docs = documents(spark, [(i, None) for i in range(len(sources))], source=sources)
