@@ -125,9 +125,12 @@ class JaccardJoin:
         hubs = self.prefixes.groupBy("shingle").agg(
             F.max_by(holder, F.struct(F.col("rest") / F.col("size"), "node")).alias("best"),
             F.min_by(holder, F.xxhash64("node")).alias("drawn"),
+            F.min("size").alias("smallest"),
             F.count("*").alias("n_holders"),
         )
-        holders = stage(join_null_safe(self.prefixes, hubs.where("n_holders > 1"), ["shingle"]))
+        holders = join_null_safe(self.prefixes, hubs.where("n_holders > 1"), ["shingle"])
+        # A set that has the shingle too late to link with its smallest holder links with no holder through it.
+        holders = stage(holders.where(self._similar(F.col("rest"), F.col("size") + F.col("smallest"))))
         hub = F.expr(f"explode(if(n_holders > {CROWD}, array(best, drawn), array(best)))")
         spokes = holders.alias("a").withColumn("b", hub).where("a.node != b.node").where(self._within_reach())
         links = stage(self._verify(_distinct_pairs(spokes)).select("node", "other"))
