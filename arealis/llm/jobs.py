@@ -10,6 +10,7 @@ from arealis.llm.jaccard_join import JaccardJoin
 from arealis.llm.language_model import train_and_score
 from arealis.llm.licence_scan import LicenceModel
 from arealis.llm.mixing import mix_sources, temperature_weights
+from arealis.llm.multi_index import MultiIndex
 from arealis.llm.quality_classifier import QualityModel
 from arealis.llm.quality_rules import judge_documents
 from arealis.llm.sentence_dedup import remove_repeated_sentences
@@ -107,6 +108,12 @@ def repeated_byte_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
+    """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    embeddings = read_table(spark, input_dir, "embeddings")
+    return MultiIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
+
+
 def _in_fold(fold: int, n_folds: int) -> Column:
     """A split by id that any system can repeat. A row without an id is in no fold."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
