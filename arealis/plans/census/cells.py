@@ -62,9 +62,9 @@ class ColumnMap:
 
 
 def in_breakdown(split_lines: DataFrame, wanted: str) -> DataFrame:
-    """The lines whose rural or urban field has the wanted text, and all lines of files without that field."""
+    """The lines whose rural or urban field has the wanted text, and those in which it is blank or absent."""
     lines = _with_field(split_lines, "breakdown_position", "breakdown")
-    return lines.where(F.isnull("breakdown_position") | (F.col("breakdown") == wanted)).drop("breakdown")
+    return lines.where(F.isnull("breakdown") | (F.col("breakdown") == wanted)).drop("breakdown")
 
 
 def _with_field(rows: DataFrame, position: str, name: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -93,12 +93,17 @@ def facts_from(
     if delivery is None and (saved := tables.saved(edition.dataset)) is not None:
         facts = Measures.from_wide(saved, ["geo_id"])
         return facts if variables is None else facts.select(variables)
-    if (hierarchy := tables.saved("area_lookup")) is None:
-        hierarchy = clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
-    delivery = delivery or Delivery.from_tables(tables)
+    delivery, hierarchy = delivery or Delivery.from_tables(tables), hierarchy_from(tables)
     return build_facts(delivery, tables["variable_names"], hierarchy, edition, variables, every_area, rural_urban)
 
 
+def hierarchy_from(tables: Tables) -> DataFrame:
+    """The small areas of the output areas: from the saved lookup if there is one, and else from the directory."""
+    if (saved := tables.saved("area_lookup")) is not None:
+        return saved
+    return clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
+
+
 def read_delivery(tables: Tables, edition: Edition, folder: str | None = None) -> Delivery:
     """The edition's wanted CSV files in ``folder``. Without one, just those are first restored from the tables."""
 
@@ -114,6 +119,12 @@ def residents_of(facts: Measures) -> DataFrame:
     return facts.rows.select(*facts.keys, facts.value(RESIDENTS).alias("residents"))
 
 
+def rates_per_resident(facts: Measures, exempt: Collection[str] = ()) -> Measures:
+    """The other variables of each area that has residents, divided by those unless ``exempt``. Gaps stay null."""
+    rates = facts.per(RESIDENTS, exempt)
+    return Measures(rates.rows.where("denominator > 0").drop("denominator"), rates.names)
+
+
 def missing_values(facts: Measures) -> DataFrame:
     """The variables that are null somewhere: ``name``, ``n_null``, ``n_areas`` and the ``first_geo_id`` at fault."""
     counts = facts.long().groupBy("name")

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arealis.operators.measures import Measures
+from arealis.operators.spatial.hot_spots import CRITICAL_SCORE, hot_spots
 from arealis.plans.boundaries.layers import prepare_layer, small_areas
-from arealis.plans.census import audits, layouts, summaries
-from arealis.plans.census.cells import ColumnMap
+from arealis.plans.boundaries.relations import neighbours
+from arealis.plans.census import audits, layouts, screening, summaries
+from arealis.plans.census.cells import MAX_COLUMNS, ColumnMap
 from arealis.plans.census.dictionary import RESIDENTS, included_variables, with_ordinals
 from arealis.plans.census.facts import (
     CENSUS_2011,
     CENSUS_2021,
     Edition,
+    build_facts,
     facts_from,
+    hierarchy_from,
     missing_values,
+    passes_validation,
+    rates_per_resident,
     read_delivery,
     save_if_valid,
 )
+from arealis.plans.census.repair import Repair
 from arealis.plans.postcodes.directory import clean_directory
-from arealis.runtime import concurrently
+from arealis.runtime import collect_bounded, concurrently, spread
 from arealis.sources.census_delivery import Delivery, count_data_lines
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
+REPAIRED_FACTS, QUARANTINE = "census_repaired_2021", "census_quarantine_2021"
+
 
 def variable_dictionary(spark: SparkSession, input_dir: str, *, dictionary_csv: str | None = None) -> DataFrame:
     """The included census variables, read from CSV, with their labels and common names cleaned."""
@@ -92,6 +104,29 @@ def census_facts_2021(
     return _build_from_files(tables, DatasetStore(spark, output_dir), CENSUS_2021, delivery_dir, rural_urban)
 
 
+def census_repair_2021(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    dictionary_csv: str | None = None,
+    saved_dir: str | None = None,
+) -> DataFrame:
+    """The 2021 facts with corrections applied and gaps estimated, and how many cells of each were filled or replaced.
+
+    Of several numbers for one output area, the last delivered counts. A gap is filled at the rate per resident of the
+    rest of its small area, or else of the whole delivery. The cells set aside are always saved, as
+    ``census_quarantine_2021``. The wide table is saved as ``census_repaired_2021`` only if no gap is left.
+    """
+    tables, store = Tables(spark, input_dir, saved_dir), DatasetStore(spark, output_dir)
+    entries = tables.from_csv("variable_names", dictionary_csv)
+    repair = Repair.of(Delivery.from_tables(tables), entries, hierarchy_from(tables), CENSUS_2021)
+    store.save(QUARANTINE, repair.quarantine)
+    if passes_validation(facts := repair.facts(), REPAIRED_FACTS):
+        store.save(REPAIRED_FACTS, facts.wide())
+    return repair.totals.drop("slot")
+
+
 def census_wide_table(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The 2011 facts as analysts use them: one row per small area and one column per variable, in dictionary order."""
     return facts_from(Tables(spark, input_dir, saved_dir)).wide()
@@ -118,6 +153,40 @@ def dictionary_match_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     return audits.unmatched_labels(Delivery.from_tables(tables), tables["variable_names"])
 
 
+def variable_screening(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    dictionary_csv: str | None = None,
+    rural_urban: str | None = "Total",
+    exempt: Sequence[str] = screening.UNDIVIDED,
+) -> DataFrame:
+    """For every 2011 variable, included or not: its gaps, how much it varies, and the included one most like it.
+
+    Of files that break areas down, the ``rural_urban`` lines are read. ``exempt`` variables are not divided by
+    residents. A flat variable adds nothing to a segmentation, and a near twin of an included one doubles its weight.
+    """
+    tables = Tables(spark, input_dir)
+    entries = tables.from_csv("variable_names", dictionary_csv)
+    delivery, everything = Delivery.from_tables(tables), entries.withColumn("included", F.lit(True))
+    facts = build_facts(delivery, everything, hierarchy_from(tables), CENSUS_2011, rural_urban=rural_urban)
+    included = collect_bounded(included_variables(entries).select("name").dropna(), MAX_COLUMNS, "census variables")
+    return screening.screen_variables(facts, included["name"].to_pylist(), exempt)
+
+
+def census_hot_spots(
+    spark: SparkSession, input_dir: str, *, critical_score: float = CRITICAL_SCORE, saved_dir: str | None = None
+) -> DataFrame:
+    """For every 2011 rate per resident, whether each small area and those bordering it are together high or low.
+
+    The score is the Getis-Ord Gi* statistic among the areas that have the rate. An area without a shape stands alone.
+    """
+    tables = Tables(spark, input_dir, saved_dir)
+    areas = spread(small_areas(tables["area_boundaries"]))
+    facts, pairs = concurrently(spark, lambda: facts_from(tables), lambda: neighbours(areas))
+    return hot_spots(rates_per_resident(facts), pairs.drop("border_m"), critical_score)
+
+
 def age_rate_table(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """The 2021 age bands of each small area as fractions of its residents."""
     facts = facts_from(Tables(spark, input_dir, saved_dir), CENSUS_2021, variables=[RESIDENTS, *summaries.AGE_BANDS])

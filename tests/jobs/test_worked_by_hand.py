@@ -2,14 +2,9 @@
 
 from datetime import date
 
-import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from arealis.sources.tables import SCHEMAS
-from tests.support.datasets import Dataset
+from tests.support.datasets import Dataset, census_tables, write_tables
 from tests.support.shapes import box, geom
 
 UK, MARCH, APRIL = "United Kingdom", date(2021, 3, 1), date(2021, 4, 1)
@@ -45,8 +40,7 @@ SESSIONS = [
 ]
 TABLES = {
     "variable_names": [(1, "KS101", "People", "People", "People", True), (2, "KS101", "Boats", "Boats", "Boats", True)],
-    "census_files": [(i, path, lines[0]) for i, (path, lines) in enumerate(CENSUS.items())],
-    "census_lines": [(9 * i + n, i, line) for i, own in enumerate(CENSUS.values()) for n, line in enumerate(own[1:])],
+    **census_tables(CENSUS),
     "postcode_directory": [(postcode, "200001", *rest) for postcode, *rest in DIRECTORY],
     "postcode_points": [("A1  1AA", 10, 5, 5), ("A1  1AA", 10, 15, 5), ("A1  1AB", 10, 15, 5), ("AB1 1AA", 10, 50, 5)]
     + [("AB1 1AB", 90, 0, 0)],
@@ -94,12 +88,7 @@ ANSWERS = {
 
 @pytest.fixture(scope="module")
 def answer(spark, jts, tmp_path_factory):
-    folder = tmp_path_factory.mktemp("by-hand")
-    for name, ddl in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(ddl))
-        rows = [dict(zip(schema.names, row)) for row in TABLES.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
-    tables = Dataset(spark, jts, folder)
+    tables = Dataset(spark, jts, write_tables(tmp_path_factory.mktemp("by-hand"), **TABLES))
     return lambda job, **options: sorted(map(tuple, tables.run(job, **options).collect()), key=str)
 
 

@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+from pytest import approx
 
 from arealis.catalog import JOBS
 from arealis.kernels.projection import grid_to_degrees
@@ -34,6 +37,35 @@ def copy_tables(source, target, **changes):
     return target
 
 
+def write_tables(folder, **tables):
+    """Writes the named tables from tuples, which may leave out their last columns. All other tables are empty."""
+    for name, ddl in SCHEMAS.items():
+        schema = to_arrow_schema(StructType.fromDDL(ddl))
+        rows = [dict(zip(schema.names, row)) for row in tables.get(name, [])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+    return folder
+
+
+def census_tables(files):
+    """The two tables of a delivery, from each path's header and lines. Line ``n`` of file ``i`` is ``100 * i + n``."""
+    return {
+        "census_files": [(i, path, lines[0]) for i, (path, lines) in enumerate(files.items())],
+        "census_lines": [(100 * i + n, i, own[n]) for i, own in enumerate(files.values()) for n in range(1, len(own))],
+    }
+
+
+def assert_rows(found, expected, **tolerances):
+    """A DataFrame holds the given tuples in any order, its doubles to rounding."""
+
+    def exact_part(row):
+        return str([value for value in row if isinstance(value, str | int)])
+
+    rows, expected = (sorted(map(tuple, side), key=exact_part) for side in (found.collect(), expected))
+    assert len(rows) == len(expected), rows[:50]
+    for row, wanted in zip(rows, expected):
+        assert row == tuple(approx(it, **tolerances) if isinstance(it, float) else it for it in wanted), (row, wanted)
+
+
 def roughen(source, target):
     """A copy with deliberate damage, made up for the tests: extra nulls, repeated rows and lost census lines."""
     random = np.random.default_rng(7)
