@@ -21,6 +21,7 @@ GEOM = f"array<array<array<{POINT}>>>"
 EDGES = "array<struct<x0:double,y0:double,x1:double,y1:double,seam:boolean>>"
 BOX = "struct<x0:double,y0:double,x1:double,y1:double>"
 
+_CURVE_STEPS = (1 << 31) - 1
 _EDGE_LENGTH = "sqrt(pow(e.x1 - e.x0, 2) + pow(e.y1 - e.y0, 2))"
 
 # Three-point Gauss-Legendre quadrature on [0, 1]: position and weight.
@@ -50,6 +51,10 @@ def is_located(x: Column, y: Column) -> Column:
     return (x != 0) | (y != 0)
 
 
+def line_wkt(points: str) -> Column:
+    return F.expr(f"concat('LINESTRING (', {_points_text(points)}, ')')")
+
+
 def polygon_wkt(polygon: str) -> Column:
     return F.expr(f"concat('POLYGON ', {_rings_text(polygon)})")
 
@@ -61,8 +66,11 @@ def wkt(geom: str = "geom") -> Column:
 
 
 def _rings_text(polygon: str) -> str:
-    ring = "array_join(transform(r, v -> concat(string(v.x), ' ', string(v.y))), ', ')"
-    return f"concat('((', array_join(transform({polygon}, r -> {ring}), '), ('), '))')"
+    return f"concat('((', array_join(transform({polygon}, r -> {_points_text('r')}), '), ('), '))')"
+
+
+def _points_text(points: str) -> str:
+    return f"array_join(transform({points}, v -> concat(string(v.x), ' ', string(v.y))), ', ')"
 
 
 def ring_edges(geom: str = "geom") -> Column:
@@ -103,6 +111,16 @@ def _box(x0: str, y0: str, x1: str, y1: str, margin: float) -> Column:
     return F.expr(f"named_struct('x0', {x0} - {pad}, 'y0', {y0} - {pad}, 'x1', {x1} + {pad}, 'y1', {y1} + {pad})")
 
 
+def z_order(x: str, y: str, frame: Box) -> str:
+    """A point's position on a Z-order curve over the frame. It never falls as x or y rise."""
+
+    def spaced_bits(value: str, low: float, high: float) -> str:
+        step = f"floor(least(1D, greatest(0D, ({value} - {low!r}D) / {high - low!r}D)) * {_CURVE_STEPS})"
+        return f"bigint(conv(bin({step}), 4, 10))"  # binary digits read in base 4 get a zero between them
+
+    return f"({spaced_bits(x, frame.x0, frame.x1)} + 2 * {spaced_bits(y, frame.y0, frame.y1)})"
+
+
 def box_outline(box: str) -> Column:
     corners = [(f"{box}.{x}", f"{box}.{y}") for x, y in (("x0", "y0"), ("x1", "y0"), ("x1", "y1"), ("x0", "y1"))]
     sides = [

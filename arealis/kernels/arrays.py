@@ -30,6 +30,19 @@ def next_in_run(key: np.ndarray) -> np.ndarray:
     return following
 
 
+def rank_successors(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each element's list leads and the steps forward to there, by pointer doubling.
+
+    A list leads to its end, which is its own successor, and a cycle to its lowest index.
+    """
+    own = np.arange(len(successor))
+    goal, steps, stride = np.where(successor == own, own - len(own), own), np.zeros(len(own), np.int64), 1
+    while (lower := goal[successor] < goal).any():
+        goal, steps = np.where(lower, goal[successor], goal), np.where(lower, steps[successor] + stride, steps)
+        successor, stride = successor[successor], 2 * stride
+    return own[goal], steps
+
+
 def chunks(sizes: np.ndarray, budget: int) -> Iterator[slice]:
     """Consecutive slices, at least one, whose sizes add up to about ``budget`` each."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // budget)) + 1

@@ -36,6 +36,11 @@ def covered_twice(winding: np.ndarray) -> np.ndarray:
     return winding >= 2
 
 
+def covered_at_least(depth: int) -> FillRule:
+    """The ground under so many outlines or more."""
+    return lambda winding: winding >= depth
+
+
 def outline(edges: Edges, filled: FillRule) -> Edges:
     """The edges that part filled from empty ground. They meet only at their ends and have the filled side left."""
     edges = _snap_round(edges.take(edges.start != edges.end))

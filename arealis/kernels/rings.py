@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from arealis.kernels.arrays import Edges, Shapes, next_in_run, run_starts
+from arealis.kernels.arrays import Edges, Shapes, next_in_run, rank_successors, run_starts
 from arealis.kernels.outline import edges_below, number_vertices
 
 
@@ -19,9 +19,10 @@ def polygons(edges: Edges, n_shapes: int, scale: float) -> Shapes:
 
     # Hugging the filled side parts polygons that touch at a point. Hugging the empty side within each such walk
     # then parts a shell from the holes that touch it.
-    leader, to_leader = _cycles(_successors(edges, tail, head, clockwise=True))
+    leader, to_leader = rank_successors(_successors(edges, tail, head, clockwise=True))
     if not run_starts(tail).all():
-        leader, to_leader = _cycles(_successors(edges, tail * len(tail) + leader, head * len(tail) + leader, False))
+        within_walks = _successors(edges, tail * len(tail) + leader, head * len(tail) + leader, clockwise=False)
+        leader, to_leader = rank_successors(within_walks)
     leaders, ring, size = np.unique(leader, return_inverse=True, return_counts=True)
 
     origin = edges.start[leader]
@@ -53,15 +54,6 @@ def _successors(edges: Edges, tail: np.ndarray, head: np.ndarray, clockwise: boo
     return following[: len(head)] - len(head)
 
 
-def _cycles(successor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest index on each element's cycle and the steps forward to it, by pointer doubling."""
-    leader, steps, stride = np.arange(len(successor)), np.zeros(len(successor), np.int64), 1
-    while (lower := leader[successor] < leader).any():
-        leader, steps = np.where(lower, leader[successor], leader), np.where(lower, steps[successor] + stride, steps)
-        successor, stride = successor[successor], 2 * stride
-    return leader, steps
-
-
 def _enclosing_shells(edges: Edges, leaders: np.ndarray, ring: np.ndarray, area: np.ndarray) -> np.ndarray:
     """For a hole, the smallest shell around it; for a shell, itself."""
     holes = np.flatnonzero(area < 0)

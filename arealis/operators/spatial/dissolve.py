@@ -28,14 +28,14 @@ _NARROWEST_TILE_STEPS = 1 << 12
 def dissolve(layer: DataFrame, *keys: str) -> DataFrame:
     """The union of each key's shapes as one valid ``geom``, with its ``area_m2``. Keys without ground give no row."""
     srid = srid_of(layer)
-    tiles, _ = _gather_in_tiles(layer, keys)
+    tiles, _ = gather_in_tiles(layer, keys)
     merged = swap_column(tiles, "edges", tagged(udfs.combined("edges", covered_once, srid), "edges", srid))
     return weld(merged, *keys)
 
 
 def index_union(layer: DataFrame) -> BoxIndex:
     """The ground that a whole layer covers, without overlaps, for use as a mask."""
-    tiles, _ = _gather_in_tiles(layer, ())
+    tiles, _ = gather_in_tiles(layer, ())
     fragments = cut_tiles(with_srid(tiles.select("edges"), srid_of(layer), "edges"), covered_once)
     return index_fragments(fragments, border_width(srid_of(layer)))
 
@@ -47,7 +47,7 @@ def dissolve_to_polygons(layer: DataFrame, tolerance: float) -> DataFrame:
     thinned after that, so the tiles leave no trace in them.
     """
     srid = srid_of(layer)
-    tiles, was_cut = _gather_in_tiles(layer, ())
+    tiles, was_cut = gather_in_tiles(layer, ())
     merged = udfs.merged("edges", srid)
     if not was_cut:
         return _one_polygon_per_row(tiles.select(udfs.thinned(merged, tolerance, srid).alias("geom")), srid)
@@ -78,14 +78,14 @@ def _thin_apart(polygons: DataFrame, tolerance: float) -> DataFrame:
         thinned, n_nearby = materialise(alone.join(nearby, "node", "left_anti").union(again)), n_found
 
 
-def _gather_in_tiles(layer: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, bool]:
+def gather_in_tiles(layer: DataFrame, keys: tuple[str, ...], max_depth: int = 1) -> tuple[DataFrame, bool]:
     """One row per key and ``tile`` with the outlines in it concatenated, and whether any key had to be cut into tiles.
 
     An overfull tile is dealt into shards. Each shard is merged, which removes copies and inner borders, and is cut
-    along smaller tiles. That repeats until no tile is overfull.
+    along smaller tiles. That repeats until no tile is overfull. Merging keeps the depth of cover up to ``max_depth``.
     """
     srid, group = srid_of(layer), [*keys, "tile"]
-    gathered = F.flatten(F.collect_set("edges")).alias("edges")
+    gathered = F.flatten(F.collect_set("edges") if max_depth == 1 else F.collect_list("edges")).alias("edges")
     layer = layer.select(*keys, F.lit(None).cast(geometry.BOX).alias("tile"), "geom")
     pending, was_cut = small_outlines(layer), False
     settled = pending.limit(0)
@@ -109,7 +109,7 @@ def _gather_in_tiles(layer: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame
         shard = F.pmod(F.xxhash64("edges"), F.ceil(F.col("load") / MAX_TILE_EDGES))
         shards = join_null_safe(pending, overfull, group).groupBy(*keys, "extent", shard).agg(gathered)
         halvings = min(math.ceil(math.log2(measured["load"] / MAX_TILE_EDGES)) + 2, _MAX_HALVINGS_PER_PASS)
-        cut = shards.select(*keys, udfs.tiled("edges", "extent", halvings, srid).alias("parts"))
+        cut = shards.select(*keys, udfs.tiled("edges", "extent", halvings, srid, max_depth).alias("parts"))
         pending, was_cut = cut.select(*keys, F.inline("parts")), True
 
 

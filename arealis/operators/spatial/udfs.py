@@ -14,7 +14,7 @@ from arealis.functions.crs import border_width, lattice
 from arealis.functions.geometry import BOX, EDGES, GEOM, POINT
 from arealis.kernels.arrays import Edges, Shapes, nest, read_points, runs, unnest, write_points
 from arealis.kernels.cutting import halve, subdivide
-from arealis.kernels.outline import FillRule, covered_once, even_odd, link, outline
+from arealis.kernels.outline import FillRule, covered_at_least, covered_once, even_odd, link, outline
 from arealis.kernels.projection import grid_to_degrees
 from arealis.kernels.rings import polygons
 from arealis.kernels.thinning import thin
@@ -129,12 +129,13 @@ def welded(fragments: Column | str, srid: int) -> Column:
     return _udf_run_once(weld, GEOM)(fragments)
 
 
-def tiled(outlines: str, box: str, halvings: int, srid: int) -> Column:
-    """The union of concatenated outlines, cut along the tiles that repeated halving makes of a box around them."""
+def tiled(outlines: str, box: str, halvings: int, srid: int, max_depth: int) -> Column:
+    """Concatenated outlines merged into one per depth of cover, and cut along the tiles that halving makes of a box."""
     scale = lattice(srid)
 
     def cut(column: pa.Array, boxes: pa.Array) -> pa.Array:
-        edges, source = outline(Edges.read(column, scale), covered_once), np.arange(len(column))
+        stacked, source = Edges.read(column, scale), np.arange(len(column))
+        edges = Edges.merge(*(outline(stacked, covered_at_least(depth)) for depth in range(1, max_depth + 1)))
         low, high = _corners(boxes, scale)
         for _ in range(halvings):
             edges, parent, low, high = halve(edges, low, high)

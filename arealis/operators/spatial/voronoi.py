@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.crs import lattice, tagged
-from arealis.functions.geometry import BOX, GEOM, POINT, Box, extent, point_extent, ring_edges
+from arealis.functions.geometry import BOX, GEOM, POINT, Box, extent, point_extent, ring_edges, z_order
 from arealis.kernels.arrays import nest, read_points, run_starts, runs, unnest, write_points
 from arealis.kernels.cells import Corners, clip, narrow
 from arealis.operators.spatial.box_join import BoxIndex, box_join, index_boxes
@@ -33,8 +33,6 @@ MAX_BLOCK_SITES = 40_000
 MIN_BLOCK_SITES = 5_000
 MIN_TASK_CELLS = 2_000
 
-_CURVE_STEPS = (1 << 31) - 1
-
 
 def index_cells(sites: StoredPoints, covering: Box | None) -> BoxIndex:
     """The sites' cells, as far out as they need to go to cover a box, ready for overlays."""
@@ -55,8 +53,8 @@ def _finish_in_passes(sites: StoredPoints, frame: Box) -> Iterator[DataFrame]:
     """Yields the cells that become final in each pass. Every cell starts as the whole frame."""
     slack, cores = 1 / lattice(sites.srid), sites.rows.sparkSession.sparkContext.defaultParallelism
     corners = ", ".join(f"named_struct('x', {x!r}D, 'y', {y!r}D)" for x, y in frame.corners)
-    pending = sites.rows.selectExpr("*", f"array({corners}) as corners", f"{_curve('point.x', 'point.y', frame)} as z")
-    n_pending = sites.count
+    position = z_order("point.x", "point.y", frame)
+    pending, n_pending = sites.rows.selectExpr("*", f"array({corners}) as corners", f"{position} as z"), sites.count
     n_blocks = max(math.ceil(n_pending / MAX_BLOCK_SITES), min(n_pending // MIN_BLOCK_SITES, cores))
     while n_blocks > 1:
         narrowed = _narrow_in_blocks(pending.repartitionByRange(n_blocks, "z", "point"), slack)
@@ -80,20 +78,10 @@ def _is_final(frame: Box) -> Column:
     """Cells at the edge of the frame stay open: their sites are needed to take the cells of sites outside it away."""
     return F.expr(f"""
         reach.x0 > {frame.x0!r}D and reach.y0 > {frame.y0!r}D and reach.x1 < {frame.x1!r}D and reach.y1 < {frame.y1!r}D
-        and {_curve("reach.x0", "reach.y0", frame)} > first_z and {_curve("reach.x1", "reach.y1", frame)} < last_z
+        and {z_order("reach.x0", "reach.y0", frame)} > first_z and {z_order("reach.x1", "reach.y1", frame)} < last_z
     """)
 
 
-def _curve(x: str, y: str, frame: Box) -> str:
-    """A point's position on a Z-order curve over the frame. It never falls as x or y rise."""
-
-    def spaced_bits(value: str, low: float, high: float) -> str:
-        step = f"floor(least(1D, greatest(0D, ({value} - {low!r}D) / {high - low!r}D)) * {_CURVE_STEPS})"
-        return f"bigint(conv(bin({step}), 4, 10))"  # binary digits read in base 4 get a zero between them
-
-    return f"({spaced_bits(x, frame.x0, frame.x1)} + 2 * {spaced_bits(y, frame.y0, frame.y1)})"
-
-
 def _narrow_in_blocks(cells: DataFrame, slack: float) -> DataFrame:
     """Narrows cells against their partition. Adds the box that their circles ``reach`` and the partition's z range."""
 

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import reduce
+from types import MappingProxyType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +15,15 @@ from arealis.functions.geometry import wkt
 from arealis.operators.joins import with_share
 from arealis.operators.spatial import layers as spatial
 from arealis.operators.spatial.dissolve import dissolve_to_polygons
-from arealis.plans.boundaries import layers, relations
-from arealis.runtime import scratch_path, spread
-from arealis.sources.shapefile import read_shapefiles, write_shapefiles
+from arealis.operators.spatial.lines import link_segments
+from arealis.plans.boundaries import borders, coverage, importing, layers, relations
+from arealis.runtime import concurrently, materialise, scratch_path, spread
+from arealis.sources.shapefile import read_shapefiles, write_layers, write_shapefiles
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
+NORTHERN_IRISH_AREAS = MappingProxyType({"geo_code": "geo_code like 'N%'"})
+
 _BOUNDARY_ATTRIBUTES = "geo_code string, geo_label string"
 _BOUNDS = ("box.x0 as min_x", "box.y0 as min_y", "box.x1 as max_x", "box.y1 as max_y")
 
@@ -60,6 +66,74 @@ def boundary_shapefile_load(spark: SparkSession, input_dir: str) -> DataFrame:
     return features.selectExpr("geo_code", "layer", "geo_label", *counts, *_BOUNDS, "length_m")
 
 
+def shapefile_folder_import(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    shapefiles_dir: str | None = None,
+    skip: Mapping[str, str] | None = NORTHERN_IRISH_AREAS,
+) -> DataFrame:
+    """Saves every layer in a folder of polygon shapefiles as it is, and reports what each of its fields holds.
+
+    Nothing is declared: layers, fields, types and coordinate systems come from the files. ``skip`` maps a field to a
+    SQL condition under which a feature is left out unread, in the layers that have that field. Without a folder, the
+    six layers of the input tables are first stored as shapefiles.
+    """
+    if shapefiles_dir is None:
+        tables, shapefiles_dir = Tables(spark, input_dir), scratch_path(spark, "shapefiles")
+        boundaries = tables["area_boundaries"]
+        stored = {name: boundaries.where(F.col("layer") == name).drop("layer") for name in layers.AREA_LAYERS}
+        stored |= {name: tables[name] for name in ("coastline", "country_shapes", "tv_regions")}
+        write_layers(spark, stored, shapefiles_dir)
+    return importing.import_layers(DatasetStore(spark, output_dir), shapefiles_dir, skip or {})
+
+
+def layer_coverage_audit(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    area_shapefiles: str | None = None,
+    coastline_shapefiles: str | None = None,
+    country_shapefiles: str | None = None,
+    region_shapefiles: str | None = None,
+) -> DataFrame:
+    """How much of each British small area lies within the coastline, the national land, and one or several regions.
+
+    Each layer is read from its folder of shapefiles, or without one from a shapefile copy of its table. The coastline
+    needs no id field. The country and region layers are saved as they were loaded, so that ``national_outline``,
+    ``postcode_sector_shapes`` and ``region_lookup`` can take ``output_dir`` as their ``layers_dir``.
+    """
+    tables, store, copies = Tables(spark, input_dir), DatasetStore(spark, output_dir), scratch_path(spark, "shapefiles")
+
+    def folder_of(name: str, given: str | None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
+        if given is None:
+            write_layers(spark, {name: prepare(tables[name])}, f"{copies}/{name}")
+        return given or f"{copies}/{name}"
+
+    def load_areas() -> DataFrame:
+        folder = folder_of("area_boundaries", area_shapefiles, lambda rows: rows.where("layer = 'lsoa'").drop("layer"))
+        areas = read_shapefiles(spark, folder, "geo_code string").withColumnRenamed("geo_code", "geo_id")
+        return materialise(layers.outside_northern_ireland(areas))
+
+    def load_coastline() -> DataFrame:
+        folder = folder_of("coastline", coastline_shapefiles, lambda rows: rows.drop("feature_id"))
+        return materialise(replace(tables, coastline_shapefiles=folder)["coastline"])
+
+    def deliver(name: str, option: str, given: str | None) -> DataFrame:
+        return store.save(name, replace(tables, **{option: folder_of(name, given)})[name])
+
+    loaded = concurrently(
+        spark,
+        load_areas,
+        load_coastline,
+        lambda: deliver("country_shapes", "country_shapefiles", country_shapefiles),
+        lambda: deliver("tv_regions", "region_shapefiles", region_shapefiles),
+    )
+    return coverage.audit_coverage(*loaded)
+
+
 def boundary_polygons(spark: SparkSession, input_dir: str) -> DataFrame:
     """One row per polygon of every boundary as stored, with its holes, vertices and bounds."""
     polygons = spatial.split_polygons(Tables(spark, input_dir)["area_boundaries"].select("geo_code", "geom"))
@@ -94,9 +168,12 @@ def country_land_areas(spark: SparkSession, input_dir: str) -> DataFrame:
     return with_share(areas, "area_m2", ["name_1"], "share")
 
 
-def national_outline(spark: SparkSession, input_dir: str, *, country_shapefiles: str | None = None) -> DataFrame:
+def national_outline(
+    spark: SparkSession, input_dir: str, *, country_shapefiles: str | None = None, layers_dir: str | None = None
+) -> DataFrame:
     """Great Britain without its inner borders, simplified, as one row per polygon."""
-    land = layers.british_land(Tables(spark, input_dir, country_shapefiles=country_shapefiles)["country_shapes"])
+    tables = Tables(spark, input_dir, country_shapefiles=country_shapefiles, layers_dir=layers_dir)
+    land = layers.british_land(tables["country_shapes"])
     return dissolve_to_polygons(land, layers.OUTLINE_TOLERANCE).select(geometry.polygon_wkt("geom[0]").alias("wkt"))
 
 
@@ -105,16 +182,31 @@ def area_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
     return relations.neighbours(spread(layers.small_areas(Tables(spark, input_dir)["area_boundaries"])))
 
 
+def border_lines(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The borders of the small areas as unbroken lines in grid metres, each drawn once and classed by its level.
+
+    A line runs on for as long as exactly two segments of its kind meet. Borders of other kinds do not break it.
+    """
+    segments = borders.classified_segments(spread(Tables(spark, input_dir)["area_boundaries"].drop("geo_label")))
+    return borders.describe_lines(link_segments(segments))
+
+
 def boundary_overlap_audit(spark: SparkSession, input_dir: str) -> DataFrame:
     """Areas of one layer that overlap, and so would be counted twice in an overlay."""
     return relations.overlaps(spread(Tables(spark, input_dir)["area_boundaries"]))
 
 
 def region_lookup(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, *, region_shapefiles: str | None = None
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    region_shapefiles: str | None = None,
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Assigns each small area to the television regions that hold its centroid; saves the lookup and exports it."""
-    tables, store = Tables(spark, input_dir, region_shapefiles=region_shapefiles), DatasetStore(spark, output_dir)
+    tables = Tables(spark, input_dir, region_shapefiles=region_shapefiles, layers_dir=layers_dir)
+    store = DatasetStore(spark, output_dir)
     lookup = store.save("region_lookup", relations.regions_from(tables))
     store.export_csv("region_lookup", lookup)
     return lookup

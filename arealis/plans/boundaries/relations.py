@@ -19,12 +19,18 @@ from arealis.sources.tables import Tables
 MIN_OVERLAP_M2 = 1.0
 
 
-def neighbours(areas: DataFrame) -> DataFrame:
-    """Pairs ``geo_id < neighbour_id`` that have segments with the same two ends, and their length as ``border_m``."""
-    edges = areas.select("geo_id", F.inline(ring_edges())).where("x0 != x1 or y0 != y1")
+def undirected_segments(layer: DataFrame) -> DataFrame:
+    """Replaces ``geom`` by one row per pair of different consecutive vertices: ``x0, y0, x1, y1``, the lower first."""
+    attributes = [name for name in layer.columns if name != "geom"]
+    edges = layer.select(*attributes, F.inline(ring_edges())).where("x0 != x1 or y0 != y1")
     forward = "x0 < x1 or (x0 = x1 and y0 < y1)"
     ends = f"inline(array(if({forward}, struct(x0, y0, x1, y1), struct(x1 as x0, y1 as y0, x0 as x1, y0 as y1))))"
-    segments = materialise(edges.selectExpr("geo_id", ends).distinct())
+    return edges.selectExpr(*attributes, ends)
+
+
+def neighbours(areas: DataFrame) -> DataFrame:
+    """Pairs ``geo_id < neighbour_id`` that have segments with the same two ends, and their length as ``border_m``."""
+    segments = materialise(undirected_segments(areas.select("geo_id", "geom")).distinct())
     own, others, keys = split_hot_keys(segments, segments, ["x0", "y0", "x1", "y1"], "geo_id")
     shared = own.join(others.withColumnRenamed("geo_id", "neighbour_id"), keys)
     pairs = shared.where("geo_id < neighbour_id").groupBy("geo_id", "neighbour_id")

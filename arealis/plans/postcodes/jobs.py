@@ -85,9 +85,11 @@ def postcode_sector_shapes(
     *,
     points_dir: str | None = None,
     country_shapefiles: str | None = None,
+    layers_dir: str | None = None,
 ) -> DataFrame:
     """Draws postcode sectors as Voronoi cells clipped to Great Britain. Saves them, unless that was done before."""
-    tables, store = Tables(spark, input_dir, country_shapefiles=country_shapefiles), DatasetStore(spark, output_dir)
+    tables = Tables(spark, input_dir, country_shapefiles=country_shapefiles, layers_dir=layers_dir)
+    store = DatasetStore(spark, output_dir)
     store.require_absent("postcode_sector_shapes")
     sectors = shapes.sector_shapes(_read_point_files(tables, points_dir), british_land(tables["country_shapes"]))
     saved = store.save("postcode_sector_shapes", sectors, replace=False)

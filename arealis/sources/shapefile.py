@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from arealis.functions.crs import DEGREES, GRID, CoordinateSystemError, srid_of, with_srid
 from arealis.functions.geometry import GEOM
 from arealis.operators.ranking import number_rows
-from arealis.runtime import collect_bounded
+from arealis.runtime import collect_bounded, concurrently
 from arealis.sources import shapefile_format as codec
 from arealis.sources.files import FileSystem, arrow_location
 
@@ -41,16 +43,38 @@ _PROJECTION_NAMES = {
 
 
 def write_shapefiles(layer: DataFrame, folder: str, split_by: str) -> None:
-    """Writes a new folder with one subfolder per value of ``split_by``. The other attributes are stored as text."""
-    spark, projection = layer.sparkSession, PROJECTION_TEXTS[srid_of(layer)]
+    """Writes a new folder with one subfolder per value of ``split_by``. Attributes are whole numbers or text."""
+    _write_subfolders(layer, _new_folder(layer.sparkSession, folder), split_by)
+
+
+def write_layers(spark: SparkSession, layers: Mapping[str, DataFrame], folder: str) -> None:
+    """Writes a new folder with one subfolder per layer, each with its own attributes and coordinate system.
+
+    Attribute names are cut to the ten characters that the format allows.
+    """
+    root, steps = _new_folder(spark, folder), []
+    for name, layer in layers.items():
+        _new_folder(spark, f"{root}/{name}")
+        shortened = layer.toDF(*(column[: codec.MAX_NAME_BYTES] for column in layer.columns))
+        steps.append(partial(_write_subfolders, shortened.withColumn("layer_title", F.lit(name)), root, "layer_title"))
+    concurrently(spark, *steps)
+
+
+def _new_folder(spark: SparkSession, folder: str) -> str:
     file_system = FileSystem(spark, folder)
     if file_system.exists(folder):
         raise FileExistsError(folder)
     file_system.make_folder(folder)
-    root = file_system.absolute(folder)
+    return file_system.absolute(folder)
+
+
+def _write_subfolders(layer: DataFrame, root: str, split_by: str) -> None:
+    projection = PROJECTION_TEXTS[srid_of(layer)]
     attributes = [name for name in layer.columns if name not in (split_by, "geom")]
+    kinds = {name: "long" if isinstance(layer.schema[name].dataType, IntegralType) else "string" for name in attributes}
 
     def write_shard(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([(name, "ascending") for name in [*attributes, "shard_order"]])
         store, stem = arrow_location(f"{root}/{shard['subfolder'][0]}/part-{shard['shard'][0].as_py():05d}")
         store.create_dir(posixpath.dirname(stem))
         shapes, index = codec.encode_shapes(shard["geom"].combine_chunks())
@@ -65,13 +89,12 @@ def write_shapefiles(layer: DataFrame, folder: str, split_by: str) -> None:
     sizes = layer.groupBy(split_by).agg(F.ceil(F.sum(record_bytes) / BYTES_PER_SHARD).alias("n_shards"))
     sharded = layer.join(sizes, split_by).select(
         F.url_encode(split_by).alias("subfolder"),
-        F.pmod(F.xxhash64(*layer.columns), "n_shards").alias("shard"),
-        *(F.col(name).cast("string") for name in attributes),
+        F.xxhash64(*layer.columns).alias("shard_order"),
+        F.pmod("shard_order", "n_shards").alias("shard"),
+        *(F.col(name).cast(kind) for name, kind in kinds.items()),
         "geom",
     )
-    written = sharded.groupBy("subfolder", "shard").applyInArrow(
-        lambda shard: write_shard(shard.sort_by([(name, "ascending") for name in attributes])), "n_records bigint"
-    )
+    written = sharded.groupBy("subfolder", "shard").applyInArrow(write_shard, "n_records bigint")
     written.write.save(format="noop", mode="append")
 
 
@@ -119,6 +142,14 @@ def read_shapefiles(
     return with_srid(rows.select(*typed, *subfolder, "geom"), srid)
 
 
+def srid_named(projection: str | None, stem: str) -> int:
+    """The coordinate system that the text of a shapefile's .prj file describes."""
+    for srid, name in _PROJECTION_NAMES.items():
+        if re.match(name, projection or "", re.IGNORECASE):
+            return srid
+    raise CoordinateSystemError(f"the coordinate system of {stem}.shp is unknown")
+
+
 def _file_sets(spark: SparkSession, folder: str) -> DataFrame:
     """One row per .shp file: ``stem``, ``n_records``, records per range (``step``), and its two small text files."""
 
@@ -143,10 +174,7 @@ def _common_srid(kinds: list[dict]) -> int:
     for kind in kinds:
         if kind["unindexed"]:
             raise FileNotFoundError(f"{kind['stem']}.shx")
-        known = {srid for srid, name in _PROJECTION_NAMES.items() if re.match(name, kind["prj"] or "", re.IGNORECASE)}
-        if not known:
-            raise CoordinateSystemError(f"the coordinate system of {kind['stem']}.shp is unknown")
-        srids |= known
+        srids.add(srid_named(kind["prj"], kind["stem"]))
     if len(srids) > 1:
         raise CoordinateSystemError(f"the shapefiles mix coordinate systems {sorted(srids)}")
     return srids.pop() if srids else GRID

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from struct import calcsize, pack, unpack, unpack_from
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from arealis.kernels.arrays import Shapes
 
 HEADER_BYTES = 100
 INDEX_ENTRY_BYTES = 8
+MAX_NAME_BYTES = 10
 
 _FILE_CODE, _VERSION = 9994, 1000
 _NULL_SHAPE, _POLYGON = 0, 5
@@ -19,7 +22,8 @@ _POLYGON_KINDS = (5, 15, 25)  # plain, with heights, with measures
 _POLYGON_HEAD = "<i4d2i"
 _TABLE_HEAD = "<4BI2H20x"
 _FIELD_HEAD = "<11sc4xH14x"
-_MAX_NAME_BYTES = 10
+# The letters by which a .dbf header gives the types other than text.
+_FIELD_TYPES = {b"N": pa.int64(), b"F": pa.float64(), b"L": pa.bool_(), b"D": pa.date32()}
 
 
 def encode_shapes(column: pa.Array) -> tuple[bytes, bytes]:
@@ -40,10 +44,11 @@ def encode_shapes(column: pa.Array) -> tuple[bytes, bytes]:
     )
 
 
-def decode_shapes(shapes: pa.NativeFile, index: pa.NativeFile, records: range) -> pa.Array:
-    """A range of records as a ``geom`` column. Each clockwise ring starts a polygon; the rings after it are holes."""
-    entries = index.read_at(INDEX_ENTRY_BYTES * len(records), HEADER_BYTES + INDEX_ENTRY_BYTES * records.start)
-    offsets, lengths = 2 * np.frombuffer(entries, ">i4").astype(np.int64).reshape(-1, 2).T
+def decode_shapes(shapes: pa.NativeFile, index: pa.NativeFile, records: Sequence[int]) -> pa.Array:
+    """Some nearby records as a ``geom`` column. Each clockwise ring starts a polygon; the rings after it are holes."""
+    first, last = min(records), max(records)
+    entries = index.read_at(INDEX_ENTRY_BYTES * (last - first + 1), HEADER_BYTES + INDEX_ENTRY_BYTES * first)
+    offsets, lengths = 2 * np.frombuffer(entries, ">i4").astype(np.int64).reshape(-1, 2)[np.subtract(records, first)].T
     offsets += 8
     data = shapes.read_at((offsets + lengths).max() - offsets.min(), offsets.min())
     rings, polygon_sizes, shape_sizes = [], [], np.zeros(len(records), np.int64)
@@ -67,44 +72,84 @@ def decode_shapes(shapes: pa.NativeFile, index: pa.NativeFile, records: range) -
 
 
 def encode_attributes(table: pa.Table) -> bytes:
-    """The .dbf contents for text columns, in UTF-8. Null is stored as blank."""
-    fields, padded = bytearray(), []
+    """The .dbf contents for columns of whole numbers or of texts, in UTF-8. Null is stored as blank."""
+    fields, padded = bytearray(), [[b" "] * table.num_rows]
     for name, column in zip(table.column_names, table.columns):
-        cells = [(text or "").strip(" ").encode() for text in column.to_pylist()]
-        width = max([1, *map(len, cells)])
-        if len(name.encode()) > _MAX_NAME_BYTES:
-            raise ValueError(f"attribute name {name} is longer than {_MAX_NAME_BYTES} bytes")
-        fields += pack(_FIELD_HEAD, name.encode(), b"C", width)
-        padded.append([cell.ljust(width) for cell in cells])
-    rows = [b" " + b"".join(cells) for cells in zip(*padded)]
+        cells = [(text or "").strip(" ").encode() for text in column.cast(pa.string()).to_pylist()]
+        width, is_number = max([1, *map(len, cells)]), pa.types.is_integer(column.type)
+        if len(name.encode()) > MAX_NAME_BYTES:
+            raise ValueError(f"attribute name {name} is longer than {MAX_NAME_BYTES} bytes")
+        fields += pack(_FIELD_HEAD, name.encode(), b"N" if is_number else b"C", width)
+        padded.append([cell.rjust(width) if is_number else cell.ljust(width) for cell in cells])
+    rows = [b"".join(cells) for cells in zip(*padded)]
     head = pack(_TABLE_HEAD, 3, 70, 1, 1, len(rows), calcsize(_TABLE_HEAD) + len(fields) + 1, len(rows[0]))
     return head + fields + b"\r" + b"".join(rows) + b"\x1a"
 
 
+class Field(NamedTuple):
+    """An attribute, and the bytes of a record that hold it as text."""
+
+    name: str
+    type: pa.DataType
+    span: slice
+
+    def convert(self, texts: pa.Array) -> pa.Array:
+        """The values that the texts stand for. Writers mark an unknown one with stars, a question mark or zeros."""
+        if self.type == pa.string():
+            return texts
+        texts = pc.if_else(pc.match_substring_regex(texts, r"^[*?]+$"), None, texts)
+        if self.type == pa.bool_():
+            return pc.match_substring_regex(texts, "[TtYy]")
+        if self.type == pa.date32():
+            texts = pc.strptime(texts, "%Y%m%d", "s", error_is_null=True)
+        return texts.cast(self.type)
+
+
+class TableLayout(NamedTuple):
+    """The header of a .dbf file."""
+
+    n_records: int
+    head_bytes: int
+    row_bytes: int
+    fields: list[Field]
+
+    @classmethod
+    def read(cls, table: pa.NativeFile) -> TableLayout:
+        *_, n_records, head_bytes, row_bytes = unpack(_TABLE_HEAD, table.read_at(calcsize(_TABLE_HEAD), 0))
+        head, fields, start = table.read_at(head_bytes, 0), [], 1
+        for offset in range(calcsize(_TABLE_HEAD), head_bytes - calcsize(_FIELD_HEAD), calcsize(_FIELD_HEAD)):
+            name, kind, width = unpack_from(_FIELD_HEAD, head, offset)
+            # The second byte extends the width of a text, but counts the decimals of a number.
+            decimals, width = (0, width) if kind == b"C" else divmod(width, 256)
+            own_type = _FIELD_TYPES.get(b"F" if decimals else kind, pa.string())
+            fields.append(Field(name.partition(b"\0")[0].decode("latin-1"), own_type, slice(start, start + width)))
+            start += width
+        return cls(n_records, head_bytes, row_bytes, fields)
+
+    def decode(
+        self, table: pa.NativeFile, records: range, fields: Mapping[str, Field], code_page: str | None
+    ) -> tuple[dict[str, pa.Array], pa.Array]:
+        """Some fields of a range of records as text, and which of the records are not marked as deleted."""
+        data = table.read_at(self.row_bytes * len(records), self.head_bytes + self.row_bytes * records.start)
+        rows = [data[offset : offset + self.row_bytes] for offset in range(0, len(data), self.row_bytes)]
+        encoding = (code_page or "latin-1").strip()
+        columns = {
+            name: pa.array([row[field.span].decode(encoding).strip(" \0") or None for row in rows], pa.string())
+            for name, field in fields.items()
+        }
+        return columns, pa.array([not row.startswith(b"*") for row in rows], pa.bool_())
+
+
 def decode_attributes(
     table: pa.NativeFile, records: range, names: Sequence[str], code_page: str | None, optional: str | None = None
 ) -> tuple[dict[str, pa.Array], pa.Array]:
-    """The named fields of a range of records as text, and which of the records are not marked as deleted."""
-    *_, head_bytes, row_bytes = unpack(_TABLE_HEAD, table.read_at(calcsize(_TABLE_HEAD), 0))
-    head, spans, start = table.read_at(head_bytes, 0), {}, 1
-    for offset in range(calcsize(_TABLE_HEAD), head_bytes - calcsize(_FIELD_HEAD), calcsize(_FIELD_HEAD)):
-        name, kind, width = unpack_from(_FIELD_HEAD, head, offset)
-        if kind != b"C":
-            width %= 256  # the second byte extends the width of a text, but counts the decimals of a number
-        spans[name.partition(b"\0")[0].decode("latin-1").lower()] = slice(start, start + width)
-        start += width
-    spans = {name: spans[stored] for name in names if (stored := name.lower()[:_MAX_NAME_BYTES]) in spans}
-    if missing := [name for name in names if name not in spans and name != optional]:
+    """:meth:`TableLayout.decode` for declared names, which may be longer than the stored ones or in another case."""
+    layout = TableLayout.read(table)
+    stored = {field.name.lower(): field for field in layout.fields}
+    fields = {name: stored[short] for name in names if (short := name.lower()[:MAX_NAME_BYTES]) in stored}
+    if missing := [name for name in names if name not in fields and name != optional]:
         raise ValueError(f"the shapefile has no attributes named {missing}")
-
-    data = table.read_at(row_bytes * len(records), head_bytes + row_bytes * records.start)
-    rows = [data[offset : offset + row_bytes] for offset in range(0, len(data), row_bytes)]
-    encoding = (code_page or "latin-1").strip()
-    columns = {
-        name: pa.array([row[span].decode(encoding).strip(" \0") or None for row in rows], pa.string())
-        for name, span in spans.items()
-    }
-    return columns, pa.array([not row.startswith(b"*") for row in rows])
+    return layout.decode(table, records, fields, code_page)
 
 
 def _polygon_record(rings: list[np.ndarray]) -> bytes:

@@ -42,8 +42,9 @@ SRIDS = {"area_boundaries": GRID, "coastline": GRID, "country_shapes": DEGREES,
 class Tables:
     """The tables in one folder: ``Tables(spark, folder)["web_views"]``.
 
-    The dictionary and two layers may come from their published files instead. ``saved_dir`` is the output folder of
-    earlier jobs, whose datasets are then used rather than built again. Nothing checks that they are still current.
+    The dictionary and three layers may come from their published files instead, and a layer also from a dataset of its
+    name in ``layers_dir``. ``saved_dir`` is the output folder of earlier jobs, whose datasets are then used rather than
+    built again. Nothing checks that they are still current.
     """
 
     spark: SparkSession
@@ -52,13 +53,22 @@ class Tables:
     dictionary_csv: str | None = None
     country_shapefiles: str | None = None
     region_shapefiles: str | None = None
+    coastline_shapefiles: str | None = None
+    layers_dir: str | None = None
 
     def __getitem__(self, name: str) -> DataFrame:
         if name == "variable_names" and self.dictionary_csv:
             return self.from_csv(name, self.dictionary_csv)
-        if shapefiles := {"country_shapes": self.country_shapefiles, "tv_regions": self.region_shapefiles}.get(name):
+        published = {
+            "coastline": self.coastline_shapefiles,
+            "country_shapes": self.country_shapefiles,
+            "tv_regions": self.region_shapefiles,
+        }
+        if shapefiles := published.get(name):
             attributes = SCHEMAS[name].removesuffix(f", geom {GEOM}")
             return read_shapefiles(self.spark, shapefiles, attributes, id_attribute=attributes.split()[0])
+        if name in SRIDS and self.layers_dir and (store := DatasetStore(self.spark, self.layers_dir)).exists(name):
+            return store.load(name)
         table = self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         return with_srid(table, SRIDS[name]) if name in SRIDS else table
 
@@ -74,3 +84,10 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
+
+
+def load_all(store: DatasetStore, *names: str) -> list[DataFrame]:
+    """Saved datasets that a job cannot do without. If any are missing, it names them all and rebuilds none."""
+    if missing := [name for name in names if not store.exists(name)]:
+        raise FileNotFoundError(f"{store.root} has no dataset named {' or '.join(missing)}")
+    return [store.load(name) for name in names]

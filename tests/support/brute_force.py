@@ -1,5 +1,8 @@
 """Slow and plain versions of the algorithms, to compare with."""
 
+from collections import defaultdict
+from itertools import pairwise
+
 import numpy as np
 
 
@@ -53,3 +56,23 @@ def great_circle_metres(lon0, lat0, lon1, lat1):
     lon0, lat0, lon1, lat1 = map(np.radians, (lon0, lat0, lon1, lat1))
     haversine = np.sin((lat1 - lat0) / 2) ** 2 + np.cos(lat0) * np.cos(lat1) * np.sin((lon1 - lon0) / 2) ** 2
     return 2 * 6371008.8 * np.arcsin(np.sqrt(haversine))
+
+
+def chains(segments):
+    """The lines that segments ``(kind, a, b)`` form, by walking on from both ends wherever just two of a kind meet."""
+    around, used, found = defaultdict(list), set(), []
+    for kind, a, b in segments:
+        around[kind, a].append(b)
+        around[kind, b].append(a)
+    for kind, *line in segments:
+        if (kind, frozenset(line)) in used:
+            continue
+        for _ in range(2):
+            while len(around[kind, line[-1]]) == 2 and line[0] != line[-1]:
+                line += set(around[kind, line[-1]]) - {line[-2]}
+            line.reverse()
+        used |= {(kind, frozenset(pair)) for pair in pairwise(line)}
+        if len(around[kind, line[0]]) == 2:
+            line = line[line.index(min(line)) : -1] + line[: line.index(min(line)) + 1]
+        found.append((kind, min(line, line[::-1])))
+    return sorted(found)
