@@ -6,8 +6,10 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arealis.operators.joins import join_null_safe
 from arealis.operators.measures import Measures
 from arealis.operators.raking import rake
+from arealis.operators.ranking import number_rows
 from arealis.plans.traffic.reports import in_named_city, total_sessions
 from arealis.runtime import collect_bounded, materialise
 
@@ -49,6 +51,28 @@ def city_shares(sessions: DataFrame, n_cities: int = CITIES_PER_VIEW, by_session
     return groups.withColumn("demog_pct", F.try_divide("sessions_demog", "sessions"))
 
 
+def audience_index(sessions: DataFrame, views: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each group's share of each view's sessions from each named city, against its mean share among the ``panel``.
+
+    That mean is over the panel's views with sessions from the city, so one that lacks the group adds a zero. Sessions
+    of unknown age or gender are a group too. ``city_rank`` numbers all of a view's cities, the busiest first.
+    """
+    groups = by_age_and_gender(in_named_city(sessions), "view_id", "city")
+    groups = materialise(join_null_safe(groups, views.select("view_id"), ["view_id"], "left_semi"))
+    cities = total_sessions(groups, "view_id", "city").withColumnRenamed("sessions", "total")
+    cities = number_rows(cities, [F.desc("total"), "city"], "city_rank", ["view_id"])
+    shares = groups.join(cities, ["view_id", "city"]).withColumn("demog_pct", F.try_divide("sessions", "total"))
+
+    of_panel = materialise(shares.where("total > 0").join(panel, "view_id", "left_semi"))
+    sizes = of_panel.groupBy("city").agg(F.count_distinct("view_id").alias("n_panel_views"))
+    sums = of_panel.groupBy("city", "age_gender").agg(F.sum("demog_pct").alias("panel_sum"))
+    return join_null_safe(shares.join(sizes, "city", "left"), sums, ["city", "age_gender"], "left").selectExpr(
+        *("view_id", "city", "age_gender", "city_rank", "sessions as sessions_demog", "demog_pct"),
+        "coalesce(panel_sum, 0D) / n_panel_views as panel_pct",
+        "try_divide(100 * demog_pct, panel_pct) as audience_index",
+    )
+
+
 def complete_breakdown(sessions: DataFrame) -> DataFrame:
     """Spreads all of each city's sessions over the groups, so that the groups' totals keep the national mix.
 

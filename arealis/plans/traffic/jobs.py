@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import timedelta
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,13 @@ from arealis.operators.similar_sets import similar_sets
 from arealis.operators.spatial.containment import join_within
 from arealis.operators.spatial.layers import to_degrees
 from arealis.operators.spatial.pieces import index_rings
-from arealis.plans.traffic import deliveries, demographics, locations, reports, screening
+from arealis.plans.boundaries.layers import layer_named
+from arealis.plans.boundaries.relations import assign_regions
+from arealis.plans.traffic import deliveries, demographics, experiments, locations, reports, screening
+from arealis.plans.traffic.experiments import Weeks
 from arealis.plans.traffic.reports import COUNTRY, END, IN_COUNTRY, MIN_PANEL_ROWS, PLACE, START, select_sessions
 from arealis.runtime import concurrently, materialise, spread
+from arealis.sources.session_archive import SessionArchive
 from arealis.sources.store import DatasetStore
 from arealis.sources.tables import Tables
 
@@ -27,11 +32,15 @@ def traffic_report(
     end: str = END,
     dimensions: Sequence[str] = PLACE,
     where: Mapping[str, Any] = IN_COUNTRY,
+    archive_dir: str | None = None,
 ) -> DataFrame:
-    """Each listed view's sessions by the given dimensions, for a date range and an equality filter."""
+    """Each listed view's sessions by the given dimensions, for a date range and an equality filter.
+
+    From the monthly archive in ``archive_dir``, which is started if need be, only the months of that range are read.
+    """
     tables = Tables(spark, input_dir)
-    sessions = select_sessions(tables["web_sessions"], start, end, where)
-    return reports.report(sessions, tables["web_views"], ["view_id", *dimensions])
+    sessions = SessionArchive.open(tables, archive_dir).read((start, end)) if archive_dir else tables["web_sessions"]
+    return reports.report(select_sessions(sessions, start, end, where), tables["web_views"], ["view_id", *dimensions])
 
 
 def view_report_snapshot(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -116,6 +125,53 @@ def traffic_by_region(spark: SparkSession, input_dir: str) -> DataFrame:
     return locations.sessions_by_zone(monthly, regions, "view_id", "month_start")
 
 
+def matched_markets(
+    spark: SparkSession, input_dir: str, *, start: str = "2021-01-04", n_weeks: int = 103, n_controls: int = 3
+) -> DataFrame:
+    """Each district's best controls for an advertising test: districts whose weekly traffic moves most like its own.
+
+    A control shares no television region with it, judged by their centroids, and so would not see the advertising.
+    The traffic is that of all views, in ``n_weeks`` weeks from ``start``.
+    """
+    tables, weeks = Tables(spark, input_dir), Weeks.starting(start, n_weeks)
+    districts = to_degrees(spread(layer_named(tables["area_boundaries"], "lad").selectExpr("geo_id as ladcd", "geom")))
+    sessions = select_sessions(tables["web_sessions"], start, str(weeks.end)).withColumn("week", weeks.number())
+    weekly, regions = concurrently(
+        spark,
+        lambda: locations.sessions_by_zone(sessions, index_rings(districts), "week").dropna(subset="ladcd"),
+        lambda: assign_regions(districts, tables["tv_regions"].select("region_id", "geom")),
+    )
+    return experiments.match_markets(weekly, regions, "ladcd", n_weeks, n_controls)
+
+
+def regional_campaign_lift(
+    spark: SparkSession,
+    input_dir: str,
+    *,
+    archive_dir: str | None = None,
+    base_start: str = "2021-10-04",
+    base_weeks: int = 52,
+    campaign_start: str | None = None,
+    campaign_weeks: int = 4,
+) -> DataFrame:
+    """The extra sessions of each view in each television region during a campaign, with their standard error.
+
+    By default the campaign follows straight on the base weeks. Traffic from no region or from several is left out.
+    It is read from the monthly archive in ``archive_dir``, which is started if need be, and only for those weeks.
+    """
+    tables, base = Tables(spark, input_dir), Weeks.starting(base_start, base_weeks)
+    campaign = Weeks.starting(campaign_start or base.end + timedelta(days=1), campaign_weeks)
+    week = experiments.week_of_test(base, campaign)
+    archive, regions = concurrently(
+        spark,
+        lambda: SessionArchive.open(tables, archive_dir),
+        lambda: index_rings(tables["tv_regions"].select("region_id", "geom")),
+    )
+    sessions = reports.in_country(archive.read((base.start, base.end), (campaign.start, campaign.end)))
+    weekly = locations.sessions_by_zone(sessions.withColumn("week", week), regions, "view_id", "week", exclusive=True)
+    return experiments.campaign_lift(weekly.dropna(subset="region_id"), base_weeks, campaign_weeks)
+
+
 def city_demographics(
     spark: SparkSession,
     input_dir: str,
@@ -148,6 +204,15 @@ def city_demographic_shares(
     return demographics.city_shares(sessions, n_cities, by_sessions)
 
 
+def city_audience_index(spark: SparkSession, input_dir: str, *, min_rows: int = MIN_PANEL_ROWS) -> DataFrame:
+    """All of each view's cities by rank, and how their age and gender mix compares with the benchmark panel's there.
+
+    An ``audience_index`` of 100 is the panel's share. It is null where the panel has no sessions of that group.
+    """
+    tables, panel = Tables(spark, input_dir), benchmark_views(spark, input_dir, min_rows=min_rows)
+    return demographics.audience_index(select_sessions(tables["web_sessions"]), tables["web_views"], panel)
+
+
 def demographic_raking(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every city's full age and gender breakdown, fitted to the city's sessions and to the national mix."""
     return demographics.complete_breakdown(select_sessions(Tables(spark, input_dir)["web_sessions"]))

@@ -81,9 +81,11 @@ def with_location_ids(places: DataFrame, locations: DataFrame) -> DataFrame:
     return join_null_safe(places, ids, PLACE).drop(*PLACE)
 
 
-def sessions_by_zone(sessions: DataFrame, zones: BoxIndex, *keys: str) -> DataFrame:
+def sessions_by_zone(sessions: DataFrame, zones: BoxIndex, *keys: str, exclusive: bool = False) -> DataFrame:
     """Totals sessions by the keys and by each zone that contains their coordinates, or else under a null zone.
 
+    If zones are ``exclusive``, coordinates that lie in several count as lying in none.
+
     Only the distinct coordinate texts are parsed and tested. Rows are totalled before they meet the result, so that
     the raw rows of a dominant coordinate are never shuffled.
     """
@@ -91,6 +93,9 @@ def sessions_by_zone(sessions: DataFrame, zones: BoxIndex, *keys: str) -> DataFr
     points = points_layer(_with_both_forms(spellings), "longitude", "latitude", DEGREES)
     placed = join_within(points, zones, "inner")
     placed = placed.select(*(F.col(text).alias(name) for name, text in _AS_TEXT.items()), *zones.attributes)
+    if exclusive:
+        only_zone = F.when(F.count("*") == 1, F.first(F.struct(*zones.attributes))).alias("zone")
+        placed = placed.groupBy(*_AS_TEXT).agg(only_zone).select(*_AS_TEXT, "zone.*")
     totals = reports.total_sessions(sessions, *keys, *_AS_TEXT).join(materialise(placed), list(_AS_TEXT), "left")
     return reports.total_sessions(totals, *keys, *zones.attributes)
 

@@ -16,6 +16,9 @@ JOBS = [
     "region_lookup",
     "traffic_by_region",
     "national_outline",
+    "layer_coverage_audit",
+    "matched_markets",
+    "border_lines",
 ]
 
 

@@ -1,6 +1,7 @@
 """Settings under which small tables take the paths that are meant for large ones."""
 
 TINY_BOUNDS = {
+    "arealis.operators.best_matches.BOX_CANDIDATES": 4,
     "arealis.operators.components.MAX_BLOCK_LINKS": 400,
     "arealis.operators.joins.MAX_BLOCK_ROWS": 60,
     "arealis.operators.kmeans.MAX_BLOCK_VECTORS": 10,
@@ -9,6 +10,7 @@ TINY_BOUNDS = {
     "arealis.operators.spatial.dissolve.MAX_TILE_EDGES": 500,
     "arealis.operators.spatial.layers.MAX_TASK_VERTICES": 150,
     "arealis.operators.spatial.layers.TILE_EDGES": 80,
+    "arealis.operators.spatial.lines.MAX_BLOCK_SEGMENTS": 40,
     "arealis.operators.spatial.voronoi.MAX_BLOCK_SITES": 400,
     "arealis.plans.traffic.reports.MAX_BROADCAST_VIEW_BYTES": 0,
     "arealis.sources.census_delivery.MAX_LINES_PER_PART": 600,
