@@ -13,10 +13,18 @@ from arealis.operators.spatial.layers import StoredPoints, centroids, repair, to
 from arealis.operators.spatial.voronoi import voronoi_cells
 from arealis.plans.boundaries.layers import small_areas
 from arealis.plans.boundaries.relations import regions_from
-from arealis.plans.catchments import audience, population, weights
-from arealis.plans.catchments.drawing import Catchments
+from arealis.plans.catchments import audience, population, refresh, weights
+from arealis.plans.catchments.drawing import CATCHMENT, Catchments
 from arealis.plans.census.dictionary import RESIDENTS
-from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, Edition, facts_from, passes_validation, residents_of
+from arealis.plans.census.facts import (
+    CENSUS_2011,
+    CENSUS_2021,
+    Edition,
+    facts_from,
+    passes_validation,
+    residents_of,
+    save_if_valid,
+)
 from arealis.plans.postcodes.positions import nearest_locations_from
 from arealis.plans.traffic.jobs import traffic_report
 from arealis.plans.traffic.locations import DEFAULT_VIEW_NAME, Traffic, location_points, locations_from, sites_of
@@ -27,8 +35,6 @@ from arealis.sources.tables import Tables
 
 logger = logging.getLogger(__name__)
 
-CATCHMENT = ("location_id", "city")
-
 
 def location_cells(spark: SparkSession, input_dir: str) -> DataFrame:
     """One Voronoi cell per distinct point of the traffic locations, together tiling a wide frame around them."""
@@ -110,6 +116,39 @@ def catchment_facts_2021(
     return _estimate_and_save(tables, traffic, CENSUS_2021, DatasetStore(spark, output_dir), "catchment_facts_2021")
 
 
+def catchment_refresh(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    saved_dir: str | None = None,
+    start: str = "2023-01-01",
+    end: str = "2023-12-31",
+    country: str = COUNTRY,
+    view_name: str | None = None,
+) -> DataFrame:
+    """Redraws the catchments for other traffic, and shows how each location's id, ground and residents change.
+
+    ``saved_dir`` holds the old build, as ``full_rebuild`` saves it; without one, that is first built in scratch space.
+    The redraw reads no census file, and leaves residents null if no census facts were saved. The new build goes to the
+    subfolder ``refreshed`` of ``output_dir``, so that the old one stays as it is even in the same folder.
+    """
+    tables, old = Tables(spark, input_dir), DatasetStore(spark, saved_dir)
+    new = DatasetStore(spark, f"{DatasetStore(spark, output_dir).root}/refreshed")
+    if new.root == old.root:
+        raise ValueError(f"the new build would replace the old one in {old.root}")
+    if saved_dir is None:
+        built, _ = concurrently(spark, lambda: facts_from(tables), lambda: refresh.save_drawing(tables, old, Traffic()))
+        if save_if_valid(old, built, CENSUS_2011):
+            refresh.save_estimates(old, built)
+
+    before = refresh.summarise_build(old, has_facts := old.exists(CENSUS_2011.dataset))
+    refresh.save_drawing(tables, new, Traffic(start, end, country, view_name))
+    if has_facts:
+        refresh.save_estimates(new, Measures.from_wide(old.load(CENSUS_2011.dataset), ["geo_id"]))
+    return refresh.compare_builds(before, refresh.summarise_build(new, has_facts))
+
+
 def catchment_residents_all_land(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Catchment residents when islands and coasts belong to their nearest location even across water."""
     tables = Tables(spark, input_dir, saved_dir)

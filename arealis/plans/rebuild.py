@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from arealis.operators.measures import Measures, apportion_measures
 from arealis.plans.boundaries.layers import LAYERS, layer_dataset, map_layers, save_layers
 from arealis.plans.boundaries.relations import regions_from
-from arealis.plans.catchments.drawing import Catchments
-from arealis.plans.catchments.jobs import CATCHMENT
+from arealis.plans.catchments.drawing import CATCHMENT, Catchments
 from arealis.plans.catchments.weights import CROSSWALK_LOCATIONS, crosswalk_to_layer
 from arealis.plans.census.facts import CENSUS_2011, facts_from, read_delivery, save_if_valid
 from arealis.plans.postcodes.directory import area_hierarchy

@@ -8,20 +8,20 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealis.operators.kmeans import assign_clusters, fit_centres, fixed_start, refine_centres
+from arealis.operators.kmeans import assign_clusters, fit_centres
 from arealis.operators.measures import Measures
 from arealis.operators.neighbours import nearest_neighbours
 from arealis.operators.vectors import principal_components
 from arealis.plans.boundaries.layers import outside_northern_ireland, prepare_layer, small_areas
-from arealis.plans.boundaries.relations import neighbours
-from arealis.plans.catchments.weights import crosswalk_from
-from arealis.plans.census.facts import CENSUS_2021, facts_from
-from arealis.plans.segments import features, model, profiles, zones
+from arealis.plans.boundaries.relations import neighbours, regions_from
+from arealis.plans.catchments.weights import crosswalk_from, sector_weights
+from arealis.plans.census.facts import CENSUS_2011, CENSUS_2021, facts_from, residents_of, save_if_valid
+from arealis.plans.segments import features, model, profiles, targeting, zones
 from arealis.plans.traffic.jobs import traffic_report
 from arealis.plans.traffic.locations import with_location_ids
-from arealis.runtime import concurrently, spread
+from arealis.runtime import concurrently, materialise, no_rows, spread
 from arealis.sources.store import DatasetStore
-from arealis.sources.tables import Tables
+from arealis.sources.tables import Tables, load_all
 
 
 def standardised_rates(
@@ -106,9 +106,7 @@ def segment_count_sweep(
 
 def segments_from_fixed_start(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Twelve segments that anyone can reproduce exactly, because no step is random."""
-    _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
-    centres, _ = refine_centres(vectors, fixed_start(vectors, model.N_SEGMENTS))
-    clustered = assign_clusters(vectors.rows, centres)
+    clustered = model.fixed_segments(facts_from(Tables(spark, input_dir, saved_dir)))
     return clustered.selectExpr("geo_id", "cluster", "sqrt(squared_distance) as distance")
 
 
@@ -144,6 +142,46 @@ def view_segment_mix(spark: SparkSession, input_dir: str, *, saved_dir: str | No
     return profiles.segment_mix(clustered, crosswalk, with_location_ids(traffic_report(spark, input_dir), locations))
 
 
+def segment_reach_by_region(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
+    """Which television macro regions hold more (above 100) or less than their share of each segment's residents.
+
+    It needs only the facts, segments and region lookup in ``saved_dir``: nothing is refitted, and a dataset that is
+    missing there is an error. Without that folder, the three are first built in scratch space, and a census that
+    fails validation gives no rows.
+    """
+    store = DatasetStore(spark, saved_dir)
+    if saved_dir is None:
+        tables = Tables(spark, input_dir)
+        built, _ = concurrently(
+            spark, lambda: facts_from(tables), lambda: store.save("region_lookup", regions_from(tables))
+        )
+        if not save_if_valid(store, built, CENSUS_2011):
+            return no_rows(spark, targeting.REACH)
+        model.save_segmentation(store, model.SEGMENTATION, built, tables["segment_styles"])
+    facts, segments, regions = load_all(store, CENSUS_2011.dataset, model.SEGMENTATION, "region_lookup")
+    areas = segments.dropna(subset="cluster").join(residents_of(Measures.from_wide(facts, ["geo_id"])), "geo_id")
+    return targeting.reach_by_region(areas, regions)
+
+
+def sector_targeting(
+    spark: SparkSession, input_dir: str, *, n_sectors: int = 20, saved_dir: str | None = None
+) -> DataFrame:
+    """For each view, the postcode sectors whose residents are likeliest to visit it, judged by their segments.
+
+    A view's sessions per resident of each segment, as they come from its catchments, are averaged over each sector's
+    people, wherever it lies. The segments are those from the fixed start, so the ranking can be reproduced.
+    """
+    tables = Tables(spark, input_dir, saved_dir)
+    areas, (crosswalk, locations), in_sectors = concurrently(
+        spark,
+        lambda: materialise(model.fixed_segments(facts_from(tables)).select("geo_id", "cluster", "residents")),
+        lambda: crosswalk_from(tables),
+        lambda: sector_weights(tables),
+    )
+    mix = profiles.segment_mix(areas, crosswalk, with_location_ids(traffic_report(spark, input_dir), locations))
+    return targeting.best_sectors(areas, mix, in_sectors, model.N_SEGMENTS, n_sectors)
+
+
 def similar_areas(
     spark: SparkSession,
     input_dir: str,

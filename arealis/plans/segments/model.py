@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealis.operators.kmeans import assign_clusters, fit_centres
+from arealis.operators.kmeans import assign_clusters, fit_centres, fixed_start, refine_centres
 from arealis.operators.measures import Measures
 from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.segments.features import Scaling, standardise, usable_rates
@@ -60,6 +60,12 @@ def fit_segments(
     return SegmentModel(scaling, centres, exempt), assign_clusters(vectors.rows, centres)
 
 
+def fixed_segments(facts: Measures) -> DataFrame:
+    """The standardised areas with their ``cluster`` from the fixed start, numbered like its centres."""
+    _, vectors = standardise(facts)
+    return assign_clusters(vectors.rows, refine_centres(vectors, fixed_start(vectors, N_SEGMENTS))[0])
+
+
 def segments_from(tables: Tables, facts: Measures) -> tuple[SegmentModel, DataFrame]:
     """The same from the saved model, if there is one, and else from a new fit."""
     if (saved := tables.saved(f"{SEGMENTATION}_model")) is None:
