@@ -10,21 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from arealis.llm.documents import KEY, Columns, annotate, keyed, text_bytes
-from arealis.llm.kernels.arrays import (
-    SPANS,
-    Spans,
-    bounds_of,
-    group_fingerprints,
-    owners,
-    places,
-    run_bounds,
-    window_fingerprints,
-)
+from arealis.llm.kernels.arrays import SPANS, Spans, group_fingerprints, owners, run_bounds, window_fingerprints
 from arealis.llm.kernels.text import Texts
 from arealis.llm.repeats import Repeats, find_repeats
 
 RESULT = f"text string, n_sentences long, n_removed_sentences long, removed {SPANS}"
-MAX_SENTENCE_WORDS = 50
 TYPICAL_BYTES_PER_SPAN = 25
 
 _IS_STOP, _IS_CLOSER = (np.isin(np.arange(256), list(marks)) for marks in (b".!?", b"\"')]"))
@@ -36,7 +26,7 @@ def remove_repeated_sentences(
     """Removes every sentence that lies in a span which also occurs earlier in the corpus.
 
     A sentence ends at a line break, or with a word that ends in ``.``, ``!`` or ``?`` and perhaps one closing quote or
-    bracket. Text that runs on for more than ``MAX_SENTENCE_WORDS`` is cut into short pieces that count as sentences. A
+    bracket. It is kept or cut as a whole, however long; repeats within a sentence are left to the suffix array. A
     span is a run of at least ``span_sentences`` sentences and ``min_words`` words, so that "Yes. No. Why?" is no
     repeat. A run of ``long_words`` words is a span however few sentences it has. Spans are compared by 64-bit
     fingerprint, without regard to the case of A to Z or the amount of space. Earlier means in a document with a lower
@@ -59,19 +49,13 @@ def remove_repeated_sentences(
     return annotate(docs, _cut, RESULT, later.dropDuplicates(KEY))
 
 
-def _sentences(texts: Texts, fingerprints: np.ndarray, words: Spans) -> tuple[np.ndarray, np.ndarray]:
+def _sentences(texts: Texts, words: Spans) -> tuple[np.ndarray, np.ndarray]:
     """The bounds of the sentences among the words, and of the texts among the sentences."""
     last, before_last = texts.data[words.end - 1], texts.data[np.maximum(words.end - 2, words.start)]
     opens = np.ones(len(words.start) + 1, bool)
     opens[1:] = _IS_STOP[last] | (_IS_CLOSER[last] & _IS_STOP[before_last])
     opens[np.searchsorted(words.start, np.flatnonzero(texts.data == ord("\n")))] = True
     opens[words.bounds] = True
-
-    # Run-on text breaks before each word that hashes lowest of five, and so in the same places wherever it recurs.
-    bounds = np.flatnonzero(opens)
-    n_inner = bounds_of(np.where(np.diff(bounds) > MAX_SENTENCE_WORDS, np.diff(bounds) - 4, 0))
-    inner = bounds[owners(n_inner)] + 2 + places(n_inner)
-    opens[inner] = fingerprints[inner] == np.min([fingerprints[inner + step] for step in range(-2, 3)], axis=0)
     first_words = np.flatnonzero(opens)
     return first_words, np.searchsorted(first_words, words.bounds)
 
@@ -79,7 +63,7 @@ def _sentences(texts: Texts, fingerprints: np.ndarray, words: Spans) -> tuple[np
 def _span_entries(texts: Texts, span_sentences: int, min_words: int, long_words: int) -> tuple[np.ndarray, Columns]:
     """The shortest span that starts at each sentence, and the shortest that ends there. These cover all longer ones."""
     fingerprints, words = texts.word_fingerprints()
-    first_words, bounds = _sentences(texts, fingerprints, words)
+    first_words, bounds = _sentences(texts, words)
     owner, here = owners(bounds), np.arange(bounds[-1])
 
     enough, plenty = (np.searchsorted(first_words, first_words[:-1] + n) for n in (min_words, long_words))
@@ -103,8 +87,8 @@ def _later_sentences(repeats: Repeats) -> Columns:
 
 
 def _cut(texts: Texts, sentences: pa.Array) -> Columns:
-    (fingerprints, words), doomed = texts.word_fingerprints(), Spans.read(sentences)
-    first_words, bounds = _sentences(texts, fingerprints, words)
+    words, doomed = texts.words(), Spans.read(sentences)
+    first_words, bounds = _sentences(texts, words)
     origin = bounds[doomed.owner]
     start, end = words.start[first_words[origin + doomed.start]], words.end[first_words[origin + doomed.end] - 1]
     cleaned = []

@@ -33,11 +33,11 @@ def brute_force(rows):
 
 def test_agrees_with_brute_force(spark):
     write = Writer(1)
-    passages = [write.prose(n) for n in (1, 2, 3, 4, 6, 9, 12)] + [" ".join(write.words(45)) + "."]
+    passages = [write.prose(n) for n in (1, 2, 3, 4, 6, 9, 12)] + [" ".join(write.words(n)) + "." for n in (45, 90)]
     rows = [(i, f"{write.prose(5)} {write.choice(passages)}\n{write.prose(i % 3)}") for i in range(150, 0, -1)]
     rows += [(200 + i, rows[0][1]) for i in range(60)] + [(300, write.edited(rows[1][1], 1)), (301, "No way. " * 50)]
     rows += [(302, f"{write.prose(3000)} {passages[5]}"), (None, passages[6]), (-5, passages[4]), *[rows[2]] * 2]
-    rows += ODD_ROWS
+    rows += [(400 + i, f"{write.words(1)[0]} {passages[-1]}") for i in range(3)] + ODD_ROWS
     expected, originals = brute_force(rows), dict(rows)
     result = rows_of(remove_repeated_sentences(documents(spark, rows, clashing=True)))
     assert len(result) == len(rows)
@@ -62,14 +62,14 @@ def test_a_cut_keeps_the_line_break_and_ignores_case_and_spacing(spark):
     ]
 
 
-def test_a_passage_without_punctuation_goes_but_for_its_edges(spark):
-    write = Writer(17)
-    passage = " ".join(f"w{number}" for number in range(60))
-    rows = [(i, " ".join([*write.words(30), passage, *write.words(30)])) for i in range(20)]
-    for row in rows_of(remove_repeated_sentences(documents(spark, rows))):
-        own, left = words(rows[row["doc_id"]][1]), words(row["text"])
-        assert left[:30] == own[:30] and left[-30:] == own[-30:]
-        assert left == own if row["doc_id"] == 0 else len(left) < 60 + 15
+def test_a_sentence_of_any_length_is_kept_or_cut_as_a_whole(spark):
+    rows = []
+    for n_words in (50, 51, 5_000):
+        shared = " ".join(f"w{n_words}-{number}" for number in range(n_words - 2))
+        rows += [(len(rows) + i, f"{first} {shared} end.") for i, first in enumerate(["One", "Another", "One"])]
+    result = rows_of(remove_repeated_sentences(documents(spark, rows)))
+    assert {row["n_sentences"] for row in result} == {1}
+    assert {row["doc_id"]: row["text"] for row in result} == {i: "" if i % 3 == 2 else text for i, text in rows}
 
 
 def test_empty_table(spark):
