@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
 from collections.abc import Sequence
-from itertools import chain
+from dataclasses import dataclass
+from functools import cached_property
+from typing import NamedTuple
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arealis.llm.documents import KEY, Columns, annotate, keyed, text_bytes
-from arealis.llm.kernels.arrays import SPANS, Spans, bounds_of
+from arealis.llm.documents import Columns, annotate
+from arealis.llm.exchange import Batches
+from arealis.llm.kernels.arrays import SPANS, Spans, bounds_of, lists, owners, places, run_bounds
+from arealis.llm.kernels.automaton import Automaton
 from arealis.llm.kernels.text import ALPHANUMERIC, Texts
-from arealis.llm.staging import stage
-
-_SEPARATORS = bytes(byte for byte in range(256) if not ALPHANUMERIC[byte])
+from arealis.llm.model_files import read_arrays, write_arrays
+from arealis.llm.staging import stage_measuring
+from arealis.runtime import scratch_path
+from arealis.sources.files import FileSystem
 
 
 def find_benchmark_text(
@@ -26,17 +29,17 @@ def find_benchmark_text(
     benchmark: DataFrame,
     text_columns: Sequence[str] = ("text",),
     window_words: int = 10,
-    automaton_text_bytes: int = 1 << 20,
+    max_benchmark_bytes: int = 64 << 20,
 ) -> DataFrame:
     """Marks every word that lies in an occurrence of ``window_words`` consecutive words of a benchmark item.
 
     ``benchmark`` has an ``item_id`` and the ``text_columns``, such as a question and an answer. A shorter text is one
-    window. Words are runs of digits, letters and characters beyond ASCII; the case of A to Z and whatever stands
-    between words are ignored. Occurrences may overlap.
+    window. Words are runs of digits, letters and characters beyond ASCII, and are compared by 64-bit fingerprint; the
+    case of A to Z and whatever stands between words are ignored. Occurrences may overlap.
 
-    The automaton is broadcast, and the corpus is scanned once without a shuffle. It takes up to 500 bytes of a worker's
-    memory per byte of benchmark, so a benchmark above ``automaton_text_bytes`` is dealt into parts of about that size,
-    with one scan for each and the same result.
+    An executor builds the automaton and writes it to the shared folder, from where all workers of a machine map the
+    same copy. The corpus is scanned once, without a shuffle. The file takes about 25 bytes per byte of benchmark, and
+    building it twice that, so a benchmark above ``max_benchmark_bytes`` is refused.
 
     Adds ``n_words``; ``n_hit``, the marked words; ``item_ids``, the sorted items that occur; and the maximal marked
     runs as ``hit_words`` and as ``hit_spans``, character ranges of the original text. A null or wordless text, on
@@ -44,79 +47,80 @@ def find_benchmark_text(
     """
     texts = F.explode(F.array(*(F.col(f"`{name}`").cast("string") for name in text_columns)))
     items = benchmark.select("item_id", texts.alias("text")).where("text != ''").distinct()
+    items, measured = stage_measuring(items, n_bytes=F.sum(F.octet_length("text")))
+    if (measured["n_bytes"] or 0) > max_benchmark_bytes:
+        raise ValueError(f"the benchmark has {measured['n_bytes']:,} bytes, more than {max_benchmark_bytes:,}")
+
+    location = scratch_path(docs.sparkSession, "automaton")
+    matcher = _Matcher(FileSystem(docs.sparkSession, location).absolute(location), window_words)
+    # The row of nulls matches nothing. It makes sure that even an empty benchmark gets its automaton.
+    listed = items.union(docs.sparkSession.sql("select null, null")).coalesce(1)
+    listed.mapInArrow(matcher.build, "n_states long").collect()
     id_type = items.schema["item_id"].dataType.simpleString()
     ddl = f"n_words long, n_hit long, item_ids array<{id_type}>, hit_words {SPANS}, hit_spans {SPANS}"
-    n_parts = max(math.ceil(text_bytes(items) / automaton_text_bytes), 1)
-
-    def scan(rows: DataFrame, part: int, earlier: DataFrame | None) -> DataFrame:
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_parts)) == part).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_index(own, window_words))
-        return annotate(rows, lambda texts, *found: _scan(texts, *index.value, *found), ddl, earlier)
-
-    hits = None
-    for part in range(n_parts - 1):
-        found = scan(keyed(docs), part, hits).where("n_hit > 0")
-        hits = stage(found.select(*KEY, "item_ids", "hit_words").dropDuplicates(KEY))
-    return scan(docs, n_parts - 1, hits)
-
-
-def _normalise(texts: Texts) -> tuple[str, np.ndarray, Spans]:
-    """All words with one space around each, a character per byte; where the spaces are; and where the words were."""
-    words = texts.words(ALPHANUMERIC)
-    spaces = bounds_of(words.end - words.start + 1)
-    is_letter = np.ones(spaces[-1] + 1, bool)
-    is_letter[spaces] = False
-    stream = np.full(len(is_letter), ord(" "), np.uint8)
-    stream[is_letter] = np.frombuffer(texts.raw.lower().translate(None, _SEPARATORS), np.uint8)
-    return stream.tobytes().decode("latin-1"), spaces, words
-
-
-def _index(items: pa.Table, window_words: int) -> tuple[ahocorasick.Automaton, np.ndarray, list[set]]:
-    """The automaton over the distinct windows, and by window its number of words and its items."""
-    stream, spaces, words = _normalise(Texts.read(items["text"].to_pylist()))
-    windows, ids = Spans.windows(words.bounds, window_words), items["item_id"].to_pylist()
-    sources = defaultdict(set)
-    for start, end, item in zip(spaces[windows.start], spaces[windows.end], windows.owner):
-        sources[stream[start : end + 1]].add(ids[item])
-    automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-    for number, window in enumerate(sources):
-        automaton.add_word(window, number)
-    automaton.make_automaton()
-    widths = np.array([window.count(" ") - 1 for window in sources], np.int64)
-    return automaton, widths, [found - {None} for found in sources.values()]
-
-
-def _scan(
-    texts: Texts,
-    automaton: ahocorasick.Automaton,
-    widths: np.ndarray,
-    sources: list[set],
-    earlier_ids: pa.Array | None = None,
-    earlier_words: pa.Array | None = None,
-) -> Columns:
-    stream, spaces, words = _normalise(texts)
-    matches = automaton.iter(stream) if sources else ()
-    last_space, window = np.fromiter(chain.from_iterable(matches), np.int64).reshape(-1, 2).T
-    end = np.searchsorted(spaces, last_space)
-    owner = np.searchsorted(words.bounds, end) - 1
-    end -= words.bounds[owner]
-    in_one_text = end >= widths[window]
-    owner, end, window = owner[in_one_text], end[in_one_text], window[in_one_text]
-
-    found = [set(ids or ()) for ids in ([None] * texts.n_texts if earlier_ids is None else earlier_ids.to_pylist())]
-    for text, number in set(zip(owner.tolist(), window.tolist())):
-        found[text] |= sources[number]
-    ranges = np.stack([owner, end - widths[window], end])
-    if earlier_words is not None:
-        earlier = Spans.read(earlier_words)
-        ranges = np.hstack([ranges, [earlier.owner, earlier.start, earlier.end]])
-    hit = Spans.union(*ranges, texts.n_texts)
-    origin = words.bounds[hit.owner]
-    original = Spans(words.start[origin + hit.start], words.end[origin + hit.end - 1], hit.bounds)
-    return {
-        "n_words": np.diff(words.bounds),
-        "n_hit": hit.total_lengths(),
-        "item_ids": [sorted(ids) for ids in found],
-        "hit_words": hit.write(),
-        "hit_spans": texts.in_characters(original).write(),
-    }
+    return annotate(docs, matcher.scan, ddl)
+
+
+class _Windows(NamedTuple):
+    """The distinct windows, by the sorted ``states`` that they end in: their ``widths``, and their ranges of items."""
+
+    states: np.ndarray
+    widths: np.ndarray
+    bounds: np.ndarray
+    items: np.ndarray
+
+
+@dataclass
+class _Matcher:
+    location: str
+    window_words: int
+
+    def build(self, batches: Batches) -> Batches:
+        items = pa.concat_batches(list(batches))
+        fingerprints, words = Texts.read(items["text"]).word_fingerprints(ALPHANUMERIC)
+        vocabulary, numbers = np.unique(fingerprints, return_inverse=True)
+        spans = Spans.windows(words.bounds, self.window_words)
+        automaton, ends = Automaton.build(numbers + 1, spans)
+
+        ids = items["item_id"].unique().sort()
+        item = pc.index_in(items["item_id"], ids).to_numpy()[spans.owner]
+        uses, first = np.unique(ends << 32 | item, return_index=True)
+        bounds = run_bounds(uses >> 32)
+        first = first[bounds[:-1]]
+        windows = _Windows(ends[first], (spans.end - spans.start)[first], bounds, uses & 0xFFFFFFFF)
+        write_arrays(self.location, [ids, vocabulary, *automaton, *windows])
+        yield pa.record_batch({"n_states": [len(automaton.edges)]})
+
+    @cached_property
+    def _opened(self) -> tuple[pa.Array, np.ndarray, Automaton, _Windows]:
+        """The file is opened once per task."""
+        ids, *numbers = read_arrays(self.location)
+        vocabulary, *rest = (array.to_numpy() for array in numbers)
+        return ids, vocabulary, Automaton(*rest[:4]), _Windows(*rest[4:])
+
+    def scan(self, texts: Texts) -> Columns:
+        ids, vocabulary, automaton, windows = self._opened
+        fingerprints, words = texts.word_fingerprints(ALPHANUMERIC)
+        numbers = vocabulary.searchsorted(fingerprints, "right")
+        numbers[numbers > 0] *= vocabulary[numbers[numbers > 0] - 1] == fingerprints[numbers > 0]
+
+        last_word, state = automaton.matches(numbers, self.window_words)
+        owner, window = words.bounds.searchsorted(last_word, "right") - 1, windows.states.searchsorted(state)
+        end = last_word + 1 - words.bounds[owner]
+        owner, end, window = (found[end >= windows.widths[window]] for found in (owner, end, window))
+        hit = Spans.union(owner, end - windows.widths[window], end, texts.n_texts)
+        origin = words.bounds[hit.owner]
+        original = Spans(words.start[origin + hit.start], words.end[origin + hit.end - 1], hit.bounds)
+
+        owner, window = np.divmod(np.unique(owner << 32 | window), 1 << 32)
+        uses = bounds_of(windows.bounds[window + 1] - windows.bounds[window])
+        item = windows.items[windows.bounds[window][owners(uses)] + places(uses)]
+        named = (owner[owners(uses)] << 32 | item)[item < len(ids) - ids.null_count]
+        owner, item = np.divmod(np.unique(named), 1 << 32)
+        return {
+            "n_words": np.diff(words.bounds),
+            "n_hit": hit.total_lengths(),
+            "item_ids": lists(ids.take(item), owner.searchsorted(np.arange(texts.n_texts + 1))),
+            "hit_words": hit.write(),
+            "hit_spans": texts.in_characters(original).write(),
+        }

@@ -80,6 +80,7 @@ def benchmark_contamination(spark: SparkSession, input_dir: str) -> DataFrame:
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(listed, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        "hit_spans",
     )
 
 
@@ -109,7 +110,7 @@ def repeated_byte_dedup(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def embedding_neighbours(spark: SparkSession, input_dir: str) -> DataFrame:
-    """For every embedding whose id is divisible by 20, the 20 others found to have the largest inner product with it."""
+    """For every embedding whose id is divisible by 20, the 20 others found with the largest inner products."""
     embeddings = read_table(spark, input_dir, "embeddings")
     return MultiIndex.build(embeddings).search(embeddings.where("vec_id % 20 = 0"), k=20)
 

@@ -1,10 +1,11 @@
-"""Files of 64-bit word arrays, which tasks write to a shared folder and read in place."""
+"""Files of arrays, which tasks write to a shared folder and read in place."""
 
 from __future__ import annotations
 
 import posixpath
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,21 +15,45 @@ from arealis.sources.files import arrow_location
 
 
 def write_sections(location: str, sections: Sequence[np.ndarray]) -> int:
-    """Writes arrays of eight-byte numbers, and gives the size. No reader ever sees part of the file."""
-    files, path = arrow_location(location)
+    """Writes arrays of eight-byte numbers, and gives the size."""
     header = np.array([len(sections), *map(len, sections)], np.uint64)
     words = np.concatenate([header, *(np.ascontiguousarray(section).view(np.uint64) for section in sections)])
-    files.create_dir(posixpath.dirname(path))
-    with files.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as stream:
+    with _new_file(location) as stream:
         stream.write(words.data)
-    files.move(draft, path)
     return words.nbytes
 
 
 def read_sections(location: str) -> list[np.ndarray]:
-    """The arrays as unsigned words. A mounted file is memory-mapped; one in a remote store is fetched whole."""
-    files, path = arrow_location(location)
-    with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
-        words = np.frombuffer(source.read_buffer(), np.uint64)
+    """The arrays as unsigned words."""
+    words = np.frombuffer(_contents(location), np.uint64)
     first = int(words[0]) + 1
     return np.split(words[first:], np.cumsum(words[1 : first - 1]).tolist())
+
+
+def write_arrays(location: str, arrays: Sequence[np.ndarray | pa.Array]) -> None:
+    """Writes arrays of any type, as the lists of one Arrow row."""
+    columns = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays]
+    row = pa.record_batch(columns, [str(number) for number in range(len(columns))])
+    with _new_file(location) as stream, pa.ipc.new_file(stream, row.schema) as writer:
+        writer.write(row)
+
+
+def read_arrays(location: str) -> list[pa.Array]:
+    return [column.values for column in pa.ipc.open_file(_contents(location)).get_batch(0).columns]
+
+
+@contextmanager
+def _new_file(location: str) -> Iterator[pa.NativeFile]:
+    """No reader ever sees part of the file."""
+    files, path = arrow_location(location)
+    files.create_dir(posixpath.dirname(path))
+    with files.open_output_stream(draft := f"{path}.{uuid.uuid4().hex}") as stream:
+        yield stream
+    files.move(draft, path)
+
+
+def _contents(location: str) -> pa.Buffer:
+    """A mounted file is memory-mapped; one in a remote store is fetched whole."""
+    files, path = arrow_location(location)
+    with pa.memory_map(path) if isinstance(files, fs.LocalFileSystem) else files.open_input_file(path) as source:
+        return source.read_buffer()

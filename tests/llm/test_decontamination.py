@@ -1,8 +1,14 @@
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from arealis.llm.decontamination import find_benchmark_text
+from arealis.llm.kernels.arrays import Spans, bounds_of
+from arealis.llm.kernels.automaton import Automaton
 from tests.llm.corpus import ODD_ROWS, Writer, documents, lower, ranges, rows_of
 
 
@@ -10,19 +16,19 @@ def split(text):
     return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower(text)))
 
 
-def brute_force(text, items):
+def brute_force(text, items, window_words=10):
     own, hit, found = [match[0] for match in split(text)], set(), set()
     for item_id, *item_texts in items:
         for item in ([match[0] for match in split(item_text)] for item_text in item_texts):
-            width = min(len(item), 10)
+            width = min(len(item), window_words)
             windows = {tuple(item[i : i + width]) for i in range(len(item) - width + 1) if width}
             for start in (i for i in range(len(own)) if tuple(own[i : i + width]) in windows):
                 hit, found = hit | set(range(start, start + width)), found | {item_id}
     return len(own), hit, sorted(found - {None})
 
 
-@pytest.mark.parametrize("automaton_text_bytes", [1 << 20, 900])
-def test_agrees_with_brute_force(spark, automaton_text_bytes):
+@pytest.mark.parametrize("window_words", [10, 3, 1])
+def test_agrees_with_brute_force(spark, window_words):
     write = Writer(7)
     items = [(i, write.prose(3), " ".join(write.words(i))) for i in range(12)]
     items += [(20, items[0][1], None), (21, "?!", ""), (None, "nameless item", None), (22, "ha " * 12, None), items[3]]
@@ -32,16 +38,40 @@ def test_agrees_with_brute_force(spark, automaton_text_bytes):
     rows += [(74, f"{write.prose(2000)} {items[5][2]}"), (None, "Nameless_item!"), rows[0], *ODD_ROWS]
     benchmark = spark.createDataFrame(items, "item_id long, question string, answer string")
     docs = documents(spark, rows, clashing=True)
-    result = rows_of(find_benchmark_text(docs, benchmark, ["question", "answer"], 10, automaton_text_bytes))
+    result = rows_of(find_benchmark_text(docs, benchmark, ["question", "answer"], window_words))
     assert len(result) == len(rows)
     for row in result:
-        n_words, hit, item_ids = brute_force(row["text"], items)
+        n_words, hit, item_ids = brute_force(row["text"], items, window_words)
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (n_words, len(hit), item_ids)
         assert {i for start, end in ranges(row["hit_words"]) for i in range(start, end)} == hit
         own = split(row["text"])
         assert ranges(row["hit_spans"]) == [(own[a].start(), own[b - 1].end()) for a, b in ranges(row["hit_words"])]
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.lists(st.integers(1, 2), min_size=1, max_size=6), max_size=8), st.lists(st.integers(0, 2)))
+def test_the_automaton_reports_every_occurrence_of_every_pattern(patterns, text):
+    patterns, text = [[2], *patterns], text * 9
+    bounds = bounds_of([len(pattern) for pattern in patterns])
+    automaton, ends = Automaton.build(np.concatenate(patterns), Spans(bounds[:-1], bounds[1:], bounds))
+    assert sorted(map(tuple, automaton.matches(np.array(text, np.int64), 6).T)) == sorted(
+        {(i, end) for own, end in zip(patterns, ends) for i in range(len(text)) if text[: i + 1][-len(own) :] == own}
+    )
+
+
+def test_a_benchmark_of_20_megabytes_takes_one_scan_and_no_shuffle(spark):
+    vocabulary = np.array([f"word{number:06d}" for number in range(50_000)])
+    texts = [" ".join(item) for item in np.random.default_rng(3).choice(vocabulary, (50_000, 40)).tolist()]
+    benchmark = spark.createDataFrame(pa.table({"item_id": [f"q{i}" for i in range(len(texts))], "text": texts}))
+    rows = [(1, f"{texts[-1]} and {texts[7][: 11 * 12]}"), (2, texts[8][: 11 * 9])]
+    found = find_benchmark_text(documents(spark, rows), benchmark)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert sum(map(len, texts)) > 20 << 20 and "Exchange" not in plan and plan.count("ArrowEvalPython") == 1
+    assert [(row["n_hit"], row["item_ids"]) for row in rows_of(found)] == [(52, ["q49999", "q7"]), (0, [])]
+    with pytest.raises(ValueError, match="more than 100"):
+        find_benchmark_text(documents(spark, rows), benchmark.limit(1), max_benchmark_bytes=100)
+
+
 def test_empty_tables(spark):
     benchmark = spark.createDataFrame([(1, "one")], "item_id long, text string")
     assert rows_of(find_benchmark_text(documents(spark, []), benchmark)) == []
