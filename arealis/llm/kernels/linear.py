@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections import deque
 from collections.abc import Callable
 from itertools import pairwise
@@ -11,8 +12,13 @@ import numpy as np
 
 from arealis.llm.kernels.arrays import group_sums, owners, run_bounds
 
+logger = logging.getLogger(__name__)
+
 MAX_STEPS = 200
 
+# The value and the gradient at a point.
+Loss = Callable[[np.ndarray], tuple[float, np.ndarray]]
+
 
 class SparseRows(NamedTuple):
     """Row ``i`` has ``values`` at ``columns``, both between ``bounds[i]`` and ``bounds[i + 1]``."""
@@ -51,16 +57,37 @@ def fit_logistic(
     rows: SparseRows, labels: np.ndarray, n_columns: int, n_classes: int, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Multinomial logistic regression with an L2 penalty. Returns the weights by column and class, and the biases."""
+    wanted = np.eye(n_classes)[labels]
+
+    def log_loss(margins: np.ndarray) -> tuple[float, np.ndarray]:
+        log_chances = log_softmax(margins)
+        return -(wanted * log_chances).sum(), np.exp(log_chances) - wanted
+
+    return _fit_margins(rows, log_loss, n_columns, n_classes, penalty)
+
+
+def fit_one_against_rest(
+    rows: SparseRows, wanted: np.ndarray, n_columns: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The same for classes that do not exclude each other. ``wanted`` has a 0 or 1 for each row and class."""
+
+    def log_loss(margins: np.ndarray) -> tuple[float, np.ndarray]:
+        return (np.logaddexp(0, margins) - wanted * margins).sum(), logistic(margins) - wanted
+
+    return _fit_margins(rows, log_loss, n_columns, wanted.shape[1], penalty)
+
+
+def _fit_margins(
+    rows: SparseRows, of_margins: Loss, n_columns: int, n_classes: int, penalty: float
+) -> tuple[np.ndarray, np.ndarray]:
     used, columns = np.unique(rows.columns, return_inverse=True)
-    rows, wanted = rows._replace(columns=columns), np.eye(n_classes)[labels]
-    order = np.argsort(columns, kind="stable")
+    rows, order = rows._replace(columns=columns), np.argsort(columns, kind="stable")
     transposed = SparseRows(owners(rows.bounds)[order], rows.values[order], run_bounds(columns[order]))
 
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
-        log_chances = log_softmax(rows.dot(point[:-1]) + point[-1])
-        errors = np.exp(log_chances) - wanted
+        value, errors = of_margins(rows.dot(point[:-1]) + point[-1])
         gradient = np.vstack([transposed.dot(errors), errors.sum(axis=0)]) + penalty * point
-        return penalty / 2 * (point**2).sum() - (wanted * log_chances).sum(), gradient
+        return value + penalty / 2 * (point**2).sum(), gradient
 
     best = _minimise(loss, np.zeros((len(used) + 1, n_classes)))
     weights = np.zeros((n_columns, n_classes))
@@ -68,7 +95,7 @@ def fit_logistic(
     return weights, best[-1]
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimise(loss: Loss, point: np.ndarray) -> np.ndarray:
     """L-BFGS with backtracking, for a strictly convex loss."""
     (value, gradient), history = loss(point), deque(maxlen=8)
     for _ in range(MAX_STEPS):
@@ -89,6 +116,8 @@ def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.
             break
         history.append((direction, turned, product))
         point, (value, gradient) = point + direction, trial
+    else:
+        logger.warning("logistic regression has not converged after %d steps", MAX_STEPS)
     return point
 
 
@@ -114,4 +143,6 @@ def fit_hinge(
                 bias, duals[i], steepest = bias + step, dual, max(steepest, abs(gradient))
         if steepest < tolerance:
             break
+    else:
+        logger.warning("dual coordinate descent has not converged after %d epochs", epochs)
     return weights, bias

@@ -6,9 +6,21 @@ from typing import NamedTuple
 
 
 class Family(NamedTuple):
+    """A notice counts by its wording alone, and a name only where it is granted, unless the names are ``badges``."""
+
     names: tuple[str, ...]
     notices: tuple[str, ...] = ()
+    spdx_ids: tuple[str, ...] = ()
+    badges: bool = False
+
 
+# A formula that also heads many open licences, and so gives way to any grant in the same document.
+RESERVATIONS = (
+    "All rights reserved",
+    "Alle Rechte vorbehalten",
+    "Tous droits réservés",
+    "Todos los derechos reservados",
+)
 
 FAMILIES = {
     "MIT": Family(
@@ -16,39 +28,47 @@ FAMILIES = {
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
             "The above copyright notice and this permission notice shall be included in all copies",
-            "SPDX-License-Identifier: MIT",
         ),
+        ("MIT",),
     ),
     "BSD": Family(
         ("BSD License", "BSD Licence", "BSD 2-Clause License", "BSD 3-Clause License", "BSD-style license"),
         (
             "Redistribution and use in source and binary forms, with or without modification, are permitted",
             "Redistributions of source code must retain the above copyright notice",
-            "SPDX-License-Identifier: BSD",
         ),
+        ("BSD-2-Clause", "BSD-3-Clause"),
     ),
     "Apache": Family(
         ("Apache License", "Apache Licence", "Apache License, Version 2.0", "Apache 2.0 license"),
-        ("SPDX-License-Identifier: Apache-2.0",),
+        spdx_ids=("Apache-2.0",),
     ),
     "MPL": Family(
         ("Mozilla Public License", "Mozilla Public License, v. 2.0", "MPL 2.0"),
-        ("If a copy of the MPL was not distributed with this file", "SPDX-License-Identifier: MPL-2.0"),
+        ("If a copy of the MPL was not distributed with this file",),
+        ("MPL-2.0",),
     ),
     "GPL": Family(
         ("GNU General Public License", "GNU General Public Licence", "GNU GPL", "GPL license", "GPLv2", "GPLv3"),
-        ("SPDX-License-Identifier: GPL",),
+        spdx_ids=("GPL-2.0", "GPL-3.0"),
     ),
     "LGPL": Family(
         ("GNU Lesser General Public License", "GNU Library General Public License", "GNU LGPL", "LGPLv3"),
-        ("SPDX-License-Identifier: LGPL",),
+        spdx_ids=("LGPL-2.1", "LGPL-3.0"),
+    ),
+    "AGPL": Family(("GNU Affero General Public License", "GNU AGPL", "AGPLv3"), spdx_ids=("AGPL-3.0",)),
+    "CC-BY": Family(
+        ("CC BY 4.0", "CC BY 3.0", "CC BY license", "Creative Commons Attribution 4.0 International"), badges=True
+    ),
+    "CC-BY-SA": Family(
+        ("CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike"), badges=True
+    ),
+    "CC-BY-ND": Family(
+        ("CC BY-ND", "CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives"), badges=True
     ),
-    "AGPL": Family(("GNU Affero General Public License", "GNU AGPL", "AGPLv3"), ("SPDX-License-Identifier: AGPL",)),
-    "CC-BY": Family(("CC BY 4.0", "CC BY 3.0", "CC BY license", "Creative Commons Attribution 4.0 International")),
-    "CC-BY-SA": Family(("CC BY-SA", "CC BY-SA 4.0", "CC BY-SA 3.0", "Creative Commons Attribution-ShareAlike")),
-    "CC-BY-ND": Family(("CC BY-ND", "CC BY-ND 4.0", "CC BY-ND 3.0", "Creative Commons Attribution-NoDerivatives")),
     "CC-BY-NC": Family(
-        ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA 4.0", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial")
+        ("CC BY-NC", "CC BY-NC 4.0", "CC BY-NC-SA", "CC BY-NC-ND 3.0", "Creative Commons Attribution-NonCommercial"),
+        badges=True,
     ),
     "Public-Domain": Family(
         ("CC0 1.0", "CC0 license", "Creative Commons Zero", "Unlicense"),
@@ -61,16 +81,30 @@ FAMILIES = {
     "Proprietary": Family(
         ("proprietary license", "End User License Agreement"),
         (
-            "All rights reserved",
-            "Alle Rechte vorbehalten",
-            "Tous droits réservés",
-            "Todos los derechos reservados",
+            *RESERVATIONS,
             "No part of this publication may be reproduced without prior written permission",
             "Unauthorized copying of this file is strictly prohibited",
         ),
     ),
 }
 
+# Real licences of no listed family. They teach the classifier not to take every licence for one that it knows.
+UNLISTED = Family(
+    (
+        *("ISC License", "zlib License", "Boost Software License", "Artistic License 2.0", "Eclipse Public License"),
+        *("Common Development and Distribution License", "European Union Public Licence", "SIL Open Font License"),
+        *("Open Government Licence", "Python Software Foundation License", "Academic Free License 3.0"),
+        *("Microsoft Public License", "Open Database License", "LaTeX Project Public License", "PostgreSQL License"),
+        *("GNU Free Documentation License", "Common Public License", "Educational Community License, Version 2.0"),
+    ),
+    (
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications",
+    ),
+    ("ISC", "Zlib", "BSL-1.0", "EPL-2.0", "CDDL-1.0", "EUPL-1.2", "Artistic-2.0", "AFL-3.0"),
+)
+
 # Sentences that put a work under a named licence.
 GRANTS = (
     "{}",
@@ -83,6 +117,12 @@ GRANTS = (
     "Use of this source code is governed by the {} that can be found in the LICENSE file.",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}, version 3.",
     "You should have received a copy of the {} along with this program.",
+    "These materials are made available under the terms of the {}.",
+    "Except where otherwise noted, the content of this site is covered by the {}.",
+    "The contents of this file are subject to the {}.",
+    "You may use the package under either the {}, at your option.",
+    "Our documentation is published under the {}.",
+    "The authors provide these tools under the {}, without any warranty.",
 )
 
 # Made-up sentences that share words with notices but license nothing.

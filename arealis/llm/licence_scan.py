@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from arealis.llm.documents import Columns, annotate
 from arealis.llm.kernels.arrays import GOLDEN, Spans, mix, owners
-from arealis.llm.kernels.linear import SparseRows, fit_logistic, log_softmax
+from arealis.llm.kernels.linear import SparseRows, fit_one_against_rest, logistic
 from arealis.llm.kernels.text import ALPHANUMERIC, Texts
-from arealis.llm.licence_notices import FAMILIES, GRANTS, LOOKALIKES, Family
+from arealis.llm.licence_notices import FAMILIES, GRANTS, LOOKALIKES, RESERVATIONS, UNLISTED, Family
 
 UNKNOWN = "unknown"
 RESULT = (
@@ -22,67 +24,115 @@ RESULT = (
     "end: int, family: string, probability: double, similarity: double, confirmed: boolean>>"
 )
 EXAMPLES_PER_TEMPLATE = 10
+HOLD_OUT_EVERY = 4
+# How many characters before a licence's name may hold the words that grant it.
+GRANT_REACH = 200
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _SIEVE_BITS = 18
+_SPDX_TAG = "SPDX-License-Identifier:"
+_GRANTING = re.compile(
+    r"\b(re)?(licen[cs]|releas|distribut|publish|offer|provid|shar|avail|waiv|modif|fall)\w*\b.*\b(under|as)\b"
+    r"|\b((is|are) under|(governed|covered) by|subject to|uses?|copy of the)\b|licen[cs]e(-identifier)?\s*:",
+    re.IGNORECASE | re.DOTALL,
+)
+_DENYING = re.compile(r"(\b(not|never|no longer|neither|nor)\b|n['’]t\b)[^,;:]*$", re.IGNORECASE)
+_HEADING = re.compile(r"\W*(the\s+)?@\W*(v(ersion)?\W*\d.*|\(\w+\))?", re.IGNORECASE)
+
+Example = tuple[str, Collection[str]]
+
+
+class _Templates(NamedTuple):
+    """What confirms one family: its notices and names as sets of n-grams, and patterns for its names and SPDX tags."""
+
+    notices: dict[str, frozenset[int]]
+    names: tuple[frozenset[int], ...]
+    name_pattern: re.Pattern
+    tag_pattern: re.Pattern
+    badges: bool
+
+    def compare(self, paragraph: str, ngrams: set[int], min_similarity: float) -> tuple[float, set[str]]:
+        """The greatest share of a template's n-grams that the paragraph has, and the wordings that confirm it."""
+        shares = {notice: len(own & ngrams) / len(own) for notice, own in self.notices.items()}
+        grounds = {notice for notice, share in shares.items() if share >= min_similarity}
+        grounds |= {tag[0] for tag in self.tag_pattern.finditer(paragraph)}
+        grounds |= {name[0] for name in self.name_pattern.finditer(paragraph) if _is_granted(name, self.badges)}
+        return max([*shares.values(), *(len(own & ngrams) / len(own) for own in self.names if own)]), grounds
 
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """Multinomial logistic regression on which word unigrams and bigrams a paragraph has. Class 0 is unknown."""
+    """Logistic regression, for each family against the rest, on which word unigrams and bigrams a paragraph has.
+
+    Class 0, ``unknown``, is a licence of no listed family. Most paragraphs are in no class, and some in several.
+    """
 
     classes: tuple[str, ...]
     ngrams: np.ndarray
     weights: np.ndarray
     biases: np.ndarray
-    templates: tuple[tuple[frozenset[int], ...], ...]
+    templates: tuple[_Templates, ...]
 
     @classmethod
     def fit(
-        cls, families: Mapping[str, Family] = FAMILIES, examples: Sequence[tuple[str, str]] = (), penalty: float = 0.3
+        cls, families: Mapping[str, Family] = FAMILIES, examples: Sequence[Example] = (), penalty: float = 0.1
     ) -> LicenceModel:
-        """Learns from the families' templates, and from any further ``(paragraph, family or "unknown")`` examples.
+        """Learns from the families' templates, and from any further paragraphs, each with its classes, if any.
 
-        One example in five is held out. On those, a temperature and the bias of the unknown class are chosen to
-        minimise the log loss (Guo et al. 2017), so that a probability can be read as one.
+        Some wordings and some unlisted licences are held out altogether. On those, a temperature and the biases of the
+        known and the unknown classes are chosen by log loss (Guo et al. 2017), so that a probability reads as one.
         """
-        classes = (UNKNOWN, *families)
-        paragraphs, names = zip(*_training_paragraphs(families), *examples)
-        labels, held_out = np.array([classes.index(name) for name in names]), np.arange(len(names)) % 5 == 4
-        ngrams = np.unique(_text_ngrams(paragraphs)[1])
+        families = {UNKNOWN: UNLISTED, **families}
+        fitting, checking = labelled_paragraphs(families)
+        fitting += examples
+        ngrams = np.unique(_text_ngrams([paragraph for paragraph, _ in fitting])[1])
 
         def features(texts: Sequence[str]) -> SparseRows:
             return _known(*_text_ngrams(texts), len(texts), ngrams)
 
-        fitting, checking = ([paragraphs[i] for i in np.flatnonzero(side)] for side in (~held_out, held_out))
-        weights, biases = fit_logistic(features(fitting), labels[~held_out], len(ngrams), len(classes), penalty)
-        scale, shift = _calibrate(features(checking).dot(weights) + biases, labels[held_out])
-        templates = [_row_sets(features([*family.names, *family.notices])) for family in families.values()]
-        return cls(classes, ngrams, scale * weights, scale * (biases + shift), ((), *templates))
+        def table(own: Sequence[Example]) -> tuple[SparseRows, np.ndarray]:
+            return features([it[0] for it in own]), np.array([[name in it[1] for name in families] for it in own])
 
-    def scan(self, docs: DataFrame, max_unknown: float = 0.5, min_similarity: float = 0.85) -> DataFrame:
+        def templates_of(name: str, family: Family) -> _Templates:
+            return _Templates(
+                dict(zip(family.notices, _row_sets(features(family.notices)))),
+                _row_sets(features([*family.names, *family.spdx_ids])),
+                re.compile(r"(?<=\w )licen[cs]e\b" if name == UNKNOWN else _any_of(family.names), re.IGNORECASE),
+                re.compile(rf"{_SPDX_TAG}.{{0,{GRANT_REACH}}}?{_any_of(family.spdx_ids)}", re.IGNORECASE),
+                family.badges,
+            )
+
+        weights, biases = fit_one_against_rest(*table(fitting), len(ngrams), penalty)
+        rows, wanted = table(checking)
+        scale, shifts = _calibrate(rows.dot(weights) + biases, wanted)
+        templates = tuple(templates_of(*named) for named in families.items())
+        return cls(tuple(families), ngrams, scale * weights, scale * (biases + shifts), templates)
+
+    def scan(self, docs: DataFrame, min_chance: float = 0.2, min_similarity: float = 0.85) -> DataFrame:
         """Classifies every paragraph of every document, without a shuffle.
 
         A paragraph ends at a blank line, or at a line that ends a sentence, so a wrapped notice stays whole. It is a
-        finding, of the likeliest family, if the chance of the unknown class is below ``max_unknown``. The finding is
-        confirmed if the paragraph has at least ``min_similarity`` of the n-grams of one of that family's templates.
+        finding for each class that has ``min_chance``. That is confirmed if the paragraph has ``min_similarity`` of the
+        n-grams of one of the family's notices, has its SPDX tag, or names it in a grant or a heading. A mere mention
+        confirms nothing, and nor does a denial. "All rights reserved" counts only if nothing else is confirmed.
 
-        Adds ``n_paragraphs``; ``findings``, with their character ranges; ``licenses``, the sorted confirmed families;
+        Adds ``n_paragraphs``; ``findings``, with their character ranges; ``licenses``, the sorted confirmed classes;
         ``has_license``; and ``license``, the likeliest confirmed family (the earlier on a tie) or else "unknown". A
         null or empty text has no paragraphs. Every row is scanned, repeated or not.
         """
-        return annotate(docs, lambda texts: self._scan(texts, max_unknown, min_similarity), RESULT)
+        return annotate(docs, lambda texts: self._scan(texts, min_chance, min_similarity), RESULT)
 
-    def _scan(self, texts: Texts, max_unknown: float, min_similarity: float) -> Columns:
+    def _scan(self, texts: Texts, min_chance: float, min_similarity: float) -> Columns:
         paragraphs, (fingerprints, words) = _paragraphs(texts), texts.word_fingerprints(ALPHANUMERIC)
         bounds = np.append(np.searchsorted(words.start, paragraphs.start), len(words.start))
         rows = _known(*_ngrams(fingerprints, bounds), len(paragraphs.start), self.ngrams)
-        chances = np.exp(log_softmax(rows.dot(self.weights) + self.biases))
+        chances = logistic(rows.dot(self.weights) + self.biases)
 
         findings, places, owner = [[] for _ in range(texts.n_texts)], texts.in_characters(paragraphs), paragraphs.owner
-        for row in np.flatnonzero(chances[:, 0] < max_unknown):
-            family, present = chances[row, 1:].argmax() + 1, set(rows.columns[rows.bounds[row] : rows.bounds[row + 1]])
-            similarity = max(len(template & present) / len(template) for template in self.templates[family])
+        for row, family in np.argwhere(chances >= min_chance):
+            paragraph = texts.raw[paragraphs.start[row] : paragraphs.end[row]].decode(errors="replace")
+            present = set(rows.columns[rows.bounds[row] : rows.bounds[row + 1]].tolist())
+            similarity, grounds = self.templates[family].compare(paragraph, present, min_similarity)
             findings[owner[row]].append(
                 {
                     "start": places.start[row],
@@ -90,11 +140,12 @@ class LicenceModel:
                     "family": self.classes[family],
                     "probability": chances[row, family],
                     "similarity": similarity,
-                    "confirmed": similarity >= min_similarity,
+                    "grounds": grounds,
                 }
             )
-        confirmed = [[found for found in own if found["confirmed"]] for own in findings]
-        best = [max(own, key=lambda found: found["probability"], default={"family": UNKNOWN}) for own in confirmed]
+        confirmed = [_confirm(own) for own in findings]
+        known = [[found for found in own if found["family"] != UNKNOWN] for own in confirmed]
+        best = [max(own, key=lambda found: found["probability"], default={"family": UNKNOWN}) for own in known]
         return {
             "n_paragraphs": np.diff(paragraphs.bounds),
             "has_license": [bool(own) for own in confirmed],
@@ -104,33 +155,76 @@ class LicenceModel:
         }
 
 
-def _training_paragraphs(families: Mapping[str, Family]) -> list[tuple[str, str]]:
-    """Each template in several wordings, alone and amid other sentences; and those sentences without a notice."""
-    choose = random.Random(0)
+def labelled_paragraphs(families: Mapping[str, Family]) -> tuple[list[Example], list[Example]]:
+    """Examples to fit on and to calibrate on. No grant, other sentence or unlisted name is used for both."""
+
+    def part(items: Sequence[str], held_out: bool) -> tuple[str, ...]:
+        return tuple(item for i, item in enumerate(items, 1) if (i % HOLD_OUT_EVERY == 0) == held_out)
+
+    sides = []
+    for held_out in (False, True):
+        own = {name: Family(family.names) if held_out else family for name, family in families.items()}
+        own[UNKNOWN] = own[UNKNOWN]._replace(names=part(own[UNKNOWN].names, held_out))
+        sides.append(_compose(own, part(GRANTS, held_out), part(LOOKALIKES, held_out)))
+    fitted = dict(sides[0])
+    return sides[0], [example for example in sides[1] if example[0] not in fitted]
+
+
+def _compose(families: Mapping[str, Family], grants: Sequence[str], sentences: Sequence[str]) -> list[Example]:
+    """Each template in several wordings: alone, amid other sentences or with a second licence; and those sentences."""
+    choose, tag = random.Random(0), f"{_SPDX_TAG} {{}}"
+    titles = [(title, name) for name, family in families.items() for title in family.names]
+    ids = [(title, name) for name, family in families.items() for title in family.spdx_ids]
 
     def prose() -> str:
-        words = " ".join(choose.sample(LOOKALIKES, choose.randint(1, 4))).split()
+        words = " ".join(choose.sample(sentences, choose.randint(1, 4))).split()
         return " ".join(words[choose.randrange(len(words)) :][: choose.choice([1, 3, 10, 100])])
 
-    examples = [(sentence, UNKNOWN) for sentence in LOOKALIKES * 3]
-    for name, family in families.items():
-        notices = [grant.format(title) for title in family.names for grant in choose.sample(GRANTS, len(GRANTS))]
-        notices += [notice for notice in family.notices for _ in range(EXAMPLES_PER_TEMPLATE)]
-        for notice in notices:
-            examples += [(choose.choice([notice, notice, f"{prose()} {notice} {prose()}"]), name), (prose(), UNKNOWN)]
+    notices = [(notice, {name}) for name, own in families.items() for notice in own.notices * EXAMPLES_PER_TEMPLATE]
+    for wordings, options, joint in ((grants, titles, " or the "), ([tag] * EXAMPLES_PER_TEMPLATE, ids, " OR ")):
+        for wording, first in ((wording, first) for first in options for wording in wordings):
+            named = dict([first, choose.choice([first, first, first, choose.choice(options)])])
+            notices.append((wording.format(joint.join(named)), set(named.values())))
+    examples: list[Example] = [(sentence, ()) for sentence in sentences * 3]
+    for notice, names in notices:
+        examples += [(choose.choice([notice, notice, f"{prose()} {notice} {prose()}"]), names), (prose(), ())]
     return examples
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray) -> tuple[float, np.ndarray]:
-    """The inverse temperature, and the shift of the unknown class's margin, that fit held-out examples best.
+def _calibrate(margins: np.ndarray, wanted: np.ndarray) -> tuple[float, np.ndarray]:
+    """The inverse temperature, and one shift for the unknown class and one for the others, that fit the examples best.
 
     Targets are softened by one example's worth (Platt 1999), or a faultless model would claim certainty.
     """
-    n_examples, n_classes = margins.shape
-    wanted = (np.eye(n_classes)[labels] * n_examples + 1) / (n_examples + n_classes)
-    shifts = np.outer(np.linspace(-2, 2, 17), np.eye(n_classes)[0])
-    trials = [(scale, shift) for scale in np.geomspace(0.5, 4, 13) for shift in shifts]
-    return max(trials, key=lambda trial: (wanted * log_softmax(trial[0] * (margins + trial[1]))).sum())
+    n_wanted, n_other = wanted.sum(axis=0), (~wanted).sum(axis=0)
+    targets, is_unknown = np.where(wanted, 1 - 1 / (n_wanted + 2), 1 / (n_other + 2)), np.arange(len(n_wanted)) == 0
+    scales, shifts = np.geomspace(0.5, 3, 12), np.linspace(-3, 3, 25)
+    tried = scales[:, None, None, None] * (margins + shifts[:, None, None])
+    losses = (np.logaddexp(0, tried) - targets * tried).sum(axis=2) @ np.column_stack([is_unknown, ~is_unknown])
+    best = losses.min(axis=1).sum(axis=1).argmin()
+    return scales[best], np.where(is_unknown, *shifts[losses[best].argmin(axis=0)])
+
+
+def _confirm(findings: list[dict]) -> list[dict]:
+    """Marks and returns a document's findings that have grounds and are not outranked by a more exact one."""
+    granted = [found for found in findings if found["grounds"] - set(RESERVATIONS)]
+    named = {found["start"] for found in granted if found["family"] != UNKNOWN}
+    for found in findings:
+        grounds = found.pop("grounds") - set(RESERVATIONS if granted else ())
+        found["confirmed"] = bool(grounds) and not (found["family"] == UNKNOWN and found["start"] in named)
+    return [found for found in findings if found["confirmed"]]
+
+
+def _is_granted(name: re.Match, is_badge: bool) -> bool:
+    before = name.string[max(name.start() - GRANT_REACH, 0) : name.start()]
+    after = name.string[name.end() : name.end() + GRANT_REACH]
+    sentence, line = re.split(r"[.!?]\s", before)[-1], f"{before.rpartition('\n')[2]}@{after.partition('\n')[0]}"
+    return not _DENYING.search(sentence) and bool(is_badge or _GRANTING.search(sentence) or _HEADING.fullmatch(line))
+
+
+def _any_of(names: Sequence[str]) -> str:
+    """A pattern for the words of any of the names, whatever stands between them."""
+    return rf"\b({'|'.join(r'\W+'.join(re.findall(r'\w+', name)) for name in names) or '(?!)'})\b"
 
 
 def _paragraphs(texts: Texts) -> Spans:

@@ -1,7 +1,12 @@
+import math
+import re
+from itertools import pairwise
+
 import pytest
 
-from arealis.llm.licence_scan import LicenceModel
-from tests.llm.corpus import ODD_ROWS, Writer, documents, rows_of
+from arealis.llm.licence_notices import FAMILIES, GRANTS, UNLISTED
+from arealis.llm.licence_scan import LicenceModel, _text_ngrams, labelled_paragraphs
+from tests.llm.corpus import ODD_ROWS, Writer, documents, lower, rows_of
 
 # Made-up notices, none of them worded as in training.
 HELD_OUT = {
@@ -28,6 +33,27 @@ HELD_OUT = {
     "Licensed under the Purple Elephant Terms, version 9.": "unknown",
 }
 
+# Made-up headers and remarks, and the licences that they grant.
+GRANTED = {
+    "Copyright 2020 Acme. All rights reserved.\nSPDX-License-Identifier: MIT": ["MIT"],
+    "Copyright 2020 Acme. All rights reserved. Licensed under the Apache License, Version 2.0 (the License);\n"
+    "you may not use this file except in compliance with the License.": ["Apache"],
+    "Copyright (c) 2009 Acme. All rights reserved.\n\nRedistribution and use in source and binary forms, with or\n"
+    "without modification, are permitted provided that the following conditions are met:": ["BSD"],
+    "// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache", "MIT"],
+    "# SPDX-License-Identifier: LGPL-2.1-or-later": ["LGPL"],
+    "Dual licensed under the MIT License or the GNU General Public License.": ["GPL", "MIT"],
+    "The MIT License (MIT)": ["MIT"],
+    "GNU GENERAL PUBLIC LICENSE\nVersion 3, 29 June 2007": ["GPL"],
+    "This project is not released under the MIT License.": [],
+    "The court ruled on Tuesday that the GNU General Public License is an enforceable contract.": [],
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+    "granted, provided that the above copyright notice and this permission notice appear in all copies.": ["unknown"],
+    "This program is made available under the terms of the Eclipse Public License 2.0.": ["unknown"],
+    "Released under the Sleepycat License.": ["unknown"],
+    "The toolkit is distributed under the Q Public License.": ["unknown"],
+}
+
 
 @pytest.fixture(scope="module")
 def model():
@@ -44,6 +70,43 @@ def test_held_out_notices_are_found_amid_prose(spark, model):
         assert confirmed == ([notice] if row["has_license"] else [])
 
 
+def test_only_a_grant_counts_and_it_outranks_a_reservation(spark, model):
+    result = rows_of(model.scan(documents(spark, list(enumerate(GRANTED)))))
+    assert {row["text"]: row["licenses"] for row in result} == GRANTED
+    for row in (row for row in result if row["licenses"] == ["unknown"]):
+        assert row["has_license"] and [found["family"] for found in row["findings"]] == ["unknown"]
+
+
+def test_no_wording_that_calibrates_was_fitted():
+    fitting, checking = (" ".join(dict(side)) for side in labelled_paragraphs({"unknown": UNLISTED, **FAMILIES}))
+    phrases = [*UNLISTED.names, *(max(grant.split("{}"), key=len) for grant in GRANTS[1:])]
+    assert all((phrase in fitting) != (phrase in checking) for phrase in phrases)
+    assert any(name in checking for name in UNLISTED.names)
+
+
+def test_findings_agree_with_a_plain_scanner(spark, model):
+    def chances(paragraph):
+        own = re.findall(r"[0-9a-z\x80-\U0010ffff]+", lower(paragraph))
+        keys = [int(_text_ngrams([gram])[1][-1]) for gram in {*own, *map(" ".join, pairwise(own))}]
+        margins = sum((model.weights[columns[key]] for key in keys if key in columns), model.biases)
+        return zip(model.classes, (1 / (1 + math.exp(-margin)) for margin in margins))
+
+    write, columns = Writer(34), {key: column for column, key in enumerate(model.ngrams.tolist())}
+    texts = [f"{write.prose(3)}{write.choice(' \n')}{notice}\n\n{write.prose(2)}" for notice in HELD_OUT | GRANTED]
+    for row in rows_of(model.scan(documents(spark, list(enumerate(texts))))):
+        paragraphs = list(re.finditer(r"\S.*?(?=(?<=[.!?])\s*\n|\s*\n\s*\n|\s*$)", row["text"], re.DOTALL))
+        expected = [(*it.span(), name, pytest.approx(p)) for it in paragraphs for name, p in chances(it[0]) if p >= 0.2]
+        assert [tuple(found.values())[:4] for found in row["findings"]] == expected
+        assert row["n_paragraphs"] == len(paragraphs)
+
+
+def test_of_equally_likely_licences_the_earlier_is_named(spark, model):
+    undecided = LicenceModel(model.classes, model.ngrams, 0 * model.weights, 0 * model.biases, model.templates)
+    notices = ["Released under the MIT License.", "Released under the Apache License."]
+    rows = [(1, "\n".join(notices)), (2, "\n".join(notices[::-1]))]
+    assert [row["license"] for row in rows_of(undecided.scan(documents(spark, rows)))] == ["MIT", "Apache"]
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
     [row] = rows_of(model.scan(documents(spark, [(1, "Licensed under the Affero General Public terms.")])))
     assert [(found["family"], found["confirmed"]) for found in row["findings"]] == [("AGPL", False)]
@@ -52,9 +115,9 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, model):
 
 def test_several_notices_long_texts_and_odd_rows(spark, model):
     write = Writer(9)
-    both = f"All rights reserved.\n{write.prose(9000)}\n{' '.join(write.words(5000))} Released under the MIT License."
+    both = f"Photo: CC BY 4.0.\n{write.prose(9000)}\n{' '.join(write.words(5000))} Released under the MIT License."
     rows = [(None, both), (None, both), (1, write.prose(500)), *ODD_ROWS]
     result = rows_of(model.scan(documents(spark, rows)))
-    assert sorted(row["licenses"] for row in result) == [[]] * (len(rows) - 2) + [["MIT", "Proprietary"]] * 2
+    assert sorted(row["licenses"] for row in result) == [[]] * (len(rows) - 2) + [["CC-BY", "MIT"]] * 2
     assert {row["n_paragraphs"] for row in result if row["doc_id"] in (9001, 9002, 9003)} == {0}
     assert rows_of(model.scan(documents(spark, []))) == []
