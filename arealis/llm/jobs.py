@@ -16,7 +16,7 @@ from arealis.llm.quality_rules import judge_documents
 from arealis.llm.sentence_dedup import remove_repeated_sentences
 from arealis.llm.suffix_dedup import remove_repeated_bytes
 from arealis.llm.tables import read_table
-from arealis.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
+from arealis.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls, starter_urls
 
 URL_RULES = (
     UrlRule(ALLOW, "org", "/"),
@@ -47,9 +47,10 @@ def pfair_mixture(spark: SparkSession, input_dir: str) -> DataFrame:
     return mix_sources(docs, temperature_weights(docs))
 
 
-def url_verdicts(spark: SparkSession, input_dir: str, labelled_urls: DataFrame) -> DataFrame:
+def url_verdicts(spark: SparkSession, input_dir: str, labelled_urls: DataFrame | None = None) -> DataFrame:
     """Whether each page's address is allowed or blocked: by a rule, or else by a model of the labelled URLs."""
-    judged = judge_urls(read_table(spark, input_dir, "pages"), UrlModel.fit(labelled_urls), URL_RULES)
+    model = UrlModel.fit(starter_urls(spark) if labelled_urls is None else labelled_urls)
+    judged = judge_urls(read_table(spark, input_dir, "pages"), model, URL_RULES)
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_chance")
 
 

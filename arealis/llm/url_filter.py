@@ -5,11 +5,13 @@ from __future__ import annotations
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyarrow import csv
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealis.llm.documents import Columns, text_udf
@@ -57,12 +59,21 @@ class UrlModel:
         return text_udf(predict, "chance double")(*_marked(host, path))["chance"]
 
 
+def starter_urls(spark: SparkSession) -> DataFrame:
+    """Labelled addresses of two hundred sites, to fit a model on until there are better ones.
+
+    Gambling, adult, pill, advertising, spam and piracy sites are blocked. All are made up, under reserved domains.
+    """
+    return spark.createDataFrame(csv.read_csv(Path(__file__).parent / "data" / "labelled_urls.csv"))
+
+
 def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[UrlRule] = (), threshold: float = 0.5) -> DataFrame:
     """Adds ``host``, ``path``, ``rule``, ``block_chance`` and ``verdict`` for each ``url``, without a shuffle.
 
     The longest rule that fits decides, and of equally long ones a rule that blocks. Without one, a URL is blocked if
     the model's chance is above ``threshold``. A null URL, or one without ``://``, has an empty host and path, which the
-    model judges like any other. Every row is judged, repeated or not.
+    model judges like any other. Every row is judged on its whole URL, however long or often repeated. Input columns
+    with the names of the results are replaced, and an empty table gives an empty result.
     """
     if any(rule.verdict not in (ALLOW, BLOCK) for rule in rules):
         raise ValueError(f"a rule's verdict must be {ALLOW!r} or {BLOCK!r}")

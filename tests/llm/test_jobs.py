@@ -1,5 +1,6 @@
 import hashlib
 import re
+from collections import Counter
 
 import duckdb
 import pyarrow.parquet as pq
@@ -8,6 +9,7 @@ import pytest
 from arealis.llm import jobs
 from arealis.llm.tables import SCHEMAS
 from arealis.plans.statements import statement
+from tests.llm import test_sentence_dedup
 from tests.llm.corpus import rows_of
 from tests.llm.test_suffix_dedup import brute_force
 from tests.support.datasets import assert_same_rows
@@ -26,6 +28,7 @@ def column(folder, table, name):
     ("job", "name"),
     [
         (jobs.host_quality_rules, "document_rule_measures"),
+        (jobs.url_verdicts, "url_rule_matches"),
         (jobs.trigram_scores, "unigram_scores"),
         (jobs.near_duplicate_components, "near_duplicate_components"),
         (jobs.benchmark_contamination, "benchmark_contamination"),
@@ -39,6 +42,28 @@ def test_job_returns_what_its_statement_does(spark, folder, job, name):
     assert_same_rows(job(spark, str(folder)).toArrow().select(range(expected.num_columns)), expected)
 
 
+def test_urls_without_a_rule_are_judged_by_the_model(spark, data_root):
+    unruled = rows_of(jobs.url_verdicts(spark, str(data_root / "sf0.1")).where("rule is null"))
+    unwanted = re.compile("adult|spam|pills|ads|casino|bets")
+    n_right = sum((row["verdict"] == "block") == bool(unwanted.search(row["host"])) for row in unruled)
+    assert n_right >= 0.995 * len(unruled)
+
+
+def test_sentence_dedup_leaves_what_brute_force_does(spark, folder):
+    expected = test_sentence_dedup.brute_force(column(folder, "documents", "text").items())
+    cleaned = rows_of(jobs.sentence_span_dedup(spark, str(folder)))
+    assert {row["doc_id"]: test_sentence_dedup.sentences(row["text"]) for row in cleaned} == expected
+
+
+def test_the_mixture_gives_each_source_its_share_to_within_a_block(spark, folder):
+    sources = column(folder, "documents", "source")
+    weights = {name: size**0.5 for name, size in Counter(sources.values()).items()}
+    rows = rows_of(jobs.pfair_mixture(spark, str(folder)))
+    drawn = Counter(row["source"] for row in rows if row["position"] is not None)
+    assert {row["doc_id"] for row in rows} == set(sources)
+    assert all(abs(drawn[name] - drawn.total() * weights[name] / sum(weights.values())) < 8 for name in weights)
+
+
 def test_quality_scores_predict_held_out_labels(spark, folder):
     labels = column(folder, "labels", "quality")
     rows = rows_of(jobs.quality_scores(spark, str(folder)).where("held_out"))

@@ -1,9 +1,14 @@
+import math
+import re
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from arealis.llm.jobs import URL_RULES
-from arealis.llm.url_filter import ALLOW, BLOCK, UrlModel, UrlRule, judge_urls
-from tests.llm.corpus import Writer, documents, rows_of
+from arealis.llm.kernels.arrays import GOLDEN, mix
+from arealis.llm.url_filter import ALLOW, BLOCK, HASH_BITS, UrlModel, UrlRule, judge_urls, starter_urls, url_host
+from tests.llm.corpus import Writer, documents, lower, rows_of
 
 # The addresses in these tests are made up.
 TOPICS = {
@@ -49,6 +54,42 @@ def test_parts_and_the_longest_rule(spark, model):
     assert [i for i, row in enumerate(rows) if row["verdict"] != ALLOW] == [0, 1, 6]
 
 
+def brute_force(url, model, rules):
+    parts = re.search("://([^/?#]*)([^?#]*)", url or "")
+    host, path = (lower(parts[1]), parts[2]) if parts else ("", "")
+    margin = model.bias
+    for side, part in enumerate((host, path)):
+        text = f".{re.sub('[-_/]', '.', lower(part))}.".encode()
+        grams = {text[i : i + n] for n in (3, 4, 5) for i in range(max(len(text) - n + 1, 1))}
+        numbers = np.array([int.from_bytes(gram.rjust(8, b"\0"), "little") for gram in grams], np.uint64)
+        columns = set((mix(numbers + GOLDEN) >> 64 - HASH_BITS).tolist())
+        margin += sum(float(model.weights[(side << HASH_BITS) + it]) for it in columns) / math.sqrt(len(columns))
+    fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+    rule = max(fitting, key=lambda rule: len(rule.host + rule.path), default=None)
+    verdict = rule.verdict if rule else BLOCK if margin > 0 else ALLOW
+    return host, path, rule and rule.host + rule.path, pytest.approx(1 / (1 + math.exp(-margin))), verdict
+
+
+def test_agrees_with_brute_force(spark, model):
+    write = Writer(33)
+    hosts = ["", "Poker.", "news.", "é.", "a-b_c."], ["example.org", "EXAMPLE.com", "org", "test"]
+    paths = ["", "/", "/es/", "/en/1", "/fr/", "/de/"], ["", "casino", "?q=/de/", "#top", "Library/7"]
+    urls = [None, "no scheme", *("x://" + "".join(map(write.choice, [*hosts, *paths])) for _ in range(300))]
+    names = ("host", "path", "rule", "block_chance", "verdict")
+    found = [tuple(row[name] for name in names) for row in judge(spark, model, urls, URL_RULES)]
+    assert found == [brute_force(url, model, URL_RULES) for url in urls]
+
+
+def test_precision_and_recall_on_held_out_hosts_of_the_starter_table(spark):
+    examples, fold, rows = starter_urls(spark), F.crc32(url_host(F.col("url"))) % 5, []
+    for number in range(5):
+        rows += rows_of(judge_urls(examples.where(fold == number), UrlModel.fit(examples.where(fold != number))))
+    blocked = [row["blocked"] for row in rows if row["verdict"] == BLOCK]
+    precision, recall = sum(blocked) / len(blocked), sum(blocked) / sum(row["blocked"] for row in rows)
+    # A small table cannot teach a word that only the held-out host has, so about half of those hosts get through.
+    assert precision > 0.7 and recall > 0.45
+
+
 def test_a_tie_between_rules_blocks(spark, model):
     rules = [UrlRule(ALLOW, "a.test", "/"), UrlRule(BLOCK, "test", "/ab")]
     assert judge(spark, model, ["http://a.test/abc"], rules)[0]["verdict"] == BLOCK
