@@ -16,7 +16,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arealis.llm.documents import KEY, Columns, annotate, join_by_key, keyed
+from arealis.llm.documents import KEY, Columns, annotate, join_by_key, keyed, other_columns
 from arealis.llm.kernels.arrays import Spans, group_sums, lists, mix, owners, run_bounds, window_fingerprints
 from arealis.llm.kernels.text import Texts
 from arealis.llm.repeats import Repeats, find_repeats
@@ -197,10 +197,13 @@ class JaccardJoin:
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 75) -> DataFrame:
     """Keeps one row of each component of the :class:`JaccardJoin`, unchanged: that with the smallest id.
 
-    Of rows that agree in id and text, one stays. Wordless documents are nobody's duplicates, so all of them stay.
+    Of rows that agree in id and text, that one stays whose other columns, written out in order, sort first. Wordless
+    documents are nobody's duplicates, so all of them stay.
     """
     kept = join_by_key(docs, JaccardJoin.of(docs, shingle_words, percent).leaders().distinct(), "inner")
-    return kept.select("found.*", F.struct("docs.*").alias("row")).dropDuplicates(KEY).select("row.*")
+    others = F.struct(*other_columns(docs, ["doc_id", "text"], "docs.")).cast("string")
+    rows = kept.select("found.*", F.struct("docs.*").alias("row"), others.alias("others"))
+    return rows.groupBy(KEY).agg(F.min_by("row", "others").alias("row")).select("row.*")
 
 
 def _prefixes(segments: DataFrame, percent: int) -> DataFrame:

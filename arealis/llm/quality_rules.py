@@ -74,9 +74,8 @@ def measure(texts: DataFrame) -> DataFrame:
     more than once.
     """
     text = F.coalesce("text", F.lit(""))
-    others = other_columns(texts, ["text", "words", "lines", "windows", *MEASURES])
     split = texts.select(
-        *others,
+        F.struct(*other_columns(texts, ["text", *MEASURES])).alias("others"),
         F.array_remove(F.split(text, f"[{SPACE}]+"), "").alias("words"),
         F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{SPACE}]")).alias("lines"),
         F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).alias("n_symbols"),
@@ -90,7 +89,8 @@ def measure(texts: DataFrame) -> DataFrame:
         "n_repeat_words": _words_in_repeats(F.col("windows")),
     }
     windows = split.withColumn("windows", _sorted_windows(F.col("words")))
-    return windows.select(*others, *(counts[name].cast("long").alias(name) for name in MEASURES))
+    counted = windows.select("others", *(counts[name].cast("long").alias(name) for name in MEASURES))
+    return counted.select("others.*", *MEASURES)
 
 
 def fit_beta_prior(mean: float | None, variance: float | None, mean_inverse_size: float | None) -> tuple[float, float]:

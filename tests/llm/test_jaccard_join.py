@@ -82,6 +82,11 @@ def test_a_group_of_near_copies_takes_few_comparisons_per_member(spark, compared
     assert Counter((row["doc_id"], row["text"]) for row in rows_of(kept)) == Counter([rows[0], *others[1:]])
 
 
+def test_of_rows_equal_in_id_and_text_the_first_by_its_other_columns_stays(spark):
+    docs = documents(spark, [(1, "same text")] * 3, source=["web", "books", "news"])
+    assert [row["source"] for row in rows_of(drop_near_duplicates(docs))] == ["books"]
+
+
 def test_empty_table(spark):
     assert rows_of(JaccardJoin.of(documents(spark, [])).components()) == []
 

@@ -68,6 +68,19 @@ def test_mixture_follows_the_weights_through_every_prefix(spark):
     assert [set(counts.values()) for counts in uses.values()] == [{1}, {4, 5}, {11, 12}]
 
 
+def test_positions_agree_with_brute_force(spark):
+    docs, weights = corpus(spark), {"books": 3, "web": 5, None: 2}
+    shuffled = rows_of(docs.orderBy(F.xxhash64("doc_id", F.lit(7))))
+    queues = [[row["doc_id"] for row in shuffled if row["source"] == name] for name in weights]
+    expected = [
+        (4 * slot + place, queues[index][(4 * block + place) % len(queues[index])])
+        for slot, index, block, *_ in brute_force(list(weights.values()), 60)
+        for place in range(4)
+    ]
+    mixed = mix_sources(docs, weights, block_docs=4, n_blocks=60, seed=7).where("position is not null")
+    assert sorted((row["position"], row["doc_id"]) for row in rows_of(mixed)) == expected
+
+
 def test_order_depends_on_the_seed_and_not_on_partitioning(spark, monkeypatch):
     def order(docs, seed):
         mixed = mix_sources(docs, temperature_weights(docs), seed=seed)

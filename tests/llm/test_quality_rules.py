@@ -1,4 +1,5 @@
-from collections import Counter
+from collections import Counter, defaultdict
+from statistics import mean, variance
 
 import numpy as np
 import pytest
@@ -27,6 +28,7 @@ def test_measures_agree_with_brute_force_and_use_no_python(spark):
     rows += [(200, write.prose(8000)), (201, "a a a"), (202, "a a a a"), *ODD_ROWS]
     measured = measure(documents(spark, rows))
     assert {row.pop("doc_id"): row for row in rows_of(measured)} == {i: brute_force(text) for i, text in rows}
+    assert set(measure(documents(spark, rows, clashing=True)).columns) > {"words", "lines", "windows", "others"}
     assert "Python" not in measured._jdf.queryExecution().executedPlan().toString()
 
 
@@ -60,5 +62,27 @@ def test_a_bad_host_goes_whole_and_a_small_one_gets_the_benefit_of_the_doubt(spa
     assert Counter(row["doc_id"] for row in judged if row["kept"]) == expected
 
 
+def test_verdicts_agree_with_brute_force(spark):
+    def fails(text):
+        n, chars, symbols, lines, dup_lines, repeats = brute_force(text).values()
+        untidy = 10 * symbols > n or (dup_lines > 2 and dup_lines > 0.3 * lines) or not 2 * n <= chars <= 15 * n
+        return n < 50 or 2 * repeats > n or untidy
+
+    write, rows, outcomes = Writer(32), [], defaultdict(list)
+    for host, risk in [(f"h{i}", write.betavariate(2, 3)) for i in range(40)]:
+        for _ in range(write.randint(1, 25)):
+            rows.append((len(rows), write.prose(3 if write.random() < risk else 16), host))
+            outcomes[host].append(fails(rows[-1][1]))
+    rates, chance = [mean(own) for own in outcomes.values()], mean(1 / len(own) for own in outcomes.values())
+    strength = (1 - chance) / (variance(rates) / mean(rates) / (1 - mean(rates)) - chance) - 1
+    shrunk = {host: (sum(own) + strength * mean(rates)) / (len(own) + strength) for host, own in outcomes.items()}
+    assert any(mean(own) > 0.5 >= shrunk[host] for host, own in outcomes.items()) and max(shrunk.values()) > 0.5
+
+    judged = rows_of(judge_documents(documents(spark, rows, source=[row[2] for row in rows])))
+    assert {row["doc_id"]: (row["host_failure_rate"], row["kept"]) for row in judged} == {
+        doc_id: (pytest.approx(shrunk[host]), not fails(text) and shrunk[host] <= 0.5) for doc_id, text, host in rows
+    }
+
+
 def test_empty_table(spark):
     assert rows_of(judge_documents(documents(spark, [], source=[]))) == []
