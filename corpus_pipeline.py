@@ -1,7 +1,8 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate and mix.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of input tables. All but the last
-return the columns of ``documents`` and drop any others. An empty table passes through every stage.
+return the columns of ``documents`` and drop any others. Every stage takes whole texts of any length, and nulls in any
+column. An empty table passes through all of them.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from arealis.llm.decontamination import find_benchmark_text
 from arealis.llm.jaccard_join import drop_near_duplicates
 from arealis.llm.mixing import mix_sources, temperature_weights
-from arealis.llm.quality_rules import drop_rejected
+from arealis.llm.quality_rules import SPACE, Rules, drop_rejected
 from arealis.llm.sentence_dedup import remove_repeated_sentences
 from arealis.llm.staging import stage
 from arealis.llm.tables import read_table
@@ -31,13 +32,14 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cuts the passages that occurred earlier, and drops the documents that had nothing else.
+    """Cuts the passages that occurred earlier, and drops the documents that are then too short for the quality rules.
 
     A document that loses nothing is unchanged, except that a null text becomes empty.
     """
     cleaned, changed = remove_repeated_sentences(docs.select(COLUMNS)), F.col("n_removed_sentences") > 0
     cleaned = cleaned.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")))
-    return cleaned.where(~changed | (F.col("text") != "")).select(COLUMNS)
+    long_enough = F.regexp_count("text", F.lit(f"[^{SPACE}]+")) >= Rules().min_words
+    return cleaned.where(~changed | long_enough).select(COLUMNS)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +51,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draws about as many documents as it gets, weighting sources, null too, by the square root of their size.
 
-    Each use of a document is a row. Read them by ``position`` for the training order.
+    Each use of a document is a row. Read them by ``position`` for the training order. A null text is drawn like any
+    other, and a repeated row is a document of its own.
     """
     return mix_sources(docs.select(COLUMNS), temperature_weights(docs)).where("position is not null")
 
@@ -66,6 +69,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
+    temperature_weights(docs)  # refuses more sources than the last stage can mix, before any work is spent on them
     for _, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir))
     return docs
