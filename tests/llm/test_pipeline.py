@@ -1,9 +1,10 @@
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from arealis.llm.staging import stage
-from tests.llm.corpus import ODD_ROWS, Writer, documents, rows_of
+from tests.llm.corpus import ODD_ROWS, Writer, documents, rows_of, words
 
 write = Writer(14)
 PASSAGE, QUESTION = write.prose(10), " ".join(write.words(15))
@@ -44,6 +45,31 @@ def test_later_stages_take_odd_rows_that_the_first_would_drop(spark, folder):
         assert kept == set(dict(ODD_ROWS)) - ({9005} if name == "near_duplicates" else set())
 
 
+def test_a_document_that_is_cut_below_the_length_rule_goes(spark, folder):
+    rows = [(1, PASSAGE), *((n, f"{' '.join(write.words(n))}\n{PASSAGE}") for n in (49, 50)), (2, "short but uncut")]
+    kept = corpus_pipeline.remove_repeated_passages(spark, table(spark, rows), folder)
+    assert sorted(row["doc_id"] for row in rows_of(kept)) == [1, 2, 50]
+
+
+def test_mixing_takes_null_texts_repeated_rows_and_clashing_columns(spark, folder):
+    rows = [*ODD_ROWS, ODD_ROWS[0], (None, "no id")]
+    docs = table(spark, rows, clashing=True).withColumn("source", F.lit(None).cast("string"))
+    mixed = rows_of(corpus_pipeline.mix_to_target_weights(spark, docs, folder))
+    assert sorted(((row["doc_id"], row["text"]) for row in mixed), key=str) == sorted(rows, key=str)
+
+
+def test_a_whole_run_with_a_very_long_text(spark, data_root, folder):
+    stored, long = data_root / "sf0.001" / "documents.parquet", write.prose(40_000)
+    longest = table(spark, [(-1, long), (-2, f"{write.prose(40_000)} {QUESTION}")])
+    docs = spark.read.parquet(str(stored)).unionByName(longest).withColumn("source", F.lit("web"))
+    docs.write.parquet(f"{folder}/documents.parquet")
+    mixed = rows_of(corpus_pipeline.run(spark, folder))
+    texts = {row["doc_id"]: row["text"] for row in mixed}
+    assert sorted(row["position"] for row in mixed) == list(range(len(mixed)))
+    assert texts[-1] == long and -2 not in texts and min(len(words(text)) for text in texts.values()) >= 50
+    assert len(set(texts.values())) == len(texts) > pq.read_metadata(stored).num_rows / 3
+
+
 def test_empty_table(spark, folder):
     table(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert rows_of(corpus_pipeline.run(spark, folder)) == []
