@@ -10,8 +10,8 @@ _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "ba de fi go ku la me ni po ru sa te vi wo zu ré ña öl".split()
 
 # Names that the operators use for their own columns and aliases.
-CLASHING = "doc variant docs found row key name salt count rank score host path removed spans n_words position".split()
-CLASHING += "words lines windows others".split()
+CLASHING = "doc variant docs found row key name salt count rank score host path removed spans".split()
+CLASHING += "n_words position words lines windows others".split()
 
 ODD_ROWS = [(9001, None), (9002, ""), (9003, " \t\n\v\f\r "), (9004, "one"), (9005, "ONE"), (9006, "É é 😀\u00a0x\x00y")]
 
