@@ -13,27 +13,33 @@ from pyspark.sql import functions as F
 
 from arealis.operators.ranking import number_rows
 from arealis.operators.vectors import Vectors, as_matrix
-from arealis.runtime import concurrently, materialise
+from arealis.runtime import concurrently
 
 MAX_ITERATIONS = 1000
 MAX_COST_RATIO = 1.5
-MAX_BLOCK_VECTORS = 50_000
+# In each step, every task sends the driver one sum per cluster. A task streams its vectors, so it may have any number.
+MAX_STEP_TASKS = 4_000
 
 # Centres that move less than this have the same members as before; the rest is rounding.
 _STILL = 1e-12
 
 
-def fit_centres(vectors: Vectors, k: int, seed: int) -> np.ndarray:
+def fit_centres(vectors: Vectors, k: int, seed: int, guarded: bool = True) -> np.ndarray:
     """Exactly ``k`` centres, fewer only with fewer distinct vectors, in the order of their lowest member's key.
 
-    They come from a seeded start, unless that was so unlucky as to cost ``MAX_COST_RATIO`` times the fixed start's.
+    They come from a seeded start. A ``guarded`` fit tries the fixed start beside it, and takes that instead if the
+    seeded one was so unlucky as to cost ``MAX_COST_RATIO`` times as much.
     """
-    seeded, (fixed, fixed_cost) = concurrently(
-        vectors.rows.sparkSession,
-        lambda: _fill(vectors, seeded_centres(vectors, k, seed, MAX_ITERATIONS, "k-means||"), k),
-        lambda: refine_centres(vectors, fixed_start(vectors, k)),
+
+    def from_seed() -> tuple[np.ndarray, float]:
+        return _fill(vectors, seeded_centres(vectors, k, seed, MAX_ITERATIONS, "k-means||"), k)
+
+    if not guarded:
+        return from_seed()[0]
+    (seeded, cost), (fixed, fixed_cost) = concurrently(
+        vectors.rows.sparkSession, from_seed, lambda: refine_centres(vectors, fixed_start(vectors, k))
     )
-    return seeded[0] if seeded[1] <= MAX_COST_RATIO * fixed_cost else _fill(vectors, fixed, k)[0]
+    return seeded if cost <= MAX_COST_RATIO * fixed_cost else _fill(vectors, fixed, k)[0]
 
 
 def fixed_start(vectors: Vectors, k: int) -> np.ndarray:
@@ -45,40 +51,39 @@ def fixed_start(vectors: Vectors, k: int) -> np.ndarray:
 
 
 def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start: str) -> np.ndarray:
-    """At most ``k`` centres from a random start. If the vectors fit one block, MLlib only draws that start."""
+    """At most ``k`` centres from a random start."""
     if min(k, vectors.count) < 2 or not vectors.width:
         first = [row.vector for row in vectors.rows.orderBy(vectors.key).take(1)]
         return refine_centres(vectors, np.array(first).reshape(len(first), vectors.width))[0]
     features = vectors.in_fixed_order().select(array_to_vector("vector").alias("features"))
     # The block solver, which MLlib picks for wide vectors, fails if there are fewer than k distinct ones.
     solver = KMeans(k=k, seed=seed, maxIter=iterations, tol=_STILL, initMode=start, solver="row")
-    if vectors.count > MAX_BLOCK_VECTORS:
-        return np.array(solver.fit(features).clusterCenters())
-    return refine_centres(vectors, np.array(solver.setMaxIter(0).fit(features).clusterCenters()), iterations)[0]
+    return np.array(solver.fit(features).clusterCenters())
 
 
 def refine_centres(vectors: Vectors, centres: np.ndarray, iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, float]:
     """Lloyd's steps from given centres until nothing changes, and the summed squared distance at the end.
 
-    A centre without members stays where it is. Each task sums its own vectors by cluster. The sums are added as
-    decimals, so that the order in which tasks finish does not show. A task that holds all vectors takes all the steps.
+    A centre without members stays where it is. The vectors are cached for all the steps, and each task sums its own
+    by cluster. The sums are added in the order of the tasks, so it does not show which of them finishes first.
     """
-    rows, width, alone = vectors.in_fixed_order().select("vector"), vectors.width, vectors.count <= MAX_BLOCK_VECTORS
-    rows, cost = rows.coalesce(1) if alone else materialise(rows), 0.0
+    rows, width, cost = vectors.in_fixed_order().select("vector").coalesce(MAX_STEP_TASKS).persist(), vectors.width, 0.0
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in [pa.concat_batches(list(batches))] if alone else batches:
-            matrix = as_matrix(batch["vector"], width)
-            totals = cluster_totals(matrix, lloyd(matrix, centres, iterations - 1) if alone else centres)
-            yield pa.record_batch({"entry": np.arange(totals.size), "total": totals.ravel()})
-
-    for _ in range(iterations if centres.size else 0):
-        sums = rows.mapInArrow(add_up, "entry bigint, total double").groupBy("entry")
-        sums = sums.agg(F.expr("double(sum(cast(total as decimal(38, 18)))) as total")).toArrow().sort_by("entry")
-        totals, before = sums["total"].to_numpy().reshape(len(centres), -1), centres
-        centres, cost = _means(totals, before), totals[:, -1].sum()
-        if alone or np.abs(centres - before).max() <= _STILL:
-            break
+        totals = np.zeros((len(centres), width + 2))
+        for batch in batches:
+            totals += cluster_totals(as_matrix(batch["vector"], width), centres)
+        yield pa.record_batch({"total": totals.ravel()})
+
+    try:
+        for _ in range(iterations if centres.size else 0):
+            sums = rows.mapInArrow(add_up, "total double").toArrow()["total"].to_numpy()
+            totals, before = sums.reshape(-1, len(centres), width + 2).sum(axis=0), centres
+            centres, cost = _means(totals, before), totals[:, -1].sum()
+            if np.abs(centres - before).max() <= _STILL:
+                break
+    finally:
+        rows.unpersist()
     return centres, cost
 
 

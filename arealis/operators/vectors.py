@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from arealis.runtime import materialise_counting
 
-_MIN_PARTITION_ROWS, _MAX_PARTITION_ROWS, _SMALL_PARTITIONS = 2_000, 200_000, 32
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS, SMALL_PARTITIONS = 2_000, 200_000, 32
 
 
 class Vectors:
@@ -25,8 +25,8 @@ class Vectors:
 
     def in_fixed_order(self) -> DataFrame:
         """Partitioned and sorted in a way that depends on the rows alone, so that a seed fixes every random choice."""
-        few = min(math.ceil(self.count / _MIN_PARTITION_ROWS), _SMALL_PARTITIONS)
-        partitions = max(few, math.ceil(self.count / _MAX_PARTITION_ROWS), 1)
+        few = min(math.ceil(self.count / MIN_PARTITION_ROWS), SMALL_PARTITIONS)
+        partitions = max(few, math.ceil(self.count / MAX_PARTITION_ROWS), 1)
         return self.rows.select(self.key, "vector").repartition(partitions, self.key).sortWithinPartitions(self.key)
 
 

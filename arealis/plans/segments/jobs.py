@@ -99,7 +99,8 @@ def segment_count_sweep(
 ) -> DataFrame:
     """Segmentations of several sizes with each area's squared distance to its centre, for choosing among them."""
     _, vectors = features.standardise(facts_from(Tables(spark, input_dir, saved_dir)))
-    fits = concurrently(spark, *(partial(fit_centres, vectors, k, model.SEED) for k in sizes))
+    # Only the usual size is guarded, so that it equals the segmentation that it is to be compared with.
+    fits = concurrently(spark, *(partial(fit_centres, vectors, k, model.SEED, k == model.N_SEGMENTS) for k in sizes))
     sweeps = [assign_clusters(vectors.rows, centres).withColumn("k", F.lit(k)) for k, centres in zip(sizes, fits)]
     return reduce(DataFrame.unionByName, sweeps).select("k", "geo_id", "cluster", "squared_distance")
 

@@ -21,7 +21,8 @@ def clusters(data, k):
     return [row.cluster for row in assigned.orderBy("id").collect()]
 
 
-def test_planted_groups_are_recovered_and_numbered_by_their_lowest_key(spark):
+def test_planted_groups_are_recovered_and_numbered_by_their_lowest_key(spark, monkeypatch):
+    monkeypatch.setattr("arealis.operators.vectors.MIN_PARTITION_ROWS", 50)
     random = np.random.default_rng(12)
     planted = np.arange(360) % 12
     matrix = 100 * np.eye(12)[planted] + random.normal(size=(360, 12))
@@ -55,6 +56,11 @@ def test_an_unlucky_start_gives_way_to_the_fixed_one(spark, monkeypatch):
     assert clusters(vectors(spark, [[0], [1], [100], [101], [200], [201]]), 3) == [1, 1, 2, 2, 3, 3]
 
 
+def test_an_unguarded_fit_is_made_only_once(spark, monkeypatch):
+    monkeypatch.delattr(kmeans, "fixed_start")
+    assert kmeans.fit_centres(vectors(spark, [[0], [1], [10], [11]]), 2, 42, guarded=False).tolist() == [[0.5], [10.5]]
+
+
 def test_neighbours_are_found_among_a_small_share_of_all_pairs(spark, monkeypatch):
     compared, search = [], neighbours._search
 

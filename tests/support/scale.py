@@ -4,7 +4,6 @@ TINY_BOUNDS = {
     "arealis.operators.best_matches.BOX_CANDIDATES": 4,
     "arealis.operators.components.MAX_BLOCK_LINKS": 400,
     "arealis.operators.joins.MAX_BLOCK_ROWS": 60,
-    "arealis.operators.kmeans.MAX_BLOCK_VECTORS": 10,
     "arealis.operators.neighbours.MAX_SHARD_VECTORS": 80,
     "arealis.operators.spatial.box_join.MAX_BROADCAST_LOAD": 500,
     "arealis.operators.spatial.dissolve.MAX_TILE_EDGES": 500,
@@ -12,6 +11,7 @@ TINY_BOUNDS = {
     "arealis.operators.spatial.layers.TILE_EDGES": 80,
     "arealis.operators.spatial.lines.MAX_BLOCK_SEGMENTS": 40,
     "arealis.operators.spatial.voronoi.MAX_BLOCK_SITES": 400,
+    "arealis.operators.vectors.MIN_PARTITION_ROWS": 10,
     "arealis.plans.traffic.reports.MAX_BROADCAST_VIEW_BYTES": 0,
     "arealis.sources.census_delivery.MAX_LINES_PER_PART": 600,
     "arealis.sources.shapefile.BYTES_PER_RANGE": 50_000,
