@@ -15,7 +15,7 @@ the back-off weight ``s / (c + s)`` of the context before it and with that of th
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +39,8 @@ STEPS_PER_DECADE = 256
 
 # A bigram with more occurrences than this has its trigrams spread over several shards.
 MAX_BIGRAM_TOKENS = 250_000
+# Every task gets the list of those bigrams. In a corpus that could have more than this many, the limit above rises.
+MAX_HOT_BIGRAMS = 500_000
 
 _SAMPLES_OF_HOT_BIGRAM = 8
 _SEARCH_BATCH = 1 << 15
@@ -48,7 +50,7 @@ _SEARCH_BATCH = 1 << 15
 class TrigramModel:
     """Where a model's shards are, and what a task needs to build or search one.
 
-    The trigrams of a hot bigram are spread over several shards. There are at most a few such bigrams per shard.
+    The trigrams of a hot bigram are spread over several shards. The number of such bigrams is bounded.
     """
 
     vocabulary: Vocabulary
@@ -56,6 +58,7 @@ class TrigramModel:
     hot_bigrams: np.ndarray
     hot_counts: np.ndarray
     hot_spreads: np.ndarray
+    _last_opened: dict[int, Trie] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def load(cls, folder: str) -> TrigramModel:
@@ -85,7 +88,10 @@ class TrigramModel:
         return Trie.encode(paths, values)
 
     def search(self, shard: int, paths: np.ndarray) -> np.ndarray:
-        trie, order = Trie(read_sections(self.shard_file(shard))), path_order(paths)
+        if shard not in self._last_opened:  # a task gets its questions shard by shard
+            self._last_opened.clear()
+            self._last_opened[shard] = Trie(read_sections(self.shard_file(shard)))
+        trie, order = self._last_opened[shard], path_order(paths)
         steps = np.empty(len(paths), np.int16)
         for part in np.split(order, range(_SEARCH_BATCH, len(order), _SEARCH_BATCH)):
             wanted = paths.take(part, axis=0)
@@ -242,7 +248,8 @@ def _find_hot_bigrams(tokens: DataFrame, vocabulary: Vocabulary) -> tuple[np.nda
 
     A thin sample nominates them. It decides only where trigrams are stored, never a probability.
     """
-    thinning = max(MAX_BIGRAM_TOKENS // (2 * _SAMPLES_OF_HOT_BIGRAM), 1)
+    max_tokens = max(MAX_BIGRAM_TOKENS, vocabulary.n_tokens // MAX_HOT_BIGRAMS)
+    thinning = max(max_tokens // (2 * _SAMPLES_OF_HOT_BIGRAM), 1)
 
     def sample(batches: Batches) -> Batches:
         random = np.random.default_rng(TaskContext.get().partitionId())
@@ -252,8 +259,7 @@ def _find_hot_bigrams(tokens: DataFrame, vocabulary: Vocabulary) -> tuple[np.nda
                 yield pa.record_batch({"bigram": _bigram_keys(drawn)})
 
     often = tokens.mapInArrow(sample, "bigram long").groupBy("bigram").count()
-    limit = 2 * vocabulary.n_tokens // (thinning * _SAMPLES_OF_HOT_BIGRAM) + 100
-    often = collect_bounded(often.where(F.col("count") >= _SAMPLES_OF_HOT_BIGRAM), limit, "hot bigrams")
+    often = collect_bounded(often.where(F.col("count") >= _SAMPLES_OF_HOT_BIGRAM), 4 * MAX_HOT_BIGRAMS, "hot bigrams")
     bigrams = np.sort(often["bigram"].to_numpy())
 
     def count(batches: Batches) -> Batches:
@@ -266,4 +272,4 @@ def _find_hot_bigrams(tokens: DataFrame, vocabulary: Vocabulary) -> tuple[np.nda
     if len(bigrams):
         totals = tokens.mapInArrow(count, "bigram long, n long").groupBy("bigram").agg(F.sum("n").alias("n"))
         counts = collect_bounded(totals, len(bigrams), "hot bigrams").sort_by("bigram")["n"].to_numpy()
-    return bigrams, counts, counts // MAX_BIGRAM_TOKENS + 1
+    return bigrams, counts, counts // max_tokens + 1

@@ -65,6 +65,13 @@ def test_a_saved_model_scores_as_brute_force_does(spark, tmp_path, monkeypatch):
     assert sum(row["score"] for row in unseen) > 0.7 * sum(row["base_score"] for row in unseen)
 
 
+def test_the_list_of_hot_bigrams_is_bounded_whatever_the_size_of_the_corpus(spark, monkeypatch):
+    monkeypatch.setattr("arealis.llm.language_model.MAX_BIGRAM_TOKENS", 16)
+    monkeypatch.setattr("arealis.llm.language_model.MAX_HOT_BIGRAMS", 10)
+    rows = [(i, f"w{i % 100} of the") for i in range(3000)]
+    assert 2 <= len(train(documents(spark, rows), waves=1).hot_bigrams) <= 10
+
+
 def test_empty_tables(spark):
     model = train(documents(spark, []), waves=1)
     assert rows_of(score(documents(spark, []), model, waves=1)) == []
