@@ -19,7 +19,7 @@ from arealis.llm.exchange import Batches
 from arealis.llm.kernels.arrays import bounds_of, run_bounds
 from arealis.llm.kernels.quantiser import ROUNDING, Points, Quantiser, as_rows, multi_sequence, rerank
 from arealis.llm.staging import stage
-from arealis.operators.joins import split_hot_keys
+from arealis.operators.joins import MAX_BLOCK_ROWS, split_hot_keys
 
 logger = logging.getLogger(__name__)
 
@@ -120,7 +120,9 @@ class MultiIndex:
         visitors = routes.withColumn("shard", F.explode("shards")).drop("shards")
         entries = self.entries.withColumn("shard", shard_of("cell"))
         sides = (side.withColumn("lot", F.xxhash64("id", "vector")) for side in (visitors, entries))
-        visitors, entries, keys = split_hot_keys(*sides, ["shard"], "lot", pair_cost=(quantiser.width / 2048) ** 2)
+        # Pairs are so cheap in a matrix product that only memory limits a block: to twice the rows of a usual shard.
+        pair_cost = (MAX_BLOCK_ROWS * quantiser.width / (2 * SHARD_NUMBERS)) ** 2
+        visitors, entries, keys = split_hot_keys(*sides, ["shard"], "lot", pair_cost)
         met = visitors.groupBy(keys).cogroup(entries.groupBy(keys))
         found = met.applyInArrow(lambda own, held: _search_shard(own, held, quantiser, k), from_arrow_schema(_FOUND))
         return _first(found, ["query_id", "variant"], k).select("query_id", "rank", "vec_id", "score")

@@ -54,7 +54,6 @@ def test_the_heap_visits_every_cell_once_by_summed_distance():
 def test_visiting_all_cells_equals_brute_force_with_a_hot_vector_in_many_blocks(spark, monkeypatch):
     monkeypatch.setattr("arealis.llm.multi_index.SHARD_NUMBERS", 400)
     monkeypatch.setattr("arealis.llm.multi_index.BATCH_NUMBERS", 200)
-    monkeypatch.setattr("arealis.operators.joins.MAX_BLOCK_ROWS", 0.3)
     random = np.random.default_rng(1)
     vectors = (random.normal(size=(900, 7)) * random.uniform(0.1, 3, (900, 1))).astype(np.float32)
     vectors[random.choice(900, 300, replace=False)] = 2 * vectors[0]

@@ -1,10 +1,12 @@
 import math
+import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
-from arealis.llm.quality_classifier import QualityModel, log_count_ratios
-from tests.llm.corpus import ODD_ROWS, Writer, documents, rows_of
+from arealis.llm.quality_classifier import HASH_BITS, MARGIN_LOG_ODDS, QualityModel, log_count_ratios
+from tests.llm.corpus import ODD_ROWS, Writer, documents, lower, rows_of
 
 
 def labels(spark, rows):
@@ -18,6 +20,42 @@ def corpus():
     return [(i, write.prose(12) if i % 4 else write.choice(spoil)(write.words(70))) for i in range(400)]
 
 
+def ngrams(text):
+    def kind(char):
+        return char.isascii() and ("A" if char.isupper() else "0" if char.isdigit() else not char.isalpha())
+
+    tokens = re.findall(r"[0-9A-Za-z\x80-\U0010ffff]+|[^0-9A-Za-z\x80-\U0010ffff\x20\x09-\x0D]+", text or "")
+    own = [None, None, *map(lower, tokens)]
+    shapes = [None, None] + [(kind(it[0]), kind(it[-1]), c == b, c == a) for it, a, b, c in zip(tokens, *shifted(own))]
+    return {*own[2:], *zip(own[1:], own[2:]), *zip(*shifted(shapes))}
+
+
+def shifted(items):
+    return items, items[1:], items[2:]
+
+
+def brute_force(examples):
+    """The margin of a text under the same model, with unhashed n-grams in dictionaries and many more epochs."""
+    sets = [(ngrams(text), 2 * label - 1) for text, label in examples]
+    good, bad = (Counter(gram for grams, sign in sets if sign == side for gram in grams) for side in (1, -1))
+    balance = (bad.total() + 2**HASH_BITS) / (good.total() + 2**HASH_BITS)
+    squares = {gram: math.log((good[gram] + 1) / (bad[gram] + 1) * balance) ** 2 for gram in good + bad}
+    weights, bias, duals = defaultdict(float), 0.0, [0.0] * len(sets)
+    for i, (grams, sign) in list(enumerate(sets)) * 100:
+        slack = 1 - sign * (sum(weights[gram] for gram in grams) + bias)
+        step = min(max(duals[i] + slack / (sum(squares[gram] for gram in grams) + 1), 0), 1) - duals[i]
+        weights |= {gram: weights[gram] + step * sign * squares[gram] for gram in grams}
+        bias, duals[i] = bias + step * sign, duals[i] + step
+    return lambda text: sum(weights[gram] for gram in ngrams(text)) + bias
+
+
+def test_scores_agree_with_brute_force(spark):
+    rows, known = [*corpus()[:100], *ODD_ROWS], [(i, int(i % 4 > 0)) for i in range(60)]
+    margin, docs = brute_force([(rows[i][1], label) for i, label in known]), documents(spark, rows)
+    for row in rows_of(QualityModel.fit(docs, labels(spark, known)).score(docs)):
+        assert row["score"] == pytest.approx(1 / (1 + math.exp(-MARGIN_LOG_ODDS * margin(row["text"]))), abs=0.02)
+
+
 def test_log_count_ratios_by_hand():
     ratios = log_count_ratios(np.array([0, 0, 1, 1]), np.array([True, True, True, False]), 2)
     assert ratios == pytest.approx([math.log(3 / 5 / (1 / 3)), math.log(2 / 5 / (2 / 3))])
