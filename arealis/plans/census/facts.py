@@ -104,15 +104,25 @@ def hierarchy_from(tables: Tables) -> DataFrame:
     return clean_directory(tables["postcode_directory"].select("oa11cd", "lsoa11cd"))
 
 
-def read_delivery(tables: Tables, edition: Edition, folder: str | None = None) -> Delivery:
-    """The edition's wanted CSV files in ``folder``. Without one, just those are first restored from the tables."""
+def read_delivery(
+    tables: Tables,
+    edition: Edition,
+    folder: str | None = None,
+    entries: DataFrame | None = None,
+    numbered: bool = False,
+) -> Delivery:
+    """The edition's CSV files in ``folder`` that are wanted by the dictionary, or by other ``entries``.
+
+    Without a folder, just those files are first restored from the tables.
+    """
+    entries = tables["variable_names"] if entries is None else entries
 
     def wanted(files: DataFrame) -> DataFrame:
-        chosen = catalogue(files, tables["variable_names"]).where(f"wanted and {is_one_of('source', edition.sources)}")
+        chosen = catalogue(files, entries).where(f"wanted and {is_one_of('source', edition.sources)}")
         return chosen.select(files.columns)
 
     folder = folder or Delivery(wanted(tables["census_files"]), tables["census_lines"]).lay_out()
-    return Delivery.from_folder(tables.spark, folder, wanted)
+    return Delivery.from_folder(tables.spark, folder, wanted, numbered)
 
 
 def residents_of(facts: Measures) -> DataFrame:

@@ -109,6 +109,7 @@ def census_repair_2021(
     input_dir: str,
     output_dir: str | None = None,
     *,
+    delivery_dir: str | None = None,
     dictionary_csv: str | None = None,
     saved_dir: str | None = None,
 ) -> DataFrame:
@@ -120,7 +121,11 @@ def census_repair_2021(
     """
     tables, store = Tables(spark, input_dir, saved_dir), DatasetStore(spark, output_dir)
     entries = tables.from_csv("variable_names", dictionary_csv)
-    repair = Repair.of(Delivery.from_tables(tables), entries, hierarchy_from(tables), CENSUS_2021)
+    if delivery_dir:
+        delivery = read_delivery(tables, CENSUS_2021, delivery_dir, entries, numbered=True)
+    else:
+        delivery = Delivery.from_tables(tables)
+    repair = Repair.of(delivery, entries, hierarchy_from(tables), CENSUS_2021)
     store.save(QUARANTINE, repair.quarantine)
     if passes_validation(facts := repair.facts(), REPAIRED_FACTS):
         store.save(REPAIRED_FACTS, facts.wide())
@@ -157,6 +162,7 @@ def variable_screening(
     spark: SparkSession,
     input_dir: str,
     *,
+    delivery_dir: str | None = None,
     dictionary_csv: str | None = None,
     rural_urban: str | None = "Total",
     exempt: Sequence[str] = screening.UNDIVIDED,
@@ -168,7 +174,11 @@ def variable_screening(
     """
     tables = Tables(spark, input_dir)
     entries = tables.from_csv("variable_names", dictionary_csv)
-    delivery, everything = Delivery.from_tables(tables), entries.withColumn("included", F.lit(True))
+    everything = entries.withColumn("included", F.lit(True))
+    if delivery_dir:
+        delivery = read_delivery(tables, CENSUS_2011, delivery_dir, everything)
+    else:
+        delivery = Delivery.from_tables(tables)
     facts = build_facts(delivery, everything, hierarchy_from(tables), CENSUS_2011, rural_urban=rural_urban)
     included = collect_bounded(included_variables(entries).select("name").dropna(), MAX_COLUMNS, "census variables")
     return screening.screen_variables(facts, included["name"].to_pylist(), exempt)

@@ -22,7 +22,7 @@ from arealis.sources.census_delivery import Delivery
 class Repair:
     """``totals`` has a ``value``, ``n_filled`` and ``n_replaced`` for each small area and each of the ``names``.
 
-    ``quarantine`` has the cells that were set aside, with their ``raw_text`` and a ``reason``: ``missing``,
+    ``quarantine`` has the cells that were set aside, with their file, ``raw_text`` and a ``reason``: ``missing``,
     ``unreadable``, or ``replaced`` by the line ``replaced_by``.
     """
 
@@ -39,11 +39,11 @@ class Repair:
         """
         columns = ColumnMap.of(variable_columns(delivery.files, included_variables(entries)))
         columns = columns.only("source", edition.by_output_area)
-        parsed = columns.read(delivery.lines).where("geo_id is not null")
+        parsed = columns.read(delivery.lines).where("geo_id is not null").withColumnRenamed("geo_id", "oa11cd")
         spark = parsed.sparkSession
         cells, links = concurrently(
             spark,
-            lambda: materialise(parsed.selectExpr("line_id", "name", "geo_id as oa11cd", "slot", "raw_text", "value")),
+            lambda: materialise(parsed.select("line_id", "file_id", "name", "oa11cd", "slot", "raw_text", "value")),
             lambda: materialise(parent_links(hierarchy, "oa11cd", "lsoa11cd").withColumnRenamed("lsoa11cd", "geo_id")),
         )
         latest = materialise(_latest_numbers(cells))
@@ -75,4 +75,4 @@ def _set_aside(cells: DataFrame, latest: DataFrame) -> DataFrame:
     replaced = cells.join(corrected, ["oa11cd", "slot"]).where("value is not null and line_id != replaced_by")
     both = replaced.unionByName(cells.where("value is null"), allowMissingColumns=True)
     reason = "case when raw_text is null then 'missing' when value is null then 'unreadable' else 'replaced' end"
-    return both.selectExpr("line_id", "name", f"{reason} as reason", "oa11cd", "raw_text", "replaced_by")
+    return both.selectExpr("line_id", "name", f"{reason} as reason", "oa11cd", "raw_text", "replaced_by", "file_id")

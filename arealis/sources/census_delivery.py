@@ -19,7 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from arealis.runtime import no_rows, scratch_path
+from arealis.operators.ranking import number_rows
+from arealis.runtime import materialise, no_rows, scratch_path
 from arealis.sources.files import FileSystem, arrow_location
 from arealis.sources.tables import Tables
 
@@ -47,12 +48,18 @@ class Delivery:
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, folder: str, choose: Callable[[DataFrame], DataFrame] = lambda files: files
+        cls,
+        spark: SparkSession,
+        folder: str,
+        choose: Callable[[DataFrame], DataFrame] = lambda files: files,
+        numbered: bool = False,
     ) -> Delivery:
         """The files under a folder, at any depth. A large file may be a folder of ``part-N`` files, each with a header.
 
         ``choose`` filters rows by their ``file_path``; the other files are never opened. A chosen file with a name that
         Spark cannot read as text is an error. A later filter on ``file_id`` prunes the scan too.
+
+        ``numbered`` lines get a ``line_id`` from 1, by path and then by place in the file, at the price of one sort.
         """
         parts = choose(spark.createDataFrame(_list_parts(spark, folder))).toArrow()
         if unreadable := parts.filter(~pc.field("readable"))["file_path"].to_pylist():
@@ -62,7 +69,11 @@ class Delivery:
         if not parts.num_rows:
             return cls(files, no_rows(spark, "file_id string, csv_line string"))
         lines = spark.read.csv(_as_patterns(parts), "csv_line string", sep=_NO_SEPARATOR, quote="", header=True)
-        return cls(files, lines.select(_file_id(), "csv_line"))
+        if not numbered:
+            return cls(files, lines.select(_file_id(), "csv_line"))
+        order = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+        placed = materialise(lines.select(_file_id(), "csv_line", order.alias("line_order")))
+        return cls(files, materialise(number_rows(placed, ["line_order"], "line_id").drop("line_order")))
 
     def lay_out(self) -> str:
         """Writes the files under their paths in a new scratch folder, which it returns. Other lines are left out.

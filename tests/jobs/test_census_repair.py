@@ -19,15 +19,18 @@ ENGLISH = [
 PARENTS = [("A1", "A"), ("A2", "A"), ("A3", "A"), ("B1", "B"), ("B2", "B"), ("AC", "A"), ("AC", "C"), ("S01", "S")]
 
 
-def delivery(spark, jts, folder, *more_lines):
-    files = {
+def files(*more_lines):
+    return {
         "2021/england_wales/KS101-oa.csv": [*ENGLISH, *more_lines],
         "2011/scotland/KS/KS101.csv": [",People", "S01,30"],
         "2011/england_wales/KS101.csv": ["geography code,People,Boats", "A1,1,1"],
     }
+
+
+def delivery(spark, jts, folder, *more_lines):
     directory = [(f"P{i}", None, None, *pair) for i, pair in enumerate([*PARENTS, *PARENTS, ("C2", "C")])]
-    tables = write_tables(folder, variable_names=ENTRIES, postcode_directory=directory, **census_tables(files))
-    return Dataset(spark, jts, tables)
+    census = census_tables(files(*more_lines))
+    return Dataset(spark, jts, write_tables(folder, variable_names=ENTRIES, postcode_directory=directory, **census))
 
 
 @pytest.fixture(scope="module")
@@ -51,7 +54,7 @@ def test_corrections_and_both_fallbacks(repaired):
 
 def test_the_cells_set_aside_are_saved_with_their_reason(repaired):
     assert_rows(
-        repaired[1].load("census_quarantine_2021"),
+        repaired[1].load("census_quarantine_2021").drop("file_id"),
         [
             *[(1, RESIDENTS, "replaced", "A1", "100", 2), (1, "boats", "replaced", "A1", "99", 2)],
             *[(3, RESIDENTS, "missing", "A1", None, None), (3, "boats", "unreadable", "A1", "x", None)],
@@ -60,6 +63,16 @@ def test_the_cells_set_aside_are_saved_with_their_reason(repaired):
     )
 
 
+def test_in_csv_files_the_later_line_corrects_the_earlier_across_splits(spark, jts, repaired, tmp_path):
+    session, folder = spark.newSession(), tmp_path / "published"
+    session.conf.set("spark.sql.files.maxPartitionBytes", "32")
+    for path, lines in files().items():
+        (folder / path).parent.mkdir(parents=True)
+        (folder / path).write_text("\n".join(lines))
+    rows = delivery(session, jts, tmp_path, "A1,7,7").run("census_repair_2021", delivery_dir=str(folder))
+    assert_rows(rows, repaired[0].collect())
+
+
 def test_a_gap_that_stays_is_named_and_leaves_the_saved_facts_alone(spark, jts, repaired, tmp_path, caplog):
     saved, store = [("A", 450.0, 45.0), ("B", 200.0, 47.0), ("C", 300.0, 30.0), ("S", 30.0, 6.0)], repaired[1]
     assert_rows(store.load("census_repaired_2021"), saved)

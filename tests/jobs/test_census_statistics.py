@@ -42,9 +42,11 @@ def test_screening_by_hand(by_hand):
     )
 
 
-def test_screening_takes_the_lines_to_read_and_the_variables_to_leave_undivided(by_hand):
-    found = by_hand.run("variable_screening", rural_urban="Urban", exempt=["cats"]).select("name", "mean_rate")
-    assert_rows(found.where("name in ('cats', 'density')"), [("cats", 6.5), ("density", 0.6)])
+def test_screening_takes_the_files_and_lines_to_read_and_the_variables_to_leave_undivided(by_hand, tmp_path):
+    (tmp_path / "2011/england_wales").mkdir(parents=True)
+    (tmp_path / "2011/england_wales/KS101.csv").write_text("\n".join([*LINES, "E5,Urban,10,2,0,0,0,3,0"]))
+    found = by_hand.run("variable_screening", delivery_dir=str(tmp_path), rural_urban="Urban", exempt=["cats"])
+    assert_rows(found.where("name in ('cats', 'density')")["name", "mean_rate"], [("cats", 5.0), ("density", 0.5)])
 
 
 def test_screening_agrees_with_pandas(data, tmp_path):
@@ -72,6 +74,6 @@ def test_screening_agrees_with_pandas(data, tmp_path):
 def test_hot_spots_by_hand(by_hand):
     # The z-scores of the cats are -1, 0 and 1 along a row of areas. The fourth area has no residents.
     edge = 1 / math.sqrt(2 / 3)
-    found = by_hand.run("census_hot_spots", critical_score=1.2).where("name not in ('dogs', 'density')")
+    found = by_hand.run("census_hot_spots", critical_score=1.2).where("name != 'dogs'")
     cats = [("E1", "cats", 2, -edge, "cold"), ("E2", "cats", 3, None, None), ("E3", "cats", 2, edge, "hot")]
-    assert_rows(found, [*cats, ("E1", "owls", 2, None, None), ("E2", "owls", 2, None, None)])
+    assert_rows(found, cats)
