@@ -34,14 +34,14 @@ def best_matches(queries: DataFrame, candidates: DataFrame, k: int, decimals: in
     tag with the query is ruled out. Returns ``key``, ``position`` from 1, the candidate's key as ``match``, ``score``,
     and that score ``rounded`` to ``decimals``, which decides the order. Ties go to the lower key.
     """
-    queries = materialise(queries.select("key", "vector", "tags"))
     boxed, low, high = _put_in_boxes(candidates.select("key", "vector", "tags"))
-    first = queries.withColumn("box", F.explode(_boxes_to_search(low, high, F.lit(None).cast("double"))))
-    found = materialise(_leading(_search(first, boxed, k, decimals), k))
+    promising = F.explode(_boxes_to_search(low, high, F.lit(None).cast("double")))
+    queries = materialise(queries.select("key", "vector", "tags", promising.alias("box")))
+    found = materialise(_leading(_search(queries, boxed, k, decimals), k))
 
     floors = found.where(F.col("position") == k).select("key", (F.col("rounded") - 10.0**-decimals).alias("floor"))
-    others = _boxes_to_search(low, high, F.coalesce("floor", F.lit(-math.inf)))
-    routes = materialise(queries.join(floors, "key", "left").select(*queries.columns, others.alias("box")))
+    others = F.array_remove(_boxes_to_search(low, high, F.coalesce("floor", F.lit(-math.inf))), F.col("box"))
+    routes = materialise(queries.join(floors, "key", "left").withColumn("box", others).drop("floor"))
     more = _search(routes.withColumn("box", F.explode("box")), boxed, k, decimals)
     return _leading(found.drop("position").unionByName(more), k)
 
@@ -61,14 +61,13 @@ def _put_in_boxes(candidates: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndar
 
 
 def _boxes_to_search(low: np.ndarray, high: np.ndarray, floor: Column) -> Column:
-    """Without a floor, the most promising box. With one, all other boxes whose bound reaches it."""
+    """Without a floor, the most promising box. With one, all boxes whose bound reaches it."""
 
     def choose(vectors: pa.Array, floors: np.ndarray) -> pa.Array:
         matrix = as_matrix(vectors, low.shape[1])
-        # Unlike a matrix product, these sums come out the same in any batch, and so does the most promising box.
-        bounds = sum(np.einsum("qd,bd->qb", *side) for side in ((matrix.clip(min=0), high), (matrix.clip(max=0), low)))
-        is_first = np.arange(len(low)) == bounds.argmax(axis=1)[:, None]
-        chosen = np.where(np.isnan(floors[:, None]), is_first, ~is_first & (bounds >= floors[:, None]))
+        bounds = matrix.clip(min=0) @ high.T + matrix.clip(max=0) @ low.T
+        is_best = np.arange(len(low)) == bounds.argmax(axis=1)[:, None]
+        chosen = np.where(np.isnan(floors[:, None]), is_best, bounds >= floors[:, None])
         return nest(pa.array(np.nonzero(chosen)[1]), chosen.sum(axis=1))
 
     @F.arrow_udf("array<bigint>")
