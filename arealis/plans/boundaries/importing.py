@@ -8,7 +8,7 @@ from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial, reduce
 from itertools import batched, product
-from urllib.parse import unquote, urlparse
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +47,8 @@ def find_layers(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """The .shp files of each layer. A layer is named by its file's path; files ``part-<number>`` by their folder's."""
     files, layers = FileSystem(spark, folder), defaultdict(list)
     root = files.absolute(folder)
-    depth = urlparse(root).path.count("/")
-    for uri in sorted(uri for uri in files.walk(folder) if uri.endswith(".shp")):
-        relative = unquote(urlparse(uri).path).split("/", depth + 1)[-1]
-        layers[re.sub(r"(/part-\d+)?\.shp$", "", relative)].append(f"{root}/{relative}")
+    for path in sorted(unquote(uri) for uri in files.walk(folder) if uri.endswith(".shp")):
+        layers[re.sub(r"(/part-\d+)?\.shp$", "", path[len(root) + 1 :])].append(path)
     return layers
 
 

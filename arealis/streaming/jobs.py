@@ -55,7 +55,7 @@ def stream_district_sessions(
     def apply(batch: Batch) -> None:
         monthly = in_country(batch.rows).withColumn("month_start", month_start("session_date"))
         rows = sessions_by_zone(monthly, districts, "month_start")
-        batch.merge(name, rows, lambda merged: total_sessions(merged, "ladcd", "month_start"))
+        batch.merge(name, rows, lambda it: total_sessions(it, "ladcd", "month_start"), quarter_start("month_start"))
 
     columns = ["session_date", "country", "latitude", "longitude", "sessions"]
     ExportStream.open(tables, store, name, columns, exports_dir).run(apply)
