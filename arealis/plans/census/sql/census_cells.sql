@@ -1,17 +1,8 @@
--- uses: column_roles
-WITH split AS (
-    SELECT line_id, file_id, regexp_extract_all(csv_line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS fields
-    FROM census_lines
-    WHERE csv_line <> ''
-), unquoted AS (
-    SELECT line_id, file_id,
-           [nullif(nullif(trim(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), ' '), ''), 'NA')
-            FOR f IN fields] AS texts
-    FROM split
-), cells AS (
+-- uses: column_roles, line_texts
+WITH cells AS (
     SELECT line_id, m.clean_label, m.source, m.table_code, texts[a.position] AS geo_id, texts[m.position] AS raw_text,
            if(raw_text = '-', '0', replace(raw_text, ',', '')) AS digits
-    FROM unquoted l
+    FROM line_texts l
     JOIN column_roles m ON m.file_id = l.file_id AND m.role = 'measure'
     LEFT JOIN column_roles a ON a.file_id = l.file_id AND a.role = 'area'
 )
