@@ -52,8 +52,8 @@ def _put_in_boxes(candidates: DataFrame) -> tuple[DataFrame, np.ndarray, np.ndar
     numbered, measured = materialise_measuring(
         number_rows(candidates, peak, "number"), n=F.count("*"), width=F.max(F.size("vector"))
     )
-    width = measured["width"] or 1
-    box_size = max(BOX_CANDIDATES, math.ceil(measured["n"] * width / MAX_CORNER_NUMBERS))
+    width, per_core = measured["width"] or 1, measured["n"] // candidates.sparkSession.sparkContext.defaultParallelism
+    box_size = max(min(BOX_CANDIDATES, per_core + 1), math.ceil(measured["n"] * width / MAX_CORNER_NUMBERS))
     boxed = numbered.selectExpr(*candidates.columns, f"(number - 1) div {box_size} as box")
     ranges = boxed.select("box", F.posexplode("vector")).groupBy("box", "pos").agg(F.min("col"), F.max("col"))
     corners = ranges.toArrow().sort_by([("box", "ascending"), ("pos", "ascending")]).columns[2:]

@@ -6,8 +6,10 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 import pyarrow as pa
@@ -23,6 +25,7 @@ SPLIT_BYTES = 16 << 20
 
 _scratch_folders: dict[tuple[str, str], str] = {}
 _scratch_lock = threading.Lock()
+_open_workspace: ContextVar[str | None] = ContextVar("open_workspace", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -34,7 +37,27 @@ def scratch_path(spark: SparkSession, label: str) -> str:
             folder = f"{root.rstrip('/')}/arealis-{uuid.uuid4().hex}"
             FileSystem(spark, folder).make_temporary_folder(folder)
             _scratch_folders[key] = folder
-    return f"{_scratch_folders[key]}/{label}-{uuid.uuid4().hex}"
+    return f"{_open_workspace.get() or _scratch_folders[key]}/{label}-{uuid.uuid4().hex}"
+
+
+class Workspace:
+    """A part of scratch space that a long job can give back early, once nothing will read its tables again."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_path(spark, "workspace")
+        self._files = FileSystem(spark, self._folder)
+
+    @contextmanager
+    def in_use(self) -> Iterator[None]:
+        """Takes the new scratch paths of this thread."""
+        token = _open_workspace.set(self._folder)
+        try:
+            yield
+        finally:
+            _open_workspace.reset(token)
+
+    def release(self) -> None:
+        self._files.remove(self._folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

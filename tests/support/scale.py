@@ -1,7 +1,6 @@
 """Settings under which small tables take the paths that are meant for large ones."""
 
 TINY_BOUNDS = {
-    "arealis.operators.best_matches.BOX_CANDIDATES": 4,
     "arealis.operators.components.MAX_BLOCK_LINKS": 400,
     "arealis.operators.joins.MAX_BLOCK_ROWS": 60,
     "arealis.operators.neighbours.MAX_SHARD_VECTORS": 80,
