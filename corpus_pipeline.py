@@ -7,6 +7,8 @@ column. An empty table passes through all of them.
 
 from __future__ import annotations
 
+from itertools import count, pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from arealis.llm.quality_rules import SPACE, Rules, drop_rejected
 from arealis.llm.sentence_dedup import remove_repeated_sentences
 from arealis.llm.staging import stage
 from arealis.llm.tables import read_table
+from arealis.runtime import Workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,9 +70,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies the stages to ``documents``. Each result is written as Parquet and read again by the next stage."""
+    """Applies the stages to ``documents``. Each result is written as Parquet and read again by the next stage.
+
+    Once a result is written, the stage's intermediate tables and the result before it are removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     temperature_weights(docs)  # refuses more sources than the last stage can mix, before any work is spent on them
-    for _, apply in STAGES:
-        docs = stage(apply(spark, docs, sf_dir))
+    for (_, apply), (own, following) in zip(STAGES, pairwise(Workspace(spark) for _ in count())):
+        with own.in_use():
+            result = apply(spark, docs, sf_dir)
+        with following.in_use():
+            docs = stage(result)
+        own.release()
     return docs
