@@ -62,7 +62,10 @@ def group_fingerprints(items: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 def window_fingerprints(fingerprints: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
-    """A fingerprint of each short window over fingerprints. Windows may overlap; each costs the same."""
+    """A fingerprint of each short window over fingerprints. Windows may overlap; each costs the same.
+
+    It is a polynomial modulo ``2 ** 64``, for which colliding windows of about a thousand items can be constructed.
+    """
     powers = np.cumprod(np.full(len(fingerprints), GOLDEN))
     sums = np.zeros(len(fingerprints) + 1, np.uint64)
     np.cumsum(fingerprints * powers, out=sums[1:])

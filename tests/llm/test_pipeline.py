@@ -1,3 +1,5 @@
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -58,12 +60,16 @@ def test_mixing_takes_null_texts_repeated_rows_and_clashing_columns(spark, folde
     assert sorted(((row["doc_id"], row["text"]) for row in mixed), key=str) == sorted(rows, key=str)
 
 
-def test_a_whole_run_with_a_very_long_text(spark, data_root, folder):
+def test_a_whole_run_with_a_very_long_text_leaves_only_its_result(spark, data_root, folder):
     stored, long = data_root / "sf0.001" / "documents.parquet", write.prose(40_000)
     longest = table(spark, [(-1, long), (-2, f"{write.prose(40_000)} {QUESTION}")])
     docs = spark.read.parquet(str(stored)).unionByName(longest).withColumn("source", F.lit("web"))
     docs.write.parquet(f"{folder}/documents.parquet")
-    mixed = rows_of(corpus_pipeline.run(spark, folder))
+    session = spark.newSession()
+    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    session.conf.set("spark.checkpoint.dir", f"{folder}/shared")
+    mixed = rows_of(corpus_pipeline.run(session, folder))
+    assert len({part.parent for part in Path(folder, "shared").rglob("*.parquet")}) == 1
     texts = {row["doc_id"]: row["text"] for row in mixed}
     assert sorted(row["position"] for row in mixed) == list(range(len(mixed)))
     assert texts[-1] == long and -2 not in texts and min(len(words(text)) for text in texts.values()) >= 50
