@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import reduce
 from types import MappingProxyType
@@ -47,10 +47,7 @@ def boundary_layers(
         boundaries = _stack({name: read_shapefiles(spark, folders[name], _BOUNDARY_ATTRIBUTES) for name in folders})
     else:
         boundaries = tables["area_boundaries"]
-    if coastline_shapefiles:
-        coastline = read_shapefiles(spark, coastline_shapefiles, "feature_id bigint", id_attribute="feature_id")
-    else:
-        coastline = tables["coastline"]
+    coastline = replace(tables, coastline_shapefiles=coastline_shapefiles)["coastline"]
     saved = layers.save_layers(DatasetStore(spark, output_dir), layers.map_layers(boundaries, coastline))
     return _stack(saved).select("layer", "geo_id", "geo_name", wkt().alias("wkt"))
 
@@ -82,10 +79,8 @@ def shapefile_folder_import(
     """
     if shapefiles_dir is None:
         tables, shapefiles_dir = Tables(spark, input_dir), scratch_path(spark, "shapefiles")
-        boundaries = tables["area_boundaries"]
-        stored = {name: boundaries.where(F.col("layer") == name).drop("layer") for name in layers.AREA_LAYERS}
-        stored |= {name: tables[name] for name in ("coastline", "country_shapes", "tv_regions")}
-        write_layers(spark, stored, shapefiles_dir)
+        names = (*layers.LAYERS, "country_shapes", "tv_regions")
+        write_layers(spark, {name: _as_published(tables, name) for name in names}, shapefiles_dir)
     return importing.import_layers(DatasetStore(spark, output_dir), shapefiles_dir, skip or {})
 
 
@@ -107,29 +102,21 @@ def layer_coverage_audit(
     """
     tables, store, copies = Tables(spark, input_dir), DatasetStore(spark, output_dir), scratch_path(spark, "shapefiles")
 
-    def folder_of(name: str, given: str | None, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> str:
-        if given is None:
-            write_layers(spark, {name: prepare(tables[name])}, f"{copies}/{name}")
-        return given or f"{copies}/{name}"
-
-    def load_areas() -> DataFrame:
-        folder = folder_of("area_boundaries", area_shapefiles, lambda rows: rows.where("layer = 'lsoa'").drop("layer"))
-        areas = read_shapefiles(spark, folder, "geo_code string").withColumnRenamed("geo_code", "geo_id")
-        return materialise(layers.outside_northern_ireland(areas))
+    given = {"lsoa": area_shapefiles, "coastline": coastline_shapefiles}
+    given |= {"country_shapes": country_shapefiles, "tv_regions": region_shapefiles}
+    write_layers(spark, {name: _as_published(tables, name) for name in given if not given[name]}, copies)
+    areas, coast, countries, regions = (folder or f"{copies}/{name}" for name, folder in given.items())
+    files = replace(tables, coastline_shapefiles=coast, country_shapefiles=countries, region_shapefiles=regions)
 
-    def load_coastline() -> DataFrame:
-        folder = folder_of("coastline", coastline_shapefiles, lambda rows: rows.drop("feature_id"))
-        return materialise(replace(tables, coastline_shapefiles=folder)["coastline"])
-
-    def deliver(name: str, option: str, given: str | None) -> DataFrame:
-        return store.save(name, replace(tables, **{option: folder_of(name, given)})[name])
+    def british_areas() -> DataFrame:
+        return layers.outside_northern_ireland(read_shapefiles(spark, areas, "geo_code string").toDF("geo_id", "geom"))
 
     loaded = concurrently(
         spark,
-        load_areas,
-        load_coastline,
-        lambda: deliver("country_shapes", "country_shapefiles", country_shapefiles),
-        lambda: deliver("tv_regions", "region_shapefiles", region_shapefiles),
+        lambda: materialise(british_areas()),
+        lambda: materialise(files["coastline"]),
+        lambda: store.save("country_shapes", files["country_shapes"]),
+        lambda: store.save("tv_regions", files["tv_regions"]),
     )
     return coverage.audit_coverage(*loaded)
 
@@ -227,5 +214,12 @@ def regions_on_land(spark: SparkSession, input_dir: str) -> DataFrame:
     return common.select("region_id", "feature_id", "region_name", "area_m2", wkt().alias("wkt"))
 
 
+def _as_published(tables: Tables, name: str) -> DataFrame:
+    """One layer with the attributes that its shapefiles have."""
+    if name in layers.AREA_LAYERS:
+        return tables["area_boundaries"].where(F.col("layer") == name).drop("layer")
+    return tables[name]
+
+
 def _stack(named_layers: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, [rows.withColumn("layer", F.lit(name)) for name, rows in named_layers.items()])

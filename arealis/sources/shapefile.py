@@ -8,7 +8,7 @@ from collections.abc import Iterator, Mapping
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -44,7 +44,8 @@ _PROJECTION_NAMES = {
 
 def write_shapefiles(layer: DataFrame, folder: str, split_by: str) -> None:
     """Writes a new folder with one subfolder per value of ``split_by``. Attributes are whole numbers or text."""
-    _write_subfolders(layer, _new_folder(layer.sparkSession, folder), split_by)
+    root, sizes = _new_folder(layer.sparkSession, folder), layer.groupBy(split_by).agg(_shard_count())
+    _write_shards(layer.join(sizes, split_by).withColumn("shard_folder", F.url_encode(split_by)).drop(split_by), root)
 
 
 def write_layers(spark: SparkSession, layers: Mapping[str, DataFrame], folder: str) -> None:
@@ -52,12 +53,20 @@ def write_layers(spark: SparkSession, layers: Mapping[str, DataFrame], folder: s
 
     Attribute names are cut to the ten characters that the format allows.
     """
-    root, steps = _new_folder(spark, folder), []
-    for name, layer in layers.items():
+    root = _new_folder(spark, folder)
+
+    def write(name: str, layer: DataFrame) -> None:
         _new_folder(spark, f"{root}/{name}")
         shortened = layer.toDF(*(column[: codec.MAX_NAME_BYTES] for column in layer.columns))
-        steps.append(partial(_write_subfolders, shortened.withColumn("layer_title", F.lit(name)), root, "layer_title"))
-    concurrently(spark, *steps)
+        placing = {"shard_folder": F.lit(name), "shard_count": F.lit(layer.agg(_shard_count()).first()[0] or 1)}
+        _write_shards(shortened.withColumns(placing), root)
+
+    concurrently(spark, *(partial(write, *named) for named in layers.items()))
+
+
+def _shard_count() -> Column:
+    record_bytes = F.expr("200 + 16 * coalesce(array_size(flatten(flatten(geom))), 0)")
+    return F.ceil(F.sum(record_bytes) / BYTES_PER_SHARD).alias("shard_count")
 
 
 def _new_folder(spark: SparkSession, folder: str) -> str:
@@ -68,14 +77,15 @@ def _new_folder(spark: SparkSession, folder: str) -> str:
     return file_system.absolute(folder)
 
 
-def _write_subfolders(layer: DataFrame, root: str, split_by: str) -> None:
+def _write_shards(layer: DataFrame, root: str) -> None:
+    """Deals the features of each ``shard_folder`` into ``shard_count`` file sets."""
     projection = PROJECTION_TEXTS[srid_of(layer)]
-    attributes = [name for name in layer.columns if name not in (split_by, "geom")]
+    attributes = [name for name in layer.columns if name not in ("shard_folder", "shard_count", "geom")]
     kinds = {name: "long" if isinstance(layer.schema[name].dataType, IntegralType) else "string" for name in attributes}
 
     def write_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in [*attributes, "shard_order"]])
-        store, stem = arrow_location(f"{root}/{shard['subfolder'][0]}/part-{shard['shard'][0].as_py():05d}")
+        store, stem = arrow_location(f"{root}/{shard['shard_folder'][0]}/part-{shard['shard_number'][0].as_py():05d}")
         store.create_dir(posixpath.dirname(stem))
         shapes, index = codec.encode_shapes(shard["geom"].combine_chunks())
         table = codec.encode_attributes(shard.select(attributes))
@@ -85,16 +95,14 @@ def _write_subfolders(layer: DataFrame, root: str, split_by: str) -> None:
                 stream.write(content)
         return pa.table({"n_records": [shard.num_rows]})
 
-    record_bytes = F.expr("200 + 16 * coalesce(array_size(flatten(flatten(geom))), 0)")
-    sizes = layer.groupBy(split_by).agg(F.ceil(F.sum(record_bytes) / BYTES_PER_SHARD).alias("n_shards"))
-    sharded = layer.join(sizes, split_by).select(
-        F.url_encode(split_by).alias("subfolder"),
-        F.xxhash64(*layer.columns).alias("shard_order"),
-        F.pmod("shard_order", "n_shards").alias("shard"),
+    sharded = layer.select(
+        "shard_folder",
+        F.xxhash64(*attributes, "geom").alias("shard_order"),
+        F.pmod("shard_order", "shard_count").alias("shard_number"),
         *(F.col(name).cast(kind) for name, kind in kinds.items()),
         "geom",
     )
-    written = sharded.groupBy("subfolder", "shard").applyInArrow(write_shard, "n_records bigint")
+    written = sharded.groupBy("shard_folder", "shard_number").applyInArrow(write_shard, "n_records bigint")
     written.write.save(format="noop", mode="append")
 
 
