@@ -13,11 +13,10 @@ WITH rates AS (
     UNION SELECT neighbour_id, geo_id FROM area_neighbours
     UNION SELECT geo_id, geo_id FROM rates
 ), sums AS (
-    SELECT own.geo_id, own.name, count(*) AS n_near,
-           sum(other.z) / nullif(sqrt(count(*) * (own.n - count(*)) / own.n), 0) AS score
-    FROM standard own
-    JOIN near USING (geo_id)
-    JOIN standard other ON other.geo_id = neighbour_id AND other.name = own.name
-    GROUP BY own.geo_id, own.name, own.n
+    SELECT near.geo_id, name, count(*) AS n_near, sum(z) AS total
+    FROM near JOIN standard ON standard.geo_id = neighbour_id
+    GROUP BY ALL
 )
-SELECT *, CASE WHEN score >= 1.96 THEN 'hot' WHEN score <= -1.96 THEN 'cold' END AS spot FROM sums
+SELECT geo_id, name, n_near, total / nullif(sqrt(n_near * (n - n_near) / n), 0) AS score,
+       CASE WHEN score >= 1.96 THEN 'hot' WHEN score <= -1.96 THEN 'cold' END AS spot
+FROM sums JOIN standard USING (geo_id, name)
