@@ -3,7 +3,7 @@
 The order of all shingles, by fingerprint, is cut into fragments, and so each document's set into segments. The overlap
 of two sets is counted in each fragment separately and summed per pair. Only pairs that can still reach the threshold
 are counted: from a shared rare shingle on (Xiao et al. 2008), and by a bitmap of each segment (Sandes et al. 2020).
-Neither test loses a link.
+Where a crowd shares its rarest shingles, a whole equal segment takes their place. None of these tests loses a link.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from arealis.llm.documents import KEY, Columns, annotate, join_by_key, keyed, ot
 from arealis.llm.kernels.arrays import Spans, group_sums, lists, mix, owners, run_bounds, window_fingerprints
 from arealis.llm.kernels.text import Texts
 from arealis.llm.repeats import Repeats, find_repeats
+from arealis.llm.segment_signatures import rare_signatures
 from arealis.llm.staging import stage, stage_measuring
 from arealis.operators.components import connected_components
 from arealis.operators.joins import join_null_safe, split_hot_keys
@@ -91,8 +92,7 @@ class JaccardJoin:
 
         A group of near copies has as many links as pairs. :meth:`components` does not need them all.
         """
-        holders = self._with_bitmaps(self.prefixes)
-        links = self._verify(self._pairs(holders, holders, F.col("a.node") < F.col("b.node")))
+        links = self._verify(self._pairs(self.prefixes.selectExpr("*", "node as component", "true as astray")))
         for end in ("node", "other"):
             links = links.join(self.classes.selectExpr(f"node as {end}", f"first as {end}_first"), end)
         return links.selectExpr(
@@ -149,9 +149,7 @@ class JaccardJoin:
         parts = holders.groupBy("shingle", "component").count().groupBy("shingle")
         parts = parts.agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("n"))
         unsettled = join_null_safe(holders, parts.where("n > 1"), ["shingle"])
-        holders = self._with_bitmaps(unsettled.selectExpr(*holders.columns, "component != main as astray"))
-        apart = F.expr("a.component != b.component and (a.node < b.node or not b.astray)")
-        return self._verify(self._pairs(holders.where("astray"), holders, apart))
+        return self._verify(self._pairs(unsettled.selectExpr(*holders.columns, "component != main as astray")))
 
     def _with_bitmaps(self, holders: DataFrame) -> DataFrame:
         """Adds each set's number of shared shingles, and a ``bitmap`` in which each of them has flipped one bit."""
@@ -160,18 +158,56 @@ class JaccardJoin:
         sets = self.segments.groupBy("node").agg(F.sum("n_shared").alias("n_shared"), bitmap.alias("bitmap"))
         return stage(holders.join(sets, "node"))
 
-    def _pairs(self, left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
+    def _pairs(self, holders: DataFrame) -> DataFrame:
+        """The pairs from different components that may link through a shingle which one of them holds ``astray``.
+
+        A shingle is joined on only if that makes at most ``CROWD`` meetings for each of its holders.
+        """
         # The smaller set of a link holds the shingle early enough to link with a set of its own size. Pages that are
         # mostly one template, but too different to link, hold it later, and so never meet.
-        early = self._similar(F.col("rest"), 2 * F.col("size"))
-        left = left.withColumn("right_is_early", F.explode(F.lit([True, False]))).where(F.col("right_is_early") | early)
-        right = right.withColumn("right_is_early", early)
+        holders = self._with_bitmaps(holders.withColumn("early", self._similar(F.col("rest"), 2 * F.col("size"))))
+        meetings = "count_if(astray) * count_if(early) + count_if(astray and early) * count_if(not early)"
+        is_crowded = F.expr(f"{meetings} > {CROWD} * count(*) as is_crowded")
+        crowds = holders.groupBy("shingle").agg(F.min("node").alias("other"), is_crowded).where("is_crowded")
+        crowds, measured = stage_measuring(crowds.select("shingle", "other"), n=F.count("*"))
+        pairs = self._meet_on_shingles(holders.join(crowds, "shingle", "left_anti"))
+        if measured["n"]:
+            pairs = pairs.union(self._meet_on_segments(holders.join(crowds, "shingle")))
+        return pairs.distinct()
+
+    def _meet_on_shingles(self, holders: DataFrame) -> DataFrame:
+        left = holders.where("astray").withColumn("right_is_early", F.explode(F.lit([True, False])))
+        right = holders.withColumn("right_is_early", F.col("early"))
+        wanted = F.expr("a.node < b.node or not b.astray") & self._within_reach()
+        return self._meet(left.where("right_is_early or early"), right, ["shingle", "right_is_early"], wanted)
+
+    def _meet_on_segments(self, holders: DataFrame) -> DataFrame:
+        """Sets that crowded shingles tie together are a family, whose members meet where a whole segment is equal.
+
+        A link whose rarest common shingle is crowded has all its overlap in the sets' tails, from their first crowded
+        shingle on. A set's slack is how much longer its tail is than a link with a set of its own size needs. The two
+        tails of a link differ in no more shingles than their slacks add up to.
+        """
+        families = connected_components(holders.select("node", "other").distinct()).toDF("node", "family")
+        members = holders.groupBy("node", "size", "n_shared", "bitmap", "component").agg(F.max("rest").alias("rest"))
+        slack = F.expr(f"rest - {2 * self.percent} * size div {100 + self.percent}")
+        members = stage(members.withColumn("slack", slack).join(families, "node"))
+        sets = _ranked(self.segments.join(members.select("node", "rest"), "node"), "rest")
+        signed = rare_signatures(members, sets.selectExpr("node", "slice(ranked, -int(rest), int(rest)) as shingles"))
+        left = signed.where("astray").withColumn("left_band", F.col("band"))
+        right = signed.where("band <= partner or not astray").withColumn("left_band", F.col("partner"))
+        wanted = F.expr("a.band != b.band or a.node < b.node or not b.astray")
+        return self._meet(left, right, ["signature", "left_band"], wanted)
+
+    def _meet(self, left: DataFrame, right: DataFrame, keys: list[str], wanted: Column) -> DataFrame:
+        """The wanted pairs that agree in the keys, lie in different components, and whose bitmaps are close enough."""
         n_words = self.n_fragments * _BITMAP_WORDS
-        left, right, keys = split_hot_keys(left, right, ["shingle", "right_is_early"], "node", pair_cost=n_words)
+        left, right, keys = split_hot_keys(left, right, keys, "node", pair_cost=n_words)
         differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(n_words))
         close = self._similar(F.expr(f"(a.n_shared + b.n_shared - ({differing})) div 2"), F.expr("a.size + b.size"))
-        met = left.alias("a").join(right.alias("b"), keys)
-        return _distinct_pairs(met.where(wanted & self._within_reach() & close))
+        met = left.alias("a").join(right.alias("b"), keys).where(F.expr("a.component != b.component") & wanted & close)
+        ends = ["least(a.node, b.node) as node", "greatest(a.node, b.node) as other"]
+        return met.selectExpr(*ends, "a.size + b.size as sizes")
 
     def _within_reach(self) -> Column:
         """Whether ``a`` and ``b`` could link if this were the rarest shingle that they share."""
@@ -211,13 +247,18 @@ def _prefixes(segments: DataFrame, percent: int) -> DataFrame:
 
     ``rest`` counts the set's shingles from this one on, in order of rising frequency.
     """
-    ranked = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("counts", "shingles"))))["shingles"]
-    sets = segments.groupBy("node", "size").agg(ranked.alias("ranked"))
+    sets = _ranked(segments, "size")
     prefix = f"slice(ranked, 1, greatest(size(ranked) - ({percent} * size + 99) div 100 + 1, 0))"
     listed = sets.selectExpr("node", "size", "size(ranked) as n_shared", f"posexplode({prefix}) as (place, shingle)")
     return listed.selectExpr("shingle", "node", "size", "bigint(n_shared - place) as rest")
 
 
+def _ranked(segments: DataFrame, carried: str) -> DataFrame:
+    """Each set's shared shingles as one list, ``ranked`` by rising frequency."""
+    ranked = F.sort_array(F.flatten(F.collect_list(F.arrays_zip("counts", "shingles"))))["shingles"]
+    return segments.groupBy("node", carried).agg(ranked.alias("ranked"))
+
+
 def _distinct_pairs(matches: DataFrame) -> DataFrame:
     return matches.selectExpr("a.node", "b.node as other", "a.size + b.size as sizes").distinct()
 

@@ -1,5 +1,6 @@
 from collections import Counter
 from itertools import combinations
+from math import comb
 
 import pytest
 
@@ -91,15 +92,54 @@ def test_empty_table(spark):
     assert rows_of(JaccardJoin.of(documents(spark, [])).components()) == []
 
 
-def test_near_copies_do_not_meet_in_pairs_when_an_outsider_is_their_hub(spark, monkeypatch):
-    write, meetings = Writer(21), []
+def count_meetings(patch):
+    """A list that gets the number of pairs of rows that each candidate join makes, before any filter."""
+    counts = []
 
     def counting(*arguments, **options):
         left, right, keys = split_hot_keys(*arguments, **options)
-        meetings.append(left.join(right, keys).count())
+        counts.append(left.join(right, keys).count())
         return left, right, keys
 
-    monkeypatch.setattr("arealis.llm.jaccard_join.split_hot_keys", counting)
+    patch.setattr("arealis.llm.jaccard_join.split_hot_keys", counting)
+    return counts
+
+
+@pytest.fixture(scope="module", params=[400, 1600])
+def template_family(spark, request):
+    """Pages that mostly just miss the threshold, their components, and the join's meetings per pair of pages."""
+    write = Writer(15)
+    base = " ".join(write.words(200))
+    rows = [(i, write.edited(base, 5)) for i in range(request.param)]
+    with pytest.MonkeyPatch.context() as patch:
+        meetings = count_meetings(patch)
+        components = rows_of(JaccardJoin.of(documents(spark, rows)).components())
+    return rows, components, sum(meetings) / comb(len(rows), 2)
+
+
+def test_most_pairs_of_a_template_family_never_meet(template_family):
+    rows, components, share = template_family
+    assert sorted(tuple(row.values()) for row in components) == brute_force(rows, 5, 75)[0]
+    assert share < 1 / 3
+
+
+@pytest.mark.xfail(strict=True, reason="pages with few edits still meet many others: the shares are 0.29 and 0.27")
+def test_a_template_family_makes_fewer_meetings_than_a_quarter_of_its_pairs(template_family):
+    *_, share = template_family
+    assert share < 1 / 4
+
+
+@pytest.mark.parametrize(("corpus", "width", "percent"), [(prose_corpus, 5, 75), (dense_corpus, 1, 60)])
+def test_equal_segments_alone_find_every_link(spark, monkeypatch, corpus, width, percent):
+    monkeypatch.setattr("arealis.llm.jaccard_join.CROWD", 0)
+    components, links = brute_force(corpus(), width, percent)
+    join = JaccardJoin.of(documents(spark, corpus()), width, percent)
+    assert sorted(tuple(row.values()) for row in rows_of(join.components())) == components
+    assert sorted(tuple(row.values())[:3] for row in rows_of(join.links())) == links
+
+
+def test_near_copies_do_not_meet_in_pairs_when_an_outsider_is_their_hub(spark, monkeypatch):
+    write, meetings = Writer(21), count_meetings(monkeypatch)
     article, footer = (" ".join(write.words(200)) for _ in range(2))
     # The last page links with no other, but holds each of the article's shingles earlier in its set than the copies do.
     rows = [(i, write.edited(article, 1)) for i in range(300)] + [(1000 + i, footer) for i in range(400)]
