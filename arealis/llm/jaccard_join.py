@@ -23,10 +23,12 @@ from arealis.llm.repeats import Repeats, find_repeats
 from arealis.llm.segment_signatures import rare_signatures
 from arealis.llm.staging import stage, stage_measuring
 from arealis.operators.components import connected_components
-from arealis.operators.joins import join_null_safe, split_hot_keys
+from arealis.operators.joins import MAX_BLOCK_ROWS, join_null_safe, split_hot_keys
 
 # Up to this many holders of a rare shingle cost little even if they all meet.
 CROWD = 32
+# One side of a shingle that is joined on is small, so dealing the other into small blocks repeats few rows.
+SHINGLE_BLOCK_ROWS, SEGMENT_BLOCK_ROWS = 2 * CROWD, 1000
 
 _DIGEST = ["n_shingles", "digest", "check"]
 _BITMAP_WORDS = 2
@@ -179,7 +181,8 @@ class JaccardJoin:
         left = holders.where("astray").withColumn("right_is_early", F.explode(F.lit([True, False])))
         right = holders.withColumn("right_is_early", F.col("early"))
         wanted = F.expr("a.node < b.node or not b.astray") & self._within_reach()
-        return self._meet(left.where("right_is_early or early"), right, ["shingle", "right_is_early"], wanted)
+        keys = ["shingle", "right_is_early"]
+        return self._meet(left.where("right_is_early or early"), right, keys, wanted, SHINGLE_BLOCK_ROWS)
 
     def _meet_on_segments(self, holders: DataFrame) -> DataFrame:
         """Sets that crowded shingles tie together are a family, whose members meet where a whole segment is equal.
@@ -197,12 +200,12 @@ class JaccardJoin:
         left = signed.where("astray").withColumn("left_band", F.col("band"))
         right = signed.where("band <= partner or not astray").withColumn("left_band", F.col("partner"))
         wanted = F.expr("a.band != b.band or a.node < b.node or not b.astray")
-        return self._meet(left, right, ["signature", "left_band"], wanted)
+        return self._meet(left, right, ["signature", "left_band"], wanted, SEGMENT_BLOCK_ROWS)
 
-    def _meet(self, left: DataFrame, right: DataFrame, keys: list[str], wanted: Column) -> DataFrame:
+    def _meet(self, left: DataFrame, right: DataFrame, keys: list[str], wanted: Column, block_rows: int) -> DataFrame:
         """The wanted pairs that agree in the keys, lie in different components, and whose bitmaps are close enough."""
         n_words = self.n_fragments * _BITMAP_WORDS
-        left, right, keys = split_hot_keys(left, right, keys, "node", pair_cost=n_words)
+        left, right, keys = split_hot_keys(left, right, keys, "node", pair_cost=(MAX_BLOCK_ROWS / block_rows) ** 2)
         differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in range(n_words))
         close = self._similar(F.expr(f"(a.n_shared + b.n_shared - ({differing})) div 2"), F.expr("a.size + b.size"))
         met = left.alias("a").join(right.alias("b"), keys).where(F.expr("a.component != b.component") & wanted & close)
