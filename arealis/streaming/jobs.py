@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from arealis.functions.dates import month_start, quarter_start, utc_date, week_start
-from arealis.operators.joins import new_rows
+from arealis.operators.joins import join_null_safe, new_rows
 from arealis.operators.spatial.layers import to_degrees
 from arealis.operators.spatial.pieces import index_rings
 from arealis.plans.boundaries.layers import layer_named
@@ -65,16 +65,25 @@ def stream_district_sessions(
 def stream_new_locations(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, exports_dir: str | None = None
 ) -> DataFrame:
-    """A register of when and by which view each located place was first reported, as a cue to redraw catchments."""
+    """A register of when and by which view each located place was first reported, as a cue to redraw catchments.
+
+    The register is stored by quarter of the first report. A batch rewrites only the quarters that gain a place, and
+    those that lose one to an earlier report which arrived late.
+    """
     name, store = "location_register", DatasetStore(spark, output_dir)
+    sighting = F.struct("first_exported_at", "first_view_id")
 
-    def keep_first(sightings: DataFrame) -> DataFrame:
-        first = sightings.groupBy(*PLACE).agg(F.min(F.struct("first_exported_at", "first_view_id")).alias("first"))
-        return reports.located_places(first).select(*PLACE, "first.*")
+    def earliest(sightings: DataFrame) -> DataFrame:
+        return sightings.groupBy(*PLACE).agg(F.min(sighting).alias("first"))
 
     def apply(batch: Batch) -> None:
         rows = in_country(batch.rows).selectExpr(*PLACE, "exported_at as first_exported_at", "view_id as first_view_id")
-        batch.merge(name, rows, keep_first)
+        known = store.load_alongside(name, rows).select(*PLACE, sighting.alias("known"))
+        places = join_null_safe(reports.located_places(earliest(rows)), known, PLACE, "left")
+        news = places.where("known is null or first < known")
+        changes = materialise(news.selectExpr(*PLACE, "inline(array_compact(array(first, known)))"))
+        quarter = quarter_start(utc_date("first_exported_at"))
+        batch.merge(name, changes, lambda both: earliest(both).select(*PLACE, "first.*"), quarter)
 
     columns = ["view_id", "country", *PLACE, "exported_at"]
     ExportStream.open(Tables(spark, input_dir), store, name, columns, exports_dir).run(apply)

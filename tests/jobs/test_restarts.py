@@ -1,6 +1,7 @@
 """Jobs that keep state are stopped at awkward moments and started again."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import datetime
 
 import duckdb
 import pyarrow as pa
@@ -156,6 +157,31 @@ def test_exports_that_arrive_again_later_are_landed_once(small, tmp_path):
     assert_same_rows(land(), small.expected("stream_distinct_sessions"))
 
 
+def test_the_location_register_rewrites_only_the_quarters_that_change(small, tmp_path):
+    schema, exports = pq.read_schema(small.folder / "web_sessions.parquet"), tmp_path / "exports"
+    exports.mkdir()
+
+    def deliver(name, *sightings):
+        place = {"country": "United Kingdom", "latitude": "51.5", "longitude": "-0.1"}
+        rows = [
+            place | {"city": city, "exported_at": datetime(2021, month, 15), "view_id": view}
+            for city, month, view in sightings
+        ]
+        pq.write_table(pa.Table.from_pylist(rows, schema), exports / f"{name}.parquet")
+        register = small.run("stream_new_locations", tmp_path / "output", exports_dir=str(exports))
+        assert_same_rows(register.toArrow(), expected_from(pq.read_table(exports), "stream_new_locations"))
+        files = {path.split("=")[-1][:7]: path for path in register.inputFiles()}
+        return {row.city: row.first_view_id for row in register.collect()}, files
+
+    views, first = deliver("first", ("Ayr", 2, 7), (None, 5, 7), ("Ely", 8, 7))
+    assert views == {"Ayr": 7, None: 7, "Ely": 7} and first.keys() == {"2021-01", "2021-04", "2021-07"}
+    assert deliver("known", ("Ayr", 11, 1), (None, 5, 8)) == (views, first)
+
+    views, later = deliver("late", ("Ely", 6, 9), (None, 5, 3), ("Rye", 11, 4))
+    assert views == {"Ayr": 7, None: 3, "Ely": 9, "Rye": 4}
+    assert later.keys() == {"2021-01", "2021-04", "2021-10"} and later["2021-01"] == first["2021-01"]
+
+
 def test_streams_follow_a_table_that_grows_from_one_file_to_four(small, tmp_path):
     sessions, growing = pq.read_table(small.folder / "web_sessions.parquet"), tmp_path / "growing"
     (growing / "web_sessions.parquet").mkdir(parents=True)
