@@ -139,6 +139,11 @@ def ground_area(outline: str, srid: int) -> Column:
     return F.expr(_sum(outline, _ground_strip(f"{outline}[0].x0", srid)))
 
 
+def planar_area(outline: str = "edges") -> Column:
+    """The area with coordinates taken as flat."""
+    return F.expr(_sum(outline, _planar_strip(f"{outline}[0].x0")))
+
+
 def centroid(outline: str = "edges") -> Column:
     """The area-weighted centre, with coordinates taken as flat; null if nothing is covered."""
     x, y = f"{outline}[0].x0", f"{outline}[0].y0"

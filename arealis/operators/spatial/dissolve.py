@@ -17,6 +17,7 @@ from arealis.operators.spatial.box_join import BoxIndex, probe
 from arealis.operators.spatial.layers import large_outlines, small_outlines, swap_column
 from arealis.operators.spatial.overlay import weld
 from arealis.operators.spatial.pieces import cut_tiles, index_fragments, index_rings
+from arealis.operators.spatial.welding import weld_any_size
 from arealis.runtime import materialise, materialise_counting, materialise_measuring
 
 MAX_TILE_EDGES = 50_000
@@ -28,9 +29,9 @@ _NARROWEST_TILE_STEPS = 1 << 12
 def dissolve(layer: DataFrame, *keys: str) -> DataFrame:
     """The union of each key's shapes as one valid ``geom``, with its ``area_m2``. Keys without ground give no row."""
     srid = srid_of(layer)
-    tiles, _ = gather_in_tiles(layer, keys)
+    tiles, was_cut = gather_in_tiles(layer, keys)
     merged = swap_column(tiles, "edges", tagged(udfs.combined("edges", covered_once, srid), "edges", srid))
-    return weld(merged, *keys)
+    return weld(merged, *keys, any_size=was_cut)
 
 
 def index_union(layer: DataFrame) -> BoxIndex:
@@ -54,7 +55,7 @@ def dissolve_to_polygons(layer: DataFrame, tolerance: float) -> DataFrame:
     parts = _store_numbered(_one_polygon_per_row(tiles.select("tile", merged.alias("geom")), srid))
     parts = parts.select("node", "tile", tagged(geometry.ring_edges(), "edges", srid))
     labelled = parts.join(connected_components(_continuations(parts)), "node", "left")
-    whole = weld(labelled.withColumn("component", F.coalesce("component", "node")), "component")
+    whole = weld_any_size(labelled.withColumn("component", F.coalesce("component", "node")), "component")
     return _thin_apart(_store_numbered(_one_polygon_per_row(whole.select("geom"), srid)), tolerance)
 
 

@@ -14,11 +14,15 @@ from arealis.functions import geometry
 from arealis.functions.crs import DEGREES, srid_of, tagged, with_srid
 from arealis.kernels.outline import even_odd
 from arealis.operators.spatial import udfs
+from arealis.operators.spatial.welding import weld_any_size
 from arealis.runtime import materialise, materialise_measuring, task_count
 
 MAX_TASK_VERTICES = 50_000
 TILE_EDGES = 6_000
 
+# Adds a result to the attributes of the large features, given the outlines of their tiles. Both have a ``feature_no``.
+FromTiles = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class StoredPoints:
     """A stored layer of non-null points, with their number and the box around them."""
@@ -56,12 +60,26 @@ def simplify(layer: DataFrame, tolerance: float) -> DataFrame:
 
 def areas(layer: DataFrame) -> DataFrame:
     """Replaces ``geom`` by ``area_m2``."""
-    return _with_measure(layer, geometry.ground_area("edges", srid_of(layer)).alias("area_m2"))
+    area = geometry.ground_area("edges", srid_of(layer)).alias("area_m2")
+
+    def of_large(features: DataFrame, outlines: DataFrame) -> DataFrame:
+        totals = outlines.groupBy("feature_no").agg(F.sum(area).alias("area_m2"))
+        return features.join(totals, "feature_no", "left").fillna({"area_m2": 0.0})
+
+    return _with_measure(layer, area, of_large)
 
 
 def centroids(layer: DataFrame) -> DataFrame:
     """Replaces ``geom`` by ``point``, its area-weighted centre, which may lie outside it."""
-    return _with_measure(layer, tagged(geometry.centroid(), "point", srid_of(layer)))
+    srid = srid_of(layer)
+
+    def of_large(features: DataFrame, outlines: DataFrame) -> DataFrame:
+        tiles = outlines.withColumns({"centre": geometry.centroid(), "weight": geometry.planar_area()})
+        mean = F.struct(*(F.expr(f"sum(weight * centre.{axis}) / sum(weight)").alias(axis) for axis in "xy"))
+        centres = tiles.where("weight > 0").groupBy("feature_no").agg(tagged(mean, "point", srid))
+        return features.join(centres, "feature_no", "left")
+
+    return _with_measure(layer, tagged(geometry.centroid(), "point", srid), of_large)
 
 
 def small_outlines(layer: DataFrame) -> DataFrame:
@@ -105,23 +123,25 @@ def _only_large(layer: DataFrame) -> DataFrame:
 def _with_valid_shapes(layer: DataFrame, finish: Callable[[Column], Column]) -> DataFrame:
     srid = srid_of(layer)
     small = swap_column(layer, "geom", tagged(finish(udfs.repaired("geom", srid, MAX_TASK_VERTICES)), "geom", srid))
-    welded = tagged(finish(udfs.welded("edges", srid)), "geom", srid)
-    return _complete(layer, small.withColumn("is_large", F.isnull("geom")), welded)
+
+    def of_large(features: DataFrame, outlines: DataFrame) -> DataFrame:
+        welded = features.join(weld_any_size(outlines, "feature_no"), "feature_no", "left")
+        return swap_column(welded, "geom", tagged(finish(F.coalesce("geom", F.array())), "geom", srid))
+
+    return _complete(layer, small.withColumn("is_large", F.isnull("geom")), of_large)
 
 
-def _with_measure(layer: DataFrame, measure: Column) -> DataFrame:
+def _with_measure(layer: DataFrame, measure: Column, of_large: FromTiles) -> DataFrame:
     small = swap_column(small_outlines(layer).withColumn("is_large", F.isnull("edges")), "edges", measure)
-    return _complete(layer, small, measure)
+    return _complete(layer, small, of_large)
 
 
-def _complete(layer: DataFrame, small: DataFrame, of_edges: Column) -> DataFrame:
+def _complete(layer: DataFrame, small: DataFrame, of_large: FromTiles) -> DataFrame:
     """Stores the results, and computes those of any large features from the outlines of their tiles."""
     small, measured = materialise_measuring(small, n_large=F.count_if("is_large"))
     small = small.where("not is_large").drop("is_large")
     if not measured["n_large"]:
         return small
     large = materialise(_only_large(layer).withColumn("feature_no", F.monotonically_increasing_id()))
-    outlines = large_outlines(large.select("feature_no", "geom")).groupBy("feature_no")
-    gathered = large.drop("geom").join(outlines.agg(F.collect_list("edges").alias("edges")), "feature_no", "left")
-    gathered = gathered.withColumn("edges", F.coalesce(F.flatten("edges"), F.array())).drop("feature_no")
-    return small.unionByName(materialise(swap_column(gathered, "edges", of_edges)))
+    results = of_large(large.drop("geom"), large_outlines(large.select("feature_no", "geom")))
+    return small.unionByName(materialise(results.drop("feature_no")))

@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from arealis.functions.geometry import POINT, Box, z_order
@@ -29,20 +29,40 @@ def link_segments(segments: DataFrame) -> DataFrame:
     A line is read in the direction that sorts lower, and a ring without a junction starts at its lowest point, so the
     result does not depend on the blocks.
     """
+    strands = find_strands(segments)
+    whole = strands.where("not open0 and not open1").select("kind", "line", "is_ring")
+    lines = whole.unionByName(_join_strands(strands.where("open0 or open1")))
+    turned = lines.withColumn("line", F.when(F.col("is_ring"), from_lowest_point("line")).otherwise(F.col("line")))
+    return turned.selectExpr("kind", "least(line, reverse(line)) as line")
+
+
+def find_strands(segments: DataFrame) -> DataFrame:
+    """What each block can link on its own: a numbered ``strand`` with its ``kind`` and ``line``.
+
+    It ``is_ring`` if it closes without passing a junction. ``open0`` and ``open1`` mark the ends that go on in another
+    block, and ``forwards`` says whether it is read in the direction of its first segment.
+    """
     extent = F.struct(F.min("x0"), F.min("y0"), F.max("x0"), F.max("y0"))
     segments, measured = materialise_measuring(segments, n=F.count("*"), extent=extent)
     frame = Box(*(side or 0.0 for side in measured["extent"])).widened(1)
     n_blocks = max(math.ceil(measured["n"] / MAX_BLOCK_SEGMENTS), segments.sparkSession.sparkContext.defaultParallelism)
     blocks = _with_stops(segments).repartitionByRange(n_blocks, F.expr(z_order("x0", "y0", frame)), "x1", "y1")
 
-    schema = f"kind {dict(segments.dtypes)['kind']}, line array<{POINT}>, is_ring boolean, open0 boolean, open1 boolean"
-    strands = materialise(blocks.mapInArrow(_link_block, schema).withColumn("strand", F.monotonically_increasing_id()))
-    whole = strands.where("not open0 and not open1").select("kind", "line", "is_ring")
-    lines = whole.unionByName(_join_strands(strands.where("open0 or open1")))
+    flags = "is_ring boolean, open0 boolean, open1 boolean, forwards boolean"
+    strands = blocks.mapInArrow(_link_block, f"kind {dict(segments.dtypes)['kind']}, line array<{POINT}>, {flags}")
+    return materialise(strands.withColumn("strand", F.monotonically_increasing_id()))
 
-    lines = lines.selectExpr("*", "if(is_ring, int(array_position(line, array_min(line))), 1) as lowest")
-    turned = lines.selectExpr("kind", "slice(line, lowest, size(line)) || slice(line, 2, lowest - 1) as line")
-    return turned.selectExpr("kind", "least(line, reverse(line)) as line")
+
+def chained(steps: str = "steps") -> Column:
+    """Aggregate: one line from the ``line`` of each strand, given its steps forward to the last of them."""
+    part = f"struct(-{steps}, if({steps} = 0, line, slice(line, 1, size(line) - 1)) as points)"
+    return F.expr(f"flatten(sort_array(collect_list({part})).points)")
+
+
+def from_lowest_point(ring: str) -> Column:
+    """A closed line, turned to start and end at its lowest point by x and then y."""
+    lowest = f"int(array_position({ring}, array_min({ring})))"
+    return F.expr(f"slice({ring}, {lowest}, size({ring})) || slice({ring}, 2, {lowest} - 1)")
 
 
 def _with_stops(segments: DataFrame) -> DataFrame:
@@ -80,6 +100,7 @@ def _link_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "is_ring": is_ring,
             "open0": ~is_ring & ~stops[way[first]],
             "open1": ~is_ring & ~stops[way[last] ^ 1],
+            "forwards": way[first] % 2 == 0,
         }
     )
 
@@ -94,9 +115,5 @@ def _join_strands(strands: DataFrame) -> DataFrame:
 
     ways = ranked.groupBy(F.expr("node div 2 as strand")).agg(F.min(F.struct("goal", "steps", "node")).alias("way"))
     placed = strands.join(ways, "strand").withColumn("line", F.expr("if(way.node % 2 = 0, line, reverse(line))"))
-    part = "struct(-way.steps, if(way.steps = 0, line, slice(line, 1, size(line) - 1)) as points)"
-    lines = placed.groupBy("kind", "way.goal").agg(
-        F.expr(f"flatten(sort_array(collect_list({part})).points) as line"),
-        F.expr("bool_and(open0 and open1) as is_ring"),
-    )
-    return lines.drop("goal")
+    is_ring = F.expr("bool_and(open0 and open1) as is_ring")
+    return placed.groupBy("kind", "way.goal").agg(chained("way.steps").alias("line"), is_ring).drop("goal")

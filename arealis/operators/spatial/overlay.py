@@ -11,6 +11,7 @@ from arealis.kernels.outline import covered_twice
 from arealis.operators.spatial import udfs
 from arealis.operators.spatial.box_join import BoxIndex, box_join
 from arealis.operators.spatial.layers import swap_column
+from arealis.operators.spatial.welding import weld_any_size, weld_in_one_task
 
 
 def intersect(left: BoxIndex, right: BoxIndex, condition: str = "true") -> DataFrame:
@@ -46,14 +47,14 @@ def total_areas(fragments: DataFrame, *keys: str) -> DataFrame:
     return totals.where("surplus > 0").drop("surplus")
 
 
-def weld(fragments: DataFrame, *keys: str) -> DataFrame:
+def weld(fragments: DataFrame, *keys: str, any_size: bool = False) -> DataFrame:
     """One valid shape per key, with its ``area_m2``. A group holds only the fragments of its own output row.
 
-    A key's fragments must all be cut from one shape, or from the overlap of two; ``dissolve`` merges any others.
+    A key's fragments must all be cut from one shape, or from the overlap of two; ``dissolve`` merges any others. Where
+    a shape may be as large as a mainland, ``any_size`` spends one more pass to have many tasks link it.
     """
     srid = srid_of(fragments, "edges")
-    grouped = fragments.groupBy(*keys).agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    shapes = swap_column(grouped, "edges", tagged(udfs.welded("edges", srid), "geom", srid)).where("size(geom) > 0")
+    shapes = (weld_any_size if any_size else weld_in_one_task)(fragments, *keys)
     with_edges = shapes.withColumn("edges", geometry.ring_edges())
     return swap_column(with_edges, "edges", geometry.ground_area("edges", srid).alias("area_m2"))
 

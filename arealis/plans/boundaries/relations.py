@@ -64,7 +64,7 @@ def regions_from(tables: Tables) -> DataFrame:
 def clip(layer: DataFrame, mask: DataFrame) -> DataFrame:
     """One row per pair of features with common ground: the attributes of both, its ``geom`` and its ``area_m2``."""
     ground, other = concurrently(layer.sparkSession, lambda: index_ground(layer), lambda: index_ground(mask))
-    return weld(intersect(ground, other), *ground.attributes, *other.attributes)
+    return weld(intersect(ground, other), *ground.attributes, *other.attributes, any_size=True)
 
 
 def divide_between(areas: DataFrame, regions: DataFrame) -> DataFrame:

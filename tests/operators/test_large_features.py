@@ -34,6 +34,11 @@ def test_results_do_not_depend_on_the_tiles(spark, jts, monkeypatch, tile_edges)
         assert ring_counts(jts.read(text_of(shape))) == ring_counts(expected[name])
     areas = {name: shape.getArea() for name, shape in expected.items()}
     assert dict(layers.areas(features).collect()) == approx(areas)
+    centres = dict(layers.centroids(features).collect())
+    assert centres.keys() == SHAPES.keys()
+    for name, shape in expected.items():
+        centre = shape.getCentroid()
+        assert centres[name] == (approx((centre.getX(), centre.getY()), abs=1e-6) if areas[name] else None)
     indexed = dict(total_areas(index_ground(features).rows, "name").collect())
     assert indexed == approx({name: area for name, area in areas.items() if area})
 

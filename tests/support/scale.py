@@ -10,6 +10,7 @@ TINY_BOUNDS = {
     "arealis.operators.spatial.layers.TILE_EDGES": 80,
     "arealis.operators.spatial.lines.MAX_BLOCK_SEGMENTS": 40,
     "arealis.operators.spatial.voronoi.MAX_BLOCK_SITES": 400,
+    "arealis.operators.spatial.welding.MAX_WELD_EDGES": 600,
     "arealis.operators.vectors.MIN_PARTITION_ROWS": 10,
     "arealis.plans.traffic.reports.MAX_BROADCAST_VIEW_BYTES": 0,
     "arealis.sources.census_delivery.MAX_LINES_PER_PART": 600,
