@@ -63,8 +63,29 @@ class Manifest:
         Rows that share a key are ordered by their digests, and a repeated row is a leaf each time, so the root depends
         on the rows alone and not on their order. Columns outside the recipe are ignored. An empty table has no root.
         """
-        leaves = stage(_numbered(stage(recipe.hashed(rows)), ["key", "digest"], within=["tree"]))
-        groups = Forest.grow(leaves, recipe.arity, recipe.block_levels)
+        leaves = stage(_as_leaves(recipe.hashed(rows)))
+        return cls._crowned(recipe, leaves, Forest.grow(leaves, recipe.arity, recipe.block_levels))
+
+    def extended(self, rows: DataFrame) -> Manifest:
+        """The manifest that :meth:`build` gives for the dataset with these rows added. No earlier row is read again.
+
+        Rows that sort after the rest of their group are appended to its log, of which only the last page of each tier
+        is built again. A row that sorts earlier moves the leaves behind it, so their pages are built again too.
+        """
+        added, order = stage(self.recipe.hashed(rows)), F.struct("key", "digest")
+        firsts = stage(added.groupBy("tree").agg(F.min(order).alias("first_added")))
+        earlier, moves = self.leaves.join(firsts, "tree", "left"), order > F.col("first_added")
+        settled = earlier.where(F.isnull("first_added") | ~moves).select(self.leaves.columns)
+        counts = earlier.where(~moves).groupBy("tree").count()
+        changes = stage(firsts.join(counts, "tree", "left").selectExpr("tree", "coalesce(count, 0) as n_settled"))
+
+        tails = _as_leaves(earlier.where(moves).select(added.columns).union(added)).join(changes, "tree")
+        tails = tails.withColumn("index", F.col("n_settled") + F.col("index")).drop("n_settled")
+        leaves = stage(settled.unionByName(tails))
+        return self._crowned(self.recipe, leaves, self.groups.extended(leaves, changes))
+
+    @classmethod
+    def _crowned(cls, recipe: Recipe, leaves: DataFrame, groups: Forest) -> Manifest:
         subroots = _numbered(groups.roots(), ["tree"])
         crown = Forest.grow(subroots.withColumn("tree", F.lit("")), recipe.arity, recipe.block_levels)
         top = crown.roots().first()
@@ -128,6 +149,12 @@ class Manifest:
         return cls(recipe, leaves, store.load("subroots"), root=notes["root"], **forests)
 
 
+def _as_leaves(hashed: DataFrame) -> DataFrame:
+    """Numbers each tree's rows. Equal ones are first told apart, so that the sort can cut through many copies."""
+    copies = stage(hashed.withColumn("copy", F.monotonically_increasing_id()))
+    return _numbered(copies, ["key", "digest", "copy"], within=["tree"]).drop("copy")
+
+
 def _numbered(rows: DataFrame, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
     return number_rows(rows, order, "index", within).withColumn("index", F.col("index") - 1)
 

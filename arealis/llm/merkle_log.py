@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import pyarrow as pa
@@ -38,23 +38,22 @@ class Forest:
     @classmethod
     def grow(cls, leaves: DataFrame, arity: int, block_levels: int) -> Forest:
         """Builds and stages the trees over ``tree``, ``index`` and ``digest``. Each tree's leaves count from 0."""
-        node_type = arrow_schema(f"nodes {NODES}").types[0]
+        return cls([], arity, block_levels)._stack(leaves)
 
-        @F.arrow_udf(NODES)
-        def build_pages(inputs: pa.Array, blocks: pa.Array) -> pa.Array:
-            pages = zip(inputs.to_pylist(), blocks.to_pylist())
-            return pa.array([list(_append(own, block, arity, block_levels)) for own, block in pages], node_type)
+    def extended(self, leaves: DataFrame, changes: DataFrame) -> Forest:
+        """The trees over all present ``leaves``, of which only the pages over new or moved ones are built again.
 
+        ``changes`` has each new or grown ``tree`` with ``n_settled``, the number of its leaves that stay in place.
+        """
         tiers, nodes = [], leaves
-        while True:
-            blocks = nodes.groupBy("tree", F.expr(f"index div {arity**block_levels}").alias("block"))
-            blocks = blocks.agg(F.expr("sort_array(collect_list(struct(index, digest))).digest as inputs"))
-            pages = blocks.withColumns({"n_inputs": F.size("inputs"), "nodes": build_pages("inputs", "block")})
-            pages, measured = stage_measuring(pages.drop("inputs"), last_block=F.max("block"))
-            tiers.append(pages)
-            if not measured["last_block"]:
-                return cls(tiers, arity, block_levels)
-            nodes = _tops(pages)
+        for tier, earlier in enumerate(self.tiers, 1):
+            is_stale = F.expr(f"coalesce(block >= n_settled div {self._width**tier}, false)")
+            built, is_top = self._build_pages(self._in_blocks(nodes).join(changes, "tree").where(is_stale))
+            kept = earlier.join(changes, "tree", "left").where(~is_stale).drop("n_settled")
+            tiers.append(kept.unionByName(built))
+            nodes = _tops(tiers[-1])
+        forest = replace(self, tiers=tiers)
+        return forest if is_top else forest._stack(nodes)
 
     def roots(self) -> DataFrame:
         """Each ``tree`` with its root as ``digest``. That of a lone leaf is the leaf."""
@@ -84,13 +83,41 @@ class Forest:
             above = self._climb(_tops(lower).drop("digest"), pages, above).withColumnRenamed("index", "block")
         return self._climb(asked, self.tiers[0], above)
 
+    @property
+    def _width(self) -> int:
+        """The number of inputs of a full block."""
+        return self.arity**self.block_levels
+
+    def _stack(self, nodes: DataFrame) -> Forest:
+        """Adds tiers over the nodes until every tree has a single page on top."""
+        pages, is_top = self._build_pages(self._in_blocks(nodes))
+        forest = replace(self, tiers=[*self.tiers, pages])
+        return forest if is_top else forest._stack(_tops(pages))
+
+    def _in_blocks(self, nodes: DataFrame) -> DataFrame:
+        return nodes.withColumn("block", F.expr(f"index div {self._width}"))
+
+    def _build_pages(self, nodes: DataFrame) -> tuple[DataFrame, bool]:
+        """The staged page of each block, and whether each of them is the first of its tree."""
+        node_type, arity, block_levels = arrow_schema(f"nodes {NODES}").types[0], self.arity, self.block_levels
+
+        @F.arrow_udf(NODES)
+        def build_pages(inputs: pa.Array, blocks: pa.Array) -> pa.Array:
+            pages = zip(inputs.to_pylist(), blocks.to_pylist())
+            return pa.array([list(_append(own, block, arity, block_levels)) for own, block in pages], node_type)
+
+        inputs = F.expr("sort_array(collect_list(struct(index, digest))).digest as inputs")
+        blocks = nodes.groupBy("tree", "block").agg(inputs)
+        pages = blocks.withColumns({"n_inputs": F.size("inputs"), "nodes": build_pages("inputs", "block")})
+        pages, measured = stage_measuring(pages.drop("inputs"), last_block=F.max("block"))
+        return pages, not measured["last_block"]
+
     def _climb(self, asked: DataFrame, pages: DataFrame, above: DataFrame) -> DataFrame:
         """The steps from each asked input to the top of its page, and then those from that top."""
-        width = self.arity**self.block_levels
         pages = pages.selectExpr(
             "tree", "block", "n_inputs", "nodes.digest as digests", "element_at(nodes.level, -1) as height"
         )
-        placed = asked.selectExpr("*", f"index div {width} as block", f"index % {width} as place")
+        placed = asked.selectExpr("*", f"index div {self._width} as block", f"index % {self._width} as place")
         found = _merge(placed, _merge(pages, above, "tree", "block"), "tree", "block")
         sides = f"'left', {self._siblings(1 - self.arity, -1)}, 'right', {self._siblings(1, self.arity - 1)}"
         steps = f"transform(slice({self._spans(self.block_levels)}, 1, height), span -> named_struct({sides}))"

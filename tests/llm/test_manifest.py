@@ -4,6 +4,8 @@ from itertools import groupby
 import pytest
 
 from arealis.llm.manifest import Manifest, Recipe
+from arealis.llm.merkle_log import Forest
+from arealis.operators.ranking import number_rows
 from tests.llm.corpus import ODD_ROWS, Writer, documents, rows_of
 
 FIELDS = ("doc_id", "text", "source")
@@ -64,22 +66,29 @@ def table(spark, rows):
     return documents(spark, rows, clashing=True, source=[row[2] for row in rows], **clashing)
 
 
+def assert_logs_equal_brute_force(manifest, rows):
+    arity = manifest.recipe.arity
+    trees, root, _ = brute_force([(row[2], row[0], leaf_of(*row)) for row in rows], arity)
+    expected = [
+        ("" if name is None else f"/{name}", position, *node)
+        for name, levels in trees.items()
+        for position, node in enumerate(postorder(levels, arity, len(levels) - 1, 0))
+    ]
+    assert manifest.root == root
+    assert sorted(tuple(row.values()) for row in rows_of(manifest.groups.log())) == sorted(expected)
+
+
 @pytest.mark.parametrize(("arity", "block_levels"), [(3, 2), (3, 6), (2, 3)])
 def test_roots_proofs_and_log_agree_with_brute_force(spark, arity, block_levels):
     rows = corpus()
-    trees, root, proofs = brute_force([(row[2], row[0], leaf_of(*row)) for row in rows], arity)
+    _, root, proofs = brute_force([(row[2], row[0], leaf_of(*row)) for row in rows], arity)
     manifest = Manifest.build(table(spark, rows), Recipe(FIELDS, arity=arity, block_levels=block_levels))
     audited = rows_of(manifest.audit(table(spark, rows[::-1])))
     assert manifest.root == root and sorted(row["leaf"] for row in audited) == sorted(leaf_of(*row) for row in rows)
     for row in audited:
         assert (row["subroot"], row["proof"]) == proofs[row["leaf"]]
         assert row["verified"] and row["folded_root"] == row["root"] == root
-
-    assert sorted(tuple(node.values()) for node in rows_of(manifest.groups.log())) == sorted(
-        ("" if name is None else f"/{name}", position, *node)
-        for name, levels in trees.items()
-        for position, node in enumerate(postorder(levels, arity, len(levels) - 1, 0))
-    )
+    assert_logs_equal_brute_force(manifest, rows)
 
 
 def test_a_saved_manifest_shows_what_was_changed_added_and_lost(spark, tmp_path):
@@ -107,3 +116,50 @@ def test_a_lone_row_is_its_own_root_and_an_empty_table_has_none(spark):
     empty = Manifest.build(table(spark, []), Recipe(FIELDS))
     assert empty.root is None and rows_of(empty.audit(table(spark, []))) == []
     assert [row["verified"] for row in rows_of(empty.audit(lone))] == [False]
+
+
+def test_a_saved_manifest_that_is_extended_equals_one_of_all_rows(spark, tmp_path):
+    before = {"outgrows its tiers": range(9), "full page": range(3), "idle": range(5), None: range(0, 16, 2)}
+    after = {"outgrows its tiers": range(9, 30), "full page": [3], "new": range(4), None: [7, 8, 8, 99]}
+    earlier, later = ([(i, f"text {i}", name) for name in ids for i in ids[name]] for ids in (before, after))
+    earlier += [(None, "no id", "odd"), (1, None, "odd")]
+    later += [(None, "no id", "odd"), (None, "none either", "odd"), (1, "", "odd")]
+    Manifest.build(table(spark, earlier), Recipe(FIELDS, block_levels=1)).save(str(tmp_path))
+    manifest = Manifest.load(spark, str(tmp_path)).extended(table(spark, later))
+    assert_logs_equal_brute_force(manifest, earlier + later)
+    verdicts = [row["verified"] for row in rows_of(manifest.audit(table(spark, earlier + later)))]
+    assert verdicts == [True] * len(earlier + later)
+
+
+def test_appending_builds_only_the_last_page_of_each_tier(spark, monkeypatch):
+    rows = [(i, f"text {i}", "web") for i in range(203)]
+    manifest, n_pages = Manifest.build(table(spark, rows[:200]), Recipe(FIELDS, block_levels=2)), []
+
+    def counting(forest, nodes, build=Forest._build_pages):
+        n_pages.append(nodes.where("tree = '/web'").select("block").distinct().count())
+        return build(forest, nodes)
+
+    monkeypatch.setattr(Forest, "_build_pages", counting)
+    assert_logs_equal_brute_force(manifest.extended(table(spark, rows[200:])), rows)
+    assert n_pages == [1, 1, 1, 0]
+
+
+def test_an_empty_manifest_can_be_extended_and_no_rows_change_nothing(spark):
+    rows = [(i, f"text {i}", "web") for i in range(4)]
+    some, none = table(spark, rows), table(spark, [])
+    assert_logs_equal_brute_force(Manifest.build(none, Recipe(FIELDS)).extended(some).extended(none), rows)
+
+
+def test_many_copies_of_one_row_are_numbered_by_several_tasks(spark, monkeypatch):
+    session, n_files = spark.newSession(), []
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+
+    def counting(*arguments):
+        numbered = number_rows(*arguments)
+        n_files.append(len(numbered.inputFiles()))
+        return numbered
+
+    monkeypatch.setattr("arealis.llm.manifest.number_rows", counting)
+    rows = [(1, "same row", "web")] * 2000
+    assert_logs_equal_brute_force(Manifest.build(table(session, rows), Recipe(FIELDS)), rows)
+    assert n_files[0] >= 4
