@@ -35,6 +35,10 @@ class Quantiser(NamedTuple):
     def width(self) -> int:
         return self.first.shape[1] + self.second.shape[1]
 
+    def widened(self, width: int) -> Quantiser:
+        """The same cells for vectors of up to this width. The centroids are zero in any further components."""
+        return self._replace(second=np.pad(self.second, [(0, 0), (0, max(width - self.width, 0))]))
+
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         first, second = map(_nearest_centroids, np.hsplit(vectors, [self.first.shape[1]]), self)
         return (first * len(self.second) + second).astype(np.int32)

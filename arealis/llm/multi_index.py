@@ -11,7 +11,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -20,6 +20,8 @@ from arealis.llm.kernels.arrays import bounds_of, run_bounds
 from arealis.llm.kernels.quantiser import ROUNDING, Points, Quantiser, as_rows, multi_sequence, rerank
 from arealis.llm.staging import stage
 from arealis.operators.joins import MAX_BLOCK_ROWS, split_hot_keys
+from arealis.runtime import collect_bounded
+from arealis.sources.store import DatasetStore
 
 logger = logging.getLogger(__name__)
 
@@ -64,16 +66,39 @@ class MultiIndex:
         n_centroids = min(math.isqrt(n_rows // cell_entries) + 1, MAX_CENTROIDS)
         sample = _lowest_hashes(points, min(SAMPLE_PER_CENTROID * n_centroids, max_sample), n_rows)
         quantiser = Quantiser.fit(as_rows(sample["vector"], width), n_centroids)
+        return cls._over(quantiser, _filed(points, quantiser), (id_column, vector_column))
 
-        @F.arrow_udf("int")
-        def cell_of(vectors: pa.Array) -> pa.Array:
-            return pa.array(quantiser.cells(as_rows(vectors, width)))
+    def extended(self, rows: DataFrame) -> MultiIndex:
+        """The index with further rows, filed under the same centroids. No earlier vector is read or moved.
+
+        Rows unlike those that the centroids were fitted on crowd into few cells. That makes a search slower, but its
+        depth is measured afresh, so its recall holds.
+        """
+        points = _usable(rows, *self.columns)
+        quantiser = self.quantiser.widened(points.selectExpr("max(size(vector))").first()[0] or 0)
+        return self._over(quantiser, self.entries.unionByName(_filed(points, quantiser)), self.columns)
+
+    def save(self, folder: str) -> None:
+        """Writes the index to a folder that holds none yet. It can be loaded only once all of it is there."""
+        store = DatasetStore(self.entries.sparkSession, folder)
+        store.require_absent("entries")
+        halves = [pa.array([half.tolist()]) for half in self.quantiser]
+        store.save("centroids", store.spark.createDataFrame(pa.table(halves, names=Quantiser._fields)))
+        store.save("entries", self.entries, notes={"columns": self.columns})
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MultiIndex:
+        store = DatasetStore(spark, folder)
+        entries, columns = store.load("entries"), tuple(store.notes("entries")["columns"])
+        [halves] = collect_bounded(store.load("centroids"), 1, "quantisers").to_pylist()
+        return cls._over(Quantiser(**{name: np.array(half) for name, half in halves.items()}), entries, columns)
 
-        entries = stage(points.withColumn("cell", cell_of("vector")))
+    @classmethod
+    def _over(cls, quantiser: Quantiser, entries: DataFrame, columns: tuple[str, str]) -> MultiIndex:
         cells, counts = entries.groupBy("cell").agg(F.count_distinct("id")).toArrow().columns
         cell_sizes = np.zeros(quantiser.n_cells, np.int64)
         cell_sizes[cells.to_numpy()] = counts.to_numpy()
-        return cls(quantiser, entries, cell_sizes, (id_column, vector_column))
+        return cls(quantiser, entries, cell_sizes, columns)
 
     def depth_for(self, queries: DataFrame, k: int, recall: float = 0.95, n_trials: int = 200) -> int:
         """How many cells a search must visit to find the share ``recall`` of the true ``k`` nearest.
@@ -145,6 +170,14 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     return usable.select(ids.alias("id"), vector.alias("vector"))
 
 
+def _filed(points: DataFrame, quantiser: Quantiser) -> DataFrame:
+    @F.arrow_udf("int")
+    def cell_of(vectors: pa.Array) -> pa.Array:
+        return pa.array(quantiser.cells(as_rows(vectors, quantiser.width)))
+
+    return stage(points.withColumn("cell", cell_of("vector")))
+
+
 def _lowest_hashes(points: DataFrame, n_wanted: int, n_rows: int) -> pa.Table:
     """A repeatable sample. Only a few times as many rows as are wanted leave their tasks."""
     lot = F.pmod(F.xxhash64("id", "vector"), F.lit(1 << 52)) / (1 << 52)

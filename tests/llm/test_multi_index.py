@@ -99,3 +99,23 @@ def test_odd_rows_and_fewer_candidates_than_wanted(spark):
 def test_empty_tables(spark):
     some, none = table(spark, [(1, [1.0]), (2, [2.0])]), table(spark, [])
     assert rows_of(MultiIndex.build(none).search(some, 3)) == rows_of(MultiIndex.build(some).search(none, 3)) == []
+
+
+def test_a_saved_index_takes_further_and_longer_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(3).normal(size=(600, 9)).astype(np.float32)
+    vectors[:400, 7:] = 0
+    earlier, later = table(spark, list(enumerate(vectors[:400, :7]))), table(spark, list(enumerate(vectors))[390:])
+    built = MultiIndex.build(earlier)
+    built.save(str(tmp_path))
+    with pytest.raises(FileExistsError):
+        built.save(str(tmp_path))
+
+    loaded, queries = MultiIndex.load(spark, str(tmp_path)), table(spark, list(enumerate(vectors))[::20])
+    assert answers(loaded.search(queries, 5, depth=4)) == answers(built.search(queries, 5, depth=4))
+    index = loaded.extended(later).extended(table(spark, [(1, None)]))
+    found = answers(index.search(queries, 10, depth=index.quantiser.n_cells))
+    assert index.cell_sizes.sum() == 600
+    assert {query: list(dict(own)) for query, own in found.items()} == {
+        query: brute_force(vectors, query, 10) for query in range(0, 600, 20)
+    }
+    assert recall(answers(index.search(queries, 10)), vectors, 10) >= 0.9
