@@ -75,10 +75,13 @@ class DatasetStore:
         periods: Collection[str] | None = None,
         notes: dict | None = None,
     ) -> None:
-        """Replaces ``periods``, by default those changed, by ``combine`` of their stored rows and the changes."""
+        """Replaces ``periods``, by default those changed, by ``combine`` of their stored rows and the changes.
+
+        Rows that were stored without a period may belong to any, so they always take part.
+        """
         version, kept = self._version(name), {}
         if version:
-            periods = _periods_of(changes, period) if periods is None else periods
+            periods = {"", *(_periods_of(changes, period) if periods is None else periods)}
             changes = changes.unionByName(self._read(name, version, periods))
             kept = {key: folders for key, folders in version["folders"].items() if key not in periods}
         merged = combine(changes)

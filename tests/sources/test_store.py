@@ -52,6 +52,14 @@ def test_a_merge_rewrites_only_the_periods_that_it_touches(spark, store):
     assert dict(store.load("totals").collect()) == {JANUARY: 1, FEBRUARY: 7}
 
 
+def test_a_dataset_that_was_saved_whole_is_split_by_its_first_merge(spark, store):
+    store.save("totals", spark.createDataFrame([(JANUARY, 1), (FEBRUARY, 2)], "month date, n long"))
+    change = spark.createDataFrame([(FEBRUARY, 5)], "month date, n long")
+    store.merge("totals", change, lambda both: both.groupBy("month").agg(F.sum("n").alias("n")), period=F.col("month"))
+    assert sorted(store.load("totals").collect()) == [(JANUARY, 1), (FEBRUARY, 7)]
+    assert store.load("totals", [str(JANUARY)]).count() == 1
+
+
 def test_small_changes_to_a_large_total_rewrite_little_and_expire(spark, store, tmp_path):
     def add(writer, n_keys):
         rows = spark.range(0, n_keys, 1, 1).selectExpr("id", "1L as n")
