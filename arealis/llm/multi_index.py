@@ -20,7 +20,7 @@ from arealis.llm.kernels.arrays import bounds_of, run_bounds
 from arealis.llm.kernels.quantiser import ROUNDING, Points, Quantiser, as_rows, multi_sequence, rerank
 from arealis.llm.staging import stage
 from arealis.operators.joins import MAX_BLOCK_ROWS, split_hot_keys
-from arealis.runtime import collect_bounded
+from arealis.runtime import collect_bounded, task_count
 from arealis.sources.store import DatasetStore
 
 logger = logging.getLogger(__name__)
@@ -139,7 +139,7 @@ class MultiIndex:
             return pa.array(shards[cells.to_numpy()])
 
         points = _usable(queries, *self.columns).withColumn("variant", F.xxhash64("vector"))
-        points = points.repartition(max(self._cores, int(shards[-1])), "id", "variant").distinct()
+        points = points.repartition(max(self._cores, len(np.unique(shards))), "id", "variant").distinct()
         plan = partial(_plan_visits, quantiser=quantiser, sizes=self.cell_sizes, shards=shards, depth=depth, k=k)
         routes = stage(points.mapInArrow(plan, f"{points.schema.toDDL()}, reach double, shards array<int>"))
         visitors = routes.withColumn("shard", F.explode("shards")).drop("shards")
@@ -160,7 +160,16 @@ class MultiIndex:
         """The shard of each cell. Shards are ranges of cells of about equal weight, and at least one for each core."""
         before = bounds_of(self.cell_sizes)
         shard_entries = min(SHARD_NUMBERS // self.quantiser.width, before[-1] // self._cores) + 1
-        return (before[:-1] // shard_entries).astype(np.int32)
+        numbers = before[:-1] // shard_entries
+        return _even_keys(self.entries.sparkSession, int(numbers[-1]) + 1)[numbers]
+
+
+def _even_keys(spark: SparkSession, n_keys: int) -> np.ndarray:
+    """Keys that a shuffle deals to its tasks in turn. Of consecutive ones, some tasks get several and others none."""
+    n_tasks = task_count(spark)
+    keys = spark.range(2 * n_keys + 20 * n_tasks).selectExpr("int(id) as key")
+    turn = F.row_number().over(Window.partitionBy(F.pmod(F.hash("key"), F.lit(n_tasks))).orderBy("key"))
+    return keys.withColumn("turn", turn).orderBy("turn", "key").limit(n_keys).toArrow()["key"].to_numpy()
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:

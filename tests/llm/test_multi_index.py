@@ -5,6 +5,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from arealis.llm import jobs
 from arealis.llm.kernels.quantiser import multi_sequence
@@ -119,3 +120,18 @@ def test_a_saved_index_takes_further_and_longer_vectors(spark, tmp_path):
         query: brute_force(vectors, query, 10) for query in range(0, 600, 20)
     }
     assert recall(answers(index.search(queries, 10)), vectors, 10) >= 0.9
+
+
+def test_every_shard_is_searched_by_a_task_of_its_own(spark, monkeypatch):
+    def report_task(visitors, held, quantiser, k):
+        task = TaskContext.get().partitionId()
+        return pa.table({"query_id": [min(held["cell"].to_pylist())], "variant": [0], "vec_id": [task], "score": [0.0]})
+
+    monkeypatch.setattr("arealis.llm.multi_index._search_shard", report_task)
+    rows = table(spark, list(enumerate(np.random.default_rng(4).normal(size=(2000, 8)).astype(np.float32))))
+    index = MultiIndex.build(rows)
+    found = index.search(rows.where("vec_id < 5"), 1, index.quantiser.n_cells)
+    # Queries and entries are shuffled once each, and so are the neighbours found.
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 3
+    tasks = [row["vec_id"] for row in rows_of(found)]
+    assert len(tasks) == len(set(tasks)) == len(set(index._shards()[index.cell_sizes > 0]))
