@@ -2,48 +2,49 @@
 
 With items ordered from rare to common, two similar sets must share items among the first few of each (Xiao et al.
 2008), and the fewer the more their sizes differ. Items are dealt into groups, so few that two of the shared ones must
-fall in the same group (Wang et al. 2016). Candidates therefore come from a join on the two sets' size bands and a pair
-of rare items. A fixed-width signature then bounds the overlap (Sandes et al. 2020), so that few candidates are counted
-in full. Equal sets are searched as one. No set is ever gathered into a single row.
+fall in the same group (Wang et al. 2016). A signature then bounds the overlap (Sandes et al. 2020), so that few
+candidates are counted in full. Equal sets are searched as one.
+
+Sets are dealt into blocks by size band, and a task matches two blocks whose bands are close enough. Candidates far
+outnumber the items when those are popular, so they are settled in the task that finds them and are never shuffled or
+stored. A set travels as one row of four bytes per item, which must fit in a task.
 """
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arealis.kernels.sets import Sets, overlaps
 from arealis.operators.joins import join_null_safe, split_hot_keys
 from arealis.operators.ranking import number_rows
-from arealis.runtime import concurrently, materialise
+from arealis.runtime import materialise
 
 BANDS_PER_DOUBLING = 4
+# When blocks are sized, this many items count as one row, and a set's other columns as a few items more.
+ITEMS_PER_ROW, SET_OVERHEAD = 1_000, 16
 
 _BANDS = ["low_band", "high_band"]
-_SIGNATURE = [f"signature_{word}" for word in range(16)]
 
 
 def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> DataFrame:
     """Pairs ``key < other`` with ``n_shared`` and ``jaccard``, from distinct rows of a set's key and an item."""
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
-    spark = members.sparkSession
     members = materialise(members.select(F.col(key).alias("key"), F.col(item).alias("item")))
     ranks = number_rows(members.groupBy("item").count(), ["count", "item"], "rank")
-    members = members.join(ranks, "item").select("key", "rank")
-    sets, members = concurrently(
-        spark, lambda: materialise(_describe(members)), lambda: number_rows(members, ["rank"], "position", ["key"])
-    )
+    sets = materialise(_describe(members.join(ranks, "item").selectExpr("key", "int(rank) as rank")))
 
     firsts = sets.groupBy("fingerprint").agg(F.min("key").alias("original"))
-    sets = join_null_safe(sets, firsts, ["fingerprint"]).drop("fingerprint")
-    originals = materialise(sets.where("key = original").drop("original"))
+    copies = materialise(join_null_safe(sets, firsts, ["fingerprint"]).select("key", "original"))
+    originals = sets.join(materialise(copies.where("key != original").select("key")), "key", "left_anti")
 
-    loose = threshold * (1 - 1e-9)
-    met = _meetings(join_null_safe(members, originals.select("key", "size"), ["key"]), loose).distinct()
-    candidates = _within_signature_bound(met, originals, loose)
-    similar = _count_shared(candidates, members).where(F.col("jaccard") >= threshold)
+    met = _meetings(originals, threshold * (1 - 1e-9)).where("(other_size, other) < (size, key)")
+    similar = met.selectExpr("key", "other", "n_shared", "n_shared / (size + other_size - n_shared) as jaccard")
     equal = originals.selectExpr("key", "key as other", "size as n_shared", "1D as jaccard")
-    return _for_all_copies(similar.unionByName(equal), sets).withColumnRenamed("key", key)
+    pairs = similar.where(F.col("jaccard") >= threshold).unionByName(equal)
+    return _for_all_copies(pairs, copies).withColumnRenamed("key", key)
 
 
 def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -56,74 +57,32 @@ def _for_all_copies(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _describe(members: DataFrame) -> DataFrame:
-    """Each set's size, a 128-bit fingerprint, and a signature in which every item flips one bit."""
-    flips = [
-        F.expr(f"bit_xor(if((rank div 64) % {len(_SIGNATURE)} = {word}, shiftleft(1L, int(rank % 64)), 0L)) as {name}")
-        for word, name in enumerate(_SIGNATURE)
-    ]
+    """Each set's ``size``, a 128-bit ``fingerprint``, and the ``gaps`` between its ranks, which compress well."""
     fingerprint = F.expr("struct(bit_xor(xxhash64(rank, 1)) as high, bit_xor(xxhash64(2, rank)) as low) as fingerprint")
-    return members.groupBy("key").agg(F.count("*").alias("size"), fingerprint, *flips)
-
-
-def _meetings(members: DataFrame, threshold: float) -> DataFrame:
-    """A row for each token that two sets share, the smaller set being ``other``.
+    ranks = F.sort_array(F.collect_list("rank")).alias("ranks")
+    sets = members.groupBy("key").agg(F.count("*").alias("size"), fingerprint, ranks)
+    gaps = "transform(ranks, (rank, i) -> rank - coalesce(get(ranks, i - 1), 0)) as gaps"
+    return sets.selectExpr("key", "size", "fingerprint", gaps)
 
-    Sets that hold much of all there is share many tokens. Where two bands have fewer pairs of sets than matches of
-    tokens, all their sets get one and the same token, so that the join is never more work than comparing them.
-    """
-    tokens = materialise(_tokens(members, threshold))
-    counts = "count_if(is_larger) * count_if(not is_larger)"
-    matches = tokens.groupBy(*_BANDS, "token").agg(F.expr(f"{counts} as n")).groupBy(*_BANDS).agg(F.sum("n").alias("n"))
-    pairs = tokens.select(*_BANDS, "is_larger", "key").distinct().groupBy(*_BANDS).agg(F.expr(f"{counts} as n_pairs"))
-    tokens = tokens.join(materialise(matches.join(pairs, _BANDS).where("n > 0")), _BANDS)
-    tokens = tokens.selectExpr("key", "size", "is_larger", *_BANDS, "if(n > n_pairs, 0, token) as token")
-    tokens = materialise(tokens.distinct())
-    larger, smaller = (tokens.where(side) for side in ("is_larger", "not is_larger"))
-    larger, smaller, keys = split_hot_keys(larger, smaller, [*_BANDS, "token"], "key")
-    met = larger.alias("a").join(smaller.alias("b"), keys)
-    return met.selectExpr("a.key", "b.key as other", "(b.size, b.key) < (a.size, a.key) as in_order")
 
-
-def _tokens(members: DataFrame, threshold: float) -> DataFrame:
-    """A set's pairs of rare items, for each band that a similar set's size may be in. A tiny set's are single items."""
+def _meetings(sets: DataFrame, threshold: float) -> DataFrame:
+    """``n_shared`` and both sizes of each pair of sets that no filter rules out, ``other`` being no larger."""
 
     def band(size: str) -> str:
         return f"floor({BANDS_PER_DOUBLING} * log2({size}))"
 
-    def least_size(name: str) -> str:
-        return f"pow(2, {name} / {BANDS_PER_DOUBLING})"
-
-    own, needed = band("size"), threshold / (1 + threshold)
-    lower, higher = band(f"ceil(size * {threshold!r}D)"), band(f"floor(size / {threshold!r}D)")
-    partner = f"if(is_larger, {least_size('low_band')}, greatest(size, {least_size('high_band')}))"
-    prefixes = (
-        members.selectExpr("*", "explode(array(true, false)) as is_larger")
-        .selectExpr("*", f"explode(sequence({own}, if(is_larger, {lower}, {higher}))) as band")
-        .selectExpr("*", f"least(band, {own}) as low_band", f"greatest(band, {own}) as high_band")
-        .selectExpr("*", f"floor({least_size('low_band')} * {threshold / 2!r}D) as n_groups")
-        .where(f"size - position + 1 + n_groups >= greatest({threshold!r}D * size, {needed!r}D * (size + {partner}))")
-    )
-    groups = prefixes.groupBy("key", "size", "is_larger", *_BANDS, "n_groups", F.expr("try_mod(rank, n_groups)"))
-    pairs = "flatten(transform(ranks, (a, i) -> transform(slice(ranks, i + 2, size(ranks)), b -> xxhash64(a, b))))"
-    listed = groups.agg(F.sort_array(F.collect_list("rank")).alias("ranks"))
-    return listed.selectExpr("key", "size", "is_larger", *_BANDS, f"explode(if(n_groups = 0, ranks, {pairs})) as token")
-
-
-def _within_signature_bound(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
-    both = pairs.where("in_order").join(sets.alias("a"), "key")
-    both = both.join(sets.withColumnRenamed("key", "other").alias("b"), "other")
-    differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _SIGNATURE)
-    close = both.where(f"{differing} <= {(1 - threshold) / (1 + threshold)!r}D * (a.size + b.size)")
-    return close.selectExpr("key", "other", "a.size + b.size as sizes")
-
-
-def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
-    """Counts common items 64 at a time, from each set's non-empty bitmap words."""
-    words = members.groupBy("key", F.expr("rank div 64 as word")).agg(F.expr("bit_or(shiftleft(1L, int(rank % 64)))"))
-    return (
-        candidates.join(words.toDF("other", "word", "other_bits"), "other")
-        .join(words.toDF("key", "word", "bits"), ["key", "word"])
-        .groupBy("key", "other", "sizes")
-        .agg(F.expr("sum(bit_count(bits & other_bits)) as n_shared"))
-        .selectExpr("key", "other", "n_shared", "n_shared / (sizes - n_shared) as jaccard")
-    )
+    def match(larger: pa.Table, smaller: pa.Table) -> pa.Table:
+        a, b = (Sets.read(side["gaps"].combine_chunks()) for side in (larger, smaller))
+        own, other, n_shared = overlaps(a, b, threshold)
+        columns = [larger["key"].take(own), smaller["key"].take(other), a.sizes[own], b.sizes[other], n_shared]
+        return pa.table(columns, ["key", "other", "size", "other_size", "n_shared"])
+
+    own, lower, higher = band("size"), band(f"ceil(size * {threshold!r}D)"), band(f"floor(size / {threshold!r}D)")
+    sets, kind = sets.select("key", "size", "gaps"), dict(sets.dtypes)["key"]
+    larger = sets.selectExpr("*", f"explode(sequence({lower}, {own})) as low_band", f"{own} as high_band")
+    smaller = sets.selectExpr("*", f"{own} as low_band", f"explode(sequence({own}, {higher})) as high_band")
+    smaller = smaller.toDF(*smaller.columns)  # the two sides of a cogroup must not share columns
+    weight = f"(size + {SET_OVERHEAD}) / {ITEMS_PER_ROW}"
+    larger, smaller, keys = split_hot_keys(larger, smaller, _BANDS, "key", weight=weight)
+    schema = f"key {kind}, other {kind}, size bigint, other_size bigint, n_shared bigint"
+    return larger.groupBy(*keys).cogroup(smaller.groupBy(*keys)).applyInArrow(match, schema)
