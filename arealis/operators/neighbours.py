@@ -5,6 +5,9 @@ compares itself with the coarse centres, with the lists' centres in its nearest
 nearest lists. How many cells and lists is measured rather than guessed: one pass finds the true neighbours of some
 trial vectors, and the search goes as deep as it must to find the wanted share of those. Only the coarse centres, whose
 number grows with the square root of the table's size, are held in one place.
+
+Nearby cells are kept together in *shards*. A vector travels to a shard once, however many lists it searches there, and
+only its nearest members of the whole shard come back.
 """
 
 from __future__ import annotations
@@ -17,18 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from arealis.kernels.arrays import nest
-from arealis.operators.joins import split_hot_keys
+from arealis.kernels.arrays import nest, run_starts, runs, unnest
 from arealis.operators.kmeans import lloyd, nearest_centres, seeded_centres
 from arealis.operators.vectors import Vectors, as_matrix
-from arealis.runtime import materialise
+from arealis.runtime import materialise, materialise_counting
 
 LIST_SIZE = 32
 MAX_SHARD_VECTORS = 100_000
+# A shard is copied for each block of its visitors. Blocks are bounded by their rows, and by the rows that they give.
+MIN_BLOCK_VISITS, MAX_BLOCK_VISITS, MAX_BLOCK_FOUND = 1_000, 100_000, 2_000_000
 
 _SEED = 42
 _ITERATIONS = 5
 _ROWS_AT_ONCE = 256
+_NUMBERS_AT_ONCE = 1 << 20
+_LIST_BITS = 24
 
 
 def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97, n_trials: int = 1_000) -> DataFrame:
@@ -48,10 +54,11 @@ def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97, n_trials:
     for number, size in members.groupBy("cell").count().collect():
         cell_sizes[number] = size
     members, lists = _file_in_lists(members, cell_sizes, width)
+    cell_shard = F.lit(_pack_cells(centres, cell_sizes / LIST_SIZE).tolist())[F.col("cell")]
 
     def rank_lists(queries: DataFrame, n_cells: int, n_lists: int) -> DataFrame:
-        in_cells = queries.select("key", "vector", F.explode(_nearest_cells(centres, n_cells)).alias("cell"))
-        found = _search(materialise(in_cells), lists.withColumnRenamed("list", "key"), "cell", n_lists, width)
+        in_cells = queries.select("key", F.explode(_nearest_cells(centres, n_cells)).alias("cell"))
+        found = _search(in_cells, lists.withColumnRenamed("list", "key"), "cell", cell_shard, queries, n_lists, width)
         return _top(found, "key", ["distance", "neighbour"], n_lists).selectExpr("key", "neighbour as list", "position")
 
     trials = materialise(members.orderBy(F.xxhash64("key")).limit(n_trials).select("key", "vector"))
@@ -62,8 +69,8 @@ def nearest_neighbours(vectors: Vectors, k: int, recall: float = 0.97, n_trials:
     shortest = [size for (size,) in lists.select("size").orderBy("size").take(k + 1)]
     n_lists = max(_depth(reached, "position", 2 * recall / (1 + recall)), _enough(shortest, k))
 
-    queries = materialise(rank_lists(rows, n_cells, n_lists).drop("position").join(rows, "key"))
-    found = _search(queries, members, "list", k + 1, width).where("key != neighbour")
+    probes, list_shard = rank_lists(rows, n_cells, n_lists), _shard_of_list(centres, cell_sizes)
+    found = _search(probes, members, "list", list_shard, rows, k + 1, width).where("key != neighbour")
     return _top(found, "key", ["distance", "neighbour"], k).withColumnRenamed("key", vectors.key)
 
 
@@ -77,7 +84,7 @@ def _file_in_lists(members: DataFrame, cell_sizes: np.ndarray, width: int) -> tu
         matrix = as_matrix(filed["vector"], width)
         start = np.random.default_rng(_SEED).permutation(matrix)[: max(len(matrix) // LIST_SIZE, 1)]
         nearest, _ = nearest_centres(matrix, centres := lloyd(matrix, start, _ITERATIONS))
-        filed = filed.append_column("list", pa.array(filed["shard"].to_numpy() << 24 | nearest))
+        filed = filed.append_column("list", pa.array(filed["shard"].to_numpy() << _LIST_BITS | nearest))
         return filed.append_column("centre", nest(pa.array(centres[nearest].ravel()), np.full(len(matrix), width)))
 
     sharded = members.withColumn("shard", shard)
@@ -87,16 +94,54 @@ def _file_in_lists(members: DataFrame, cell_sizes: np.ndarray, width: int) -> tu
     return filed.select("key", "vector", "cell", "list"), materialise(lists)
 
 
-def _search(queries: DataFrame, targets: DataFrame, group: str, k: int, width: int) -> DataFrame:
-    """Each query's ``k`` nearest targets in every block of its ``group``: ``key``, ``neighbour`` and ``distance``."""
+def _pack_cells(centres: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each cell's shard, named by one of its cells. Cells are halved along their main axis until each part fits."""
+    shards, pending = np.zeros(len(centres), np.int64), [np.arange(len(centres))]
+    while pending:
+        cells = pending.pop()
+        if len(cells) == 1 or sizes[cells].sum() <= MAX_SHARD_VECTORS:
+            shards[cells] = cells[0]
+            continue
+        centred = centres[cells] - centres[cells].mean(axis=0)
+        axis = np.linalg.svd(centred, full_matrices=False).Vh[0]
+        pending += np.array_split(cells[np.argsort(centred @ axis)], 2)
+    return shards
+
+
+def _shard_of_list(centres: np.ndarray, cell_sizes: np.ndarray) -> Column:
+    """That of its cell. A cell that had to be clustered in several parts has a shard for each."""
+    part = F.shiftright("list", _LIST_BITS)
+    cell = part % len(centres)
+    return part - cell + F.lit(_pack_cells(centres, cell_sizes).tolist())[cell]
+
+
+def _search(
+    probes: DataFrame, targets: DataFrame, group: str, shard: Column, queries: DataFrame, k: int, width: int
+) -> DataFrame:
+    """Each query's ``k`` nearest targets in every shard: ``key``, ``neighbour`` and ``distance``.
+
+    ``probes`` lists the values of ``group`` that each ``key`` searches, and ``shard`` says where a group is kept.
+    """
 
     def search(asking: pa.Table, filed: pa.Table) -> pa.Table:
-        query, target, gap = _closest(as_matrix(asking["vector"], width), as_matrix(filed["vector"], width), k)
+        filed, groups = filed.sort_by("key"), asking["groups"].combine_chunks()
+        matrices = as_matrix(asking["vector"], width), as_matrix(filed["vector"], width)
+        query, target, gap = _closest_in_groups(*matrices, groups, filed[group].to_numpy(), k)
         return pa.table({"key": asking["key"].take(query), "neighbour": filed["key"].take(target), "distance": gap})
 
+    visits = probes.withColumn("shard", shard).groupBy("key", "shard").agg(F.collect_list(group).alias("groups"))
+    visits, n_visits = materialise_counting(visits)
+    per_core = n_visits // visits.sparkSession.sparkContext.defaultParallelism + 1
+    block_visits = max(MIN_BLOCK_VISITS, min(per_core, MAX_BLOCK_VISITS, MAX_BLOCK_FOUND // max(k, 1)))
+    blocks = F.broadcast(visits.groupBy("shard").agg(F.ceil(F.count("*") / block_visits).alias("n_blocks")))
+    asking = visits.join(queries, "key").join(blocks, "shard")
+    asking = asking.selectExpr("shard", "pmod(xxhash64(key), n_blocks) as block", "key", "vector", "groups")
+    filed = targets.withColumn("shard", shard).join(blocks, "shard")
+    filed = filed.selectExpr("shard", "explode(sequence(0, n_blocks - 1)) as block", "key", "vector", group)
+    tasks = 2 * (n_visits // block_visits) + 1
+    asking, filed = (side.repartition(tasks, "shard", "block").groupBy("shard", "block") for side in (asking, filed))
     schema = f"key {dict(queries.dtypes)['key']}, neighbour {dict(targets.dtypes)['key']}, distance double"
-    queries, targets, block = split_hot_keys(queries, targets, [group], "key")
-    return queries.groupBy(*block).cogroup(targets.groupBy(*block)).applyInArrow(search, schema)
+    return asking.cogroup(filed).applyInArrow(search, schema)
 
 
 def _true_neighbours(trials: pa.Table, members: DataFrame, centres: np.ndarray, k: int) -> DataFrame:
@@ -146,6 +191,44 @@ def _closest(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarr
     return np.repeat(np.arange(len(queries)), k), chosen.ravel(), distances.ravel()
 
 
+def _closest_in_groups(
+    queries: np.ndarray, members: np.ndarray, probes: pa.Array, member_groups: np.ndarray, k: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """:func:`_closest` among the members of the groups that ``probes`` lists for each query. Ties go to the first."""
+    # Twice as many as needed are measured exactly, so that rounding does not choose among equal vectors.
+    chosen, found = _shortlist(queries, members, probes, member_groups, 2 * k), []
+    for part in np.array_split(np.arange(len(queries)), chosen.size * queries.shape[1] // _NUMBERS_AT_ONCE + 1):
+        listed = np.sort(chosen[part], axis=1)
+        distances = np.where(listed < 0, np.inf, np.linalg.norm(members[listed] - queries[part, None], axis=2))
+        nearest = np.argsort(distances, axis=1, kind="stable")[:, :k]
+        listed, distances = (np.take_along_axis(it, nearest, axis=1) for it in (listed, distances))
+        found.append((part[np.nonzero(listed >= 0)[0]], listed[listed >= 0], distances[listed >= 0]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _shortlist(
+    queries: np.ndarray, members: np.ndarray, probes: pa.Array, member_groups: np.ndarray, k: int
+) -> np.ndarray:
+    """A row for each query with up to ``k`` nearest members of its groups, in any order and padded with -1."""
+    groups, sizes = unnest(probes)
+    by_probe, by_group = np.argsort(groups.to_numpy()), np.argsort(member_groups)
+    groups, owner = groups.to_numpy()[by_probe], runs(sizes)[0][by_probe]
+    first, stop = (np.searchsorted(member_groups[by_group], groups, side) for side in ("left", "right"))
+    k = min(k, int(np.bincount(owner, stop - first).max(initial=0)))
+    chosen, least = np.full((len(queries), k), -1), np.full((len(queries), k), np.inf)
+    starts = np.flatnonzero(run_starts(groups))
+    for start, visitors in zip(starts, np.split(owner, starts[1:])):
+        if not len(held := by_group[first[start] : stop[start]]):
+            continue
+        for part in np.array_split(visitors, len(visitors) * (len(held) + k) // _NUMBERS_AT_ONCE + 1):
+            offsets = np.square(queries[part] - members[held[0]]).sum(axis=1, keepdims=True)
+            squares = np.hstack([least[part], _squared_distances(queries[part], members[held]) + offsets])
+            listed = np.hstack([chosen[part], np.broadcast_to(held, (len(part), len(held)))])
+            nearest = np.argpartition(squares, k - 1, axis=1)[:, :k]
+            chosen[part], least[part] = (np.take_along_axis(it, nearest, axis=1) for it in (listed, squares))
+    return chosen
+
+
 def _squared_distances(queries: np.ndarray, members: np.ndarray) -> np.ndarray:
     """Up to a constant per query. Measured from a member, so that a tight cluster loses no precision."""
     queries, members = queries - members[0], members - members[0]
