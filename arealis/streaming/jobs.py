@@ -95,7 +95,8 @@ def stream_distinct_sessions(
 ) -> DataFrame:
     """Lands the exports in a table without repeated deliveries, and summarises that table by view and month.
 
-    Copies share their export time, so a batch is compared only with the stored rows from its own span of time.
+    Copies share their export time, so a batch is compared only with the stored rows from its own span of time. Each
+    task takes a stretch of that time, and so writes few files.
     """
     name, store = "clean_sessions", DatasetStore(spark, output_dir)
 
@@ -106,9 +107,7 @@ def stream_distinct_sessions(
         span = batch.rows.selectExpr("unix_micros(min(exported_at))", "unix_micros(max(exported_at))").first()
         in_span = F.col("exported_at").between(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span))
         stored = store.load_alongside(name, batch.rows, export_month).where(in_span)
-        unseen = new_rows(batch.rows, stored)
-        in_few_files = unseen.withColumn("month", export_month).hint("rebalance", "month").drop("month")
-        store.append(name, in_few_files, period=export_month, notes=batch.notes)
+        store.append(name, new_rows(batch.rows, stored, ["exported_at"]), period=export_month, notes=batch.notes)
 
     ExportStream.open(Tables(spark, input_dir), store, name, ["*"], exports_dir).run(apply)
     months = store.load(name).groupBy("view_id", month_start("session_date").alias("month_start"))
