@@ -11,7 +11,7 @@ from arealis.operators.measures import Measures
 from arealis.operators.raking import rake
 from arealis.operators.ranking import number_rows
 from arealis.plans.traffic.reports import in_named_city, total_sessions
-from arealis.runtime import collect_bounded, materialise
+from arealis.runtime import as_lookup, collect_bounded, in_bounded_tasks, materialise
 
 CITIES_PER_VIEW = 10
 MAX_GROUPS = 1_000
@@ -57,15 +57,21 @@ def audience_index(sessions: DataFrame, views: DataFrame, panel: DataFrame) -> D
     That mean is over the panel's views with sessions from the city, so one that lacks the group adds a zero. Sessions
     of unknown age or gender are a group too. ``city_rank`` numbers all of a view's cities, the busiest first.
     """
-    groups = by_age_and_gender(in_named_city(sessions), "view_id", "city")
-    groups = materialise(join_null_safe(groups, views.select("view_id"), ["view_id"], "left_semi"))
-    cities = total_sessions(groups, "view_id", "city").withColumnRenamed("sessions", "total")
+    named = in_named_city(sessions).select("view_id", "city", "age_bracket", "gender", "sessions")
+    named = in_bounded_tasks(named, len(named.columns) * named.count(), "view_id", "city")
+    # A city's groups are ranked as one row, so that they need not be joined to their rank and total afterwards.
+    totals = F.expr("sum(sessions) as total"), F.expr("collect_list(struct(age_gender, sessions)) as groups")
+    cities = by_age_and_gender(named, "view_id", "city").groupBy("view_id", "city").agg(*totals)
+    cities = materialise(join_null_safe(cities, as_lookup(views.select("view_id")), ["view_id"], "left_semi"))
     cities = number_rows(cities, [F.desc("total"), "city"], "city_rank", ["view_id"])
-    shares = groups.join(cities, ["view_id", "city"]).withColumn("demog_pct", F.try_divide("sessions", "total"))
-
-    of_panel = materialise(shares.where("total > 0").join(panel, "view_id", "left_semi"))
-    sizes = of_panel.groupBy("city").agg(F.count_distinct("view_id").alias("n_panel_views"))
-    sums = of_panel.groupBy("city", "age_gender").agg(F.sum("demog_pct").alias("panel_sum"))
+    shares = cities.select("view_id", "city", "city_rank", "total", F.posexplode("groups")).select("*", "col.*")
+    shares = shares.withColumn("demog_pct", F.try_divide("sessions", "total"))
+
+    of_panel = shares.where("total > 0").join(as_lookup(panel.select("view_id")), "view_id", "left_semi")
+    # Each view has exactly one first group in a city, so counting those counts the views.
+    sums = F.sum("demog_pct").alias("panel_sum"), F.expr("count_if(pos = 0) as n_first")
+    sums = as_lookup(of_panel.groupBy("city", "age_gender").agg(*sums))
+    sizes = as_lookup(sums.groupBy("city").agg(F.sum("n_first").alias("n_panel_views")))
     return join_null_safe(shares.join(sizes, "city", "left"), sums, ["city", "age_gender"], "left").selectExpr(
         *("view_id", "city", "age_gender", "city_rank", "sessions as sessions_demog", "demog_pct"),
         "coalesce(panel_sum, 0D) / n_panel_views as panel_pct",
