@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arealis.operators.measures import Measures
+from arealis.runtime import in_bounded_tasks
 
 _IS_DONOR = "value is not null and part_size > 0"
 _RATE = f"sum(if({_IS_DONOR}, value, null)) / sum(if({_IS_DONOR}, part_size, null))"
@@ -21,11 +22,13 @@ def impute_totals(parts: Measures, size: str, links: DataFrame, zone: Sequence[s
     all donors count, once each, whether they are in several zones or in none. Without a size or a donor the gap stays.
 
     Returns the zone, ``slot``, ``name``, ``value`` (null if a gap stays) and ``n_filled``. The gaps of a zone share one
-    rate, so they are filled after the aggregation, and no rate is ever joined back to the parts.
+    rate, so they are filled after the aggregation, and no rate is ever joined back to the parts. Parts go to their
+    zone's task as whole rows, so a task holds the sums of its own zones only.
     """
     sized = parts.rows.withColumn("part_size", parts.value(size))
     overall = Measures(sized, parts.names).cells().groupBy("slot").agg(F.expr(f"{_RATE} as overall_rate"))
-    cells = Measures(sized.join(links.select(*parts.keys, *zone), parts.keys), parts.names).cells()
+    linked = sized.join(links.select(*parts.keys, *zone), parts.keys)
+    cells = Measures(in_bounded_tasks(linked, len(parts.names) * links.count(), *zone), parts.names).cells()
     totals = cells.groupBy(*zone, "slot").agg(
         F.expr("coalesce(sum(value), 0D) as known"),
         F.expr(f"{_RATE} as own_rate"),
@@ -33,7 +36,7 @@ def impute_totals(parts: Measures, size: str, links: DataFrame, zone: Sequence[s
         F.expr("count_if(value is null and part_size is not null) as n_sized_gaps"),
         F.expr("sum(if(value is null, part_size, null)) as gap_size"),
     )
-    rated = totals.join(overall, "slot").withColumn("rate", F.coalesce("own_rate", "overall_rate"))
+    rated = totals.join(F.broadcast(overall), "slot").withColumn("rate", F.coalesce("own_rate", "overall_rate"))
     return rated.select(
         *zone,
         "slot",

@@ -14,7 +14,7 @@ from arealis.plans.census.dictionary import RESIDENTS, included_variables
 from arealis.plans.census.facts import Edition
 from arealis.plans.census.layouts import variable_columns
 from arealis.plans.postcodes.directory import parent_links
-from arealis.runtime import concurrently, materialise
+from arealis.runtime import concurrently, in_bounded_tasks, materialise
 from arealis.sources.census_delivery import Delivery
 
 
@@ -46,19 +46,23 @@ class Repair:
             lambda: materialise(parsed.select("line_id", "file_id", "name", "oa11cd", "slot", "raw_text", "value")),
             lambda: materialise(parent_links(hierarchy, "oa11cd", "lsoa11cd").withColumnRenamed("lsoa11cd", "geo_id")),
         )
-        latest = materialise(_latest_numbers(cells))
+        numbers = cells.select("oa11cd", "slot", "line_id", "value")
+        n_values = len(numbers.columns) * numbers.count()
+        latest = materialise(_latest_numbers(in_bounded_tasks(numbers, n_values, "oa11cd")))
         kept, quarantine = concurrently(
             spark,
-            lambda: Measures.store_cells(latest, ["oa11cd"], columns.names),
+            lambda: Measures.store_cells(in_bounded_tasks(latest, n_values, "oa11cd"), ["oa11cd"], columns.names),
             lambda: materialise(_set_aside(cells, latest)),
         )
         replaced = quarantine.where("reason = 'replaced'").join(links, "oa11cd").groupBy("geo_id", "name")
         totals = impute_totals(kept, RESIDENTS, links, ["geo_id"])
-        totals = totals.join(replaced.agg(F.count("*").alias("n_replaced")), ["geo_id", "name"], "left")
+        totals = totals.join(materialise(replaced.agg(F.count("*").alias("n_replaced"))), ["geo_id", "name"], "left")
         return cls(materialise(totals.fillna({"n_replaced": 0})), quarantine, kept.names)
 
     def facts(self) -> Measures:
-        return Measures.from_cells(self.totals, ["geo_id"], self.names)
+        cells = self.totals.select("geo_id", "slot", "value")
+        cells = in_bounded_tasks(cells, len(cells.columns) * cells.count(), "geo_id")
+        return Measures.from_cells(cells, ["geo_id"], self.names)
 
 
 def _latest_numbers(cells: DataFrame) -> DataFrame:
@@ -72,7 +76,8 @@ def _latest_numbers(cells: DataFrame) -> DataFrame:
 
 def _set_aside(cells: DataFrame, latest: DataFrame) -> DataFrame:
     corrected = latest.where("n_numbers > 1").selectExpr("oa11cd", "slot", "kept_line as replaced_by")
-    replaced = cells.join(corrected, ["oa11cd", "slot"]).where("value is not null and line_id != replaced_by")
+    replaced = cells.join(materialise(corrected), ["oa11cd", "slot"])
+    replaced = replaced.where("value is not null and line_id != replaced_by")
     both = replaced.unionByName(cells.where("value is null"), allowMissingColumns=True)
     reason = "case when raw_text is null then 'missing' when value is null then 'unreadable' else 'replaced' end"
     return both.selectExpr("line_id", "name", f"{reason} as reason", "oa11cd", "raw_text", "replaced_by", "file_id")
