@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ MAX_STEP_TASKS = 4_000
 
 # Centres that move less than this have the same members as before; the rest is rounding.
 _STILL = 1e-12
+# Far above the rounding of an inner product, relative to the squared lengths of its vectors.
+_CLOSE = 1e-9
 
 
 def fit_centres(vectors: Vectors, k: int, seed: int, guarded: bool = True) -> np.ndarray:
@@ -64,20 +67,29 @@ def seeded_centres(vectors: Vectors, k: int, seed: int, iterations: int, start:
 def refine_centres(vectors: Vectors, centres: np.ndarray, iterations: int = MAX_ITERATIONS) -> tuple[np.ndarray, float]:
     """Lloyd's steps from given centres until nothing changes, and the summed squared distance at the end.
 
-    A centre without members stays where it is. The vectors are cached for all the steps, and each task sums its own
-    by cluster. The sums are added in the order of the tasks, so it does not show which of them finishes first.
+    A centre without members stays where it is. The vectors are cached for all the steps as packed matrices, which a
+    step need not convert. Each partition is summed by cluster, several to a task. The sums are added in the order of
+    the partitions, so it does not show how many tasks there are or which of them finishes first.
     """
-    rows, width, cost = vectors.in_fixed_order().select("vector").coalesce(MAX_STEP_TASKS).persist(), vectors.width, 0.0
+    rows, width, cost = vectors.in_fixed_order().select("vector").coalesce(MAX_STEP_TASKS), vectors.width, 0.0
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"part": batch["part"][:1], "matrix": [as_matrix(batch["vector"], width).tobytes()]})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((len(centres), width + 2))
+        totals = defaultdict(float)
         for batch in batches:
-            totals += cluster_totals(as_matrix(batch["vector"], width), centres)
-        yield pa.record_batch({"total": totals.ravel()})
+            for part, matrix in zip(batch["part"].to_pylist(), batch["matrix"]):
+                totals[part] += cluster_totals(np.frombuffer(matrix.as_buffer()).reshape(-1, width), centres)
+        for part, own in totals.items():
+            yield pa.record_batch({"part": np.full(own.size, part), "total": own.ravel()})
 
+    rows = rows.withColumn("part", F.spark_partition_id()).mapInArrow(pack, "part int, matrix binary").persist()
+    tasks = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
     try:
         for _ in range(iterations if centres.size else 0):
-            sums = rows.mapInArrow(add_up, "total double").toArrow()["total"].to_numpy()
+            sums = tasks.mapInArrow(add_up, "part bigint, total double").toArrow().sort_by("part")["total"].to_numpy()
             totals, before = sums.reshape(-1, len(centres), width + 2).sum(axis=0), centres
             centres, cost = _means(totals, before), totals[:, -1].sum()
             if np.abs(centres - before).max() <= _STILL:
@@ -103,12 +115,16 @@ def cluster_totals(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 
 def nearest_centres(matrix: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's nearest centre, the first of equally near ones, and the squared distance to it."""
-    nearest, least = np.zeros(len(matrix), np.int32), np.full(len(matrix), np.inf)
-    for index, centre in enumerate(centres):
-        distances = np.square(matrix - centre).sum(axis=1)
-        nearest[distances < least], least = index, np.minimum(distances, least)
-    return nearest, least
+    """Each vector's nearest centre, the first of equally near ones, and the squared distance to it.
+
+    One matrix product settles most vectors. Where its rounding could matter, each distance is measured on its own.
+    """
+    lengths = np.square(centres).sum(axis=1)
+    scores = lengths[:, None] - 2 * centres @ matrix.T
+    nearest, margin = scores.argmin(axis=0), _CLOSE * (np.einsum("ij,ij->i", matrix, matrix) + lengths.max())
+    unsure = np.flatnonzero((scores <= scores.min(axis=0) + margin).sum(axis=0) != 1)
+    nearest[unsure] = np.argmin([np.square(matrix[unsure] - centre).sum(axis=1) for centre in centres], axis=0)
+    return nearest.astype(np.int32), np.square(matrix - centres[nearest]).sum(axis=1)
 
 
 def assign_clusters(rows: DataFrame, centres: np.ndarray) -> DataFrame:
