@@ -11,7 +11,7 @@ from arealis.operators.vectors import fit_ridge
 from arealis.plans.census.dictionary import RESIDENTS
 from arealis.plans.census.facts import residents_of
 from arealis.plans.traffic.locations import with_location_ids
-from arealis.runtime import materialise
+from arealis.runtime import as_lookup, in_bounded_tasks, materialise, materialise_counting
 
 # The census variable that matches each age bracket of the traffic exports.
 BRACKET_VARIABLES = {
@@ -47,8 +47,10 @@ def sessions_by_area(facts: Measures, crosswalk: DataFrame, locations: DataFrame
 def audience_profile(facts: Measures, crosswalk: DataFrame, locations: DataFrame, report: DataFrame) -> DataFrame:
     """Each view's mean catchment ``rate`` of every variable, weighted by its ``sessions`` from each catchment."""
     rates = _catchment_measures(facts, crosswalk).per(RESIDENTS)
-    inhabited = materialise(rates.rows.where("denominator > 0"))
-    visits = with_location_ids(report.where("sessions > 0"), locations).join(inhabited, "location_id")
+    inhabited = as_lookup(rates.rows.where("denominator > 0"))
+    visits, n_visits = materialise_counting(with_location_ids(report.where("sessions > 0"), locations))
+    # Visits go to their view's task before they get their rates, so a task holds the sums of its own views only.
+    visits = in_bounded_tasks(visits, len(visits.columns) * n_visits, "view_id").join(inhabited, "location_id")
     cells = Measures(visits, rates.names).cells().dropna(subset="value")
     profile = cells.groupBy("view_id", "slot").agg(
         F.sum("sessions").alias("sessions"), F.expr("sum(sessions * value) / sum(sessions) as rate")
