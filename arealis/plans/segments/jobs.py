@@ -137,10 +137,10 @@ def segment_scoring_2021(
 def view_segment_mix(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
     """Which segments each view's sessions are likely to come from."""
     tables = Tables(spark, input_dir, saved_dir)
-    (_, clustered), (crosswalk, locations) = concurrently(
-        spark, lambda: model.segments_from(tables, facts_from(tables)), lambda: crosswalk_from(tables)
+    (_, clustered), (crosswalk, visits) = concurrently(
+        spark, lambda: model.segments_from(tables, facts_from(tables)), lambda: _crosswalk_and_visits(tables, input_dir)
     )
-    return profiles.segment_mix(clustered, crosswalk, with_location_ids(traffic_report(spark, input_dir), locations))
+    return profiles.segment_mix(clustered, crosswalk, visits)
 
 
 def segment_reach_by_region(spark: SparkSession, input_dir: str, *, saved_dir: str | None = None) -> DataFrame:
@@ -173,13 +173,13 @@ def sector_targeting(
     people, wherever it lies. The segments are those from the fixed start, so the ranking can be reproduced.
     """
     tables = Tables(spark, input_dir, saved_dir)
-    areas, (crosswalk, locations), in_sectors = concurrently(
+    areas, (crosswalk, visits), in_sectors = concurrently(
         spark,
         lambda: materialise(model.fixed_segments(facts_from(tables)).select("geo_id", "cluster", "residents")),
-        lambda: crosswalk_from(tables),
+        lambda: _crosswalk_and_visits(tables, input_dir),
         lambda: sector_weights(tables),
     )
-    mix = profiles.segment_mix(areas, crosswalk, with_location_ids(traffic_report(spark, input_dir), locations))
+    mix = profiles.segment_mix(areas, crosswalk, visits)
     return targeting.best_sectors(areas, mix, in_sectors, model.N_SEGMENTS, n_sectors)
 
 
@@ -214,3 +214,9 @@ def contiguous_zones(spark: SparkSession, input_dir: str, *, saved_dir: str | No
     tables = Tables(spark, input_dir, saved_dir)
     facts = facts_from(tables, variables=zones.VARIABLES, every_area=False)
     return zones.age_zones(facts, neighbours(spread(small_areas(tables["area_boundaries"]))))
+
+
+def _crosswalk_and_visits(tables: Tables, input_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The crosswalk, and each view's sessions by location. Both are stored, so they can use the cores a fit leaves."""
+    crosswalk, locations = crosswalk_from(tables)
+    return crosswalk, materialise(with_location_ids(traffic_report(tables.spark, input_dir), locations))
