@@ -7,7 +7,8 @@ that holds the lower-left corner of its overlap (Dittrich and Seeger 2000), so n
 
 A level with few, large boxes would be a handful of hot keys. Such levels are broadcast, up to a measured size, and
 only the populous ones are shuffled. There, a cell that many stacked or long, thin boxes share is dealt into blocks, and
-adaptive execution splits any cell that many points probe.
+adaptive execution splits any cell that many points probe. Most cells of such a level have boxes of one side only, and
+a bitmap of fixed size keeps those out of the shuffle.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 
 from arealis.functions.geometry import Box, extent, point_box
 from arealis.operators.joins import split_hot_keys
-from arealis.runtime import materialise_measuring, once
+from arealis.runtime import materialise, materialise_measuring, once
 
 # Load is counted in edges, of about 56 bytes each, and once for every cell that a row is copied to.
 MAX_BROADCAST_LOAD = 800_000
@@ -30,6 +31,7 @@ EDGE_BYTES = 56
 ROW_LOAD = 2
 # Overlaying two pieces takes about as long as this many simple comparisons.
 PAIR_COST = 250
+BITMAP_WORDS = 1 << 18
 
 _LEVEL = "int(ceil(log(4, greatest(1.5D * (box.x1 - box.x0), 1.5D * (box.y1 - box.y0), 1e-9D))))"
 _CELL = ["cell_level", "cell_x", "cell_y"]
@@ -107,7 +109,7 @@ def _visit(visitors: DataFrame, index: BoxIndex, steps: Sequence[tuple[int, int]
         )
         guests, keys = _in_cells(visitors, levels, steps, visits_level), _CELL
         if strategy == "merge" and steps == _FOUR_CELLS:
-            sides = (side.withColumn("lot", F.xxhash64("*")) for side in (guests, hosts))
+            sides = (side.withColumn("lot", F.xxhash64("*")) for side in _in_shared_cells(guests, hosts))
             guests, hosts, keys = split_hot_keys(*sides, _CELL, "lot", PAIR_COST)
         pairs = guests.join(hosts.hint(strategy), keys).where(_MEET_IN_CELL)
         return pairs.selectExpr(columns + ["other_edges"] * has_edges)
@@ -116,6 +118,23 @@ def _visit(visitors: DataFrame, index: BoxIndex, steps: Sequence[tuple[int, int]
     return reduce(DataFrame.union, [join(levels, strategy) for levels, strategy in ways if levels])
 
 
+def _in_shared_cells(guests: DataFrame, hosts: DataFrame) -> list[DataFrame]:
+    """Both sides without most of the rows in whose cell the other side has none. Each cell hashes to one bit.
+
+    The bitmap is broadcast, so it keeps within the same load as a level.
+    """
+    if not (n_words := min(BITMAP_WORDS, MAX_BROADCAST_LOAD)):
+        return [guests, hosts]
+    cell = f"xxhash64({', '.join(f'bigint({name})' for name in _CELL)})"
+    word, bit = f"pmod(shiftright({cell}, 6), {n_words})", f"shiftleft(1L, int({cell} & 63))"
+    marks = guests.selectExpr(word, bit, "0L").union(hosts.selectExpr(word, "0L", bit))
+    words = marks.toDF("cell_word", "guest", "host").groupBy("cell_word")
+    bitmap = words.agg(F.expr("bit_or(guest) & bit_or(host) as cell_bits"))
+    bitmap = F.broadcast(materialise(bitmap.where("cell_bits != 0")))
+    is_shared = F.expr(f"{word} = cell_word and ({bit} & cell_bits) != 0")
+    return [side.join(bitmap, is_shared, "left_semi") for side in (guests, hosts)]
+
+
 def _in_cells(rows: DataFrame, levels: Sequence[int | str], steps: Sequence[tuple[int, int]], where: str) -> DataFrame:
     """Repeats rows for the cells that their box touches, as steps from the cell of its lower-left corner."""
     cells = ", ".join(f"struct({level}, pow(4, {level}), {x}, {y})" for level in levels for x, y in steps)

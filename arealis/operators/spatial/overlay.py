@@ -11,7 +11,7 @@ from arealis.kernels.outline import covered_twice
 from arealis.operators.spatial import udfs
 from arealis.operators.spatial.box_join import BoxIndex, box_join
 from arealis.operators.spatial.layers import swap_column
-from arealis.operators.spatial.welding import weld_any_size, weld_in_one_task
+from arealis.operators.spatial.welding import weld_any_size, weld_every_key, weld_in_one_task
 
 
 def intersect(left: BoxIndex, right: BoxIndex, condition: str = "true") -> DataFrame:
@@ -53,8 +53,21 @@ def weld(fragments: DataFrame, *keys: str, any_size: bool = False) -> DataFrame:
     A key's fragments must all be cut from one shape, or from the overlap of two; ``dissolve`` merges any others. Where
     a shape may be as large as a mainland, ``any_size`` spends one more pass to have many tasks link it.
     """
-    srid = srid_of(fragments, "edges")
-    shapes = (weld_any_size if any_size else weld_in_one_task)(fragments, *keys)
+    return _with_area((weld_any_size if any_size else weld_in_one_task)(fragments, *keys), srid_of(fragments, "edges"))
+
+
+def weld_for(owners: DataFrame, fragments: DataFrame) -> DataFrame:
+    """:func:`weld` for each of the distinct ``owners``, whose columns are the keys. Without ground, it gets null and 0.
+
+    The owners are grouped along with their fragments, because a join afterwards would shuffle every shape again.
+    """
+    keys, srid = owners.columns, srid_of(fragments, "edges")
+    both = fragments.select(*keys, "edges").unionByName(owners, allowMissingColumns=True)
+    shapes = _with_area(weld_every_key(both, *keys), srid)
+    return shapes.select(*keys, tagged(F.expr("if(size(geom) > 0, geom, null)"), "geom", srid), "area_m2")
+
+
+def _with_area(shapes: DataFrame, srid: int) -> DataFrame:
     with_edges = shapes.withColumn("edges", geometry.ring_edges())
     return swap_column(with_edges, "edges", geometry.ground_area("edges", srid).alias("area_m2"))
 

@@ -25,9 +25,14 @@ STRIP_EDGE_WIDTHS = 4
 
 def weld_in_one_task(fragments: DataFrame, *keys: str) -> DataFrame:
     """The ``geom`` that each key's ``edges`` were cut from, for keys that are small by nature. None without ground."""
+    return weld_every_key(fragments, *keys).where("size(geom) > 0")
+
+
+def weld_every_key(fragments: DataFrame, *keys: str) -> DataFrame:
+    """The same, but a key without ground keeps its row, with an empty ``geom``. Null ``edges`` add nothing."""
     srid = srid_of(fragments, "edges")
     grouped = fragments.groupBy(*keys).agg(F.flatten(F.collect_list("edges")).alias("edges"))
-    return grouped.select(*keys, tagged(udfs.welded("edges", srid), "geom", srid)).where("size(geom) > 0")
+    return grouped.select(*keys, tagged(udfs.welded("edges", srid), "geom", srid))
 
 
 def weld_any_size(fragments: DataFrame, *keys: str) -> DataFrame:

@@ -10,7 +10,7 @@ from arealis.functions.crs import DEGREES
 from arealis.operators.spatial.box_join import BoxIndex
 from arealis.operators.spatial.dissolve import dissolve, index_union
 from arealis.operators.spatial.layers import StoredPoints, points_layer
-from arealis.operators.spatial.overlay import intersect, weld
+from arealis.operators.spatial.overlay import intersect, weld, weld_for
 from arealis.operators.spatial.voronoi import index_cells
 from arealis.plans.postcodes.directory import best_fit_districts
 from arealis.plans.postcodes.positions import located, on_grid, sector_centres
@@ -44,8 +44,8 @@ def unit_shapes(points: DataFrame, land: DataFrame) -> DataFrame:
     sites, ground = concurrently(
         points.sparkSession, lambda: StoredPoints(on_grid(positions)), lambda: index_union(land)
     )
-    shapes = weld(intersect(index_cells(sites, ground.extent), ground), "easting", "northing")
-    return sites.rows.drop("point").join(shapes, ["easting", "northing"], "left").fillna({"area_m2": 0.0})
+    cells = index_cells(sites, ground.extent).select(*positions.columns)
+    return weld_for(sites.rows.select(*positions.columns), intersect(cells, ground))
 
 
 def district_shapes(directory: DataFrame, areas: DataFrame) -> DataFrame:
